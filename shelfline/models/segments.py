@@ -18,7 +18,7 @@ from shelfline.scaling.workspace import materialize, run_together, staging_folde
 Point = Sequence[float]
 
 # The edge of a grid cell, in standard deviations.
-_CELL_SIZE = 0.1
+_CELL_SIZE = 0.25
 # With fewer occupied cells per segment than this, the grid is too coarse and the distinct points are used.
 _MIN_CELLS_PER_SEGMENT = 5
 # Refining ends once no more than this share of the points lies nearer to another segment's mean.
@@ -74,7 +74,7 @@ def _best_centres(products: DataFrame, scaling: Segmentation, count: int, restar
     summary = [array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")]
 
     def attempt(seed: int) -> tuple[float, list[Point]]:
-        model = KMeans(k=count, seed=seed, weightCol="weight", maxIter=100, tol=0.01).fit(cells)
+        model = KMeans(k=count, seed=seed, weightCol="weight", initSteps=count, maxIter=100, tol=0.01).fit(cells)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     with staging_folder(spark) as staging:
@@ -82,6 +82,8 @@ def _best_centres(products: DataFrame, scaling: Segmentation, count: int, restar
         cells = materialize(grid.agg(*summary).select("features", "weight"), staging)
         if cells.count() < count * _MIN_CELLS_PER_SEGMENT:
             cells = materialize(products.groupBy(*point).agg(*summary).select("features", "weight"), staging)
+            if len(few := cells.take(count + 1)) <= count:
+                return sorted(cell.features.tolist() for cell in few)
         attempts = run_together(spark, {f"seed {seed}": partial(attempt, seed) for seed in range(restarts)})
     _, centres = min(attempts.values())
     return sorted(centres)

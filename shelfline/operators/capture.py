@@ -72,7 +72,7 @@ def profile_json(log: DataFrame, max_depth: int = 5) -> DataFrame:
     only shuffle is the final count.
     """
     documents = with_document(log.where(F.col("response_body").rlike(r"^\s*[\[{]")), "response_body")
-    walk = documents.select(F.array(_node(F.lit("$"), F.col("document"))).alias("level"))
+    walk = documents.dropna(subset="document").select(F.array(_node(F.lit("$"), F.col("document"))).alias("level"))
     walk = walk.withColumn("findings", F.col("level.finding"))
     for _ in range(max_depth):
         walk = walk.withColumn("level", _next_level(F.col("level")))

@@ -29,16 +29,15 @@ def extract_embedded_json(payloads: DataFrame, anchor: str = "var meta") -> Data
     `status` is 'ok', 'no_anchor', 'unclosed' or 'invalid'. Pages are cut down to the object before copies are
     removed, so their markup is never shuffled.
     """
-    start = F.nullifzero(F.regexp_instr("body", F.lit(rf"(?U)\Q{anchor}\E\s*+=\s*+\{{")))
     objects = (
         of_kind(payloads, KIND)
-        .withColumn("start", start)
-        .withColumn("rest", F.when(F.isnotnull("start"), F.substr("body", F.position(F.lit("{"), "body", "start"))))
-        .select("payload_id", "start", F.left("rest", _balanced_length("rest")).alias("object_text"))
+        .withColumn("rest", F.regexp_extract(null_to_empty("body"), rf"(?sU)\Q{anchor}\E\s*+=\s*+(\{{.*)", 1))
+        .withColumns({"no_anchor": F.col("rest") == "", "object_text": F.left("rest", _balanced_length("rest"))})
+        .select("payload_id", "no_anchor", "object_text")
         .distinct()
     )
     status = (
-        F.when(F.isnull("start"), "no_anchor")
+        F.when(F.col("no_anchor"), "no_anchor")
         .when(F.isnull("object_text"), "unclosed")
         .when(F.isnull("document"), "invalid")
         .otherwise("ok")

@@ -31,25 +31,27 @@ def fill_load_defaults(catalog: DataFrame) -> DataFrame:
     return catalog.withColumns(filled).where(shortest_name > 0)
 
 
-def highest_id(table: DataFrame) -> Column:
-    """The highest `id` of a table as a scalar subquery; 0 if it is empty."""
-    return table.agg(F.zeroifnull(F.max("id"))).scalar()
+def highest_id(table: DataFrame) -> int:
+    """The highest `id` of a table; 0 if it is empty."""
+    return table.agg(F.zeroifnull(F.max("id"))).first()[0]
 
 
 def build_dimensions(catalog: DataFrame, existing: Star | None = None, staging: str | None = None) -> dict[str, DataFrame]:
     """The dimension rows for those names in a catalog that the `existing` dimensions lack.
 
-    Ids continue from the highest existing one, in name order. All three dimensions come from one pass.
+    All three dimensions come from one pass, with ids in name order. They continue above every id in use, orphan
+    keys included, so that a new name never adopts the products of a lost one.
     """
     entries = F.array(*(F.struct(F.lit(each.table), F.col(each.catalog_column).alias("name")) for each in DIMENSIONS))
     names = catalog.select(F.inline(entries).alias("table", "name")).distinct()
     if existing:
         known = (existing[each.table].select(F.lit(each.table), each.name).toDF("table", "name") for each in DIMENSIONS)
         names = names.join(union_all(known), ["table", "name"], "anti")
+    taken = _highest_keys(existing) if existing else {}
     numbered = look_back(into_blocks(names, ["table", "name"], staging), ["table"], {"names_before": F.lit(1)})
 
     def rows_of(dimension: Dimension) -> DataFrame:
-        first_id = highest_id(existing[dimension.table]) + 1 if existing else F.lit(1)
+        first_id = (taken.get(dimension.key) or 0) + 1
         return numbered.where(F.col("table") == dimension.table).select(
             (first_id + F.col("names_before")).alias("id"), F.col("name").alias(dimension.name)
         )
@@ -57,6 +59,12 @@ def build_dimensions(catalog: DataFrame, existing: Star | None = None, staging:
     return {dimension.table: rows_of(dimension) for dimension in DIMENSIONS}
 
 
+def _highest_keys(star: Star) -> dict[str, int | None]:
+    ids = (star[each.table].select(F.col("id").alias(each.key)) for each in DIMENSIONS)
+    highest = (F.max(each.key).alias(each.key) for each in DIMENSIONS)
+    return union_all([star["products"], *ids]).agg(*highest).first().asDict()
+
+
 def with_keys(catalog: DataFrame, dimensions: Star) -> DataFrame:
     """Add the ids of a catalog's source, category and brand. Of a name that occurs twice, the lower id is used."""
     for each in DIMENSIONS:

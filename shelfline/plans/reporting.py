@@ -41,6 +41,12 @@ def refresh_reports(
     return JobResult(counts.withColumnRenamed("table_name", "report"), {})
 
 
+def show_report(spark: SparkSession, name: str, reports: str) -> JobResult:
+    """Read one stored report by name, with the columns and types that it was written with."""
+    _require_known([name])
+    return JobResult(read_report(spark, name, reports), {})
+
+
 def dashboard_charts(spark: SparkSession, reports: str) -> JobResult:
     """Read the charted reports of a folder as ordered series. A missing report gives an empty chart."""
     return JobResult(chart_series({name: read_report(spark, name, reports) for name in CHARTS}), {})

@@ -1,13 +1,17 @@
 """Joins from a large, possibly skewed table to a lookup table of any size."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-# A key with more than this share of the rows is salted. There can be at most 1 / HOT_SHARE such keys.
-HOT_SHARE = 0.005
+# Only a key with more than this share of the rows is salted, so there are fewer than 1,000 hot keys to collect.
+MIN_HOT_SHARE = 0.001
+# Slices are hashed to partitions. Making them smaller than a partition evens out the collisions.
+_SLICES_PER_PARTITION = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,25 +23,35 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join in which no task gets all the `rows` of a hot key.
 
-    A lookup within the broadcast limit is left to Spark to broadcast. For a larger one, a pass over the keys of
-    `rows` finds the hot ones; their rows are spread over all shuffle partitions and only their lookup rows are
-    copied. The salt is the input partition's number, which separates even identical rows and is the same when a
-    lost task is run again.
+    A lookup within the broadcast limit is left to Spark to broadcast. For a larger one, the keys of `rows` are
+    counted first. A hot key's rows are then salted into as many slices as its share calls for, and only its own
+    lookup rows are copied to them.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) or (slices := _slices_per_key(rows, keys)) is None:
         return rows.join(lookup, list(keys), how)
 
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(fingerprint.isin(hot), partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # The partition's number separates even identical rows and, unlike a random salt, survives a task's retry.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, LongType)]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), slices))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of slices for a row's key, or None if no key needs more than one."""
+    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
+    all_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    counts = rows.groupBy(fingerprint.alias("key")).count()
+    shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
+    hot = dict(shares.where(F.col("share") > max(MIN_HOT_SHARE, 1 / all_slices)).collect())
+    if not hot:
+        return None
+    slices = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(share * all_slices) for share in hot.values()]))
+    return F.when(fingerprint.isin(*hot), slices[fingerprint]).otherwise(1)
+
+
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys `known` lacks. Null matches null."""
     key = F.struct(*keys).alias("_key")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import edits as editing
+from shelfline.operators.star import highest_id
 from shelfline.plans.results import JobResult
 from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import materialize, run_together, staging_folder
@@ -35,7 +36,7 @@ def stream_row_edits(
     products, refusals = _products(spark, store), _refusals(spark, store)
     if products.is_new:
         products.upsert(tables["products"].select(F.col("id").alias("old_id"), "id", *_starting_values()))
-    last_id = tables["products"].agg(F.zeroifnull(F.max("id"))).first()[0]
+    last_id = highest_id(tables["products"])
 
     def take_batch(edits: DataFrame) -> None:
         with staging_folder(spark) as staging:

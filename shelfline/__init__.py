@@ -1,3 +1 @@
 """Product catalog ingest, cleaning, warehousing and price reports on Apache Spark."""
-
-__version__ = "0.1.0"

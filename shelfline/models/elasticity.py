@@ -22,7 +22,7 @@ _MIN_DETERMINANT = 1e-12
 
 def fit_price_elasticity(flat: DataFrame, min_products: int = 30) -> DataFrame:
     """The coefficients and root mean squared error per category; null where they are not uniquely determined."""
-    observations = believable_products(flat.dropna(subset=["category_name", "num_images"]), "category_name", "num_images")
+    observations = believable_products(flat, "category_name", "num_images").dropna()
     variables = {
         "log_price": F.log("price"),
         "discount": F.col("discount_percent"),
@@ -40,11 +40,15 @@ def fit_price_elasticity(flat: DataFrame, min_products: int = 30) -> DataFrame:
         )
         .where(F.col("num_products") >= min_products)
     )
-    fits = _with_slopes(moments)
-    intercept = F.col(f"mean_{_OUTCOME}") - sum(F.col(effect) * F.col(f"mean_{name}") for name, effect in _EFFECTS.items())
+    mean_effect = sum(F.col(effect) * F.col(f"mean_{name}") for name, effect in _EFFECTS.items())
     explained = sum(F.col(effect) * F.col(_pair(name, _OUTCOME)) for name, effect in _EFFECTS.items())
-    rmse = F.sqrt(F.abs(F.pow(f"spread_{_OUTCOME}", 2) - explained))
-    return fits.select("category_name", "num_products", intercept.alias("intercept"), *_EFFECTS.values(), rmse.alias("rmse"))
+    return _with_slopes(moments).select(
+        "category_name",
+        "num_products",
+        (F.col(f"mean_{_OUTCOME}") - mean_effect).alias("intercept"),
+        *_EFFECTS.values(),
+        F.sqrt(F.abs(F.pow(f"spread_{_OUTCOME}", 2) - explained)).alias("rmse"),
+    )
 
 
 def _pair(one: str, other: str) -> str:

@@ -82,7 +82,8 @@ def profile_json(log: DataFrame, max_depth: int = 5) -> DataFrame:
         """The key 'a.b' and the key 'b' under 'a' have the same path, yet their body counts once."""
         return finding.withField("is_first", ~F.equal_null(finding["at"], F.get("findings", index - 1)["at"]))
 
-    findings = walk.select(F.sort_array("findings").alias("findings")).select(F.inline(F.transform("findings", mark_first)))
+    in_order = walk.select(F.sort_array("findings").alias("findings"))
+    findings = in_order.select(F.inline(F.transform("findings", mark_first)))
     return findings.groupBy("at.path", "at.kind").agg(
         F.count_if("is_first").alias("bodies"),
         F.max("size").cast("long").alias("max_size"),
@@ -113,7 +114,8 @@ def _node(path: Column, value: Column) -> Column:
         return F.struct(finding.alias("finding"), or_empty(steps).alias("children"))
 
     def of_object(members: Column) -> Column:
-        children = F.transform(F.map_entries(members), lambda one: F.struct(F.concat(F.lit("."), one["key"]), one["value"]))
+        steps = F.transform(F.map_keys(members), lambda key: F.concat(F.lit("."), key))
+        children = F.arrays_zip(steps, F.map_values(members))
         return F.when(F.isnotnull(members), node("object", F.size(members), None, children))
 
     def of_array(elements: Column) -> Column:

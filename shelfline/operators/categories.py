@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas, shops
 from shelfline.functions.arrays import first_where
-from shelfline.functions.text import empty_to_null, fold, slug
+from shelfline.functions.text import empty_to_null, fold, null_to_empty, slug, squeeze
 
 UNPLACED_CATEGORY = "Khác"
 MAX_RULES = 10_000
@@ -68,24 +68,25 @@ class CategoryRules:
 
 
 def classify_product_type(rows: DataFrame, rules: CategoryRules) -> DataFrame:
-    """Add the `rule_id` and `category` that the tidied `product_type` alone suggests; null if no rule fits."""
+    """Add the `rule_id` and `category` that the `product_type` alone suggests; null if no rule fits."""
     rule = rules.for_product_type(F.col("_type"))
-    matched = rows.withColumn("_type", fold("product_type")).withColumn("_rule", rule)
+    matched = rows.withColumn("_type", fold(squeeze("product_type"))).withColumn("_rule", rule)
     return matched.select(*rows.columns, "_rule.rule_id", "_rule.category")
 
 
 def map_categories(rows: DataFrame, rules: CategoryRules, tree_shop: str = shops.SHOP_A) -> DataFrame:
-    """Add `root`, `rule_id` and `category` to rows whose texts are tidied.
+    """Add the `root` of each row's category path, the `rule_id` that decides it and its `category`.
 
     The shop with a category tree is mapped by the root of its path. The others are mapped by product type, else by
     collection. Without a rule, the root itself is the category.
     """
-    has_tree = F.col("source") == tree_shop
+    has_tree = F.col("_has_tree")
     collection = F.coalesce(empty_to_null("root"), "crawl_category_name")
     by_type_or_collection = F.coalesce(rules.for_product_type(F.col("_type")), rules.for_term("slug", F.col("_slug")))
     matched = (
-        rows.withColumn("root", F.trim(F.substring_index("category_path", "/", 1)))
-        .withColumn("_type", F.when(~has_tree, fold("product_type")))
+        rows.withColumn("root", squeeze(F.substring_index(null_to_empty("category_path"), "/", 1)))
+        .withColumn("_has_tree", squeeze(null_to_empty("source")) == tree_shop)
+        .withColumn("_type", F.when(~has_tree, fold(squeeze("product_type"))))
         .withColumn("_slug", F.when(~has_tree, slug(fold(collection))))
         .withColumn("_rule", F.when(has_tree, rules.for_term("root", F.col("root"))).otherwise(by_type_or_collection))
     )

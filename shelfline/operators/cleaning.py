@@ -15,9 +15,10 @@ from shelfline.functions.text import null_to_empty, squeeze
 from shelfline.functions.times import parse_instant
 from shelfline.operators.categories import CategoryRules, map_categories
 from shelfline.scaling.ordering import first_per_key
+from shelfline.scaling.workspace import computed_once
 from shelfline.schemas import CATALOG, CATALOG_KEY
 
-TEXT_COLUMNS = ("source", "name", "brand", "category_path", "product_type", "crawl_category_name", "scraped_at")
+TEXT_COLUMNS = ("source", "name", "brand", "scraped_at")
 AMOUNT_COLUMNS = ("price", "market_price", "stock_quantity", "sold_count", "num_images")
 # What is needed of a row, besides its key, to rank it and to make a catalog row of it.
 CANDIDATE_COLUMNS = ("brand", "category", *AMOUNT_COLUMNS, "scraped_at", "instant", "row_no")
@@ -43,7 +44,7 @@ def parse_amounts(rows: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) -> D
 def parse_event_times(rows: DataFrame, column: str = "scraped_at") -> DataFrame:
     """Add the `instant` of an ISO time column, and a `status` of 'ok', 'blank' or 'invalid'."""
     status = F.when(F.isnotnull("instant"), "ok").when(F.col("_time") != "", "invalid").otherwise("blank")
-    timed = rows.withColumn("_time", squeeze(column)).withColumn("instant", parse_instant(F.col("_time")))
+    timed = computed_once(rows.withColumn("_time", squeeze(column)), instant=parse_instant(F.col("_time")))
     return timed.withColumn("status", status).drop("_time")
 
 
@@ -64,12 +65,13 @@ def parse_records(records: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def filter_price_noise(rows: DataFrame) -> DataFrame:
     """Keep the rows with a believable price. A missing list price becomes the price."""
-    return _impute_list_price(rows.where(F.isnull(_first_reason(_price_noise()))))
+    judged = computed_once(rows, noise=_first_reason(_price_noise()))
+    return _impute_list_price(judged.where(F.isnull("noise")).drop("noise"))
 
 
 def drop_service_rows(rows: DataFrame, rules: CategoryRules) -> DataFrame:
-    """Keep the rows whose mapped category holds goods."""
-    return rows.where(~rules.is_service(F.col("category")))
+    """Drop the rows whose mapped category holds services rather than goods."""
+    return rows.where(F.isnull("category") | ~rules.is_service(F.col("category")))
 
 
 def repair_values(rows: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def repair_values(rows: DataFrame) -> DataFrame:
     stock = F.col("stock_quantity")
     return rows.withColumns(
         {
-            "brand": F.when(F.col("brand").isin(*BLANK_BRANDS), UNKNOWN_BRAND).otherwise(F.col("brand")),
+            "brand": F.when(~F.col("brand").isin(*BLANK_BRANDS), F.col("brand")).otherwise(UNKNOWN_BRAND),
             "stock_quantity": F.when(stock.between(0, UNTRACKED_STOCK - 1), stock).otherwise(0),
             "sold_count": F.greatest("sold_count", F.lit(0)),
             "num_images": F.zeroifnull("num_images"),
@@ -86,14 +88,14 @@ def repair_values(rows: DataFrame) -> DataFrame:
 
 
 def derive_discounts(rows: DataFrame) -> DataFrame:
-    """Compute the discount from the two prices, whatever the shop claimed."""
+    """Compute the discount from the two prices, whatever the shop claimed. Without both there is none."""
     list_price = F.col("market_price")
     saving = F.greatest(wide(list_price) - F.col("price"), F.lit(0))
     return rows.withColumns(
         {
             "discount_amount": saving.try_cast("long"),
             "discount_percent": F.zeroifnull(percent(saving, list_price, 2)),
-            "has_discount": (list_price > F.col("price")).cast("int"),
+            "has_discount": (saving > 0).cast("int"),
         }
     )
 

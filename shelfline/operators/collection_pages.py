@@ -10,7 +10,7 @@ from shelfline.functions.documents import amount, as_text, member
 from shelfline.functions.text import category_path, empty_to_null, strip, tidy
 from shelfline.functions.urls import absolute_url, absolute_urls
 from shelfline.operators.records import complete_records, crawl_context
-from shelfline.operators.responses import distinct_of_kind, page_items, with_content
+from shelfline.operators.responses import CRAWL_ORDER, distinct_of_kind, of_kind, page_items, with_content
 
 KIND = "collection_products"
 
@@ -23,15 +23,16 @@ _PRODUCTS = """array<struct<
         price: variant, compare_at_price: variant, inventory_quantity: variant, available: boolean, grams: double>>>>"""
 
 
-def collection_pages(payloads: DataFrame) -> DataFrame:
-    """Each collection payload once, with its products as `content`; null where the response is unreadable."""
-    return with_content(distinct_of_kind(payloads, KIND), "$.products", _PRODUCTS)
+def collection_pages(payloads: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """The collection payloads with their products as `content`; null where the response is unreadable."""
+    select = of_kind if keep_copies else distinct_of_kind
+    return with_content(select(payloads, KIND), "$.products", _PRODUCTS)
 
 
-def unify_variant_products(pages: DataFrame, source: str = shops.SHOP_B, shop_url: str = "") -> DataFrame:
-    """A unified record for every product on the `collection_pages`. Product links start with `shop_url`."""
+def unify_variant_products(items: DataFrame, source: str = shops.SHOP_B, shop_url: str = "") -> DataFrame:
+    """A unified record for each item of `collection_pages`. Product links start with `shop_url`."""
     gallery = F.transform("item.images", lambda image: F.coalesce(member(image, "$.src", "string"), as_text(image)))
-    mapped = page_items(pages).select(
+    mapped = items.select(
         *crawl_context(source),
         F.col("item.id").alias("product_id"),
         tidy("item.title").alias("name"),
@@ -57,9 +58,7 @@ def unify_variant_products(pages: DataFrame, source: str = shops.SHOP_B, shop_ur
 def rollup_variants(products: DataFrame) -> DataFrame:
     """Take a product's prices from its cheapest priced variant, else its first, and sum the variants' stock."""
     prices = F.filter("variants.price", lambda price: price != 0)
-    stock = F.aggregate(
-        or_empty(F.array_compact("variants.inventory_quantity")), F.lit(0).cast("long"), F.try_add
-    )
+    stock = F.aggregate(or_empty(F.array_compact("variants.inventory_quantity")), F.lit(0).cast("long"), F.try_add)
     ranged = products.withColumns(
         {"price_min": F.array_min(prices), "price_max": F.array_max(prices), "stock_quantity": stock}
     )
@@ -76,7 +75,7 @@ def rollup_variants(products: DataFrame) -> DataFrame:
 def list_variants(pages: DataFrame) -> DataFrame:
     """One row for every variant of every product on the `collection_pages`."""
     variants = F.posexplode(F.transform("item.variants", _variant)).alias("variant_pos", "variant")
-    return page_items(pages).select("payload_id", "pos", variants).select("payload_id", "pos", "variant_pos", "variant.*")
+    return page_items(pages).select(*CRAWL_ORDER, variants).select(*CRAWL_ORDER, "variant_pos", "variant.*")
 
 
 def _tags(tags: Column) -> Column:

@@ -13,9 +13,9 @@ from shelfline.scaling.ordering import first_per_key
 from shelfline.schemas import PRODUCT_KEY, RECORD
 
 
-def first_sightings(sightings: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+def first_sightings(sightings: DataFrame) -> DataFrame:
     """The earliest record of each product."""
-    return first_per_key(sightings, PRODUCT_KEY, order)
+    return first_per_key(sightings, PRODUCT_KEY, ["seq"])
 
 
 def skip_seen(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -120,9 +120,10 @@ def enrich_comments(records: DataFrame, comments: DataFrame) -> DataFrame:
 
 def _merge(records: DataFrame, additions: DataFrame, replace: tuple[str, ...], **merged: Column) -> DataFrame:
     """Join the additions as the struct `found`, and let their non-null values `replace` the record's."""
-    found = additions.select("product_id", F.struct(*additions.drop("product_id", "payload_id").columns).alias("found"))
+    found = additions.select(F.col("product_id").alias("found_id"), F.struct("*").alias("found"))
+    joined = records.join(found, F.col("product_id") == F.col("found_id"), "left")
     replaced = {name: F.coalesce(f"found.{name}", name) for name in replace}
-    return records.join(found, "product_id", "left").withColumns(replaced | merged).select(*records.columns)
+    return joined.withColumns(replaced | merged).drop("found_id", "found")
 
 
 def _review(sent: Column) -> Column:

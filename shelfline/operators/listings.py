@@ -10,7 +10,7 @@ from shelfline.functions.text import tidy
 from shelfline.functions.urls import absolute_url
 from shelfline.operators.dedupe import skip_seen
 from shelfline.operators.records import complete_records, crawl_context, derive_vouchers
-from shelfline.operators.responses import distinct_of_kind, page_items, with_content
+from shelfline.operators.responses import distinct_of_kind, of_kind, page_items, with_content
 from shelfline.scaling.ordering import top_per_key
 
 KIND = "listing"
@@ -28,14 +28,15 @@ _PAGE_OUTLINE = f"struct<meta_data: struct<products_total: bigint>, products: {_
 _NO_DEAL = ("", "[]", "{}", "false")
 
 
-def listing_pages(payloads: DataFrame) -> DataFrame:
-    """Each listing payload once, with its products as `content`; null where the response is unreadable."""
-    return with_content(distinct_of_kind(payloads, KIND), "$.data.products", _PRODUCTS)
+def listing_pages(payloads: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """The listing payloads with their products as `content`; null where the response is unreadable."""
+    select = of_kind if keep_copies else distinct_of_kind
+    return with_content(select(payloads, KIND), "$.data.products", _PRODUCTS)
 
 
-def unify_listings(pages: DataFrame, source: str = shops.SHOP_A) -> DataFrame:
-    """A unified record for every product on the `listing_pages`, with one variant that mirrors the product."""
-    mapped = page_items(pages).select(
+def unify_listings(items: DataFrame, source: str = shops.SHOP_A) -> DataFrame:
+    """A unified record for each item of `listing_pages`, with one variant that mirrors the product."""
+    mapped = items.select(
         *crawl_context(source),
         F.col("item.id").alias("product_id"),
         "item.sku",

@@ -42,7 +42,8 @@ def extract_embedded_json(payloads: DataFrame, anchor: str = "var meta") -> Data
         .when(F.isnull("document"), "invalid")
         .otherwise("ok")
     )
-    products = with_document(objects, "object_text").withColumn("product", member("document", "$.product", _EMBEDDED_PRODUCT))
+    product = member("document", "$.product", _EMBEDDED_PRODUCT)
+    products = with_document(objects, "object_text").withColumn("product", product)
     return products.select(
         "payload_id",
         status.alias("status"),
@@ -54,7 +55,9 @@ def extract_embedded_json(payloads: DataFrame, anchor: str = "var meta") -> Data
     )
 
 
-def scan_page_markers(payloads: DataFrame, markers: Sequence[str] = RATING_MARKERS, ignore_case: bool = True) -> DataFrame:
+def scan_page_markers(
+    payloads: DataFrame, markers: Sequence[str] = RATING_MARKERS, ignore_case: bool = True
+) -> DataFrame:
     """Per page: how often each marker occurs anywhere in it, and every sold count that it displays, as text."""
     page = null_to_empty("body")
     wanted = F.lit([marker.lower() if ignore_case else marker for marker in markers])

@@ -37,7 +37,9 @@ def field_coverage(sightings: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS
     return per_field.select("dataset", "field", *totals, "present_rows", share.alias("present_percent"))
 
 
-def check_expected_values(sightings: DataFrame, known: DataFrame, tolerances: Mapping[str, int] = TOLERANCES) -> DataFrame:
+def check_expected_values(
+    sightings: DataFrame, known: DataFrame, tolerances: Mapping[str, int] = TOLERANCES
+) -> DataFrame:
     """Compare each product's first sighting with the plain numbers in another export: 'ok', 'wrong' or 'not_found'."""
     first = first_sightings(sightings).select(*PRODUCT_KEY, F.struct(*tolerances).alias("sighting"))
     identified = known.where((F.col("source") != "") & (F.col("product_id") != ""))
@@ -84,25 +86,30 @@ def check_constraints(tables: Star) -> DataFrame:
 
     Tables beyond the four of the star are checked for repeated ids only.
     """
-
-    def findings(table: str, rows: DataFrame, *breaches: tuple[str, str, Column]) -> DataFrame:
-        labels = F.array(*(F.when(found, F.struct(F.lit(rule), F.lit(column))) for rule, column, found in breaches))
-        labelled = rows.select(F.lit(table).alias("table_name"), "id", F.inline(labels).alias("violation", "column_name"))
-        return labelled.dropna(subset="violation")
-
-    def too_long(column: str, limit: int) -> tuple[str, str, Column]:
-        return "too_long", column, F.length(column) > limit
-
-    found = [findings(table, _repeated(rows, "id"), ("duplicate_id", "id", F.lit(True))) for table, rows in tables.items()]
+    repeated_id = _breach("duplicate_id", "id", F.lit(True))
+    found = [_breaches(table, _repeated(rows, "id"), repeated_id) for table, rows in tables.items()]
     for each in DIMENSIONS:
         counted = join_lookup(tables[each.table], _repeated(tables[each.table], each.name), [each.name])
-        repeated_name = ("duplicate_name", each.name, F.isnotnull("count"))
-        found.append(findings(each.table, counted, repeated_name, too_long(each.name, each.max_length)))
-    orphans = (("orphan_key", each.key, F.array_contains("orphan_keys", each.key)) for each in DIMENSIONS)
-    lengths = (too_long(*entry) for entry in FACT_MAX_LENGTHS.items())
-    found.append(findings("products", with_orphan_keys(tables["products"], tables), *orphans, *lengths))
+        repeated_name = _breach("duplicate_name", each.name, F.isnotnull("count"))
+        found.append(_breaches(each.table, counted, repeated_name, _too_long(each.name, each.max_length)))
+    orphans = (_breach("orphan_key", each.key, F.array_contains("orphan_keys", each.key)) for each in DIMENSIONS)
+    lengths = (_too_long(column, limit) for column, limit in FACT_MAX_LENGTHS.items())
+    found.append(_breaches("products", with_orphan_keys(tables["products"], tables), *orphans, *lengths))
     return union_all(found)
 
 
+def _breach(violation: str, column: str, condition: Column) -> Column:
+    return F.when(condition, F.struct(F.lit(violation).alias("violation"), F.lit(column).alias("column_name")))
+
+
+def _too_long(column: str, limit: int) -> Column:
+    return _breach("too_long", column, F.length(column) > limit)
+
+
+def _breaches(table: str, rows: DataFrame, *checks: Column) -> DataFrame:
+    """One row for each check that a row fails, from one pass."""
+    return rows.select(F.lit(table).alias("table_name"), "id", F.inline(F.array(*checks))).dropna(subset="violation")
+
+
 def _repeated(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).count().where(F.col("count") > 1)

@@ -77,7 +77,8 @@ def is_present(field: str) -> Column:
 
 def flag_availability(records: DataFrame) -> DataFrame:
     """Add `data_availability`, with a flag for each required field."""
-    return records.withColumn("data_availability", F.struct(*(is_present(name).alias(name) for name in REQUIRED_FIELDS)))
+    flags = F.struct(*(is_present(name).alias(name) for name in REQUIRED_FIELDS))
+    return records.withColumn("data_availability", flags)
 
 
 def name_missing_fields(records: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def oos_rate(flat: DataFrame, alert_above: float = 20) -> DataFrame:
 def price_band_demand(flat: DataFrame, bands: Bands = PRICE_BANDS) -> DataFrame:
     """Units sold in each price band."""
     return (
-        flat.dropna(subset=["price", "sold_count"])
+        _having(flat, "price", "sold_count")
         .groupBy(bands.number(F.col("price")).alias("band_no"))
         .agg(F.sum("sold_count").alias("total_sold_volume"))
         .select(bands.label("band_no").alias("price_bucket"), "*")
@@ -52,7 +52,7 @@ def category_count(flat: DataFrame) -> DataFrame:
 
 def category_price(flat: DataFrame) -> DataFrame:
     """The mean selling and list price of each category, over the products that have both."""
-    return _by_trimmed_category(flat.dropna(subset=["price", "market_price"])).agg(
+    return _by_trimmed_category(_having(flat, "price", "market_price")).agg(
         mean_half_even(F.col("price")).alias("avg_price"),
         mean_half_even(F.col("market_price")).alias("avg_market_price"),
     )
@@ -112,7 +112,7 @@ def shop_comparison(flat: DataFrame, shops: Sequence[str] = COMPARED_SHOPS) -> D
 def category_winner(flat: DataFrame) -> DataFrame:
     """The best-selling brand of each category; on a tie, the first by name."""
     sales = (
-        flat.dropna(subset=["category_name", "brand_name", "sold_count"])
+        _having(flat, "category_name", "brand_name", "sold_count")
         .groupBy(F.col("category_name").alias("category"), F.col("brand_name").alias("winning_brand"))
         .agg(F.sum("sold_count").alias("max_sold"))
     )
@@ -122,7 +122,7 @@ def category_winner(flat: DataFrame) -> DataFrame:
 def image_impact(flat: DataFrame, bands: Bands = PRICE_BANDS) -> DataFrame:
     """Mean units sold by number of images, within each price tier."""
     return (
-        flat.dropna(subset=["price", "num_images", "sold_count"])
+        _having(flat, "price", "num_images", "sold_count")
         .groupBy(bands.label(bands.number(F.col("price"))).alias("price_tier"), "num_images")
         .agg(F.count("*").alias("num_products"), mean_half_even(F.col("sold_count")).alias("avg_sold_count"))
     )
@@ -154,7 +154,7 @@ def top_out_of_stock(flat: DataFrame, count: int = 10) -> DataFrame:
 def inventory_capital(flat: DataFrame) -> DataFrame:
     """The stock and the capital tied up in it, by category and brand."""
     return (
-        flat.dropna(subset=["price", "stock_quantity"])
+        _having(flat, "price", "stock_quantity")
         .withColumnsRenamed(_DISPLAY_NAMES)
         .groupBy("category", "brand")
         .agg(F.sum("stock_quantity").alias("total_stock"), _worth("stock_quantity").alias("total_capital"))
@@ -164,12 +164,17 @@ def inventory_capital(flat: DataFrame) -> DataFrame:
 def brand_revenue(flat: DataFrame) -> DataFrame:
     """Each brand's revenue at today's prices, and its mean discount."""
     return (
-        flat.dropna(subset=["price", "sold_count"])
+        _having(flat, "price", "sold_count")
         .groupBy(F.col("brand_name").alias("brand"))
         .agg(_worth("sold_count").alias("total_revenue"), F.avg("discount_percent").alias("avg_discount_percent"))
     )
 
 
+def _having(flat: DataFrame, *columns: str) -> DataFrame:
+    """The rows with no null in these columns. Unlike `dropna`, this filter is pushed into the scan."""
+    return flat.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def _by_trimmed_category(flat: DataFrame) -> GroupedData:
     trimmed = flat.withColumn("category_name", strip("category_name"))
     return trimmed.where(F.col("category_name") != "").groupBy("category_name")

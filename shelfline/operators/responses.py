@@ -7,6 +7,8 @@ from shelfline.functions.documents import member, parse_document
 from shelfline.scaling.ordering import first_per_key
 from shelfline.scaling.workspace import computed_once
 
+CRAWL_ORDER = ("payload_id", "pos")
+
 
 def of_kind(payloads: DataFrame, kind: str) -> DataFrame:
     """The payloads of one kind, copies included. Enough wherever a copy cannot change the result."""
@@ -40,6 +42,11 @@ def latest_per_product(payloads: DataFrame, kind: str, schema: str) -> DataFrame
     return first_per_key(usable, ["product_id"], [F.desc("fetched_at"), F.desc("payload_id")])
 
 
+def first_items(pages: DataFrame) -> DataFrame:
+    """Of the `page_items` with the same id, the first in crawl order. Copies of a page drop out with the rest."""
+    return first_per_key(page_items(pages), ["item.id"], CRAWL_ORDER)
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per element of each page's `content` list, as `item` at position `pos`."""
     return pages.select("*", F.posexplode("content").alias("pos", "item")).drop("content")

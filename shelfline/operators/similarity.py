@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.numbers import whole_quotient
 from shelfline.functions.text import fold, words
 from shelfline.scaling.joins import join_lookup
-from shelfline.scaling.workspace import materialize
+from shelfline.scaling.workspace import computed_once, materialize
 from shelfline.shops import COMPARED_SHOPS
 
 # Up to this many words a name is looked up by pairs of words. Beyond, it would have too many pairs.
@@ -30,9 +30,9 @@ def similar_listings(
         "id",
         "price",
         (F.col("source_name") == shops[0]).alias("in_first"),
-        F.array_join(F.sort_array(F.array_distinct(words(fold("name")))), " ").alias("words"),
+        F.sort_array(F.array_distinct(words(fold("name")))).alias("words"),
     )
-    listings = materialize(named.where(F.col("words") != "").distinct())
+    listings = materialize(named.where(F.array_size("words") > 0).distinct())
     first, second = _by_shop(listings, "id", "price", "words")
     matches = materialize(_matching_sets(listings.select("in_first", "words").distinct(), threshold))
     pairs = join_lookup(second, join_lookup(first, matches, ["words_a"], "inner"), ["words_b"], "inner")
@@ -51,23 +51,23 @@ def _by_shop(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
 def _matching_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     first, second = _by_shop(_signatures(materialize(_rarest_first(sets)), threshold), "words")
     candidates = join_lookup(first, second, ["signature"], "inner")
-    words_a, words_b = F.split("words_a", " "), F.split("words_b", " ")
-    shared = F.array_size(F.array_intersect(words_a, words_b))
-    either = F.array_size(words_a) + F.array_size(words_b) - shared
-    qualifying = candidates.where(shared * threshold.denominator >= either * threshold.numerator)
+    compared = computed_once(candidates, shared=F.array_size(F.array_intersect("words_a", "words_b")))
+    shared = F.col("shared")
+    either = F.array_size("words_a") + F.array_size("words_b") - shared
+    qualifying = compared.where(shared * threshold.denominator >= either * threshold.numerator)
     return qualifying.select("words_a", "words_b", (shared / either).alias("similarity")).distinct()
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """Each set's `size`, and as `ranked` those of its words that both shops use, rarest first."""
-    uses = sets.select("*", F.explode(F.split("words", " ")).alias("word"))
+    uses = sets.select("*", F.explode("words").alias("word"))
     pairings = F.count_if("in_first").cast("double") * F.count_if(~F.col("in_first"))
-    common = uses.groupBy("word").agg(pairings.alias("pairings")).where(F.col("pairings") > 0)
+    common = materialize(uses.groupBy("word").agg(pairings.alias("pairings")).where(F.col("pairings") > 0))
     return (
         join_lookup(uses, common, ["word"], "inner")
         .groupBy("in_first", "words")
         .agg(F.sort_array(F.collect_list(F.struct("pairings", "word")))["word"].alias("ranked"))
-        .withColumn("size", F.array_size(F.split("words", " ")).cast("long"))
+        .withColumn("size", F.array_size("words").cast("long"))
     )
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.functions.text import WHITE_SPACE, squeeze, strip
-from shelfline.functions.times import parse_instant
+from shelfline.functions.text import WHITE_SPACE, strip
 from shelfline.operators.cleaning import dedupe_latest, parse_event_times
 from shelfline.scaling.joins import join_lookup, union_all, without_keys
 from shelfline.scaling.ordering import into_blocks, look_back, number_rows
+from shelfline.scaling.workspace import materialize
 from shelfline.schemas import DIMENSIONS, Dimension
 
 Star = Mapping[str, DataFrame]
@@ -36,7 +36,9 @@ def highest_id(table: DataFrame) -> int:
     return table.agg(F.zeroifnull(F.max("id"))).first()[0]
 
 
-def build_dimensions(catalog: DataFrame, existing: Star | None = None, staging: str | None = None) -> dict[str, DataFrame]:
+def build_dimensions(
+    catalog: DataFrame, existing: Star | None = None, staging: str | None = None
+) -> dict[str, DataFrame]:
     """The dimension rows for those names in a catalog that the `existing` dimensions lack.
 
     All three dimensions come from one pass, with ids in name order. They continue above every id in use, orphan
@@ -48,7 +50,8 @@ def build_dimensions(catalog: DataFrame, existing: Star | None = None, staging:
         known = (existing[each.table].select(F.lit(each.table), each.name).toDF("table", "name") for each in DIMENSIONS)
         names = names.join(union_all(known), ["table", "name"], "anti")
     taken = _highest_keys(existing) if existing else {}
-    numbered = look_back(into_blocks(names, ["table", "name"], staging), ["table"], {"names_before": F.lit(1)})
+    in_order = into_blocks(names, ["table", "name"], staging)
+    numbered = materialize(look_back(in_order, ["table"], {"names_before": F.lit(1)}), staging)
 
     def rows_of(dimension: Dimension) -> DataFrame:
         first_id = (taken.get(dimension.key) or 0) + 1
@@ -68,7 +71,7 @@ def _highest_keys(star: Star) -> dict[str, int | None]:
 def with_keys(catalog: DataFrame, dimensions: Star) -> DataFrame:
     """Add the ids of a catalog's source, category and brand. Of a name that occurs twice, the lower id is used."""
     for each in DIMENSIONS:
-        ids = dimensions[each.table].groupBy(F.col(each.name).alias(each.catalog_column)).agg(F.min("id").alias(each.key))
+        ids = dimensions[each.table].groupBy(each.name).min("id").toDF(each.catalog_column, each.key)
         catalog = join_lookup(catalog, ids, [each.catalog_column], "inner")
     return catalog
 
@@ -79,7 +82,9 @@ def build_fact(catalog: DataFrame, dimensions: Star, staging: str | None = None)
     return number_rows(facts, "id", staging=staging).select(*schemas.FACT.names)
 
 
-def with_names(facts: DataFrame, star: Star, how: str = "left", dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+def with_names(
+    facts: DataFrame, star: Star, how: str = "left", dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
     """Add the names that the keys point to. An inner join leaves out facts with a null or unknown key."""
     for dimension in dimensions:
         names = star[dimension.table].select(F.col("id").alias(dimension.key), dimension.name)
@@ -90,9 +95,9 @@ def with_names(facts: DataFrame, star: Star, how: str = "left", dimensions: Sequ
 def with_orphan_keys(rows: DataFrame, star: Star) -> DataFrame:
     """Add `orphan_keys`: the names of the row's non-null keys that their dimension doesn't have."""
     joined = rows
-    for dimension in DIMENSIONS:
-        ids = star[dimension.table].select(F.col("id").alias(dimension.key), F.lit(True).alias(f"_in_{dimension.table}"))
-        joined = join_lookup(joined, ids, [dimension.key])
+    for each in DIMENSIONS:
+        ids = star[each.table].select("id", F.lit(True)).toDF(each.key, f"_in_{each.table}")
+        joined = join_lookup(joined, ids, [each.key])
     orphans = (F.when(F.isnotnull(each.key) & F.isnull(f"_in_{each.table}"), each.key) for each in DIMENSIONS)
     return joined.select(*rows.columns, F.array_compact(F.array(*orphans)).alias("orphan_keys"))
 
@@ -137,15 +142,14 @@ def upsert_products(star: Star, incoming: DataFrame, staging: str | None = None)
     A product with the same shop and name is 'updated' if the incoming row is strictly newer, and 'kept' otherwise.
     Unmatched rows are 'inserted' above the highest id. The dimensions must already hold the incoming names.
     """
-    keyed = with_keys(incoming, star).withColumnRenamed("source", "source_name")
+    keyed = materialize(with_keys(incoming, star).withColumnRenamed("source", "source_name"), staging)
     match = ["source_name", "name"]
     products = with_names(star["products"], star, dimensions=[schemas.SOURCES])
 
     replaceable = [name for name in schemas.EDITABLE if name not in ("source_id", "name")]
     offers = keyed.select(*match, F.struct("instant", *replaceable).alias("offer"))
-    own_instant = parse_instant(F.col("_time"))
-    is_newer = F.isnotnull("offer.instant") & F.coalesce(F.col("offer.instant") > own_instant, F.lit(True))
-    compared = join_lookup(products, offers, match).withColumn("_time", squeeze("scraped_at")).withColumn("newer", is_newer)
+    is_newer = F.isnotnull("offer.instant") & F.coalesce(F.col("offer.instant") > F.col("instant"), F.lit(True))
+    compared = parse_event_times(join_lookup(products, offers, match)).withColumn("newer", is_newer)
     values = {name: F.when(F.col("newer"), F.col(f"offer.{name}")).otherwise(F.col(name)) for name in replaceable}
     merged = compared.withColumns(values | {"outcome": F.when(F.col("newer"), "updated").otherwise("kept")})
 

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline import schemas
 from shelfline.operators import cleaning, quality
 from shelfline.operators.categories import CategoryRules
 from shelfline.operators.collection_pages import collection_pages, unify_variant_products
-from shelfline.operators.dedupe import first_sightings
-from shelfline.plans.ingest import CRAWL_ORDER, deep_products
+from shelfline.operators.responses import CRAWL_ORDER, first_items
+from shelfline.plans.ingest import deep_products
 from shelfline.plans.results import JobResult, finish
 from shelfline.scaling.workspace import materialize, run_together, staging_folder
 from shelfline.sources.delimited import write_delimited
-from shelfline.sources.inputs import Input, load, load_catalog, load_raw_export, load_rules
+from shelfline.sources.inputs import Input, load_catalog, load_payloads, load_raw_export, load_rules
 from shelfline.sources.json_files import read_json_lines, write_json_lines
 from shelfline.sources.parquet import write_parquet
 
@@ -24,8 +23,8 @@ def clean_catalog(spark: SparkSession, raw: Input, rules: Input, output: str) ->
 
 def payloads_to_clean_catalog(spark: SparkSession, payloads: Input, rules: Input, output: str) -> JobResult:
     """Go from both shops' stored responses to their unified `records`, and on to the clean catalog."""
-    responses = load(spark, payloads, schemas.PAYLOAD)
-    second_shop = first_sightings(unify_variant_products(collection_pages(responses)), CRAWL_ORDER)
+    responses = load_payloads(spark, payloads)
+    second_shop = unify_variant_products(first_items(collection_pages(responses, keep_copies=True)))
     records = write_parquet(deep_products(responses).unionByName(second_shop), f"{output}/records")
     return _clean(cleaning.parse_records(records, CRAWL_ORDER), load_rules(spark, rules), output)
 

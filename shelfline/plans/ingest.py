@@ -11,17 +11,17 @@ from shelfline.operators import dedupe, enrichment
 from shelfline.operators.collection_pages import collection_pages, unify_variant_products
 from shelfline.operators.listings import listing_pages, unify_listings
 from shelfline.operators.records import flag_availability, flatten_consolidated, flatten_products, name_missing_fields
+from shelfline.operators.responses import first_items, page_items
 from shelfline.plans.results import JobResult, finish
 from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import materialize, run_together, staging_folder
 from shelfline.sources import metastore
 from shelfline.sources.delimited import write_delimited
-from shelfline.sources.inputs import Input, load, load_log
+from shelfline.sources.inputs import Input, load_log, load_payloads
 from shelfline.sources.json_files import read_json_lines, write_json_lines
 from shelfline.sources.parquet import write_parquet
 
 FORMATS = ("json", "csv")
-CRAWL_ORDER = ("payload_id", "pos")
 
 
 def ingest_listings(
@@ -48,7 +48,7 @@ def deep_products(
     payloads: DataFrame, stored: DataFrame | None = None, with_detail: bool = True, with_reviews: bool = True
 ) -> DataFrame:
     """Each listed product once, completed from its own responses. Those already `stored` are skipped first."""
-    records = dedupe.first_sightings(unify_listings(listing_pages(payloads)), CRAWL_ORDER)
+    records = unify_listings(first_items(listing_pages(payloads, keep_copies=True)))
     if stored is not None:
         records = dedupe.skip_seen(records, stored)
     if with_detail:
@@ -71,30 +71,38 @@ def ingest_deep_products(
     log = f"{output}/{job}"
     stored = read_json_lines(spark, [log], schemas.RECORD)
     with staging_folder(spark) as staging:
-        new = deep_products(load(spark, payloads, schemas.PAYLOAD), stored, with_detail, with_reviews)
+        new = deep_products(load_payloads(spark, payloads), stored, with_detail, with_reviews)
         added = materialize(new, staging)
         write_json_lines(flag_availability(added), log, mode="append")
         return finish(read_json_lines(spark, [log], schemas.RECORD), output, job=job, added_products=added.count())
 
 
-def finalize_job_logs(spark: SparkSession, sightings: Input, output: str, formats: Sequence[str] = FORMATS) -> JobResult:
-    """Close every crawl job: export the fullest record of each product in its log, and count them per job."""
+def finalize_job_logs(
+    spark: SparkSession, sightings: Input, output: str, formats: Sequence[str] = FORMATS
+) -> JobResult:
+    """Close every crawl job: export the fullest record of each product in its log, and `counts` per job."""
     records = export_records(dedupe.dedupe_richest(load_log(spark, sightings)), output, formats, ("dataset",))
-    return finish(records, output, unique_products=_rows_per(records, "dataset"))
+    _report_counts(records, "dataset", output)
+    return finish(records, output, unique_products=records.count())
 
 
-def dedupe_first_seen(spark: SparkSession, sightings: Input, output: str, formats: Sequence[str] = FORMATS) -> JobResult:
+def dedupe_first_seen(
+    spark: SparkSession, sightings: Input, output: str, formats: Sequence[str] = FORMATS
+) -> JobResult:
     """Export the first record of each product, with every category that it was seen in."""
     records = export_records(dedupe.dedupe_first_seen(load_log(spark, sightings)), output, formats)
-    counts = records.agg(F.zeroifnull(F.sum("num_sightings")).alias("input_records"), F.count("*").alias("unique_products"))
-    return finish(records, output, **counts.first().asDict())
+    input_records, unique_products = records.agg(F.zeroifnull(F.sum("num_sightings")), F.count("*")).first()
+    return finish(records, output, input_records=input_records, unique_products=unique_products)
 
 
 def consolidate_catalog(
-    spark: SparkSession, logs: Mapping[str, Input], output: str, database: str, table: str = "all_products"
+    spark: SparkSession, logs: Mapping[str, Input], output: str, database: str, table: str = "catalog"
 ) -> JobResult:
-    """Merge named crawl logs, most trusted first, into one catalog: nested, flat and as a table to query."""
-    sightings = union_all(load_log(spark, log, name) for name, log in logs.items())
+    """Merge named crawl logs, most trusted first, into one catalog: nested, flat and as a table to query.
+
+    A missing log counts as empty. The products per source are reported in `counts`.
+    """
+    sightings = union_all(load_log(spark, log).withColumn("dataset", F.lit(name)) for name, log in logs.items())
     records = write_parquet(dedupe.consolidate(sightings, list(logs)), f"{output}/records")
     metastore.create_database(spark, database, f"{output}/database")
     queryable = flatten_consolidated(records, "dataset", "seq", nested_as_json=True)
@@ -104,10 +112,11 @@ def consolidate_catalog(
             "json": lambda: write_json_lines(flag_availability(records), f"{output}/json"),
             "csv": lambda: write_delimited(flatten_consolidated(records), f"{output}/csv"),
             "table": lambda: metastore.save_table(queryable, database, table),
-            "counts": lambda: _rows_per(records, "source"),
+            "counts": lambda: _report_counts(records, "source", output),
+            "total": records.count,
         },
     )
-    return finish(done["table"], output, products_per_source=done["counts"])
+    return finish(done["table"], output, products=done["total"])
 
 
 def export_flat_products(spark: SparkSession, sightings: Input, output: str) -> JobResult:
@@ -139,7 +148,7 @@ def export_records(
 
 
 def _of_categories(spark: SparkSession, payloads: Input, keys: Sequence[str]) -> DataFrame:
-    rows = load(spark, payloads, schemas.PAYLOAD)
+    rows = load_payloads(spark, payloads)
     return rows.where(F.col("category_key").isin(*keys)) if keys else rows
 
 
@@ -151,10 +160,9 @@ def _ingest_pages(
     counted = pages.observe(
         responses, F.count("*").alias("responses"), F.count_if(F.isnull("content")).alias("unreadable_responses")
     )
-    records = export_records(unify(counted), output, formats)
+    records = export_records(unify(page_items(counted)), output, formats)
     return finish(records, output, **responses.get, records=records.count())
 
 
-def _rows_per(records: DataFrame, column: str) -> dict[str, int]:
-    """Counts per shop or per crawl job, of which there are as many as people have set up."""
-    return dict(records.groupBy(column).count().collect())
+def _report_counts(records: DataFrame, per: str, output: str) -> None:
+    write_json_lines(records.groupBy(per).agg(F.count("*").alias("products")), f"{output}/counts")

@@ -65,7 +65,10 @@ def raw_catalog_to_reports(spark: SparkSession, raw: Input, rules: Input, output
         return {"raw_rows": summary["audit"]["input_rows"], "clean_rows": summary["audit"]["output_rows"]}
 
     def load() -> dict[str, int]:
-        return dict(load_star_schema(spark, read_parquet(spark, f"{output}/clean/catalog", schemas.CATALOG), warehouse).summary)
+        catalog = read_parquet(spark, f"{output}/clean/catalog", schemas.CATALOG)
+        loaded = load_star_schema(spark, catalog, warehouse).summary
+        reconcile(clean_rows=counts["clean_rows"], rows_offered_to_load=loaded["input_rows"])
+        return {"unloadable_rows": loaded["input_rows"] - loaded["fact_rows"], "fact_rows": loaded["fact_rows"]}
 
     def flatten() -> dict[str, int]:
         flat_rows = write_tables({FLAT_TABLE: denormalize(read_star(spark, warehouse))}, warehouse)[FLAT_TABLE].count()

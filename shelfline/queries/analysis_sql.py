@@ -8,7 +8,8 @@ WITH articles AS (
     FROM (SELECT DISTINCT * FROM flat_products WHERE price > 1) GROUP BY 1, 2)
 SELECT slug, a.listings AS listings_a, b.listings AS listings_b, a.price AS price_a, b.price AS price_b,
     a.price - b.price AS price_gap, ['shop_a', 'same', 'shop_b'][2 + sign(a.price - b.price)] AS cheaper
-FROM articles a JOIN articles b USING (slug) WHERE a.source_name = 'shop_a' AND b.source_name = 'shop_b' AND slug <> ''"""
+FROM articles a JOIN articles b USING (slug)
+WHERE a.source_name = 'shop_a' AND b.source_name = 'shop_b' AND slug <> ''"""
 
 SIMILAR_LISTINGS = f"""
 WITH uses AS (

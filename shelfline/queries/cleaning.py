@@ -1,13 +1,14 @@
 """Queries over `raw_catalog`, the cleaner's input, and `staging_products`, a cleaned catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators import categories, cleaning, matching, summaries
 from shelfline.plans import cleaning as jobs
 from shelfline.plans import reporting
 from shelfline.scaling.workspace import new_folder
 from shelfline.sources import delimited
-from shelfline.sources.inputs import load_rules
+from shelfline.sources.inputs import load_raw_export, load_rules
 from shelfline.sources.parquet import read_table
 
 
@@ -23,7 +24,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged catalog's breaches of the cleaner's invariants, and its rows per category."""
-    catalog = read_table(spark, data_dir, "staging_products")
+    catalog = _staged(spark, data_dir)
     return jobs.validate_catalog(spark, catalog, _rules(spark, data_dir), new_folder(spark, "validation")).rows
 
 
@@ -35,8 +36,7 @@ def raw_catalog_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's shared category, with the rule that gave it."""
-    tidied = cleaning.normalize_text(_raw(spark, data_dir))
-    mapped = categories.map_categories(tidied, load_rules(spark, _rules(spark, data_dir)))
+    mapped = categories.map_categories(_raw(spark, data_dir), load_rules(spark, _rules(spark, data_dir)))
     return mapped.select("row_no", "root", "rule_id", "category")
 
 
@@ -55,20 +55,63 @@ def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_event_times(_raw(spark, data_dir)).select("row_no", "instant", "status")
 
 
+def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's shop, name, brand and time with their white space tidied."""
+    return cleaning.normalize_text(_raw(spark, data_dir)).select("row_no", *cleaning.TEXT_COLUMNS)
+
+
+def classify_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product type in the raw export with its rows and its rule, which shows the types that still lack one."""
+    raw = read_table(spark, data_dir, "raw_catalog")
+    product_types = raw.groupBy("product_type").agg(F.count("*").alias("total_rows"))
+    return categories.classify_product_type(product_types, load_rules(spark, _rules(spark, data_dir)))
+
+
+def filter_price_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows with a believable price, and their two prices."""
+    priced = cleaning.filter_price_noise(cleaning.parse_amounts(_raw(spark, data_dir)))
+    return priced.select("row_no", "price", "market_price")
+
+
+def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw row the cleaner keeps for each shop and name, to trace a catalog row back to its origin."""
+    parsed, rules = cleaning.parse_export(_raw(spark, data_dir)), load_rules(spark, _rules(spark, data_dir))
+    return cleaning.dedupe_latest(cleaning.candidates(parsed, rules)).select("source", "name", "row_no", "instant")
+
+
+def drop_service_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged catalog without its services."""
+    return cleaning.drop_service_rows(_staged(spark, data_dir), load_rules(spark, _rules(spark, data_dir)))
+
+
+def repair_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged catalog with blank brands and impossible counts repaired."""
+    return cleaning.repair_values(_staged(spark, data_dir))
+
+
+def derive_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged catalog with its discounts computed anew from its prices."""
+    return cleaning.derive_discounts(_staged(spark, data_dir))
+
+
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different products the raw export holds, per brand, per shop and overall."""
-    return summaries.approx_distinct_products(_raw(spark, data_dir))
+    return summaries.approx_distinct_products(read_table(spark, data_dir, "raw_catalog"))
 
 
 def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the staged catalog over as CSV files, and read it back typed."""
     folder = new_folder(spark, "handover")
-    delimited.write_delimited(read_table(spark, data_dir, "staging_products"), folder)
+    delimited.write_delimited(_staged(spark, data_dir), folder)
     return delimited.read_catalog_csv(spark, folder)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_catalog")
+    return load_raw_export(spark, read_table(spark, data_dir, "raw_catalog"))
+
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "staging_products")
 
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ from shelfline.queries.shared_sql import fold, half_even, instant, slug, squeeze
 
 _AMOUNTS = ("price", "market_price", "stock_quantity", "sold_count", "num_images")
 _SERVICES = "(SELECT term FROM category_rules WHERE rule_kind = 'service')"
+_REPAIRS = """
+    CASE WHEN coalesce(brand, '') IN ('', 'Unknown') THEN 'Không rõ' ELSE brand END AS brand,
+    coalesce(num_images, 0) AS num_images, CASE WHEN sold_count > 0 THEN sold_count ELSE 0 END AS sold_count,
+    CASE WHEN stock_quantity > 0 AND stock_quantity < 99999999 THEN stock_quantity ELSE 0 END AS stock_quantity"""
 
 
 def _amount(column: str) -> str:
@@ -46,27 +50,32 @@ def _assessed(typed: str) -> str:
     FROM typed JOIN ({_categorized("typed")}) USING (row_no)"""
 
 
-def cleaned(typed: str) -> str:
-    """The clean catalog of a query whose numbers and `instant` are already parsed."""
+def _winners(typed: str) -> str:
     return f"""
-    WITH repaired AS (
-        SELECT * REPLACE (
-            CASE WHEN brand IN ('', 'Unknown') THEN 'Không rõ' ELSE brand END AS brand,
-            coalesce(market_price, price) AS market_price, coalesce(num_images, 0) AS num_images,
-            CASE WHEN sold_count > 0 THEN sold_count ELSE 0 END AS sold_count,
-            CASE WHEN stock_quantity > 0 AND stock_quantity < 99999999 THEN stock_quantity ELSE 0 END AS stock_quantity)
+    FROM (SELECT * REPLACE ({_REPAIRS}, coalesce(market_price, price) AS market_price)
         FROM ({_assessed(typed)}) WHERE fate = 'kept')
-    SELECT source, name, brand, category, num_images, price, market_price, market_price - price AS discount_amount,
-        coalesce({half_even("100 * discount_amount::HUGEINT", "market_price", 2)}, 0) AS discount_percent,
-        (discount_amount > 0)::INT AS has_discount, sold_count, stock_quantity, scraped_at
-    FROM repaired QUALIFY row_number() OVER (PARTITION BY source, name
+    QUALIFY row_number() OVER (PARTITION BY source, name
         ORDER BY instant DESC NULLS LAST, price, stock_quantity DESC, sold_count DESC, row_no) = 1"""
 
 
+def cleaned(typed: str) -> str:
+    """The clean catalog of a query whose numbers and `instant` are already parsed."""
+    return _discounted(f"({_winners(typed)})")
+
+
+def _discounted(rows: str) -> str:
+    return f"""
+    SELECT source, name, brand, category, num_images, price, market_price, saving AS discount_amount,
+        coalesce({half_even("100 * saving::HUGEINT", "market_price", 2)}, 0) AS discount_percent,
+        (saving > 0)::INT AS has_discount, sold_count, stock_quantity, scraped_at
+    FROM (SELECT *, CASE WHEN market_price > price THEN market_price - price ELSE 0 END AS saving FROM {rows})"""
+
+
 _PARSED_AMOUNTS = ", ".join(f"{_amount(column)} AS {column}" for column in _AMOUNTS)
 _TYPED_EXPORT = f"""
 SELECT * REPLACE ({_PARSED_AMOUNTS}, {squeeze("scraped_at")} AS scraped_at), {instant("scraped_at")} AS instant
 FROM raw_catalog"""
+_TYPES_ONLY = "(SELECT * REPLACE ('' AS source, '' AS category_path, '' AS crawl_category_name) FROM raw_catalog)"
 
 PARSE_AMOUNTS = f"SELECT row_no, {_PARSED_AMOUNTS} FROM raw_catalog"
 
@@ -81,6 +90,26 @@ FROM (SELECT row_no, {squeeze("name")} AS tidy_name FROM raw_catalog)"""
 
 MAP_CATEGORIES = _categorized("raw_catalog")
 
+NORMALIZE_TEXT = f"""
+SELECT row_no, {", ".join(f"{squeeze(name)} AS {name}" for name in ("source", "name", "brand", "scraped_at"))}
+FROM raw_catalog"""
+
+CLASSIFY_PRODUCT_TYPE = f"""
+SELECT product_type, count(*) AS total_rows, rule_id, CASE WHEN rule_id IS NOT NULL THEN category END AS category
+FROM raw_catalog JOIN ({_categorized(_TYPES_ONLY)}) USING (row_no) GROUP BY ALL"""
+
+FILTER_PRICE_NOISE = f"""
+FROM (SELECT row_no, price, coalesce(market_price, price) AS market_price FROM ({PARSE_AMOUNTS}))
+WHERE price NOT IN (0, 1) AND price <= market_price"""
+
+DEDUPE_LATEST = f"SELECT source, name, row_no, instant FROM ({_winners(_TYPED_EXPORT)})"
+
+DROP_SERVICE_ROWS = f"SELECT * FROM staging_products ANTI JOIN {_SERVICES} ON category = term"
+
+REPAIR_VALUES = f"SELECT * REPLACE ({_REPAIRS}) FROM staging_products"
+
+DERIVE_DISCOUNTS = _discounted("staging_products")
+
 CLEAN_CATALOG = cleaned(_TYPED_EXPORT)
 
 CLEANING_AUDIT = f"""

@@ -9,6 +9,7 @@ from shelfline.functions.times import parse_instant
 from shelfline.operators import collection_pages, discovery, enrichment, listings, product_pages
 from shelfline.plans import cleaning, ingest
 from shelfline.scaling.workspace import new_folder
+from shelfline.sources.inputs import load_payloads
 from shelfline.sources.parquet import read_table
 
 
@@ -132,7 +133,7 @@ def payloads_to_clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "payloads")
+    return load_payloads(spark, read_table(spark, data_dir, "payloads"))
 
 
 def _scraped_instant() -> Column:

@@ -1,7 +1,7 @@
 """The results of the queries over stored responses in DuckDB's SQL."""
 
 from shelfline.queries.cleaning_sql import cleaned
-from shelfline.queries.shared_sql import SPACE, half_even, strip, tidy
+from shelfline.queries.shared_sql import SPACE, absolute_url, strip, tidy, voucher, whole_discount
 
 
 def _responses(kind: str) -> str:
@@ -35,20 +35,6 @@ def _amount(path: str, inside: str = "item") -> str:
         WHEN 'DOUBLE' THEN try_cast(round_even({text}::DOUBLE, 0) AS BIGINT) ELSE try_cast({text} AS BIGINT) END"""
 
 
-def _url(text: str) -> str:
-    return f"nullif(regexp_replace({strip(text)}, '^//', 'https://'), '')"
-
-
-def _discount(list_price: str) -> str:
-    return f"""CASE WHEN coalesce(price, 0) = 0 OR coalesce({list_price}, 0) = 0 THEN NULL
-        WHEN price >= {list_price} THEN 0 WHEN price < 0 OR {list_price} < 0 THEN NULL
-        ELSE {half_even(f"100 * ({list_price}::HUGEINT - price)", list_price, 0)} END::INT"""
-
-
-def _voucher(list_price: str) -> str:
-    return f"CASE WHEN price IS NOT NULL AND {list_price} IS NOT NULL THEN {list_price} > price AND price > 0 END"
-
-
 def _excerpt(text: str, limit: int) -> str:
     return f"""list_transform([{tidy(text)}],
         lambda t: CASE WHEN length(t) > {limit} THEN rtrim(left(t, {limit}), ' ') || '…' ELSE t END)[1]"""
@@ -84,7 +70,7 @@ reached(ancestor_key, category_key, distance) USING KEY (ancestor_key, category_
     UNION ALL
     SELECT DISTINCT step.ancestor_key, below, step.distance + 1 FROM reached step JOIN links ON parent = category_key
     WHERE below <> step.ancestor_key AND NOT EXISTS (
-        SELECT 1 FROM recurring.reached known WHERE known.ancestor_key = step.ancestor_key AND known.category_key = below))
+        FROM recurring.reached known WHERE known.ancestor_key = step.ancestor_key AND known.category_key = below))
 SELECT * FROM reached"""
 
 DISCOVER_COLLECTIONS = f"""
@@ -140,9 +126,9 @@ QUALIFY place <= 25"""
 INGEST_LISTINGS = f"""
 SELECT payload_id, pos, {_text("id")} AS product_id, {tidy(_text("name"))} AS name,
     {tidy(_text("brand.name"))} AS brand, {tidy(_text("category_name_level"))} AS category_path,
-    {_url(_text("image"))} AS image, price, market_price,
-    coalesce({_text("discount_percent")}::INT, {_discount("market_price")}) AS discount_percent,
-    {_voucher("market_price")} AS has_voucher, {_text("rating.average")}::DOUBLE AS rating_average,
+    {absolute_url(_text("image"))} AS image, price, market_price,
+    coalesce({_text("discount_percent")}::INT, {whole_discount("market_price")}) AS discount_percent,
+    {voucher("market_price")} AS has_voucher, {_text("rating.average")}::DOUBLE AS rating_average,
     {_text("rating.total")}::BIGINT AS review_count, {_text("bought_count")}::BIGINT AS sold_count,
     {_amount("quantity")} AS stock_quantity, scraped_at
 FROM (SELECT *, {_amount("price")} AS price, {_amount("market_price")} AS market_price FROM {_LISTED})"""
@@ -150,8 +136,8 @@ FROM (SELECT *, {_amount("price")} AS price, {_amount("market_price")} AS market
 LIST_VARIANTS = f"""
 SELECT payload_id, pos, variant_pos, {_text("id", "v")}::BIGINT AS variant_id, {_text("sku", "v")} AS sku,
     price, compare_at_price,
-    CASE WHEN compare_at_price IS NULL THEN 0 ELSE {_discount("compare_at_price")} END AS discount_percent,
-    {_voucher("compare_at_price")} AS has_voucher, {_amount("inventory_quantity", "v")} AS inventory_quantity,
+    CASE WHEN compare_at_price IS NULL THEN 0 ELSE {whole_discount("compare_at_price")} END AS discount_percent,
+    {voucher("compare_at_price")} AS has_voucher, {_amount("inventory_quantity", "v")} AS inventory_quantity,
     {_text("available", "v")}::BOOLEAN AS available, {_text("grams", "v")}::DOUBLE AS weight_grams
 FROM (SELECT *, {_amount("price", "v")} AS price, nullif({_amount("compare_at_price", "v")}, 0) AS compare_at_price
     FROM {_elements(_COLLECTED, "variants", "v", "variant_pos", inside="item")})"""
@@ -166,21 +152,21 @@ rolled AS (
     FROM variants GROUP BY payload_id, pos),
 items AS (
     SELECT *, {tidy(_text("product_type"))} AS product_type,
-        [u FOR u IN [{_url(_IMAGE_SOURCE)} FOR i IN {_list("images")}] IF u IS NOT NULL] AS images
+        [u FOR u IN [{absolute_url(_IMAGE_SOURCE)} FOR i IN {_list("images")}] IF u IS NOT NULL] AS images
     FROM {_COLLECTED})
 SELECT payload_id, pos, {_text("id")} AS product_id, {tidy(_text("title"))} AS name, {tidy(_text("vendor"))} AS brand,
     product_type, nullif(concat_ws(' / ', nullif(category_name, ''), product_type), '') AS category_path,
     CASE json_type(item, '$.tags')
         WHEN 'VARCHAR' THEN [t FOR t IN [{strip("p")} FOR p IN string_split({_text("tags")}, ',')] IF t <> '']
         ELSE [t ->> '$' FOR t IN {_list("tags")}] END AS tags,
-    coalesce({_url(_text("image.src"))}, images[1]) AS image, len(images)::INT AS num_images,
+    coalesce({absolute_url(_text("image.src"))}, images[1]) AS image, len(images)::INT AS num_images,
     shown.price, shown.compare_at_price AS market_price, shown.discount_percent, shown.has_voucher,
     price_min, price_max, {_amount("sole_quantity")} AS sold_count, coalesce(stock, 0)::BIGINT AS stock_quantity
 FROM items LEFT JOIN rolled USING (payload_id, pos)"""
 
 ENRICH_DETAIL = f"""
 SELECT product_id, payload_id,
-    [u FOR u IN [{_url(_text("image", "g"))} FOR g IN {_list("gallery")}] IF u IS NOT NULL] AS images,
+    [u FOR u IN [{absolute_url(_text("image", "g"))} FOR g IN {_list("gallery")}] IF u IS NOT NULL] AS images,
     {_text("comment.total")}::BIGINT AS comment_count, {_text("rating.average")}::DOUBLE AS rating_average,
     {_text("rating.total")}::BIGINT AS review_count, {tidy(_text("price_detail.coupons"))} AS voucher_text,
     {tidy(_text("announce.number"))} AS announce_number, {_amount("price_detail.final_price")} AS final_price,
@@ -225,7 +211,8 @@ SELECT product_id, name, brand, coalesce(l.category_path, d.category_path) AS ca
     coalesce(review_total, d.review_count, l.review_count, filter_all_count) AS review_count,
     coalesce(c.comment_count, d.comment_count) AS comment_count, comment_with_image_count, star_breakdown,
     coalesce(len(review_texts), 0)::INT AS num_reviews, coalesce(len(comment_texts), 0)::INT AS num_comments,
-    sold_count, coalesce(l.stock_quantity, d.stock_quantity) AS stock_quantity, scraped_at, [l.payload_id, pos] AS row_no
+    sold_count, coalesce(l.stock_quantity, d.stock_quantity) AS stock_quantity, scraped_at,
+    [l.payload_id, pos] AS row_no
 FROM (FROM ({INGEST_LISTINGS}) {_FIRST_PER_ID}) l LEFT JOIN ({ENRICH_DETAIL}) d USING (product_id)
 LEFT JOIN ({ENRICH_REVIEWS}) USING (product_id) LEFT JOIN ({ENRICH_COMMENTS}) c USING (product_id)"""
 

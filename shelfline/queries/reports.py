@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.operators import reports
 from shelfline.operators.charts import CHARTS
 from shelfline.plans import reporting
 from shelfline.scaling.workspace import new_folder
@@ -84,6 +85,11 @@ def brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_report(spark, data_dir, "brand_revenue")
 
 
+def top_compared_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 best-selling brands that both shops sell, with their mean prices."""
+    return reports.top_compared_brands(reports.brand_price_compare(_flat(spark, data_dir)))
+
+
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flat table as text, rebuild every report from those files, and show how many rows each has."""
     folder = new_folder(spark, "reports")

@@ -37,6 +37,10 @@ SELECT brand AS brand_name, a.avg_price AS avg_price_shop_a, b.avg_price AS avg_
 FROM per_shop a JOIN per_shop b USING (brand)
 WHERE a.shop = 'shop_a' AND b.shop = 'shop_b' AND lower(brand) NOT IN ('', 'no brand')"""
 
+TOP_COMPARED_BRANDS = f"""
+SELECT (row_number() OVER (ORDER BY total_sold DESC, brand_name))::INT AS place, *
+FROM ({BRAND_PRICE_COMPARE}) QUALIFY place <= 15"""
+
 PRICE_GAP = f"""
 SELECT source_name, category_name, {whole_mean("market_price - price")} AS avg_price_gap
 FROM {_TWO_SHOPS} GROUP BY ALL"""

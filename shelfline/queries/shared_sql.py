@@ -57,3 +57,20 @@ def instant(text: str) -> str:
         try_cast(t.day AS DATE)::TIMESTAMP + to_hours(('0' || t.h)::INT) + to_minutes(('0' || t.m)::INT)
         + to_seconds(('0' || t.s)::INT) + to_microseconds(rpad(t.f, 6, '0')::INT)
         - to_minutes((t.sign || '1')::INT * (('0' || t.oh)::INT * 60 + ('0' || t.om)::INT)) END)[1]"""
+
+
+def absolute_url(text: str) -> str:
+    """Trimmed, with a scheme, and null if empty."""
+    return f"nullif(regexp_replace({strip(text)}, '^//', 'https://'), '')"
+
+
+def whole_discount(list_price: str) -> str:
+    """How many whole percent `price` lies below a list price."""
+    return f"""CASE WHEN coalesce(price, 0) = 0 OR coalesce({list_price}, 0) = 0 THEN NULL
+        WHEN price >= {list_price} THEN 0 WHEN price < 0 OR {list_price} < 0 THEN NULL
+        ELSE {half_even(f"100 * ({list_price}::HUGEINT - price)", list_price, 0)} END::INT"""
+
+
+def voucher(list_price: str) -> str:
+    """Whether `price` is positive and below a list price."""
+    return f"CASE WHEN price IS NOT NULL AND {list_price} IS NOT NULL THEN {list_price} > price AND price > 0 END"

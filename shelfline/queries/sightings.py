@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline import shops
 from shelfline.functions.arrays import count_of
-from shelfline.operators import dedupe, history, quality, summaries
+from shelfline.operators import collection_pages, dedupe, history, quality, records, summaries
 from shelfline.plans import ingest
 from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import new_folder, unique_name
@@ -16,15 +16,15 @@ from shelfline.sources.parquet import read_table
 
 def finalize_job_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fullest record of every product in each crawl log, and show where it was seen."""
-    records = ingest.finalize_job_logs(spark, _sightings(spark, data_dir), new_folder(spark, "jobs")).rows
-    return records.select("dataset", *PRODUCT_KEY, "num_sightings", "seen_in_categories", "seq", "name", "price")
+    kept = ingest.finalize_job_logs(spark, _sightings(spark, data_dir), new_folder(spark, "jobs")).rows
+    return kept.select("dataset", *PRODUCT_KEY, "num_sightings", "seen_in_categories", "seq", "name", "price")
 
 
 def dedupe_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the first record of each product, and show every category that it was seen in."""
-    records = ingest.dedupe_first_seen(spark, _sightings(spark, data_dir), new_folder(spark, "unique")).rows
+    kept = ingest.dedupe_first_seen(spark, _sightings(spark, data_dir), new_folder(spark, "unique")).rows
     shown = ("seq", "name", "brand", "price", "scraped_at", "num_sightings", "seen_in_categories")
-    return records.select(*PRODUCT_KEY, *shown)
+    return kept.select(*PRODUCT_KEY, *shown)
 
 
 def consolidate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,28 @@ def skip_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.skip_seen(incoming, sightings.where(is_full_crawl))
 
 
+def flag_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sighting, whether it has each of the required fields."""
+    return records.flag_availability(_sightings(spark, data_dir)).select("seq", "data_availability.*")
+
+
+def derive_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sighting's voucher flag from its prices, and its discount where the shop gave none."""
+    return records.derive_vouchers(_sightings(spark, data_dir)).select("seq", "discount_percent", "has_voucher")
+
+
+def rollup_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sighting's prices and stock as its variants give them."""
+    rolled = collection_pages.rollup_variants(_sightings(spark, data_dir))
+    return rolled.select("seq", "price", "market_price", "price_min", "price_max", "stock_quantity")
+
+
+def normalize_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct category links in the sightings' breadcrumbs, with their keys and ids."""
+    links = _sightings(spark, data_dir).select(F.explode("category_breadcrumb.url").alias("url"))
+    return records.normalize_urls(links, "url").distinct()
+
+
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each required field is present in each log."""
     return quality.field_coverage(_sightings(spark, data_dir))

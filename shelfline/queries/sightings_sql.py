@@ -1,7 +1,7 @@
 """The results of the queries over crawl logs in DuckDB's SQL."""
 
 from shelfline.operators.records import REQUIRED_FIELDS
-from shelfline.queries.shared_sql import instant
+from shelfline.queries.shared_sql import absolute_url, instant, voucher, whole_discount
 
 _CATALOG = """(
     SELECT * FROM sightings WHERE dataset IN ('shop_a_full', 'shop_a_listing', 'shop_b_full')
@@ -46,7 +46,8 @@ FROM (SELECT *, [{_MISSING}] AS missing FROM sightings)"""
 
 READ_LATEST_EXPORT = f"""
 SELECT seq, left(dataset, 6) AS site, dataset, product_id, name, price, images, {_size("variants")} AS num_variants
-FROM sightings WHERE left(dataset, 7) IN ('shop_a_', 'shop_b_') QUALIFY dataset = max(dataset) OVER (PARTITION BY site)"""
+FROM sightings WHERE left(dataset, 7) IN ('shop_a_', 'shop_b_')
+QUALIFY dataset = max(dataset) OVER (PARTITION BY site)"""
 
 SKIP_SEEN = """
 SELECT seq, dataset, source, product_id, name, price FROM sightings incoming
@@ -54,6 +55,28 @@ WHERE NOT ends_with(dataset, '_full') AND NOT EXISTS (
     FROM sightings known WHERE ends_with(known.dataset, '_full') AND known.source = incoming.source
         AND known.product_id IS NOT DISTINCT FROM incoming.product_id)"""
 
+FLAG_AVAILABILITY = f"""
+SELECT seq, {", ".join(f"{_present(field)} AS {field}" for field in REQUIRED_FIELDS)} FROM sightings"""
+
+DERIVE_VOUCHERS = f"""
+SELECT seq, coalesce(discount_percent, {whole_discount("market_price")}) AS discount_percent,
+    {voucher("market_price")} AS has_voucher
+FROM sightings"""
+
+ROLLUP_VARIANTS = """
+WITH offers AS (SELECT seq, unnest(variants) AS v, generate_subscripts(variants, 1) AS pos FROM sightings)
+SELECT seq, first(v.price ORDER BY nullif(v.price, 0) NULLS LAST, pos) AS price,
+    first(v.compare_at_price ORDER BY nullif(v.price, 0) NULLS LAST, pos) AS market_price,
+    min(nullif(v.price, 0)) AS price_min, max(nullif(v.price, 0)) AS price_max,
+    coalesce(sum(v.inventory_quantity), 0)::BIGINT AS stock_quantity
+FROM (SELECT seq FROM sightings) LEFT JOIN offers USING (seq) GROUP BY seq"""
+
+NORMALIZE_URLS = rf"""
+SELECT DISTINCT {absolute_url("crumb.url")} AS url,
+    nullif(regexp_extract(url, '/danh-muc/([a-z0-9-]+-c\d+)\.html', 1), '') AS category_key,
+    split_part(category_key, '-c', -1)::BIGINT AS category_id
+FROM (SELECT unnest(category_breadcrumb) AS crumb FROM sightings)"""
+
 FIELD_COVERAGE = "\nUNION ALL ".join(
     f"""SELECT dataset, '{field}' AS field, count(*) AS total_rows, count(DISTINCT [product_id]) AS distinct_products,
         count(*) FILTER ({_present(field)}) AS present_rows, (100 * present_rows // total_rows)::INT AS present_percent

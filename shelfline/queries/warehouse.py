@@ -7,6 +7,7 @@ from shelfline import schemas
 from shelfline.operators import quality, star
 from shelfline.plans import maintenance, warehouse
 from shelfline.plans.results import reconcile
+from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import new_folder, unique_name
 from shelfline.sources.jdbc import embedded_database
 from shelfline.sources.parquet import read_star, read_table
@@ -25,6 +26,23 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("id", *_KEYS, *_NAMES, "name", *schemas.MEASURES)
 
 
+def fill_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged catalog as the loader would take it: nulls filled, texts trimmed and unplaceable rows dropped."""
+    return star.fill_load_defaults(read_table(spark, data_dir, "staging_products"))
+
+
+def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in the staged catalog that the warehouse doesn't know yet, with the ids that they would get."""
+    dimensions = star.build_dimensions(fill_load_defaults(spark, data_dir), read_star(spark, data_dir))
+    labelled = (rows.select(F.lit(table), "*") for table, rows in dimensions.items())
+    return union_all(rows.toDF("table_name", "id", "name") for rows in labelled)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each table of the star schema."""
+    return quality.table_row_counts(read_star(spark, data_dir))
+
+
 def publish_warehouse_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the warehouse as files, and show the flat table as read back."""
     return warehouse.publish_warehouse_files(spark, data_dir, new_folder(spark, "warehouse")).rows

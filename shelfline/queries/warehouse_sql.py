@@ -1,7 +1,7 @@
 """The results of the warehouse queries in DuckDB's SQL."""
 
-from shelfline.queries.shared_sql import fold, squeeze
-from shelfline.schemas import DIMENSIONS, EDITABLE, MEASURES
+from shelfline.queries.shared_sql import fold, squeeze, strip
+from shelfline.schemas import CATALOG, DIMENSIONS, EDITABLE, MEASURES, TEXT
 
 
 def _named(join: str) -> str:
@@ -21,6 +21,22 @@ def accepted_edits(kind: str) -> str:
         AND coalesce(length(name), 0) <= 500 AND coalesce(length(scraped_at), 0) <= 50)"""
 
 
+def _filled(name: str) -> str:
+    return strip(f"coalesce({name}, 'Unknown')") if CATALOG[name].dataType == TEXT else f"coalesce({name}, 0)"
+
+
+FILL_LOAD_DEFAULTS = f"""
+FROM (SELECT {", ".join(f"{_filled(name)} AS {name}" for name in CATALOG.names)} FROM staging_products)
+WHERE '' NOT IN (source, category, brand)"""
+
+BUILD_DIMENSIONS = "\nUNION ALL ".join(
+    f"""SELECT '{each.table}' AS table_name, row_number() OVER (ORDER BY name)
+        + coalesce(greatest((SELECT max(id) FROM {each.table}), (SELECT max({each.key}) FROM products)), 0) AS id, name
+    FROM (SELECT {each.catalog_column} AS name FROM ({FILL_LOAD_DEFAULTS})
+        EXCEPT SELECT {each.name} FROM {each.table})"""
+    for each in DIMENSIONS
+)
+
 PUBLISH_WAREHOUSE_FILES = f"""
 SELECT id, name, source_id, brand_id, source_name, category_name, brand_name, {", ".join(MEASURES)}, category_id
 FROM {_named("JOIN")}"""
@@ -29,6 +45,8 @@ _DIMENSION_COUNTS = " UNION ALL ".join(
     f"SELECT '{each.table}' AS table_name, count(*) AS total_rows FROM {each.table}" for each in DIMENSIONS
 )
 
+TABLE_ROW_COUNTS = f"{_DIMENSION_COUNTS} UNION ALL SELECT 'products', count(*) FROM products"
+
 PUBLISH_MANAGED_TABLES = f"""
 {_DIMENSION_COUNTS} UNION ALL SELECT 'final_products', count(*) FROM products
 UNION ALL SELECT 'flat_products_for_mapreduce', count(*) FROM {_named("JOIN")}"""
@@ -89,6 +107,12 @@ UPDATE_PRODUCTS = f"""
 SELECT id, {_LAST_VALUES}, count(edit_id) AS edits_applied
 FROM products p LEFT JOIN {accepted_edits("update")} e ON record_id = id AND len(set_columns) > 0 GROUP BY id"""
 
+# The fact table after all inserts, updates and deletes, without the ids, which are not fixed for inserted rows.
+EDITED_PRODUCTS = f"""
+SELECT id AS old_id, NULL AS edit_id, * EXCLUDE (id, edits_applied) FROM ({UPDATE_PRODUCTS})
+ANTI JOIN row_edits ON record_id = id AND edit_kind = 'delete' AND target_table = 'products'
+UNION ALL SELECT NULL, edit_id, {", ".join(EDITABLE)} FROM {accepted_edits("insert")}"""
+
 _DELETE_REQUESTS = " UNION ALL ".join(
     f"""SELECT edit_id, target_table, {each.key} AS target_id,
         EXISTS (FROM {each.table} d WHERE d.id = e.{each.key}) AS is_known,

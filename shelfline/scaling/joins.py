@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from shelfline.scaling.workspace import estimated_bytes
+
 # Only a key with more than this share of the rows is salted, so there are fewer than 1,000 hot keys to collect.
 MIN_HOT_SHARE = 0.001
 # Slices are hashed to partitions. Making them smaller than a partition evens out the collisions.
@@ -17,7 +19,7 @@ _SLICES_PER_PARTITION = 4
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -19,6 +19,8 @@ from shelfline import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_ACTIONS = 8
+# Spark gives a task at least 4 MB of a file, so below this size most cores would have nothing to read.
+_SPREAD_BELOW_BYTES_PER_CORE = 2 * 1024 * 1024
 
 Result = TypeVar("Result")
 
@@ -77,6 +79,17 @@ def materialize(rows: DataFrame, staging: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size. For files it is their size on disk."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share a small input out over all cores before costly work on each row. A large one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SPREAD_BELOW_BYTES_PER_CORE else rows
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters test their values instead of computing them again.
 

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON allows a key to repeat, and shops do repeat them. The operators that parse JSON turn this on themselves.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column operator makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,7 +21,8 @@ def write_delimited(
     rows: DataFrame, path: str, delimiter: str = ",", header: bool = True, partition_by: tuple[str, ...] = ()
 ) -> None:
     """Replace a folder of delimited text files."""
-    rows.write.partitionBy(*partition_by).options(maxRecordsPerFile=MAX_ROWS_PER_FILE, partitionOverwriteMode="static").csv(
+    writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).csv(
         path,
         mode="overwrite",
         sep=delimiter,
@@ -35,9 +36,8 @@ def write_delimited(
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, delimiter: str, header: bool) -> DataFrame:
     """Read back by position what `write_delimited` wrote, keeping null and empty text apart."""
-    return spark.read.csv(
-        path, schema, sep=delimiter, header=header, escape='"', multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_SPELLING
-    ).select(*schema.names)
+    reader = spark.read.options(escape='"', multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_SPELLING)
+    return reader.csv(path, schema, sep=delimiter, header=header).select(*schema.names)
 
 
 def read_catalog_csv(spark: SparkSession, path: str, schema: StructType = schemas.CATALOG) -> DataFrame:
@@ -59,7 +59,8 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     # One task reads each file from its start, so these ids increase within a file and repeat on a retry.
     position = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("position"))
     row_no = F.col("row_no").try_cast("long") if "row_no" in present else position
-    texts = (name if name in present else F.lit(None).cast("string").alias(name) for name in schemas.RAW_CATALOG.names[1:])
+    absent = F.lit(None).cast("string")
+    texts = (name if name in present else absent.alias(name) for name in schemas.RAW_CATALOG.names if name != "row_no")
     return export.select(row_no.alias("row_no"), *texts)
 
 
@@ -81,7 +82,7 @@ def read_flat_tsv(
         fields = read_delimited(spark, path, schemas.struct(**dict.fromkeys(columns, schemas.TEXT)), "\t", header=False)
     else:
         lines = spark.read.text(path).select(F.split("value", "\t").alias("fields"))
-        fields = lines.selectExpr(*(f"nullif(get(fields, {index}), '') as {name}" for index, name in enumerate(columns)))
+        fields = lines.selectExpr(*(f"nullif(get(fields, {n}), '') as {name}" for n, name in enumerate(columns)))
 
     def typed(name: str) -> str:
         if name in schemas.MONEY:

@@ -1,6 +1,7 @@
 """What jobs accept as input: a DataFrame, or a path to Parquet or to the text form that the data usually has."""
 
 from collections.abc import Callable
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from shelfline import filesystem, schemas
 from shelfline.operators.categories import CategoryRules
 from shelfline.operators.star import Star
+from shelfline.scaling.workspace import spread
 from shelfline.sources.delimited import read_catalog_csv, read_export_csv, read_flat_tsv
 from shelfline.sources.json_files import read_json_lines
 from shelfline.sources.parquet import read_parquet, read_star
@@ -28,9 +30,14 @@ def load(
     return read_text(source) if read_text else read_json_lines(spark, [source], schema)
 
 
+def load_payloads(spark: SparkSession, source: Input) -> DataFrame:
+    """Stored shop responses, from a table or JSON lines."""
+    return spread(load(spark, source, schemas.PAYLOAD), "payload_id")
+
+
 def load_raw_export(spark: SparkSession, source: Input) -> DataFrame:
     """The cleaner's input, from a table or CSV with a header."""
-    return load(spark, source, schemas.RAW_CATALOG, lambda path: read_export_csv(spark, path))
+    return spread(load(spark, source, schemas.RAW_CATALOG, lambda path: read_export_csv(spark, path)), "row_no")
 
 
 def load_catalog(spark: SparkSession, source: Input) -> DataFrame:
@@ -54,13 +61,16 @@ def load_star(spark: SparkSession, source: StarInput) -> Star:
     return read_star(spark, source) if isinstance(source, str) else source
 
 
-def load_log(spark: SparkSession, source: Input, name: str | None = None) -> DataFrame:
-    """The sightings of a crawl log, which may be missing.
+def load_log(spark: SparkSession, source: Input) -> DataFrame:
+    """Sightings, from a table or a log of JSON lines. A missing log is empty.
 
-    `name` labels them as a dataset. Lines that carry no `seq` are numbered in the order they are read.
+    Lines without a `dataset` take the log's name, and lines without a `seq` are numbered as they are read.
     """
-    if isinstance(source, str):
-        present = filesystem.exists(spark, source)
-        source = load(spark, source, schemas.SIGHTING) if present else read_json_lines(spark, [])
-        source = source.withColumn("seq", F.coalesce("seq", F.monotonically_increasing_id()))
-    return source.withColumn("dataset", F.lit(name)) if name else source
+    if isinstance(source, str) and not filesystem.exists(spark, source):
+        return read_json_lines(spark, [])
+
+    def read_lines(path: str) -> DataFrame:
+        defaults = {"seq": F.monotonically_increasing_id(), "dataset": F.lit(PurePosixPath(path).stem)}
+        return read_json_lines(spark, [path]).withColumns({name: F.coalesce(name, defaults[name]) for name in defaults})
+
+    return load(spark, source, schemas.SIGHTING, read_lines)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -11,7 +11,9 @@ from shelfline import filesystem, schemas
 from shelfline.functions.numbers import whole_quotient
 from shelfline.functions.times import format_instant
 from shelfline.operators.records import json_text
+from shelfline.scaling.joins import join_lookup
 from shelfline.scaling.ordering import into_blocks, look_back
+from shelfline.scaling.workspace import materialize
 
 # A JSON array is written and read as one value, so a longer export is continued in further files.
 MAX_ARRAY_BYTES = 32 * 1024 * 1024
@@ -34,7 +36,9 @@ _EXCHANGE = schemas.struct(**{member: schemas.CAPTURE[column].dataType for colum
 _ENVELOPE = schemas.struct(source=schemas.TEXT, total=schemas.LONG, offset=schemas.INT, records=ArrayType(_EXCHANGE))
 
 
-def write_json_lines(records: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
+def write_json_lines(
+    records: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()
+) -> None:
     """Write one whole record per line, with null fields written out."""
     writer = records.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.json(path, mode=mode, ignoreNullFields=False)
@@ -47,9 +51,16 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructTyp
 
 
 def write_json_arrays(sightings: DataFrame, folder: str, max_bytes: int = MAX_ARRAY_BYTES) -> None:
-    """Write one export per dataset: files that each hold a JSON array with one record per line."""
-    parts = _pack(sightings, "dataset", "seq", F.struct(*sightings.columns), max_bytes)
-    arrays = parts.select("dataset", "items")
+    """Write one export per dataset: files that each hold a JSON array with one record per line.
+
+    Each input partition's records are packed on their own, so a large dataset is never gathered in one place.
+    """
+    keys = ["dataset", "input_partition"]
+    record = json_text(F.struct("*"))
+    items = sightings.select("dataset", F.spark_partition_id(), "seq", record).toDF(*keys, "offset", "item")
+    earlier = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    placed = items.withColumn("bytes_before", F.zeroifnull(F.sum(F.octet_length("item")).over(earlier)))
+    arrays = _pack(placed, keys, max_bytes).select("dataset", "items")
     arrays.write.mode("overwrite").partitionBy("dataset").option("maxRecordsPerFile", 1).text(folder)
 
 
@@ -81,13 +92,15 @@ def write_capture_exports(log: DataFrame, folder: str, max_bytes: int = MAX_ARRA
     head = F.struct(
         format_instant(F.current_timestamp()).alias("exportedAt"),
         F.col("export_name").alias("source"),
-        F.sum("size").over(Window.partitionBy("export_name")).alias("total"),
+        "total",
         F.nullifzero("offset").alias("offset"),
     )
-    parts = _pack(log, "export_name", "record_id", exchange, max_bytes)
-    heads = parts.select("export_name", "part", F.to_json(head).alias("head"))
+    totals = materialize(log.groupBy("export_name").agg(F.count("*").alias("total")))
+    items = into_blocks(log, ["export_name", "record_id"]).withColumn("item", json_text(exchange))
+    placed = look_back(items, ["export_name"], {"offset": F.lit(1), "bytes_before": F.octet_length("item")})
+    parts = join_lookup(_pack(placed, ["export_name"], max_bytes), totals, ["export_name"])
     envelope = F.concat(F.left("head", F.length("head") - 1), F.lit(',\n"records":'), "items", F.lit("}"))
-    envelopes = parts.join(heads, ["export_name", "part"]).select(envelope)
+    envelopes = parts.withColumn("head", F.to_json(head)).select(envelope)
     envelopes.write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
 
 
@@ -102,13 +115,9 @@ def read_capture_exports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _pack(rows: DataFrame, key: str, order: str, item: Column, max_bytes: int) -> DataFrame:
-    """Each key's items in order, as JSON arrays that exceed `max_bytes` by less than one item."""
-    blocks = into_blocks(rows.select(key, order, json_text(item).alias("item")), [key, order])
-    placed = look_back(blocks, [key], {"offset": F.lit(1), "bytes_before": F.octet_length("item")})
+def _pack(placed: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
+    """Each key's `item` texts by `offset`, cut by `bytes_before` into arrays less than one item over `max_bytes`."""
     items = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "item")))["item"], ",\n")
-    return placed.groupBy(key, whole_quotient(F.col("bytes_before"), max_bytes).alias("part")).agg(
-        F.min("offset").alias("offset"),
-        F.count("*").alias("size"),
-        F.concat(F.lit("[\n"), items, F.lit("\n]")).alias("items"),
+    return placed.groupBy(*keys, whole_quotient(F.col("bytes_before"), max_bytes).alias("part")).agg(
+        F.min("offset").alias("offset"), F.concat(F.lit("[\n"), items, F.lit("\n]")).alias("items")
     )

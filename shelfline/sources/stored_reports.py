@@ -126,5 +126,5 @@ def read_report(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """A stored report with the columns and types that it was written with; empty if it was never written."""
     report, path = REPORTS[name], f"{folder}/{name}"
     if not filesystem.exists(spark, path):
-        return spark.createDataFrame([], report.schema)
+        return spark.read.csv([], report.schema)
     return read_delimited(spark, path, report.schema, report.delimiter, report.header)

@@ -1,15 +1,17 @@
 """Changing Parquet tables safely: new files are written first, and one small manifest then switches to them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfline import filesystem
-from shelfline.scaling.workspace import run_together, unique_name
+from shelfline.scaling.workspace import estimated_bytes, run_together, unique_name
 from shelfline.sources.parquet import write_parquet
 
+MAX_PARTS = 16
+
 
 class VersionedTables:
     """Tables that change together. A run that fails before its commit leaves the last version as it was.
@@ -22,23 +24,23 @@ class VersionedTables:
         self._spark = spark
         self._root = root
         self._schemas = schemas
-        manifests = filesystem.list_names(spark, f"{root}/versions")
-        self.version = int(manifests[-1].removesuffix(".json")) if manifests else 0
-        self._folders: dict[str, list[str]] = (
-            filesystem.read_json(spark, f"{root}/versions/{manifests[-1]}") if manifests else {name: [] for name in schemas}
-        )
+        self.version = 0
+        self._folders: dict[str, list[str]] = {table: [] for table in schemas}
+        if manifests := filesystem.list_names(spark, f"{root}/versions"):
+            self.version = int(manifests[-1].removesuffix(".json"))
+            self._folders = filesystem.read_json(spark, f"{root}/versions/{manifests[-1]}")
 
     def read(self) -> dict[str, DataFrame]:
         """Every table as of this version. Before the first commit they are empty."""
-        return {name: self._spark.read.schema(schema).parquet(*self._folders[name]) for name, schema in self._schemas.items()}
+        return {table: self._read(table, folders) for table, folders in self._folders.items()}
 
     def parts(self, table: str) -> int:
         """The number of separately written folders that make up a table."""
         return len(self._folders[table])
 
     def adopt(self, paths: Mapping[str, str]) -> None:
-        """Make existing Parquet datasets the next version, without copying them."""
-        self._publish({name: [path] for name, path in paths.items()})
+        """Make existing Parquet datasets the next version, without copying them. They must then stay as they are."""
+        self._publish({table: [path] for table, path in paths.items()})
 
     def commit(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
@@ -48,12 +50,31 @@ class VersionedTables:
         Returns the rows just written, as read back. They may carry audit columns, which `read` leaves out.
         """
         append = append or {}
-        changes = {**(replace or {}), **append}
+        return self._write({**(replace or {}), **append}, kept={table: self._folders[table] for table in append})
+
+    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once a table has more than `MAX_PARTS` parts, rewrite the recent ones as one.
+
+        A part that is larger than all later ones together stays, so small appends don't rewrite a large table.
+        """
+        folders = self._folders[table]
+        if len(folders) <= MAX_PARTS:
+            return
+        sizes = [estimated_bytes(self._read(table, [folder])) for folder in folders]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), MAX_PARTS - 1)
+        self._write({table: merge(self._read(table, folders[first:]))}, kept={table: folders[:first]})
+
+    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The first folder is read apart from the rest, because an adopted one may be partitioned."""
+        schema = self._schemas[table]
+        rows = self._spark.read.schema(schema).parquet(*folders[:1]).select(*schema.names)
+        return rows.union(self._spark.read.schema(schema).parquet(*folders[1:])) if folders[1:] else rows
+
+    def _write(self, changes: Mapping[str, DataFrame], kept: Mapping[str, list[str]]) -> dict[str, DataFrame]:
         folder = f"{self._root}/data/{unique_name(f'v{self.version + 1}')}"
-        written = run_together(
-            self._spark, {name: partial(write_parquet, rows, f"{folder}/{name}") for name, rows in changes.items()}
-        )
-        self._publish({name: [*(self._folders[name] if name in append else []), f"{folder}/{name}"] for name in changes})
+        writes = {table: partial(write_parquet, rows, f"{folder}/{table}") for table, rows in changes.items()}
+        written = run_together(self._spark, writes)
+        self._publish({table: [*kept.get(table, []), f"{folder}/{table}"] for table in changes})
         return written
 
     def _publish(self, changed: Mapping[str, list[str]]) -> None:

@@ -17,7 +17,8 @@ def stream_clean_catalog(
 ) -> JobResult:
     """Clean the newly arrived rows. A product is replaced only by a better-ranked row, however late that comes."""
     raw = arriving_files(spark, landing, schemas.RAW_CATALOG, files_per_batch)
-    run_pass(cleaning.candidates(cleaning.parse_export(raw), load_rules(spark, rules)), store, _winners(spark, store).upsert)
+    candidates = cleaning.candidates(cleaning.parse_export(raw), load_rules(spark, rules))
+    run_pass(candidates, store, _winners(spark, store).upsert)
     return JobResult(read_catalog(spark, store), {})
 
 

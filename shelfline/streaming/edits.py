@@ -39,13 +39,15 @@ def stream_row_edits(
     last_id = highest_id(tables["products"])
 
     def take_batch(edits: DataFrame) -> None:
+        with_values = editing.product_edits(edits, "insert", "update")
         with staging_folder(spark) as staging:
-            reviewed = materialize(editing.review_edits(editing.product_edits(edits, "insert", "update"), tables), staging)
+            reviewed = materialize(editing.review_edits(with_values, tables), staging)
             changes = _changes(reviewed, editing.product_edits(edits, "delete"), last_id)
-            run_together(
-                spark,
-                {"products": lambda: products.upsert(changes), "refusals": lambda: refusals.upsert(editing.refused(reviewed))},
-            )
+            upserts = {
+                "products": lambda: products.upsert(changes),
+                "refusals": lambda: refusals.upsert(editing.refused(reviewed)),
+            }
+            run_together(spark, upserts)
 
     run_pass(arriving_files(spark, landing, ROW_EDIT, files_per_batch), store, take_batch)
     return JobResult(read_products(spark, store), {})
@@ -82,7 +84,8 @@ def _starting_values() -> list[Column]:
 
 def _products(spark: SparkSession, store: str) -> MergedTable:
     def merge(states: DataFrame) -> DataFrame:
-        return states.to(_STATE).groupBy(*_KEY).agg(*(F.max(name).alias(name) for name in _STATE.names if name not in _KEY))
+        latest = (F.max(name).alias(name) for name in _STATE.names if name not in _KEY)
+        return states.to(_STATE).groupBy(*_KEY).agg(*latest)
 
     return MergedTable(spark, f"{store}/products", _STATE, merge)
 

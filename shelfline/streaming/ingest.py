@@ -1,10 +1,12 @@
 """Resumable ingest: each product is stored at its first sighting and never again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.operators.dedupe import first_sightings, skip_seen
 from shelfline.plans.results import JobResult, finish
+from shelfline.scaling.joins import fits_broadcast
 from shelfline.sources.versions import VersionedTables
 from shelfline.streaming.passes import arriving_files, run_pass
 
@@ -19,8 +21,16 @@ def resume_ingest(spark: SparkSession, landing: str, store: str, files_per_batch
     added = []
 
     def take_batch(sightings: DataFrame) -> None:
-        new = skip_seen(first_sightings(sightings), tables.read()["products"])
+        new = skip_seen(first_sightings(sightings), _possible_repeats(tables.read()["products"], sightings))
         added.append(tables.commit(append={"products": new})["products"].count())
+        tables.compact("products")
 
     run_pass(arriving_files(spark, landing, schemas.SIGHTING, files_per_batch), store, take_batch)
     return finish(tables.read()["products"], store, batches=len(added), added_products=sum(added))
+
+
+def _possible_repeats(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """A batch small enough to broadcast is looked up while the stored keys are read, so those need no shuffle."""
+    key = F.struct(*schemas.PRODUCT_KEY)
+    batch_keys = batch.select(key.alias("key"))
+    return stored.join(batch_keys, key == F.col("key"), "semi") if fits_broadcast(batch_keys) else stored

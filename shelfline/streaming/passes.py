@@ -7,9 +7,6 @@ from pyspark.sql.types import StructType
 
 from shelfline.sources.versions import VersionedTables
 
-# Reading merges at most this many stored batches; the next one folds them into one.
-MAX_UNMERGED_PARTS = 16
-
 
 def arriving_files(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under a folder, oldest first. No file is too old."""
@@ -33,7 +30,9 @@ class MergedTable:
     repeated, which is also what makes late and redelivered batches harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
         self._tables = VersionedTables(spark, root, {"rows": schema})
         self._merge = merge
 
@@ -43,13 +42,11 @@ class MergedTable:
         return not self._tables.version
 
     def read(self) -> DataFrame:
-        """The table as of the last finished upsert."""
+        """The table as of the last finished upsert. Parts that are not compacted yet are merged on the way."""
         stored = self._tables.read()["rows"]
         return self._merge(stored) if self._tables.parts("rows") > 1 else stored
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge rows in. Readers see all of them or none."""
-        if self._tables.parts("rows") < MAX_UNMERGED_PARTS:
-            self._tables.commit(append={"rows": self._merge(changes)})
-        else:
-            self._tables.commit(replace={"rows": self._merge(changes.unionByName(self._tables.read()["rows"]))})
+        self._tables.commit(append={"rows": self._merge(changes)})
+        self._tables.compact("rows", self._merge)

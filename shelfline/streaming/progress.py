@@ -39,14 +39,13 @@ def hourly_progress(payloads: DataFrame) -> DataFrame:
         ((body_chars == 0) | (is_json & F.isnull("document"))).alias("failed"),
         body_chars.alias("body_chars"),
     )
-    return (
-        responses.dropDuplicates(["payload_id"])
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("responses"), F.count_if("failed").alias("failed"), F.sum("body_chars").alias("body_chars"))
-    )
+    hours = responses.dropDuplicates(["payload_id"]).groupBy(*_KEY)
+    return hours.agg(F.count("*"), F.count_if("failed"), F.sum("body_chars")).toDF(*_KEY, *_FIGURES)
 
 
-def stream_crawl_progress(spark: SparkSession, landing: str, store: str, files_per_batch: int | None = None) -> JobResult:
+def stream_crawl_progress(
+    spark: SparkSession, landing: str, store: str, files_per_batch: int | None = None
+) -> JobResult:
     """Add the newly arrived responses to the stored hourly figures. A repeated payload counts once."""
     figures = hourly_progress(arriving_files(spark, landing, PAYLOAD, files_per_batch))
     with _defaults(spark, _STATE_SETTINGS):

@@ -48,8 +48,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def payload(payload_id: int, kind: str, body: object, **columns: object) -> dict:
     """A stored response, fetched `payload_id` minutes after noon. A body that isn't text is written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    fetched_at = NOON + timedelta(minutes=payload_id)
-    return {"payload_id": payload_id, "source": "shop_a", "kind": kind, "fetched_at": fetched_at, "body": text} | columns
+    row = {"payload_id": payload_id, "source": "shop_a", "kind": kind, "body": text}
+    return row | {"fetched_at": NOON + timedelta(minutes=payload_id)} | columns
 
 
 def edit(edit_id: int, kind: str, record_id: int | None = None, table: str = "products", **values: object) -> dict:

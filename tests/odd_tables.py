@@ -17,7 +17,8 @@ NO_BREAK_SPACE, WIDE_SPACE, LINE_SEPARATOR = map(chr, (0xA0, 0x3000, 0x2028))
 TEXTS = (
     *(None, "", " ", NO_BREAK_SPACE, "Unknown", "No Brand", "Khác", "null", "#1", "Acme, Ltd", "50% (5ML)", "🌿 lá"),
     *("Sữa Dưỡng", "SỮA  DƯỠNG", unicodedata.normalize("NFD", "Sữa Dưỡng"), f" Sữa{WIDE_SPACE}Dưỡng{NO_BREAK_SPACE}"),
-    *('say "hi"', '"', "back\\slash\\", "tab\there", "two\nlines", "cr\r\nlf", f"a{LINE_SEPARATOR}b", "ｚ", "dài " * 130),
+    *('say "hi"', '"', "back\\slash\\", "tab\there", "two\nlines", "cr\r\nlf", f"a{LINE_SEPARATOR}b", "ｚ"),
+    "dài " * 130,
 )
 NAME_WORDS = "son kem lụa đỏ hồng mịn 5ml 30g thơm nhẹ dừa".split()
 SHOPS = ("shop_a", "shop_a", "shop_a", "shop_b", "shop_b", "shop_b", "shop_c", " Shop_A ", "", None)
@@ -26,7 +27,8 @@ COUNTS = (None, -2, -3, 0, 0, 1, 5, 40, 99_999_998, 99_999_999, 4_000_000_000)
 DISCOUNTS = (None, -1.0, 0.0, 10.0, 10.01, 20.0, 33.33, 50.0, 50.01, float("nan"), float("inf"))
 AMOUNT_TEXTS = (
     *(None, "", "0", "1", "7", "175", "200", "800", "3000", "-5", "+7", "99999999", f" 12{NO_BREAK_SPACE}", "007"),
-    *("1,234.9", "3.000", "3.000 ₫", "1.250.000", "45e3", "25E-1", ".5", "5.", "1,2k", "12d", "nan", "-", "1-2", "9" * 22),
+    *("1,234.9", "3.000", "3.000 ₫", "1.250.000", "45e3", "25E-1", ".5", "5.", "1,2k", "12d"),
+    *("nan", "-", "1-2", "9" * 22),
 )
 TIMES = (
     *(None, "", "hôm qua", "2026-02-30", "2026-03-01T24:00", "2026-3-1", "2026-03-01T10", "2026-03-01Z", "2026-03-01"),
@@ -34,9 +36,10 @@ TIMES = (
     *("2026-03-08T02:30:00", "2026-03-02T00:10:00.000001-00:30", "2026-03-03T00:00+23:59", "1969-12-31T23:59:59.25"),
 )
 SENT_AMOUNTS = (None, 0, 1, 175, 200, 800, -40, 2.5, 3.5, 3000.0, "3000.0", "3.000 ₫", "-5", "", "hỏi", True, [1], {})
+VARIANT_AMOUNTS = ("price", "compare_at_price", "inventory_quantity")
 IMAGES = (None, "", " ", "//img.example/a.jpg", " https://img.example/b.jpg ")
 URLS = (
-    *(None, "", "/cart.js", "12/34?x=1", "//eu.tracker.example/p", "https://ADS.example:8443/x", "https://shop.example"),
+    *(None, "", "/cart.js", "12/34?x=1", "//eu.tracker.example/p", "https://ADS.example:8443/x", "//shop.example"),
     *("https://me@tracker.example#f", "https://mytracker.example/1", "https://ads.example.shop.example/a b/7/"),
     *("https://shop.example/?next=//ads.example", "https://shop.example/v2/main/products?page=2", "https://10/20/3a"),
 )
@@ -80,8 +83,8 @@ class Draw(random.Random):
 def generate(seed: int) -> dict[str, list[dict]]:
     draw = Draw(seed)
     dimensions = {
-        each.table: [{"id": n, each.name: draw.choice(SHOPS if each.table == "sources" else TEXTS)} for n in range(1, size)]
-        for each, size in zip(schemas.DIMENSIONS, (8, 9, 60))
+        each.table: [{"id": n, each.name: draw.choice(names)} for n in range(1, size)]
+        for each, names, size in zip(schemas.DIMENSIONS, (SHOPS, TEXTS, TEXTS), (8, 9, 60))
     }
     return dimensions | {
         "category_rules": RULES,
@@ -119,8 +122,8 @@ def _catalog_row(draw: Draw) -> dict:
 
 def _flat_row(draw: Draw, row_id: int) -> dict:
     keys = {"id": row_id, "source_id": 1, "brand_id": draw.key(60), "category_id": draw.key(12), "name": draw.name()}
-    names = {"source_name": draw.choice(SHOPS), "category_name": draw.one("Tóc", draw.text()), "brand_name": draw.text()}
-    return keys | names | _measures(draw)
+    names = {"source_name": draw.choice(SHOPS), "category_name": draw.one("Tóc", draw.text())}
+    return keys | names | {"brand_name": draw.text()} | _measures(draw)
 
 
 def _edit(draw: Draw, edit_id: int) -> dict:
@@ -154,7 +157,7 @@ def _sighting(draw: Draw, seq: int) -> dict:
     source = draw.one("shop_a", "shop_a", "shop_b", "shop_c")
     return {
         "seq": seq,
-        "dataset": source + draw.one("_full", "_full", "_listing", "_2026 03=[1]", "xfull"),
+        "dataset": source + draw.one("_full", "_full", "_listing", "_tháng 3=[1]%20*", "xfull"),
         "source": source,
         "product_id": draw.one(None, "") if draw.random() < 0.1 else str(draw.key(60)),
         "name": draw.one(draw.text(), f"name {draw.randint(1, 400)}", None),
@@ -167,11 +170,12 @@ def _sighting(draw: Draw, seq: int) -> dict:
         "has_voucher": draw.one(None, True, False),
         "scraped_at": draw.choice(TIMES),
         "images": draw.some(draw.text),
+        "category_breadcrumb": draw.some(lambda: draw.maybe({"url": draw.one(*IMAGES, "//a/danh-muc/b-c2.html")})),
         "tags": draw.some(draw.text),
         "star_breakdown": draw.some(lambda: draw.maybe({"star": draw.one(None, 4, 5), "count": draw.one(None, 12)})),
         "comments": draw.some(lambda: draw.maybe({"content": draw.text()})),
         "reviews": draw.some(lambda: draw.maybe({"content": draw.text()})),
-        "variants": draw.some(lambda: draw.maybe({"price": draw.choice(PRICES)})),
+        "variants": draw.some(lambda: draw.maybe({name: draw.choice(PRICES) for name in VARIANT_AMOUNTS})),
     }
 
 
@@ -294,7 +298,7 @@ def _category_tree(draw: Draw) -> dict:
 
 def _collection_page(draw: Draw) -> dict:
     def variant() -> dict | None:
-        amounts = {name: draw.choice(SENT_AMOUNTS) for name in ("price", "compare_at_price", "inventory_quantity")}
+        amounts = {name: draw.choice(SENT_AMOUNTS) for name in VARIANT_AMOUNTS}
         return draw.maybe(draw.members(id=draw.key(9), sku=draw.text(), available=True, grams=37.5, **amounts))
 
     def product() -> dict | None:
@@ -331,9 +335,11 @@ def _sitemap(draw: Draw) -> str:
 
 
 def _product_page(draw: Draw) -> str:
-    product = draw.members(title=draw.text(), price=draw.one(None, 199, 250_000), compare_at_price=300, variants=[{}, 1])
+    price = draw.one(None, 199, 250_000)
+    product = draw.members(title=draw.text(), price=price, compare_at_price=300, variants=[{}, 1])
     embedded = json.dumps({"page": {"note": draw.one("}", '{"', "C:\\")}, "product": draw.maybe(product)})
     script = draw.one("var meta = ", "var meta=", "var meta =\n ", "var metaTheme = {}; var meta = ", "let x = ")
     ending = draw.one(embedded, embedded, embedded, embedded[:-1], "{}", "{page: 1}", '{"open": "}', "{\\}}")
-    signs = ("Đã bán 1.2k", f"Đã bán{NO_BREAK_SPACE}7,", "ĐÃ BÁN 3", "Đã bán nhiều", "aggregateRating", "STARstar", "Đánh Giá")
+    signs = ("Đã bán 1.2k", f"Đã bán{NO_BREAK_SPACE}7,", "ĐÃ BÁN 3", "Đã bán nhiều")
+    signs += ("aggregateRating", "STARstar", "Đánh Giá")
     return f"<p>🌿 {' '.join(draw.choices(signs, k=3))}</p><script>{script}{ending};</script>"

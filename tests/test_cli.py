@@ -25,13 +25,15 @@ def test_the_jobs_chain_from_a_raw_export_to_reports(spark, run, sample_dir, out
     _, published = run(f"publish-warehouse-files --star {out}/star --base {out}/warehouse")
     assert cleaned["audit"]["output_rows"] == loaded["fact_rows"] == published["flat_products"]
 
-    run(f"refresh-reports --flat {out}/warehouse/flat_products.tsv --output {out}/reports --names category_count oos_rate")
+    flat = f"{out}/warehouse/flat_products.tsv"
+    run(f"refresh-reports --flat {flat} --output {out}/reports --names category_count oos_rate")
     assert run(f"show-report --name category_count --reports {out}/reports --save-rows {out}/shown") == (0, {})
     assert sum(row.total_products for row in spark.read.parquet(f"{out}/shown").collect()) == loaded["fact_rows"]
 
 
 def test_a_failed_backup_sets_the_exit_status(run, sample_dir, out):
-    status, summary = run(f"backup-warehouse --datasets shops={sample_dir}/sources.parquet gone={out}/x --backup-root {out}")
+    datasets = f"shops={sample_dir}/sources.parquet gone={out}/gone"
+    status, summary = run(f"backup-warehouse --datasets {datasets} --backup-root {out}")
     assert status == 1 and list(summary["failures"]) == ["gone"]
 
 

@@ -58,7 +58,8 @@ def test_an_excerpt_is_cut_by_code_points_after_tidying(evaluate):
 def test_exported_amounts(evaluate):
     expected = {
         **{"1,234.9": 1234, "3.000": 3, "45e3": 45_000, "-5": -5, "-5.9": -5, "3.000 ₫": 3000, "1.250.000": 1_250_000},
-        **{"1,2k": 12, "12d": 12, "0." + "9" * 30: 0, "0e999999999999": 0, "1e-999999999999": 0, "0." + "0" * 40 + "7e41": 7},
+        **{"1,2k": 12, "12d": 12, "0." + "9" * 30: 0},
+        **{"0e999999999999": 0, "1e-999999999999": 0, "0." + "0" * 40 + "7e41": 7},
         **{str(LARGEST): LARGEST, f"{LARGEST}.9": LARGEST, str(SMALLEST): SMALLEST, str(LARGEST + 1): None},
         **dict.fromkeys(["nan", "inf", "-", "1-2", "", ".", "١٢", "1e19", "1e" + "9" * 400, None]),
     }
@@ -88,10 +89,11 @@ def test_instants(evaluate):
     parts = (
         ("2026-03-08", "2024-02-29", "2026-02-29", "2026-13-01", "1582-10-10", "0000-01-01", "26-03-08"),
         ("T", "T", " ", "t", ""),
-        ("02:30", "23:59:59", "00:00:00.1", "10:00:00.123456", "10:00:00.1234567", "10:00:60", "10:60", "10:00.5", "2", ""),
+        ("02:30", "23:59", "00:00", "10:60", "2", ""),
+        ("", "", ":59", ":00.1", ":00.123456", ":00.1234567", ":60", ".5"),
         ("", "", "Z", "z", "+07:00", "-00:30", "+23:59", "+24:00", "+07:60", "+0700", "+07"),
     )
-    texts = {plain.squeeze("".join(map(draw.choice, parts))) for _ in range(6000)}
+    texts = {plain.squeeze("".join(map(draw.choice, parts))) for _ in range(30_000)}
     assert evaluate(times.parse_instant, texts) == {value: plain.instant(value) for value in texts}
 
 
@@ -107,13 +109,14 @@ def test_instants_are_written_and_floored_in_utc(evaluate):
 def test_percentages_round_half_even_exactly(evaluate, places):
     draw = random.Random(11)
     pairs = [(draw.randint(-999, 999), draw.choice([-800, -7, 8, 200, 800, 4000, 999])) for _ in range(2000)]
-    pairs += [(LARGEST, 3), (SMALLEST, 1), (1, SMALLEST), (10**15 + 1, 8 * 10**17), (10**15 - 1, 2 * 10**17), (107, 4000)]
+    pairs += [(LARGEST, 3), (SMALLEST, 1), (1, SMALLEST), (107, 4000)]
+    pairs += [(10**15 + 1, 8 * 10**17), (10**15 - 1, 2 * 10**17)]
     expected = {pair: float(round(Fraction(*pair) * 100, places)) for pair in pairs} | {(1, 0): None, (None, 1): None}
     assert evaluate(lambda part, whole: numbers.percent(part, whole, places), expected, "long") == expected
 
 
 def test_means_are_exact_beyond_64_bits(make):
-    groups = [[-2, -3], [2, 3], [LARGEST, LARGEST, LARGEST - 1], [SMALLEST, SMALLEST], [107] + [0] * 39, [1, 0, 0, None]]
+    groups = [[-2, -3], [2, 3], [107] + [0] * 39, [1, 0, 0, None], [LARGEST, LARGEST, LARGEST - 1], [SMALLEST] * 2]
     frame = make("grp int, n long", *((group, n) for group, values in enumerate([*groups, [None]]) for n in values))
     means = frame.groupBy("grp").agg(numbers.mean_half_up(F.col("n")), numbers.mean_half_even(F.col("n")))
     exact = [Fraction(sum(filter(None, values)), len(values) - values.count(None)) for values in groups]
@@ -142,8 +145,9 @@ def test_discounts_and_vouchers(evaluate):
 def test_band_edges(evaluate):
     prices = {-1: "<100k", 99_999: "<100k", 100_000: "100k-300k", 300_000: "100k-300k", 1_000_000: "500k-1M"}
     discounts = {-1.0: "00-10%", 10.0: "00-10%", 10.01: "11-20%", 50.0: "31-50%", math.nan: "tren-50%", None: None}
-    for bands, expected, data_type in ((pricing.PRICE_BANDS, prices, "long"), (pricing.DISCOUNT_BANDS, discounts, "double")):
-        assert evaluate(lambda value, bands=bands: bands.label(bands.number(value)), expected, data_type) == expected
+    by_price, by_discount = pricing.PRICE_BANDS, pricing.DISCOUNT_BANDS
+    assert evaluate(lambda price: by_price.label(by_price.number(price)), prices, "long") == prices
+    assert evaluate(lambda discount: by_discount.label(by_discount.number(discount)), discounts, "double") == discounts
 
 
 def test_urls(evaluate):

@@ -15,7 +15,8 @@ def listing(payload_id: int, *products: dict, category: str = "son-c1") -> dict:
 
 
 def test_listings_become_whole_records_and_unreadable_responses_are_counted(spark, make, out):
-    page = listing(1, {"id": 7, "name": " Son  Lụa ", "price": "369.000 ₫", "market_price": 490_000, "deal": {"slot": 3}})
+    product = {"id": 7, "name": " Son  Lụa ", "price": "369.000 ₫", "market_price": 490_000, "deal": {"slot": 3}}
+    page = listing(1, product)
     # The error page is made up for the test.
     failed = payload(2, "listing", "<html>502</html>", category_key="son-c1")
     payloads = make(schemas.PAYLOAD, page, page, failed, failed, listing(3), listing(4, {"id": 8}, category="kem-c2"))
@@ -26,8 +27,9 @@ def test_listings_become_whole_records_and_unreadable_responses_are_counted(spar
     (record,) = json_lines(f"{out}/json")
     assert set(schemas.RECORD.names) < set(record)
     assert (record["scraped_at"], record["deal"], record["tags"]) == ("2026-03-01T12:01:00+00:00", '{"slot":3}', [])
-    mirrored = {"variant_id": 7, "title": "Son Lụa", "price": 369_000, "compare_at_price": 490_000, "discount_percent": 25}
-    assert record["variants"] == [dict.fromkeys(schemas.VARIANT.names) | mirrored | {"has_voucher": True}]
+    mirrored = {"variant_id": 7, "title": "Son Lụa", "price": 369_000, "compare_at_price": 490_000}
+    derived = {"discount_percent": 25, "has_voucher": True}
+    assert record["variants"] == [dict.fromkeys(schemas.VARIANT.names) | mirrored | derived]
     (row,) = csv_records(f"{out}/csv")
     assert tuple(row) == EXPORT_COLUMNS and (row["name"], row["num_variants"]) == ("Son Lụa", "1")
 
@@ -55,13 +57,15 @@ def test_a_deep_ingest_logs_each_product_once_over_several_runs(spark, make, out
     info = {"category_list": [{"id": 4, "name": "Môi", "level": 1}]}
     # The review and the comment are made up for the test.
     review = {"content": "thơm", "rating": {"star": 5}, "user_fullname": "khach_1", "images": ["//img.example/r"]}
+    comment = {"content": "còn không"}
     responses = [
         listing(1, {"id": 7}, {"name": "no id"}),
         payload(2, "detail", {"data": {"blocks": [{"type": "CommonInfo", "common_data": info}]}}, product_id="7"),
         payload(3, "reviews", {"data": {"reviews": [review]}}, product_id="7"),
-        *(payload(n, "comments", {"data": {"comments": [{"content": "còn không"}]}}, product_id=str(n)) for n in (7, 8)),
+        *(payload(n, "comments", {"data": {"comments": [comment]}}, product_id=str(n)) for n in (7, 8)),
     ]
-    assert ingest.ingest_deep_products(spark, make(schemas.PAYLOAD, *responses), out, "job").summary["added_products"] == 2
+    first = make(schemas.PAYLOAD, *responses)
+    assert ingest.ingest_deep_products(spark, first, out, "job").summary["added_products"] == 2
     more = make(schemas.PAYLOAD, *responses, listing(9, {"id": "7"}, {"id": 8}, {"name": "no id either"}))
     assert ingest.ingest_deep_products(spark, more, out, "job", with_reviews=False).summary["added_products"] == 1
 
@@ -69,7 +73,8 @@ def test_a_deep_ingest_logs_each_product_once_over_several_runs(spark, make, out
     by_id = {record["product_id"]: record for record in log}
     assert len(log) == len(by_id) == 3 and by_id["8"]["comments"] == []
     assert by_id["7"]["category_breadcrumb"] == [{"id": 4, "name": "Môi", "level": 1, "url": None}]
-    assert [(each["has_image"], each["images"]) for each in by_id["7"]["reviews"]] == [(True, ["https://img.example/r"])]
+    (logged_review,) = by_id["7"]["reviews"]
+    assert logged_review["has_image"] and logged_review["images"] == ["https://img.example/r"]
     present = ("product_id", "category_path", "comments")
     assert by_id["7"]["data_availability"] == {field: field in present for field in REQUIRED_FIELDS}
 
@@ -79,18 +84,21 @@ def repeated_sightings(make):
     met = [("one", "Môi", None), ("one", "", "a much fuller record " * 9), ("one", "Môi", None), ("two", "Da", None)]
     columns = ("dataset", "crawl_category_name", "description_html")
     common = {"source": "shop_a", "product_id": "7", "crawl_category_key": "son-c1"}
-    return make(schemas.SIGHTING, *(common | {"seq": seq} | dict(zip(columns, values)) for seq, values in enumerate(met)))
+    rows = (common | dict(zip(columns, values), seq=seq) for seq, values in enumerate(met))
+    return make(schemas.SIGHTING, *rows)
 
 
 def test_each_job_is_exported_to_its_own_folder(spark, repeated_sightings, out):
-    assert ingest.finalize_job_logs(spark, repeated_sightings, out).summary == {"unique_products": {"one": 1, "two": 1}}
+    assert ingest.finalize_job_logs(spark, repeated_sightings, out).summary == {"unique_products": 2}
+    assert {row["dataset"]: row["products"] for row in json_lines(f"{out}/counts")} == {"one": 1, "two": 1}
     (record,) = json_lines(f"{out}/json/dataset=one")
     assert (record["seq"], record["seen_in_categories"]) == (1, ["Môi", "son-c1"])
     assert [row["seen_in_categories"] for row in csv_records(f"{out}/csv/dataset=one")] == ["Môi|son-c1"]
 
 
 def test_first_sightings_are_exported_and_counted(spark, repeated_sightings, out):
-    assert ingest.dedupe_first_seen(spark, repeated_sightings, out).summary == {"input_records": 4, "unique_products": 1}
+    _, summary = ingest.dedupe_first_seen(spark, repeated_sightings, out)
+    assert summary == {"input_records": 4, "unique_products": 1}
     assert [record["seq"] for record in json_lines(f"{out}/json")] == [0]
     assert [row["seen_in_categories"] for row in csv_records(f"{out}/csv")] == ["Môi|son-c1|Da"]
 
@@ -99,14 +107,16 @@ def test_consolidated_logs_can_be_queried_and_cleaned(spark, make, tmp_path, out
     def record(product_id: str, name: str, **fields: object) -> str:
         return json.dumps({"source": "shop_a", "product_id": product_id, "name": name, "price": 50} | fields) + "\n"
 
-    (tmp_path / "full.jsonl").write_text(record("1", 'Son "Lụa",\nđỏ', images=["a"], variants=[]) + record("1", "later"))
+    earliest = record("1", 'Son "Lụa",\nđỏ', images=["a"], variants=[])
+    (tmp_path / "full.jsonl").write_text(earliest + record("1", "later"))
     (tmp_path / "listing.jsonl").write_text(record("1", "less trusted") + record("2", "Kem"))
     logs = {name: str(tmp_path / f"{name}.jsonl") for name in ("missing", "full", "listing")}
     for _ in range(2):
         _, summary = ingest.consolidate_catalog(spark, logs, out, "consolidated")
 
-    assert summary == {"products_per_source": {"shop_a": 2}} and len(json_lines(f"{out}/json")) == 2
-    stored = spark.sql("SELECT product_id, images, variants FROM consolidated.all_products")
+    assert summary == {"products": 2} and len(json_lines(f"{out}/json")) == 2
+    assert json_lines(f"{out}/counts") == [{"source": "shop_a", "products": 2}]
+    stored = spark.sql("SELECT product_id, images, variants FROM consolidated.catalog")
     assert tuples_of(stored) == [("1", '["a"]', None), ("2", None, None)]
     assert tuple(csv_records(f"{out}/csv")[0]) == CONSOLIDATED_COLUMNS
     catalog, _ = cleaning.clean_catalog(spark, f"{out}/csv", make(schemas.CATEGORY_RULE, *RULES), f"{out}/clean")

@@ -13,6 +13,8 @@ from shelfline.schemas import FLAT
 from tests.comparing import assert_same_rows, rows_of, table_rows, tuples_of
 from tests.plain_python import distinct_by
 
+UNLABELLED = (None, "", "Khác")
+
 
 def believable(data_dir: str) -> list[dict]:
     return [
@@ -27,11 +29,12 @@ def test_elasticity_equals_least_squares(spark, data_dir):
     categories = defaultdict(list)
     for row in believable(data_dir):
         if None not in (row["category_name"], row["num_images"]):
-            observation = (1, np.log(row["price"]), row["discount_percent"], row["num_images"], np.log1p(row["sold_count"]))
-            categories[row["category_name"]].append(observation)
+            inputs = (1, np.log(row["price"]), row["discount_percent"], row["num_images"])
+            categories[row["category_name"]].append((*inputs, np.log1p(row["sold_count"])))
 
     fits = tuples_of(analysis.fit_price_elasticity(spark, data_dir))
-    assert fits and {row[:2] for row in fits} == {(name, len(rows)) for name, rows in categories.items() if len(rows) >= 30}
+    large_enough = {(name, len(rows)) for name, rows in categories.items() if len(rows) >= 30}
+    assert large_enough and {row[:2] for row in fits} == large_enough
     for name, _, *estimates in fits:
         inputs, outcome = np.array(categories[name])[:, :4], np.array(categories[name])[:, 4]
         coefficients = np.linalg.lstsq(inputs, outcome)[0]
@@ -46,7 +49,7 @@ def test_elasticity_is_null_only_where_the_inputs_are_dependent(make):
         "flat sales": lambda n: {"price": 100 + n, "discount_percent": n % 7 / 3, "sold_count": 0},
         "perfect": lambda n: {"price": 100 + n, "discount_percent": n % 7 / 3, "sold_count": (100 + n) ** 2 - 1},
     }
-    rows = [{"category_name": name, "num_images": n % 5} | shape(n) for name, shape in shapes.items() for n in range(30)]
+    rows = [dict(shape(n), category_name=name, num_images=n % 5) for name, shape in shapes.items() for n in range(30)]
     flat = make(FLAT, *({"id": n} | row for n, row in enumerate(rows))).repartition(7)
     fits = {row[0]: row[2:] for row in tuples_of(fit_price_elasticity(flat))}
     assert fits["constant price"] == fits["dependent"] == (None,) * 5
@@ -56,7 +59,7 @@ def test_elasticity_is_null_only_where_the_inputs_are_dependent(make):
 
 def test_categories_are_predicted_far_better_than_by_guessing(spark, sample_dir):
     rows = distinct_by(table_rows(sample_dir, "flat_products"), "id")
-    training = [row["category_name"] for row in rows if row["id"] % 5 and row["category_name"] not in (None, "", "Khác")]
+    training = [row["category_name"] for row in rows if row["id"] % 5 and row["category_name"] not in UNLABELLED]
     held_out = [row for row in rows_of(analysis.predict_category(spark, sample_dir)) if row["role"] == "held_out"]
     guessed = np.mean([row["category_name"] == Counter(training).most_common(1)[0][0] for row in held_out])
     assert np.mean([row["category_name"] == row["predicted_category"] for row in held_out]) >= guessed + 0.3
@@ -64,7 +67,7 @@ def test_categories_are_predicted_far_better_than_by_guessing(spark, sample_dir)
 
 def test_every_product_outside_training_gets_a_known_label(spark, odd_dir):
     rows = distinct_by(table_rows(odd_dir, "flat_products"), "id")
-    unlabelled = [row for row in rows if row["category_name"] in (None, "", "Khác")]
+    unlabelled = [row for row in rows if row["category_name"] in UNLABELLED]
     held_out = [row for row in rows if row not in unlabelled and row["id"] % 5 == 0]
     labels = {row["category_name"] for row in rows if row not in unlabelled and row not in held_out}
 
@@ -86,7 +89,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, make, out):
 
 def test_nothing_is_predicted_without_training_rows(spark, make, out):
     flat = make(FLAT, {"id": 5, "category_name": "Môi"}, {"id": 6})
-    assert tuples_of(modelling.predict_category(spark, flat, out).rows, "id", "predicted_category") == [(5, None), (6, None)]
+    predictions, _ = modelling.predict_category(spark, flat, out)
+    assert tuples_of(predictions, "id", "predicted_category") == [(5, None), (6, None)]
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -118,7 +122,8 @@ def test_segments_are_as_good_as_the_best_of_ten_runs(spark, data_dir):
     assert set(labels) == {0, 1, 2, 3}
     distances = squared_distances(points, means_of(points, labels))
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.98
-    assert distances[np.arange(len(rows)), labels].sum() <= 1.15 * min(converged_cost(points, seed) for seed in range(10))
+    best_cost = min(converged_cost(points, seed) for seed in range(10))
+    assert distances[np.arange(len(rows)), labels].sum() <= 1.15 * best_cost
 
 
 @pytest.mark.parametrize("prices", [[50], [50, 90], [50, 90, 70], [1000, 1001, 1002, 10**9], [5, 6, 7, 8, 9]])

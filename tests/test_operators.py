@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.operators import capture, categories, cleaning, discovery, edits, product_pages, records, reports, similarity
-from shelfline.operators.categories import CategoryRules, Rule
+from shelfline.operators import capture, cleaning, discovery, edits, product_pages, records, reports, similarity
+from shelfline.operators.categories import CategoryRules, Rule, classify_product_type
 from shelfline.operators.summaries import approx_distinct_products
 from shelfline.sources.parquet import read_table
 from tests.building import RULES, edit, payload
@@ -21,7 +21,7 @@ def test_product_types_are_classified_by_the_first_rule_that_fits(make):
     expected = {"Nước hoa": "Hương", "Nước hoa hồng": "Da Mặt", "Nước hoa cho tóc": "Tóc", "Restock": "Tóc"}
     expected |= {"KHÁC": "Khác", "Khác biệt": None, "": None}
     rows = make("product_type string", *((product_type,) for product_type in expected))
-    assert dict(tuples_of(categories.classify_product_type(rows, CATEGORY_RULES), "product_type", "category")) == expected
+    assert dict(tuples_of(classify_product_type(rows, CATEGORY_RULES), "product_type", "category")) == expected
 
 
 def test_the_best_row_is_the_newest_then_cheapest_best_stocked_best_selling_and_first(make):
@@ -34,8 +34,9 @@ def test_the_best_row_is_the_newest_then_cheapest_best_stocked_best_selling_and_
         ("hôm qua", "2", "10", "10"),
     ]
     columns = ("scraped_at", "price", "stock_quantity", "sold_count")
+    input_order = (9, 8, 7, 1, 2, 0)
     rows = [
-        dict(zip(columns, values)) | {"name": str(first), "brand": str(rank), "row_no": 10 * first + (9, 8, 7, 1, 2, 0)[rank]}
+        dict(zip(columns, values), name=str(first), brand=str(rank), row_no=10 * first + input_order[rank])
         for first in range(6)
         for rank, values in enumerate(best_first)
         if rank >= first
@@ -56,7 +57,9 @@ def test_category_links_are_normalized(make):
     assert tuples_of(records.normalize_urls(rows, "url")) == expected
 
 
-@pytest.mark.parametrize(("sitemap", "handles"), [(None, ["Sale"]), ("/collections/all", []), ("/collections/a", ["a"])])
+@pytest.mark.parametrize(
+    ("sitemap", "handles"), [(None, ["Sale"]), ("/collections/all", []), ("/collections/a", ["a"])]
+)
 def test_listed_collections_are_used_only_if_no_sitemap_links_to_any(make, sitemap, handles):
     listed = {"collections": [{"handle": "Sale"}, {"handle": "test"}, {"handle": ""}]}
     payloads = make(schemas.PAYLOAD, payload(1, "collections", listed), payload(2, "sitemap", sitemap))
@@ -99,10 +102,17 @@ def test_portfolio_cuts_can_be_given(make):
 def test_a_dimension_row_can_be_deleted_once_its_last_product_is_gone(make):
     star = {name: make(schema, {"id": 1}) for name, schema in schemas.STAR.items()}
     star["products"] = make(schemas.FACT, {"id": 7, "brand_id": 1}, {"id": 8, "brand_id": 1})
-    steps = [None, 7, None, 7, 8, None, None]
-    deletes = [edit(n, "delete", product, "products" if product else "brands", brand_id=1) for n, product in enumerate(steps)]
-    outcomes = tuples_of(edits.delete_outcomes(star, make(schemas.ROW_EDIT, *deletes)), "edit_id", "outcome")
-    assert [name for _, name in outcomes] == ["refused", "deleted", "refused", "not_found", "deleted", "deleted", "not_found"]
+    steps = [
+        (1, "brands", 1, "refused"),
+        (2, "products", 7, "deleted"),
+        (3, "brands", 1, "refused"),
+        (4, "products", 7, "not_found"),
+        (5, "products", 8, "deleted"),
+        (6, "brands", 1, "deleted"),
+        (7, "brands", 1, "not_found"),
+    ]
+    deletes = [edit(edit_id, "delete", target, table, brand_id=target) for edit_id, table, target, _ in steps]
+    assert tuples_of(edits.delete_outcomes(star, make(schemas.ROW_EDIT, *deletes))) == steps
 
 
 def test_repeated_rows_do_not_move_the_distinct_estimates(spark, sample_dir):
@@ -120,7 +130,8 @@ def test_no_similar_pair_is_missed_at_any_name_length(make, threshold):
         for _ in range(24):
             kept = draw.sample(base, size - draw.randint(0, size // 4))
             word_sets.append({*kept, *draw.sample([*vocabulary, f"own{len(word_sets)}"], draw.choice([0, 0, 1, 3]))})
-    rows = [{"id": n, "source_name": f"shop_{'ab'[n % 2]}", "name": " ".join(words)} for n, words in enumerate(word_sets)]
+    shops = ("shop_a", "shop_b")
+    rows = [{"id": n, "source_name": shops[n % 2], "name": " ".join(words)} for n, words in enumerate(word_sets)]
     expected = [
         (a, b)
         for a in range(0, len(rows), 2)

@@ -124,7 +124,8 @@ def test_approx_price_quantiles(spark, data_dir):
         prices = sorted(row["price"] for row in groups[source, category])
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.25, 0.5, 0.75, 0.95), estimates, strict=True):
-            assert estimate in prices[max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)]
+            lowest_rank, highest_rank = max(math.floor((share - 0.01) * count), 1), math.ceil((share + 0.01) * count)
+            assert estimate in prices[lowest_rank - 1 : highest_rank]
 
 
 def loadable_rows(data_dir: str) -> list[dict]:

@@ -33,7 +33,7 @@ def test_the_cleaner_writes_sorted_csv_and_accounts_for_every_row(spark, at_scal
 def test_reports_are_written_in_their_own_format_and_order(spark, at_scale, make, out):
     sales = [("shop_b", "Môi", 10), ("shop_a", "Da, Mặt", 2_000_000), ("shop_a", "Môi", 200_000)]
     common = {"market_price": 3_000_000, "sold_count": 1, "discount_percent": 5.0, "brand_name": "Lụa"}
-    rows = (common | {"id": n} | dict(zip(("source_name", "category_name", "price"), sale)) for n, sale in enumerate(sales))
+    rows = (common | dict(zip(("source_name", "category_name", "price"), sale), id=n) for n, sale in enumerate(sales))
     names = ["price_band_demand", "price_gap", "category_winner", "bcg_matrix"]
     counts, _ = reporting.refresh_reports(spark, make(schemas.FLAT, *rows), out, names)
 

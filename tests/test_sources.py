@@ -1,13 +1,12 @@
 import json
 import math
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.sources import delimited, jdbc, json_files, metastore
+from shelfline.sources import delimited, jdbc, json_files, metastore, versions
 from shelfline.sources.parquet import read_table
 from shelfline.sources.stored_reports import REPORTS
 from shelfline.sources.versions import VersionedTables
@@ -63,7 +62,8 @@ def test_the_published_flat_text_reads_back_unchanged(spark, make, odd_dir, out)
 
 def test_torn_lines_blank_lines_and_missing_logs_give_no_rows(spark, tmp_path):
     # A log made up for the test, with the damage that a crash leaves.
-    (tmp_path / "job.jsonl").write_text('{"seq": 1, "name": "", "tags": []}\n\n{"seq": 2, "name": "torn"\n \n{"seq": 3}\n')
+    lines = ['{"seq": 1, "name": "", "tags": []}', "", '{"seq": 2, "name": "torn"', " ", '{"seq": 3}']
+    (tmp_path / "job.jsonl").write_text("\n".join(lines))
     records = json_files.read_json_lines(spark, [str(tmp_path / "job.jsonl"), str(tmp_path / "missing")])
     assert tuples_of(records, "seq", "name", "tags") == [(1, "", []), (3, None, None)]
     assert records.count() == 2
@@ -90,7 +90,8 @@ def test_capture_exports_are_one_envelope_each_until_they_grow_too_large(spark,
     log = read_table(spark, odd_dir, "capture_log")
     json_files.write_capture_exports(log, f"{tmp_path}/whole")
     envelopes = [json.loads(path.read_bytes()) for path in data_files(tmp_path / "whole") if path.stat().st_size]
-    assert sorted((each["source"], each["total"]) for each in envelopes) == tuples_of(log.groupBy("export_name").count())
+    totals = tuples_of(log.groupBy("export_name").count())
+    assert sorted((each["source"], each["total"]) for each in envelopes) == totals
     assert all(list(each) == ["exportedAt", "source", "total", "records"] for each in envelopes)
 
     json_files.write_capture_exports(log, f"{tmp_path}/split", max_bytes=20_000)
@@ -148,3 +149,14 @@ def test_tables_change_together_or_not_at_all(spark, out):
     assert sizes(reopened()) == [5, 7] and sizes(earlier) == [1, 2]
     with pytest.raises(FileExistsError):
         earlier.commit(append={"a": spark.range(1)})
+
+
+def test_compaction_merges_recent_parts_and_leaves_a_large_one_alone(spark, out, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PARTS", 3)
+    tables = VersionedTables(spark, out, {"ids": schemas.struct(id=schemas.LONG)})
+    large = tables.commit(append={"ids": spark.range(-50_000, 0)})["ids"].inputFiles()
+    for _ in range(3):
+        tables.commit(append={"ids": spark.range(5)})
+        tables.compact("ids", lambda rows: rows.distinct())
+    ids = tables.read()["ids"]
+    assert tables.parts("ids") == 2 and ids.count() == 50_005 and set(large) < set(ids.inputFiles())

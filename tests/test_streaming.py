@@ -16,7 +16,7 @@ from shelfline.sources.versions import VersionedTables
 from shelfline.streaming import catalog, edits, ingest, progress
 from tests import plain_python as plain
 from tests.building import arrow_table
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, table_rows, tuples_of
+from tests.comparing import assert_matches_sql, assert_same_rows, table_rows, tuples_of
 
 
 class Landing:
@@ -59,7 +59,8 @@ def test_each_product_is_stored_once(spark, odd_dir, tmp_path, out, crashing):
     rows = sorted(table_rows(odd_dir, "sightings"), key=lambda row: row["seq"])
     landing = Landing(tmp_path, "sightings")
     landing.deliver(rows[:40], rows[40:90])
-    assert run().summary == {"batches": 2, "added_products": len({(row["source"], row["product_id"]) for row in rows[:90]})}
+    first_products = {(row["source"], row["product_id"]) for row in rows[:90]}
+    assert run().summary == {"batches": 2, "added_products": len(first_products)}
 
     landing.deliver(rows[90:], rows[40:90])
     crashing(run)
@@ -91,13 +92,7 @@ def test_streamed_edits_give_the_same_table_in_any_order(spark, odd_dir, tmp_pat
     crashing(run)
     products = run().rows
 
-    deleted = "SELECT record_id FROM row_edits WHERE edit_kind = 'delete' AND target_table = 'products'"
-    expected = f"""
-        SELECT id, NULL, * EXCLUDE (id, edits_applied) FROM ({warehouse_sql.UPDATE_PRODUCTS})
-        ANTI JOIN ({deleted}) ON record_id = id
-        UNION ALL SELECT NULL, edit_id, * EXCLUDE (id, edit_id) FROM ({warehouse_sql.INSERT_PRODUCTS})
-        WHERE edit_id IS NOT NULL"""
-    assert_same_rows(tuples_of(products.drop("id")), run_sql(odd_dir, expected)[1])
+    assert_matches_sql(products.drop("id"), odd_dir, warehouse_sql.EDITED_PRODUCTS)
     ids, highest = tuples_of(products, "old_id", "id"), max(row["id"] for row in table_rows(odd_dir, "products"))
     assert len({new for _, new in ids}) == len(ids)
     assert all(new > highest if old is None else new == old for old, new in ids)

@@ -41,7 +41,7 @@ def test_loading_a_csv_catalog_twice_adds_no_rows_and_leaves_no_staging(spark, m
         _, summary = warehouse.load_star_schema(spark, f"{tmp_path}/csv", out)
 
     star = read_star(spark, out)
-    assert summary == {"valid_input_rows": 3, "fact_rows": 3} and set(shared.iterdir()) == before
+    assert summary == {"input_rows": 4, "valid_input_rows": 3, "fact_rows": 3} and set(shared.iterdir()) == before
     assert [tuples_of(star[name]) for name in ("sources", "categories")] == [[(1, "shop_a")], [(1, "Unknown")]]
     assert tuples_of(star["brands"]) == [(1, "Lụa"), (2, "lụa")]
     assert check_constraints(star).isEmpty()
@@ -110,8 +110,8 @@ def test_a_backup_keeps_partitions_and_text_and_goes_on_after_failures(spark, st
     copy = f"{second['folder']}/products"
     assert tuples_of(spark.read.parquet(copy)) == tuples_of(spark.read.parquet(datasets["products"]))
     assert len(list(Path(copy).glob("category_id=*"))) == 3
-    copied_text, original_text = (file_contents(path).values() for path in (f"{second['folder']}/text", datasets["text"]))
-    assert sorted(filter(None, copied_text)) == sorted(filter(None, original_text))
+    copied_text, original_text = file_contents(f"{second['folder']}/text"), file_contents(datasets["text"])
+    assert sorted(filter(None, copied_text.values())) == sorted(filter(None, original_text.values()))
 
 
 def test_edits_build_on_each_other_and_refusals_are_set_aside(spark, make, star_dir, out):
@@ -143,8 +143,8 @@ def test_an_upsert_extends_the_dimensions_and_changes_nothing_the_second_time(sp
     catalog = make(schemas.CATALOG, newer, newer | {"source": "shop_b"})
     assert maintenance.upsert_catalog(spark, catalog, out, star_dir).summary == {"inserted": 1, "updated": 1, "kept": 2}
     stored = {table: current(spark, out, table) for table in schemas.STAR}
-    assert stored["sources"] == [(1, "shop_a"), (2, "shop_b")] and stored["brands"][-1] == (10, "Gió")
-    assert [row[:4] for row in stored["products"]] == [(1, 1, 1, 1), (2, 1, 1, 10), (3, 1, None, 77), (4, 2, 1, 10)]
+    assert stored["sources"] == [(1, "shop_a"), (2, "shop_b")] and stored["brands"][-1] == (78, "Gió")
+    assert [row[:4] for row in stored["products"]] == [(1, 1, 1, 1), (2, 1, 1, 78), (3, 1, None, 77), (4, 2, 1, 78)]
 
     assert maintenance.upsert_catalog(spark, catalog, out).summary == {"inserted": 0, "updated": 0, "kept": 4}
     assert {table: current(spark, out, table) for table in schemas.STAR} == stored
@@ -154,3 +154,10 @@ def test_merged_brands_keep_all_their_products(spark, star_dir, out):
     maintenance.merge_brand_spellings(spark, out, star_dir)
     assert current(spark, out, "brands") == [(1, "Lụa"), (9, "Mây")]
     assert current(spark, out, "products", "id", "brand_id") == [(1, 1), (2, 1), (3, 77)]
+
+
+def test_a_warehouse_can_start_from_published_partitions(spark, make, star_dir, tmp_path, out):
+    warehouse.publish_warehouse_files(spark, star_dir, f"{tmp_path}/published")
+    batch = make(schemas.ROW_EDIT, edit(1, "insert", category_id=2))
+    maintenance.insert_products(spark, batch, out, start_from=f"{tmp_path}/published")
+    assert current(spark, out, "products", "id", "category_id") == [(1, 1), (2, 2), (3, None), (4, 2)]

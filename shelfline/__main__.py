@@ -1,4 +1,4 @@
-"""`python -m shelfline`, and the application file for spark-submit."""
+"""`python -m shelfline`."""
 
 import sys
 

@@ -25,8 +25,13 @@ def with_roles(flat: DataFrame) -> DataFrame:
 
 
 def with_terms(products: DataFrame) -> DataFrame:
-    """Add the model's input: the accent-free words of `name`."""
-    return products.withColumn("terms", words(fold("name")))
+    """Add the model's input: the accent-free words of `name` and their neighbouring pairs.
+
+    Vietnamese writes each syllable as a word, so it often takes a pair to name a kind of product.
+    """
+    pairs = F.transform("terms", lambda word, index: F.concat(word, F.lit(" "), F.get("terms", index + 1)))
+    with_words = products.withColumn("terms", words(fold("name")))
+    return with_words.withColumn("terms", F.concat("terms", F.array_compact(pairs)))
 
 
 def train(labelled: DataFrame) -> PipelineModel:

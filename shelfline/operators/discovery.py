@@ -10,6 +10,7 @@ from shelfline.functions.arrays import or_empty
 from shelfline.functions.text import empty_to_null
 from shelfline.operators.responses import distinct_of_kind, of_kind, page_items, with_content
 from shelfline.scaling.graph import shortest_paths
+from shelfline.scaling.workspace import computed_once
 
 # Collections that exist for the shop's own purposes and hold no range of products.
 TECHNICAL_COLLECTIONS = ("all", "frontpage", "test", "test-nhom-qua-tang")
@@ -35,7 +36,7 @@ def discover_categories(payloads: DataFrame) -> DataFrame:
 
     seed = mention(F.col("category_key"), F.lit(""), is_seed=True)
     in_order = F.concat(F.array(seed), or_empty(F.flatten(F.transform("content", with_children))))
-    mentions = page_items(_trees(payloads).select("payload_id", in_order.alias("content")))
+    mentions = _trees(payloads).select("payload_id", F.posexplode(in_order).alias("pos", "item"))
     where_named = F.when(F.isnotnull("item.name"), F.struct("payload_id", "pos"))
     categories = (
         mentions.where(F.col("item.category_key") != "")
@@ -49,8 +50,8 @@ def discover_categories(payloads: DataFrame) -> DataFrame:
 def category_ancestors(payloads: DataFrame) -> DataFrame:
     """Every category with each of its ancestors and their distance. Several parents and cycles are allowed."""
     parents = page_items(_trees(payloads))
-    children = parents.select(_key(F.col("item")).alias("start"), F.explode("item.subCateItem").alias("child"))
-    paths = shortest_paths(children.select("start", _key(F.col("child")).alias("end")))
+    children = parents.select("item", F.explode("item.subCateItem").alias("child"))
+    paths = shortest_paths(computed_once(children, start=_key(F.col("item")), end=_key(F.col("child"))))
     return paths.withColumnsRenamed({"start": "ancestor_key", "end": "category_key"})
 
 

@@ -8,8 +8,8 @@ from shelfline.operators.cleaning import parse_event_times
 from shelfline.scaling.graph import connected_components
 from shelfline.scaling.joins import join_lookup, union_all
 from shelfline.scaling.ordering import into_blocks, look_back
-from shelfline.scaling.workspace import materialize
-from shelfline.schemas import PRODUCT_KEY
+from shelfline.scaling.workspace import materialize, staging_folder
+from shelfline.schemas import CATALOG_KEY, PRODUCT_KEY
 
 
 def price_history(sightings: DataFrame) -> DataFrame:
@@ -40,26 +40,9 @@ def price_history(sightings: DataFrame) -> DataFrame:
 
 
 def product_identity_clusters(sightings: DataFrame) -> DataFrame:
-    """Group the ids that renames and relistings tie to one product: within a shop, a shared id or name is a link.
-
-    A node of the graph is an id, known by the lowest `seq` that it has. Each id is linked only to the first id of
-    each of its names, so a name that many ids share makes a star rather than all pairs.
-    """
-    spellings = materialize(
-        sightings.groupBy("source", *(empty_to_null(column).alias(column) for column in ("product_id", "name"))).agg(
-            F.min("seq").alias("seq"), F.count("*").alias("sightings")
-        )
-    )
-    with_id, without_id = spellings.dropna(subset="product_id"), spellings.where(F.isnull("product_id"))
-    ids = with_id.groupBy(*PRODUCT_KEY).agg(F.min("seq").alias("node"), F.sum("sightings").alias("sightings"))
-    names = join_lookup(with_id.dropna(subset="name"), ids.drop("sightings"), PRODUCT_KEY, "inner")
-    names = materialize(names.select("source", "name", "node"))
-    first_ids = names.groupBy("source", "name").agg(F.min("node").alias("other"))
-    components = connected_components(join_lookup(names, first_ids, ["source", "name"], "inner"))
-
-    known_by_name = without_id.join(first_ids.withColumnRenamed("other", "node"), ["source", "name"]).drop("name")
-    members = union_all([ids.withColumn("seq", F.col("node")), known_by_name]).join(components, "node", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
+    """Group the ids that renames and relistings tie to one product: within a shop, a shared id or name is a link."""
+    with staging_folder(sightings.sparkSession) as staging:
+        members = materialize(_cluster_members(sightings, staging))
     clusters = members.groupBy("component").agg(
         F.min("seq").alias("cluster_seq"),
         F.count("product_id").alias("cluster_ids"),
@@ -67,3 +50,24 @@ def product_identity_clusters(sightings: DataFrame) -> DataFrame:
     )
     products = members.dropna(subset="product_id").select(*PRODUCT_KEY, "component")
     return join_lookup(products, clusters, ["component"], "inner").drop("component")
+
+
+def _cluster_members(sightings: DataFrame, staging: str) -> DataFrame:
+    """The first `seq`, number of `sightings` and `component` of each id, and of each name seen without an id.
+
+    A node of the graph is an id, known by the lowest `seq` that it has. Each id is linked only to the first id of
+    each of its names, so a name that many ids share makes a star rather than all pairs.
+    """
+    identities = sightings.groupBy("source", *(empty_to_null(name).alias(name) for name in ("product_id", "name")))
+    pairs = materialize(identities.agg(F.min("seq").alias("seq"), F.count("*").alias("sightings")), staging)
+    with_id, without_id = pairs.where(F.isnotnull("product_id")), pairs.where(F.isnull("product_id"))
+
+    ids = with_id.groupBy(*PRODUCT_KEY).agg(F.min("seq").alias("node"), F.sum("sightings").alias("sightings"))
+    named_nodes = join_lookup(with_id.dropna(subset="name"), ids.drop("sightings"), PRODUCT_KEY, "inner")
+    names = materialize(named_nodes.select(*CATALOG_KEY, "node"), staging)
+    first_ids = names.groupBy(*CATALOG_KEY).agg(F.min("node").alias("other"))
+    components = connected_components(join_lookup(names, first_ids, CATALOG_KEY, "inner"), staging)
+
+    known_by_name = without_id.join(first_ids.withColumnRenamed("other", "node"), list(CATALOG_KEY)).drop("name")
+    members = join_lookup(union_all([ids.withColumn("seq", F.col("node")), known_by_name]), components, ["node"])
+    return members.withColumn("component", F.coalesce("component", "node"))

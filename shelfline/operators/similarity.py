@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.numbers import whole_quotient
 from shelfline.functions.text import fold, words
 from shelfline.scaling.joins import join_lookup
-from shelfline.scaling.workspace import computed_once, materialize
+from shelfline.scaling.workspace import computed_once, materialize, staging_folder
 from shelfline.shops import COMPARED_SHOPS
 
 # Up to this many words a name is looked up by pairs of words. Beyond, it would have too many pairs.
@@ -34,7 +34,9 @@ def similar_listings(
     )
     listings = materialize(named.where(F.array_size("words") > 0).distinct())
     first, second = _by_shop(listings, "id", "price", "words")
-    matches = materialize(_matching_sets(listings.select("in_first", "words").distinct(), threshold))
+    with staging_folder(flat.sparkSession) as staging:
+        sets = materialize(_rarest_first(listings.select("in_first", "words").distinct(), staging), staging)
+        matches = materialize(_matching_sets(sets, threshold))
     pairs = join_lookup(second, join_lookup(first, matches, ["words_a"], "inner"), ["words_b"], "inner")
     return pairs.select("id_a", "id_b", "similarity", F.try_subtract("price_a", "price_b").alias("price_gap"))
 
@@ -49,7 +51,7 @@ def _by_shop(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _matching_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    first, second = _by_shop(_signatures(materialize(_rarest_first(sets)), threshold), "words")
+    first, second = _by_shop(_signatures(sets, threshold), "words")
     candidates = join_lookup(first, second, ["signature"], "inner")
     compared = computed_once(candidates, shared=F.array_size(F.array_intersect("words_a", "words_b")))
     shared = F.col("shared")
@@ -58,11 +60,11 @@ def _matching_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return qualifying.select("words_a", "words_b", (shared / either).alias("similarity")).distinct()
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
+def _rarest_first(sets: DataFrame, staging: str) -> DataFrame:
     """Each set's `size`, and as `ranked` those of its words that both shops use, rarest first."""
     uses = sets.select("*", F.explode("words").alias("word"))
     pairings = F.count_if("in_first").cast("double") * F.count_if(~F.col("in_first"))
-    common = materialize(uses.groupBy("word").agg(pairings.alias("pairings")).where(F.col("pairings") > 0))
+    common = materialize(uses.groupBy("word").agg(pairings.alias("pairings")).where(F.col("pairings") > 0), staging)
     return (
         join_lookup(uses, common, ["word"], "inner")
         .groupBy("in_first", "words")

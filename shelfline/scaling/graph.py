@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.scaling.joins import join_lookup
-from shelfline.scaling.workspace import materialize
+from shelfline.scaling.workspace import materialize, staging_folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, staging: str | None = None) -> DataFrame:
     """From (node, other) pairs of numbers, give each node the lowest node of its component as `component`.
 
     The lowest nodes themselves are not listed. This is the alternating large-star and small-star method of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never adds to the number of links.
     """
     downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    links = materialize(downward.where(F.col("node") != F.col("other")).distinct())
+    links = materialize(downward.where(F.col("node") != F.col("other")).distinct(), staging)
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(materialize(_large_star(links), staging)), staging)
     return links.withColumnRenamed("other", "component")
 
 
@@ -52,13 +52,16 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     Once all distances up to `reach` are known, a path up to twice as long is one of exactly `reach` links followed
     by a known one, so each pass doubles the reach.
     """
-    differ = F.col("start") != F.col("end")
-    paths = materialize(links.where(differ).select("start", "end").distinct().withColumn("distance", F.lit(1)))
-    reach = 1
-    while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
-        first_legs = longest.select("start", F.col("end").alias("via"))
-        joined = join_lookup(first_legs, paths.withColumnRenamed("start", "via"), ["via"], "inner")
-        longer = joined.where(differ).select("start", "end", (F.col("distance") + reach).alias("distance"))
-        paths = materialize(paths.union(longer).groupBy("start", "end").agg(F.min("distance").alias("distance")))
-        reach *= 2
-    return paths
+    direct = links.where(F.col("start") != F.col("end")).select("start", "end", F.lit(1).alias("distance"))
+    with staging_folder(links.sparkSession) as staging:
+        paths, reach = materialize(direct.distinct(), staging), 1
+        while not paths.where(F.col("distance") == reach).isEmpty():
+            paths, reach = materialize(_doubled(paths, reach), staging), reach * 2
+        return materialize(paths)
+
+
+def _doubled(paths: DataFrame, reach: int) -> DataFrame:
+    first_legs = paths.where(F.col("distance") == reach).select("start", F.col("end").alias("via"))
+    joined = join_lookup(first_legs, paths.withColumnRenamed("start", "via"), ["via"], "inner")
+    longer = joined.where(F.col("start") != F.col("end")).select("start", "end", F.col("distance") + reach)
+    return paths.union(longer).groupBy("start", "end").agg(F.min("distance").alias("distance"))

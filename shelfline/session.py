@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a key to repeat, and shops do repeat them. The operators that parse JSON turn this on themselves.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # One job has more stages than the default cache holds, so every streaming batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operator makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

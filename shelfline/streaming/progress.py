@@ -1,7 +1,9 @@
-"""Monitoring a running crawl: responses and failures per hour, shop and kind."""
+"""Monitoring a running crawl: responses and failures per hour, shop and kind.
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+No response is too late to count, so no watermark could ever clear a state store of payload ids. They are kept in a
+table instead, which is committed together with the figures. Ids follow the order of storing, so a batch reads only
+the narrow range of that table that it overlaps.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,70 +11,61 @@ from pyspark.sql import functions as F
 from shelfline.functions.times import utc_hour
 from shelfline.operators.responses import with_document
 from shelfline.plans.results import JobResult
+from shelfline.scaling.workspace import materialize, staging_folder
 from shelfline.schemas import INSTANT, LONG, PAYLOAD, TEXT, struct
-from shelfline.streaming.passes import MergedTable, arriving_files, run_pass
+from shelfline.sources.versions import VersionedTables
+from shelfline.streaming.passes import arriving_files, run_pass
 
 # The kinds of response that are not JSON.
 MARKUP_KINDS = ("sitemap", "product_page")
 
 _KEY = ("hour_start", "source", "kind")
 _FIGURES = ("responses", "failed", "body_chars")
-_HOURLY = struct(hour_start=INSTANT, source=TEXT, kind=TEXT, **dict.fromkeys(_FIGURES, LONG))
-# No response is too late to count, so every payload id is remembered: on disk rather than on the executors' heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+_TABLES = {
+    "hours": struct(hour_start=INSTANT, source=TEXT, kind=TEXT, **dict.fromkeys(_FIGURES, LONG)),
+    "counted": struct(payload_id=LONG),
 }
 
 
-def hourly_progress(payloads: DataFrame) -> DataFrame:
-    """The hourly figures of stored or streaming payloads. Bodies are measured first, so none is ever shuffled."""
-    body_chars = F.zeroifnull(F.length("body"))
-    is_json = ~F.col("kind").isin(*MARKUP_KINDS)
-    responses = with_document(payloads.withColumn("json", F.when(is_json, F.col("body"))), "json").select(
-        "payload_id",
-        utc_hour("fetched_at").alias("hour_start"),
-        "source",
-        "kind",
-        ((body_chars == 0) | (is_json & F.isnull("document"))).alias("failed"),
-        body_chars.alias("body_chars"),
-    )
-    hours = responses.dropDuplicates(["payload_id"]).groupBy(*_KEY)
-    return hours.agg(F.count("*"), F.count_if("failed"), F.sum("body_chars")).toDF(*_KEY, *_FIGURES)
-
-
 def stream_crawl_progress(
     spark: SparkSession, landing: str, store: str, files_per_batch: int | None = None
 ) -> JobResult:
     """Add the newly arrived responses to the stored hourly figures. A repeated payload counts once."""
-    figures = hourly_progress(arriving_files(spark, landing, PAYLOAD, files_per_batch))
-    with _defaults(spark, _STATE_SETTINGS):
-        run_pass(figures, store, _hours(spark, store).upsert, mode="update")
+    tables = VersionedTables(spark, store, _TABLES)
+
+    def take_batch(measured: DataFrame) -> None:
+        with staging_folder(spark) as staging:
+            responses = materialize(measured.distinct(), staging)
+            lowest, highest = responses.agg(F.min("payload_id"), F.max("payload_id")).first()
+            counted = tables.read()["counted"].where(F.col("payload_id").between(lowest, highest))
+            new = responses.join(counted, "payload_id", "anti")
+            tables.commit(append={"hours": _per_hour(new), "counted": new.select("payload_id")})
+        tables.compact("hours", _per_hour)
+        tables.compact("counted", lambda ids: ids.orderBy("payload_id"))
+
+    run_pass(_measured(arriving_files(spark, landing, PAYLOAD, files_per_batch)), store, take_batch)
     return JobResult(read_progress(spark, store), {})
 
 
 def read_progress(spark: SparkSession, store: str) -> DataFrame:
     """The hourly figures as of the last finished batch."""
-    return _hours(spark, store).read()
+    return _per_hour(VersionedTables(spark, store, _TABLES).read()["hours"])
 
 
-def _hours(spark: SparkSession, store: str) -> MergedTable:
-    def latest(running_totals: DataFrame) -> DataFrame:
-        return running_totals.groupBy(*_KEY).agg(*(F.max(name).alias(name) for name in _FIGURES))
-
-    return MergedTable(spark, store, _HOURLY, latest)
+def _measured(payloads: DataFrame) -> DataFrame:
+    """Each response's own figures, so that no body is ever shuffled."""
+    body_chars = F.zeroifnull(F.length("body"))
+    is_json = ~F.col("kind").isin(*MARKUP_KINDS)
+    return with_document(payloads.withColumn("json", F.when(is_json, F.col("body"))), "json").select(
+        "payload_id",
+        utc_hour("fetched_at").alias("hour_start"),
+        "source",
+        "kind",
+        F.lit(1).alias("responses"),
+        ((body_chars == 0) | (is_json & F.isnull("document"))).cast("int").alias("failed"),
+        body_chars.alias("body_chars"),
+    )
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session doesn't have a value of its own for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _per_hour(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in _FIGURES))

@@ -8,10 +8,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.session import build_session
 from tests import odd_tables
-from tests.building import arrow_table, settings, write_tables
-
-# As on a large cluster: nothing is broadcast, and shuffles keep all their partitions.
-AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.building import AT_SCALE, arrow_table, settings, write_tables
 
 
 @pytest.fixture(scope="session")

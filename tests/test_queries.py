@@ -1,23 +1,52 @@
 """Every ready-made query against its SQL, on the sample tables, on odd rows and on empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from shelfline.queries.registry import all_queries, equivalent_sql
-from tests.comparing import assert_matches_sql
+from tests.building import AT_SCALE, settings
+from tests.comparing import assert_same_rows, run_sql, tuples_of
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The columns and rows of each selected case. A small query leaves most cores idle, so several run at once.
+
+    The odd tables are queried under the settings of a large cluster.
+    """
+    large_cluster = spark.newSession()
+
+    def run(name: str, tables: str) -> tuple[list[str], list[tuple]]:
+        frame = QUERIES[name](large_cluster if tables == "odd" else spark, folders[tables])
+        return frame.columns, tuples_of(frame)
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with settings(large_cluster, AT_SCALE), ThreadPoolExecutor(5) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(QUERIES[name]))
+def test_query_matches_its_sql(results, folders, name, tables):
+    columns, rows = results[name, tables].result()
+    expected_columns, expected_rows = run_sql(folders[tables], equivalent_sql(QUERIES[name]))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, empty_dir, equivalent_sql(QUERIES[name]))
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_query_without_sql_copes_with_empty_tables(results, name, tables):
+    _, rows = results[name, tables].result()
+    assert rows == []

@@ -72,9 +72,14 @@ JOBS: Sequence[Callable[..., JobResult]] = (
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print its summary. The exit status is 1 if the summary says that it didn't succeed."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job, show, save_rows = options.pop("_job"), options.pop("show"), options.pop("save_rows")
-    rows, summary = job(SparkSession.getActiveSession() or build_session(f"shelfline {job.__name__}"), **options)
+    spark = SparkSession.getActiveSession() or build_session(f"shelfline {job.__name__}")
+    try:
+        rows, summary = job(spark, **options)
+    except (FileNotFoundError, ValueError) as mistake:
+        parser.exit(2, f"{parser.prog}: {mistake}\n")
     _present(rows, show, save_rows)
     print(json.dumps(summary, ensure_ascii=False, indent=2))
     return 0 if summary.get("succeeded", True) else 1

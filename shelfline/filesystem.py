@@ -3,9 +3,10 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,6 +39,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def any_data_file(spark: SparkSession, path: str) -> str | None:
     """What to append to `path` to reach one of its data files: '' if it is a file, None if it holds none."""
     system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"no dataset at {path}")
     if system.getFileStatus(location).isFile():
         return ""
     entries = system.listStatusIterator(location)
@@ -54,6 +57,16 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return data_file is None or (path + data_file).endswith(".parquet")
 
 
+def protect_input(rows: DataFrame, target: str) -> None:
+    """Refuse to replace a folder that the rows are read from, which Spark would empty before reading it."""
+    system, location = locate(rows.sparkSession, target)
+    if not system.exists(location):
+        return
+    folder = _host_and_path(system.makeQualified(location).toUri().toString())
+    if any(_host_and_path(file).startswith(folder) for file in rows.inputFiles()):
+        raise ValueError(f"{target} is an input of this job, so it cannot also be its output")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is still free."""
     system, origin = locate(spark, source)
@@ -91,5 +104,10 @@ def publish_json(spark: SparkSession, folder: str, name: str, content: Any) -> N
     rename(spark, draft, f"{folder}/{name}")
 
 
+def _host_and_path(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.netloc}{unquote(parts.path)}/"
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))

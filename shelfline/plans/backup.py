@@ -56,8 +56,6 @@ def _attempt(spark: SparkSession, name: str, source: str, target: str) -> Copy:
 
 
 def _copy(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    if not filesystem.exists(spark, source):
-        raise FileNotFoundError(f"no dataset at {source}")
     data_file = filesystem.any_data_file(spark, source)
     if data_file is None:
         filesystem.make_folder(spark, target)

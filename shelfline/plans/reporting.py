@@ -1,7 +1,6 @@
 """Jobs that produce the stored reports and feed the dashboard from them."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +12,11 @@ from shelfline.operators.star import denormalize
 from shelfline.plans.cleaning import clean_catalog
 from shelfline.plans.results import JobResult, finish, reconcile
 from shelfline.plans.warehouse import FLAT_TABLE, load_star_schema, write_tables
-from shelfline.scaling.workspace import materialize, run_together, staging_folder
+from shelfline.scaling.workspace import materialize, staging_folder
 from shelfline.sources.delimited import read_delimited, write_delimited
 from shelfline.sources.inputs import Input, load_flat
 from shelfline.sources.parquet import read_parquet, read_star, read_table
-from shelfline.sources.stored_reports import REPORTS, read_report, write_report
+from shelfline.sources.stored_reports import REPORTS, read_report, write_report, write_reports
 
 
 def run_report(spark: SparkSession, name: str, flat: Input, output: str, quoted: bool = True) -> JobResult:
@@ -30,15 +29,18 @@ def run_report(spark: SparkSession, name: str, flat: Input, output: str, quoted:
 def refresh_reports(
     spark: SparkSession, flat: Input, output: str, names: Sequence[str] = tuple(REPORTS), quoted: bool = True
 ) -> JobResult:
-    """Write all reports, or those named, and return the number of rows that each reads back with."""
+    """Write all reports, or those named, and return the number of rows that each reads back with.
+
+    Text input is parsed only once, into a staged table of which each report reads its few columns.
+    """
     _require_known(names)
     rows = load_flat(spark, flat, quoted)
     with staging_folder(spark) as staging:
         if isinstance(flat, str) and not filesystem.holds_parquet(spark, flat):
             rows = materialize(rows, staging)
-        run_together(spark, {name: partial(write_report, rows, name, output) for name in names})
-    counts = table_row_counts({name: read_report(spark, name, output) for name in names})
-    return JobResult(counts.withColumnRenamed("table_name", "report"), {})
+        write_reports(rows, names, output)
+    counts = materialize(table_row_counts({name: read_report(spark, name, output) for name in names}))
+    return finish(counts.withColumnRenamed("table_name", "report"), None, **dict(counts.collect()))
 
 
 def show_report(spark: SparkSession, name: str, reports: str) -> JobResult:
@@ -99,5 +101,5 @@ def _run_once(spark: SparkSession, stage: Callable[[], dict[str, int]], receipts
 
 
 def _require_known(names: Sequence[str]) -> None:
-    if unknown := set(names) - set(REPORTS):
-        raise ValueError(f"unknown reports {sorted(unknown)}; choose from {sorted(REPORTS)}")
+    if not names or not set(names) <= set(REPORTS):
+        raise ValueError(f"expected one or more of {sorted(REPORTS)}, but got {list(names)}")

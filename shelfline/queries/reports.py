@@ -8,6 +8,7 @@ from shelfline.plans import reporting
 from shelfline.scaling.workspace import new_folder
 from shelfline.sources.delimited import write_flat_tsv
 from shelfline.sources.parquet import read_table
+from shelfline.sources.stored_reports import write_reports
 
 
 def oos_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five charted reports, and read them back as the dashboard's series."""
     folder = new_folder(spark, "reports")
-    reporting.refresh_reports(spark, _flat(spark, data_dir), folder, list(CHARTS))
+    write_reports(_flat(spark, data_dir), CHARTS, folder)
     return reporting.dashboard_charts(spark, folder).rows
 
 

@@ -1,6 +1,8 @@
 """Ranking, numbering and running totals that never gather a whole table or a whole group in one task."""
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ Order = Sequence[Column | str]
 
 _BLOCK = "_block"
 _POSITION = "_position"
+# `monotonically_increasing_id` counts a partition's rows from 0 in its lower 33 bits.
+_POSITIONS_PER_BLOCK = 1 << 33
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -48,12 +52,11 @@ def into_blocks(rows: DataFrame, order: Order = (), staging: str | None = None)
 def number_rows(rows: DataFrame, name: str, order: Order = (), staging: str | None = None) -> DataFrame:
     """Number all rows from 1 without gaps. Without an order, no row is shuffled."""
     blocks = into_blocks(rows, order, staging)
-    # One row per Spark partition: that bounds both the window and the broadcast.
-    sizes = blocks.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.min(_POSITION).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(_BLOCK)) - F.col("size")
-    shifts = sizes.select(_BLOCK, (rows_before + 1 - F.col("first")).alias("_shift"))
-    number = F.col(_POSITION) + F.col("_shift")
-    return blocks.join(F.broadcast(shifts), _BLOCK).withColumn(name, number).drop(_BLOCK, _POSITION, "_shift")
+    # One count per Spark partition, as `zipWithIndex` collects them.
+    sizes = dict(blocks.groupBy(_BLOCK).count().collect())
+    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
+    block_start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), _BLOCK)
+    return blocks.withColumn(name, block_start + F.col(_POSITION) % _POSITIONS_PER_BLOCK).drop(_BLOCK, _POSITION)
 
 
 def look_back(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from shelfline import schemas
+from shelfline import filesystem, schemas
 
 # Quoted line breaks make a file unsplittable, so this keeps each one small enough for a single task.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -21,6 +21,7 @@ def write_delimited(
     rows: DataFrame, path: str, delimiter: str = ",", header: bool = True, partition_by: tuple[str, ...] = ()
 ) -> None:
     """Replace a folder of delimited text files."""
+    filesystem.protect_input(rows, path)
     writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).csv(
         path,

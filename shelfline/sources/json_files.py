@@ -40,6 +40,7 @@ def write_json_lines(
     records: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()
 ) -> None:
     """Write one whole record per line, with null fields written out."""
+    filesystem.protect_input(records, path)
     writer = records.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.json(path, mode=mode, ignoreNullFields=False)
 
@@ -55,6 +56,7 @@ def write_json_arrays(sightings: DataFrame, folder: str, max_bytes: int = MAX_AR
 
     Each input partition's records are packed on their own, so a large dataset is never gathered in one place.
     """
+    filesystem.protect_input(sightings, folder)
     keys = ["dataset", "input_partition"]
     record = json_text(F.struct("*"))
     items = sightings.select("dataset", F.spark_partition_id(), "seq", record).toDF(*keys, "offset", "item")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfline import schemas
+from shelfline import filesystem, schemas
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,6 +39,7 @@ def replacing_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a whole dataset, and return it as read back."""
+    filesystem.protect_input(rows, path)
     replacing_writer(rows, *partition_by).option("partitionOverwriteMode", "static").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 

@@ -1,6 +1,7 @@
 """The registry of reports. One entry says how a report is computed, written and read, so the three cannot disagree."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfline import filesystem
 from shelfline.operators import reports
+from shelfline.scaling.workspace import run_together
 from shelfline.schemas import DOUBLE, FLAG, INT, LONG, TEXT, WIDE_INTEGER, struct
 from shelfline.sources.delimited import read_delimited, write_delimited
 
@@ -122,6 +124,11 @@ def write_report(flat: DataFrame, name: str, folder: str) -> None:
     write_delimited(rows, f"{folder}/{name}", report.delimiter, report.header, report.subfolders)
 
 
+def write_reports(flat: DataFrame, names: Iterable[str], folder: str) -> None:
+    """Write several reports side by side."""
+    run_together(flat.sparkSession, {name: partial(write_report, flat, name, folder) for name in names})
+
+
 def read_report(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """A stored report with the columns and types that it was written with; empty if it was never written."""
     report, path = REPORTS[name], f"{folder}/{name}"

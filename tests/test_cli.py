@@ -1,4 +1,5 @@
 import json
+import shutil
 
 import pytest
 
@@ -31,6 +32,20 @@ def test_the_jobs_chain_from_a_raw_export_to_reports(spark, run, sample_dir, out
     assert sum(row.total_products for row in spark.read.parquet(f"{out}/shown").collect()) == loaded["fact_rows"]
 
 
+def test_a_job_never_overwrites_its_own_input(spark, odd_dir, tmp_path, capsys):
+    star = shutil.copytree(odd_dir, tmp_path / "kho hàng")
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["publish-warehouse-files", "--star", str(star), "--base", f"file://{star}/"])
+    assert "is an input of this job" in capsys.readouterr().err
+    assert len(table_rows(str(star), "products")) == len(table_rows(odd_dir, "products"))
+
+
+def test_a_missing_input_is_named(run, out, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run(f"load-star-schema --catalog {out}/nowhere --target {out}")
+    assert f"no dataset at {out}/nowhere" in capsys.readouterr().err
+
+
 def test_a_failed_backup_sets_the_exit_status(run, sample_dir, out):
     datasets = f"shops={sample_dir}/sources.parquet gone={out}/gone"
     status, summary = run(f"backup-warehouse --datasets {datasets} --backup-root {out}")

@@ -12,7 +12,7 @@ from shelfline.plans.results import JobResult, finish
 from shelfline.scaling.workspace import materialize, run_together, staging_folder
 from shelfline.sources.delimited import write_delimited
 from shelfline.sources.inputs import Input, load_catalog, load_payloads, load_raw_export, load_rules
-from shelfline.sources.json_files import read_json_lines, write_json_lines
+from shelfline.sources.json_files import write_json_lines
 from shelfline.sources.parquet import write_parquet
 
 
@@ -69,4 +69,4 @@ def _validate(catalog: DataFrame, rules: CategoryRules, output: str) -> JobResul
 
 def _store_findings(findings: DataFrame, path: str) -> DataFrame:
     write_json_lines(findings, path)
-    return read_json_lines(findings.sparkSession, [path], findings.schema)
+    return findings.sparkSession.read.json(path, findings.schema)

@@ -69,7 +69,7 @@ def ingest_deep_products(
 ) -> JobResult:
     """Append the first shop's complete product records to a job's log. A rerun adds only what is new."""
     log = f"{output}/{job}"
-    stored = read_json_lines(spark, [log], schemas.RECORD)
+    stored = read_json_lines(spark, [log], schemas.struct(**dict.fromkeys(schemas.PRODUCT_KEY, schemas.TEXT)))
     with staging_folder(spark) as staging:
         new = deep_products(load_payloads(spark, payloads), stored, with_detail, with_reviews)
         added = materialize(new, staging)

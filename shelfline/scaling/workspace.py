@@ -19,8 +19,10 @@ from shelfline import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_ACTIONS = 8
-# Spark gives a task at least 4 MB of a file, so below this size most cores would have nothing to read.
+# Spark gives a task at least 4 MB of a file, so below the first size most cores would have nothing to read. Below
+# the second, a task is not worth starting.
 _SPREAD_BELOW_BYTES_PER_CORE = 2 * 1024 * 1024
+_MIN_BYTES_PER_TASK = 256 * 1024
 
 Result = TypeVar("Result")
 
@@ -85,9 +87,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a small input out over all cores before costly work on each row. A large one is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SPREAD_BELOW_BYTES_PER_CORE else rows
+    """Share a small input out over the cores before costly work on each row. A large one is left as it is."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SPREAD_BELOW_BYTES_PER_CORE else rows
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

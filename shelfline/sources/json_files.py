@@ -11,6 +11,7 @@ from shelfline import filesystem, schemas
 from shelfline.functions.numbers import whole_quotient
 from shelfline.functions.times import format_instant
 from shelfline.operators.records import json_text
+from shelfline.operators.responses import with_content
 from shelfline.scaling.joins import join_lookup
 from shelfline.scaling.ordering import into_blocks, look_back
 from shelfline.scaling.workspace import materialize
@@ -19,6 +20,7 @@ from shelfline.scaling.workspace import materialize
 MAX_ARRAY_BYTES = 32 * 1024 * 1024
 
 _EXPORT_FOLDER_PREFIX = "dataset="
+_STARS = "star_breakdown"
 
 # The name that each column of a capture log has inside an envelope.
 _EXCHANGE_MEMBERS = {
@@ -40,30 +42,37 @@ def write_json_lines(
     records: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()
 ) -> None:
     """Write one whole record per line, with null fields written out."""
-    filesystem.protect_input(records, path)
+    if mode == "overwrite":
+        filesystem.protect_input(records, path)
     writer = records.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.json(path, mode=mode, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructType = schemas.SIGHTING) -> DataFrame:
-    """The records of several logs. Blank lines, lines torn by a crash and missing logs give no rows."""
+    """The records of several logs. Blank lines, lines torn by a crash and missing logs give no rows.
+
+    Every line that is a whole JSON object is kept: a field of an unexpected type is null rather than a lost record.
+    """
     present = [path for path in paths if filesystem.exists(spark, path)]
-    return spark.read.json(present, schema, mode="DROPMALFORMED", recursiveFileLookup=True)
+    lines = spark.read.text(present, recursiveFileLookup=True).toDF("body")
+    records = with_content(lines, "$", _with_stars_as_text(schema).simpleString()).dropna()
+    return _parse_stars(records.select("content.*"))
 
 
 def write_json_arrays(sightings: DataFrame, folder: str, max_bytes: int = MAX_ARRAY_BYTES) -> None:
     """Write one export per dataset: files that each hold a JSON array with one record per line.
 
     Each input partition's records are packed on their own, so a large dataset is never gathered in one place.
+    Other exports in the folder stay as they are.
     """
-    filesystem.protect_input(sightings, folder)
     keys = ["dataset", "input_partition"]
     record = json_text(F.struct("*"))
     items = sightings.select("dataset", F.spark_partition_id(), "seq", record).toDF(*keys, "offset", "item")
     earlier = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     placed = items.withColumn("bytes_before", F.zeroifnull(F.sum(F.octet_length("item")).over(earlier)))
     arrays = _pack(placed, keys, max_bytes).select("dataset", "items")
-    arrays.write.mode("overwrite").partitionBy("dataset").option("maxRecordsPerFile", 1).text(folder)
+    writer = arrays.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=1)
+    writer.mode("overwrite").partitionBy("dataset").text(folder)
 
 
 def list_exports(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -81,12 +90,13 @@ def read_latest_export(spark: SparkSession, folder: str, site: str) -> DataFrame
     """The records of the site's last export by name, with that name as `dataset`. No other export is opened."""
     exports = list_exports(spark, folder)
     latest = max((name for name in exports if name.startswith(f"{site}_")), default=None)
-    records = spark.read.json([exports[latest]] if latest else [], schemas.SIGHTING, multiLine=True)
-    return records.withColumn("dataset", F.lit(latest).cast("string"))
+    paths = [exports[latest]] if latest else []
+    records = spark.read.json(paths, _with_stars_as_text(schemas.SIGHTING), multiLine=True)
+    return _parse_stars(records).withColumn("dataset", F.lit(latest).cast("string"))
 
 
 def write_capture_exports(log: DataFrame, folder: str, max_bytes: int = MAX_ARRAY_BYTES) -> None:
-    """Write each export of a capture log as a file with one envelope around its exchanges.
+    """Write each export of a capture log to a new folder, as a file with one envelope around its exchanges.
 
     An export beyond `max_bytes` continues in further envelopes, whose `offset` is their first exchange's position.
     """
@@ -103,7 +113,7 @@ def write_capture_exports(log: DataFrame, folder: str, max_bytes: int = MAX_ARRA
     parts = join_lookup(_pack(placed, ["export_name"], max_bytes), totals, ["export_name"])
     envelope = F.concat(F.left("head", F.length("head") - 1), F.lit(',\n"records":'), "items", F.lit("}"))
     envelopes = parts.withColumn("head", F.to_json(head)).select(envelope)
-    envelopes.write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+    envelopes.write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_capture_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -117,6 +127,20 @@ def read_capture_exports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _with_stars_as_text(schema: StructType) -> StructType:
+    return schemas.struct(**{each.name: schemas.TEXT if each.name == _STARS else each.dataType for each in schema})
+
+
+def _parse_stars(records: DataFrame) -> DataFrame:
+    """Crawlers write a record's stars either as a list of entries or as an object like {"5": 12}."""
+    if _STARS not in records.columns:
+        return records
+    entries = schemas.RECORD[_STARS].dataType
+    from_object = F.map_entries(F.from_json(_STARS, "map<string, bigint>")).try_cast(entries)
+    is_object = F.col(_STARS).startswith("{")
+    return records.withColumn(_STARS, F.when(is_object, from_object).otherwise(F.from_json(_STARS, entries)))
+
+
 def _pack(placed: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
     """Each key's `item` texts by `offset`, cut by `bytes_before` into arrays less than one item over `max_bytes`."""
     items = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "item")))["item"], ",\n")

@@ -103,6 +103,12 @@ def test_shortest_paths_through_long_chains_shortcuts_and_cycles(make):
     assert tuples_of(graph.shortest_paths(make("start int, end int", *links, (None, 1)))) == sorted(expected)
 
 
+@pytest.mark.parametrize(("rows", "is_shuffled"), [(10, False), (100_000, True), (10**12, False)])
+def test_only_a_modest_input_is_spread(spark, rows, is_shuffled):
+    has_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in physical_plan(workspace.spread(spark.range(rows), "id"))) == (is_shuffled and has_cores)
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_staging_is_removed(spark, skewed):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in workspace.materialize(skewed).inputFiles())

@@ -69,6 +69,32 @@ def test_torn_lines_blank_lines_and_missing_logs_give_no_rows(spark, tmp_path):
     assert records.count() == 2
 
 
+def test_loosely_typed_records_are_kept(spark, tmp_path):
+    record = {"product_id": 7, "price": "ask us", "star_breakdown": {"5": 12, "4": 0}, "deal": {"slot": 1}, "extra": 1}
+    (tmp_path / "job.jsonl").write_text(json.dumps(record))
+    (tmp_path / "shop_a_1.json").write_text(json.dumps([record], indent=2))
+    for records in (
+        json_files.read_json_lines(spark, [f"{tmp_path}/job.jsonl"]),
+        json_files.read_latest_export(spark, str(tmp_path), "shop_a"),
+    ):
+        (row,) = records.collect()
+        assert (row.product_id, row.price, dict(row.star_breakdown)) == ("7", None, {5: 12, 4: 0})
+        assert json.loads(row.deal) == record["deal"]
+
+
+def test_json_lines_change_no_value(spark, odd_dir, out):
+    sightings = read_table(spark, odd_dir, "sightings")
+    json_files.write_json_lines(sightings, out)
+    assert tuples_of(json_files.read_json_lines(spark, [out])) == tuples_of(sightings)
+
+
+def test_writing_an_export_leaves_the_others_in_its_folder(spark, make, out):
+    for seq, name in enumerate(["shop_a_1", "shop_a_2", "shop_a_2"]):
+        json_files.write_json_arrays(make(schemas.SIGHTING, {"seq": seq, "dataset": name}), out)
+    assert list(json_files.list_exports(spark, out)) == ["shop_a_1", "shop_a_2"]
+    assert tuples_of(json_files.read_latest_export(spark, out, "shop_a"), "seq") == [(2,)]
+
+
 def test_a_large_export_is_continued_in_further_arrays(spark, at_scale, odd_dir, out):
     sightings = read_table(spark, odd_dir, "sightings").withColumn("dataset", F.lit("shop_a_1"))
     json_files.write_json_arrays(sightings, out, max_bytes=30_000)

@@ -92,6 +92,7 @@ def profile_json(log: DataFrame, max_depth: int = 5) -> DataFrame:
 
 
 def _truncated(body: str, max_chars: int) -> Column:
+    """Bytes are compared first, since counting characters means reading the whole body."""
     cut = F.concat(F.substring(body, 1, max_chars), F.lit(TRUNCATION_MARK))
     return F.when((F.octet_length(body) > max_chars) & (F.length(body) > max_chars), cut).otherwise(F.col(body))
 

@@ -100,9 +100,9 @@ def derive_discounts(rows: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_latest(candidates: DataFrame) -> DataFrame:
+def dedupe_latest(rows: DataFrame) -> DataFrame:
     """The best row per shop and name: the newest, then the cheapest, best stocked, best selling and first."""
-    return first_per_key(candidates, CATALOG_KEY, [_rank()])
+    return first_per_key(rows, CATALOG_KEY, [_rank()])
 
 
 def candidates(parsed: DataFrame, rules: CategoryRules) -> DataFrame:
@@ -169,7 +169,7 @@ def clean_catalog(raw: DataFrame, rules: CategoryRules) -> DataFrame:
 
 
 def _price_noise() -> dict[str, Column]:
-    """Prices of 0 and 1 are the shops' placeholders for gifts and for 'ask us'."""
+    """Each reason to distrust a price, in the order in which they count. Shops show 0 and 1 as placeholders."""
     price = F.col("price")
     return {
         "dropped_missing_price": F.isnull(price),

@@ -18,9 +18,9 @@ def first_sightings(sightings: DataFrame) -> DataFrame:
     return first_per_key(sightings, PRODUCT_KEY, ["seq"])
 
 
-def skip_seen(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows of products that are not stored yet."""
-    return without_keys(incoming, stored, PRODUCT_KEY)
+def skip_seen(incoming: DataFrame, stored: DataFrame, unique: bool = False) -> DataFrame:
+    """The incoming rows of products that are not stored yet. `unique` promises one incoming row per product."""
+    return without_keys(incoming, stored, PRODUCT_KEY, unique)
 
 
 def consolidate(sightings: DataFrame, priority: Sequence[str] = shops.LOG_PRIORITY) -> DataFrame:

@@ -50,7 +50,7 @@ def deep_products(
     """Each listed product once, completed from its own responses. Those already `stored` are skipped first."""
     records = unify_listings(first_items(listing_pages(payloads, keep_copies=True)))
     if stored is not None:
-        records = dedupe.skip_seen(records, stored)
+        records = dedupe.skip_seen(records, stored, unique=True)
     if with_detail:
         records = enrichment.enrich_detail(records, enrichment.latest_details(payloads))
     if with_reviews:

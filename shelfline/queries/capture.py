@@ -45,7 +45,7 @@ def read_capture_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "captures")
     json_files.write_capture_exports(_log(spark, data_dir), folder)
     return json_files.read_capture_exports(spark, folder).select(
-        *("export_name", "pos", "total", "call_type", "method", "url", "status", "content_type", "page_url"),
+        "export_name", "pos", "total", "call_type", "method", "url", "status", "content_type", "page_url",
         F.length("request_body").cast("long").alias("request_chars"),
         F.length("response_body").cast("long").alias("response_chars"),
         F.timestamp_micros(F.try_multiply("ts", F.lit(1000))).alias("captured_at"),

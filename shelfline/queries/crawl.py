@@ -48,9 +48,9 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the first shop's listed products, and show their main fields."""
     records = ingest.ingest_listings(spark, _payloads(spark, data_dir), new_folder(spark, "listings")).rows
     return records.select(
-        *("payload_id", "pos", "product_id", "name", "brand", "category_path", "image"),
-        *("price", "market_price", "discount_percent", "has_voucher"),
-        *("rating_average", "review_count", "sold_count", "stock_quantity"),
+        "payload_id", "pos", "product_id", "name", "brand", "category_path", "image",
+        "price", "market_price", "discount_percent", "has_voucher",
+        "rating_average", "review_count", "sold_count", "stock_quantity",
         _scraped_instant(),
     )
 
@@ -59,14 +59,14 @@ def ingest_deep_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each of the first shop's products once, completed from its own responses, and show the log."""
     records = ingest.ingest_deep_products(spark, _payloads(spark, data_dir), new_folder(spark, "deep")).rows
     return records.select(
-        *("product_id", "name", "brand", "category_path", "image"),
+        "product_id", "name", "brand", "category_path", "image",
         count_of("images").alias("num_images"),
-        *("price", "market_price", "discount_percent", "voucher_text"),
-        *("rating_average", "review_count", "comment_count", "comment_with_image_count"),
+        "price", "market_price", "discount_percent", "voucher_text",
+        "rating_average", "review_count", "comment_count", "comment_with_image_count",
         _stars_as_text(),
         count_of("reviews").alias("num_reviews"),
         count_of("comments").alias("num_comments"),
-        *("sold_count", "stock_quantity"),
+        "sold_count", "stock_quantity",
         _scraped_instant(),
     )
 
@@ -75,10 +75,10 @@ def ingest_collection_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the second shop's products, with price and stock rolled up from variants, and show their main fields."""
     output = new_folder(spark, "collections")
     return ingest.ingest_collection_products(spark, _payloads(spark, data_dir), output).rows.select(
-        *("payload_id", "pos", "product_id", "name", "brand", "product_type", "category_path", "tags", "image"),
+        "payload_id", "pos", "product_id", "name", "brand", "product_type", "category_path", "tags", "image",
         count_of("images").alias("num_images"),
-        *("price", "market_price", "discount_percent", "has_voucher", "price_min", "price_max"),
-        *("sold_count", "stock_quantity"),
+        "price", "market_price", "discount_percent", "has_voucher", "price_min", "price_max",
+        "sold_count", "stock_quantity",
     )
 
 
@@ -96,7 +96,7 @@ def enrich_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's star distribution, review counts and first reviews."""
     return enrichment.latest_reviews(_payloads(spark, data_dir)).select(
-        *("product_id", "payload_id", "review_total", "filter_all_count", "comment_with_image_count"),
+        "product_id", "payload_id", "review_total", "filter_all_count", "comment_with_image_count",
         _stars_as_text(),
         F.col("reviews.star").alias("review_stars"),
         F.col("reviews.content").alias("review_texts"),
@@ -107,7 +107,7 @@ def enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's comment count and first comments with their replies."""
     return enrichment.latest_comments(_payloads(spark, data_dir)).select(
-        *("product_id", "payload_id", "comment_count"),
+        "product_id", "payload_id", "comment_count",
         F.col("comments.content").alias("comment_texts"),
         F.col("comments.user").alias("comment_users"),
         F.transform("comments.replies", count_of).alias("reply_counts"),

@@ -33,16 +33,16 @@ def consolidate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = {name: sightings.where(F.col("dataset") == name) for name in shops.LOG_PRIORITY}
     return ingest.consolidate_catalog(spark, logs, new_folder(spark, "catalog"), unique_name("catalog")).rows.select(
         *PRODUCT_KEY,
-        *("dataset", "seq", "name", "brand", "category_path", "product_type", "tags", "num_images", "num_variants"),
-        *("price", "market_price", "has_voucher", "available", "sold_count", "stock_quantity", "scraped_at"),
+        "dataset", "seq", "name", "brand", "category_path", "product_type", "tags", "num_images", "num_variants",
+        "price", "market_price", "has_voucher", "available", "sold_count", "stock_quantity", "scraped_at",
     )
 
 
 def flatten_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every sighting as a spreadsheet row, and show the columns that stand for its nested fields."""
     return ingest.export_flat_products(spark, _sightings(spark, data_dir), new_folder(spark, "flat")).rows.select(
-        *("seq", *PRODUCT_KEY, "num_images", "num_variants", "num_comments_sampled", "num_reviews_sampled"),
-        *("tags", "star_breakdown", "missing_fields"),
+        "seq", *PRODUCT_KEY, "num_images", "num_variants", "num_comments_sampled", "num_reviews_sampled",
+        "tags", "star_breakdown", "missing_fields",
     )
 
 
@@ -52,7 +52,7 @@ def read_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     json_files.write_json_arrays(_sightings(spark, data_dir), folder)
     return union_all(
         json_files.read_latest_export(spark, folder, site).select(
-            *("seq", F.lit(site).alias("site"), "dataset", "product_id", "name", "price", "images"),
+            "seq", F.lit(site).alias("site"), "dataset", "product_id", "name", "price", "images",
             count_of("variants").alias("num_variants"),
         )
         for site in shops.COMPARED_SHOPS

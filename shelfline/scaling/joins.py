@@ -54,10 +54,12 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.when(fingerprint.isin(*hot), slices[fingerprint]).otherwise(1)
 
 
-def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys `known` lacks. Null matches null."""
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
+    """The rows whose keys `known` lacks; null matches null. Rows with `unique` keys need no search for hot ones."""
     key = F.struct(*keys).alias("_key")
-    return join_lookup(rows.select("*", key), known.select(*keys).distinct().select(key), ["_key"], "anti").drop("_key")
+    keyed, known_keys = rows.select("*", key), known.select(*keys).distinct().select(key)
+    unknown = keyed.join(known_keys, "_key", "anti") if unique else join_lookup(keyed, known_keys, ["_key"], "anti")
+    return unknown.drop("_key")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -21,7 +21,8 @@ def resume_ingest(spark: SparkSession, landing: str, store: str, files_per_batch
     added = []
 
     def take_batch(sightings: DataFrame) -> None:
-        new = skip_seen(first_sightings(sightings), _possible_repeats(tables.read()["products"], sightings))
+        stored = _possible_repeats(tables.read()["products"], sightings)
+        new = skip_seen(first_sightings(sightings), stored, unique=True)
         added.append(tables.commit(append={"products": new})["products"].count())
         tables.compact("products")
 

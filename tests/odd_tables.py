@@ -15,9 +15,9 @@ from tests.building import NOON, RULES
 NO_BREAK_SPACE, WIDE_SPACE, LINE_SEPARATOR = map(chr, (0xA0, 0x3000, 0x2028))
 
 TEXTS = (
-    *(None, "", " ", NO_BREAK_SPACE, "Unknown", "No Brand", "Khác", "null", "#1", "Acme, Ltd", "50% (5ML)", "🌿 lá"),
-    *("Sữa Dưỡng", "SỮA  DƯỠNG", unicodedata.normalize("NFD", "Sữa Dưỡng"), f" Sữa{WIDE_SPACE}Dưỡng{NO_BREAK_SPACE}"),
-    *('say "hi"', '"', "back\\slash\\", "tab\there", "two\nlines", "cr\r\nlf", f"a{LINE_SEPARATOR}b", "ｚ"),
+    None, "", " ", NO_BREAK_SPACE, "Unknown", "No Brand", "Khác", "null", "#1", "Acme, Ltd", "50% (5ML)", "🌿 lá",
+    "Sữa Dưỡng", "SỮA  DƯỠNG", unicodedata.normalize("NFD", "Sữa Dưỡng"), f" Sữa{WIDE_SPACE}Dưỡng{NO_BREAK_SPACE}",
+    'say "hi"', '"', "back\\slash\\", "tab\there", "two\nlines", "cr\r\nlf", f"a{LINE_SEPARATOR}b", "ｚ",
     "dài " * 130,
 )
 NAME_WORDS = "son kem lụa đỏ hồng mịn 5ml 30g thơm nhẹ dừa".split()
@@ -26,22 +26,22 @@ PRICES = (None, -5, 0, 1, 2, 3, 175, 200, 99_999, 100_000, 300_000, 500_001, 1_0
 COUNTS = (None, -2, -3, 0, 0, 1, 5, 40, 99_999_998, 99_999_999, 4_000_000_000)
 DISCOUNTS = (None, -1.0, 0.0, 10.0, 10.01, 20.0, 33.33, 50.0, 50.01, float("nan"), float("inf"))
 AMOUNT_TEXTS = (
-    *(None, "", "0", "1", "7", "175", "200", "800", "3000", "-5", "+7", "99999999", f" 12{NO_BREAK_SPACE}", "007"),
-    *("1,234.9", "3.000", "3.000 ₫", "1.250.000", "45e3", "25E-1", ".5", "5.", "1,2k", "12d"),
-    *("nan", "-", "1-2", "9" * 22),
+    None, "", "0", "1", "7", "175", "200", "800", "3000", "-5", "+7", "99999999", f" 12{NO_BREAK_SPACE}", "007",
+    "1,234.9", "3.000", "3.000 ₫", "1.250.000", "45e3", "25E-1", ".5", "5.", "1,2k", "12d",
+    "nan", "-", "1-2", "9" * 22,
 )
 TIMES = (
-    *(None, "", "hôm qua", "2026-02-30", "2026-03-01T24:00", "2026-3-1", "2026-03-01T10", "2026-03-01Z", "2026-03-01"),
-    *("2026-03-01T10:00:00+07:00", "2026-03-01T03:00Z", "2026-02-28 23:30-03:30", " 2026-03-01\t03:00:00.5 "),
-    *("2026-03-08T02:30:00", "2026-03-02T00:10:00.000001-00:30", "2026-03-03T00:00+23:59", "1969-12-31T23:59:59.25"),
+    None, "", "hôm qua", "2026-02-30", "2026-03-01T24:00", "2026-3-1", "2026-03-01T10", "2026-03-01Z", "2026-03-01",
+    "2026-03-01T10:00:00+07:00", "2026-03-01T03:00Z", "2026-02-28 23:30-03:30", " 2026-03-01\t03:00:00.5 ",
+    "2026-03-08T02:30:00", "2026-03-02T00:10:00.000001-00:30", "2026-03-03T00:00+23:59", "1969-12-31T23:59:59.25",
 )
 SENT_AMOUNTS = (None, 0, 1, 175, 200, 800, -40, 2.5, 3.5, 3000.0, "3000.0", "3.000 ₫", "-5", "", "hỏi", True, [1], {})
 VARIANT_AMOUNTS = ("price", "compare_at_price", "inventory_quantity")
 IMAGES = (None, "", " ", "//img.example/a.jpg", " https://img.example/b.jpg ")
 URLS = (
-    *(None, "", "/cart.js", "12/34?x=1", "//eu.tracker.example/p", "https://ADS.example:8443/x", "//shop.example"),
-    *("https://me@tracker.example#f", "https://mytracker.example/1", "https://ads.example.shop.example/a b/7/"),
-    *("https://shop.example/?next=//ads.example", "https://shop.example/v2/main/products?page=2", "https://10/20/3a"),
+    None, "", "/cart.js", "12/34?x=1", "//eu.tracker.example/p", "https://ADS.example:8443/x", "//shop.example",
+    "https://me@tracker.example#f", "https://mytracker.example/1", "https://ads.example.shop.example/a b/7/",
+    "https://shop.example/?next=//ads.example", "https://shop.example/v2/main/products?page=2", "https://10/20/3a",
 )
 
 

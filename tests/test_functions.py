@@ -57,10 +57,10 @@ def test_an_excerpt_is_cut_by_code_points_after_tidying(evaluate):
 
 def test_exported_amounts(evaluate):
     expected = {
-        **{"1,234.9": 1234, "3.000": 3, "45e3": 45_000, "-5": -5, "-5.9": -5, "3.000 ₫": 3000, "1.250.000": 1_250_000},
-        **{"1,2k": 12, "12d": 12, "0." + "9" * 30: 0},
-        **{"0e999999999999": 0, "1e-999999999999": 0, "0." + "0" * 40 + "7e41": 7},
-        **{str(LARGEST): LARGEST, f"{LARGEST}.9": LARGEST, str(SMALLEST): SMALLEST, str(LARGEST + 1): None},
+        "1,234.9": 1234, "3.000": 3, "45e3": 45_000, "-5": -5, "-5.9": -5, "3.000 ₫": 3000, "1.250.000": 1_250_000,
+        "1,2k": 12, "12d": 12, "0." + "9" * 30: 0,
+        "0e999999999999": 0, "1e-999999999999": 0, "0." + "0" * 40 + "7e41": 7,
+        str(LARGEST): LARGEST, f"{LARGEST}.9": LARGEST, str(SMALLEST): SMALLEST, str(LARGEST + 1): None,
         **dict.fromkeys(["nan", "inf", "-", "1-2", "", ".", "١٢", "1e19", "1e" + "9" * 400, None]),
     }
     assert evaluate(numbers.parse_amount, expected) == expected
@@ -71,8 +71,8 @@ def test_exported_amounts(evaluate):
 
 def test_amounts_in_responses(evaluate):
     expected = {
-        **{"2.5": 2, "3.5": 4, "-2.5": -2, "3000.0": 3000, "1e3": 1000, str(LARGEST): LARGEST},
-        **{'"3.000 ₫"': 3000, '"3000.0"': 30_000, '"-5"': 5},
+        "2.5": 2, "3.5": 4, "-2.5": -2, "3000.0": 3000, "1e3": 1000, str(LARGEST): LARGEST,
+        '"3.000 ₫"': 3000, '"3000.0"': 30_000, '"-5"': 5,
         **dict.fromkeys(["true", "null", '""', '"hỏi"', "[1]", '{"a": 1}', "1e30", f'"{"9" * 22}"']),
     }
     assert evaluate(lambda value: documents.amount(F.parse_json(value)), expected) == expected

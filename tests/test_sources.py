@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.sources import delimited, jdbc, json_files, metastore, versions
-from shelfline.sources.parquet import read_table
+from shelfline.sources.parquet import read_table, write_parquet
 from shelfline.sources.stored_reports import REPORTS
 from shelfline.sources.versions import VersionedTables
 from tests import odd_tables
-from tests.building import csv_lines, data_files
+from tests.building import csv_lines, data_files, settings
 from tests.comparing import assert_same_rows, tuples_of
 
 AWKWARD = [*odd_tables.TEXTS, "\r", "\n", '""', '\\"', "\x00", "\\N", '" ,']
@@ -26,6 +26,13 @@ def test_delimited_text_changes_no_value(spark, make, out, delimiter, header):
     assert sorted(read_by_python) == sorted([one or "", other or ""] for one, other in tuples_of(rows))
 
 
+def test_a_dominant_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, out):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("xxhash64(id) as value", "if(id % 100 = 0, 2, 1) as key")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
+        write_parquet(rows, out, "key")
+    assert len(data_files(f"{out}/key=1")) > 3 and len(data_files(f"{out}/key=2")) == 1
+
+
 def test_a_spreadsheet_export_is_read_with_or_without_a_byte_order_mark(spark, tmp_path):
     text = 'name,price\r\n"Son ""Lụa"", đỏ",5\r\n"",\r\n'
     (tmp_path / "marked.csv").write_bytes(text.encode("utf-8-sig"))

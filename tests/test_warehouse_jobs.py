@@ -103,8 +103,8 @@ def test_a_backup_keeps_partitions_and_text_and_goes_on_after_failures(spark, st
     assert first["succeeded"] and not second["succeeded"] and "no dataset at" in second["failures"]["gone"]
     assert re.search(r"/backup_\d{8}_\d{6}_", second["folder"])
     assert tuples_of(report, "dataset", "status", "backup_rows") == [
-        *[("broken", "failed", None), ("gone", "failed", None)],
-        *[("products", "success", 3), ("text", "success", 3)],
+        ("broken", "failed", None), ("gone", "failed", None),
+        ("products", "success", 3), ("text", "success", 3),
     ]
     assert file_contents(out) == originals and file_contents(first["folder"]) == earlier
     copy = f"{second['folder']}/products"

@@ -52,7 +52,8 @@ def _by_shop(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
 
 def _matching_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     first, second = _by_shop(_signatures(sets, threshold), "words")
-    candidates = join_lookup(first, second, ["signature"], "inner")
+    # Spark's size estimate ignores that each set explodes into many signatures, so it must not broadcast them.
+    candidates = join_lookup(first, second.hint("merge"), ["signature"], "inner")
     compared = computed_once(candidates, shared=F.array_size(F.array_intersect("words_a", "words_b")))
     shared = F.col("shared")
     either = F.array_size("words_a") + F.array_size("words_b") - shared

@@ -89,10 +89,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write or replace a small JSON file."""
+    write_bytes(spark, path, json.dumps(content, ensure_ascii=False, indent=2).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write or replace a small file."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, ensure_ascii=False, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -22,16 +22,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets all the `rows` of a hot key.
 
     A lookup within the broadcast limit is left to Spark to broadcast. For a larger one, the keys of `rows` are
-    counted first. A hot key's rows are then salted into as many slices as its share calls for, and only its own
-    lookup rows are copied to them.
+    counted first, unless the caller has their `counts` (the keys and `count`) already. A hot key's rows are then
+    salted into as many slices as its share calls for, and only its own lookup rows are copied to them.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    if fits_broadcast(lookup) or (slices := _slices_per_key(rows, keys)) is None:
+    if fits_broadcast(lookup) or (slices := _slices_per_key(rows, keys, counts)) is None:
         return rows.join(lookup, list(keys), how)
 
     # The partition's number separates even identical rows and, unlike a random salt, survives a task's retry.
@@ -41,11 +43,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _slices_per_key(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None) -> Column | None:
     """The number of slices for a row's key, or None if no key needs more than one."""
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
     all_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-    counts = rows.groupBy(fingerprint.alias("key")).count()
+    key = fingerprint.alias("key")
+    counts = rows.groupBy(key).count() if counts is None else counts.select(key, "count")
     shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
     hot = dict(shares.where(F.col("share") > max(MIN_HOT_SHARE, 1 / all_slices)).collect())
     if not hot:

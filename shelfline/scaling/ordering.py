@@ -11,8 +11,8 @@ from shelfline.scaling.workspace import materialize
 
 Order = Sequence[Column | str]
 
-_BLOCK = "_block"
-_POSITION = "_position"
+BLOCK = "_block"
+POSITION = "_position"
 # `monotonically_increasing_id` counts a partition's rows from 0 in its lower 33 bits.
 _POSITIONS_PER_BLOCK = 1 << 33
 
@@ -38,14 +38,14 @@ def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
 
 
 def into_blocks(rows: DataFrame, order: Order = (), staging: str | None = None) -> DataFrame:
-    """Cut the rows into consecutive blocks of similar size, and fix each row's block and position.
+    """Cut the rows into consecutive blocks of similar size, and fix each row's `BLOCK` and rising `POSITION`.
 
     A block ends anywhere in the order, so a hot key simply spans many blocks. The result is stored because range
     bounds are sampled, and a second evaluation could cut elsewhere.
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = rows.withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
+    placed = rows.withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
     return materialize(placed, staging)
 
 
@@ -53,10 +53,10 @@ def number_rows(rows: DataFrame, name: str, order: Order = (), staging: str | No
     """Number all rows from 1 without gaps. Without an order, no row is shuffled."""
     blocks = into_blocks(rows, order, staging)
     # One count per Spark partition, as `zipWithIndex` collects them.
-    sizes = dict(blocks.groupBy(_BLOCK).count().collect())
+    sizes = dict(blocks.groupBy(BLOCK).count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
-    block_start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), _BLOCK)
-    return blocks.withColumn(name, block_start + F.col(_POSITION) % _POSITIONS_PER_BLOCK).drop(_BLOCK, _POSITION)
+    block_start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), BLOCK)
+    return blocks.withColumn(name, block_start + F.col(POSITION) % _POSITIONS_PER_BLOCK).drop(BLOCK, POSITION)
 
 
 def look_back(
@@ -68,8 +68,8 @@ def look_back(
     Windows run within a block, and what a key has gathered in earlier blocks is carried over.
     """
     previous = previous or {}
-    rows = blocks.withColumns({"_slice": F.struct(_BLOCK, *keys), **sums, **previous})
-    within = Window.partitionBy("_slice").orderBy(_POSITION)
+    rows = blocks.withColumns({"_slice": F.struct(BLOCK, *keys), **sums, **previous})
+    within = Window.partitionBy("_slice").orderBy(POSITION)
     earlier = within.rowsBetween(Window.unboundedPreceding, -1)
     opens_block = F.row_number().over(within) == 1
     carried = F.col("_carried")
@@ -81,13 +81,13 @@ def look_back(
 
 
 def _carries(rows: DataFrame, keys: Sequence[str], sums: Sequence[str], previous: Sequence[str]) -> DataFrame:
-    slices = rows.groupBy(_BLOCK, *keys).agg(
-        *(F.sum(name).alias(name) for name in sums), *(F.max_by(name, _POSITION).alias(name) for name in previous)
+    slices = rows.groupBy(BLOCK, *keys).agg(
+        *(F.sum(name).alias(name) for name in sums), *(F.max_by(name, POSITION).alias(name) for name in previous)
     )
-    across = Window.partitionBy(*keys).orderBy(_BLOCK)
+    across = Window.partitionBy(*keys).orderBy(BLOCK)
     carried = F.struct(
         *(F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in sums),
         *(F.lag(name).over(across).alias(name) for name in previous),
     )
     continued = F.when(F.row_number().over(across) > 1, carried)
-    return slices.select(F.struct(_BLOCK, *keys).alias("_slice"), continued.alias("_carried")).dropna(subset="_carried")
+    return slices.select(F.struct(BLOCK, *keys).alias("_slice"), continued.alias("_carried")).dropna(subset="_carried")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfline import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_CONCURRENT_ACTIONS = 8
 # Spark gives a task at least 4 MB of a file, so below the first size most cores would have nothing to read. Below
 # the second, a task is not worth starting.
@@ -70,6 +71,20 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go when it ends rather than at some later garbage collection.
+
+    This suits a chain of steps that each `materialize` their result, since no later step can need those files.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def materialize(rows: DataFrame, staging: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage, by writing them under `staging` or the shared folder.
 

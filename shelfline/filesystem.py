@@ -15,6 +15,23 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system named, as Spark spells it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The same as a URI, with special characters escaped."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `modificationTime` and `length` of every file at or below a path that is neither hidden nor empty."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     system, location = locate(spark, path)
@@ -59,10 +76,9 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 
 def protect_input(rows: DataFrame, target: str) -> None:
     """Refuse to replace a folder that the rows are read from, which Spark would empty before reading it."""
-    system, location = locate(rows.sparkSession, target)
-    if not system.exists(location):
+    if not exists(rows.sparkSession, target):
         return
-    folder = _host_and_path(system.makeQualified(location).toUri().toString())
+    folder = _host_and_path(qualified(rows.sparkSession, target))
     if any(_host_and_path(file).startswith(folder) for file in rows.inputFiles()):
         raise ValueError(f"{target} is an input of this job, so it cannot also be its output")
 

@@ -10,7 +10,7 @@ from shelfline.functions.text import fold, null_to_empty, words
 from shelfline.operators.categories import UNPLACED_CATEGORY
 
 HOLD_OUT_EVERY = 5
-# Terms are hashed to this many features, which bounds the model at that many weights per category.
+# By default terms are hashed to this many features, which bounds the model at that many weights per category.
 FEATURES = 1 << 14
 
 
@@ -34,11 +34,11 @@ def with_terms(products: DataFrame) -> DataFrame:
     return with_words.withColumn("terms", F.concat("terms", F.array_compact(pairs)))
 
 
-def train(labelled: DataFrame) -> PipelineModel:
+def train(labelled: DataFrame, features: int = FEATURES) -> PipelineModel:
     """Fit naive Bayes, which takes one aggregation over the rows, to `terms` and `category_name`."""
     labels = StringIndexer(inputCol="category_name", outputCol="label").fit(labelled)
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
         NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     ]

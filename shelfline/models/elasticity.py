@@ -8,7 +8,7 @@ once, and the three-by-three system is then solved within each result row.
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.models.samples import believable_products
@@ -35,7 +35,7 @@ def fit_price_elasticity(flat: DataFrame, min_products: int = 30) -> DataFrame:
         .agg(
             F.count("*").alias("num_products"),
             *(F.avg(name).alias(f"mean_{name}") for name in variables),
-            *(F.stddev_pop(name).alias(f"spread_{name}") for name in variables),
+            *(_spread(name).alias(f"spread_{name}") for name in variables),
             *(F.covar_pop(one, other).alias(_pair(one, other)) for one, other in combinations(variables, 2)),
         )
         .where(F.col("num_products") >= min_products)
@@ -51,6 +51,11 @@ def fit_price_elasticity(flat: DataFrame, min_products: int = 30) -> DataFrame:
     )
 
 
+def _spread(name: str) -> Column:
+    """Merging partial variances leaves rounding noise, so only the extremes can tell that a variable is constant."""
+    return F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
+
+
 def _pair(one: str, other: str) -> str:
     return "_with_".join(sorted((one, other)))
 

@@ -17,9 +17,9 @@ from shelfline.scaling.workspace import materialize, run_together, staging_folde
 
 Point = Sequence[float]
 
-# The edge of a grid cell, in standard deviations.
+# The edge of a grid cell at first, in standard deviations. A finer grid cuts the widest cell's points this finely.
 _CELL_SIZE = 0.25
-# With fewer occupied cells per segment than this, the grid is too coarse and the distinct points are used.
+# The grid is made finer until it has this many occupied cells per segment, or each cell holds one distinct point.
 _MIN_CELLS_PER_SEGMENT = 5
 # Refining ends once no more than this share of the points lies nearer to another segment's mean.
 _MAX_MISPLACED_SHARE = 0.01
@@ -69,21 +69,31 @@ def _values() -> list[Column]:
     return [F.log("price"), F.col("discount_percent"), F.log1p("sold_count")]
 
 
-def _best_centres(products: DataFrame, scaling: Segmentation, count: int, restarts: int) -> list[Point]:
-    spark, point = products.sparkSession, scaling.point()
-    summary = [array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")]
+def _weighted_grid(products: DataFrame, scaling: Segmentation, min_cells: int, staging: str) -> DataFrame:
+    """The mean `features` and the `weight` of each occupied cell. One refinement cuts a cell into 125 at most."""
+    point, edge = scaling.point(), _CELL_SIZE
+    summary = (
+        array_to_vector(F.array(*map(F.avg, point))).alias("features"),
+        F.count("*").alias("weight"),
+        F.greatest(*(F.max(coordinate) - F.min(coordinate) for coordinate in point)).alias("width"),
+    )
+    while True:
+        grid = products.groupBy(*(F.rint(coordinate / edge) for coordinate in point))
+        cells = materialize(grid.agg(*summary).select("features", "weight", "width"), staging)
+        occupied, widest = cells.agg(F.count("*"), F.max("width")).first()
+        if occupied >= min_cells or not widest:
+            return cells
+        edge = widest * _CELL_SIZE
 
+
+def _best_centres(products: DataFrame, scaling: Segmentation, count: int, restarts: int) -> list[Point]:
     def attempt(seed: int) -> tuple[float, list[Point]]:
         model = KMeans(k=count, seed=seed, weightCol="weight", initSteps=count, maxIter=100, tol=0.01).fit(cells)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
+    spark = products.sparkSession
     with staging_folder(spark) as staging:
-        grid = products.groupBy(*(F.floor(coordinate / _CELL_SIZE) for coordinate in point))
-        cells = materialize(grid.agg(*summary).select("features", "weight"), staging)
-        if cells.count() < count * _MIN_CELLS_PER_SEGMENT:
-            cells = materialize(products.groupBy(*point).agg(*summary).select("features", "weight"), staging)
-            if len(few := cells.take(count + 1)) <= count:
-                return sorted(cell.features.tolist() for cell in few)
+        cells = _weighted_grid(products, scaling, count * _MIN_CELLS_PER_SEGMENT, staging)
         attempts = run_together(spark, {f"seed {seed}": partial(attempt, seed) for seed in range(restarts)})
     _, centres = min(attempts.values())
     return sorted(centres)

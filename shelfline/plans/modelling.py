@@ -16,7 +16,9 @@ from shelfline.sources.inputs import Input, load_flat
 from shelfline.sources.parquet import write_parquet
 
 
-def predict_category(spark: SparkSession, flat: Input, output: str) -> JobResult:
+def predict_category(
+    spark: SparkSession, flat: Input, output: str, features: int = category_model.FEATURES
+) -> JobResult:
     """Learn categories from names, suggest one for each unlabelled product, and report the held-out accuracy."""
     is_training = F.col("role") == "training"
     with staging_folder(spark) as staging:
@@ -25,7 +27,7 @@ def predict_category(spark: SparkSession, flat: Input, output: str) -> JobResult
         if training.isEmpty():
             predicted = others.withColumn("predicted_category", F.lit(None).cast("string"))
         else:
-            category_model.train(training).write().overwrite().save(f"{output}/model")
+            category_model.train(training, features).write().overwrite().save(f"{output}/model")
             predicted = category_model.predict(PipelineModel.load(f"{output}/model"), others)
         predictions = write_parquet(predicted.drop("name", "terms"), f"{output}/predictions")
     is_right = (F.col("predicted_category") == F.col("category_name")).cast("int")

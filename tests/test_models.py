@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from shelfline.models.elasticity import fit_price_elasticity
 from shelfline.plans import modelling
@@ -57,6 +58,28 @@ def test_elasticity_is_null_only_where_the_inputs_are_dependent(make):
     assert fits["perfect"] == pytest.approx((0, 2, 0, 0, 0), abs=1e-7)
 
 
+def test_a_constant_input_is_seen_through_the_rounding_of_partial_sums(at_scale, make):
+    draw = random.Random(7)
+    rows = [
+        {"category_name": str(category), "price": draw.randint(2, 10**6), "discount_percent": draw.random() * 50}
+        | {"sold_count": draw.randint(0, 999), "num_images": draw.randint(0, 9)}
+        | ({"price": 99_000 + category} if category % 2 else {"discount_percent": category / 7})
+        for category in range(200)
+        for _ in range(draw.randint(40, 400))
+    ]
+    fits = fit_price_elasticity(make(FLAT, *(row | {"id": n} for n, row in enumerate(rows))))
+    assert tuples_of(fits.drop("category_name", "num_products")) == [(None,) * 5] * 200
+
+
+def test_tight_clusters_are_segmented_from_a_small_grid(spark, make, out, monkeypatch):
+    sizes, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda model, cells: sizes.append(cells.count()) or fit(model, cells))
+    rows = [{"id": n, "price": 10 ** (7 + n % 4) + n, "discount_percent": 0.0, "sold_count": 1} for n in range(4000)]
+    products, _ = modelling.segment_products(spark, make(FLAT, *rows), out)
+    assert len({(product_id % 4, segment) for product_id, segment in tuples_of(products, "id", "segment")}) == 4
+    assert max(sizes) < 200
+
+
 def test_categories_are_predicted_far_better_than_by_guessing(spark, sample_dir):
     rows = distinct_by(table_rows(sample_dir, "flat_products"), "id")
     training = [row["category_name"] for row in rows if row["id"] % 5 and row["category_name"] not in UNLABELLED]

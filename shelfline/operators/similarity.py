@@ -18,6 +18,8 @@ from shelfline.shops import COMPARED_SHOPS
 
 # Up to this many words a name is looked up by pairs of words. Beyond, it would have too many pairs.
 MAX_WORDS_FOR_PAIRS = 40
+# The listings of one word set meet their matches in blocks of about this many.
+_LISTINGS_PER_BLOCK = 16
 
 
 def similar_listings(
@@ -32,13 +34,35 @@ def similar_listings(
         (F.col("source_name") == shops[0]).alias("in_first"),
         F.sort_array(F.array_distinct(words(fold("name")))).alias("words"),
     )
-    listings = materialize(named.where(F.array_size("words") > 0).distinct())
-    first, second = _by_shop(listings, "id", "price", "words")
     with staging_folder(flat.sparkSession) as staging:
-        sets = materialize(_rarest_first(listings.select("in_first", "words").distinct(), staging), staging)
-        matches = materialize(_matching_sets(sets, threshold))
-    pairs = join_lookup(second, join_lookup(first, matches, ["words_a"], "inner"), ["words_b"], "inner")
-    return pairs.select("id_a", "id_b", "similarity", F.try_subtract("price_a", "price_b").alias("price_gap"))
+        listings = materialize(named.where(F.array_size("words") > 0).distinct(), staging)
+        counts = materialize(listings.groupBy("in_first", "words").count(), staging)
+        sets = materialize(_rarest_first(counts.drop("count"), staging), staging)
+        matches = materialize(_matching_sets(sets, threshold), staging)
+        meetings = materialize(_meetings(matches, listings, counts, staging))
+    dealt = meetings.repartition("words_a", "words_b", "block_a", "block_b")
+    pairs = dealt.withColumn("a", F.explode("listings_a")).withColumn("b", F.explode("listings_b"))
+    ids = F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")
+    return pairs.select(*ids, "similarity", F.try_subtract("a.price", "b.price").alias("price_gap"))
+
+
+def _meetings(matches: DataFrame, listings: DataFrame, counts: DataFrame, staging: str) -> DataFrame:
+    """Every block of a word set's listings with every block of each matching set's.
+
+    A meeting makes few pairs, so those of one name can be shared out among the tasks, whichever shop repeats it.
+    """
+    sizes = counts.select("in_first", "words", _ceiling(F.col("count"), _LISTINGS_PER_BLOCK).alias("blocks"))
+    placed = join_lookup(listings, sizes, ["in_first", "words"], "inner", counts)
+    grouped = placed.groupBy("in_first", "words", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
+    blocks = materialize(grouped.agg(F.collect_list(F.struct("id", "price")).alias("listings")), staging)
+
+    sides = zip("ab", _by_shop(sizes, "words"), _by_shop(blocks, "words", "block", "listings"))
+    for side, own_sizes, own_blocks in sides:
+        own_words, own_block = f"words_{side}", f"block_{side}"
+        sized = join_lookup(matches, own_sizes, [own_words], "inner")
+        numbered = sized.withColumn(own_block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+        matches = join_lookup(numbered, own_blocks, [own_words, own_block], "inner")
+    return matches
 
 
 def _by_shop(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:

@@ -1,24 +1,33 @@
-"""Copying the warehouse's datasets to a time-stamped backup."""
+"""Copying the warehouse's datasets to a time-stamped backup.
+
+Tasks copy the files byte for byte and under their own names. So a dataset may be anything: a partitioned table, one
+whose files differ in their columns, a folder of reports, or a versioned warehouse with its history.
+"""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline import filesystem
-from shelfline.plans.results import JobResult, ReconciliationError, count_rows, finish, reconcile
+from shelfline.plans.results import JobResult, ReconciliationError, finish, reconcile
+from shelfline.scaling.executors import reach, ship_library
 from shelfline.scaling.workspace import run_together
-from shelfline.schemas import LONG, TEXT, struct, types_of
+from shelfline.schemas import LONG, TEXT, struct
+from shelfline.sources.versions import VersionedTables, is_versioned
 
 _REPORT = struct(dataset=TEXT, status=TEXT, source_rows=LONG, backup_rows=LONG, backup_path=TEXT, cause=TEXT)
-# With both settings at this size, Spark neither splits a file nor puts two files in one task.
-_WHOLE_FILE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-_LARGER_THAN_ANY_FILE = "1t"
+_COUNTS = struct(source_rows=LONG, backup_rows=LONG)
+_BLOCK_BYTES = 8 * 1024 * 1024
 
 
 class Copy(NamedTuple):
@@ -33,10 +42,12 @@ class Copy(NamedTuple):
 
 
 def backup_warehouse(spark: SparkSession, datasets: Mapping[str, str], backup_root: str) -> JobResult:
-    """Copy named Parquet or text datasets to a new folder, keeping their partitions. One failure stops no other.
+    """Copy named datasets with all their subfolders to a new folder. One failure stops no other.
 
-    The rows of a text dataset are its lines.
+    A copy succeeds only if it has every data file of its source at full size, and as many rows. The rows of a file
+    that isn't Parquet are its lines.
     """
+    ship_library(spark)
     folder = f"{backup_root}/backup_{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
     attempts = {name: partial(_attempt, spark, name, path, f"{folder}/{name}") for name, path in datasets.items()}
     copies = run_together(spark, attempts).values()
@@ -48,35 +59,57 @@ def backup_warehouse(spark: SparkSession, datasets: Mapping[str, str], backup_ro
 
 def _attempt(spark: SparkSession, name: str, source: str, target: str) -> Copy:
     try:
-        counts = _copy(spark, source, target)
-        reconcile(**counts)
-    except (OSError, Py4JJavaError, PySparkException, ReconciliationError) as error:
-        return Copy(name, "failed", cause=" ".join(str(error).splitlines()[:2]))
-    return Copy(name, "success", backup_path=target, **counts)
-
-
-def _copy(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    data_file = filesystem.any_data_file(spark, source)
-    if data_file is None:
-        filesystem.make_folder(spark, target)
-        return {"source_rows": 0, "backup_rows": 0}
-
-    if filesystem.holds_parquet(spark, source):
-        session, form, columns = spark, "parquet", spark.read.parquet(source + data_file).schema
-    else:
-        session, form, columns = _whole_file_session(spark), "text", struct(value=TEXT)
-    # Partition values are carried as text, so that the copy's folders get exactly the original names.
-    partitions = [step.partition("=")[0] for step in data_file.split("/")[:-1] if "=" in step]
-    schema = struct(**types_of(columns), **dict.fromkeys(partitions, TEXT))
-
-    original = session.read.load(source, form, schema, lineSep="\n")
-    original.write.save(target, form, partitionBy=partitions, lineSep="\n")
-    return count_rows({"source_rows": original, "backup_rows": session.read.load(target, form, schema, lineSep="\n")})
-
-
-def _whole_file_session(spark: SparkSession) -> SparkSession:
-    """Text is copied file by file, so that headers and records that span lines stay as they are."""
-    session = spark.newSession()
-    for setting in _WHOLE_FILE_SETTINGS:
-        session.conf.set(setting, _LARGER_THAN_ANY_FILE)
-    return session
+        parts = [_copy(spark, source, target)]
+        if is_versioned(spark, target):
+            VersionedTables(spark, target, {}).take_in_adopted(lambda *paths: parts.append(_copy(spark, *paths)))
+    except (OSError, ValueError, Py4JJavaError, PySparkException, ReconciliationError) as error:
+        lines = [line.strip() for line in str(error).splitlines() if line.strip() and not line.startswith("\t")]
+        return Copy(name, "failed", cause=" ".join(dict.fromkeys(lines[:1] + lines[-1:])))
+    return Copy(name, "success", *map(sum, zip(*parts)), backup_path=target)
+
+
+def _copy(spark: SparkSession, source: str, target: str) -> Row:
+    """Copy a folder's files, or a single file, into `target`. Returns the rows of the originals and of the copies."""
+    is_file = filesystem.any_data_file(spark, source) == ""
+    base = filesystem.full_path(spark, source).rpartition("/")[0] if is_file else source
+    filesystem.make_folder(spark, target)
+    copy = partial(_copy_files, source=filesystem.qualified(spark, base), target=filesystem.qualified(spark, target))
+    per_file = _files_below(spark, source, base).mapInArrow(copy, _COUNTS)
+    counts = per_file.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS.names)).first()
+    reconcile(**counts.asDict())
+    if missed := _files_below(spark, source, base).subtract(_files_below(spark, target, target)).first():
+        raise ReconciliationError(f"{base}{missed.name} has no whole copy")
+    return counts
+
+
+def _files_below(spark: SparkSession, path: str, base: str) -> DataFrame:
+    name = F.substr("path", F.lit(len(filesystem.full_path(spark, base)) + 1))
+    return filesystem.data_files(spark, path).select(name.alias("name"), "length")
+
+
+def _copy_files(batches: Iterable[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
+    (source_system, source_folder), (target_system, target_folder) = reach(source), reach(target)
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        original, copy = source_folder + name, target_folder + name
+        parent = copy.rpartition("/")[0]
+        # A hidden draft is renamed once it is whole, so a lost or repeated task leaves no torn copy.
+        draft = f"{parent}/_{uuid.uuid4().hex}"
+        target_system.create_dir(parent)
+        with target_system.open_output_stream(draft, compression=None) as sink:
+            sink.writelines(_blocks(source_system, original))
+        target_system.move(draft, copy)
+        yield pa.record_batch([[_rows(source_system, original)], [_rows(target_system, copy)]], _COUNTS.names)
+
+
+def _blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:
+    with system.open_input_stream(path, compression=None) as stream:
+        yield from iter(partial(stream.read, _BLOCK_BYTES), b"")
+
+
+def _rows(system: fs.FileSystem, path: str) -> int:
+    if path.endswith(".parquet"):
+        return pq.read_metadata(path, filesystem=system).num_rows
+    lines, block = 0, b"\n"
+    for block in _blocks(system, path):
+        lines += block.count(b"\n")
+    return lines + (not block.endswith(b"\n"))

@@ -13,7 +13,7 @@ def qualified(database: str, table: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists. Without a location, it goes to the session's warehouse folder."""
-    place = f"LOCATION {_literal(location)}" if location else ""
+    place = f"LOCATION {literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {place}")
 
 
@@ -32,7 +32,7 @@ def declare_external_table(
         raise ValueError(f"{name} is not an external table, so dropping it could delete its files")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_literal(path)}")
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {literal(path)}")
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
@@ -53,5 +53,6 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """The text as an SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -26,21 +26,22 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in schemas.STAR}
 
 
-def replacing_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+def replacing_writer(rows: DataFrame, *partition_by: str, rebalance: bool = True) -> DataFrameWriter:
     """A writer that replaces its target.
 
     Before a partitioned write the rows are rebalanced: Spark gathers a small partition into one file and splits a
-    dominant one over many tasks.
+    dominant one over many tasks. Rows that were read from such partitions can do without.
     """
-    if partition_by:
-        return rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    return rows.write.mode("overwrite")
+    if not partition_by:
+        return rows.write.mode("overwrite")
+    dealt = rows.hint("rebalance", *partition_by) if rebalance else rows
+    return dealt.write.mode("overwrite").partitionBy(*partition_by)
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str, rebalance: bool = True) -> DataFrame:
     """Replace a whole dataset, and return it as read back."""
     filesystem.protect_input(rows, path)
-    replacing_writer(rows, *partition_by).option("partitionOverwriteMode", "static").parquet(path)
+    replacing_writer(rows, *partition_by, rebalance=rebalance).option("partitionOverwriteMode", "static").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfline import filesystem
+from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import estimated_bytes, run_together, unique_name
-from shelfline.sources.parquet import write_parquet
+from shelfline.sources.layouts import Plain
 
 MAX_PARTS = 16
+# Starts the folders that lie under the root, so that the whole root can be copied elsewhere.
+_OWN = "./"
+
+
+def is_versioned(spark: SparkSession, root: str) -> bool:
+    """Whether a path holds `VersionedTables`."""
+    return bool(filesystem.list_names(spark, f"{root}/versions"))
 
 
 class VersionedTables:
@@ -20,19 +28,30 @@ class VersionedTables:
     deleted, so a reader of an older version is not disturbed. There may be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, StructType],
+        layouts: Mapping[str, Plain] | None = None,
+    ) -> None:
         self._spark = spark
         self._root = root
         self._schemas = schemas
+        self._layouts = dict.fromkeys(schemas, Plain()) | dict(layouts or {})
         self.version = 0
         self._folders: dict[str, list[str]] = {table: [] for table in schemas}
         if manifests := filesystem.list_names(spark, f"{root}/versions"):
             self.version = int(manifests[-1].removesuffix(".json"))
-            self._folders = filesystem.read_json(spark, f"{root}/versions/{manifests[-1]}")
+            self._folders |= filesystem.read_json(spark, f"{root}/versions/{manifests[-1]}")
+
+    def read(self, *tables: str) -> dict[str, DataFrame]:
+        """The given tables, or all, as of this version. Before their first commit they are empty."""
+        return {table: self._read(table, self._folders[table]) for table in tables or self._schemas}
 
-    def read(self) -> dict[str, DataFrame]:
-        """Every table as of this version. Before the first commit they are empty."""
-        return {table: self._read(table, folders) for table, folders in self._folders.items()}
+    def read_apart(self, table: str) -> list[DataFrame]:
+        """A table in the pieces that its layout reads on their own. A union would hide their buckets from Spark."""
+        return self._read_apart(table, self._folders[table])
 
     def parts(self, table: str) -> int:
         """The number of separately written folders that make up a table."""
@@ -40,7 +59,16 @@ class VersionedTables:
 
     def adopt(self, paths: Mapping[str, str]) -> None:
         """Make existing Parquet datasets the next version, without copying them. They must then stay as they are."""
-        self._publish({table: [path] for table, path in paths.items()})
+        self._publish({table: [filesystem.full_path(self._spark, path)] for table, path in paths.items()})
+
+    def take_in_adopted(self, copy: Callable[[str, str], object]) -> None:
+        """Have the adopted datasets still in use copied under the root, and switch to the copies."""
+        adopted = {folder for folders in self._folders.values() for folder in folders if not folder.startswith(_OWN)}
+        copies = {folder: f"{_OWN}data/{unique_name('adopted')}" for folder in adopted}
+        for folder, own in copies.items():
+            copy(folder, self._resolve(own))
+        if copies:
+            self._publish({table: [copies.get(each, each) for each in own] for table, own in self._folders.items()})
 
     def commit(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
@@ -64,15 +92,22 @@ class VersionedTables:
         first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), MAX_PARTS - 1)
         self._write({table: merge(self._read(table, folders[first:]))}, kept={table: folders[:first]})
 
+    def _resolve(self, folder: str) -> str:
+        return f"{self._root}/{folder.removeprefix(_OWN)}" if folder.startswith(_OWN) else folder
+
     def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
-        """The first folder is read apart from the rest, because an adopted one may be partitioned."""
-        schema = self._schemas[table]
-        rows = self._spark.read.schema(schema).parquet(*folders[:1]).select(*schema.names)
-        return rows.union(self._spark.read.schema(schema).parquet(*folders[1:])) if folders[1:] else rows
+        return union_all(self._read_apart(table, folders))
+
+    def _read_apart(self, table: str, folders: Sequence[str]) -> list[DataFrame]:
+        layout = self._layouts[table] if folders else Plain()
+        return layout.read(self._spark, [self._resolve(folder) for folder in folders], self._schemas[table])
 
     def _write(self, changes: Mapping[str, DataFrame], kept: Mapping[str, list[str]]) -> dict[str, DataFrame]:
-        folder = f"{self._root}/data/{unique_name(f'v{self.version + 1}')}"
-        writes = {table: partial(write_parquet, rows, f"{folder}/{table}") for table, rows in changes.items()}
+        folder = f"{_OWN}data/{unique_name(f'v{self.version + 1}')}"
+        writes = {
+            table: partial(self._layouts[table].write, rows, self._resolve(f"{folder}/{table}"))
+            for table, rows in changes.items()
+        }
         written = run_together(self._spark, writes)
         self._publish({table: [*kept.get(table, []), f"{folder}/{table}"] for table in changes})
         return written

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,8 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON allows a key to repeat, and shops do repeat them. The operators that parse JSON turn this on themselves.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    _REPEATED_JSON_KEYS: "true",
     # One job has more stages than the default cache holds, so every streaming batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operator makes wide plans several times slower to build.
@@ -26,3 +27,8 @@ def build_session(
     """Get or create a session; `settings` override the recommended ones. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """JSON allows a key to repeat, and shops do repeat them. A job that parses JSON starts by turning this on."""
+    spark.conf.set(_REPEATED_JSON_KEYS, "true")

@@ -1,10 +1,11 @@
 """Comma- and tab-separated text.
 
-Files are written as RFC 4180 has it: a field with a delimiter, quote or line break is quoted, quotes are doubled and
-a backslash is an ordinary character. Null is an empty field and empty text is "", so every value survives.
+A field with a delimiter, quote or line break is quoted. Inside it, quotes are doubled as RFC 4180 has it, except in the
+flat table's files, where a backslash precedes each quote and backslash as in Spark's own default. Null is an empty
+field and empty text is "", so every value survives.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -17,27 +18,47 @@ MAX_ROWS_PER_FILE = 1_000_000
 _UNUSED_NULL_SPELLING = chr(0xFFFF) + "null"
 
 
+QUOTE, BACKSLASH = '"', "\\"
+# What may stand between a field's quotes, by its escape character.
+_QUOTED_TEXT = {QUOTE: '(?:[^"]++|"")*+', BACKSLASH: r'(?:[^"\\]++|\\.?)*+'}
+
+
 def write_delimited(
-    rows: DataFrame, path: str, delimiter: str = ",", header: bool = True, partition_by: tuple[str, ...] = ()
+    rows: DataFrame,
+    path: str,
+    delimiter: str = ",",
+    header: bool = True,
+    partition_by: tuple[str, ...] = (),
+    escape: str = QUOTE,
 ) -> None:
     """Replace a folder of delimited text files."""
     filesystem.protect_input(rows, path)
-    writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(
-        path,
-        mode="overwrite",
-        sep=delimiter,
-        header=header,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-
-
-def read_delimited(spark: SparkSession, path: str, schema: StructType, delimiter: str, header: bool) -> DataFrame:
+    options = {"maxRecordsPerFile": MAX_ROWS_PER_FILE, "partitionOverwriteMode": "static", "lineSep": "\n"}
+    if header:
+        options |= {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.write.save(path, "csv", "overwrite", partition_by, sep=delimiter, escape=escape, **options)
+        return
+    # Spark's CSV writer leaves a leading U+FEFF unquoted, and at the start of a file readers take it for a byte order mark.
+    fields = (_field(rows, name, delimiter, escape) for name in rows.columns if name not in partition_by)
+    lines = rows.select(F.array_join(F.array(*fields), delimiter, "").alias("line"), *partition_by)
+    lines.write.save(path, "text", "overwrite", partition_by, **options)
+
+
+def _field(rows: DataFrame, name: str, delimiter: str, escape: str) -> Column:
+    text = escaped = F.col(name).cast("string")
+    if rows.schema[name].dataType != schemas.TEXT:
+        return text
+    for character in dict.fromkeys((escape, QUOTE)):
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape + character))
+    awkward = (text == "") | text.contains(delimiter) | text.rlike('["\r\n\N{BYTE ORDER MARK}]')
+    return F.when(awkward, F.concat(F.lit(QUOTE), escaped, F.lit(QUOTE))).otherwise(text)
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, delimiter: str, header: bool, escape: str = QUOTE
+) -> DataFrame:
     """Read back by position what `write_delimited` wrote, keeping null and empty text apart."""
-    reader = spark.read.options(escape='"', multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_SPELLING)
+    reader = spark.read.options(escape=escape, multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_SPELLING)
     return reader.csv(path, schema, sep=delimiter, header=header).select(*schema.names)
 
 
@@ -67,27 +88,63 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_flat_tsv(flat: DataFrame, path: str, layout: int = 17) -> None:
     """Publish the flat table as headerless tab-separated text, with no value changed."""
-    write_delimited(flat.select(*schemas.FLAT_LAYOUTS[layout]), path, "\t", header=False)
+    write_delimited(flat.select(*schemas.FLAT_LAYOUTS[layout]), path, "\t", header=False, escape=BACKSLASH)
 
 
 def read_flat_tsv(
-    spark: SparkSession, path: str, layout: int = 17, quoted: bool = True, money: DataType = schemas.LONG
+    spark: SparkSession,
+    path: str,
+    layout: int = 17,
+    quoted: bool = True,
+    money: DataType = schemas.LONG,
+    escape: str = BACKSLASH,
 ) -> DataFrame:
-    """The flat table from headerless tab-separated text. Bad numbers and missing fields are null; no line is lost.
+    """The flat table from headerless tab-separated text. Bad numbers and missing fields are null; no record is lost.
 
-    Money may be written as 1500 or 1500.0. Pass `quoted=False` for files from tools that never quote: a quote is
-    then an ordinary character, and an empty field is null.
+    Money may be written as 1500 or 1500.0. A quote that never closes, or that stands where none may, is an error that
+    names its file and line. Pass `escape='"'` for files with doubled quotes, and `quoted=False` for files from tools
+    that never quote: a quote is then an ordinary character, and an empty field is null.
     """
     columns = schemas.FLAT_LAYOUTS[layout]
     if quoted:
-        fields = read_delimited(spark, path, schemas.struct(**dict.fromkeys(columns, schemas.TEXT)), "\t", header=False)
+        _require_sound_quotes(spark, path, escape)
+        fields = read_delimited(spark, path, schemas.struct(**dict.fromkeys(columns, schemas.TEXT)), "\t", False, escape)
     else:
         lines = spark.read.text(path).select(F.split("value", "\t").alias("fields"))
         fields = lines.selectExpr(*(f"nullif(get(fields, {n}), '') as {name}" for n, name in enumerate(columns)))
 
     def typed(name: str) -> str:
+        if name in schemas.MONEY and money == schemas.DOUBLE:
+            return f"try_cast({name} as double) as {name}"
         if name in schemas.MONEY:
             return f"try_cast(try_cast({name} as decimal(38, 10)) as {money.simpleString()}) as {name}"
         return f"try_cast({name} as {schemas.FLAT[name].dataType.simpleString()}) as {name}"
 
     return fields.selectExpr(*map(typed, columns))
+
+
+def _require_sound_quotes(spark: SparkSession, path: str, escape: str) -> None:
+    """Spark's reader would let a stray quote swallow the lines after it, so every line with a quote is checked first.
+
+    A line starts inside a field if the file has an odd number of unescaped quotes before it.
+    """
+    if escape not in _QUOTED_TEXT:
+        raise ValueError(f"the escape character must be one of {list(_QUOTED_TEXT)}")
+    opened = QUOTE + _QUOTED_TEXT[escape]
+    field = f'(?:{opened}"|[^"\t]*+)'
+    record = rf"(?s)\A(?:{field}\t)*+(?:{field}|{opened})\z"
+    unescaped = F.regexp_replace("value", r"(?s)\\.", "") if escape == BACKSLASH else F.col("value")
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value").contains(QUOTE)).select(
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.substring("value", 1, 40).alias("start"),
+        F.regexp_count(unescaped, F.lit(QUOTE)).alias("quotes"),
+        F.col("value").rlike(record).alias("can_begin"),
+        F.concat(F.lit(QUOTE), "value").rlike(record).alias("can_continue"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("place")
+    so_far = F.sum("quotes").over(in_file)
+    fits = F.when((so_far - F.col("quotes")) % 2 == 0, F.col("can_begin")).otherwise(F.col("can_continue"))
+    left_open = F.isnull(F.lead("place").over(in_file)) & (so_far % 2 == 1)
+    if fault := lines.withColumn("faulty", ~fits | left_open).where("faulty").first():
+        raise ValueError(f"{fault.file_path} has an unbalanced quote at or before the line that starts {fault.start!r}")

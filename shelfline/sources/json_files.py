@@ -1,9 +1,9 @@
 """Product records as JSON lines and as JSON arrays, and browser captures as JSON envelopes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -15,6 +15,7 @@ from shelfline.operators.responses import with_content
 from shelfline.scaling.joins import join_lookup
 from shelfline.scaling.ordering import into_blocks, look_back
 from shelfline.scaling.workspace import materialize
+from shelfline.session import accept_repeated_json_keys
 
 # A JSON array is written and read as one value, so a longer export is continued in further files.
 MAX_ARRAY_BYTES = 32 * 1024 * 1024
@@ -48,15 +49,21 @@ def write_json_lines(
     writer.json(path, mode=mode, ignoreNullFields=False)
 
 
-def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructType = schemas.SIGHTING) -> DataFrame:
+def read_json_lines(
+    spark: SparkSession, paths: Sequence[str], schema: StructType = schemas.SIGHTING, place: str | None = None
+) -> DataFrame:
     """The records of several logs. Blank lines, lines torn by a crash and missing logs give no rows.
 
     Every line that is a whole JSON object is kept: a field of an unexpected type is null rather than a lost record.
+    `place` names a further column that orders the records by file name and position in the file.
     """
+    accept_repeated_json_keys(spark)
     present = [path for path in paths if filesystem.exists(spark, path)]
-    lines = spark.read.text(present, recursiveFileLookup=True).toDF("body")
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    places = {place: position} if place else {}
+    lines = spark.read.text(present, recursiveFileLookup=True).withColumns(places).withColumnRenamed("value", "body")
     records = with_content(lines, "$", _with_stars_as_text(schema).simpleString()).dropna()
-    return _parse_stars(records.select("content.*"))
+    return _parse_stars(records.select("content.*", *places))
 
 
 def write_json_arrays(sightings: DataFrame, folder: str, max_bytes: int = MAX_ARRAY_BYTES) -> None:
@@ -87,25 +94,29 @@ def list_exports(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def read_latest_export(spark: SparkSession, folder: str, site: str) -> DataFrame:
-    """The records of the site's last export by name, with that name as `dataset`. No other export is opened."""
+    """The records of the site's last export by name, with that name as `dataset`. No other export is opened.
+
+    A file that is cut off is an error, since the records that it lacks cannot be counted.
+    """
     exports = list_exports(spark, folder)
     latest = max((name for name in exports if name.startswith(f"{site}_")), default=None)
     paths = [exports[latest]] if latest else []
+    _require_whole(spark, paths, F.json_array_length)
     records = spark.read.json(paths, _with_stars_as_text(schemas.SIGHTING), multiLine=True)
     return _parse_stars(records).withColumn("dataset", F.lit(latest).cast("string"))
 
 
 def write_capture_exports(log: DataFrame, folder: str, max_bytes: int = MAX_ARRAY_BYTES) -> None:
-    """Write each export of a capture log to a new folder, as a file with one envelope around its exchanges.
+    """Write each export of a capture log to a new folder, as envelopes with about `max_bytes` of exchanges each.
 
-    An export beyond `max_bytes` continues in further envelopes, whose `offset` is their first exchange's position.
+    Every envelope is a file of its own, and its `offset` is the position of its first exchange in the export.
     """
     exchange = F.struct(*(F.col(column).alias(member) for column, member in _EXCHANGE_MEMBERS.items()))
     head = F.struct(
         format_instant(F.current_timestamp()).alias("exportedAt"),
         F.col("export_name").alias("source"),
         "total",
-        F.nullifzero("offset").alias("offset"),
+        "offset",
     )
     totals = materialize(log.groupBy("export_name").agg(F.count("*").alias("total")))
     items = into_blocks(log, ["export_name", "record_id"]).withColumn("item", json_text(exchange))
@@ -117,7 +128,11 @@ def write_capture_exports(log: DataFrame, folder: str, max_bytes: int = MAX_ARRA
 
 
 def read_capture_exports(spark: SparkSession, path: str) -> DataFrame:
-    """One row per exchange in the envelopes, with its export's name and `total`, and its `pos` in that export."""
+    """One row per exchange in the envelopes, with its export's name and `total`, and its `pos` in that export.
+
+    An envelope without an `offset`, as a browser writes it, starts its export. One that is cut off is an error.
+    """
+    _require_whole(spark, [path], F.json_object_keys)
     envelopes = spark.read.json(path, _ENVELOPE, multiLine=True)
     return envelopes.select("*", F.posexplode("records").alias("pos", "exchange")).select(
         F.col("source").alias("export_name"),
@@ -127,6 +142,14 @@ def read_capture_exports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _require_whole(spark: SparkSession, paths: list[str], outline: Callable[[Column], Column]) -> None:
+    """Fail on a file whose `outline` is null. Spark's reader cannot tell that from a field of an unexpected type."""
+    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    files = spark.read.text(paths, wholetext=True)
+    if torn := files.where(F.isnull(outline(text))).select("_metadata.file_path").first():
+        raise ValueError(f"{torn.file_path} is cut off, or is not the JSON that it should be")
+
+
 def _with_stars_as_text(schema: StructType) -> StructType:
     return schemas.struct(**{each.name: schemas.TEXT if each.name == _STARS else each.dataType for each in schema})
 

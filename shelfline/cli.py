@@ -9,7 +9,7 @@ from typing import Any, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans import backup, cleaning, ingest, maintenance, modelling, reporting, warehouse
+from shelfline.plans import backup, cleaning, crawl, ingest, maintenance, modelling, reporting, warehouse
 from shelfline.plans.results import JobResult
 from shelfline.queries.registry import all_queries
 from shelfline.session import build_session
@@ -30,6 +30,8 @@ def query(spark: SparkSession, name: str, data_dir: str) -> JobResult:
 
 
 JOBS: Sequence[Callable[..., JobResult]] = (
+    crawl.run_crawl_job,
+    crawl.collect_feedback,
     ingest.ingest_listings,
     ingest.ingest_deep_products,
     ingest.ingest_collection_products,
@@ -37,6 +39,7 @@ JOBS: Sequence[Callable[..., JobResult]] = (
     ingest.dedupe_first_seen,
     ingest.consolidate_catalog,
     ingest.export_flat_products,
+    ingest.verify_catalog_fields,
     cleaning.clean_catalog,
     cleaning.audit_cleaning,
     cleaning.validate_catalog,
@@ -52,6 +55,7 @@ JOBS: Sequence[Callable[..., JobResult]] = (
     maintenance.insert_products,
     maintenance.update_products,
     maintenance.delete_rows,
+    maintenance.edit_dimensions,
     maintenance.upsert_catalog,
     maintenance.merge_brand_spellings,
     reporting.run_report,
@@ -59,6 +63,7 @@ JOBS: Sequence[Callable[..., JobResult]] = (
     reporting.show_report,
     reporting.dashboard_charts,
     reporting.raw_catalog_to_reports,
+    reporting.edits_to_reports,
     modelling.predict_category,
     modelling.segment_products,
     modelling.assign_segments,

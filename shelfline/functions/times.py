@@ -12,6 +12,7 @@ _MIDNIGHT_UTC = "0000-00-00T00:00:00"
 _OFFSET_CHARS = len("+07:00")
 _MICROS_PER_MINUTE = 60_000_000
 _MICROS_PER_HOUR = 60 * _MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
 def parse_instant(text: Column) -> Column:
@@ -43,3 +44,11 @@ def utc_hour(instant: Column | str) -> Column:
     """The start of the UTC hour that holds the instant."""
     micros = F.unix_micros(instant)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+
+
+def utc_week(instant: Column | str) -> Column:
+    """The Monday of the UTC week that holds the instant."""
+    micros = F.unix_micros(instant)
+    days = F.call_function("div", micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY))
+    day = F.date_from_unix_date(days.cast("int"))
+    return F.date_sub(day, F.weekday(day))

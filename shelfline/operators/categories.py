@@ -1,94 +1,85 @@
-"""Mapping each shop's own category paths and product types to one shared set of categories."""
+"""Mapping each shop's own category paths and product types to one shared set of categories, by a table of rules.
 
-import json
-from collections.abc import Iterable
-from typing import NamedTuple, Self
+The lowest matching `rule_id` wins. By `rule_kind`, a rule's `term` is: `root`, a top-level label of the first shop;
+`keyword`, part of the folded product type, which must not also hold `unless_term`; `whole`, the whole folded product
+type; `slug`, the slug of a collection; `service`, a category of services rather than goods.
+
+The rules may be any number. They are joined to the distinct labels only, and the rows then look their label up.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline import schemas, shops
-from shelfline.functions.arrays import first_where
+from shelfline import shops
 from shelfline.functions.text import empty_to_null, fold, null_to_empty, slug, squeeze
+from shelfline.scaling.joins import join_lookup
+from shelfline.scaling.workspace import materialize
 
 UNPLACED_CATEGORY = "Khác"
-MAX_RULES = 10_000
-
-
-class Rule(NamedTuple):
-    """A row of the rules table. The lowest matching `rule_id` wins.
+# A keyword is looked up by this many of its first characters, and then compared in full.
+_KEYWORD_PROBE_CHARS = 12
 
-    By kind, the term is: `root`, a top-level label of the first shop; `keyword`, part of the folded product type,
-    which must not also hold `unless_term`; `whole`, the whole folded product type; `slug`, the slug of a
-    collection; `service`, a category of services rather than goods.
-    """
 
-    rule_id: int
-    rule_kind: str
-    term: str
-    unless_term: str | None
-    category: str
+def flag_services(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `is_service`: whether the row's `category` holds services."""
+    services = rules.where(F.col("rule_kind") == "service").select(F.col("term").alias("category")).distinct()
+    flagged = join_lookup(rows, services.withColumn("is_service", F.lit(True)), ["category"])
+    return flagged.select(*rows.columns, F.isnotnull("is_service").alias("is_service"))
 
 
-class CategoryRules:
-    """Hand-kept settings, which become constants of the plan so that mapping needs neither a join nor a shuffle."""
+def classify_product_type(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the `rule_id` and `category` that the `product_type` alone suggests; null if no rule fits."""
+    labelled = rows.withColumn("_label", F.struct("product_type"))
+    labels = materialize(_with_best_rule(labelled.groupBy("_label").count(), rules, _type_probes()))
+    decided = join_lookup(labelled, labels.drop("count"), ["_label"], counts=labels)
+    return decided.select(*rows.columns, "rule.rule_id", "rule.category")
 
-    def __init__(self, rules: Iterable[Rule]) -> None:
-        self._rules = sorted(rules, key=lambda rule: rule.rule_id)
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> Self:
-        """Load the rules, refusing a table too large to be settings."""
-        rows = table.select(*Rule._fields).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} category rules")
-        return cls(Rule(*row) for row in rows)
+def map_categories(rows: DataFrame, rules: DataFrame, tree_shop: str = shops.SHOP_A) -> DataFrame:
+    """Add the `root` of each row's category path, the `rule_id` that decides it, its `category` and `is_service`.
 
-    def is_service(self, category: Column) -> Column:
-        """Whether a category holds services."""
-        return category.isin([rule.term for rule in self._rules if rule.rule_kind == "service"])
+    The shop with a category tree is mapped by the root of its path. The others are mapped by product type, else by
+    collection. Without a rule, the root itself is the category.
+    """
+    first_step = F.substring_index("category_path", "/", 1).alias("first_step")
+    labelled = rows.withColumn("_label", F.struct("source", first_step, "product_type", "crawl_category_name"))
+    root = squeeze(null_to_empty("_label.first_step"))
+    collection = F.coalesce(empty_to_null(root), "_label.crawl_category_name")
+    distinct = labelled.groupBy("_label").count().withColumn("slug", slug(fold(collection)))
 
-    def for_term(self, kind: str, text: Column) -> Column:
-        """The first rule of the kind whose term is the text, else null."""
-        return first_where(self._of_kinds(kind), lambda rule: rule["term"] == text)
+    has_tree = squeeze(null_to_empty("_label.source")) == tree_shop
+    without_tree = F.array_append(_type_probes(), _probe("slug", F.col("slug")))
+    matched = _with_best_rule(distinct, rules, F.when(has_tree, F.array(_probe("root", root))).otherwise(without_tree))
+    category = F.coalesce("rule.category", empty_to_null(root), F.lit(UNPLACED_CATEGORY)).alias("category")
+    decided = matched.select("_label", "count", root.alias("root"), "rule.rule_id", category)
+    labels = materialize(flag_services(decided, rules))
+    return join_lookup(labelled, labels.drop("count"), ["_label"], counts=labels).drop("_label")
 
-    def for_product_type(self, folded_type: Column) -> Column:
-        """The first `keyword` or `whole` rule that fits a folded product type, else null."""
 
-        def fits(rule: Column) -> Column:
-            excepted = F.coalesce(F.contains(folded_type, rule["unless_term"]), F.lit(False))
-            by_kind = F.when(rule["rule_kind"] == "whole", rule["term"] == folded_type).otherwise(~excepted)
-            return F.contains(folded_type, rule["term"]) & by_kind
+def _probe(kind: str, text: Column) -> Column:
+    return F.struct(F.lit(kind).alias("rule_kind"), text.alias("probe"))
 
-        return first_where(self._of_kinds("keyword", "whole"), fits)
 
-    def _of_kinds(self, *kinds: str) -> Column:
-        chosen = [rule._asdict() for rule in self._rules if rule.rule_kind in kinds]
-        return F.from_json(F.lit(json.dumps(chosen)), f"array<{schemas.CATEGORY_RULE.simpleString()}>")
+def _type_probes() -> Column:
+    """The whole folded type and all its short parts, which turns the search for keywords into an equi-join."""
+    folded = F.col("folded_type")
 
+    def parts_at(start: Column) -> Column:
+        lengths = F.sequence(F.lit(0), F.lit(_KEYWORD_PROBE_CHARS))
+        return F.transform(lengths, lambda length: F.substr(folded, start, length))
 
-def classify_product_type(rows: DataFrame, rules: CategoryRules) -> DataFrame:
-    """Add the `rule_id` and `category` that the `product_type` alone suggests; null if no rule fits."""
-    rule = rules.for_product_type(F.col("_type"))
-    matched = rows.withColumn("_type", fold(squeeze("product_type"))).withColumn("_rule", rule)
-    return matched.select(*rows.columns, "_rule.rule_id", "_rule.category")
+    parts = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(folded) + 1), parts_at)))
+    return F.array_append(F.transform(parts, lambda part: _probe("keyword", part)), _probe("whole", folded))
 
 
-def map_categories(rows: DataFrame, rules: CategoryRules, tree_shop: str = shops.SHOP_A) -> DataFrame:
-    """Add the `root` of each row's category path, the `rule_id` that decides it and its `category`.
+def _with_best_rule(labels: DataFrame, rules: DataFrame, probes: Column) -> DataFrame:
+    """Each `_label` and its `count` with the first `rule` that one of its probes finds. Slug rules come last."""
+    is_keyword, folded = F.col("rule_kind") == "keyword", F.col("folded_type")
+    probe = F.when(is_keyword, F.substring("term", 1, _KEYWORD_PROBE_CHARS)).otherwise(F.col("term"))
+    asked = labels.withColumn("folded_type", fold(squeeze("_label.product_type"))).select("*", F.inline(probes))
+    answers = join_lookup(asked, rules.withColumn("probe", probe), ["rule_kind", "probe"])
 
-    The shop with a category tree is mapped by the root of its path. The others are mapped by product type, else by
-    collection. Without a rule, the root itself is the category.
-    """
-    has_tree = F.col("_has_tree")
-    collection = F.coalesce(empty_to_null("root"), "crawl_category_name")
-    by_type_or_collection = F.coalesce(rules.for_product_type(F.col("_type")), rules.for_term("slug", F.col("_slug")))
-    matched = (
-        rows.withColumn("root", squeeze(F.substring_index(null_to_empty("category_path"), "/", 1)))
-        .withColumn("_has_tree", squeeze(null_to_empty("source")) == tree_shop)
-        .withColumn("_type", F.when(~has_tree, fold(squeeze("product_type"))))
-        .withColumn("_slug", F.when(~has_tree, slug(fold(collection))))
-        .withColumn("_rule", F.when(has_tree, rules.for_term("root", F.col("root"))).otherwise(by_type_or_collection))
-    )
-    category = F.coalesce("_rule.category", empty_to_null("root"), F.lit(UNPLACED_CATEGORY))
-    return matched.select(*rows.columns, "root", "_rule.rule_id", category.alias("category"))
+    has_keyword = F.contains(folded, F.col("term")) & ~F.contains(folded, F.col("unless_term")).eqNullSafe(True)
+    rule = F.struct((F.col("rule_kind") == "slug").alias("last_resort"), "rule_id", "category")
+    fitting = F.when(F.isnotnull("rule_id") & (~is_keyword | has_keyword), rule)
+    return answers.groupBy("_label", "count").agg(F.min(fitting).alias("rule"))

@@ -1,7 +1,7 @@
 """The cleaner: from a raw export to one trustworthy row per shop and product name.
 
-`parse_export` and `assess` work row by row. `ledger` is the only shuffle: in one aggregation it picks each product's
-best row and counts what happened to the others, so `catalog_of` and `audit_of` need no second pass over the export.
+A first, narrow pass finds the distinct category labels. After it, `ledger` is the only shuffle of the rows: in one
+aggregation it picks each product's best row and counts what happened to the others, for `catalog_of` and `audit_of`.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from shelfline.functions.arrays import count_of
 from shelfline.functions.numbers import parse_amount, percent, wide
 from shelfline.functions.text import null_to_empty, squeeze
 from shelfline.functions.times import parse_instant
-from shelfline.operators.categories import CategoryRules, map_categories
+from shelfline.operators.categories import flag_services, map_categories
 from shelfline.scaling.ordering import first_per_key
 from shelfline.scaling.workspace import computed_once
 from shelfline.schemas import CATALOG, CATALOG_KEY
@@ -69,18 +69,22 @@ def filter_price_noise(rows: DataFrame) -> DataFrame:
     return _impute_list_price(judged.where(F.isnull("noise")).drop("noise"))
 
 
-def drop_service_rows(rows: DataFrame, rules: CategoryRules) -> DataFrame:
+def drop_service_rows(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Drop the rows whose mapped category holds services rather than goods."""
-    return rows.where(F.isnull("category") | ~rules.is_service(F.col("category")))
+    return flag_services(rows, rules).where(~F.col("is_service")).drop("is_service")
+
+
+def tracked_stock(stock: Column) -> Column:
+    """The stock, or 0 if it is missing, negative or a placeholder."""
+    return F.when(stock.between(0, UNTRACKED_STOCK - 1), stock).otherwise(0)
 
 
 def repair_values(rows: DataFrame) -> DataFrame:
     """Replace blank brands, and counts that are missing, negative or placeholders."""
-    stock = F.col("stock_quantity")
     return rows.withColumns(
         {
             "brand": F.when(~F.col("brand").isin(*BLANK_BRANDS), F.col("brand")).otherwise(UNKNOWN_BRAND),
-            "stock_quantity": F.when(stock.between(0, UNTRACKED_STOCK - 1), stock).otherwise(0),
+            "stock_quantity": tracked_stock(F.col("stock_quantity")),
             "sold_count": F.greatest("sold_count", F.lit(0)),
             "num_images": F.zeroifnull("num_images"),
         }
@@ -100,24 +104,24 @@ def derive_discounts(rows: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_latest(rows: DataFrame) -> DataFrame:
+def dedupe_latest(rows: DataFrame, *also_per: str) -> DataFrame:
     """The best row per shop and name: the newest, then the cheapest, best stocked, best selling and first."""
-    return first_per_key(rows, CATALOG_KEY, [_rank()])
+    return first_per_key(rows, [*CATALOG_KEY, *also_per], [_rank()])
 
 
-def candidates(parsed: DataFrame, rules: CategoryRules) -> DataFrame:
+def candidates(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """The rows that pass the cleaner's filters, repaired, before duplicates are removed."""
-    goods = drop_service_rows(filter_price_noise(map_categories(parsed, rules)), rules)
+    goods = filter_price_noise(map_categories(parsed, rules)).where(~F.col("is_service"))
     return repair_values(goods).select(*CATALOG_KEY, *CANDIDATE_COLUMNS)
 
 
-def assess(parsed: DataFrame, rules: CategoryRules) -> DataFrame:
+def assess(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each row's `category` and `drop_reason`: the first rule that it fails, or null if it stays."""
-    reason = _first_reason(_price_noise() | {DROPPED_SERVICE: rules.is_service(F.col("category"))})
+    reason = _first_reason(_price_noise() | {DROPPED_SERVICE: F.col("is_service")})
     return map_categories(parsed, rules).withColumn("drop_reason", reason)
 
 
-def ledger(parsed: DataFrame, rules: CategoryRules) -> DataFrame:
+def ledger(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """Per shop and name: the `best` row that stays, if any, and counts of the drops and repairs among its rows."""
     reason, stock = F.col("drop_reason"), F.col("stock_quantity")
     stays = F.isnull(reason)
@@ -163,7 +167,7 @@ def audit_of(entries: DataFrame) -> DataFrame:
     return totals.unpivot([], None, "metric", "total")
 
 
-def clean_catalog(raw: DataFrame, rules: CategoryRules) -> DataFrame:
+def clean_catalog(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """The whole cleaner as one lazy plan."""
     return catalog_of(ledger(parse_export(raw), rules))
 

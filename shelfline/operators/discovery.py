@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import urls
 from shelfline.functions.arrays import or_empty
 from shelfline.functions.text import empty_to_null
-from shelfline.operators.responses import distinct_of_kind, of_kind, page_items, with_content
+from shelfline.operators.responses import of_kind, page_items, with_content
 from shelfline.scaling.graph import shortest_paths
 from shelfline.scaling.workspace import computed_once
 
@@ -83,10 +83,10 @@ def extract_sitemap_links(payloads: DataFrame, patterns: Mapping[str, str] = SIT
     Sitemaps are searched as text, so one that was cut off still gives the links it holds.
     """
     by_kind = F.array(*(F.struct(F.lit(kind), _links(pattern)) for kind, pattern in patterns.items()))
-    lists = distinct_of_kind(payloads, "sitemap").select("payload_id", F.inline(by_kind).alias("link_kind", "content"))
+    lists = of_kind(payloads, "sitemap").select("payload_id", F.inline(by_kind).alias("link_kind", "content"))
     first = F.min(F.struct("payload_id", "pos"))
     return (
-        page_items(lists)
+        page_items(lists.dropDuplicates(["payload_id", "link_kind"]))
         .groupBy("link_kind", F.col("item").alias("link"))
         .agg(
             F.count("*").alias("mentions"),

@@ -88,6 +88,23 @@ def latest_comments(payloads: DataFrame, shown: int = SHOWN_ENTRIES) -> DataFram
     )
 
 
+def enrich(
+    records: DataFrame,
+    payloads: DataFrame,
+    with_detail: bool = True,
+    with_reviews: bool = True,
+    reviews: int = SHOWN_ENTRIES,
+    comments: int = SHOWN_ENTRIES,
+) -> DataFrame:
+    """Complete records from their detail, review and comment responses, keeping so many reviews and comments."""
+    if with_detail:
+        records = enrich_detail(records, latest_details(payloads))
+    if with_reviews:
+        records = enrich_reviews(records, latest_reviews(payloads, reviews))
+        records = enrich_comments(records, latest_comments(payloads, comments))
+    return records
+
+
 def enrich_detail(records: DataFrame, details: DataFrame) -> DataFrame:
     """Gallery, counts, coupon and breadcrumb replace the listing's; image, price, path and stock only fill gaps."""
     replaced = ("comment_count", "rating_average", "review_count", "voucher_text", "announce_number")

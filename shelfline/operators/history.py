@@ -25,7 +25,7 @@ def price_history(sightings: DataFrame) -> DataFrame:
         [*PRODUCT_KEY, F.asc_nulls_last("instant"), "seq"],
     )
     steps = look_back(timeline, PRODUCT_KEY, {"sightings_before": F.lit(1)}, {"previous_price": F.col("price")})
-    changes = steps.where(~F.equal_null("price", "previous_price"))
+    changes = materialize(steps.where(~F.equal_null("price", "previous_price")))
     opening = F.struct("instant", "previous_price", "sightings_before")
     closings = look_back(changes, PRODUCT_KEY, {"period_no": F.lit(1)}, {"opening": opening}).dropna(subset="opening")
     return closings.select(

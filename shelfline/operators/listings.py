@@ -10,8 +10,8 @@ from shelfline.functions.text import tidy
 from shelfline.functions.urls import absolute_url
 from shelfline.operators.dedupe import skip_seen
 from shelfline.operators.records import complete_records, crawl_context, derive_vouchers
-from shelfline.operators.responses import distinct_of_kind, of_kind, page_items, with_content
-from shelfline.scaling.ordering import top_per_key
+from shelfline.operators.responses import CRAWL_ORDER, distinct_of_kind, of_kind, page_items, with_content
+from shelfline.scaling.ordering import first_per_key, top_per_key
 
 KIND = "listing"
 PAGE_SIZE = 40
@@ -83,10 +83,14 @@ def unify_listings(items: DataFrame, source: str = shops.SHOP_A) -> DataFrame:
 
 
 def crawl_completeness(payloads: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per category: the pages that its newest usable response announces, and those that no usable one covers."""
+    """Per category: the pages that its newest usable response announces, and those that no usable one covers.
+
+    Both are null if the announced pages are more than a page number can count.
+    """
     usable = F.isnotnull("content.products")
     announced = F.struct("fetched_at", "payload_id", "content.meta_data.products_total")
-    ids = with_content(distinct_of_kind(payloads, KIND), "$.data", _PAGE_OUTLINE).select(
+    outlines = with_content(of_kind(payloads, KIND), "$.data", _PAGE_OUTLINE).dropDuplicates(["payload_id"])
+    ids = outlines.select(
         "category_key",
         (~usable).alias("failed"),
         F.when(usable, F.col("page")).alias("page"),
@@ -99,7 +103,7 @@ def crawl_completeness(payloads: DataFrame, page_size: int = PAGE_SIZE) -> DataF
         F.count_if("failed").alias("failed_payloads"),
         F.count_distinct("product_id").alias("distinct_products"),
     )
-    expected = F.greatest(F.ceil(F.col("products_total") / page_size), F.lit(1)).cast("int")
+    expected = F.greatest(F.ceil(F.col("products_total") / page_size), F.lit(1)).try_cast("int")
     return categories.select(
         "category_key",
         "products_total",
@@ -112,9 +116,33 @@ def crawl_completeness(payloads: DataFrame, page_size: int = PAGE_SIZE) -> DataF
 
 def cap_per_category(payloads: DataFrame, stored: DataFrame, max_pages: int, max_products: int) -> DataFrame:
     """A limited crawl: from each category's first pages, the first products that are not among the `stored`."""
-    first_pages = distinct_of_kind(payloads.where(F.col("page").between(1, max_pages)), KIND)
-    candidates = page_items(with_content(first_pages, "$.data.products", _PRODUCT_IDS)).select(
+    first_pages = of_kind(payloads.where(F.col("page").between(1, max_pages)), KIND)
+    id_lists = with_content(first_pages, "$.data.products", _PRODUCT_IDS).dropDuplicates(["payload_id"])
+    candidates = page_items(id_lists).select(
         "category_key", "page", "payload_id", "pos", "source", F.col("item.id").alias("product_id")
     )
     chosen = top_per_key(skip_seen(candidates, stored), ["category_key"], ["page", "payload_id", "pos"], max_products)
     return chosen.select("category_key", "place", "page", "payload_id", "pos", "product_id")
+
+
+def new_items(
+    pages: DataFrame,
+    source: str,
+    stored: DataFrame | None = None,
+    max_pages: int | None = None,
+    max_products: int | None = None,
+) -> DataFrame:
+    """The first item in crawl order of each product on either shop's pages that is not among the `stored`.
+
+    The limits hold per category: only its first pages count, and of those only its first new products.
+    """
+    items = page_items(pages if max_pages is None else pages.where(F.col("page").between(1, max_pages)))
+    items = items.withColumns({"source": F.lit(source), "product_id": F.col("item.id")})
+    keys = ["product_id"] if max_products is None else ["product_id", "category_key"]
+    items = first_per_key(items, keys, CRAWL_ORDER)
+    if stored is not None:
+        items = skip_seen(items, stored, unique=True)
+    if max_products is None:
+        return items
+    chosen = top_per_key(items, ["category_key"], ["page", *CRAWL_ORDER], max_products).drop("place")
+    return first_per_key(chosen, ["product_id"], CRAWL_ORDER)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import whole_quotient, wide
-from shelfline.operators.categories import CategoryRules
+from shelfline.operators.categories import flag_services
 from shelfline.operators.dedupe import first_sightings
 from shelfline.operators.records import REQUIRED_FIELDS, is_present
 from shelfline.operators.star import Star, with_orphan_keys
@@ -60,14 +60,14 @@ def check_expected_values(
     return compared.dropna(subset="expected").select("row_no", "field", *PRODUCT_KEY, "expected", "actual", outcome)
 
 
-def validate_catalog(catalog: DataFrame, rules: CategoryRules) -> DataFrame:
+def validate_catalog(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """Count what the cleaner should have left none of, and the rows per category, as (metric, category, total)."""
     price, stock = F.col("price"), F.col("stock_quantity")
-    totals = catalog.agg(
+    totals = flag_services(catalog, rules).agg(
         F.count("*").alias("rows"),
         F.count_if(stock < 0).alias("negative_stock_remaining"),
         F.count_if(F.zeroifnull(price) <= 1).alias("missing_or_invalid_price_remaining"),
-        F.count_if(rules.is_service(F.col("category"))).alias("service_spa_remaining"),
+        F.count_if("is_service").alias("service_spa_remaining"),
         F.count_if(price > F.col("market_price")).alias("price_above_market_remaining"),
         F.zeroifnull(F.max(stock)).alias("max_stock_quantity"),
         F.zeroifnull(F.max("sold_count")).alias("max_sold_count"),

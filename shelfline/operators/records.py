@@ -10,26 +10,28 @@ from shelfline.functions.arrays import count_of, join_present
 from shelfline.functions.times import format_instant
 
 # The fields that a crawl is expected to deliver.
-REQUIRED_FIELDS = tuple(
-    "name image product_id market_price price discount_percent rating_average sold_count comment_count "
-    "comment_with_image_count star_breakdown category_path comments stock_quantity".split()
+REQUIRED_FIELDS = (
+    "name", "image", "product_id", "market_price", "price", "discount_percent", "rating_average", "sold_count",
+    "comment_count", "comment_with_image_count", "star_breakdown", "category_path", "comments", "stock_quantity",
 )
 
 # The columns of a crawl job's flat export.
-EXPORT_COLUMNS = tuple(
-    "source product_id sku name english_name brand url image num_images market_price price discount_percent "
-    "has_voucher voucher_text price_min price_max rating_average sold_count sold_count_30d comment_count "
-    "comment_with_image_count review_count star_breakdown category_path product_type tags stock_quantity "
-    "num_variants promotion_text announce_number available crawl_category_key crawl_category_name scraped_at "
-    "num_comments_sampled num_reviews_sampled".split()
+EXPORT_COLUMNS = (
+    "source", "product_id", "sku", "name", "english_name", "brand", "url", "image", "num_images", "market_price",
+    "price", "discount_percent", "has_voucher", "voucher_text", "price_min", "price_max", "rating_average",
+    "sold_count", "sold_count_30d", "comment_count", "comment_with_image_count", "review_count", "star_breakdown",
+    "category_path", "product_type", "tags", "stock_quantity", "num_variants", "promotion_text", "announce_number",
+    "available", "crawl_category_key", "crawl_category_name", "scraped_at", "num_comments_sampled",
+    "num_reviews_sampled",
 )
 
 # The columns of the consolidated flat export, and the nested fields that its table keeps as JSON text.
-CONSOLIDATED_COLUMNS = tuple(
-    "source product_id sku name english_name brand brand_id url handle image num_images market_price price "
-    "discount_percent has_voucher voucher_text price_min price_max rating_average sold_count sold_count_30d "
-    "comment_count comment_with_image_count review_count category_path product_type tags stock_quantity "
-    "num_variants promotion_text announce_number available crawl_category_key crawl_category_name scraped_at".split()
+CONSOLIDATED_COLUMNS = (
+    "source", "product_id", "sku", "name", "english_name", "brand", "brand_id", "url", "handle", "image", "num_images",
+    "market_price", "price", "discount_percent", "has_voucher", "voucher_text", "price_min", "price_max",
+    "rating_average", "sold_count", "sold_count_30d", "comment_count", "comment_with_image_count", "review_count",
+    "category_path", "product_type", "tags", "stock_quantity", "num_variants", "promotion_text", "announce_number",
+    "available", "crawl_category_key", "crawl_category_name", "scraped_at",
 )
 NESTED_FIELDS = ("star_breakdown", "images", "variants", "reviews", "comments", "category_breadcrumb")
 

@@ -23,10 +23,8 @@ def distinct_of_kind(payloads: DataFrame, kind: str) -> DataFrame:
 def with_document(rows: DataFrame, text_column: str = "body") -> DataFrame:
     """Add `document`: the text parsed as JSON, or null if it isn't valid JSON as a whole.
 
-    JSON allows a key to repeat, and the last one counts. Spark only accepts that by a session setting, which this
-    turns on.
+    Of a repeated key the last one counts, provided that the session does `accept_repeated_json_keys`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return computed_once(rows, document=parse_document(text_column))
 
 

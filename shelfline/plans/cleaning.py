@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import cleaning, quality
-from shelfline.operators.categories import CategoryRules
 from shelfline.operators.collection_pages import collection_pages, unify_variant_products
 from shelfline.operators.responses import CRAWL_ORDER, first_items
 from shelfline.plans.ingest import deep_products
@@ -42,7 +41,7 @@ def validate_catalog(spark: SparkSession, catalog: Input, rules: Input, output:
     return finish(findings, output, **checks)
 
 
-def _clean(parsed: DataFrame, rules: CategoryRules, output: str) -> JobResult:
+def _clean(parsed: DataFrame, rules: DataFrame, output: str) -> JobResult:
     spark = parsed.sparkSession
     with staging_folder(spark) as staging:
         entries = materialize(cleaning.ledger(parsed, rules), staging)
@@ -59,7 +58,7 @@ def _clean(parsed: DataFrame, rules: CategoryRules, output: str) -> JobResult:
     return finish(done["catalog"], output, audit=done["audit"], validation=done["validation"])
 
 
-def _validate(catalog: DataFrame, rules: CategoryRules, output: str) -> JobResult:
+def _validate(catalog: DataFrame, rules: DataFrame, output: str) -> JobResult:
     """Store the fixed checks, then the categories from large to small. The summary holds just the checks."""
     is_category = F.col("metric") == "category_count"
     ordered = quality.validate_catalog(catalog, rules).orderBy(is_category, F.desc("total"), "metric", "category")

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas, shops
-from shelfline.operators import dedupe, enrichment
+from shelfline.operators import dedupe, enrichment, verification
 from shelfline.operators.collection_pages import collection_pages, unify_variant_products
-from shelfline.operators.listings import listing_pages, unify_listings
+from shelfline.operators.listings import listing_pages, new_items, unify_listings
 from shelfline.operators.records import flag_availability, flatten_consolidated, flatten_products, name_missing_fields
 from shelfline.operators.responses import first_items, page_items
 from shelfline.plans.results import JobResult, finish
 from shelfline.scaling.joins import union_all
-from shelfline.scaling.workspace import materialize, run_together, staging_folder
+from shelfline.scaling.workspace import run_together
 from shelfline.sources import metastore
+from shelfline.sources.crawl_logs import CrawlLog
 from shelfline.sources.delimited import write_delimited
-from shelfline.sources.inputs import Input, load_log, load_payloads
-from shelfline.sources.json_files import read_json_lines, write_json_lines
+from shelfline.sources.inputs import Input, load, load_log, load_payloads
+from shelfline.sources.json_files import write_json_lines
 from shelfline.sources.parquet import write_parquet
 
 FORMATS = ("json", "csv")
@@ -44,19 +45,9 @@ def ingest_collection_products(
     return _ingest_pages(pages, partial(unify_variant_products, shop_url=shop_url), output, formats)
 
 
-def deep_products(
-    payloads: DataFrame, stored: DataFrame | None = None, with_detail: bool = True, with_reviews: bool = True
-) -> DataFrame:
-    """Each listed product once, completed from its own responses. Those already `stored` are skipped first."""
-    records = unify_listings(first_items(listing_pages(payloads, keep_copies=True)))
-    if stored is not None:
-        records = dedupe.skip_seen(records, stored, unique=True)
-    if with_detail:
-        records = enrichment.enrich_detail(records, enrichment.latest_details(payloads))
-    if with_reviews:
-        records = enrichment.enrich_reviews(records, enrichment.latest_reviews(payloads))
-        records = enrichment.enrich_comments(records, enrichment.latest_comments(payloads))
-    return records
+def deep_products(payloads: DataFrame) -> DataFrame:
+    """Each listed product once, completed from its own responses."""
+    return enrichment.enrich(unify_listings(first_items(listing_pages(payloads, keep_copies=True))), payloads)
 
 
 def ingest_deep_products(
@@ -66,15 +57,23 @@ def ingest_deep_products(
     job: str = shops.LOG_PRIORITY[0],
     with_detail: bool = True,
     with_reviews: bool = True,
+    categories: Sequence[str] = (),
+    max_pages: int | None = None,
+    max_products: int | None = None,
+    reviews: int = enrichment.SHOWN_ENTRIES,
+    comments: int = enrichment.SHOWN_ENTRIES,
 ) -> JobResult:
-    """Append the first shop's complete product records to a job's log. A rerun adds only what is new."""
-    log = f"{output}/{job}"
-    stored = read_json_lines(spark, [log], schemas.struct(**dict.fromkeys(schemas.PRODUCT_KEY, schemas.TEXT)))
-    with staging_folder(spark) as staging:
-        new = deep_products(load_payloads(spark, payloads), stored, with_detail, with_reviews)
-        added = materialize(new, staging)
-        write_json_lines(flag_availability(added), log, mode="append")
-        return finish(read_json_lines(spark, [log], schemas.RECORD), output, job=job, added_products=added.count())
+    """Append the first shop's complete product records to a job's log. A rerun adds only what is new.
+
+    It takes all categories or those given, with optional limits on each one's pages and new products, and keeps the
+    given numbers of reviews and comments per product.
+    """
+    log = CrawlLog(spark, output, job)
+    pages = listing_pages(_of_categories(spark, payloads, categories), keep_copies=True)
+    listed = unify_listings(new_items(pages, shops.SHOP_A, log.logged_so_far(), max_pages, max_products))
+    records = enrichment.enrich(listed, load_payloads(spark, payloads), with_detail, with_reviews, reviews, comments)
+    added = log.append(records)
+    return finish(log.read(), output, job=job, added_products=added)
 
 
 def finalize_job_logs(
@@ -126,6 +125,18 @@ def export_flat_products(spark: SparkSession, sightings: Input, output: str) ->
     return JobResult(flat, {})
 
 
+def verify_catalog_fields(spark: SparkSession, records: Input, expectations: Input, output: str) -> JobResult:
+    """Check each product's first record against known values of any field, and store the `findings`.
+
+    An expectation has a source, product_id and field, the `expected` value as JSON text, and an optional tolerance.
+    """
+    catalog = dedupe.first_sightings(load_log(spark, records))
+    checked = verification.verify_fields(catalog, load(spark, expectations, schemas.EXPECTATION))
+    findings = write_parquet(checked, f"{output}/findings")
+    outcomes = dict.fromkeys(("ok", "wrong", "not_found"), 0) | dict(findings.groupBy("outcome").count().collect())
+    return finish(findings, output, **outcomes, succeeded=not outcomes["wrong"] and not outcomes["not_found"])
+
+
 def export_records(
     records: DataFrame, output: str, formats: Sequence[str] = FORMATS, partition_by: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -133,6 +144,12 @@ def export_records(
     if unknown := set(formats) - set(FORMATS):
         raise ValueError(f"unknown formats {sorted(unknown)}; choose from {FORMATS}")
     stored = write_parquet(records, f"{output}/records")
+    write_exports(stored, output, formats, partition_by)
+    return stored
+
+
+def write_exports(stored: DataFrame, output: str, formats: Sequence[str], partition_by: tuple[str, ...] = ()) -> None:
+    """Write stored records as nested `json` lines, as flat `csv` with a header, or both."""
 
     def write_json() -> None:
         write_json_lines(flag_availability(stored), f"{output}/json", partition_by=partition_by)
@@ -144,7 +161,6 @@ def export_records(
 
     writers = {"json": write_json, "csv": write_csv}
     run_together(stored.sparkSession, {name: writers[name] for name in formats})
-    return stored
 
 
 def _of_categories(spark: SparkSession, payloads: Input, keys: Sequence[str]) -> DataFrame:

@@ -1,92 +1,111 @@
-"""Jobs that change a versioned warehouse. Each commits once, so a failed run leaves the old version readable."""
+"""Jobs that change a stored warehouse. Each commits once, so a failed run leaves the old version readable.
+
+The ids of the edits that a job has applied or refused are committed with their effects, and later runs skip them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline import schemas
+from shelfline.operators import dimension_edits, matching
 from shelfline.operators import edits as editing
-from shelfline.operators import matching
 from shelfline.operators import star as stars
 from shelfline.plans.results import JobResult, count_rows, finish
 from shelfline.scaling.workspace import materialize, staging_folder
 from shelfline.sources.inputs import Input, load, load_catalog
-from shelfline.sources.parquet import table_path, write_parquet
+from shelfline.sources.parquet import write_parquet
 from shelfline.sources.versions import VersionedTables
+from shelfline.sources.warehouse import HANDLED_EDITS, open_warehouse
 
-
-def open_warehouse(spark: SparkSession, warehouse: str, start_from: str | None = None) -> VersionedTables:
-    """The versioned star schema at a path. A new one starts from a folder of the four tables, without copying."""
-    tables = VersionedTables(spark, warehouse, schemas.STAR)
-    if start_from and not tables.version:
-        tables.adopt({name: table_path(start_from, name) for name in schemas.STAR})
-    return tables
+_EDIT_KEY = ["target_table", "edit_id"]
 
 
 def insert_products(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Add the products of a batch of edits. Returns all products, the new ones with their `edit_id`."""
-    tables = open_warehouse(spark, warehouse, start_from)
-    star, audit = tables.read(), _audit_folder(warehouse, tables)
+    tables, star, audit = _begin(spark, warehouse, start_from)
+    batch = _unhandled(load(spark, edits, schemas.ROW_EDIT), tables)
     with staging_folder(spark) as staging:
-        reviewed, refused = _review(spark, edits, "insert", star, audit, staging)
-        added = tables.commit(append={"products": editing.insert_rows(star["products"], reviewed, staging)})["products"]
+        reviewed, refused = _review(batch, "insert", star, audit, staging)
+        new = editing.insert_rows(star["products"], reviewed, staging)
+        added = tables.commit(append={"products": new, **_handled(reviewed)})["products"]
+    tables.compact("products")
     products = star["products"].unionByName(added, allowMissingColumns=True)
     return finish(products, audit, **count_rows({"inserted": added, "refused": refused}))
 
 
 def update_products(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Apply the partial updates of a batch of edits. Returns all products with their `edits_applied`."""
-    tables = open_warehouse(spark, warehouse, start_from)
-    star, audit = tables.read(), _audit_folder(warehouse, tables)
+    tables, star, audit = _begin(spark, warehouse, start_from)
+    batch = _unhandled(load(spark, edits, schemas.ROW_EDIT), tables)
     with staging_folder(spark) as staging:
-        reviewed, refused = _review(spark, edits, "update", star, audit, staging)
-        products = tables.commit(replace={"products": editing.update_rows(star["products"], reviewed)})["products"]
+        reviewed, refused = _review(batch, "update", star, audit, staging)
+        updated = editing.update_rows(star["products"], reviewed)
+        products = tables.commit(replace={"products": updated}, append=_handled(reviewed))["products"]
     return finish(products, audit, **count_rows({"updated": products.where("edits_applied > 0"), "refused": refused}))
 
 
 def delete_rows(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Apply the deletes of a batch of edits to all four tables. Returns each delete with its `outcome`."""
-    tables = open_warehouse(spark, warehouse, start_from)
-    star, audit = tables.read(), _audit_folder(warehouse, tables)
+    tables, star, audit = _begin(spark, warehouse, start_from)
     with staging_folder(spark) as staging:
-        judged = editing.delete_outcomes(star, load(spark, edits, schemas.ROW_EDIT), staging)
+        judged = editing.delete_outcomes(star, _unhandled(load(spark, edits, schemas.ROW_EDIT), tables), staging)
         outcomes = write_parquet(judged, f"{audit}/outcomes")
-    tables.commit(replace=editing.delete_rows(star, outcomes))
+    tables.commit(replace=editing.delete_rows(star, outcomes), append=_handled(outcomes))
     return finish(outcomes, audit, **_count_outcomes(outcomes, "deleted", "refused", "not_found"))
 
 
+def edit_dimensions(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
+    """Add and rename sources, categories and brands. Returns each request with its `outcome`.
+
+    Edits have an edit_id, a target_table, an edit_kind of 'insert' or 'update', the record_id to rename, and a name.
+    """
+    tables, star, audit = _begin(spark, warehouse, start_from)
+    requests = dimension_edits.dimension_requests(_unhandled(load(spark, edits, schemas.DIMENSION_EDIT), tables))
+    with staging_folder(spark) as staging:
+        outcomes = write_parquet(dimension_edits.request_outcomes(star, requests, staging), f"{audit}/name_outcomes")
+    write_parquet(outcomes.where(F.col("outcome").isin(*dimension_edits.REFUSED)), f"{audit}/refused_names")
+    tables.commit(replace=dimension_edits.edited_dimensions(star, outcomes), append=_handled(outcomes))
+    return finish(outcomes, audit, **_count_outcomes(outcomes, *dimension_edits.ACCEPTED, *dimension_edits.REFUSED))
+
+
 def upsert_catalog(spark: SparkSession, catalog: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Merge a newer clean catalog in, keeping all ids. Returns all products with `source_name` and `outcome`."""
-    tables = open_warehouse(spark, warehouse, start_from)
-    star, audit = tables.read(), _audit_folder(warehouse, tables)
+    tables, star, audit = _begin(spark, warehouse, start_from)
     with staging_folder(spark) as staging:
         incoming = materialize(stars.newest_per_name(stars.fill_load_defaults(load_catalog(spark, catalog))), staging)
         new_names = stars.build_dimensions(incoming, star, staging)
         extended = star | {table: star[table].unionByName(rows) for table, rows in new_names.items()}
         merged = stars.upsert_products(extended, incoming, staging)
         products = tables.commit(replace={"products": merged}, append=new_names)["products"]
-    named = stars.with_names(products, tables.read(), dimensions=[schemas.SOURCES])
+    named = stars.with_names(products, tables.read("sources"), dimensions=[schemas.SOURCES])
     return finish(named, audit, **_count_outcomes(products, "inserted", "updated", "kept"))
 
 
 def merge_brand_spellings(spark: SparkSession, warehouse: str, start_from: str | None = None) -> JobResult:
     """Merge brands that differ only in case, accents or spacing. Returns what became of each brand."""
-    tables = open_warehouse(spark, warehouse, start_from)
-    star, audit = tables.read(), _audit_folder(warehouse, tables)
+    tables, star, audit = _begin(spark, warehouse, start_from)
     spellings = write_parquet(matching.group_brand_spellings(star["brands"], star["products"]), f"{audit}/spellings")
     merged = tables.commit(replace=matching.merge_brands(star["products"], spellings))
     return finish(spellings, audit, **count_rows({"brands_before": spellings, **merged}))
 
 
-def _audit_folder(warehouse: str, tables: VersionedTables) -> str:
-    """Where the account of the coming version goes."""
-    return f"{warehouse}/audit/v{tables.version + 1}"
+def _begin(spark: SparkSession, warehouse: str, start_from: str | None) -> tuple[VersionedTables, stars.Star, str]:
+    """The warehouse, its present star schema, and the folder for the account of its coming version."""
+    tables = open_warehouse(spark, warehouse, start_from)
+    return tables, tables.read(*schemas.STAR), f"{warehouse}/audit/v{tables.version + 1}"
+
+
+def _unhandled(edits: DataFrame, tables: VersionedTables) -> DataFrame:
+    return edits.join(tables.read(HANDLED_EDITS)[HANDLED_EDITS], _EDIT_KEY, "anti").select(*edits.columns)
+
+
+def _handled(edits: DataFrame) -> dict[str, DataFrame]:
+    return {HANDLED_EDITS: edits.select(*_EDIT_KEY)}
 
 
-def _review(
-    spark: SparkSession, edits: Input, kind: str, star: stars.Star, audit: str, staging: str
-) -> tuple[DataFrame, DataFrame]:
+def _review(edits: DataFrame, kind: str, star: stars.Star, audit: str, staging: str) -> tuple[DataFrame, DataFrame]:
     """The reviewed edits of one kind, and the refused ones as set aside."""
-    wanted = editing.product_edits(load(spark, edits, schemas.ROW_EDIT), kind)
-    reviewed = materialize(editing.review_edits(wanted, star), staging)
+    reviewed = materialize(editing.review_edits(editing.product_edits(edits, kind), star), staging)
     return reviewed, write_parquet(editing.refused(reviewed), f"{audit}/refused")
 
 

@@ -3,38 +3,48 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline import filesystem, schemas
 from shelfline.operators.charts import CHARTS, chart_series
 from shelfline.operators.quality import table_row_counts
 from shelfline.operators.reports import shop_comparison
 from shelfline.operators.star import denormalize
+from shelfline.plans import maintenance
 from shelfline.plans.cleaning import clean_catalog
-from shelfline.plans.results import JobResult, finish, reconcile
-from shelfline.plans.warehouse import FLAT_TABLE, load_star_schema, write_tables
+from shelfline.plans.results import JobResult, count_rows, finish, reconcile
+from shelfline.plans.warehouse import FLAT_TABLE, load_star_schema, publish_warehouse_files, write_tables
 from shelfline.scaling.workspace import materialize, staging_folder
-from shelfline.sources.delimited import read_delimited, write_delimited
-from shelfline.sources.inputs import Input, load_flat
-from shelfline.sources.parquet import read_parquet, read_star, read_table
+from shelfline.sources.delimited import BACKSLASH, read_delimited, write_delimited
+from shelfline.sources.inputs import Input, identity_of, load_flat, load_star
+from shelfline.sources.parquet import read_parquet, read_table
 from shelfline.sources.stored_reports import REPORTS, read_report, write_report, write_reports
+from shelfline.sources.warehouse import open_warehouse
 
 
-def run_report(spark: SparkSession, name: str, flat: Input, output: str, quoted: bool = True) -> JobResult:
+def run_report(
+    spark: SparkSession, name: str, flat: Input, output: str, quoted: bool = True, escape: str = BACKSLASH
+) -> JobResult:
     """Write one report from the flat table or its tab-separated files, and return it as read back."""
     _require_known([name])
-    write_report(load_flat(spark, flat, quoted), name, output)
+    write_report(load_flat(spark, flat, quoted, escape), name, output)
     return JobResult(read_report(spark, name, output), {})
 
 
 def refresh_reports(
-    spark: SparkSession, flat: Input, output: str, names: Sequence[str] = tuple(REPORTS), quoted: bool = True
+    spark: SparkSession,
+    flat: Input,
+    output: str,
+    names: Sequence[str] = tuple(REPORTS),
+    quoted: bool = True,
+    escape: str = BACKSLASH,
 ) -> JobResult:
     """Write all reports, or those named, and return the number of rows that each reads back with.
 
     Text input is parsed only once, into a staged table of which each report reads its few columns.
     """
     _require_known(names)
-    rows = load_flat(spark, flat, quoted)
+    rows = load_flat(spark, flat, quoted, escape)
     with staging_folder(spark) as staging:
         if isinstance(flat, str) and not filesystem.holds_parquet(spark, flat):
             rows = materialize(rows, staging)
@@ -57,9 +67,10 @@ def dashboard_charts(spark: SparkSession, reports: str) -> JobResult:
 def raw_catalog_to_reports(spark: SparkSession, raw: Input, rules: Input, output: str) -> JobResult:
     """Clean, load, flatten and compare the shops, reconciling the row counts from stage to stage.
 
-    Run again on the same `output`, it resumes at the first unfinished stage; use a new folder for new input.
+    Run again on the same `output`, it resumes at the first unfinished stage. It refuses to do so with other input.
     """
-    warehouse, report = f"{output}/warehouse", f"{output}/shop_comparison"
+    warehouse, receipts = f"{output}/warehouse", f"{output}/finished"
+    _require_same_input(spark, {"raw": identity_of(spark, raw), "rules": identity_of(spark, rules)}, receipts)
 
     def clean() -> dict[str, int]:
         summary = clean_catalog(spark, raw, rules, f"{output}/clean").summary
@@ -73,21 +84,63 @@ def raw_catalog_to_reports(spark: SparkSession, raw: Input, rules: Input, output
         return {"unloadable_rows": loaded["input_rows"] - loaded["fact_rows"], "fact_rows": loaded["fact_rows"]}
 
     def flatten() -> dict[str, int]:
-        flat_rows = write_tables({FLAT_TABLE: denormalize(read_star(spark, warehouse))}, warehouse)[FLAT_TABLE].count()
+        flat_rows = write_tables({FLAT_TABLE: denormalize(load_star(spark, warehouse))}, warehouse)[FLAT_TABLE].count()
         reconcile(fact_rows=counts["fact_rows"], flat_rows=flat_rows)
         return {"flat_rows": flat_rows}
 
-    def comparison() -> DataFrame:
-        return shop_comparison(read_table(spark, warehouse, FLAT_TABLE))
-
     def compare() -> dict[str, int]:
-        write_delimited(comparison().orderBy("source_name", "category_name"), report)
+        _write_comparison(read_table(spark, warehouse, FLAT_TABLE), output)
         return {}
 
     counts: dict[str, int] = {}
     for stage in (clean, load, flatten, compare):
-        counts |= _run_once(spark, stage, f"{output}/finished")
-    return finish(read_delimited(spark, report, comparison().schema, ",", header=True), output, **counts)
+        counts |= _run_once(spark, stage, receipts)
+    return finish(_read_comparison(read_table(spark, warehouse, FLAT_TABLE), output), output, **counts)
+
+
+def edits_to_reports(
+    spark: SparkSession, edits: Input, warehouse: str, output: str, start_from: str | None = None
+) -> JobResult:
+    """Apply inserts, then updates, then deletes to the warehouse, publish it again, and compare the shops anew.
+
+    Refused edits are set aside in the warehouse's `audit` folder. A rerun applies only the edits not handled yet.
+    """
+    tables = open_warehouse(spark, warehouse, start_from)
+    if not tables.version:
+        raise FileNotFoundError(f"no warehouse at {warehouse}")
+    before = tables.read("products")["products"]
+    inserts, updates, deletes = (
+        job(spark, edits, warehouse)
+        for job in (maintenance.insert_products, maintenance.update_products, maintenance.delete_rows)
+    )
+    flat, published = publish_warehouse_files(spark, warehouse, f"{output}/published")
+    _write_comparison(flat, output)
+
+    deleted = deletes.rows.where((F.col("target_table") == "products") & (F.col("outcome") == "deleted"))
+    counts = count_rows({"before": before, "deleted": deleted, "after": load_star(spark, warehouse)["products"]})
+    counts |= {"inserted": inserts.summary["inserted"], "published": published["products"]}
+    expected = counts["before"] + counts["inserted"] - counts["deleted"]
+    reconcile(expected=expected, after=counts["after"], published=counts["published"])
+    refused = sum(stage.summary["refused"] for stage in (inserts, updates, deletes))
+    others = {"updated": updates.summary["updated"], "refused": refused, "flat_rows": published[FLAT_TABLE]}
+    return finish(_read_comparison(flat, output), output, **counts, **others)
+
+
+def _write_comparison(flat: DataFrame, output: str) -> None:
+    write_delimited(shop_comparison(flat).orderBy("source_name", "category_name"), f"{output}/shop_comparison")
+
+
+def _read_comparison(flat: DataFrame, output: str) -> DataFrame:
+    return read_delimited(flat.sparkSession, f"{output}/shop_comparison", shop_comparison(flat).schema, ",", True)
+
+
+def _require_same_input(spark: SparkSession, identity: dict[str, str], receipts: str) -> None:
+    """Until a stage has finished, the input may still change."""
+    note = f"{receipts}/_input.json"
+    if not filesystem.list_names(spark, receipts):
+        filesystem.write_json(spark, note, identity)
+    elif not filesystem.exists(spark, note) or filesystem.read_json(spark, note) != identity:
+        raise ValueError(f"the stages in {receipts} were run on other input; use a new output folder")
 
 
 def _run_once(spark: SparkSession, stage: Callable[[], dict[str, int]], receipts: str) -> dict[str, int]:

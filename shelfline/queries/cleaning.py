@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import categories, cleaning, matching, summaries
+from shelfline.operators import categories, cleaning, matching, summaries, trends
 from shelfline.plans import cleaning as jobs
 from shelfline.plans import reporting
 from shelfline.scaling.workspace import new_folder
 from shelfline.sources import delimited
-from shelfline.sources.inputs import load_raw_export, load_rules
-from shelfline.sources.parquet import read_table
+from shelfline.sources.inputs import load_raw_export
+from shelfline.sources.parquet import read_table, table_path
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +30,19 @@ def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_catalog_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, load and flatten the raw export, and show the two shops side by side per category."""
-    output = new_folder(spark, "reports")
-    return reporting.raw_catalog_to_reports(spark, _raw(spark, data_dir), _rules(spark, data_dir), output).rows
+    raw, rules = table_path(data_dir, "raw_catalog"), table_path(data_dir, "category_rules")
+    return reporting.raw_catalog_to_reports(spark, raw, rules, new_folder(spark, "reports")).rows
+
+
+def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the prices of the same products move from week to week in each shop and category."""
+    parsed = cleaning.parse_export(_raw(spark, data_dir))
+    return trends.weekly_price_index(cleaning.candidates(parsed, _rules(spark, data_dir)))
 
 
 def map_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's shared category, with the rule that gave it."""
-    mapped = categories.map_categories(_raw(spark, data_dir), load_rules(spark, _rules(spark, data_dir)))
+    mapped = categories.map_categories(_raw(spark, data_dir), _rules(spark, data_dir))
     return mapped.select("row_no", "root", "rule_id", "category")
 
 
@@ -64,7 +70,7 @@ def classify_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product type in the raw export with its rows and its rule, which shows the types that still lack one."""
     raw = read_table(spark, data_dir, "raw_catalog")
     product_types = raw.groupBy("product_type").agg(F.count("*").alias("total_rows"))
-    return categories.classify_product_type(product_types, load_rules(spark, _rules(spark, data_dir)))
+    return categories.classify_product_type(product_types, _rules(spark, data_dir))
 
 
 def filter_price_noise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +81,13 @@ def filter_price_noise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw row the cleaner keeps for each shop and name, to trace a catalog row back to its origin."""
-    parsed, rules = cleaning.parse_export(_raw(spark, data_dir)), load_rules(spark, _rules(spark, data_dir))
+    parsed, rules = cleaning.parse_export(_raw(spark, data_dir)), _rules(spark, data_dir)
     return cleaning.dedupe_latest(cleaning.candidates(parsed, rules)).select("source", "name", "row_no", "instant")
 
 
 def drop_service_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged catalog without its services."""
-    return cleaning.drop_service_rows(_staged(spark, data_dir), load_rules(spark, _rules(spark, data_dir)))
+    return cleaning.drop_service_rows(_staged(spark, data_dir), _rules(spark, data_dir))
 
 
 def repair_values(spark: SparkSession, data_dir: str) -> DataFrame:

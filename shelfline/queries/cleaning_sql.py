@@ -1,6 +1,6 @@
 """The results of the cleaning queries in DuckDB's SQL."""
 
-from shelfline.queries.shared_sql import fold, half_even, instant, slug, squeeze, strip, whole_mean
+from shelfline.queries.shared_sql import fold, half_even, instant, shop_comparison, slug, squeeze, strip
 
 _AMOUNTS = ("price", "market_price", "stock_quantity", "sold_count", "num_images")
 _SERVICES = "(SELECT term FROM category_rules WHERE rule_kind = 'service')"
@@ -50,11 +50,11 @@ def _assessed(typed: str) -> str:
     FROM typed JOIN ({_categorized("typed")}) USING (row_no)"""
 
 
-def _winners(typed: str) -> str:
+def _winners(typed: str, per: str = "source, name") -> str:
     return f"""
     FROM (SELECT * REPLACE ({_REPAIRS}, coalesce(market_price, price) AS market_price)
         FROM ({_assessed(typed)}) WHERE fate = 'kept')
-    QUALIFY row_number() OVER (PARTITION BY source, name
+    QUALIFY row_number() OVER (PARTITION BY {per}
         ORDER BY instant DESC NULLS LAST, price, stock_quantity DESC, sold_count DESC, row_no) = 1"""
 
 
@@ -147,13 +147,23 @@ WITH totals AS (
 SELECT 'category_count' AS metric, category, count(*) AS total FROM staging_products GROUP BY category
 UNION ALL SELECT metric, NULL, total FROM (UNPIVOT totals ON COLUMNS(*) INTO NAME metric VALUE total)"""
 
-RAW_CATALOG_TO_REPORTS = f"""
-SELECT source AS source_name, {strip("category")} AS category_name, count(*) AS total_products,
-    sum(sold_count)::BIGINT AS total_sold, count(*) FILTER (stock_quantity = 0) AS total_oos,
-    {whole_mean("market_price - price")} AS avg_price_gap,
-    min(price) FILTER (price > 0) AS min_price, max(price) FILTER (price > 0) AS max_price,
-    {whole_mean("CASE WHEN price > 0 THEN price END")} AS avg_price
-FROM ({CLEAN_CATALOG}) WHERE source IN ('shop_a', 'shop_b') AND category_name <> '' GROUP BY 1, 2"""
+RAW_CATALOG_TO_REPORTS = shop_comparison(f"""
+SELECT *, source AS source_name, {strip("category")} AS category_name FROM ({CLEAN_CATALOG})
+WHERE category_name <> ''""")
+
+WEEKLY_PRICE_INDEX = f"""
+WITH weekly AS MATERIALIZED (
+    SELECT source, name, category, price::HUGEINT AS price, date_trunc('week', instant)::DATE AS week_start
+    FROM ({_winners(f"FROM ({_TYPED_EXPORT}) WHERE price > 0", "source, name, date_trunc('week', instant)")})
+    WHERE instant IS NOT NULL AND name <> '')
+SELECT w.source, w.category, w.week_start, count(*) AS num_products, count(e.price) AS matched_products,
+    count(*) FILTER (w.price > e.price) AS price_rises, count(*) FILTER (w.price < e.price) AS price_cuts,
+    geomean(w.price / e.price) AS weekly_ratio,
+    100 * coalesce(product(weekly_ratio) OVER (PARTITION BY w.source, w.category ORDER BY w.week_start), 1)
+        AS price_index
+FROM weekly w LEFT JOIN weekly e ON e.source = w.source AND e.name = w.name AND e.week_start = w.week_start - 7
+    AND w.price <= 10 * e.price AND e.price <= 10 * w.price
+GROUP BY 1, 2, 3"""
 
 READ_CATALOG_CSV = """
 SELECT * REPLACE (nullif(source, '') AS source, nullif(name, '') AS name, nullif(brand, '') AS brand,

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfline import shops
 from shelfline.functions.arrays import count_of, join_present
 from shelfline.functions.times import parse_instant
-from shelfline.operators import collection_pages, discovery, enrichment, listings, product_pages
-from shelfline.plans import cleaning, ingest
+from shelfline.operators import collection_pages, discovery, enrichment, listings, product_pages, rollup
+from shelfline.plans import cleaning, crawl, ingest
 from shelfline.scaling.workspace import new_folder
 from shelfline.sources.inputs import load_payloads
 from shelfline.sources.parquet import read_table
@@ -28,6 +28,29 @@ def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.category_ancestors(_payloads(spark, data_dir))
 
 
+def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first shop's products, units sold and revenue in and below every category."""
+    return rollup.category_rollup(_payloads(spark, data_dir))
+
+
+def run_crawl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log and export all products in both shops' discovered categories, and show their main fields."""
+    return crawl.run_crawl_job(spark, _payloads(spark, data_dir), new_folder(spark, "crawl")).rows.select(
+        "source", "product_id", "crawl_category_key", "crawl_category_name", "name", "brand", "category_path",
+        count_of("images").alias("num_images"),
+        "price", "market_price", "discount_percent", "rating_average",
+        count_of("reviews").alias("num_reviews"),
+        count_of("comments").alias("num_comments"),
+        "sold_count", "stock_quantity",
+        _scraped_instant(),
+    )
+
+
+def collect_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and show every review and comment in the stored responses, once and uncut."""
+    return crawl.collect_feedback(spark, _payloads(spark, data_dir), new_folder(spark, "feedback")).rows
+
+
 def extract_sitemap_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct links, product handles and collection handles in the stored sitemaps."""
     return discovery.extract_sitemap_links(_payloads(spark, data_dir))

@@ -109,7 +109,7 @@ WITH categories AS (
         coalesce(flatten(list(json_extract_string(doc, '$.data.products[*].id')) FILTER (usable)), []) AS ids
     FROM (SELECT *, coalesce(json_type(doc, '$.data.products') = 'ARRAY', false) AS usable FROM {_responses("listing")})
     GROUP BY category_key)
-SELECT category_key, products_total, greatest(ceil(products_total / 40), 1)::INT AS expected_pages,
+SELECT category_key, products_total, try_cast(greatest(ceil(products_total / 40), 1) AS INT) AS expected_pages,
     [n::INT FOR n IN generate_series(1, expected_pages) IF NOT list_contains(pages, n)] AS missing_pages,
     failed_payloads, list_unique(ids)::BIGINT AS distinct_products
 FROM categories"""
@@ -226,6 +226,58 @@ SELECT * REPLACE (num_images::BIGINT AS num_images), scraped_at AS instant FROM
     FROM (FROM ({INGEST_COLLECTION_PRODUCTS}) {_FIRST_PER_ID}) p
     JOIN {_responses("collection_products")} USING (payload_id))""")
 
+RUN_CRAWL_JOB = f"""
+WITH discovered(kind, category_key, discovered_name) AS MATERIALIZED (
+    SELECT 'listing', category_key, category_name FROM ({DISCOVER_CATEGORIES})
+    UNION ALL SELECT 'collection_products', handle, collection_name FROM ({DISCOVER_COLLECTIONS})),
+chosen AS MATERIALIZED (
+    SELECT DISTINCT * FROM payloads JOIN discovered USING (kind, category_key)
+    UNION ALL BY NAME FROM payloads WHERE kind IN ('detail', 'reviews', 'comments')),
+records AS (
+    WITH payloads AS (FROM chosen)
+    SELECT 'shop_a' AS source, *, row_no[1] AS payload_id FROM ({_DEEP_PRODUCTS})
+    UNION ALL BY NAME
+    SELECT 'shop_b' AS source, *, 0 AS num_reviews, 0 AS num_comments
+    FROM ({INGEST_COLLECTION_PRODUCTS}) {_FIRST_PER_ID})
+SELECT r.source, r.product_id, category_key AS crawl_category_key, discovered_name AS crawl_category_name, name, brand,
+    category_path, num_images, price, market_price, discount_percent, rating_average, num_reviews, num_comments,
+    sold_count, stock_quantity, make_timestamp(epoch_us(fetched_at)) AS scraped_at
+FROM records r JOIN chosen USING (payload_id)"""
+
+CATEGORY_ROLLUP = f"""
+WITH listed AS MATERIALIZED (
+    FROM ({INGEST_LISTINGS}) JOIN (SELECT DISTINCT payload_id, category_key FROM payloads) USING (payload_id)
+    WHERE product_id IS NOT NULL),
+ancestors AS MATERIALIZED ({CATEGORY_ANCESTORS}),
+newest AS (
+    SELECT product_id, price, sold_count, stock_quantity FROM listed
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY scraped_at DESC, payload_id DESC, pos DESC) = 1),
+filed AS (SELECT DISTINCT category_key, product_id FROM listed WHERE category_key <> ''),
+members AS (
+    FROM filed UNION SELECT ancestor_key, product_id FROM filed JOIN ancestors USING (category_key)
+    UNION SELECT unnest([category_key, ancestor_key]), NULL FROM ancestors)
+SELECT category_key, (SELECT count(*) FROM filed WHERE filed.category_key = members.category_key) AS own_products,
+    count(product_id) AS total_products, coalesce(sum(sold_count), 0)::BIGINT AS total_sold,
+    coalesce(sum(price::HUGEINT * sold_count), 0)::DECIMAL(38, 0) AS total_revenue,
+    count(*) FILTER (stock_quantity = 0) AS total_oos
+FROM members LEFT JOIN newest USING (product_id) GROUP BY category_key"""
+
+COLLECT_FEEDBACK = f"""
+WITH occurrences AS (
+    SELECT *, {tidy(_text("user_fullname"))} AS author, {_text("rating.star")}::INT AS star,
+        {_text("is_bought")}::BOOLEAN AS is_bought, [{tidy(_text("answer_rating"))}] AS answers
+    FROM {_elements(_responses("reviews"), "data.reviews")}
+    UNION ALL BY NAME
+    SELECT *, {tidy(_text("user.fullname"))} AS author, {_text("like_count")}::BIGINT AS like_count,
+        [{tidy(_text("content", "s"))} FOR s IN {_list("sub_comments")}] AS answers
+    FROM {_elements(_responses("comments"), "data.comments")})
+SELECT kind, product_id, author, {_text("created_at")}::BIGINT AS created_at, {tidy(_text("content"))} AS content,
+    star, is_bought, like_count, [a FOR a IN answers IF a IS NOT NULL] AS replies,
+    min(scraped_at) OVER entry AS first_seen, scraped_at AS last_seen
+FROM occurrences WHERE product_id IS NOT NULL AND json_type(item) = 'OBJECT'
+WINDOW entry AS (PARTITION BY kind, product_id, author, created_at, content)
+QUALIFY row_number() OVER (entry ORDER BY scraped_at DESC, payload_id DESC, pos DESC) = 1"""
+
 SCAN_PAGE_MARKERS = f"""
 SELECT payload_id,
     [len(string_split(lower(html), marker))::INT - 1

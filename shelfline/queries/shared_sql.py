@@ -50,6 +50,16 @@ def whole_mean(number: str) -> str:
     return f"floor(avg({number}) + 0.5)::BIGINT"
 
 
+def shop_comparison(flat: str) -> str:
+    """The two shops' figures per category."""
+    return f"""
+    SELECT source_name, category_name, count(*) AS total_products, sum(sold_count)::BIGINT AS total_sold,
+        count(*) FILTER (stock_quantity = 0) AS total_oos, {whole_mean("market_price - price")} AS avg_price_gap,
+        min(price) FILTER (price > 0) AS min_price, max(price) FILTER (price > 0) AS max_price,
+        {whole_mean("CASE WHEN price > 0 THEN price END")} AS avg_price
+    FROM ({flat}) WHERE source_name IN ('shop_a', 'shop_b') GROUP BY 1, 2"""
+
+
 def instant(text: str) -> str:
     """The moment that an ISO time means, as a UTC timestamp; null if it means none."""
     parts = f"regexp_extract({squeeze(text)}, '{_ISO_TIME}', ['day', 'h', 'm', 's', 'f', 'sign', 'oh', 'om'])"

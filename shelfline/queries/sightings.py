@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline import shops
 from shelfline.functions.arrays import count_of
-from shelfline.operators import collection_pages, dedupe, history, quality, records, summaries
+from shelfline.operators import collection_pages, dedupe, history, quality, records, summaries, trends, verification
 from shelfline.plans import ingest
 from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import new_folder, unique_name
@@ -98,6 +98,18 @@ def check_expected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_expected_values(_sightings(spark, data_dir), read_table(spark, data_dir, "raw_catalog"))
 
 
+def verify_catalog_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the consolidated catalog agrees with each field of the sightings in all other logs."""
+    others = _sightings(spark, data_dir).where(~F.col("dataset").isin(*shops.LOG_PRIORITY) & F.isnotnull("product_id"))
+    findings = verification.verify_fields(_catalog(spark, data_dir), verification.expectations_from(others, "seq"))
+    return findings.select("seq", "field", *PRODUCT_KEY, "catalog_seq", "expected", "actual", "outcome")
+
+
+def sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's units sold per day, and the days that its stock will last."""
+    return trends.sales_velocity(_sightings(spark, data_dir))
+
+
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, means and totals of the consolidated catalog per shop."""
     return summaries.source_summary(_catalog(spark, data_dir))

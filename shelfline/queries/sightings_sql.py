@@ -128,3 +128,15 @@ periods AS (
 SELECT source, product_id, row_number() OVER product AS period_no, price, lag(price) OVER product AS previous_price,
     valid_from, lead(valid_from) OVER product AS valid_to, num_sightings
 FROM periods WINDOW product AS (PARTITION BY source, product_id ORDER BY step)"""
+
+SALES_VELOCITY = f"""
+WITH readings AS (
+    SELECT *, {instant("scraped_at")} AS instant FROM sightings
+    WHERE product_id IS NOT NULL AND sold_count >= 0 AND instant IS NOT NULL)
+SELECT source, product_id, min(instant) AS first_seen, max(instant) AS last_seen,
+    last(sold_count ORDER BY instant, seq) - first(sold_count ORDER BY instant, seq) AS units_sold,
+    units_sold / nullif((epoch_us(last_seen) - epoch_us(first_seen)) / 86400e6, 0) AS units_per_day,
+    last(stock ORDER BY instant, seq) AS stock_quantity,
+    CASE WHEN units_per_day > 0 THEN last(stock ORDER BY instant, seq) / units_per_day END AS days_of_stock
+FROM (SELECT *, CASE WHEN stock_quantity BETWEEN 0 AND 99999998 THEN stock_quantity ELSE 0 END AS stock FROM readings)
+GROUP BY source, product_id"""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.operators import quality, star
-from shelfline.plans import maintenance, warehouse
+from shelfline.operators import quality, star, trends
+from shelfline.plans import maintenance, reporting, warehouse
 from shelfline.plans.results import reconcile
 from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import new_folder, unique_name
@@ -105,6 +105,18 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.delete_rows(spark, _edits(spark, data_dir), new_folder(spark, "warehouse"), data_dir).rows
 
 
+def edits_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all requested edits, publish the warehouse, and show the two shops side by side per category."""
+    folder = new_folder(spark, "edited")
+    return reporting.edits_to_reports(spark, _edits(spark, data_dir), f"{folder}/warehouse", folder, data_dir).rows
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products were added, removed or changed since the load that `flat_products` comes from."""
+    earlier = read_table(spark, data_dir, warehouse.FLAT_TABLE)
+    return trends.catalog_changes(earlier, star.denormalize(read_star(spark, data_dir)))
+
+
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products after merging in the staged catalog, each as kept, updated or inserted."""
     catalog = read_table(spark, data_dir, "staging_products")

@@ -1,7 +1,7 @@
 """The results of the warehouse queries in DuckDB's SQL."""
 
-from shelfline.queries.shared_sql import fold, squeeze, strip
-from shelfline.schemas import CATALOG, DIMENSIONS, EDITABLE, MEASURES, TEXT
+from shelfline.queries.shared_sql import fold, instant, shop_comparison, squeeze, strip
+from shelfline.schemas import CATALOG, DIMENSIONS, EDITABLE, MEASURES, STAR, TEXT
 
 
 def _named(join: str) -> str:
@@ -135,6 +135,36 @@ SELECT edit_id, target_table, target_id,
         ELSE 'not_found' END AS outcome
 FROM requests"""
 
+_REMAINING = ", ".join(
+    f"{table} AS (FROM old_{table} ANTI JOIN gone ON target_table = '{table}' AND target_id = id)" for table in STAR
+)
+
+# Each stage's query runs where the table names stand for what the stage before it left.
+EDITS_TO_REPORTS = shop_comparison(f"""
+WITH inserted AS MATERIALIZED (SELECT * EXCLUDE (edit_id) FROM ({INSERT_PRODUCTS})),
+old_products AS MATERIALIZED (
+    WITH products AS (FROM inserted) SELECT * EXCLUDE (edits_applied) FROM ({UPDATE_PRODUCTS})),
+{", ".join(f"old_{each.table} AS MATERIALIZED (FROM {each.table})" for each in DIMENSIONS)},
+gone AS MATERIALIZED (WITH products AS (FROM old_products) FROM ({DELETE_ROWS}) WHERE outcome = 'deleted')
+FROM (WITH {_REMAINING} {PUBLISH_WAREHOUSE_FILES})""")
+
+_BEST_PER_NAME = f"""WHERE source_name IS NOT NULL AND name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source_name, name
+        ORDER BY {instant("scraped_at")} DESC, price, stock_quantity DESC, sold_count DESC, id) = 1"""
+_DIFFERING = ", ".join(
+    f"CASE WHEN o.id IS NOT NULL AND n.id IS NOT NULL AND o.{name} IS DISTINCT FROM n.{name} THEN '{name}' END"
+    for name in ("category_name", "brand_name", "num_images", "price", "market_price", "sold_count", "stock_quantity")
+)
+
+CATALOG_CHANGES = f"""
+SELECT source_name, name, CASE WHEN old_id IS NULL THEN 'added' WHEN new_id IS NULL THEN 'removed'
+    WHEN changed_fields = [] THEN 'unchanged' ELSE 'changed' END AS status, * EXCLUDE (source_name, name)
+FROM (
+    SELECT source_name, name, [f FOR f IN [{_DIFFERING}] IF f IS NOT NULL] AS changed_fields,
+        o.id AS old_id, n.id AS new_id, o.price AS old_price, n.price AS new_price
+    FROM (FROM flat_products {_BEST_PER_NAME}) o
+    FULL JOIN (FROM ({PUBLISH_WAREHOUSE_FILES}) {_BEST_PER_NAME}) n USING (source_name, name))"""
+
 MERGE_BRAND_SPELLINGS = f"""
 WITH keyed AS (
     SELECT *, CASE WHEN brand_name IS NOT NULL THEN {fold(squeeze("brand_name"))} END AS match_key,

@@ -205,6 +205,11 @@ EDITABLE = {name: data_type for name, data_type in types_of(FACT).items() if nam
 ROW_EDIT = struct(
     edit_id=LONG, edited_at=INSTANT, target_table=TEXT, edit_kind=TEXT, record_id=LONG, set_columns=TEXTS, **EDITABLE
 )
+# A new `name` for a dimension: for a new row, or for the row `record_id`.
+DIMENSION_EDIT = struct(edit_id=LONG, target_table=TEXT, edit_kind=TEXT, record_id=LONG, name=TEXT)
+
+# What one field of a product is known to be, written as JSON. A number may be off by the tolerance.
+EXPECTATION = struct(source=TEXT, product_id=TEXT, field=TEXT, expected=TEXT, tolerance=DOUBLE)
 
 # One HTTP exchange recorded in a browser; `ts` is in epoch milliseconds.
 CAPTURE = struct(

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline import filesystem, schemas
-from shelfline.operators.categories import CategoryRules
+from shelfline.functions.numbers import wide
 from shelfline.operators.star import Star
-from shelfline.scaling.workspace import spread
-from shelfline.sources.delimited import read_catalog_csv, read_export_csv, read_flat_tsv
+from shelfline.scaling.ordering import number_rows
+from shelfline.scaling.workspace import materialize, spread
+from shelfline.session import accept_repeated_json_keys
+from shelfline.sources.delimited import BACKSLASH, read_catalog_csv, read_export_csv, read_flat_tsv
 from shelfline.sources.json_files import read_json_lines
 from shelfline.sources.parquet import read_parquet, read_star
+from shelfline.sources.versions import is_versioned
+from shelfline.sources.warehouse import open_warehouse
 
 Input = DataFrame | str
 StarInput = Star | str
@@ -32,6 +36,7 @@ def load(
 
 def load_payloads(spark: SparkSession, source: Input) -> DataFrame:
     """Stored shop responses, from a table or JSON lines."""
+    accept_repeated_json_keys(spark)
     return spread(load(spark, source, schemas.PAYLOAD), "payload_id")
 
 
@@ -45,32 +50,42 @@ def load_catalog(spark: SparkSession, source: Input) -> DataFrame:
     return load(spark, source, schemas.CATALOG, lambda path: read_catalog_csv(spark, path))
 
 
-def load_rules(spark: SparkSession, source: Input) -> CategoryRules:
+def load_rules(spark: SparkSession, source: Input) -> DataFrame:
     """The category rules, from a table or CSV with a header."""
-    schema = schemas.CATEGORY_RULE
-    return CategoryRules.from_table(load(spark, source, schema, lambda path: read_catalog_csv(spark, path, schema)))
+    return load(spark, source, schemas.CATEGORY_RULE, lambda path: read_catalog_csv(spark, path, schemas.CATEGORY_RULE))
 
 
-def load_flat(spark: SparkSession, source: Input, quoted: bool = True) -> DataFrame:
+def load_flat(spark: SparkSession, source: Input, quoted: bool = True, escape: str = BACKSLASH) -> DataFrame:
     """The flat table, from a table or its 17-column tab-separated files."""
-    return load(spark, source, schemas.FLAT, lambda path: read_flat_tsv(spark, path, quoted=quoted))
+    return load(spark, source, schemas.FLAT, lambda path: read_flat_tsv(spark, path, quoted=quoted, escape=escape))
 
 
 def load_star(spark: SparkSession, source: StarInput) -> Star:
-    """The star schema, from its tables or a folder of them."""
-    return read_star(spark, source) if isinstance(source, str) else source
+    """The star schema, from its tables, a folder of them, or the latest version of a stored warehouse."""
+    if not isinstance(source, str):
+        return source
+    return open_warehouse(spark, source).read(*schemas.STAR) if is_versioned(spark, source) else read_star(spark, source)
 
 
 def load_log(spark: SparkSession, source: Input) -> DataFrame:
     """Sightings, from a table or a log of JSON lines. A missing log is empty.
 
-    Lines without a `dataset` take the log's name, and lines without a `seq` are numbered as they are read.
+    Lines without a `dataset` take the log's name. Unless all lines have a `seq`, they are numbered by file name and
+    by their place in the file.
     """
     if isinstance(source, str) and not filesystem.exists(spark, source):
         return read_json_lines(spark, [])
 
     def read_lines(path: str) -> DataFrame:
-        defaults = {"seq": F.monotonically_increasing_id(), "dataset": F.lit(PurePosixPath(path).stem)}
-        return read_json_lines(spark, [path]).withColumns({name: F.coalesce(name, defaults[name]) for name in defaults})
+        dataset = F.coalesce("dataset", F.lit(PurePosixPath(path).stem))
+        lines = materialize(read_json_lines(spark, [path], place="place").withColumn("dataset", dataset))
+        numbered = lines if lines.where(F.isnull("seq")).isEmpty() else number_rows(lines, "seq", ["place"])
+        return numbered.drop("place")
 
     return load(spark, source, schemas.SIGHTING, read_lines)
+
+
+def identity_of(spark: SparkSession, source: Input) -> str:
+    """A checksum that changes with the input: of its files' names, sizes and times, or of a DataFrame's rows."""
+    rows = filesystem.data_files(spark, source) if isinstance(source, str) else source
+    return str(rows.agg(F.sum(wide(F.xxhash64(F.to_json(F.struct("*")))))).first()[0])

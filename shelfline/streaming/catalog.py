@@ -16,9 +16,12 @@ def stream_clean_catalog(
     spark: SparkSession, landing: str, rules: Input, store: str, files_per_batch: int | None = None
 ) -> JobResult:
     """Clean the newly arrived rows. A product is replaced only by a better-ranked row, however late that comes."""
-    raw = arriving_files(spark, landing, schemas.RAW_CATALOG, files_per_batch)
-    candidates = cleaning.candidates(cleaning.parse_export(raw), load_rules(spark, rules))
-    run_pass(candidates, store, _winners(spark, store).upsert)
+    category_rules, winners = load_rules(spark, rules), _winners(spark, store)
+
+    def take_batch(raw: DataFrame) -> None:
+        winners.upsert(cleaning.candidates(cleaning.parse_export(raw), category_rules))
+
+    run_pass(arriving_files(spark, landing, schemas.RAW_CATALOG, files_per_batch), store, take_batch)
     return JobResult(read_catalog(spark, store), {})
 
 

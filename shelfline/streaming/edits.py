@@ -11,6 +11,7 @@ from shelfline.operators import edits as editing
 from shelfline.operators.star import highest_id
 from shelfline.plans.results import JobResult
 from shelfline.scaling.joins import union_all
+from shelfline.scaling.ordering import number_rows
 from shelfline.scaling.workspace import materialize, run_together, staging_folder
 from shelfline.schemas import EDITABLE, FLAG, LONG, ROW_EDIT, TEXT, struct, types_of
 from shelfline.sources.inputs import StarInput, load_star
@@ -42,7 +43,8 @@ def stream_row_edits(
         with_values = editing.product_edits(edits, "insert", "update")
         with staging_folder(spark) as staging:
             reviewed = materialize(editing.review_edits(with_values, tables), staging)
-            changes = _changes(reviewed, editing.product_edits(edits, "delete"), last_id)
+            inserts = _new_inserts(reviewed, products.unmerged(), last_id, staging)
+            changes = _changes(inserts, reviewed, editing.product_edits(edits, "delete"))
             upserts = {
                 "products": lambda: products.upsert(changes),
                 "refusals": lambda: refusals.upsert(editing.refused(reviewed)),
@@ -64,17 +66,18 @@ def read_refused_edits(spark: SparkSession, store: str) -> DataFrame:
     return _refusals(spark, store).read()
 
 
-def _changes(reviewed: DataFrame, deletes: DataFrame, last_id: int) -> DataFrame:
-    inserts = editing.accepted(reviewed, "insert").select("edit_id", _new_id(last_id).alias("id"), *_starting_values())
+def _changes(inserts: DataFrame, reviewed: DataFrame, deletes: DataFrame) -> DataFrame:
     updates = editing.column_changes(reviewed).withColumnRenamed("record_id", "old_id")
     marks = deletes.dropna(subset="record_id").select(F.col("record_id").alias("old_id"), F.lit(True).alias("deleted"))
     return union_all([inserts, updates, marks])
 
 
-def _new_id(last_id: int) -> Column:
-    """An id that follows from the edit alone, so a redelivered insert gets it again. Signs take turns."""
-    edit_id = F.col("edit_id")
-    return F.when(edit_id > 0, edit_id * 2).otherwise(1 - edit_id * 2) + last_id
+def _new_inserts(reviewed: DataFrame, stored: DataFrame, last_starting_id: int, staging: str) -> DataFrame:
+    """The accepted inserts that are not stored yet, numbered above every id in use."""
+    inserted = stored.where(F.isnotnull("edit_id")).select("edit_id", "id")
+    new = number_rows(editing.accepted(reviewed, "insert").join(inserted, "edit_id", "anti"), "id", staging=staging)
+    new_id = F.col("id") + max(last_starting_id, highest_id(inserted))
+    return new.select("edit_id", new_id.alias("id"), *_starting_values())
 
 
 def _starting_values() -> list[Column]:

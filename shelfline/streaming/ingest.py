@@ -3,35 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline import schemas
-from shelfline.operators.dedupe import first_sightings, skip_seen
+from shelfline import filesystem, schemas
+from shelfline.operators.dedupe import first_sightings
 from shelfline.plans.results import JobResult, finish
-from shelfline.scaling.joins import fits_broadcast
+from shelfline.scaling.workspace import materialize, staging_folder
+from shelfline.sources.layouts import Bucketed
 from shelfline.sources.versions import VersionedTables
 from shelfline.streaming.passes import arriving_files, run_pass
 
+_TABLES = {"products": schemas.SIGHTING, "keys": schemas.struct(key=schemas.TEXT)}
 
-def resume_ingest(spark: SparkSession, landing: str, store: str, files_per_batch: int | None = None) -> JobResult:
+
+def resume_ingest(
+    spark: SparkSession, landing: str, store: str, files_per_batch: int | None = None, key_buckets: int | None = None
+) -> JobResult:
     """Store the products that have newly arrived as sightings, and report how many this pass added.
 
     The stored keys are the job's whole memory. That, unlike a streaming `dropDuplicates`, lets the lowest `seq` win
-    within a batch and makes a repeated batch add nothing.
+    within a batch and makes a repeated batch add nothing. They lie in a narrow table of `key_buckets` buckets, so only
+    a batch is ever shuffled. The first pass fixes that number, by default at the cluster's parallelism.
     """
-    tables = VersionedTables(spark, store, {"products": schemas.SIGHTING})
+    tables = open_store(spark, store, key_buckets)
     added = []
 
     def take_batch(sightings: DataFrame) -> None:
-        stored = _possible_repeats(tables.read()["products"], sightings)
-        new = skip_seen(first_sightings(sightings), stored, unique=True)
-        added.append(tables.commit(append={"products": new})["products"].count())
-        tables.compact("products")
+        with staging_folder(spark) as staging:
+            new = materialize(unseen_products(sightings, tables), staging)
+            tables.commit(append={"products": new.select(*schemas.SIGHTING.names), "keys": new.select("key")})
+            added.append(new.count())
+        for table in _TABLES:
+            tables.compact(table)
 
     run_pass(arriving_files(spark, landing, schemas.SIGHTING, files_per_batch), store, take_batch)
-    return finish(tables.read()["products"], store, batches=len(added), added_products=sum(added))
+    return finish(tables.read("products")["products"], store, batches=len(added), added_products=sum(added))
+
+
+def open_store(spark: SparkSession, store: str, key_buckets: int | None = None) -> VersionedTables:
+    """The stored `products` and their `keys`. A store that has only the products gets the keys from them."""
+    settings = f"{store}/settings.json"
+    if not filesystem.exists(spark, settings):
+        filesystem.write_json(spark, settings, {"key_buckets": key_buckets or spark.sparkContext.defaultParallelism})
+    layout = Bucketed("key", filesystem.read_json(spark, settings)["key_buckets"])
+    tables = VersionedTables(spark, store, _TABLES, {"keys": layout})
+    if tables.parts("products") and not tables.parts("keys"):
+        tables.commit(append={"keys": _with_key(tables.read()["products"]).select("key")})
+    return tables
+
+
+def unseen_products(sightings: DataFrame, tables: VersionedTables) -> DataFrame:
+    """The first sighting of each product that the store lacks, with its `key`."""
+    new = _with_key(first_sightings(sightings))
+    for keys in tables.read_apart("keys"):
+        new = new.join(keys, "key", "anti")
+    return new
 
 
-def _possible_repeats(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """A batch small enough to broadcast is looked up while the stored keys are read, so those need no shuffle."""
-    key = F.struct(*schemas.PRODUCT_KEY)
-    batch_keys = batch.select(key.alias("key"))
-    return stored.join(batch_keys, key == F.col("key"), "semi") if fits_broadcast(batch_keys) else stored
+def _with_key(sightings: DataFrame) -> DataFrame:
+    """As JSON, a null id is a key like any other."""
+    return sightings.withColumn("key", F.to_json(F.array(*schemas.PRODUCT_KEY)))

@@ -43,8 +43,11 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished upsert. Parts that are not compacted yet are merged on the way."""
-        stored = self._tables.read()["rows"]
-        return self._merge(stored) if self._tables.parts("rows") > 1 else stored
+        return self._merge(self.unmerged()) if self._tables.parts("rows") > 1 else self.unmerged()
+
+    def unmerged(self) -> DataFrame:
+        """The stored rows, among which a key may recur. Unlike `read`, this needs no shuffle."""
+        return self._tables.read()["rows"]
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge rows in. Readers see all of them or none."""

@@ -1,8 +1,8 @@
 """Monitoring a running crawl: responses and failures per hour, shop and kind.
 
 No response is too late to count, so no watermark could ever clear a state store of payload ids. They are kept in a
-table instead, which is committed together with the figures. Ids follow the order of storing, so a batch reads only
-the narrow range of that table that it overlaps.
+table instead, which is committed together with the figures. Ids follow the order of storing, so that table is split
+into blocks of consecutive ids, and a batch reads only the blocks that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from shelfline.operators.responses import with_document
 from shelfline.plans.results import JobResult
 from shelfline.scaling.workspace import materialize, staging_folder
 from shelfline.schemas import INSTANT, LONG, PAYLOAD, TEXT, struct
+from shelfline.session import accept_repeated_json_keys
+from shelfline.sources.layouts import Partitioned
 from shelfline.sources.versions import VersionedTables
 from shelfline.streaming.passes import arriving_files, run_pass
 
@@ -23,25 +25,26 @@ _KEY = ("hour_start", "source", "kind")
 _FIGURES = ("responses", "failed", "body_chars")
 _TABLES = {
     "hours": struct(hour_start=INSTANT, source=TEXT, kind=TEXT, **dict.fromkeys(_FIGURES, LONG)),
-    "counted": struct(payload_id=LONG),
+    "counted": struct(payload_id=LONG, block=LONG),
 }
+_BLOCK_BITS = 20
+# Block numbers start over after this many, which bounds the folders however far apart ids lie.
+_BLOCKS = 4096
 
 
 def stream_crawl_progress(
     spark: SparkSession, landing: str, store: str, files_per_batch: int | None = None
 ) -> JobResult:
     """Add the newly arrived responses to the stored hourly figures. A repeated payload counts once."""
-    tables = VersionedTables(spark, store, _TABLES)
+    accept_repeated_json_keys(spark)
+    tables = _open(spark, store)
 
     def take_batch(measured: DataFrame) -> None:
         with staging_folder(spark) as staging:
-            responses = materialize(measured.distinct(), staging)
-            lowest, highest = responses.agg(F.min("payload_id"), F.max("payload_id")).first()
-            counted = tables.read()["counted"].where(F.col("payload_id").between(lowest, highest))
-            new = responses.join(counted, "payload_id", "anti")
-            tables.commit(append={"hours": _per_hour(new), "counted": new.select("payload_id")})
+            new = uncounted(materialize(measured.distinct(), staging), store)
+            tables.commit(append={"hours": _per_hour(new), "counted": new.select("payload_id", "block")})
         tables.compact("hours", _per_hour)
-        tables.compact("counted", lambda ids: ids.orderBy("payload_id"))
+        tables.compact("counted")
 
     run_pass(_measured(arriving_files(spark, landing, PAYLOAD, files_per_batch)), store, take_batch)
     return JobResult(read_progress(spark, store), {})
@@ -49,7 +52,19 @@ def stream_crawl_progress(
 
 def read_progress(spark: SparkSession, store: str) -> DataFrame:
     """The hourly figures as of the last finished batch."""
-    return _per_hour(VersionedTables(spark, store, _TABLES).read()["hours"])
+    return _per_hour(_open(spark, store).read("hours")["hours"])
+
+
+def uncounted(responses: DataFrame, store: str) -> DataFrame:
+    """The responses whose `payload_id` the store hasn't counted, with the `block` of that id."""
+    placed = responses.withColumn("block", F.pmod(F.shiftright("payload_id", _BLOCK_BITS), F.lit(_BLOCKS)))
+    blocks = [block for (block,) in placed.select("block").distinct().collect()]
+    counted = _open(responses.sparkSession, store).read("counted")["counted"]
+    return placed.join(counted.where(F.col("block").isin(blocks)), "payload_id", "anti")
+
+
+def _open(spark: SparkSession, store: str) -> VersionedTables:
+    return VersionedTables(spark, store, _TABLES, {"counted": Partitioned("block")})
 
 
 def _measured(payloads: DataFrame) -> DataFrame:

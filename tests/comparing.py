@@ -34,9 +34,20 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return [column[0] for column in result.description], result.fetchall()
 
 
+def sql_types(data_dir: str, sql: str) -> list[str]:
+    """The types of a DuckDB query's columns, by Spark's names for them."""
+
+    def in_spark(name: str) -> str:
+        if name.endswith("[]"):
+            return f"array<{in_spark(name.removesuffix('[]'))}>"
+        return {"VARCHAR": "string", "INTEGER": "int"}.get(name, name.lower())
+
+    return [in_spark(str(data_type)) for data_type in _connection(data_dir).sql(sql).types]
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
-    assert frame.columns == columns
+    assert frame.dtypes == list(zip(columns, sql_types(data_dir, sql)))
     assert_same_rows(tuples_of(frame), expected)
 
 

@@ -3,9 +3,10 @@ import shutil
 
 import pytest
 
-from shelfline import cli
+from shelfline import cli, schemas
 from shelfline.sources.jdbc import embedded_database
-from tests.comparing import table_rows
+from tests.building import edit
+from tests.comparing import table_rows, tuples_of
 
 
 @pytest.fixture
@@ -32,6 +33,18 @@ def test_the_jobs_chain_from_a_raw_export_to_reports(spark, run, sample_dir, out
     assert sum(row.total_products for row in spark.read.parquet(f"{out}/shown").collect()) == loaded["fact_rows"]
 
 
+def test_edits_of_a_loaded_warehouse_show_in_its_reports(spark, make, run, tmp_path, out):
+    make(schemas.CATALOG, {"source": "shop_a", "category": "Môi", "price": 50}).write.parquet(f"{tmp_path}/catalog")
+    edits = edit(1, "insert", source_id=1, category_id=1, brand_id=1, price=10), edit(2, "update", 2, price=90)
+    make(schemas.ROW_EDIT, *edits).write.parquet(f"{tmp_path}/edits")
+    run(f"load-star-schema --catalog {tmp_path}/catalog --target {out}/star")
+    for job in ("insert-products", "insert-products", "update-products"):
+        run(f"{job} --edits {tmp_path}/edits --warehouse {out}/star")
+    run(f"publish-warehouse-files --star {out}/star --base {out}/files")
+    run(f"run-report --name price_range --flat {out}/files/flat_products.tsv --output {out} --save-rows {out}/rows")
+    assert tuples_of(spark.read.parquet(f"{out}/rows")) == [("shop_a", "Môi", 50, 90, 70)]
+
+
 def test_a_job_never_overwrites_its_own_input(spark, odd_dir, tmp_path, capsys):
     star = shutil.copytree(odd_dir, tmp_path / "kho hàng")
     with pytest.raises(SystemExit, match="2"):

@@ -5,7 +5,8 @@ import pytest
 
 from shelfline import schemas
 from shelfline.operators.records import CONSOLIDATED_COLUMNS, EXPORT_COLUMNS, REQUIRED_FIELDS
-from shelfline.plans import cleaning, ingest
+from shelfline.plans import cleaning, crawl, ingest
+from shelfline.sources import crawl_logs
 from tests.building import RULES, csv_records, json_lines, payload
 from tests.comparing import rows_of, tuples_of
 
@@ -121,3 +122,101 @@ def test_consolidated_logs_can_be_queried_and_cleaned(spark, make, tmp_path, out
     assert tuple(csv_records(f"{out}/csv")[0]) == CONSOLIDATED_COLUMNS
     catalog, _ = cleaning.clean_catalog(spark, f"{out}/csv", make(schemas.CATEGORY_RULE, *RULES), f"{out}/clean")
     assert {row["name"]: row["num_images"] for row in rows_of(catalog)} == {'Son "Lụa", đỏ': 1, "Kem": 0}
+
+
+def test_a_deep_ingest_takes_its_limits(spark, make, out):
+    # The reviews and comments are made up for the test.
+    entries = [{"content": text} for text in "abc"]
+    payloads = make(
+        schemas.PAYLOAD,
+        listing(1, {"id": 1}, {"id": 1}, {"id": 2}, {"id": 3}) | {"page": 1},
+        listing(2, {"id": 4}) | {"page": 2},
+        listing(3, {"id": 5}, category="kem-c2") | {"page": 1},
+        payload(4, "reviews", {"data": {"reviews": entries}}, product_id="1"),
+        payload(5, "comments", {"data": {"comments": entries}}, product_id="1"),
+    )
+    limits = {"categories": ["son-c1"], "max_pages": 1, "max_products": 2, "reviews": 1, "comments": 2}
+    runs = [ingest.ingest_deep_products(spark, payloads, out, **limits) for _ in range(3)]
+    assert [summary["added_products"] for _, summary in runs] == [2, 1, 0]
+    log = sorted(rows_of(runs[-1].rows), key=lambda record: record["seq"])
+    assert [(each["product_id"], len(each["reviews"]), len(each["comments"])) for each in log] == [
+        ("1", 1, 2), ("2", 0, 0), ("3", 0, 0),
+    ]
+
+
+def test_a_log_takes_over_earlier_lines_and_catches_up_after_a_stop(spark, make, out, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    Path(out, "job").mkdir(parents=True)
+    Path(out, "job", "part-earlier.json").write_text(json.dumps({"source": "shop_a", "product_id": "1"}))
+    payloads = make(schemas.PAYLOAD, listing(1, {"id": 1}, {"id": 2}))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(crawl_logs, "write_json_lines", stop)
+        ingest.ingest_deep_products(spark, payloads, out, "job")
+    assert ingest.ingest_deep_products(spark, payloads, out, "job").rows.count() == 2
+    assert sorted(record["product_id"] for record in json_lines(f"{out}/job")) == ["1", "2"]
+
+
+def test_a_crawl_job_keeps_to_the_chosen_categories_and_resumes(spark, make, out):
+    tree = {"data": {"categoryLeft": {"subCate": [{"name": "Son môi", "url": "/danh-muc/son-c1.html"}]}}}
+    payloads = make(
+        schemas.PAYLOAD,
+        payload(1, "category_tree", tree),
+        listing(2, {"id": 7}),
+        listing(3, {"id": 8}, category="kem-c2"),
+        payload(4, "listing", None, category_key="son-c1"),
+        payload(5, "sitemap", "<loc>https://b.example/collections/toc</loc>"),
+        payload(6, "collection_products", {"products": [{"id": 7}]}, category_key="toc", category_name="Tóc"),
+    )
+    records, summary = crawl.run_crawl_job(spark, payloads.union(payloads), out)
+    assert tuples_of(records, "source", "product_id", "crawl_category_name", "category_path") == [
+        ("shop_a", "7", "Son môi", None), ("shop_b", "7", "toc", "Tóc"),
+    ]
+    assert set(summary["shop_a"].values()) == {1} and summary["shop_b"]["added_products"] == 1
+
+    _, summary = crawl.run_crawl_job(spark, payloads, out, shops=["shop_a"], categories=["son-c1", "kem-c2"])
+    assert (summary["shop_a"]["added_products"], summary["shop_a"]["stored_products"]) == (1, 2)
+    assert len(json_lines(f"{out}/exports/shop_a_full/json")) == len(csv_records(f"{out}/exports/shop_a_full/csv")) == 2
+
+
+def test_feedback_is_archived_once_uncut_and_as_last_seen(spark, make, out):
+    # The comments and the error page are made up for the test.
+    def comments(payload_id, *entries):
+        return payload(payload_id, "comments", {"data": {"comments": list(entries)}}, product_id="7")
+
+    question = {"content": "còn  không " * 99, "user": {"fullname": " An "}, "like_count": 1}
+    answered = question | {"like_count": 4, "sub_comments": [{"content": " "}, {"content": "còn"}]}
+    failed = payload(3, "reviews", "<html>502</html>", product_id="7")
+    payloads = make(schemas.PAYLOAD, comments(1, question, None), comments(2, question, answered), failed, failed)
+    archive, summary = crawl.collect_feedback(spark, payloads, out)
+    (entry,) = rows_of(archive)
+    assert summary == {"entries": 1, "unreadable_responses": 1}
+    assert (entry["author"], len(entry["content"]), entry["like_count"], entry["replies"]) == ("An", 989, 4, ["còn"])
+    assert (entry["first_seen"].minute, entry["last_seen"].minute) == (1, 2)
+
+
+def test_any_field_can_be_verified(spark, make, out):
+    stars = [{"star": 4, "count": 1}, {"star": None, "count": 9}, {"star": 5, "count": 3}, {"star": 4, "count": 2}]
+    record = {"seq": 1, "source": "shop_a", "product_id": "7", "name": "Son Lụa", "sold_count": 100, "available": True}
+    record |= {"tags": ["a", None], "star_breakdown": stars, "rating_average": float("nan")}
+    cases = [
+        ("name", '"Son Lụa"', None, "ok"),
+        ("name", '"son lụa"', None, "wrong"),
+        ("sold_count", "105", 5.0, "ok"),
+        ("sold_count", "106", 5.0, "wrong"),
+        ("sold_count", '"many"', None, "wrong"),
+        ("available", "true", None, "ok"),
+        ("rating_average", "NaN", None, "ok"),
+        ("tags", '["a", null]', None, "ok"),
+        ("tags", '[null, "a"]', None, "wrong"),
+        ("star_breakdown", '{"5": 3, "4": 2}', None, "ok"),
+        ("star_breakdown", '[{"star": 5, "count": 3}, {"star": 4, "count": 2}]', None, "ok"),
+        ("star_breakdown", '{"5": 3, "4": 1}', None, "wrong"),
+        ("price", "5", None, "wrong"),
+        ("colour", '"red"', None, "wrong"),
+    ]
+    known = make(schemas.EXPECTATION, *(("shop_a", "7", *case[:3]) for case in cases), ("shop_b", "7", "sku", "1", None))
+    findings, summary = ingest.verify_catalog_fields(spark, make(schemas.SIGHTING, record), known, out)
+    assert set(tuples_of(findings, "field", "expected", "tolerance", "outcome")) == {*cases, ("sku", "1", None, "not_found")}
+    assert summary == {"ok": 7, "wrong": 7, "not_found": 1, "succeeded": False}

@@ -8,23 +8,46 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.operators import capture, cleaning, discovery, edits, product_pages, records, reports, similarity
-from shelfline.operators.categories import CategoryRules, Rule, classify_product_type
+from shelfline.operators.categories import classify_product_type, map_categories
 from shelfline.operators.summaries import approx_distinct_products
 from shelfline.sources.parquet import read_table
 from tests.building import RULES, edit, payload
 from tests.comparing import tuples_of
 
-CATEGORY_RULES = CategoryRules(Rule(**rule) for rule in RULES)
+
+@pytest.fixture
+def rules(make):
+    return make(schemas.CATEGORY_RULE, *RULES)
+
+
+def test_fifty_thousand_rules_are_applied(spark, at_scale, make, rules):
+    many = spark.range(100, 50_100).selectExpr(
+        "id",
+        "array('root', 'keyword', 'whole', 'slug')[int(id % 4)]",
+        "concat(if(id % 4 = 3, 'loai-', 'loai san pham '), id, 'x')",
+        "if(id = 105, 'mini', null)",
+        "concat('Nhóm ', id)",
+    )
+    labels = [
+        ({"source": "shop_a", "category_path": "loai san pham 50096x / Con"}, 50_096),
+        ({"product_type": "Bộ LOẠI  sản phẩm 50097x, loại sản phẩm 101x"}, 101),
+        ({"product_type": "loại sản phẩm 105x mini", "crawl_category_name": "Loại 50099x!"}, 50_099),
+        ({"product_type": "Loại sản phẩm 50098x", "category_path": "Loại 103x"}, 50_098),
+        ({"product_type": "loại sản phẩm 50098xx"}, None),
+    ]
+    raw = make(schemas.RAW_CATALOG, *(row | {"row_no": n} for n, (row, _) in enumerate(labels)))
+    expected = [(n, rule, f"Nhóm {rule}" if rule else "Khác") for n, (_, rule) in enumerate(labels)]
+    assert tuples_of(map_categories(raw, rules.union(many)), "row_no", "rule_id", "category") == expected
 
 
-def test_product_types_are_classified_by_the_first_rule_that_fits(make):
+def test_product_types_are_classified_by_the_first_rule_that_fits(make, rules):
     expected = {"Nước hoa": "Hương", "Nước hoa hồng": "Da Mặt", "Nước hoa cho tóc": "Tóc", "Restock": "Tóc"}
     expected |= {"KHÁC": "Khác", "Khác biệt": None, "": None}
     rows = make("product_type string", *((product_type,) for product_type in expected))
-    assert dict(tuples_of(classify_product_type(rows, CATEGORY_RULES), "product_type", "category")) == expected
+    assert dict(tuples_of(classify_product_type(rows, rules), "product_type", "category")) == expected
 
 
-def test_the_best_row_is_the_newest_then_cheapest_best_stocked_best_selling_and_first(make):
+def test_the_best_row_is_the_newest_then_cheapest_best_stocked_best_selling_and_first(make, rules):
     best_first = [
         ("2026-03-02", "900", "0", "0"),
         ("2026-03-01T07:00+07:00", str(-(2**63)), "0", "0"),
@@ -41,14 +64,14 @@ def test_the_best_row_is_the_newest_then_cheapest_best_stocked_best_selling_and_
         for rank, values in enumerate(best_first)
         if rank >= first
     ]
-    catalog = cleaning.clean_catalog(make(schemas.RAW_CATALOG, *rows), CATEGORY_RULES)
+    catalog = cleaning.clean_catalog(make(schemas.RAW_CATALOG, *rows), rules)
     assert tuples_of(catalog, "name", "brand") == [(str(n), str(n)) for n in range(6)]
 
 
-def test_the_cleaners_single_steps_compose_to_the_whole(spark, odd_dir):
+def test_the_cleaners_single_steps_compose_to_the_whole(spark, odd_dir, rules):
     raw = read_table(spark, odd_dir, "raw_catalog")
-    stepwise = cleaning.dedupe_latest(cleaning.candidates(cleaning.parse_export(raw.repartition(5)), CATEGORY_RULES))
-    assert tuples_of(cleaning.as_catalog(stepwise)) == tuples_of(cleaning.clean_catalog(raw, CATEGORY_RULES))
+    stepwise = cleaning.dedupe_latest(cleaning.candidates(cleaning.parse_export(raw.repartition(5)), rules))
+    assert tuples_of(cleaning.as_catalog(stepwise)) == tuples_of(cleaning.clean_catalog(raw, rules))
 
 
 def test_category_links_are_normalized(make):
@@ -139,3 +162,12 @@ def test_no_similar_pair_is_missed_at_any_name_length(make, threshold):
         if Fraction(len(word_sets[a] & word_sets[b]), len(word_sets[a] | word_sets[b])) >= threshold
     ]
     assert tuples_of(similarity.similar_listings(make(schemas.FLAT, *rows), threshold), "id_a", "id_b") == expected
+
+
+@pytest.mark.parametrize(("hot_shop", "other_shop"), [("shop_a", "shop_b"), ("shop_b", "shop_a")])
+def test_the_pairs_of_a_name_that_either_shop_repeats_are_shared_out(at_scale, make, hot_shop, other_shop):
+    rows = [(hot_shop, "son moi")] * 2000 + [(other_shop, "Son môi")] * 10
+    rows += [(shop, f"kem {number}") for shop in (hot_shop, other_shop) for number in range(4000)]
+    flat = make(schemas.FLAT, *({"id": n, "source_name": shop, "name": name} for n, (shop, name) in enumerate(rows)))
+    per_task = [pairs for _, pairs in tuples_of(similarity.similar_listings(flat).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 24_000 and max(per_task) < 2 * 24_000 / 8

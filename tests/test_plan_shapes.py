@@ -5,8 +5,19 @@ import re
 import pytest
 
 from shelfline import schemas
-from shelfline.operators import capture, cleaning, dedupe, enrichment, product_pages, reports, summaries
-from shelfline.operators.categories import CategoryRules
+from shelfline.operators import (
+    capture,
+    categories,
+    cleaning,
+    dedupe,
+    discovery,
+    enrichment,
+    history,
+    listings,
+    product_pages,
+    reports,
+    summaries,
+)
 from shelfline.sources.parquet import read_table
 from shelfline.sources.stored_reports import REPORTS
 from tests.building import physical_plan, settings
@@ -35,11 +46,27 @@ def test_report_filters_reach_the_scan(table):
 
 
 def test_the_cleaner_shuffles_once_and_picks_its_winners_before_that(table):
-    rules = CategoryRules.from_table(table("category_rules"))
-    _, before_shuffle = physical_plan(cleaning.clean_catalog(table("raw_catalog"), rules)).split("Exchange")
+    catalog = cleaning.clean_catalog(table("raw_catalog"), table("category_rules"))
+    _, before_shuffle = physical_plan(catalog).split(" Exchange")
     assert "partial_min_by" in before_shuffle
 
 
+def test_rows_only_look_their_category_up_so_filters_reach_the_scan(table):
+    plan = physical_plan(categories.map_categories(table("raw_catalog"), table("category_rules")).where("row_no = 5"))
+    assert "EqualTo(row_no,5)" in plan and plan.count("Join") == 1 and "java_method" not in plan
+
+
+@pytest.mark.parametrize("operator", [listings.crawl_completeness, discovery.extract_sitemap_links])
+def test_no_body_is_shuffled_where_only_ids_or_links_are_needed(table, operator):
+    after_first_shuffle, _ = physical_plan(operator(table("payloads"))).rsplit("Exchange", 1)
+    assert "body" not in after_first_shuffle
+
+
+def test_price_changes_are_found_once(table):
+    plan = physical_plan(history.price_history(table("sightings")))
+    assert plan.count("FileScan") == 2 and plan.count(" Exchange") == 3
+
+
 def test_a_summary_of_the_catalog_reads_no_nested_field(table):
     plan = physical_plan(summaries.brand_stats(dedupe.consolidate(table("sightings"))))
     assert columns_read(plan) == {"seq", "dataset", "source", "product_id", "brand", "price"}

@@ -7,7 +7,7 @@ import pytest
 
 from shelfline.queries.registry import all_queries, equivalent_sql
 from tests.building import AT_SCALE, settings
-from tests.comparing import assert_same_rows, run_sql, tuples_of
+from tests.comparing import assert_same_rows, run_sql, sql_types, tuples_of
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -26,9 +26,9 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """
     large_cluster = spark.newSession()
 
-    def run(name: str, tables: str) -> tuple[list[str], list[tuple]]:
+    def run(name: str, tables: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         frame = QUERIES[name](large_cluster if tables == "odd" else spark, folders[tables])
-        return frame.columns, tuples_of(frame)
+        return frame.dtypes, tuples_of(frame)
 
     cases = [test.callspec.params for test in request.session.items if test.module is request.module]
     with settings(large_cluster, AT_SCALE), ThreadPoolExecutor(5) as pool:
@@ -40,8 +40,9 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, folders, name, tables):
     columns, rows = results[name, tables].result()
-    expected_columns, expected_rows = run_sql(folders[tables], equivalent_sql(QUERIES[name]))
-    assert columns == expected_columns
+    sql = equivalent_sql(QUERIES[name])
+    expected_columns, expected_rows = run_sql(folders[tables], sql)
+    assert columns == list(zip(expected_columns, sql_types(folders[tables], sql)))
     assert_same_rows(rows, expected_rows)
 
 

@@ -6,7 +6,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
-from shelfline import schemas
+from shelfline import schemas, shops
 from shelfline.queries import analysis, capture, cleaning, crawl, sightings, warehouse
 from tests import plain_python as plain
 from tests.comparing import assert_same_rows, rows_of, table_rows, tuples_of
@@ -178,3 +178,23 @@ def test_upsert_catalog(spark, data_dir):
     ids, highest = tuples_of(merged, "old_id", "id"), max(product["id"] for product in products)
     assert len({new for _, new in ids}) == len(ids)
     assert all(new > highest if old is None else new == old for old, new in ids)
+
+
+def test_verify_catalog_fields(spark, data_dir):
+    def comparable(field: str, value: object) -> str:
+        if field == "star_breakdown" and value is not None:
+            value = sorted({entry["star"]: entry["count"] for entry in value if entry and entry["star"] is not None}.items())
+        return json.dumps(value)
+
+    rows, catalog, expected = table_rows(data_dir, "sightings"), {}, []
+    trusted = [row for row in rows if row["dataset"] in shops.LOG_PRIORITY]
+    for row in sorted(trusted, key=lambda row: (shops.LOG_PRIORITY.index(row["dataset"]), row["seq"])):
+        catalog.setdefault((row["source"], row["product_id"]), row)
+    for row in (row for row in rows if row["dataset"] not in shops.LOG_PRIORITY and row["product_id"] is not None):
+        record = catalog.get((row["source"], row["product_id"]))
+        for field in (name for name in schemas.RECORD.names if name not in schemas.PRODUCT_KEY and row[name] is not None):
+            agrees = record and comparable(field, row[field]) == comparable(field, record[field])
+            outcome = "ok" if agrees else "wrong" if record else "not_found"
+            expected.append((row["seq"], field, record and record["seq"], outcome))
+    findings = sightings.verify_catalog_fields(spark, data_dir)
+    assert_same_rows(tuples_of(findings, "seq", "field", "catalog_seq", "outcome"), expected)

@@ -9,7 +9,7 @@ from shelfline.plans import cleaning, reporting
 from shelfline.queries import cleaning_sql, reports_sql
 from shelfline.sources.delimited import write_flat_tsv
 from shelfline.sources.parquet import read_table, table_path
-from tests.building import csv_lines, csv_records, file_contents, json_lines
+from tests.building import RULES, csv_lines, csv_records, file_contents, json_lines
 from tests.comparing import assert_matches_sql, run_sql, tuples_of
 
 
@@ -76,3 +76,15 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, odd_dir, out
     assert finished and finished.items() < file_contents(out).items()
     assert counts["raw_rows"] > counts["clean_rows"] >= counts["fact_rows"] == counts["flat_rows"]
     assert_matches_sql(report, odd_dir, cleaning_sql.RAW_CATALOG_TO_REPORTS)
+
+
+def test_new_input_never_gets_an_old_report(spark, make, tmp_path, out):
+    def run():
+        return reporting.raw_catalog_to_reports(spark, str(export), make(schemas.CATEGORY_RULE, *RULES), out)
+
+    export = tmp_path / "raw.csv"
+    export.write_text("source,name,price\nshop_a,Son,50\n")
+    assert tuples_of(run().rows) == tuples_of(run().rows) != []
+    export.write_text("source,name,price\nshop_a,Son,500\n")
+    with pytest.raises(ValueError, match="other input"):
+        run()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.sources import delimited, jdbc, json_files, metastore, versions
+from shelfline.sources.inputs import load_log
 from shelfline.sources.parquet import read_table, write_parquet
 from shelfline.sources.stored_reports import REPORTS
 from shelfline.sources.versions import VersionedTables
@@ -17,6 +18,52 @@ from tests.comparing import assert_same_rows, tuples_of
 AWKWARD = [*odd_tables.TEXTS, "\r", "\n", '""', '\\"', "\x00", "\\N", '" ,']
 
 
+def test_backslash_escapes_change_no_value(spark, make, out):
+    texts = [*AWKWARD, "\\", "\\\\", '\\\\"', '"\\', "\t\\", "\\\t", "a\\\nb", "\r\n"]
+    flat = make(schemas.FLAT, *({"id": 1, "name": one, "brand_name": other} for one in texts for other in texts))
+    delimited.write_flat_tsv(flat, out)
+    assert tuples_of(delimited.read_flat_tsv(spark, out)) == tuples_of(flat)
+
+
+def test_an_export_with_sparks_default_settings_is_read(spark, make, out):
+    names = ['Son 5" đỏ', "a\tb", "c:\\d", 'e\\"f', "g\nh", '"']
+    flat = make(schemas.FLAT, *({"id": n, "name": name, "price": 12_000_000} for n, name in enumerate(names)))
+    flat.withColumn("price", F.col("price").cast("double")).coalesce(1).write.csv(out, sep="\t")
+    assert tuples_of(delimited.read_flat_tsv(spark, out)) == tuples_of(flat)
+
+
+@pytest.mark.parametrize("escape", [delimited.BACKSLASH, delimited.QUOTE])
+@pytest.mark.parametrize("damaged", [['2\t"open'], ['2\t"open', '3\t"again'], ['2\t"open', '3\t"shut"', '4\t5"']])
+def test_a_quote_that_never_closes_is_reported(spark, tmp_path, escape, damaged):
+    # The damage is made up for the test.
+    (tmp_path / "flat.tsv").write_text("\n".join(['1\t"two\nlines"', *damaged, "9\tlast"]))
+    with pytest.raises(ValueError, match="flat.tsv has an unbalanced quote"):
+        delimited.read_flat_tsv(spark, str(tmp_path), escape=escape)
+
+
+def test_a_first_label_keeps_what_looks_like_a_byte_order_mark(spark, make, out):
+    rows = make("label string, total long", ("\N{BYTE ORDER MARK}Môi", 1))
+    delimited.write_delimited(rows, out, header=False)
+    assert tuples_of(delimited.read_delimited(spark, out, rows.schema, ",", header=False)) == tuples_of(rows)
+
+
+def test_a_torn_export_or_envelope_is_named(spark, tmp_path):
+    # Both files are made up for the test, and cut off as by a crash.
+    (tmp_path / "shop_a_1.json").write_text('[{"product_id": 1}, {"product_id": 2')
+    (tmp_path / "capture.json").write_text('{"source": "a", "records": [{"url": "/"}')
+    with pytest.raises(ValueError, match="shop_a_1.json is cut off"):
+        json_files.read_latest_export(spark, str(tmp_path), "shop_a")
+    with pytest.raises(ValueError, match="capture.json is cut off"):
+        json_files.read_capture_exports(spark, f"{tmp_path}/capture.json")
+
+
+def test_a_log_without_seq_is_ordered_by_file_and_position(spark, tmp_path):
+    for name, numbers in (("1.jsonl", range(3)), ("2.jsonl", range(3, 400))):
+        (tmp_path / name).write_text("".join(json.dumps({"price": number}) + "\n" for number in numbers))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert [price for _, price in tuples_of(load_log(spark, str(tmp_path)), "seq", "price")] == list(range(400))
+
+
 @pytest.mark.parametrize(("delimiter", "header"), [(",", True), ("\t", False)])
 def test_delimited_text_changes_no_value(spark, make, out, delimiter, header):
     rows = make("a string, b string", *((one, other) for one in AWKWARD for other in AWKWARD))
@@ -119,13 +166,13 @@ def test_the_latest_export_is_chosen_by_name_alone(spark, tmp_path):
     assert json_files.read_latest_export(spark, str(tmp_path), "shop_b").isEmpty()
 
 
-def test_capture_exports_are_one_envelope_each_until_they_grow_too_large(spark, at_scale, odd_dir, tmp_path):
+def test_capture_envelopes_have_one_layout_however_many_an_export_needs(spark, at_scale, odd_dir, tmp_path):
     log = read_table(spark, odd_dir, "capture_log")
     json_files.write_capture_exports(log, f"{tmp_path}/whole")
     envelopes = [json.loads(path.read_bytes()) for path in data_files(tmp_path / "whole") if path.stat().st_size]
     totals = tuples_of(log.groupBy("export_name").count())
     assert sorted((each["source"], each["total"]) for each in envelopes) == totals
-    assert all(list(each) == ["exportedAt", "source", "total", "records"] for each in envelopes)
+    assert all(list(each) == ["exportedAt", "source", "total", "offset", "records"] for each in envelopes)
 
     json_files.write_capture_exports(log, f"{tmp_path}/split", max_bytes=20_000)
     assert len(data_files(tmp_path / "split")) > 2 * len(envelopes)

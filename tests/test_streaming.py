@@ -15,7 +15,7 @@ from shelfline.sources.parquet import read_table, table_path
 from shelfline.sources.versions import VersionedTables
 from shelfline.streaming import catalog, edits, ingest, progress
 from tests import plain_python as plain
-from tests.building import arrow_table
+from tests.building import arrow_table, edit, payload, physical_plan
 from tests.comparing import assert_matches_sql, assert_same_rows, table_rows, tuples_of
 
 
@@ -122,3 +122,33 @@ def test_late_and_repeated_responses_count_once_in_their_own_hour(spark, odd_dir
         key = row["fetched_at"].replace(minute=0, microsecond=0, tzinfo=None), row["source"], row["kind"]
         hours[key] = [sum(pair) for pair in zip(hours.get(key, (0, 0, 0)), (1, failed, len(body)))]
     assert_same_rows(tuples_of(run().rows), [(*key, *figures) for key, figures in hours.items()])
+
+
+def test_inserts_with_huge_edit_ids_get_the_next_free_ids(spark, empty_dir, tmp_path, out):
+    landing, huge = Landing(tmp_path, "row_edits"), edit(2**62 + 1, "insert", name="Kem")
+    landing.deliver([huge], [huge, edit(-(2**63), "insert", name="Son")])
+    products, _ = edits.stream_row_edits(spark, landing.path, empty_dir, out, files_per_batch=1)
+    assert tuples_of(products, "id", "name") == [(1, "Kem"), (2, "Son")]
+
+
+def test_stored_keys_are_never_shuffled(spark, at_scale, make, tmp_path, out):
+    def sightings(*ids):
+        return [{"seq": seq, "source": "shop_a", "product_id": product_id} for seq, product_id in enumerate(ids)]
+
+    landing = Landing(tmp_path, "sightings")
+    landing.deliver(sightings("1", None), sightings("2"))
+    ingest.resume_ingest(spark, landing.path, out, files_per_batch=1, key_buckets=3)
+    new = ingest.unseen_products(make(schemas.SIGHTING, *sightings("1", "2", "3", None)), ingest.open_store(spark, out))
+    plan = physical_plan(new)
+    assert plan.count("Bucketed: true") == 2 and plan.count("Exchange hashpartitioning(key") == 1
+    assert tuples_of(new, "product_id") == [("3",)]
+
+
+def test_a_late_payload_opens_only_its_own_block_of_ids(spark, make, tmp_path, out):
+    landing, block = Landing(tmp_path, "payloads"), 2**20
+    landing.deliver([payload(number * block, "listing", {}) for number in range(4)])
+    progress.stream_crawl_progress(spark, landing.path, out)
+    for file in Path(out).rglob("block=[12]/*.parquet"):
+        file.write_text("damage made up for the test, which would fail any read of this block")
+    batch = make("payload_id long", (0,), (1,), (3 * block,), (3 * block + 1,))
+    assert tuples_of(progress.uncounted(batch, out), "payload_id") == [(1,), (3 * block + 1,)]

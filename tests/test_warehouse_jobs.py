@@ -2,12 +2,17 @@ import re
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from shelfline import schemas
 from shelfline.operators.quality import check_constraints
-from shelfline.plans import backup, maintenance, warehouse
+from shelfline.plans import backup, maintenance, reporting, warehouse
 from shelfline.sources.delimited import read_flat_tsv, write_delimited
+from shelfline.sources.inputs import load_star
+from shelfline.sources.jdbc import embedded_database
+from shelfline.sources.layouts import Plain
 from shelfline.sources.parquet import read_star
+from shelfline.sources.stored_reports import read_report
 from tests.building import edit, file_contents, settings, write_tables
 from tests.comparing import tuples_of
 
@@ -29,7 +34,7 @@ def star_dir(tmp_path) -> str:
 
 
 def current(spark, path: str, table: str, *columns: str) -> list[tuple]:
-    return tuples_of(maintenance.open_warehouse(spark, path).read()[table], *columns)
+    return tuples_of(load_star(spark, path)[table], *columns)
 
 
 def test_loading_a_csv_catalog_twice_adds_no_rows_and_leaves_no_staging(spark, make, tmp_path, out):
@@ -40,7 +45,7 @@ def test_loading_a_csv_catalog_twice_adds_no_rows_and_leaves_no_staging(spark, m
     for _ in range(2):
         _, summary = warehouse.load_star_schema(spark, f"{tmp_path}/csv", out)
 
-    star = read_star(spark, out)
+    star = load_star(spark, out)
     assert summary == {"input_rows": 4, "valid_input_rows": 3, "fact_rows": 3} and set(shared.iterdir()) == before
     assert [tuples_of(star[name]) for name in ("sources", "categories")] == [[(1, "shop_a")], [(1, "Unknown")]]
     assert tuples_of(star["brands"]) == [(1, "Lụa"), (2, "lụa")]
@@ -161,3 +166,108 @@ def test_a_warehouse_can_start_from_published_partitions(spark, make, star_dir,
     batch = make(schemas.ROW_EDIT, edit(1, "insert", category_id=2))
     maintenance.insert_products(spark, batch, out, start_from=f"{tmp_path}/published")
     assert current(spark, out, "products", "id", "category_id") == [(1, 1), (2, 2), (3, None), (4, 2)]
+
+
+def test_a_backup_of_reports_or_of_files_with_different_columns_reads_back_equal(spark, star_dir, tmp_path, out):
+    names = ["category_count", "category_scale"]
+    flat, _ = warehouse.publish_warehouse_files(spark, star_dir, out)
+    reporting.refresh_reports(spark, flat, f"{tmp_path}/báo cáo", names)
+    for rows in (spark.range(2), spark.range(2, 3).selectExpr("id", "'new' as note")):
+        rows.write.parquet(f"{tmp_path}/grown", mode="append")
+
+    datasets = {"reports": f"{tmp_path}/báo cáo", "grown": f"{tmp_path}/grown"}
+    _, summary = backup.backup_warehouse(spark, datasets, f"{tmp_path}/sao lưu")
+    assert summary["succeeded"]
+    for name in names:
+        copy, original = (read_report(spark, name, path) for path in (f"{summary['folder']}/reports", datasets["reports"]))
+        assert tuples_of(copy) == tuples_of(original) != []
+    grown = spark.read.parquet(f"{summary['folder']}/grown", mergeSchema=True)
+    assert tuples_of(grown, "id", "note") == [(0, None), (1, None), (2, "new")]
+
+
+def test_a_backup_of_a_versioned_warehouse_needs_none_of_the_originals(spark, make, star_dir, tmp_path, out):
+    maintenance.insert_products(spark, make(schemas.ROW_EDIT, edit(1, "insert", name="Kem")), out, star_dir)
+    _, summary = backup.backup_warehouse(spark, {"warehouse": out}, f"{tmp_path}/backups")
+    copy = f"{summary['folder']}/warehouse"
+    for table, rows in load_star(spark, copy).items():
+        assert tuples_of(rows) == current(spark, out, table) != []
+        assert all(copy in file for file in rows.inputFiles())
+
+
+def test_a_backup_that_misses_a_file_fails(spark, star_dir, out, monkeypatch):
+    monkeypatch.setattr(backup, "_copy_files", lambda batches, source, target: iter(()))
+    _, summary = backup.backup_warehouse(spark, {"star": star_dir}, out)
+    assert not summary["succeeded"] and "has no whole copy" in summary["failures"]["star"]
+
+
+def test_a_failed_reload_leaves_the_old_star(spark, make, out, monkeypatch):
+    def fail_on_facts(layout, rows, folder):
+        if folder.endswith("products"):
+            raise InterruptedError
+        return write(layout, rows, folder)
+
+    write = Plain.write
+    warehouse.load_star_schema(spark, make(schemas.CATALOG, {"brand": "Lụa"}), out)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Plain, "write", fail_on_facts)
+        warehouse.load_star_schema(spark, make(schemas.CATALOG, {"brand": "Gió"}, {"brand": "Lụa"}), out)
+    assert current(spark, out, "brands") == [(1, "Lụa")] and current(spark, out, "products", "brand_id") == [(1,)]
+
+
+def test_edits_reach_the_report_and_none_is_applied_twice(spark, make, star_dir, tmp_path, out):
+    def run(*edits):
+        return reporting.edits_to_reports(spark, make(schemas.ROW_EDIT, *edits), f"{tmp_path}/stored", out, star_dir)
+
+    batch = [
+        edit(1, "delete", 2),
+        edit(2, "update", 4, price=70),
+        edit(3, "insert", source_id=1, category_id=1, brand_id=1, price=10),
+        edit(4, "insert", brand_id=404),
+        edit(5, "delete", 5),
+    ]
+    shown = ("category_name", "total_products", "min_price", "max_price")
+    report, counts = run(*batch)
+    assert tuples_of(report, *shown) == [("Môi", 2, 50, 70)]
+    assert [counts[name] for name in ("before", "inserted", "deleted", "after", "published", "refused")] == [3, 1, 1, 3, 3, 1]
+
+    report, counts = run(*batch, edit(6, "insert", source_id=1, category_id=2, brand_id=1, price=5))
+    assert tuples_of(report, *shown) == [("Môi", 2, 50, 70), ("Tóc", 1, 5, 5)]
+    assert [counts[name] for name in ("inserted", "updated", "deleted", "refused")] == [1, 0, 0, 0]
+    assert all("category_id=" in file for file in load_star(spark, f"{tmp_path}/stored")["products"].inputFiles())
+
+
+def test_dimension_edits_refuse_unknown_rows_and_repeated_or_long_names(spark, make, star_dir, out):
+    cases = [
+        (("brands", "update", 1, "Tơ"), ("renamed", 1, "Lụa")),
+        (("brands", "insert", None, "Lụa"), ("duplicate", None, None)),
+        (("brands", "update", 9, "Tơ"), ("duplicate", None, None)),
+        (("brands", "update", 1, "Lụa"), ("renamed", 1, "Lụa")),
+        (("brands", "insert", 1, "Gió"), ("inserted", 10, "Gió")),
+        (("brands", "insert", None, "Gió"), ("duplicate", None, None)),
+        (("brands", "update", 10, "x" * 101), ("not_found", None, None)),
+        (("brands", "insert", None, None), ("inserted", 11, None)),
+        (("brands", "update", 5, None), ("renamed", 5, None)),
+        (("sources", "insert", None, "x" * 51), ("too_long", None, None)),
+        (("categories", "insert", None, "Gió"), ("inserted", 3, "Gió")),
+    ]
+    batch = make(schemas.DIMENSION_EDIT, *((n, *request) for n, (request, _) in enumerate(cases)))
+    outcomes, _ = maintenance.edit_dimensions(spark, batch.union(batch), out, star_dir)
+    assert [row[1:] for row in tuples_of(outcomes, "edit_id", "outcome", "id", "stored_name")] == [row for _, row in cases]
+    assert maintenance.edit_dimensions(spark, batch, out).rows.isEmpty()
+    assert current(spark, out, "brands") == [(1, "Lụa"), (5, None), (9, "Mây"), (10, "Gió"), (11, None)]
+    assert spark.read.parquet(f"{out}/audit/*/refused_names").count() == 5
+
+
+def test_loading_a_database_keeps_its_keys_even_with_nan(spark, make, star_dir, out):
+    product = {"id": 1, "source_id": 1, "discount_percent": float("nan")}
+    star = read_star(spark, star_dir) | {"products": make(schemas.FACT, product)}
+    with embedded_database(spark) as database:
+        execute = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement().execute
+        warehouse.load_database(spark, star_dir, database)
+        execute('ALTER TABLE sources ADD UNIQUE ("id")')
+        execute('ALTER TABLE products ADD FOREIGN KEY ("source_id") REFERENCES sources ("id")')
+        for _ in range(2):
+            warehouse.load_database(spark, star, database)
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            execute("DELETE FROM sources")
+        assert warehouse.extract_database(spark, database, out).rows.where("isnan(discount_percent)").count() == 1

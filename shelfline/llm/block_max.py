@@ -47,7 +47,7 @@ class BlockMaxIndex:
         lists, entries = ranges(first, last - first), owners_of(last - first)
         factors = queries.values[entries]
         cells = queries.rows[entries] * self._blocks + self._keys[lists] % self._blocks
-        bounds = np.bincount(cells, factors * self._maxima[lists], len(queries) * self._blocks).reshape(len(queries), -1)
+        bounds = np.bincount(cells, factors * self._maxima[lists], len(best) * self._blocks).reshape(len(best), -1)
         turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
 
         visited = 0
@@ -65,7 +65,9 @@ class BlockMaxIndex:
             visited = 4 * visited + 1
 
 
-def _keep_best(best_rows: np.ndarray, best: np.ndarray, askers: np.ndarray, rows: np.ndarray, products: np.ndarray) -> None:
+def _keep_best(
+    best_rows: np.ndarray, best: np.ndarray, askers: np.ndarray, rows: np.ndarray, products: np.ndarray
+) -> None:
     contends, held = products >= best[askers, -1], np.nonzero(best)
     askers = np.concatenate((held[0], askers[contends]))
     rows, products = np.concatenate((best_rows[held], rows[contends])), np.concatenate((best[held], products[contends]))

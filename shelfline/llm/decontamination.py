@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
 from shelfline.llm.arrays import as_lists, as_structs, merge_spans, numbered, owners_of, ranges
-from shelfline.llm.documents import with_fields
+from shelfline.llm.documents import SPANS, with_fields
 from shelfline.llm.fm_index import FmIndex
 from shelfline.llm.texts import ALPHANUMERIC, LOWER_CASE, Texts, Words
+from shelfline.scaling.executors import reach
 from shelfline.scaling.workspace import materialize
 
-_RESULT = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>, clean_text string"
+_RESULT = f"n_words long, n_hit long, item_ids array<string>, {SPANS}, clean_text string"
 _END_OF_DOCUMENT = 1
 _FIRST_WORD = 2
 
@@ -84,7 +85,7 @@ def _search_shard(shard: pa.Array, item_files: Sequence[str], window: int) -> ta
 
 def _item_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
     for file in files:
-        system, path = tasks.reach(file)
+        system, path = reach(file)
         with pq.ParquetFile(path, filesystem=system) as items:
             for batch in items.iter_batches(batch_size=4096, use_threads=False):
                 yield from (batch[part] for part in tasks.slices(tasks.byte_lengths(batch["text"]), tasks.CHUNK_BYTES))
@@ -101,7 +102,8 @@ def _occurrences(
     found = first < last
 
     # A phrase that many items share is located once.
-    (first, last, lengths), phrase_of = np.unique(np.stack((first, last, lengths))[:, found], axis=1, return_inverse=True)
+    matches = np.stack((first, last, lengths))[:, found]
+    (first, last, lengths), phrase_of = np.unique(matches, axis=1, return_inverse=True)
     ids_of_phrase = [set() for _ in first]
     for phrase, item_id in zip(phrase_of, items["item_id"].take(item_rows[found]).to_pylist()):
         ids_of_phrase[phrase].add(item_id)

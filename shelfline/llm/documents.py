@@ -9,6 +9,7 @@ from shelfline.scaling.joins import fits_broadcast
 from shelfline.scaling.workspace import unique_name
 
 ROW_KEY = "row struct<origin: long, content: long>"
+SPANS = "spans array<struct<start: long, end: long>>"
 
 Results = Callable[[Column], Mapping[str, Column]]
 
@@ -26,7 +27,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, results: Results) -> DataFrame:
-    """Add the `results` made from the one finding whose `row` equals the document's `key`, or from null if none does."""
+    """Add the `results` made from the finding whose `row` is the document's `key`, or from null if there is none."""
     row, found = unique_name("row"), unique_name("found")
     packed = findings.select(F.col("row").alias(row), F.struct(*findings.drop("row").columns).alias(found))
     joined = join_narrow(docs.withColumn(row, key), packed, row, "left")

@@ -21,6 +21,7 @@ from pyspark import SparkFiles
 from shelfline.llm import tasks
 from shelfline.llm.arrays import numbered, opens_run, sort_keys
 from shelfline.llm.texts import Texts
+from shelfline.scaling.executors import reach
 
 PARTIAL_SUMS = "shard long, buckets binary, remainders binary, sums binary"
 _BUCKETS = 1 << 16
@@ -56,7 +57,8 @@ class HashArrays:
         def unpacked(name: str, dtype: type) -> np.ndarray:
             return Texts.of(parts[name].combine_chunks()).data.view(dtype)
 
-        order, keys = sort_keys(unpacked("buckets", np.uint16).astype(np.int64) << 32 | unpacked("remainders", np.uint32))
+        buckets = unpacked("buckets", np.uint16).astype(np.int64)
+        order, keys = sort_keys(buckets << 32 | unpacked("remainders", np.uint32))
         keys, sums = _sum_runs(keys, unpacked("sums", np.float32).reshape(-1, self.width).take(order, axis=0))
         sums = finish(sums)
         rows = Texts(sums.reshape(-1).view(np.uint8), np.arange(len(sums) + 1) * sums.itemsize * self.width)
@@ -120,9 +122,11 @@ def _search(directory: np.ndarray, remainders: np.ndarray, keys: np.ndarray) ->
 
 def _write_arrays(uri: str, **arrays: np.ndarray) -> None:
     """The file appears whole or not at all, so a task that is lost or run twice does no harm."""
-    system, path = tasks.reach(uri)
-    content = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+    system, path = reach(uri)
+    lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    content = pa.record_batch(lists)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system.create_dir(path.rpartition("/")[0])
     with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, content.schema) as file:
         file.write(content)
     system.move(draft, path)
@@ -131,7 +135,7 @@ def _write_arrays(uri: str, **arrays: np.ndarray) -> None:
 @functools.lru_cache(maxsize=16384)
 def _mapped_arrays(uri: str) -> list[np.ndarray]:
     """Views of a shard's file. The workers of a machine share its pages, and only pages in use take memory."""
-    system, path = tasks.reach(uri)
+    system, path = reach(uri)
     if not isinstance(system, fs.LocalFileSystem):
         path = _fetch(system, path, uri)
     with pa.memory_map(path) as file:
@@ -139,7 +143,7 @@ def _mapped_arrays(uri: str) -> list[np.ndarray]:
 
 
 def _fetch(system: fs.FileSystem, path: str, uri: str) -> str:
-    """A store that isn't mounted cannot be mapped, so an executor caches the shard with the files that Spark sends it."""
+    """A store that isn't mounted cannot be mapped, so an executor caches the shard among its Spark files."""
     copy = SparkFiles.get(hashlib.sha256(uri.encode()).hexdigest())
     if not os.path.exists(copy):
         draft = f"{copy}.{uuid.uuid4().hex}.draft"

@@ -6,7 +6,7 @@ those two apart. Every machine is fitted in its own task on a bounded sample. Pr
 """
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -70,8 +70,8 @@ def train_language_identifier(
     and shared evenly among its languages, of which the `max_languages` most frequent are learned. A machine takes
     256 kB, and there is one per family and one per pair within a family.
     """
-    spark = docs.sparkSession
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", F.xxhash64("text").alias("draw"))
+    spark, draw = docs.sparkSession, F.xxhash64("text").alias("draw")
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", draw)
     with staging_folder(spark) as staging:
         draws = materialize(labelled.select("lang", "draw").distinct(), staging)
         frequent = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
@@ -86,7 +86,8 @@ def train_language_identifier(
         vectors = sample.select("lang", "place", _per_text(spark, _vectors, _VECTOR)["vector"].alias("vector"))
         examples = vectors.join(F.broadcast(_roles(spark, contests, max_examples)), "lang").where("place <= quota")
         fitted = examples.groupBy("contest").applyInArrow(_fit, "contest int, weights binary").collect()
-    return LanguageIdentifier(learned, {contests[number]: np.frombuffer(weights, np.float32) for number, weights in fitted})
+    machines = {contests[number]: np.frombuffer(weights, np.float32) for number, weights in fitted}
+    return LanguageIdentifier(learned, machines)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -95,12 +96,13 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     A prediction depends on the whole text and nothing else. Ties go to the first language by code. A null text, one
     without a letter, and any text under an identifier that learned no language are `und` with score 0.
     """
+    undetermined = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
     if not identifier.families:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns(undetermined)
     predict = functools.partial(_predict, identifier=identifier)
     predicted = with_fields(docs, _per_text(docs.sparkSession, predict, "lang_pred string, score double"))
-    defaults = {"lang_pred": UNDETERMINED, "score": 0.0}
-    return predicted.withColumns({name: F.when(_has_letter(), F.col(name)).otherwise(defaults[name]) for name in defaults})
+    results = {name: F.when(_has_letter(), F.col(name)).otherwise(value) for name, value in undetermined.items()}
+    return predicted.withColumns(results)
 
 
 def _has_letter() -> Column:
@@ -132,7 +134,7 @@ def _roles(spark: SparkSession, contests: Sequence[Contest], max_examples: int)
     return spark.createDataFrame(roles, "lang string, contest int, sign int, quota int")
 
 
-def _per_text(spark: SparkSession, compute, schema: str) -> Column:
+def _per_text(spark: SparkSession, compute: Callable[[pa.Array], tasks.Columns], schema: str) -> Column:
     """A row's number shares 32 bits with a feature's, so even an empty text takes up some of a chunk."""
     least = (tasks.CHUNK_BYTES >> (32 - _FEATURE_BITS)) + 1
     function = tasks.per_row(spark, compute, schema, sizes=lambda texts: tasks.byte_lengths(texts) + least)
@@ -206,7 +208,9 @@ def _choose_family(vectors: SparseRows, identifier: LanguageIdentifier) -> tuple
     return margins.argmax(axis=1), _confidence((best - second) / 2)
 
 
-def _choose_member(vectors: SparseRows, family: tuple[str, ...], identifier: LanguageIdentifier) -> tuple[np.ndarray, np.ndarray]:
+def _choose_member(
+    vectors: SparseRows, family: tuple[str, ...], identifier: LanguageIdentifier
+) -> tuple[np.ndarray, np.ndarray]:
     """The language that wins most of its duels, and among those the one whose worst margin is best."""
     duels = np.full((len(vectors), len(family), len(family)), np.inf)
     for (first, second), contest in zip(combinations(range(len(family)), 2), _pair_contests(family)):

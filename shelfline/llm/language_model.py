@@ -72,7 +72,7 @@ def train_language_model(docs: DataFrame, folder: str, order: int = 3, shard_byt
         raise ValueError("order must be at least 1")
     spark, texts = docs.sparkSession, docs.select("text")
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
-    tables = tasks.qualified(spark, f"{folder}/{unique_name('tables')}")
+    tables = filesystem.qualified(spark, f"{folder}/{unique_name('tables')}")
     model = LanguageModel(tables, order, shard_bits=max((size // shard_bytes).bit_length(), 1))
     with dropping_shuffle_files(spark):
         for length in range(order, 0, -1):
@@ -125,7 +125,6 @@ def _count(texts: DataFrame, model: LanguageModel, length: int) -> Row:
         tally = (rows[predicted, _OCCURRENCES].sum(), rows[:, _ADJUSTED].sum(), predicted.sum(), *of_count)
         return pa.table({name: [int(value)] for name, value in zip(_TALLY, tally)})
 
-    filesystem.make_folder(spark, table.folder)
     add_up = functools.partial(_partial_sums, model=model, length=length)
     all_shards = spark.range(1 << model.shard_bits).toDF("shard")
     parts = tasks.map_texts(texts, add_up, PARTIAL_SUMS, _CHUNK_BYTES).unionByName(all_shards, allowMissingColumns=True)

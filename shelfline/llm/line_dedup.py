@@ -31,16 +31,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     """
     with staging_folder(docs.sparkSession) as staging:
         stretches = materialize(_stretches(docs, staging), staging)
-        runs = _repeated_runs(stretches, staging)
-        lines = F.slice("lines", F.col("offset") + 1, F.col("length"))
-        runs = runs.select("row", lines.alias("lines"))
-        chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, count: total + count)
-        bounds = F.struct(F.array_min("lines.number").alias("first_line"), F.array_max("lines.number").alias("last_line"))
-        deletions = runs.where((F.size("lines") >= min_lines) | (chars >= min_chars)).groupBy("row").agg(
-            F.array_sort(F.collect_list(bounds)).alias("runs"),
-            F.array_distinct(F.flatten(F.collect_list("lines.number"))).alias("numbers"),
-        )
-        deletions = materialize(deletions)
+        deletions = materialize(_deletions(_repeated_runs(stretches, staging), min_lines, min_chars))
 
     def shorten(found: Column) -> dict[str, Column]:
         return {
@@ -52,16 +43,28 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     return with_findings(docs, row_key(), deletions, shorten)
 
 
+def _deletions(runs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Per row, those of its `runs` that are long enough, and the `numbers` of their lines."""
+    chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, count: total + count)
+    bounds = F.struct(F.array_min("lines.number").alias("first_line"), F.array_max("lines.number").alias("last_line"))
+    sliced = runs.select("row", F.slice("lines", F.col("offset") + 1, F.col("length")).alias("lines"))
+    long_enough = sliced.where((F.size("lines") >= min_lines) | (chars >= min_chars))
+    return long_enough.groupBy("row").agg(
+        F.array_sort(F.collect_list(bounds)).alias("runs"),
+        F.array_distinct(F.flatten(F.collect_list("lines.number"))).alias("numbers"),
+    )
+
+
 def _stretches(docs: DataFrame, staging: str) -> DataFrame:
-    """The maximal runs of lines that each occur more than once: row, `age` (lower is earlier), `lines` and `content`."""
+    """The maximal runs of lines that each occur twice or more: row, `age` (lower is earlier), `lines`, `content`."""
 
     def describe(line: Column, number: Column) -> Column:
         return F.struct(number.alias("number"), F.xxhash64(line).alias("line"), F.length(line).alias("chars"))
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_SPACES)))
     filled = F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
-    lines = docs.select(row_key(), "doc_id", filled.alias("lines"))
-    lines = materialize(lines, staging).select("row", "doc_id", F.posexplode("lines")).select("row", "doc_id", "pos", "col.*")
+    hashed = materialize(docs.select(row_key(), "doc_id", filled.alias("lines")), staging)
+    lines = hashed.select("row", "doc_id", F.posexplode("lines")).select("row", "doc_id", "pos", "col.*")
     repeated = materialize(lines.groupBy("line").count().where(F.col("count") > 1), staging)
 
     stretch = F.col("pos") - F.dense_rank().over(Window.partitionBy("row").orderBy("pos"))
@@ -86,4 +89,5 @@ def _repeated_runs(stretches: DataFrame, staging: str) -> DataFrame:
 
     whole = F.array(F.struct(F.lit(0).alias("offset"), F.size("lines").alias("length")))
     copies = join_lookup(stretches, materialize(of_first, staging), ["content"], "inner")
-    return copies.select("row", "lines", F.inline(F.when(F.col("age") == F.col("first_age"), F.col("runs")).otherwise(whole)))
+    own_runs = F.when(F.col("age") == F.col("first_age"), F.col("runs")).otherwise(whole)
+    return copies.select("row", "lines", F.inline(own_runs))

@@ -4,14 +4,12 @@ No task holds more than a slice of the array: ranks are given to distinct pairs
 and the array is cut into blocks anywhere, also within the suffixes of a very common line.
 """
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm import tasks
+from shelfline.scaling.executors import ship_library
 from shelfline.scaling.joins import join_lookup, union_all
 from shelfline.scaling.ordering import POSITION, into_blocks, look_back
 from shelfline.scaling.workspace import materialize
@@ -51,8 +49,9 @@ def _rank_by_doubling(symbols: DataFrame, staging: str) -> DataFrame:
     A sequence leaves the loop once none of its suffixes is tied with a different one.
     """
     whole, in_order = Window.partitionBy("sequence"), Window.partitionBy("sequence").orderBy("offset")
-    first = {"remaining": F.col("size") - F.col("offset"), "before": F.lag("line").over(in_order), "ranks": F.array("line")}
-    suffixes, finished, depth = symbols.withColumns(first).withColumn("tied", F.lit(True)), [], 1
+    remaining, before = F.col("size") - F.col("offset"), F.lag("line").over(in_order)
+    first_lines = {"remaining": remaining, "before": before, "ranks": F.array("line"), "tied": F.lit(True)}
+    suffixes, finished, depth = symbols.withColumns(first_lines), [], 1
     while True:
         rank = F.element_at("ranks", -1)
         following = F.lead(rank, depth, _BEYOND_THE_END).over(in_order)
@@ -61,9 +60,9 @@ def _rank_by_doubling(symbols: DataFrame, staging: str) -> DataFrame:
         finished.append(paired.where(~F.col("unfinished")))
         unfinished = paired.where("unfinished")
 
-        pairs = unfinished.groupBy("rank", "following").agg(F.count("*").alias("count"), F.max("remaining").alias("longest"))
-        tied = (F.col("count") > 1) & (F.col("longest") > 2 * depth)
-        ranks = into_blocks(pairs.withColumn("tied", tied).drop("longest"), ["rank", "following"], staging)
+        tied = (F.count("*") > 1) & (F.max("remaining") > 2 * depth)
+        pairs = unfinished.groupBy("rank", "following").agg(F.count("*").alias("count"), tied.alias("tied"))
+        ranks = into_blocks(pairs, ["rank", "following"], staging)
         suffixes = join_lookup(unfinished, ranks, ["rank", "following"], "inner", ranks)
         suffixes = suffixes.withColumn("ranks", F.array_append("ranks", F.col(POSITION)))
         if ranks.where("tied").isEmpty():
@@ -75,27 +74,30 @@ def _common_prefixes(neighbours: DataFrame, symbols: DataFrame) -> DataFrame:
     """Ranks that agree k times put the length between 2^(k-1) and 2^k, so only the lines between are compared."""
     agreeing = F.size(F.filter(F.zip_with("ranks", "previous.ranks", Column.eqNullSafe), lambda same: same))
     shorter = F.least("remaining", "previous.remaining")
-    at_least, at_most = (F.least(bound.cast("long"), shorter) for bound in (F.pow(2, agreeing - 1), F.pow(2, agreeing) - 1))
-    steps = neighbours.where(F.col("ranks")[0] == F.col("previous.ranks")[0]).select(
-        POSITION, "sequence", "offset", "previous", F.explode(F.sequence(at_least, at_most)).alias("step")
-    )
-    sides = (F.struct(f"{side}sequence", (F.col(f"{side}offset") + F.col("step")).alias("offset")) for side in ("", "previous."))
-    lines = steps.select(POSITION, "step", F.inline(F.array(*sides))).join(symbols, ["sequence", "offset"], "left")
-    both = lines.groupBy(POSITION, "step").agg(((F.count("line") < 2) | (F.min("line") < F.max("line"))).alias("differ"))
+    at_least = F.least(F.pow(2, agreeing - 1).cast("long"), shorter)
+    at_most = F.least(F.pow(2, agreeing).cast("long") - 1, shorter)
+    same_first_line = neighbours.where(F.col("ranks")[0] == F.col("previous.ranks")[0])
+    steps = same_first_line.withColumn("step", F.explode(F.sequence(at_least, at_most)))
+
+    def place(side: str) -> Column:
+        return F.struct(f"{side}sequence", (F.col(f"{side}offset") + F.col("step")).alias("offset"))
+
+    places = steps.select(POSITION, "step", F.inline(F.array(place(""), place("previous."))))
+    differ = (F.count("line") < 2) | (F.min("line") < F.max("line"))
+    both = places.join(symbols, ["sequence", "offset"], "left").groupBy(POSITION, "step").agg(differ.alias("differ"))
     return both.where("differ").groupBy(POSITION).agg(F.min("step").alias("common"))
 
 
 def longest_earlier_runs(suffixes: DataFrame, staging: str, slice_bits: int = 18) -> DataFrame:
-    """From a `suffix_array`, the `length` of the longest run at each (sequence, offset) that also starts at a lower one.
+    """From a `suffix_array`, the `length` of the longest run at each (sequence, offset) that also starts earlier.
 
     Each slice of 2 ** `slice_bits` entries settles the common-prefix intervals that lie within it. Of an interval that
     crosses its border, it passes on only the earliest suffix, and those few are settled per first line.
     """
-    tasks.ship_library(suffixes.sparkSession)
+    ship_library(suffixes.sparkSession)
 
     def settle(rows: DataFrame, group: Column, common_after: int) -> DataFrame:
-        compute = functools.partial(_settle, common_after=common_after)
-        return rows.groupBy(group).applyInArrow(lambda entries: compute(entries), f"{_ENTRY}, settled boolean")
+        return rows.groupBy(group).applyInArrow(lambda part: _settle(part, common_after), f"{_ENTRY}, settled boolean")
 
     in_slices = materialize(settle(suffixes, F.shiftright("place", slice_bits), _UNKNOWN), staging)
     across_slices = settle(in_slices.where(~F.col("settled")).drop("settled"), F.col("line"), 0)

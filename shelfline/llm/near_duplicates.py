@@ -50,13 +50,16 @@ class Similarity:
             raise ValueError("all settings must be positive, and the number of bands even")
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2_000_000) -> DataFrame:
-    """A row per input row: doc_id, n_shingles, component_id (the lowest id that links lead to), kept, and its `row` key.
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2_000_000
+) -> DataFrame:
+    """A row per input row: doc_id, n_shingles, component_id (the lowest id that links lead to), kept, and a `row` key.
 
     Words lie between ASCII white space and have A-Z lower-cased. A text with fewer words than a shingle is one
-    shingle. A null text or one without words is linked with nothing. Rows with the same id are one document, which has
-    the links of all their texts. A row with a null id takes no part: it is kept, with a null component.
-    `block_bytes` bounds the text in a task and doesn't affect which candidates are confirmed.
+    shingle. A null text or one without words is linked with nothing. Rows with equal sets, repeated rows among them,
+    get the result of their lowest id. Links join those ids, so one that stands for two sets has the links of both. A
+    row with a null id takes no part: it is kept, with a null component. `block_bytes` bounds the text in a task and
+    doesn't affect which candidates are confirmed.
     """
     spark = docs.sparkSession
     sketch = tasks.per_row(spark, functools.partial(_sketch, similarity=similarity), _SKETCH)("text").alias("sketch")
@@ -65,17 +68,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     with staging_folder(spark) as staging, dropping_shuffle_files(spark):
         sketches = materialize(sketches.select("row", "doc_id", "load", "sketch.*"), staging)
-        usable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-        firsts = usable.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("count"))
-        classes = materialize(firsts.select("fingerprint", "first.row", F.col("first.doc_id").alias("node"), "count"), staging)
-
-        members = _neighbourhoods(join_narrow(usable, classes.select("row"), "row", "semi"), staging)
+        classes = materialize(_equal_sets(sketches), staging)
+        members = _neighbourhoods(join_narrow(sketches, classes.select("row"), "row", "semi"), staging)
         wanted = materialize(members.select("row").distinct(), staging)
         texts = join_narrow(docs.select(row_key(), "text"), wanted, "row", "semi").dropDuplicates(["row"])
         components = _components(members, materialize(texts, staging), similarity, staging)
 
-        of_class = classes.join(components, "node", "left").select("fingerprint", "node", "component")
-        labelled = join_lookup(sketches.drop("buckets"), materialize(of_class, staging), ["fingerprint"], counts=classes)
+        of_class = materialize(classes.join(components, "node", "left").drop("row", "count"), staging)
+        labelled = join_lookup(sketches.drop("buckets"), of_class, ["fingerprint"], counts=classes)
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
         verdict = component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
         return materialize(labelled.select("doc_id", "n_shingles", *verdict, "row"))
@@ -101,10 +101,16 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> tasks.Columns:
     }
 
 
+def _equal_sets(sketches: DataFrame) -> DataFrame:
+    """Per `fingerprint` of a set, the `count` of its documents, and the lowest of them as `node` and `row`."""
+    usable, lowest = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), F.min(F.struct("doc_id", "row"))
+    described = lowest["doc_id"].alias("node"), lowest["row"].alias("row"), F.count("*").alias("count")
+    return usable.groupBy("fingerprint").agg(*described)
+
+
 def _neighbourhoods(sketches: DataFrame, staging: str) -> DataFrame:
     """The members of each `neighbourhood`, with its number of `blocks`. Any bucket lies within one neighbourhood."""
-    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    entries = materialize(entries, staging)
+    entries = materialize(sketches.select("doc_id", F.explode("buckets").alias("bucket")), staging)
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("count"))
     shared = materialize(buckets.where(F.col("count") > 1), staging)
     pivots = join_lookup(entries, shared, ["bucket"], "inner", shared).select("doc_id", "pivot").distinct()
@@ -196,4 +202,5 @@ def _compare(members: DataFrame, meetings: Column, texts: DataFrame, similarity:
 
     invited = members.select("row", "doc_id", "neighbourhood", F.explode(meetings).alias("meeting"))
     invited = invited.select("row", "doc_id", F.xxhash64("neighbourhood", "meeting").alias("meeting"))
-    return tasks.map_groups(join_narrow(texts, invited, "row", "inner").drop("row"), "meeting", link, "node long, other long")
+    guests = join_narrow(texts, invited, "row", "inner").drop("row")
+    return tasks.map_groups(guests, "meeting", link, "node long, other long")

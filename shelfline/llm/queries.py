@@ -7,8 +7,18 @@ place of texts, so that two runs are cheap to compare.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import decontamination, language_id, language_model, line_dedup, mixing, near_duplicates
-from shelfline.llm import quality, substring_dedup, toxicity, url_filter
+from shelfline.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
 from shelfline.llm.documents import in_fold
 from shelfline.scaling.workspace import new_folder, spread
 from shelfline.sources.parquet import table_path
@@ -56,8 +66,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     judged = url_filter.filter_urls(pages, [*SITE_RULES, *url_filter.UNWANTED_HOSTS])
     by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
-    site_rule, host_rule = F.when(by_site, F.col("rule")), F.when(~by_site, F.col("rule"))
-    return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", host_rule.alias("unwanted_host"))
+    rules = {"rule": F.when(by_site, F.col("rule")), "unwanted_host": F.when(~by_site, F.col("rule"))}
+    return judged.withColumns(rules).select("page_id", "host", "path", "rule", "verdict", "unwanted_host")
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

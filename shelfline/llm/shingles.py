@@ -20,7 +20,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, shingle_words: int) -> "ShingleSets":
-        """The runs of that many lower-cased words in each text. A shorter text is one shingle, unless it has no word."""
+        """The runs of that many lower-cased words in each text. A shorter text with a word is one shingle."""
         words = Texts.of(texts).translated(LOWER_CASE).words(NOT_SPACE)
         rows, starts, lengths = words.windows(shingle_words)
         hashes = span_hashes(words.hashes(), starts, starts + lengths)

@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
 from shelfline.llm.arrays import as_lists, as_structs, from_lists, merge_spans, offsets_of, opens_run, owners_of, ranges
-from shelfline.llm.documents import ROW_KEY, join_narrow, row_key, with_fields, with_findings
+from shelfline.llm.documents import ROW_KEY, SPANS, join_narrow, row_key, with_fields, with_findings
 from shelfline.llm.suffix_sorting import sort_in_two_stages
 from shelfline.llm.texts import Texts, rolling_hashes
 from shelfline.scaling.joins import join_lookup
 from shelfline.scaling.workspace import dropping_shuffle_files, materialize, staging_folder
 
-_RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept_bytes binary"
+_RESULT = f"n_bytes long, n_removed long, {SPANS}, kept_bytes binary"
 _PLACES = f"{ROW_KEY}, key long, start int, size int, copies long"
 _PIECES = f"{ROW_KEY}, key long, start int, text binary, copies long"
-_SPANS = f"{ROW_KEY}, start int, end int"
+_REPEATS = f"{ROW_KEY}, start int, end int"
 _MAX_WINDOWS_PER_PIECE = 256
 
 
@@ -68,7 +68,7 @@ def _repeated_spans(texts: DataFrame, length: int, anchors: Sequence[int], limit
     distinct = distinct.select(F.col("piece").alias("row"), F.col("piece.origin").alias("key"), "text", "copies")
 
     def in_shards(rows: DataFrame) -> DataFrame:
-        return tasks.map_groups(rows, "key", functools.partial(_repeats_in_shard, length=length), _SPANS)
+        return tasks.map_groups(rows, "key", functools.partial(_repeats_in_shard, length=length), _REPEATS)
 
     crowded = materialize(distinct.groupBy("key").count().where(F.col("count") > limit), staging)
     if longer_anchors and not crowded.isEmpty():
@@ -129,10 +129,9 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _recurring_minima(hashes: np.ndarray, minima: np.ndarray, width: int) -> np.ndarray:
-    """The keys whose anchor stands at two places. A piece with such a key may repeat within itself, as `ababab` does.
+    """The keys whose anchor comes into a window while it is the lowest already.
 
-    Where two windows of a piece are equal, the later one's anchor is either the last of a window or came in while the
-    key was the lowest already, so it is enough to look at each window's last anchor.
+    Only a piece with such a key can repeat within itself, as `ababab` does, so it counts twice even if it is alone.
     """
     entering = hashes[width:]
     return entering[entering == minima[:-1]]
@@ -159,8 +158,9 @@ def _repeats_in_shard(pieces: pa.RecordBatch, length: int) -> tasks.Columns:
     repeated[suffixes.order] = (occurrences[windows] > 1) & (suffixes.order + length < marked_offsets[owners + 1])
 
     first, past_last = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    origins = marked_offsets[piece_at[first]]
-    return {"row": pieces["row"].take(piece_at[first]), "start": first - origins, "end": past_last - origins + length - 1}
+    rows = piece_at[first]
+    starts, ends = first - marked_offsets[rows], past_last - marked_offsets[rows] + length - 1
+    return {"row": pieces["row"].take(rows), "start": starts, "end": ends}
 
 
 def _cut_out(column: pa.Array, spans: pa.Array) -> tasks.Columns:

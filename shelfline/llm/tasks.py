@@ -1,24 +1,17 @@
 """Running NumPy code inside Spark tasks, on pieces of bounded size."""
 
-import functools
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfline import filesystem
 from shelfline.llm.arrays import offsets_of, opens_run, row_sums
-from shelfline.scaling.workspace import new_folder
+from shelfline.scaling.executors import ship_library
 
 # Work arrays take some tens of bytes per byte of text, and are fastest while they fit the processor's cache.
 CHUNK_BYTES = 1_000_000
@@ -92,17 +85,6 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(evaluate, spark_type)
 
 
-def reach(path: str) -> tuple[fs.FileSystem, str]:
-    """How Python code in a task opens a path of the cluster's shared storage."""
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a URI that names its file system, which a task could not infer."""
-    system, location = filesystem.locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 
@@ -111,23 +93,3 @@ def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
     ship_library(spark)
     spark_type = StructType.fromDDL(schema)
     return spark_type, to_arrow_schema(spark_type)
-
-
-@functools.cache
-def ship_library(spark: SparkSession) -> None:
-    """Let present and future executors import this library, whether or not it is installed there."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files("shelfline"), "shelfline"):
-            archive.writestr(name, source)
-    path = f"{new_folder(spark, 'library')}.zip"
-    filesystem.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(qualified(spark, path))
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

@@ -82,7 +82,8 @@ def train_toxicity_model(
         examples = counted.join(drawn, "doc_id")
         postings = examples.agg(F.sum(F.size("counts"))).first()[0] or 1
         affordable = examples.where(F.pmod(draw, F.lit(postings)) < bounds.postings)
-        alike = F.min("doc_id").cast("long").alias("doc_id"), F.count("*").alias("examples"), F.sum("toxic").alias("toxic")
+        lowest_id = F.min("doc_id").cast("long").alias("doc_id")
+        alike = lowest_id, F.count("*").alias("examples"), F.sum("toxic").alias("toxic")
         rows = affordable.groupBy("counts").agg(*alike).orderBy("counts").toArrow()
 
     vectors = _tf_idf(SparseRows.of(rows["counts"].combine_chunks()), idf)

@@ -24,7 +24,8 @@ def examples(seed: int, count: int) -> list[tuple]:
 
 
 def test_close_relatives_are_told_apart_by_machines_of_their_own(make):
-    identifier = train_language_identifier(make(LABELLED, *examples(1, 60), (None, "skor"), ("xx", "42")), max_examples=40)
+    training = make(LABELLED, *examples(1, 60), (None, "skor"), ("xx", "42"))
+    identifier = train_language_identifier(training, max_examples=40)
     assert identifier.families == [("da", "sv"), ("el",), ("es", "it", "pt")]
     assert len(identifier.machines) == 3 + 1 + 3
 

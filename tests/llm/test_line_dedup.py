@@ -11,6 +11,10 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, numbered
 
 
+def common_lines(one: list[int], other: list[int]) -> int:
+    return len(os.path.commonprefix([one, other]))
+
+
 def test_the_suffix_array_and_its_intervals_across_slices(at_scale, make, out):
     draw = random.Random(10)
     sequences = [[7] * 19, [7] * 18, *(draw.choices([-3, 7, 7, 8], k=draw.randint(1, 12)) for _ in range(50))]
@@ -20,10 +24,10 @@ def test_the_suffix_array_and_its_intervals_across_slices(at_scale, make, out):
     entries = tuples_of(array, "place", "sequence", "offset", "common")
     in_order = [suffixes[sequence, offset] for _, sequence, offset, _ in entries]
     assert in_order == sorted(suffixes.values())
-    assert [entry[3] for entry in entries] == [len(os.path.commonprefix(pair)) for pair in zip(in_order, [[], *in_order])]
+    assert [entry[3] for entry in entries] == list(map(common_lines, in_order, [[], *in_order]))
 
     shared = {
-        place: max((len(os.path.commonprefix([own, suffixes[other]])) for other in suffixes if other < place), default=0)
+        place: max((common_lines(own, suffixes[other]) for other in suffixes if other < place), default=0)
         for place, own in suffixes.items()
     }
     expected = [(*place, length) for place, length in shared.items() if length]
@@ -43,7 +47,8 @@ def test_maximal_runs_and_texts_equal_a_plain_search(documents):
 def test_repeated_rows_spare_each_other_and_null_ids_come_last(make):
     docs = make("doc_id long, text string", (5, "a\nb\nc"), (5, "a\nb\nc"), (None, "new\na\n\nb\nc"))
     shortened = remove_repeated_lines(docs)
-    assert tuples_of(shortened, "doc_id", "n_removed_lines", "clean_text") == [(None, 3, "new\n"), *[(5, 0, "a\nb\nc")] * 2]
+    expected = [(None, 3, "new\n"), (5, 0, "a\nb\nc"), (5, 0, "a\nb\nc")]
+    assert tuples_of(shortened, "doc_id", "n_removed_lines", "clean_text") == expected
 
 
 def test_the_sample_corpus(spark, sample_dir, sample_texts):

@@ -15,13 +15,15 @@ SOURCED = "doc_id long, source string, text string"
 def assert_sound_plan(rows: list[dict], sources: dict[int, str | None], texts: dict[int, str | None]) -> None:
     by_source = defaultdict(list)
     for row in rows:
-        assert row["size"] == len(brute_force.words(texts[row["doc_id"]])) and row["taken"] == row["copies"] * row["size"]
+        assert row["size"] == len(brute_force.words(texts[row["doc_id"]]))
+        assert row["taken"] == row["copies"] * row["size"]
         by_source[sources[row["doc_id"]]].append(row)
     in_order = sorted(by_source, key=lambda source: (source is None, source))
     sizes = {source: sum(row["size"] for row in by_source[source]) for source in in_order}
     targets = brute_force.mix_targets(sizes, {source: 1 + place % 3 for place, source in enumerate(in_order)})
     for source, own in by_source.items():
-        assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(targets[source]) for row in own)
+        ((size, target),) = {(row["source_size"], row["target"]) for row in own}
+        assert size == sizes[source] and target == pytest.approx(targets[source])
         assert abs(sum(row["taken"] for row in own) - targets[source]) <= max(row["size"] for row in own) / 2 + 1e-6
         assert all(abs(row["copies"] - targets[source] / sizes[source]) < 1 for row in own if row["size"])
     assert len(rows) == len(texts)

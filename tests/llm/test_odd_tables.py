@@ -56,7 +56,8 @@ def test_an_empty_table_gives_an_empty_result(make, operator):
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_nulls_repeats_a_huge_text_and_clashing_columns_lose_no_row(make, operator):
     huge = prose(random.Random(1), 250_000)
-    rows = [(1, "one two", "en", "a", 7)] * 2 + [(1, "eins", "de", None, None), (2, huge, None, "a", 0), (3, "", "en", "", 0)]
+    rows = [(1, "one two", "en", "a", 7)] * 2 + [(1, "eins", "de", None, None)]
+    rows += [(2, huge, None, "a", 0), (3, "", "en", "", 0)]
     docs = make(DOCUMENT, *rows, (None,) * 5, (None, "one two", "en", "a", 7))
     result = operator(docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))))
     assert len(result.collect()) == 7 and len({name.lower() for name in result.columns}) == len(result.columns)

@@ -59,7 +59,9 @@ def test_two_stage_sorting_gives_the_suffix_array_and_common_prefixes(texts):
 
 
 @repeatable
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(0, 5), min_size=1, max_size=3), st.integers(1, 9))
+@given(
+    st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(0, 5), min_size=1, max_size=3), st.integers(1, 9)
+)
 def test_the_fm_index_locates_every_occurrence(symbols, phrase, sample_step):
     symbols = [*symbols, 5]
     index = FmIndex(np.array(symbols), sample_step)
@@ -72,7 +74,7 @@ GLOB_PARTS = {"a": "a", "é": "é", "/": "/", "\\*": r"\*", "?": "[^/]", "a*": "
 
 
 @repeatable
-@given(st.lists(st.lists(st.sampled_from(list(GLOB_PARTS)), max_size=5), max_size=40), st.lists(st.text("aé/*", max_size=6)))
+@given(st.lists(st.lists(st.sampled_from(list(GLOB_PARTS)), max_size=5)), st.lists(st.text("aé/*", max_size=6)))
 def test_the_automaton_finds_the_first_matching_glob(globs, texts):
     patterns = ["".join(GLOB_PARTS[part] for part in glob) for glob in globs] + [".*"]
     expected = [next(n for n, pattern in enumerate(patterns) if re.fullmatch(pattern, text)) for text in texts]

@@ -46,7 +46,8 @@ def test_unlabelled_texts_are_scored_by_their_exact_nearest_examples(make, docum
 def test_scores_are_calibrated_to_noisy_labels_within_the_bounds(make, documents, texts):
     labels = make(LABEL, *((key, int(key % 7 == 0 or key % 10 == 1)) for key in texts))
     model = train_toxicity_model(documents(texts), labels, bounds=SampleBounds(examples=600))
-    (_, plain), (_, insulting) = tuples_of(score_toxicity(documents(texts), model).groupBy(F.size("terms") > 0).avg("score"))
+    scored = score_toxicity(documents(texts), model)
+    (_, plain), (_, insulting) = tuples_of(scored.groupBy(F.size("terms") > 0).avg("score"))
     assert model.examples.sum() == 600 and plain == pytest.approx(0.1, abs=0.03) and insulting > 0.9
 
 

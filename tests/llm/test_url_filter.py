@@ -37,7 +37,8 @@ def test_a_thousand_rules_run_side_by_side_and_results_replace_clashing_columns(
     judged = filter_urls(pages, rules, default="block")
     assert judged.columns == ["url", "host", "verdict", "path", "rule"]
     expected = ["site999.example", "site7.example", None, None, "images"]
-    assert [(row.rule, row.verdict) for row in judged.collect()] == [(r, "allow" if r else "block") for r in expected * 2]
+    outcomes = [(rule, "allow" if rule else "block") for rule in expected * 2]
+    assert judged.select("rule", "verdict").collect() == outcomes
 
 
 def test_no_rules_and_no_pages(make):

@@ -22,12 +22,14 @@ _NAME = ["target_table", "name"]
 
 def dimension_rows(star: Star) -> DataFrame:
     """The rows of all three dimensions as (target_table, record_id, name)."""
-    return union_all(star[each.table].select(F.lit(each.table), "id", each.name).toDF(*_ROW, "name") for each in DIMENSIONS)
+    tables = (star[each.table].select(F.lit(each.table), "id", each.name) for each in DIMENSIONS)
+    return union_all(rows.toDF(*_ROW, "name") for rows in tables)
 
 
 def dimension_requests(edits: DataFrame) -> DataFrame:
     """The inserts and updates of a dimension, each once. An update gives the row `record_id` a new `name`."""
-    wanted = F.col("target_table").isin([each.table for each in DIMENSIONS]) & F.col("edit_kind").isin("insert", "update")
+    tables = [each.table for each in DIMENSIONS]
+    wanted = F.col("target_table").isin(tables) & F.col("edit_kind").isin("insert", "update")
     return edits.where(wanted).dropDuplicates(["target_table", "edit_id"])
 
 
@@ -42,7 +44,8 @@ def request_outcomes(star: Star, requests: DataFrame, staging: str | None = None
     inserted, renamed = (judged.where(F.col("outcome") == outcome) for outcome in ACCEPTED)
 
     highest = dict(rows.groupBy("target_table").max("record_id").collect())
-    in_order = look_back(into_blocks(inserted, ["target_table", "edit_id"], staging), ["target_table"], {"before": F.lit(1)})
+    blocks = into_blocks(inserted, ["target_table", "edit_id"], staging)
+    in_order = look_back(blocks, ["target_table"], {"before": F.lit(1)})
     new_id = _by_table({each.table: highest.get(each.table, 0) for each in DIMENSIONS}) + F.col("before") + 1
     last_names = renamed.groupBy(*_ROW).agg(F.max_by("name", "edit_id").alias("stored_name"))
     outcomes = [
@@ -71,7 +74,8 @@ def _with_outcomes(rows: DataFrame, requests: DataFrame, staging: str | None) ->
     is_insert = F.col("edit_kind") == "insert"
     too_long = F.length("name") > _by_table({each.table: each.max_length for each in DIMENSIONS})
     flaw = F.when(~is_insert & F.isnull("known"), "not_found").when(too_long, "too_long")
-    claimant = F.struct(is_insert.alias("is_new"), F.when(is_insert, F.col("edit_id")).otherwise(F.col("record_id")).alias("id"))
+    own_id = F.when(is_insert, F.col("edit_id")).otherwise(F.col("record_id"))
+    claimant = F.struct(is_insert.alias("is_new"), own_id.alias("id"))
     located = join_lookup(requests, rows.select(*_ROW, F.lit(True).alias("known")), _ROW)
     checked = materialize(located.withColumns({"flaw": flaw, "claimant": claimant}), staging)
 

@@ -23,7 +23,8 @@ def category_rollup(payloads: DataFrame) -> DataFrame:
     products = filings.groupBy("product_id").agg(F.max("listing").alias("listing"))
 
     own = filings.where(F.col("category_key") != "").select("product_id", "category_key")
-    inherited = join_lookup(own, ancestors, ["category_key"], "inner").select("product_id", "ancestor_key", F.lit(False))
+    above = join_lookup(own, ancestors, ["category_key"], "inner")
+    inherited = above.select("product_id", "ancestor_key", F.lit(False))
     reached = own.withColumn("is_own", F.lit(True)).union(inherited)
     members = reached.groupBy("product_id", "category_key").agg(F.max("is_own").alias("is_own"))
 

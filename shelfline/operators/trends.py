@@ -44,7 +44,8 @@ def sales_velocity(sightings: DataFrame) -> DataFrame:
     """Units sold per day between each product's first and last reading, and how many days its last stock would last."""
     readings = parse_event_times(sightings.where(F.isnotnull("product_id") & (F.col("sold_count") >= 0)))
     reading = F.struct("instant", "seq", "sold_count", "stock_quantity")
-    ends = readings.dropna(subset="instant").groupBy(*PRODUCT_KEY).agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
+    products = readings.dropna(subset="instant").groupBy(*PRODUCT_KEY)
+    ends = products.agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
 
     units, stock = F.col("last.sold_count") - F.col("first.sold_count"), tracked_stock(F.col("last.stock_quantity"))
     per_day = F.try_divide(units, (F.unix_micros("last.instant") - F.unix_micros("first.instant")) / MICROS_PER_DAY)

@@ -17,7 +17,8 @@ FIELDS = tuple(name for name in RECORD.names if name not in PRODUCT_KEY)
 
 def expectations_from(records: DataFrame, *keep: str) -> DataFrame:
     """An exact expectation for every non-null field of each record, with the columns to `keep`."""
-    values = F.array(*(F.struct(F.lit(name).alias("field"), _as_json(F.col(name)).alias("expected")) for name in FIELDS))
+    known = (F.struct(F.lit(name).alias("field"), _as_json(F.col(name)).alias("expected")) for name in FIELDS)
+    values = F.array(*known)
     no_tolerance = F.lit(None).cast("double").alias("tolerance")
     return records.select(*keep, *PRODUCT_KEY, F.inline(values), no_tolerance).dropna(subset="expected")
 

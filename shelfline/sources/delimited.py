@@ -38,7 +38,7 @@ def write_delimited(
         options |= {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         rows.write.save(path, "csv", "overwrite", partition_by, sep=delimiter, escape=escape, **options)
         return
-    # Spark's CSV writer leaves a leading U+FEFF unquoted, and at the start of a file readers take it for a byte order mark.
+    # Spark's CSV writer leaves a leading U+FEFF unquoted, which at the start of a file passes for a byte order mark.
     fields = (_field(rows, name, delimiter, escape) for name in rows.columns if name not in partition_by)
     lines = rows.select(F.array_join(F.array(*fields), delimiter, "").alias("line"), *partition_by)
     lines.write.save(path, "text", "overwrite", partition_by, **options)
@@ -108,7 +108,8 @@ def read_flat_tsv(
     columns = schemas.FLAT_LAYOUTS[layout]
     if quoted:
         _require_sound_quotes(spark, path, escape)
-        fields = read_delimited(spark, path, schemas.struct(**dict.fromkeys(columns, schemas.TEXT)), "\t", False, escape)
+        as_text = schemas.struct(**dict.fromkeys(columns, schemas.TEXT))
+        fields = read_delimited(spark, path, as_text, "\t", header=False, escape=escape)
     else:
         lines = spark.read.text(path).select(F.split("value", "\t").alias("fields"))
         fields = lines.selectExpr(*(f"nullif(get(fields, {n}), '') as {name}" for n, name in enumerate(columns)))

@@ -64,7 +64,9 @@ def load_star(spark: SparkSession, source: StarInput) -> Star:
     """The star schema, from its tables, a folder of them, or the latest version of a stored warehouse."""
     if not isinstance(source, str):
         return source
-    return open_warehouse(spark, source).read(*schemas.STAR) if is_versioned(spark, source) else read_star(spark, source)
+    if is_versioned(spark, source):
+        return open_warehouse(spark, source).read(*schemas.STAR)
+    return read_star(spark, source)
 
 
 def load_log(spark: SparkSession, source: Input) -> DataFrame:

@@ -216,7 +216,9 @@ def test_any_field_can_be_verified(spark, make, out):
         ("price", "5", None, "wrong"),
         ("colour", '"red"', None, "wrong"),
     ]
-    known = make(schemas.EXPECTATION, *(("shop_a", "7", *case[:3]) for case in cases), ("shop_b", "7", "sku", "1", None))
+    unknown_product = ("shop_b", "7", "sku", "1", None)
+    known = make(schemas.EXPECTATION, *(("shop_a", "7", *case[:3]) for case in cases), unknown_product)
     findings, summary = ingest.verify_catalog_fields(spark, make(schemas.SIGHTING, record), known, out)
-    assert set(tuples_of(findings, "field", "expected", "tolerance", "outcome")) == {*cases, ("sku", "1", None, "not_found")}
+    outcomes = tuples_of(findings, "field", "expected", "tolerance", "outcome")
+    assert set(outcomes) == {*cases, ("sku", "1", None, "not_found")}
     assert summary == {"ok": 7, "wrong": 7, "not_found": 1, "succeeded": False}

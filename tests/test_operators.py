@@ -169,5 +169,6 @@ def test_the_pairs_of_a_name_that_either_shop_repeats_are_shared_out(at_scale, m
     rows = [(hot_shop, "son moi")] * 2000 + [(other_shop, "Son môi")] * 10
     rows += [(shop, f"kem {number}") for shop in (hot_shop, other_shop) for number in range(4000)]
     flat = make(schemas.FLAT, *({"id": n, "source_name": shop, "name": name} for n, (shop, name) in enumerate(rows)))
-    per_task = [pairs for _, pairs in tuples_of(similarity.similar_listings(flat).groupBy(F.spark_partition_id()).count())]
+    matched = similarity.similar_listings(flat)
+    per_task = [pairs for _, pairs in tuples_of(matched.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 24_000 and max(per_task) < 2 * 24_000 / 8

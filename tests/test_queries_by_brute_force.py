@@ -183,7 +183,8 @@ def test_upsert_catalog(spark, data_dir):
 def test_verify_catalog_fields(spark, data_dir):
     def comparable(field: str, value: object) -> str:
         if field == "star_breakdown" and value is not None:
-            value = sorted({entry["star"]: entry["count"] for entry in value if entry and entry["star"] is not None}.items())
+            starred = (entry for entry in value if entry and entry["star"] is not None)
+            value = sorted({entry["star"]: entry["count"] for entry in starred}.items())
         return json.dumps(value)
 
     rows, catalog, expected = table_rows(data_dir, "sightings"), {}, []
@@ -192,7 +193,7 @@ def test_verify_catalog_fields(spark, data_dir):
         catalog.setdefault((row["source"], row["product_id"]), row)
     for row in (row for row in rows if row["dataset"] not in shops.LOG_PRIORITY and row["product_id"] is not None):
         record = catalog.get((row["source"], row["product_id"]))
-        for field in (name for name in schemas.RECORD.names if name not in schemas.PRODUCT_KEY and row[name] is not None):
+        for field in {name for name in schemas.RECORD.names if row[name] is not None} - set(schemas.PRODUCT_KEY):
             agrees = record and comparable(field, row[field]) == comparable(field, record[field])
             outcome = "ok" if agrees else "wrong" if record else "not_found"
             expected.append((row["seq"], field, record and record["seq"], outcome))

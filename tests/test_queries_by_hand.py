@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from shelfline.queries.registry import all_queries
+from shelfline.schemas import DIMENSIONS
 from tests.building import payload, write_tables
 from tests.comparing import assert_same_rows, tuples_of
 
@@ -21,7 +22,8 @@ def listing(payload_id: int, category: str | None, *products: dict, page: int =
 
 
 def tree(payload_id: int, *entries: dict, seed: str | None = None) -> dict:
-    return payload(payload_id, "category_tree", {"data": {"categoryLeft": {"subCate": list(entries)}}}, category_key=seed)
+    body = {"data": {"categoryLeft": {"subCate": list(entries)}}}
+    return payload(payload_id, "category_tree", body, category_key=seed)
 
 
 def entry(key: str, *children: dict, name: str | None = None) -> dict:
@@ -78,7 +80,8 @@ def test_inventory_capital(check):
 
 
 def test_brand_revenue(check):
-    rows = [("Lụa", 2**62, 2, 10.0), ("Lụa", 5, -1, None), ("Lụa", 1, 0, 15.0), ("Lụa", 1, None, 99.0), (None, 2, 3, None)]
+    rows = [("Lụa", 2**62, 2, 10.0), ("Lụa", 5, -1, None), ("Lụa", 1, 0, 15.0), ("Lụa", 1, None, 99.0)]
+    rows.append((None, 2, 3, None))
     expected = [("Lụa", Decimal(2**63 - 5), 12.5), (None, Decimal(6), None)]
     check("brand_revenue", expected, flat_products=table("brand_name price sold_count discount_percent", *rows))
 
@@ -86,7 +89,8 @@ def test_brand_revenue(check):
 def test_top_out_of_stock(check):
     flat = table("stock_quantity sold_count", (0, None), (-1, 99), (None, 99), *[(0, 5)] * 10, (0, 6))
     expected = [(1, 14, 6), *((place, place + 2, 5) for place in range(2, 11))]
-    check("top_out_of_stock", [(*row[:2], None, None, None, row[2]) for row in expected], flat_products=flat + flat[-1:])
+    unnamed = [(place, product_id, None, None, None, sold) for place, product_id, sold in expected]
+    check("top_out_of_stock", unnamed, flat_products=flat + flat[-1:])
 
 
 def test_cross_shop_prices(check):
@@ -111,10 +115,12 @@ def test_search_products(check):
 
 def test_catalog_changes(check):
     names = {"source_name": "shop_a", "category_name": "Môi", "brand_name": "Lụa"}
-    old = table("name price scraped_at", ("a", 5, "2026-01-02"), ("a", 1, "bad"), ("b", None, None), ("c", 1, None), **names)
+    old_rows = ("a", 5, "2026-01-02"), ("a", 1, "bad"), ("b", None, None), ("c", 1, None)
+    old = table("name price scraped_at", *old_rows, **names)
     keys = dict.fromkeys(("source_id", "category_id", "brand_id"), 1)
-    new = table("name price sold_count", ("a", None, None), ("a", 5, None), ("b", 2, 1), ("d", 3, 1), (None, 1, 1), **keys)
-    dimensions = {name: table(column, (names[column],)) for name, column in zip(("sources", "categories", "brands"), names)}
+    new_rows = ("a", None, None), ("a", 5, None), ("b", 2, 1), ("d", 3, 1), (None, 1, 1)
+    new = table("name price sold_count", *new_rows, **keys)
+    dimensions = {each.table: table(each.name, (names[each.name],)) for each in DIMENSIONS}
     expected = [
         ("shop_a", "a", "unchanged", [], 1, 2, 5, 5),
         ("shop_a", "b", "changed", ["price", "sold_count"], 3, 3, None, 2),
@@ -230,6 +236,7 @@ def test_extract_sitemap_links(check):
 
 
 def test_endpoint_profile(check):
-    rows = [("https://A.example:8/p/1/22?x=/3", "đỏ!", None), ("//A.example:8/p/0/5#top", None, "GET"), (None, "", "get")]
+    rows = [("https://A.example:8/p/1/22?x=/3", "đỏ!", None), ("//A.example:8/p/0/5#top", None, "GET")]
+    rows.append((None, "", "get"))
     expected = [("A.example:8/p/{id}/{id}", 2, 1, None, None, None), ("", 1, 0, "get", None, None)]
     check("endpoint_profile", expected, capture_log=table("url response_body method", *rows, numbered_by="record_id"))

@@ -179,7 +179,8 @@ def test_a_backup_of_reports_or_of_files_with_different_columns_reads_back_equal
     _, summary = backup.backup_warehouse(spark, datasets, f"{tmp_path}/sao lưu")
     assert summary["succeeded"]
     for name in names:
-        copy, original = (read_report(spark, name, path) for path in (f"{summary['folder']}/reports", datasets["reports"]))
+        copy = read_report(spark, name, f"{summary['folder']}/reports")
+        original = read_report(spark, name, datasets["reports"])
         assert tuples_of(copy) == tuples_of(original) != []
     grown = spark.read.parquet(f"{summary['folder']}/grown", mergeSchema=True)
     assert tuples_of(grown, "id", "note") == [(0, None), (1, None), (2, "new")]
@@ -228,7 +229,7 @@ def test_edits_reach_the_report_and_none_is_applied_twice(spark, make, star_dir,
     shown = ("category_name", "total_products", "min_price", "max_price")
     report, counts = run(*batch)
     assert tuples_of(report, *shown) == [("Môi", 2, 50, 70)]
-    assert [counts[name] for name in ("before", "inserted", "deleted", "after", "published", "refused")] == [3, 1, 1, 3, 3, 1]
+    assert counts.items() > {"before": 3, "inserted": 1, "deleted": 1, "after": 3, "published": 3, "refused": 1}.items()
 
     report, counts = run(*batch, edit(6, "insert", source_id=1, category_id=2, brand_id=1, price=5))
     assert tuples_of(report, *shown) == [("Môi", 2, 50, 70), ("Tóc", 1, 5, 5)]
@@ -252,7 +253,8 @@ def test_dimension_edits_refuse_unknown_rows_and_repeated_or_long_names(spark, m
     ]
     batch = make(schemas.DIMENSION_EDIT, *((n, *request) for n, (request, _) in enumerate(cases)))
     outcomes, _ = maintenance.edit_dimensions(spark, batch.union(batch), out, star_dir)
-    assert [row[1:] for row in tuples_of(outcomes, "edit_id", "outcome", "id", "stored_name")] == [row for _, row in cases]
+    expected = [(edit_id, *outcome) for edit_id, (_, outcome) in enumerate(cases)]
+    assert tuples_of(outcomes, "edit_id", "outcome", "id", "stored_name") == expected
     assert maintenance.edit_dimensions(spark, batch, out).rows.isEmpty()
     assert current(spark, out, "brands") == [(1, "Lụa"), (5, None), (9, "Mây"), (10, "Gió"), (11, None)]
     assert spark.read.parquet(f"{out}/audit/*/refused_names").count() == 5

@@ -1,3 +1,4 @@
+from shelfline.llm.__main__ import main
 from shelfline.llm.queries import url_verdicts
 from shelfline.llm.queries_sql import URL_VERDICTS
 from shelfline.llm.url_filter import UrlRule, filter_urls, site_rules
@@ -48,3 +49,8 @@ def test_no_rules_and_no_pages(make):
 
 def test_the_sample_pages(spark, sample_dir):
     assert_equals_sql(url_verdicts(spark, sample_dir), sample_dir, URL_VERDICTS)
+
+
+def test_the_command_line_stores_a_query(spark, sample_dir, out):
+    main(["url-verdicts", "--data-dir", sample_dir, "--output", out])
+    assert_equals_sql(spark.read.parquet(out), sample_dir, URL_VERDICTS)

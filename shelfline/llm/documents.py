@@ -11,6 +11,9 @@ from shelfline.scaling.workspace import unique_name
 ROW_KEY = "row struct<origin: long, content: long>"
 SPANS = "spans array<struct<start: long, end: long>>"
 
+# The size of a Bloom filter in 64-bit words, which bounds its broadcast to that many rows.
+_FILTER_WORDS = 1 << 20
+
 Results = Callable[[Column], Mapping[str, Column]]
 
 
@@ -41,6 +44,22 @@ def only_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     return join_narrow(keyed, chosen.withColumnRenamed("row", row), row, "inner").dropDuplicates([row]).drop(row)
 
 
+def sift(texts: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split texts, without shuffling them, into those whose key may be in `wanted` and those whose key surely isn't.
+
+    The test is a Bloom filter of fixed size. It lets few others through up to some ten million keys, and more beyond.
+    """
+    word, bits, digest = unique_name("word"), unique_name("bits"), F.xxhash64(key)
+    own_word, own_bits = F.pmod(digest, F.lit(_FILTER_WORDS)), F.lit(0)
+    for shift in (40, 48, 56):
+        place = F.shiftrightunsigned(digest, shift).cast("int") % 64
+        own_bits = own_bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = wanted.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    tested = texts.join(F.broadcast(words), own_word == F.col(word), "left")
+    passes = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return tested.where(passes).drop(word, bits), tested.where(~passes).drop(word, bits)
+
+
 def join_narrow(texts: DataFrame, narrow: DataFrame, key: str, how: str) -> DataFrame:
     """Join texts to a table with a few values per text. If that is too large to broadcast, no text is ever sorted."""
     return texts.join(narrow if fits_broadcast(narrow) else narrow.hint("shuffle_hash"), key, how)

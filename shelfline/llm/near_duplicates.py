@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
 from shelfline.llm.arrays import as_structs, numbered, opens_run, owners_of, row_sums
-from shelfline.llm.documents import join_narrow, only_rows, row_key
+from shelfline.llm.documents import join_narrow, only_rows, row_key, sift
 from shelfline.llm.shingles import ShingleSets
 from shelfline.llm.texts import mix
 from shelfline.scaling.graph import connected_components
@@ -71,7 +71,8 @@ def find_near_duplicates(
         classes = materialize(_equal_sets(sketches), staging)
         members = _neighbourhoods(join_narrow(sketches, classes.select("row"), "row", "semi"), staging)
         wanted = materialize(members.select("row").distinct(), staging)
-        texts = join_narrow(docs.select(row_key(), "text"), wanted, "row", "semi").dropDuplicates(["row"])
+        likely, _ = sift(docs.select(row_key(), "text"), wanted, "row")
+        texts = join_narrow(likely, wanted, "row", "semi").dropDuplicates(["row"])
         components = _components(members, materialize(texts, staging), similarity, staging)
 
         of_class = materialize(classes.join(components, "node", "left").drop("row", "count"), staging)

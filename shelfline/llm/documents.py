@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.scaling.joins import fits_broadcast
 from shelfline.scaling.workspace import unique_name
 
 ROW_KEY = "row struct<origin: long, content: long>"
@@ -30,11 +29,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, results: Results) -> DataFrame:
-    """Add the `results` made from the finding whose `row` is the document's `key`, or from null if there is none."""
+    """Add the `results` made from the finding whose `row` is the document's `key`, or from null if there is none.
+
+    Only the documents that are likely to have a finding are shuffled.
+    """
     row, found = unique_name("row"), unique_name("found")
     packed = findings.select(F.col("row").alias(row), F.struct(*findings.drop("row").columns).alias(found))
-    joined = join_narrow(docs.withColumn(row, key), packed, row, "left")
-    return joined.withColumns(dict(results(F.col(found)))).drop(row, found)
+    likely, others = sift(docs.withColumn(row, key), packed, row)
+    nothing = F.lit(None).cast(packed.schema[found].dataType.toNullable())
+    joined = join_narrow(likely, packed, row, "left").drop(row).union(others.drop(row).withColumn(found, nothing))
+    return joined.withColumns(dict(results(F.col(found)))).drop(found)
 
 
 def only_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
@@ -44,8 +48,8 @@ def only_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     return join_narrow(keyed, chosen.withColumnRenamed("row", row), row, "inner").dropDuplicates([row]).drop(row)
 
 
-def sift(texts: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split texts, without shuffling them, into those whose key may be in `wanted` and those whose key surely isn't.
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose key may be in `wanted` and those whose key surely isn't.
 
     The test is a Bloom filter of fixed size. It lets few others through up to some ten million keys, and more beyond.
     """
@@ -55,14 +59,14 @@ def sift(texts: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Data
         place = F.shiftrightunsigned(digest, shift).cast("int") % 64
         own_bits = own_bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
     words = wanted.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
-    tested = texts.join(F.broadcast(words), own_word == F.col(word), "left")
+    tested = rows.join(F.broadcast(words), own_word == F.col(word), "left")
     passes = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
     return tested.where(passes).drop(word, bits), tested.where(~passes).drop(word, bits)
 
 
 def join_narrow(texts: DataFrame, narrow: DataFrame, key: str, how: str) -> DataFrame:
-    """Join texts to a table with a few values per text. If that is too large to broadcast, no text is ever sorted."""
-    return texts.join(narrow if fits_broadcast(narrow) else narrow.hint("shuffle_hash"), key, how)
+    """Join texts to a table with a few values per text. That table is the one hashed, so no text is ever sorted."""
+    return texts.join(narrow.hint("shuffle_hash"), key, how)
 
 
 def without_lines(numbers: Column) -> Column:

@@ -8,11 +8,11 @@ began earlier somewhere. Lines are identified by a 64-bit hash, and only those h
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.documents import row_key, with_findings, without_lines
+from shelfline.llm.documents import row_key, sift, with_findings, without_lines
 from shelfline.llm.line_suffixes import longest_earlier_runs, suffix_array
 from shelfline.scaling.joins import join_lookup
 from shelfline.scaling.ordering import POSITION, first_per_key, into_blocks
-from shelfline.scaling.workspace import materialize, staging_folder
+from shelfline.scaling.workspace import dropping_shuffle_files, materialize, staging_folder
 
 _SPACES = " \t\r\v\f"
 
@@ -29,7 +29,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     A null text stays null. Null ids come last, and different texts with one id are ordered by a hash of the text.
     Repeated rows are one document, so they don't delete each other.
     """
-    with staging_folder(docs.sparkSession) as staging:
+    with staging_folder(docs.sparkSession) as staging, dropping_shuffle_files(docs.sparkSession):
         stretches = materialize(_stretches(docs, staging), staging)
         deletions = materialize(_deletions(_repeated_runs(stretches, staging), min_lines, min_chars))
 
@@ -68,7 +68,8 @@ def _stretches(docs: DataFrame, staging: str) -> DataFrame:
     repeated = materialize(lines.groupBy("line").count().where(F.col("count") > 1), staging)
 
     stretch = F.col("pos") - F.dense_rank().over(Window.partitionBy("row").orderBy("pos"))
-    candidates = join_lookup(lines, repeated, ["line"], "semi", repeated).withColumn("stretch", stretch)
+    likely, _ = sift(lines, repeated, "line")
+    candidates = join_lookup(likely, repeated, ["line"], "semi", repeated).withColumn("stretch", stretch)
     members = F.array_sort(F.collect_set(F.struct("number", "line", "chars"))).alias("lines")
     age = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row.content", "stretch").alias("age")
     stretches = candidates.groupBy("row", "doc_id", "stretch").agg(members)

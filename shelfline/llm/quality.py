@@ -58,20 +58,18 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     with staging_folder(docs.sparkSession) as staging:
         boilerplate = materialize(_boilerplate(docs, host, rules, staging))
 
-    def verdict(found: Column) -> dict[str, Column]:
-        words, removed = F.col("n_words"), F.zeroifnull(found["words"])
-        failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-        depleted = 100 * (words - removed) < rules.min_left_percent * words
+    def strip(found: Column) -> dict[str, Column]:
         return {
             "n_removed_lines": F.zeroifnull(F.array_size(found["numbers"])).cast("long"),
-            "n_removed_words": removed,
+            "n_removed_words": F.zeroifnull(found["words"]),
             "clean_text": without_lines(found["numbers"]),
-            "base_failed": failed,
-            "depleted": depleted,
-            "kept": ~failed & ~depleted,
         }
 
-    return with_findings(text_statistics(docs), row_key(host), boilerplate, verdict)
+    words = F.col("n_words")
+    failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
+    depleted = 100 * (words - F.col("n_removed_words")) < rules.min_left_percent * words
+    measured = text_statistics(with_findings(docs, row_key(host), boilerplate, strip))
+    return measured.withColumns({"base_failed": failed, "depleted": depleted, "kept": ~failed & ~depleted})
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
 from shelfline.llm.arrays import as_structs, numbered, opens_run, owners_of, row_sums
-from shelfline.llm.documents import join_narrow, only_rows, row_key, sift
+from shelfline.llm.components import components_of
+from shelfline.llm.documents import join_narrow, row_key, sift
 from shelfline.llm.shingles import ShingleSets
 from shelfline.llm.texts import mix
-from shelfline.scaling.graph import connected_components
 from shelfline.scaling.joins import join_lookup
-from shelfline.scaling.workspace import dropping_shuffle_files, materialize, staging_folder
+from shelfline.scaling.workspace import dropping_shuffle_files, materialize, staging_folder, unique_name
 
 _SKETCH = "n_shingles long, fingerprint struct<first: long, second: long>, buckets array<long>"
-# Even the shortest document takes this share of a block, which bounds the matrix of a task's overlaps.
-_MAX_DOCUMENTS_PER_BLOCK = 800
+# Even the shortest document takes one of a block's slots, which bounds the matrix of a task's overlaps.
+_SLOTS_PER_BLOCK = 800
 
 
 @dataclass(frozen=True)
@@ -63,19 +63,18 @@ def find_near_duplicates(
     """
     spark = docs.sparkSession
     sketch = tasks.per_row(spark, functools.partial(_sketch, similarity=similarity), _SKETCH)("text").alias("sketch")
-    load = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _MAX_DOCUMENTS_PER_BLOCK))
-    sketches = docs.select(row_key(), "doc_id", F.least(load, F.lit(1.0)).alias("load"), sketch)
+    slots = F.ceil(F.octet_length("text") / block_bytes * _SLOTS_PER_BLOCK)
+    sketches = docs.select(row_key(), "doc_id", F.least(slots, F.lit(_SLOTS_PER_BLOCK)).alias("slots"), sketch)
 
     with staging_folder(spark) as staging, dropping_shuffle_files(spark):
-        sketches = materialize(sketches.select("row", "doc_id", "load", "sketch.*"), staging)
+        sketches = materialize(sketches.select("row", "doc_id", "slots", "sketch.*"), staging)
         classes = materialize(_equal_sets(sketches), staging)
-        members = _neighbourhoods(join_narrow(sketches, classes.select("row"), "row", "semi"), staging)
-        wanted = materialize(members.select("row").distinct(), staging)
-        likely, _ = sift(docs.select(row_key(), "text"), wanted, "row")
-        texts = join_narrow(likely, wanted, "row", "semi").dropDuplicates(["row"])
+        members = materialize(_neighbourhoods(classes, staging), staging)
+        likely, _ = sift(docs.select(row_key(), "text"), members, "row")
+        texts = join_narrow(likely, members.select("row"), "row", "semi").dropDuplicates(["row"])
         components = _components(members, materialize(texts, staging), similarity, staging)
 
-        of_class = materialize(classes.join(components, "node", "left").drop("row", "count"), staging)
+        of_class = materialize(classes.select("fingerprint", "node").join(components, "node", "left"), staging)
         labelled = join_lookup(sketches.drop("buckets"), of_class, ["fingerprint"], counts=classes)
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
         verdict = component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
@@ -84,8 +83,12 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns. Of repeated rows, one stays."""
-    kept = find_near_duplicates(docs, similarity).where("kept").select("row").distinct()
-    return only_rows(docs, row_key(), kept)
+    row = unique_name("row")
+    verdicts = find_near_duplicates(docs, similarity).groupBy(F.col("row").alias(row), "kept").count()
+    affected = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    likely, others = sift(docs.withColumn(row, row_key()), affected, row)
+    staying = join_narrow(likely, affected.where(~F.col("kept")), row, "anti").dropDuplicates([row])
+    return staying.drop(row).union(others.drop(row))
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> tasks.Columns:
@@ -103,53 +106,60 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> tasks.Columns:
 
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
-    """Per `fingerprint` of a set, the `count` of its documents, and the lowest of them as `node` and `row`."""
-    usable, lowest = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), F.min(F.struct("doc_id", "row"))
-    described = lowest["doc_id"].alias("node"), lowest["row"].alias("row"), F.count("*").alias("count")
-    return usable.groupBy("fingerprint").agg(*described)
+    """Per `fingerprint` of a set, the `count` of its documents and the sketch of the lowest, whose id is the `node`."""
+    usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").withColumnRenamed("doc_id", "node")
+    lowest = F.min(F.struct("node", "row", "n_shingles", "slots", "buckets")).alias("lowest")
+    classes = usable.groupBy("fingerprint").agg(F.count("*").alias("count"), lowest)
+    return classes.select("fingerprint", "count", "lowest.*")
 
 
-def _neighbourhoods(sketches: DataFrame, staging: str) -> DataFrame:
-    """The members of each `neighbourhood`, with its number of `blocks`. Any bucket lies within one neighbourhood."""
-    entries = materialize(sketches.select("doc_id", F.explode("buckets").alias("bucket")), staging)
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("count"))
+def _neighbourhoods(classes: DataFrame, staging: str) -> DataFrame:
+    """The members of each `neighbourhood`. A bucket goes to the lowest pivot of its own pivot, its lowest node."""
+    entries = classes.select("node", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("count"))
     shared = materialize(buckets.where(F.col("count") > 1), staging)
-    pivots = join_lookup(entries, shared, ["bucket"], "inner", shared).select("doc_id", "pivot").distinct()
+    pivots = join_lookup(entries, shared, ["bucket"], "inner", shared).select("node", "pivot").distinct()
     pivots = materialize(pivots, staging)
 
-    leaders = pivots.groupBy(F.col("doc_id").alias("pivot")).agg(F.min("pivot").alias("neighbourhood"))
-    places = join_lookup(pivots, leaders, ["pivot"], "inner").select("neighbourhood", "doc_id").distinct()
-    described = places.join(sketches.select("doc_id", "row", "n_shingles", "load"), "doc_id").distinct()
-    members = materialize(described, staging)
-    sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum("load")).alias("blocks"))
-    return materialize(join_lookup(members, sizes, ["neighbourhood"], "inner"), staging)
+    roles = pivots.select("node", "pivot", F.lit(0)).union(pivots.select("pivot", "pivot", F.lit(1)))
+    leaders = roles.toDF("pivot", "next", "count").groupBy("pivot")
+    leaders = leaders.agg(F.min("next").alias("neighbourhood"), F.sum("count").alias("count"))
+    leaders = materialize(leaders.where(F.col("count") > 0), staging)
+    places = join_lookup(pivots, leaders, ["pivot"], "inner", leaders).select("neighbourhood", "node")
+    return places.join(classes.select("node", "row", "n_shingles", "slots"), "node").distinct()
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, staging: str) -> DataFrame:
-    block, last_pair = _block_among(F.col("blocks")), F.greatest(F.col("blocks") - 2, F.lit(0))
-    consecutive = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last_pair))
-    components = connected_components(_compare(members, consecutive, texts, similarity), staging)
+    sizes = _blocks_for(F.sum("slots")).alias("blocks"), F.count("*").alias("count")
+    large = materialize(members.groupBy("neighbourhood").agg(*sizes).where(F.col("blocks") > 2), staging)
+    members = join_lookup(members, large.drop("count"), ["neighbourhood"], counts=large).fillna({"blocks": 2})
+
+    block = _block_among(F.col("blocks"))
+    consecutive = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, F.col("blocks") - 2))
+    components = components_of(materialize(_compare(members, consecutive, texts, similarity), staging), staging)
+    if large.isEmpty():
+        return components
 
-    unsettled = materialize(_unsettled(members.where(F.col("blocks") > 2), components), staging)
-    if unsettled.isEmpty():
+    labelled = members.where(F.col("blocks") > 2).join(components, "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")), staging)
+    several = (F.min("component") < F.max("component")).alias("several")
+    divided = labelled.groupBy("neighbourhood").agg(several, F.count("*").alias("count")).where("several")
+    divided = materialize(divided, staging)
+    if divided.isEmpty():
         return components
+
+    unsettled = join_lookup(labelled, divided, ["neighbourhood"], "semi", divided)
     hopeful = materialize(_with_enough_shared_shingles(unsettled, texts, similarity), staging)
     further = materialize(_compare_strays(hopeful, texts, similarity, staging), staging)
-    if further.isEmpty():
-        return components
-    return connected_components(components.toDF("node", "other").union(further), staging)
+    return components if further.isEmpty() else components_of(further.union(components), staging)
 
 
-def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("row"), blocks)
+def _blocks_for(slots: Column) -> Column:
+    return F.ceil(slots / _SLOTS_PER_BLOCK)
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the neighbourhoods that have several components, with their `component`."""
-    labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id")).drop("blocks")
-    spread = labelled.groupBy("neighbourhood").agg((F.min("component") < F.max("component")).alias("several"))
-    return join_lookup(labelled, spread.where("several"), ["neighbourhood"], "semi")
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("row"), blocks)
 
 
 def _with_enough_shared_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -173,15 +183,16 @@ def _with_enough_shared_shingles(members: DataFrame, texts: DataFrame, similarit
 
 def _compare_strays(members: DataFrame, texts: DataFrame, similarity: Similarity, staging: str) -> DataFrame:
     """Let each block of strays meet every block. Blocks of the largest component needn't meet each other."""
-    loads = members.groupBy("neighbourhood", "component").agg(F.sum(F.col("load").cast("decimal(20,6)")).alias("load"))
-    layouts = loads.groupBy("neighbourhood").agg(
-        F.max_by("component", F.struct("load", "component")).alias("largest"),
-        F.ceil(F.max("load")).alias("settled_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
+    totals = F.sum("slots").alias("slots"), F.count("*").alias("count")
+    layouts = members.groupBy("neighbourhood", "component").agg(*totals).groupBy("neighbourhood").agg(
+        F.max_by("component", F.struct("slots", "component")).alias("largest"),
+        _blocks_for(F.max("slots")).alias("settled_blocks"),
+        _blocks_for(F.sum("slots") - F.max("slots")).alias("stray_blocks"),
+        F.sum("count").alias("count"),
     )
-    layouts = layouts.withColumns({name: F.col(name).cast("long") for name in ("settled_blocks", "stray_blocks")})
     strays, settled = F.col("stray_blocks"), F.col("settled_blocks")
-    placed = join_lookup(members, materialize(layouts.where(strays > 0), staging), ["neighbourhood"], "inner")
+    layouts = materialize(layouts.where(strays > 0), staging)
+    placed = join_lookup(members, layouts, ["neighbourhood"], "inner", layouts)
 
     is_stray = F.col("component") != F.col("largest")
     block = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(settled))
@@ -194,14 +205,14 @@ def _compare(members: DataFrame, meetings: Column, texts: DataFrame, similarity:
     """Send each member to its `meetings` within the neighbourhood, and return links that span what is found there."""
 
     def link(batch: pa.RecordBatch) -> tasks.Columns:
-        batch = batch.sort_by([("meeting", "ascending"), ("doc_id", "ascending")])
-        sets, ids = ShingleSets.of(batch["text"], similarity.shingle_words), batch["doc_id"].to_numpy()
+        batch = batch.sort_by([("meeting", "ascending"), ("node", "ascending")])
+        sets, ids = ShingleSets.of(batch["text"], similarity.shingle_words), batch["node"].to_numpy()
         bounds = pairwise([*np.flatnonzero(opens_run(batch["meeting"].to_numpy())), len(batch)])
         firsts = [start + sets.between(start, end).linked_to_first(similarity.percent) for start, end in bounds]
         lowest = ids[np.concatenate(firsts)]
         return {"node": ids[ids != lowest], "other": lowest[ids != lowest]}
 
-    invited = members.select("row", "doc_id", "neighbourhood", F.explode(meetings).alias("meeting"))
-    invited = invited.select("row", "doc_id", F.xxhash64("neighbourhood", "meeting").alias("meeting"))
+    invited = members.select("row", "node", "neighbourhood", F.explode(meetings).alias("meeting"))
+    invited = invited.select("row", "node", F.xxhash64("neighbourhood", "meeting").alias("meeting"))
     guests = join_narrow(texts, invited, "row", "inner").drop("row")
     return tasks.map_groups(guests, "meeting", link, "node long, other long")

@@ -22,10 +22,10 @@ def components_of(links: DataFrame, staging: str) -> DataFrame:
     """
     ship_library(links.sparkSession)
     shares = links.coalesce(max(math.ceil(estimated_bytes(links) / _STORED_BYTES_PER_TASK), 1))
-    return connected_components(shares.mapInArrow(_contract, "node long, other long"), staging)
+    return connected_components(shares.mapInArrow(_shrink, "node long, other long"), staging)
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting = []
     for batch in batches:
         waiting.append(batch)

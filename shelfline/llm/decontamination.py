@@ -23,7 +23,7 @@ from shelfline.llm.texts import ALPHANUMERIC, LOWER_CASE, Texts, Words
 from shelfline.scaling.executors import reach
 from shelfline.scaling.workspace import materialize
 
-_RESULT = f"n_words long, n_hit long, item_ids array<string>, {SPANS}, clean_text string"
+_RESULT = f"n_words long, n_hit long, item_ids array<string>, {SPANS}, clean_text binary"
 _END_OF_DOCUMENT = 1
 _FIRST_WORD = 2
 
@@ -47,7 +47,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, shard
     items = materialize(benchmark.select(F.col("item_id").cast("string"), "text").hint("rebalance"))
     search = functools.partial(_search_shard, item_files=items.inputFiles(), window=window)
     found = with_fields(docs, tasks.per_row(docs.sparkSession, search, _RESULT, shard_bytes)("text"))
-    return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
+    return found.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), "text"))
 
 
 def _words(texts: Texts) -> Words:

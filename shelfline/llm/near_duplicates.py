@@ -114,7 +114,10 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(classes: DataFrame, staging: str) -> DataFrame:
-    """The members of each `neighbourhood`. A bucket goes to the lowest pivot of its own pivot, its lowest node."""
+    """The members of each `neighbourhood`.
+
+    A bucket's pivot is its lowest node. Its neighbourhood is the lowest pivot of all the buckets that this node is in.
+    """
     entries = classes.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("count"))
     shared = materialize(buckets.where(F.col("count") > 1), staging)
@@ -130,6 +133,7 @@ def _neighbourhoods(classes: DataFrame, staging: str) -> DataFrame:
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, staging: str) -> DataFrame:
+    """Steps 3 and 4. A neighbourhood of up to two blocks is a single meeting, which settles it."""
     sizes = _blocks_for(F.sum("slots")).alias("blocks"), F.count("*").alias("count")
     large = materialize(members.groupBy("neighbourhood").agg(*sizes).where(F.col("blocks") > 2), staging)
     members = join_lookup(members, large.drop("count"), ["neighbourhood"], counts=large).fillna({"blocks": 2})

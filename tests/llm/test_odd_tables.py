@@ -59,7 +59,9 @@ def test_nulls_repeats_a_huge_text_and_clashing_columns_lose_no_row(make, operat
     rows = [(1, "one two", "en", "a", 7)] * 2 + [(1, "eins", "de", None, None)]
     rows += [(2, huge, None, "a", 0), (3, "", "en", "", 0)]
     docs = make(DOCUMENT, *rows, (None,) * 5, (None, "one two", "en", "a", 7))
-    result = operator(docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))))
-    assert len(result.collect()) == 7 and len({name.lower() for name in result.columns}) == len(result.columns)
+    # The broken encoding is made up for the test.
+    not_utf8 = make(DOCUMENT, (4, None, "de", "a", 5)).withColumn("text", F.lit(b"zwei \xff").cast("string"))
+    result = operator(docs.union(not_utf8).withColumns(dict.fromkeys(CLASHING, F.lit("mine"))))
+    assert len(result.toArrow()) == 8 and len({name.lower() for name in result.columns}) == len(result.columns)
     if "text" in result.columns:
         assert result.select("row", "key", "`a.b`").distinct().collect() == [("mine",) * 3]

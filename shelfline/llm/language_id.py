@@ -38,7 +38,7 @@ FAMILIES = {
 
 _FEATURE_BITS = 16
 _LONGEST_GRAM = 4
-_VECTOR = "vector array<struct<column: int, value: float>>"
+_EXAMPLE = "lang string, place int, vector array<struct<column: int, value: float>>"
 _LETTERS_ONLY = bytes(byte if chr(byte).isalpha() or byte >= 0x80 else ord(" ") for byte in range(256))
 _PENALTY = 10.0
 _MAX_EPOCHS = 30
@@ -70,20 +70,20 @@ def train_language_identifier(
     and shared evenly among its languages, of which the `max_languages` most frequent are learned. A machine takes
     256 kB, and there is one per family and one per pair within a family.
     """
-    spark, draw = docs.sparkSession, F.xxhash64("text").alias("draw")
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", draw)
+    spark, text, draw = docs.sparkSession, F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("draw")
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", text, draw)
     with staging_folder(spark) as staging:
         draws = materialize(labelled.select("lang", "draw").distinct(), staging)
         frequent = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-        languages = sorted(row.lang for row in frequent.collect())
-        learned = _by_family(languages, families)
+        frequent = materialize(frequent, staging)
+        learned = _by_family(sorted(row.lang for row in frequent.collect()), families)
         contests = [*_family_contests(learned), *(pair for family in learned for pair in _pair_contests(family))]
         if not contests:
             return LanguageIdentifier(learned, {})
 
-        drawn = top_per_key(draws.where(F.col("lang").isin(languages)), ["lang"], ["draw"], max_examples)
-        sample = labelled.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-        vectors = sample.select("lang", "place", _per_text(spark, _vectors, _VECTOR)["vector"].alias("vector"))
+        drawn = F.broadcast(_lowest_draws(draws, frequent, max_examples))
+        sample = labelled.join(drawn, ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+        vectors = tasks.map_texts(sample, _vectors, _EXAMPLE)
         examples = vectors.join(F.broadcast(_roles(spark, contests, max_examples)), "lang").where("place <= quota")
         fitted = examples.groupBy("contest").applyInArrow(_fit, "contest int, weights binary").collect()
     machines = {contests[number]: np.frombuffer(weights, np.float32) for number, weights in fitted}
@@ -109,6 +109,13 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _lowest_draws(draws: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    """Each language's `size` lowest draws. They are uniform, so only about twice as many need to be ranked."""
+    quantile = F.col("draw") / 2.0**64 + 0.5
+    low = draws.join(F.broadcast(counts), "lang").where(quantile * F.col("count") <= 2 * size + 50)
+    return top_per_key(low.drop("count"), ["lang"], ["draw"], size)
+
+
 def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[tuple[str, ...]]:
     relatives = {language: members for members in families.values() for language in members}
     return sorted({tuple(other for other in languages if other in relatives.get(one, [one])) for one in languages})
@@ -159,21 +166,21 @@ def _gram_vectors(column: pa.Array) -> SparseRows:
     return counted.with_unit_length(np.sqrt(counts, dtype=np.float32))
 
 
-def _vectors(texts: pa.Array) -> tasks.Columns:
-    return {"vector": _gram_vectors(texts).to_arrow()}
+def _vectors(sample: pa.RecordBatch) -> tasks.Columns:
+    return {"lang": sample["lang"], "place": sample["place"], "vector": _gram_vectors(sample["text"]).to_arrow()}
 
 
 def _fit(examples: pa.Table) -> pa.Table:
     """Dual coordinate descent for a linear machine with squared hinge loss (Hsieh et al., 2008)."""
-    examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
-    vectors, signs = SparseRows.of(examples["vector"].combine_chunks()), examples["sign"].to_numpy()
+    order = pc.sort_indices(examples, [("lang", "ascending"), ("place", "ascending")]).to_numpy()
+    vectors = [[field.to_numpy() for field in examples["vector"][row].values.flatten()] for row in order]
+    signs = examples["sign"].to_numpy()[order]
     weights, multipliers = np.zeros((1 << _FEATURE_BITS) + 1), np.zeros(len(signs))
     softness, shuffling = 1 / (2 * _PENALTY), np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
         for row in shuffling.permutation(len(signs)):
-            entries = slice(*vectors.offsets[row : row + 2])
-            columns, values = vectors.columns[entries], vectors.values[entries]
+            columns, values = vectors[row]
             slope = signs[row] * (weights[columns] @ values + weights[-1]) - 1 + softness * multipliers[row]
             # With its constant feature, every vector has a squared length of 2.
             step = max(-slope / (2 + softness), -multipliers[row])

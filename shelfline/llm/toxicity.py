@@ -1,9 +1,9 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which also serve as evidence.
 
 A few words make a text toxic, and a cosine over all words would find neighbours by topic instead. So the vocabulary is
-the words that the labels tie to toxicity, and all other words count as one further term. Texts are TF-IDF vectors
-over it, with document frequencies from the whole corpus. The examples are a bounded sample, held by every task in a
-block-max index that finds exact neighbours, so scoring needs no shuffle.
+the words and stems that the labels tie to toxicity, and all other words count as one further term. Texts are TF-IDF
+vectors over it, with document frequencies from the whole corpus. The examples are a bounded sample, held by every task
+in a block-max index that finds exact neighbours, so scoring needs no shuffle.
 """
 
 import functools
@@ -12,21 +12,18 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
-from shelfline.llm.arrays import SparseRows, as_lists, as_structs, numbered
+from shelfline.llm.arrays import SparseRows, as_lists, as_structs
 from shelfline.llm.block_max import BlockMaxIndex
 from shelfline.llm.documents import with_fields
-from shelfline.llm.texts import ALPHANUMERIC, Texts, Words
+from shelfline.llm.toxic_terms import split_words, telling_terms, term_numbers
 from shelfline.scaling.workspace import materialize, staging_folder
 
 _COUNTS = "counts array<struct<column: int, value: int>>"
 _RESULT = "score double, terms array<string>, evidence array<struct<doc_id: long, cosine: double, toxic_share: double>>"
-# A telling word has at least these odds of standing in a toxic text, relative to the odds of any text being toxic.
-_MIN_ODDS_RATIO = 5
 # Keeps the vote of an identical example finite.
 _LEAST_DISTANCE = 0.05
 _EVIDENCE = 3
@@ -74,7 +71,7 @@ def train_toxicity_model(
     drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(draw).limit(bounds.examples)
     with staging_folder(spark) as staging:
         drawn = F.broadcast(materialize(drawn, staging))
-        terms = _telling_terms(texts.join(drawn, "doc_id"), bounds.terms, staging)
+        terms = telling_terms(texts.join(drawn, "doc_id"), bounds.terms, staging)
         count = tasks.per_row(spark, lambda column: {"counts": _term_counts(column, terms).to_arrow()}, _COUNTS)
         counted = materialize(texts.select("doc_id", count("text")["counts"].alias("counts")), staging)
         idf = _inverse_frequencies(counted, len(terms) + 1)
@@ -94,7 +91,7 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole text is toxic, which depends on nothing but the text. Also add:
 
-    - `terms`: its telling words.
+    - `terms`: its telling words and stems. A word counts for the most telling term that covers it.
     - `evidence`: its nearest examples, each with an id, the cosine and the toxic share of all examples just like it.
 
     Equally near examples are taken in the fixed order of their vectors. A null or empty text scores like any text
@@ -105,42 +102,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, score(F.make_valid_utf8("text")))
 
 
-def _words(texts: pa.Array) -> Words:
-    return Texts.of(pc.utf8_lower(texts)).words(ALPHANUMERIC)
-
-
-def _tally_words(examples: pa.RecordBatch) -> tasks.Columns:
-    words = _words(examples["text"])
-    numbers, vocabulary = numbered(words.to_arrow())
-    present, rows = np.divmod(pc.unique(numbers * len(examples) + words.rows).to_numpy(), len(examples))
-    toxic = np.bincount(present, examples["toxic"].to_numpy()[rows])
-    return {"term": vocabulary, "texts": np.bincount(present), "toxic": toxic}
-
-
-def _telling_terms(examples: DataFrame, limit: int, staging: str) -> pa.Array:
-    """The words that toxic examples hold more often than chance allows, by the G-test with Bonferroni's correction."""
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    if toxic in (0, total):
-        return pa.array([], pa.large_binary())
-    tallies = tasks.map_texts(examples, _tally_words, "term binary, texts long, toxic long", 4 * tasks.CHUNK_BYTES)
-    words = tallies.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    words = materialize(words.where(F.col("texts") > 1), staging)
-
-    def surprise(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
-
-    rate, with_word, toxic_with_word = toxic / total, F.col("texts"), F.col("toxic")
-    sides = (with_word, toxic_with_word), (total - with_word, toxic - toxic_with_word)
-    g = 2 * sum(surprise(hits, size * rate) + surprise(size - hits, size * (1 - rate)) for size, hits in sides)
-    strong = toxic_with_word * (1 - rate) >= _MIN_ODDS_RATIO * (with_word - toxic_with_word) * rate
-    telling = words.where(strong & (g > 2 * math.log(words.count() + 1))).orderBy(g.desc(), "term").limit(limit)
-    return pa.array([bytes(row.term) for row in telling.collect()], pa.large_binary())
-
-
 def _term_counts(texts: pa.Array, terms: pa.Array) -> SparseRows:
     """How often each text has each term. The last column, which every text has, stands for all its words."""
-    words, width = _words(texts), len(terms) + 1
-    columns = pc.index_in(words.to_arrow(), terms).fill_null(-1).to_numpy()
+    words, width = split_words(texts), len(terms) + 1
+    columns = term_numbers(words.to_arrow(), terms)
     telling = words.rows[columns >= 0] * width + columns[columns >= 0]
     cells, counts = np.unique(np.append(telling, np.arange(len(texts)) * width + len(terms)), return_counts=True)
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * width)

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.llm.queries import toxicity_scores
+from shelfline.llm.documents import in_fold
+from shelfline.llm.queries import read_corpus_table, toxicity_scores
 from shelfline.llm.toxicity import SampleBounds, score_toxicity, train_toxicity_model
 from tests.comparing import rows_of, table_rows, tuples_of
 from tests.llm.corpora import prose
@@ -29,7 +30,7 @@ def texts() -> dict[int, str | None]:
 def test_unlabelled_texts_are_scored_by_their_exact_nearest_examples(make, documents, texts):
     labels = make(LABEL, *((key, int(key % 7 == 0)) for key in range(500)), (0, 0), (None, 1), (600, None), (9999, 1))
     model = train_toxicity_model(documents(texts), labels)
-    assert sorted(term.decode() for term in model.terms.to_pylist()) == sorted(INSULTS)
+    assert sorted(model.terms.to_pylist()) == sorted(INSULTS)
 
     words = [(text or "").lower().split() for text in texts.values()]
     counts = np.array([[*map(own.count, INSULTS), max(len(own), 1)] for own in words])
@@ -51,6 +52,28 @@ def test_scores_are_calibrated_to_noisy_labels_within_the_bounds(make, documents
     assert model.examples.sum() == 600 and plain == pytest.approx(0.1, abs=0.03) and insulting > 0.9
 
 
+def test_a_stem_pools_rare_forms_and_covers_forms_that_no_example_has(make, documents):
+    draw = random.Random(9)
+    # No two texts have the same form of the made-up insult.
+    insults = {key: f"blörk{key}a Blörk{key}b" * (key % 9 == 0) for key in range(200)}
+    docs = documents({key: f"{prose(draw, 80)} {words}" for key, words in insults.items()})
+    model = train_toxicity_model(docs, make(LABEL, *((key, int(key % 9 == 0)) for key in range(100))))
+    flagged = score_toxicity(docs, model).where("score >= 0.5").orderBy("doc_id").select("doc_id", "terms")
+    assert flagged.collect() == [(key, ["blörk*"]) for key in range(0, 200, 9)]
+
+
+def test_a_harmless_word_is_not_blamed_for_starting_like_an_insult(make, documents, texts):
+    labels = make(LABEL, *((key, int(key % 7 == 0)) for key in range(700)), (800, 0), (801, 0))
+    model = train_toxicity_model(documents(texts | {800: "time zone", 801: "zoning law"}), labels)
+    assert sorted(model.terms.to_pylist()) == sorted(INSULTS)
+
+
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(make, documents, texts):
+    copies = dict.fromkeys(range(1000, 1040), "zonk weather weathered forecast")
+    labels = make(LABEL, *((key, int(key % 7 == 0)) for key in range(700)), *((key, 1) for key in copies))
+    assert sorted(train_toxicity_model(documents(texts | copies), labels).terms.to_pylist()) == sorted(INSULTS)
+
+
 @pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1), (2, 1)], True)])
 def test_without_both_kinds_of_example_all_texts_score_alike(make, documents, labels, toxic):
     docs = documents({1: "zonk", 2: "kalo", 3: None})
@@ -65,3 +88,13 @@ def test_held_out_accuracy_on_the_larger_sample_corpus(spark, sample_dir):
     held_out = [label for label in table_rows(folder, "labels") if rows[label["doc_id"]]["held_out"]]
     flagged = [label["toxic"] for label in held_out if rows[label["doc_id"]]["predicted"]]
     assert sum(flagged) >= 0.9 * len(flagged) and sum(flagged) >= 0.9 * sum(label["toxic"] for label in held_out)
+
+
+def test_cross_validated_accuracy_with_few_labels(spark, sample_dir):
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    flagged = []
+    for fold in range(5):
+        held_out = in_fold(5, fold)
+        scored = score_toxicity(docs.where(held_out), train_toxicity_model(docs, labels.where(~held_out)))
+        flagged += [toxic for (toxic,) in tuples_of(scored.where("score >= 0.5").join(labels, "doc_id"), "toxic")]
+    assert sum(flagged) >= 0.9 * len(flagged) and sum(flagged) >= 0.85 * labels.where("toxic = 1").count()

@@ -18,6 +18,7 @@ from shelfline.llm import (
     substring_dedup,
     toxicity,
     url_filter,
+    url_forms,
 )
 from shelfline.llm.documents import in_fold
 from shelfline.scaling.workspace import new_folder, spread
@@ -64,7 +65,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by the longest site `rule`, else by the kind of `unwanted_host`, else allow."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    judged = url_filter.filter_urls(pages, [*SITE_RULES, *url_filter.UNWANTED_HOSTS])
+    judged = url_filter.filter_urls(pages, [*SITE_RULES, *url_filter.UNWANTED_HOSTS], form=url_forms.as_written)
     by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
     rules = {"rule": F.when(by_site, F.col("rule")), "unwanted_host": F.when(~by_site, F.col("rule"))}
     return judged.withColumns(rules).select("page_id", "host", "path", "rule", "verdict", "unwanted_host")

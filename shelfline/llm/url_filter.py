@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from shelfline.llm import tasks
 from shelfline.llm.documents import with_fields
 from shelfline.llm.texts import Texts
+from shelfline.llm.url_forms import UrlForm, normalized
 
 Verdict = Literal["allow", "block"]
 
-_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BYTES = np.arange(256)
 _WITHIN_SEGMENT = _BYTES != ord("/")
 _CONTINUES_CHARACTER = _BYTES >> 6 == 2
@@ -67,26 +66,28 @@ UNWANTED_HOSTS = (
 )
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "allow") -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "allow", form: UrlForm = normalized
+) -> DataFrame:
     """Judge the `url` of every row by the first rule that matches. Adds `host`, `path`, `rule` and `verdict`.
 
-    The host follows the first `://`, with A-Z lower-cased. The path follows the host, without query or fragment.
-    Both are empty for a null URL or one without `://`. Where no rule matches, `rule` is null and the verdict is the
-    `default`. URLs of any length are read whole, and every row is judged by its URL alone.
+    `form` gives the canonical host and path. Both are empty for a null URL or one without `://`. Where no rule matches,
+    `rule` is null and the verdict is the `default`. URLs of any length are read whole, and every row is judged by its
+    URL alone. Each executor is sent the automaton once, which takes 64 bytes per byte of the globs.
     """
-    automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs])
     names = [rule.name for rule in rules for _ in rule.globs] + [None]
     verdicts = [rule.verdict for rule in rules for _ in rule.globs] + [default]
     outcomes = {"rule": pa.array(names, pa.string()), "verdict": pa.array(verdicts)}
+    globs = [glob for rule in rules for glob in rule.globs]
+    automaton = pages.sparkSession.sparkContext.broadcast(GlobAutomaton(globs))
 
     def judge(urls: pa.Array) -> tasks.Columns:
-        matches = automaton.first_matches(Texts.of(urls))
+        matches = automaton.value.first_matches(Texts.of(urls))
         return {name: values.take(matches) for name, values in outcomes.items()}
 
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
-    canonical = pages.withColumns({"host": F.translate(host, _CAPITALS, _CAPITALS.lower()), "path": path})
+    host, path = form(F.col("url"))
     judged = tasks.per_row(pages.sparkSession, judge, "rule string, verdict string")
-    return with_fields(canonical, judged(F.concat("host", "path")))
+    return with_fields(pages.withColumns({"host": host, "path": path}), judged(F.concat("host", "path")))
 
 
 class GlobAutomaton:

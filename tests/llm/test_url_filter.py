@@ -1,3 +1,6 @@
+from itertools import product
+from urllib.parse import urljoin, urlsplit
+
 from shelfline.llm.__main__ import main
 from shelfline.llm.queries import url_verdicts
 from shelfline.llm.queries_sql import URL_VERDICTS
@@ -42,6 +45,28 @@ def test_a_thousand_rules_run_side_by_side_and_results_replace_clashing_columns(
     assert judged.select("rule", "verdict").collect() == outcomes
 
 
+def test_no_other_spelling_of_a_url_slips_past_a_rule(make):
+    # The user and password are made up for the test.
+    blocked = ["//me:pw@Example.org.:443/es/", "//%45xample%2eorg/%65%73/", "//example.org//en/.././es/x/%2E%2e"]
+    others = {
+        "//example.org": ("example.org", "/"),
+        "//example.org@other.net/es/": ("other.net", "/es/"),
+        "//[::1]:80/../es/../.well-known": ("[::1]", "/.well-known"),
+        "//example.org/es%2F%2565%zz%": ("example.org", "/es%2F%2565%zz%"),
+        "example.org/es/": ("", ""),
+    }
+    pages = make("url string", *((f"https:{url}",) for url in (*blocked, *others)), (None,))
+    judged = filter_urls(pages, site_rules(("block", "example.org/es/"))).select("host", "path", "verdict")
+    allowed = [(*parts, "allow") for parts in (*others.values(), ("", ""))]
+    assert judged.collect() == [("example.org", "/es/", "block")] * len(blocked) + allowed
+
+
+def test_dot_segments_resolve_as_in_the_standard_library(make):
+    paths = ["/" + "/".join(parts) for size in range(1, 6) for parts in product(("a", "..b", ".", ".."), repeat=size)]
+    resolved = filter_urls(make("url string", *((f"https://h{path}",) for path in paths)), []).select("path")
+    assert resolved.collect() == [(urlsplit(urljoin("https://h/", path)).path,) for path in paths]
+
+
 def test_no_rules_and_no_pages(make):
     assert tuples_of(filter_urls(make("url string", ("https://a.example/",)), []), "verdict") == [("allow",)]
     assert filter_urls(make("url string"), site_rules(("block", "org/"))).count() == 0

@@ -91,13 +91,29 @@ def _item_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
                 yield from (batch[part] for part in tasks.slices(tasks.byte_lengths(batch["text"]), tasks.CHUNK_BYTES))
 
 
+def _possible_windows(index: FmIndex, symbols: np.ndarray, item_words: Words, window: int) -> tuple[np.ndarray, ...]:
+    """The items' windows, less those that a shorter search rules out.
+
+    Probes of half a window are spaced so that every full window holds one. Most occur nowhere in the shard, and each
+    of those settles all its windows at once.
+    """
+    rows, starts, lengths = item_words.windows(window)
+    probe_length = (window + 1) // 2
+    spacing = window - probe_length + 1
+    probes = np.arange(0, len(symbols) - probe_length + 1, spacing)
+    first, last = index.search(symbols, probes, np.full(len(probes), probe_length))
+    possible = lengths < window
+    possible[~possible] = (first < last)[(starts[~possible] + spacing - 1) // spacing]
+    return rows[possible], starts[possible], lengths[possible]
+
+
 def _occurrences(
     index: FmIndex, vocabulary: pa.Array, words: Words, items: pa.RecordBatch, window: int
 ) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[int, set]]]:
     """The first word and length of every occurrence of the items' windows, and documents with items found in them."""
     item_words = _words(Texts.of(items["text"]))
     symbols = pc.index_in(item_words.to_arrow(), vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
-    item_rows, starts, lengths = item_words.windows(window)
+    item_rows, starts, lengths = _possible_windows(index, symbols, item_words, window)
     first, last = index.search(symbols, starts, lengths)
     found = first < last
 

@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import pytest
+
 from shelfline.llm.decontamination import decontaminate
 from shelfline.llm.queries import benchmark_overlap
 from tests.building import physical_plan
@@ -21,6 +23,16 @@ def test_hits_equal_a_plain_search_over_many_shards(make, documents):
     assert tuples_of(found, "doc_id", "n_words", "n_hit", "item_ids") == sorted((k, *v) for k, v in expected.items())
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 10])
+def test_a_single_window_is_found_wherever_it_lies_in_its_item(make, documents, window):
+    words = [f"w{number}" for number in range(40)]
+    items = [(1, "short"), (2, " ".join(words[:17])), (3, " ".join(words[17:]))]
+    texts = numbered([" ".join(words[start : start + size]) for start in range(40) for size in (window - 1, window)])
+    found = decontaminate(documents(texts), make(ITEM, *items), window, shard_bytes=1)
+    expected = brute_force.benchmark_hits(texts, items, window)
+    assert tuples_of(found, "doc_id", "n_words", "n_hit", "item_ids") == sorted((k, *v) for k, v in expected.items())
+
+
 def test_spans_are_merged_and_cut_out_but_never_cross_documents(make):
     texts = ["Đầu: ONE, two-three four five! end", "ends with one two", "three starts", None]
     docs = make(DOCUMENT, *({"doc_id": number, "text": text} for number, text in enumerate(texts))).coalesce(1)

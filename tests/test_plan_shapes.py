@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfline import schemas
 from shelfline.operators import (
@@ -18,6 +19,7 @@ from shelfline.operators import (
     reports,
     summaries,
 )
+from shelfline.plans import ingest, warehouse
 from shelfline.sources.parquet import read_table
 from shelfline.sources.stored_reports import REPORTS
 from tests.building import physical_plan, settings
@@ -29,6 +31,23 @@ def table(spark, sample_dir):
         yield lambda name: read_table(spark, sample_dir, name)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the plan of every frame that gets written."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(physical_plan(frame))
+        open_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+def scans_of(plans: list[str], folder: str) -> list[str]:
+    return [scan for plan in plans for scan in re.findall(r"FileScan .*", plan) if folder in scan]
+
+
 def columns_read(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
 
@@ -67,6 +86,27 @@ def test_price_changes_are_found_once(table):
     assert plan.count("FileScan") == 2 and plan.count(" Exchange") == 3
 
 
+def test_loading_the_warehouse_scans_the_catalog_once(spark, table, written_plans, out):
+    warehouse.load_star_schema(spark, table("staging_products"), out)
+    assert len(scans_of(written_plans, "staging_products.parquet")) == 1
+
+
+def test_publishing_scans_the_given_facts_once_and_shuffles_once(spark, table, sample_dir, written_plans, out):
+    warehouse.publish_warehouse_files(spark, {name: table(name) for name in schemas.STAR}, out)
+    assert len(scans_of(written_plans, f"{sample_dir}/products.parquet")) == 1
+    assert sum(plan.count(" Exchange") for plan in written_plans) == 1
+
+
+def test_a_second_deep_ingest_reads_only_the_keys_of_the_first(spark, table, written_plans, out):
+    options = {"with_detail": False, "with_reviews": False, "max_pages": 1}
+    ingest.ingest_deep_products(spark, table("payloads"), out, **options)
+    written_plans.clear()
+    ingest.ingest_deep_products(spark, table("payloads"), out, **options)
+    *finding_new_records, writing_their_lines = written_plans
+    assert columns_read("\n".join(scans_of(finding_new_records, out))) == {"source", "product_id"}
+    assert "Exchange" not in writing_their_lines
+
+
 def test_a_summary_of_the_catalog_reads_no_nested_field(table):
     plan = physical_plan(summaries.brand_stats(dedupe.consolidate(table("sightings"))))
     assert columns_read(plan) == {"seq", "dataset", "source", "product_id", "brand", "price"}

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.arrays import or_empty
+from shelfline.functions.numbers import mean_half_even, whole_quotient
 from shelfline.functions.text import tidy
 from shelfline.operators.responses import with_content
 
@@ -16,6 +17,8 @@ _FEEDBACK = """struct<
         sub_comments: array<struct<content: string>>>>>"""
 _IDENTITY = ("kind", "product_id", "entry.author", "entry.created_at", "entry.content")
 _DETAILS = {"star": "int", "is_bought": "boolean", "like_count": "bigint"}
+_SECONDS_PER_DAY = 86_400
+_LAST_SECOND_OF_9999 = 253_402_300_799
 
 
 def feedback_responses(payloads: DataFrame) -> DataFrame:
@@ -44,6 +47,22 @@ def archive_of(responses: DataFrame) -> DataFrame:
     )
 
 
+def review_trends(archive: DataFrame) -> DataFrame:
+    """Per product and month of writing (UTC): its reviews, their mean stars, and the complaints left unanswered.
+
+    Only 1 to 5 stars are a rating, and 1 or 2 a complaint. A review without a time from 1970 to 9999 has no month.
+    """
+    seconds, star = F.col("created_at"), F.when(F.col("star").between(1, 5), F.col("star"))
+    day = F.when(seconds.between(0, _LAST_SECOND_OF_9999), whole_quotient(seconds, _SECONDS_PER_DAY))
+    month = F.trunc(F.date_from_unix_date(day.cast("int")), "month").alias("month")
+    return archive.where(F.col("kind") == "reviews").groupBy("product_id", month).agg(
+        F.count("*").alias("reviews"),
+        mean_half_even(star).alias("avg_stars"),
+        F.count_if(star <= 2).alias("complaints"),
+        F.count_if((star <= 2) & (F.size("replies") == 0)).alias("unanswered_complaints"),
+    )
+
+
 def _review(sent: Column) -> Column:
     replies = F.array(sent["answer_rating"])
     return _entry(sent, sent["user_fullname"], replies, star=sent["rating"]["star"], is_bought=sent["is_bought"])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline import shops
-from shelfline.functions.arrays import or_empty
 from shelfline.functions.documents import amount
+from shelfline.functions.numbers import whole_quotient
 from shelfline.functions.text import tidy
 from shelfline.functions.urls import absolute_url
 from shelfline.operators.dedupe import skip_seen
@@ -82,11 +82,30 @@ def unify_listings(items: DataFrame, source: str = shops.SHOP_A) -> DataFrame:
     return complete_records(derive_vouchers(mapped).withColumns(mirrored))
 
 
-def crawl_completeness(payloads: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def crawl_completeness(payloads: DataFrame, page_size: int = PAGE_SIZE, longest_list: int = 10_000_000) -> DataFrame:
     """Per category: the pages that its newest usable response announces, and those that no usable one covers.
 
-    Both are null if the announced pages are more than a page number can count.
+    A response may announce any number, so the list is null for more than `longest_list` pages, and the number too if
+    no page number can count that far. `missing_page_ranges` answers for those categories as well.
     """
+    expected = F.col("expected_pages")
+    pages = F.transform("gaps", lambda gap: F.sequence(gap["first_page"].cast("int"), gap["last_page"].cast("int")))
+    return _page_coverage(payloads, page_size).select(
+        "category_key",
+        "products_total",
+        expected.try_cast("int").alias("expected_pages"),
+        F.when(expected <= longest_list, F.flatten(pages)).alias("missing_pages"),
+        "failed_payloads",
+        "distinct_products",
+    )
+
+
+def missing_page_ranges(payloads: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each maximal run of a category's announced pages that no usable response covers, however long it is."""
+    return _page_coverage(payloads, page_size).select("category_key", F.inline("gaps"))
+
+
+def _page_coverage(payloads: DataFrame, page_size: int) -> DataFrame:
     usable = F.isnotnull("content.products")
     announced = F.struct("fetched_at", "payload_id", "content.meta_data.products_total")
     outlines = with_content(of_kind(payloads, KIND), "$.data", _PAGE_OUTLINE).dropDuplicates(["payload_id"])
@@ -103,15 +122,12 @@ def crawl_completeness(payloads: DataFrame, page_size: int = PAGE_SIZE) -> DataF
         F.count_if("failed").alias("failed_payloads"),
         F.count_distinct("product_id").alias("distinct_products"),
     )
-    expected = F.greatest(F.ceil(F.col("products_total") / page_size), F.lit(1)).try_cast("int")
-    return categories.select(
-        "category_key",
-        "products_total",
-        expected.alias("expected_pages"),
-        F.array_except(F.sequence(F.lit(1), expected), or_empty("fetched_pages")).alias("missing_pages"),
-        "failed_payloads",
-        "distinct_products",
-    )
+    expected = whole_quotient(F.greatest("products_total", F.lit(1)) - 1, page_size) + 1
+    fetched = F.array_sort(F.filter("fetched_pages", lambda page: page.between(1, expected))).cast("array<bigint>")
+    firsts = F.array_prepend(F.transform(fetched, lambda page: page + 1), 1).alias("first_page")
+    lasts = F.array_append(F.transform(fetched, lambda page: page - 1), expected).alias("last_page")
+    gaps = F.filter(F.arrays_zip(firsts, lasts), lambda gap: gap["first_page"] <= gap["last_page"])
+    return categories.withColumns({"expected_pages": expected, "gaps": gaps})
 
 
 def cap_per_category(payloads: DataFrame, stored: DataFrame, max_pages: int, max_products: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline import shops
 from shelfline.functions.arrays import count_of, join_present
 from shelfline.functions.times import parse_instant
-from shelfline.operators import collection_pages, discovery, enrichment, listings, product_pages, rollup
+from shelfline.operators import collection_pages, discovery, enrichment, feedback, listings, product_pages, rollup
 from shelfline.plans import cleaning, crawl, ingest
 from shelfline.scaling.workspace import new_folder
 from shelfline.sources.inputs import load_payloads
@@ -51,6 +51,11 @@ def collect_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.collect_feedback(spark, _payloads(spark, data_dir), new_folder(spark, "feedback")).rows
 
 
+def review_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's reviews, mean stars and unanswered complaints, month by month."""
+    return feedback.review_trends(feedback.archive_of(feedback.feedback_responses(_payloads(spark, data_dir))))
+
+
 def extract_sitemap_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct links, product handles and collection handles in the stored sitemaps."""
     return discovery.extract_sitemap_links(_payloads(spark, data_dir))
@@ -61,6 +66,11 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.crawl_completeness(_payloads(spark, data_dir))
 
 
+def missing_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing pages still to fetch as ranges, however many pages a category announces."""
+    return listings.missing_page_ranges(_payloads(spark, data_dir))
+
+
 def cap_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """From each category's first two pages, the first 25 products that the full crawl hasn't stored."""
     stored = read_table(spark, data_dir, "sightings").where(F.col("dataset") == shops.SHOP_A + shops.FULL_CRAWL_SUFFIX)

@@ -100,7 +100,7 @@ SELECT link_kind, link, count(*) AS mentions, count(DISTINCT payload_id) AS site
     min(payload_id) AS first_payload_id, first(pos ORDER BY payload_id, pos)::INT AS first_pos
 FROM ({_SITEMAP_MENTIONS}) GROUP BY link_kind, link"""
 
-CRAWL_COMPLETENESS = f"""
+_PAGE_COVERAGE = f"""
 WITH categories AS (
     SELECT category_key, count(*) FILTER (NOT usable) AS failed_payloads,
         coalesce(first({_text("data.meta_data.products_total", "doc")}::BIGINT
@@ -108,12 +108,23 @@ WITH categories AS (
         coalesce(list(page) FILTER (usable AND page IS NOT NULL), []) AS pages,
         coalesce(flatten(list(json_extract_string(doc, '$.data.products[*].id')) FILTER (usable)), []) AS ids
     FROM (SELECT *, coalesce(json_type(doc, '$.data.products') = 'ARRAY', false) AS usable FROM {_responses("listing")})
-    GROUP BY category_key)
+    GROUP BY category_key)"""
+
+CRAWL_COMPLETENESS = f"""{_PAGE_COVERAGE}
 SELECT category_key, products_total, try_cast(greatest(ceil(products_total / 40), 1) AS INT) AS expected_pages,
-    [n::INT FOR n IN generate_series(1, expected_pages) IF NOT list_contains(pages, n)] AS missing_pages,
+    [n::INT FOR n IN generate_series(1, if(expected_pages <= 10000000, expected_pages, NULL))
+        IF NOT list_contains(pages, n)] AS missing_pages,
     failed_payloads, list_unique(ids)::BIGINT AS distinct_products
 FROM categories"""
 
+MISSING_PAGE_RANGES = f"""{_PAGE_COVERAGE}
+SELECT category_key, page + 1 AS first_page,
+    coalesce(lead(page) OVER (PARTITION BY category_key ORDER BY page) - 1, expected) AS last_page
+FROM (SELECT DISTINCT category_key, (greatest(products_total, 1) - 1) // 40 + 1 AS expected,
+    unnest(pages || [0])::BIGINT AS page FROM categories)
+WHERE page BETWEEN 0 AND expected
+QUALIFY first_page <= last_page"""
+
 CAP_PER_CATEGORY = f"""
 SELECT category_key, (row_number() OVER (PARTITION BY category_key ORDER BY page, payload_id, pos))::INT AS place,
     page, payload_id, pos, listed_id AS product_id
@@ -278,6 +289,16 @@ FROM occurrences WHERE product_id IS NOT NULL AND json_type(item) = 'OBJECT'
 WINDOW entry AS (PARTITION BY kind, product_id, author, created_at, content)
 QUALIFY row_number() OVER (entry ORDER BY scraped_at DESC, payload_id DESC, pos DESC) = 1"""
 
+REVIEW_TRENDS = f"""
+WITH reviews AS (
+    SELECT product_id, replies, if(star BETWEEN 1 AND 5, star, NULL) AS rating,
+        DATE '1970-01-01' + (if(created_at BETWEEN 0 AND 253402300799, created_at, NULL) // 86400)::INT AS written
+    FROM ({COLLECT_FEEDBACK}) WHERE kind = 'reviews')
+SELECT product_id, date_trunc('month', written)::DATE AS month, count(*) AS reviews,
+    round_even(100 * sum(rating) / count(rating), 0) / 100 AS avg_stars, count(*) FILTER (rating <= 2) AS complaints,
+    count(*) FILTER (rating <= 2 AND len(replies) = 0) AS unanswered_complaints
+FROM reviews GROUP BY ALL"""
+
 SCAN_PAGE_MARKERS = f"""
 SELECT payload_id,
     [len(string_split(lower(html), marker))::INT - 1

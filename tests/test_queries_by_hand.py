@@ -206,6 +206,26 @@ def test_crawl_completeness(check):
     check("crawl_completeness", expected, payloads=payloads)
 
 
+def test_billions_of_missing_pages_are_ranges_rather_than_a_list(check):
+    payloads = [listing(page, "a", page=page, total=80_000_000_001) for page in (-1, 2, 3, 5)]
+    payloads += [listing(6, "b", page=7, total=2**63 - 1), listing(7, None, page=9, total=80), listing(8, "c")]
+    ranges = [("a", 1, 1), ("a", 4, 4), ("a", 6, 2_000_000_001), ("b", 1, 6), ("b", 8, 2**63 // 40 + 1), (None, 1, 2)]
+    check("missing_page_ranges", ranges, payloads=payloads)
+    check("crawl_completeness", [("a", 80_000_000_001, 2_000_000_001, None, 0, 0)], payloads=payloads[:4])
+
+
+def test_review_trends(check):
+    def review(author: str, created_at: int | None, star: int, answer: str = " ") -> dict:
+        return {"user_fullname": author, "created_at": created_at, "rating": {"star": star}, "answer_rating": answer}
+
+    march = 1_772_323_200
+    sent = [review("a", march - 1, 1), review("b", march, 2, "sorry"), review("c", march, 1), review("d", march, 5)]
+    sent += [review("e", march, 0), review("f", None, 9), review("g", 10**18, 0)]
+    payloads = [payload(number, "reviews", {"data": {"reviews": sent}}, product_id="7") for number in (1, 2)]
+    expected = [(date(2026, 2, 1), 1, 1.0, 1, 1), (date(2026, 3, 1), 4, 2.67, 2, 1), (None, 2, None, 0, 0)]
+    check("review_trends", [("7", *row) for row in expected], payloads=payloads)
+
+
 def test_cap_per_category(check):
     second_page = listing(1, "a", *({"id": number} for number in range(40)), page=2)
     payloads = [second_page, second_page, listing(2, "a", {"id": 0}, {"id": 1}, {}), listing(3, "b", {"id": 1}, page=3)]

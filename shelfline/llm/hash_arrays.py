@@ -1,99 +1,147 @@
 """Sums by 64-bit hash, added up by Spark and kept as sorted arrays that workers map into memory.
 
-A hash's top bits choose its shard, which is one file. The next 16 bits index a directory of the shard's sorted array,
-and the array holds the 32 bits after those. Rows of values repeat a great deal, so an entry holds only the number of
-its row. An entry thus takes 5 or 6 bytes. In a shard of a million entries, about one absent hash in 300 million is
-taken for a present one.
+A hash's top bits choose its shard, which is what a task adds up at a time. The next 16 bits index a directory of the
+shard's sorted array, and the array holds the 32 bits after those. Rows of values repeat a great deal, so an entry holds
+only the number of its row. An entry thus takes 5 or 6 bytes. In a shard of a million entries, about one absent hash in
+300 million is taken for a present one.
+
+A file holds a row of zeros, then consecutive shards, and last a table of where their arrays start. A look-up is one
+vectorized search per file, so its cost doesn't grow with the number of shards.
 """
 
 import functools
 import hashlib
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
 from shelfline.llm.arrays import numbered, opens_run, sort_keys
 from shelfline.llm.texts import Texts
-from shelfline.scaling.executors import reach
+from shelfline.scaling.executors import reach, ship_library
 
 PARTIAL_SUMS = "shard long, buckets binary, remainders binary, sums binary"
 _BUCKETS = 1 << 16
+# Where a shard's arrays start in its file, each counted in its own unit, and how wide its row numbers are.
+_LAYOUT = np.dtype([(name, np.int64) for name in ("directory", "remainders", "codes", "code_bytes", "rows")])
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table in `folder` with `width` numbers per hash, in 2 ** `shard_bits` files."""
+    """A table in `folder` with `width` numbers per hash, whose 2 ** `shard_bits` shards fill 2 ** `file_bits` files."""
 
     folder: str
     shard_bits: int
+    file_bits: int
     width: int
 
     def partial_sums(self, hashes: np.ndarray, values: np.ndarray) -> tasks.Columns:
         """Add up the values of equal hashes, and pack them as one row of `PARTIAL_SUMS` per shard."""
         order = _rough_order(hashes)
         hashes, sums = _sum_runs(hashes[order], values.take(order, axis=0))
-        shards, offsets, keys = self._split(hashes)
+        shards, keys = self._split(hashes)
+        offsets = _run_offsets(shards)
 
         def packed(array: np.ndarray, per_entry: int = 1) -> pa.Array:
             return Texts(array.reshape(-1).view(np.uint8), offsets * array.itemsize * per_entry).to_arrow()
 
         return {
-            "shard": shards,
+            "shard": shards[offsets[:-1]],
             "buckets": packed((keys >> 32).astype(np.uint16)),
             "remainders": packed(keys.astype(np.uint32)),
             "sums": packed(sums.astype(np.float32), self.width),
         }
 
-    def write_shard(self, shard: int, parts: pa.Table, finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Add up a shard's partial sums, and store and return them as `finish` leaves them. Safe to repeat."""
+    def write(self, parts: DataFrame, finish: Callable[[np.ndarray], Iterable[int]]) -> list[int]:
+        """Add up all partial sums and store the table. Safe to repeat.
 
-        def unpacked(name: str, dtype: type) -> np.ndarray:
-            return Texts.of(parts[name].combine_chunks()).data.view(dtype)
+        `finish` gets each shard's rows, may adjust them in place, and returns a few counts. Returns their totals.
+        """
 
-        buckets = unpacked("buckets", np.uint16).astype(np.int64)
-        order, keys = sort_keys(buckets << 32 | unpacked("remainders", np.uint32))
-        keys, sums = _sum_runs(keys, unpacked("sums", np.float32).reshape(-1, self.width).take(order, axis=0))
-        sums = finish(sums)
-        rows = Texts(sums.reshape(-1).view(np.uint8), np.arange(len(sums) + 1) * sums.itemsize * self.width)
-        codes, distinct_rows = numbered(rows.to_arrow())
-        _write_arrays(
-            self._path(shard),
-            directory=np.searchsorted(keys >> 32, np.arange(_BUCKETS + 1)).astype(np.uint32),
-            # A search may end one past the last entry, and the row after the last is for absent hashes.
-            remainders=np.append(keys, 0).astype(np.uint32),
-            codes=np.append(codes, len(distinct_rows)).astype(np.min_scalar_type(len(distinct_rows))),
-            rows=np.append(Texts.of(distinct_rows).data.view(np.float64), np.zeros(self.width)),
-        )
-        return sums
+        def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file, shards in groupby(_whole_shards(batches), lambda shard: _shard_of(shard) >> self._inner_bits):
+                yield pa.record_batch({"counts": [self._write_file(file, shards, finish)]})
+
+        ship_library(parts.sparkSession)
+        all_shards = parts.sparkSession.range(1 << self.shard_bits).toDF("shard")
+        parts = parts.unionByName(all_shards, allowMissingColumns=True)
+        by_file = parts.repartition(F.shiftright("shard", self._inner_bits)).sortWithinPartitions("shard")
+        counts = by_file.mapInArrow(write_files, "counts array<long>").collect()
+        return np.sum([row.counts for row in counts], axis=0).tolist()
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash; zeros for an absent one."""
         order = _rough_order(hashes)
-        shards, offsets, keys = self._split(hashes[order])
-        found = np.empty((len(hashes), self.width))
-        for shard, start, end in zip(shards, offsets, offsets[1:]):
-            directory, remainders, codes, rows = _mapped_arrays(self._path(shard))
-            entries = _search(directory, remainders, keys[start:end])
-            found[start:end] = rows.reshape(-1, self.width).take(codes[entries], axis=0)
+        shards, keys = self._split(hashes[order])
+        found, per_file = np.empty((len(hashes), self.width)), 1 << self._inner_bits
+        for start, end in pairwise(_run_offsets(shards >> self._inner_bits)):
+            file = _mapped_file(self._path(shards[start] // per_file), per_file, self.width)
+            found[start:end] = file.look_up(shards[start:end] & (per_file - 1), keys[start:end])
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         return found.take(places, axis=0)
 
-    def _split(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The shards of ordered hashes, the offsets of each shard's share, and the 48-bit keys within the shards."""
-        shards = (hashes >> (64 - self.shard_bits)).view(np.int64)
-        starts = np.flatnonzero(opens_run(shards))
-        return shards[starts], np.append(starts, len(hashes)), (hashes << self.shard_bits >> 16).view(np.int64)
+    @property
+    def _inner_bits(self) -> int:
+        return self.shard_bits - self.file_bits
+
+    def _split(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shards of the hashes, and their 48-bit keys within these."""
+        return (hashes >> (64 - self.shard_bits)).view(np.int64), (hashes << self.shard_bits >> 16).view(np.int64)
+
+    def _path(self, file: int) -> str:
+        return f"{self.folder}/part-{file:05d}.bin"
+
+    def _write_file(
+        self, file: int, shards: Iterable[pa.RecordBatch], finish: Callable[[np.ndarray], Iterable[int]]
+    ) -> np.ndarray:
+        layouts, counts = [], 0
+        with _new_file(self._path(file)) as stream:
+            stream.write(np.zeros(self.width))
+            for keys, sums in map(self._add_up, shards):
+                counts += np.fromiter(finish(sums), np.int64)
+                layouts.append(_append_shard(stream, keys, sums))
+            stream.write(np.array(layouts, _LAYOUT).tobytes())
+        return counts
+
+    def _add_up(self, parts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        def unpacked(name: str, dtype: type) -> np.ndarray:
+            return Texts.of(parts[name]).data.view(dtype)
+
+        buckets = unpacked("buckets", np.uint16).astype(np.int64)
+        order, keys = sort_keys(buckets << 32 | unpacked("remainders", np.uint32))
+        return _sum_runs(keys, unpacked("sums", np.float32).reshape(-1, self.width).take(order, axis=0))
+
 
-    def _path(self, shard: int) -> str:
-        return f"{self.folder}/shard-{shard:08d}.arrow"
+class _MappedFile:
+    """Views of a file's bytes, which search all its shards at once."""
+
+    def __init__(self, content: pa.Buffer, shards: int, width: int):
+        self._numbers = np.frombuffer(content, np.uint32)
+        self._number_at_byte = np.ndarray(len(content) - 3, np.uint32, content, strides=(1,))
+        self._rows = np.ndarray((len(content) // (8 * width), width), np.float64, content)
+        self._layouts = np.frombuffer(content, _LAYOUT, offset=len(content) - shards * _LAYOUT.itemsize)
+
+    def look_up(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The row of each key in its shard, by binary search within its bucket."""
+        directory, remainders, codes, code_bytes, rows = (self._layouts[name][shards] for name in _LAYOUT.names)
+        low, end = (remainders + self._numbers[directory + (keys >> 32) + side] for side in (0, 1))
+        wanted = keys.astype(np.uint32)
+        for bit in reversed(range(int((end - low).max()).bit_length())):
+            probe = np.minimum(low + (1 << bit), end)
+            low = np.where(self._numbers[probe - 1] < wanted, probe, low)
+        code = self._number_at_byte[codes + (low - remainders) * code_bytes] & ((1 << 8 * code_bytes) - 1)
+        return self._rows.take((rows + code) * ((low < end) & (self._numbers[low] == wanted)), axis=0)
 
 
 def _rough_order(hashes: np.ndarray) -> np.ndarray:
@@ -101,6 +149,10 @@ def _rough_order(hashes: np.ndarray) -> np.ndarray:
     return sort_keys((hashes >> 28).view(np.int64))[0]
 
 
+def _run_offsets(values: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(opens_run(values)), len(values))
+
+
 def _sum_runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     opens = opens_run(keys)
     runs = np.cumsum(opens) - 1
@@ -110,40 +162,59 @@ def _sum_runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[opens], sums
 
 
-def _search(directory: np.ndarray, remainders: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The entry of each key by binary search within its bucket; -1 if it has none."""
-    low, end = directory[keys >> 32].astype(np.int64), directory[(keys >> 32) + 1].astype(np.int64)
-    wanted = keys.astype(np.uint32)
-    for bit in reversed(range(int((end - low).max()).bit_length())):
-        probe = np.minimum(low + (1 << bit), end)
-        low = np.where(remainders[probe - 1] < wanted, probe, low)
-    return np.where((low < end) & (remainders[low] == wanted), low, -1)
+def _shard_of(parts: pa.RecordBatch) -> int:
+    return parts["shard"][0].as_py()
+
+
+def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(_run_offsets(batch["shard"].to_numpy())))
+    return (pa.concat_batches(list(parts)) for _, parts in groupby(runs, _shard_of))
+
+
+def _append_shard(stream: pa.NativeFile, keys: np.ndarray, sums: np.ndarray) -> tuple[int, ...]:
+    """Write a shard's arrays, each padded to a whole number of rows, and return its `_LAYOUT`."""
+    row_bytes = sums.itemsize * sums.shape[1]
+
+    def append(array: np.ndarray, unit: int) -> int:
+        start = stream.tell()
+        stream.write(array)
+        stream.write(bytes(-array.nbytes % row_bytes))
+        return start // unit
+
+    codes, rows = numbered(Texts(sums.reshape(-1).view(np.uint8), np.arange(len(sums) + 1) * row_bytes).to_arrow())
+    codes = codes.astype(np.min_scalar_type(len(rows)))
+    return (
+        append(np.searchsorted(keys >> 32, np.arange(_BUCKETS + 1)).astype(np.uint32), 4),
+        append(keys.astype(np.uint32), 4),
+        append(codes, 1),
+        codes.itemsize,
+        append(Texts.of(rows).data, row_bytes),
+    )
 
 
-def _write_arrays(uri: str, **arrays: np.ndarray) -> None:
+@contextmanager
+def _new_file(uri: str) -> Iterator[pa.NativeFile]:
     """The file appears whole or not at all, so a task that is lost or run twice does no harm."""
     system, path = reach(uri)
-    lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
-    content = pa.record_batch(lists)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     system.create_dir(path.rpartition("/")[0])
-    with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, content.schema) as file:
-        file.write(content)
+    with system.open_output_stream(draft) as stream:
+        yield stream
     system.move(draft, path)
 
 
 @functools.lru_cache(maxsize=16384)
-def _mapped_arrays(uri: str) -> list[np.ndarray]:
-    """Views of a shard's file. The workers of a machine share its pages, and only pages in use take memory."""
+def _mapped_file(uri: str, shards: int, width: int) -> _MappedFile:
+    """The workers of a machine share the file's pages, and only pages in use take memory."""
     system, path = reach(uri)
     if not isinstance(system, fs.LocalFileSystem):
         path = _fetch(system, path, uri)
     with pa.memory_map(path) as file:
-        return [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+        return _MappedFile(file.read_buffer(), shards, width)
 
 
 def _fetch(system: fs.FileSystem, path: str, uri: str) -> str:
-    """A store that isn't mounted cannot be mapped, so an executor caches the shard among its Spark files."""
+    """A store that isn't mounted cannot be mapped, so an executor caches the file among its Spark files."""
     copy = SparkFiles.get(hashlib.sha256(uri.encode()).hexdigest())
     if not os.path.exists(copy):
         draft = f"{copy}.{uuid.uuid4().hex}.draft"

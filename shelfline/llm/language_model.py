@@ -9,10 +9,11 @@ which combine before the shuffle, and neither a frequent word nor a frequent con
 import functools
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import filesystem
@@ -24,7 +25,6 @@ from shelfline.llm.texts import LOWER_CASE, NOT_SPACE, Texts, mix
 from shelfline.scaling.workspace import dropping_shuffle_files, unique_name
 
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
-_TALLY = ("occurrences", "adjusted", "distinct", "n1", "n2", "n3", "n4")
 # An n-gram's row: its occurrences and its Kneser-Ney count. Then, for it as a context, the Kneser-Ney counts of what
 # follows it, and the discounts taken from those.
 _OCCURRENCES, _ADJUSTED, _FOLLOWERS, _DISCOUNTED = _COLUMNS = range(4)
@@ -34,6 +34,18 @@ _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _CHUNK_BYTES = 3_000_000
 
 
+class _Tally(NamedTuple):
+    """The sums of one order's n-grams, their number, and how many have a Kneser-Ney count of 1, 2, 3 and 4."""
+
+    occurrences: int
+    adjusted: int
+    distinct: int
+    n1: int
+    n2: int
+    n3: int
+    n4: int
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Where a model's tables lie, and the few numbers that belong to it as a whole.
@@ -45,6 +57,7 @@ class LanguageModel:
     tables: str
     order: int
     shard_bits: int
+    file_bits: int
     discounts: Sequence[Sequence[float]] = ()
     tokens: int = 0
     vocabulary: int = 0
@@ -58,22 +71,26 @@ class LanguageModel:
 
     def table(self, order: int) -> HashArrays:
         """The n-grams of one order."""
-        return HashArrays(f"{self.tables}/{order}-grams", self.shard_bits, len(_COLUMNS))
+        return HashArrays(f"{self.tables}/{order}-grams", self.shard_bits, self.file_bits, len(_COLUMNS))
 
 
-def train_language_model(docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = 6_000_000) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = 6_000_000, max_files: int = 1024
+) -> LanguageModel:
     """Count all n-grams of all texts, and store the model in a `folder` that all executors can reach.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark per text. A null text is
     empty, so it has only that mark. Repeated rows count again. A model of no rows knows only the unknown word, and
     gives it probability 1. The tables get at least one shard per `shard_bytes` of text, which bounds a task's memory.
+    Each table's shards share up to `max_files` files, which are written side by side and stay mapped in every worker.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if min(order, shard_bytes, max_files) < 1:
+        raise ValueError("order, shard_bytes and max_files must be at least 1")
     spark, texts = docs.sparkSession, docs.select("text")
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
     tables = filesystem.qualified(spark, f"{folder}/{unique_name('tables')}")
-    model = LanguageModel(tables, order, shard_bits=max((size // shard_bytes).bit_length(), 1))
+    shard_bits = max((size // shard_bytes).bit_length(), 1)
+    model = LanguageModel(tables, order, shard_bits, file_bits=min(shard_bits, max_files.bit_length() - 1))
     with dropping_shuffle_files(spark):
         for length in range(order, 0, -1):
             tally = _count(texts, model, length)
@@ -114,22 +131,11 @@ def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
     return mix(np.where(tokens == _START, 0, np.roll(_grams(tokens, length - 1), 1)) + tokens)
 
 
-def _count(texts: DataFrame, model: LanguageModel, length: int) -> Row:
-    """Write the table of one order, and return its `_TALLY`."""
-    spark, table = texts.sparkSession, model.table(length)
-
-    def write_shard(key: tuple[pa.Scalar], parts: pa.Table) -> pa.Table:
-        rows = table.write_shard(key[0].as_py(), parts, _round_counts)
-        predicted = rows[:, _ADJUSTED] > 0
-        of_count = (np.count_nonzero(rows[:, _ADJUSTED] == count) for count in (1, 2, 3, 4))
-        tally = (rows[predicted, _OCCURRENCES].sum(), rows[:, _ADJUSTED].sum(), predicted.sum(), *of_count)
-        return pa.table({name: [int(value)] for name, value in zip(_TALLY, tally)})
-
+def _count(texts: DataFrame, model: LanguageModel, length: int) -> _Tally:
+    """Write the table of one order."""
     add_up = functools.partial(_partial_sums, model=model, length=length)
-    all_shards = spark.range(1 << model.shard_bits).toDF("shard")
-    parts = tasks.map_texts(texts, add_up, PARTIAL_SUMS, _CHUNK_BYTES).unionByName(all_shards, allowMissingColumns=True)
-    tallies = parts.groupBy("shard").applyInArrow(write_shard, ", ".join(f"{name} long" for name in _TALLY))
-    return tallies.agg(*(F.sum(name).alias(name) for name in _TALLY)).first()
+    parts = tasks.map_texts(texts, add_up, PARTIAL_SUMS, _CHUNK_BYTES)
+    return _Tally(*model.table(length).write(parts, _round_and_tally))
 
 
 def _partial_sums(batch: pa.RecordBatch, model: LanguageModel, length: int) -> tasks.Columns:
@@ -148,12 +154,14 @@ def _partial_sums(batch: pa.RecordBatch, model: LanguageModel, length: int) -> t
     return model.table(length).partial_sums(_grams(tokens, length), values)
 
 
-def _round_counts(sums: np.ndarray) -> np.ndarray:
-    sums[:, :_DISCOUNTED].round(out=sums[:, :_DISCOUNTED])
-    return sums
+def _round_and_tally(rows: np.ndarray) -> _Tally:
+    rows[:, :_DISCOUNTED].round(out=rows[:, :_DISCOUNTED])
+    predicted = rows[:, _ADJUSTED] > 0
+    of_count = (np.count_nonzero(rows[:, _ADJUSTED] == count) for count in (1, 2, 3, 4))
+    return _Tally(rows[predicted, _OCCURRENCES].sum(), rows[:, _ADJUSTED].sum(), predicted.sum(), *of_count)
 
 
-def _discounts(tally: Row) -> Sequence[float]:
+def _discounts(tally: _Tally) -> Sequence[float]:
     of_count = (0, tally.n1, tally.n2, tally.n3, tally.n4)
     if not all(of_count[1:]):
         return _FALLBACK_DISCOUNTS

@@ -12,16 +12,17 @@ from shelfline.llm import hash_arrays
 from shelfline.llm.language_model import LanguageModel, score_documents, train_language_model
 from shelfline.llm.queries import language_model_scores
 from shelfline.scaling.executors import reach
+from tests.building import settings
 from tests.comparing import rows_of, tuples_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, numbered, prose
 
 
-@pytest.mark.parametrize("order", [1, 2, 5])
-def test_scores_equal_the_textbook_recursion(spark, documents, tmp_path, order):
+@pytest.mark.parametrize(("order", "max_files"), [(1, 1024), (2, 1024), (3, 3), (5, 1024)])
+def test_scores_equal_the_textbook_recursion(spark, documents, tmp_path, order, max_files):
     draw = random.Random(order)
     training = numbered([*ODD_TEXTS, *(prose(draw, draw.randint(0, 80), "a b c d e") for _ in range(150))])
-    train_language_model(documents(training), f"{tmp_path}/mô hình", order, shard_bytes=8000)
+    train_language_model(documents(training), f"{tmp_path}/mô hình", order, shard_bytes=8000, max_files=max_files)
 
     texts = numbered([*training.values(), *(prose(draw, 30, "a b q") for _ in range(30))])
     scored = score_documents(documents(texts), LanguageModel.load(spark, f"{tmp_path}/mô hình"))
@@ -39,13 +40,34 @@ def test_a_model_of_nothing_knows_nothing(documents, out):
     assert tuples_of(scored, "n_tokens", "n_known", "score", "perplexity") == [(1, 0, 0.0, 1.0), (3, 0, 0.0, 1.0)]
 
 
+def stored_sums(spark, table: hash_arrays.HashArrays, hashes: np.ndarray, values: np.ndarray) -> list[int]:
+    halves = (pa.table(table.partial_sums(hashes[half::2], values[half::2])) for half in (0, 1))
+    parts = spark.createDataFrame(pa.concat_tables(halves), hash_arrays.PARTIAL_SUMS)
+    return table.write(parts, lambda rows: [len(rows)])
+
+
 def test_shards_of_a_store_that_is_not_mounted_are_fetched_and_mapped(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(hash_arrays, "reach", lambda uri: (fs.SubTreeFileSystem("/", reach(uri)[0]), reach(uri)[1]))
-    table, hashes = hash_arrays.HashArrays(tmp_path.as_uri(), shard_bits=1, width=1), np.uint64([5, 7, 5, 6]) << 20
-    table.write_shard(0, pa.table(table.partial_sums(hashes[:3], np.ones((3, 1)))), lambda sums: sums)
+    table = hash_arrays.HashArrays(tmp_path.as_uri(), shard_bits=1, file_bits=1, width=1)
+    hashes = np.uint64([5, 7, 5, 6]) << 20
+    stored_sums(spark, table, hashes[:3], np.ones((3, 1)))
     assert table.look_up(hashes).ravel().tolist() == [2, 1, 2, 0]
 
 
+def test_empty_small_and_large_shards_share_a_file(spark, tmp_path):
+    # The shards' row numbers need one, two and four bytes. The last shards are empty.
+    sizes, draw = [3, 0, 70_000, 300, 1, 255, 256, 0, 40], np.random.default_rng(0)
+    shards = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    hashes = shards << 60 | draw.integers(1 << 60, size=len(shards), dtype=np.uint64)
+    values = np.arange(1.0, 3 * len(hashes) + 1).reshape(-1, 3)
+    table = hash_arrays.HashArrays(tmp_path.as_uri(), shard_bits=4, file_bits=1, width=3)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert stored_sums(spark, table, hashes.repeat(2), values.repeat(2, axis=0)) == [len(hashes)]
+    assert len(list(tmp_path.iterdir())) == 2
+    assert np.array_equal(table.look_up(hashes), 2 * values)
+    assert not table.look_up(draw.integers(1 << 64, size=5000, dtype=np.uint64)).any()
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
     def tokens(text: str) -> list:
         return [*brute_force.words(brute_force.lower(text)), brute_force.END]

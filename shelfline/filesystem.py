@@ -95,10 +95,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

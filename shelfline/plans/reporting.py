@@ -12,11 +12,12 @@ from shelfline.operators.reports import shop_comparison
 from shelfline.operators.star import denormalize
 from shelfline.plans import maintenance
 from shelfline.plans.cleaning import clean_catalog
+from shelfline.plans.receipts import Receipts
 from shelfline.plans.results import JobResult, count_rows, finish, reconcile
 from shelfline.plans.warehouse import FLAT_TABLE, load_star_schema, publish_warehouse_files, write_tables
 from shelfline.scaling.workspace import materialize, staging_folder
 from shelfline.sources.delimited import BACKSLASH, read_delimited, write_delimited
-from shelfline.sources.inputs import Input, identity_of, load_flat, load_star
+from shelfline.sources.inputs import Input, load_flat, load_star
 from shelfline.sources.parquet import read_parquet, read_table
 from shelfline.sources.stored_reports import REPORTS, read_report, write_report, write_reports
 from shelfline.sources.warehouse import open_warehouse
@@ -69,8 +70,7 @@ def raw_catalog_to_reports(spark: SparkSession, raw: Input, rules: Input, output
 
     Run again on the same `output`, it resumes at the first unfinished stage. It refuses to do so with other input.
     """
-    warehouse, receipts = f"{output}/warehouse", f"{output}/finished"
-    _require_same_input(spark, {"raw": identity_of(spark, raw), "rules": identity_of(spark, rules)}, receipts)
+    warehouse, receipts = f"{output}/warehouse", Receipts(spark, f"{output}/finished", {"raw": raw, "rules": rules})
 
     def clean() -> dict[str, int]:
         summary = clean_catalog(spark, raw, rules, f"{output}/clean").summary
@@ -94,7 +94,7 @@ def raw_catalog_to_reports(spark: SparkSession, raw: Input, rules: Input, output
 
     counts: dict[str, int] = {}
     for stage in (clean, load, flatten, compare):
-        counts |= _run_once(spark, stage, receipts)
+        counts |= receipts.run_once(stage.__name__, stage)
     return finish(_read_comparison(read_table(spark, warehouse, FLAT_TABLE), output), output, **counts)
 
 
@@ -134,25 +134,6 @@ def _read_comparison(flat: DataFrame, output: str) -> DataFrame:
     return read_delimited(flat.sparkSession, f"{output}/shop_comparison", shop_comparison(flat).schema, ",", True)
 
 
-def _require_same_input(spark: SparkSession, identity: dict[str, str], receipts: str) -> None:
-    """Until a stage has finished, the input may still change."""
-    note = f"{receipts}/_input.json"
-    if not filesystem.list_names(spark, receipts):
-        filesystem.write_json(spark, note, identity)
-    elif not filesystem.exists(spark, note) or filesystem.read_json(spark, note) != identity:
-        raise ValueError(f"the stages in {receipts} were run on other input; use a new output folder")
-
-
-def _run_once(spark: SparkSession, stage: Callable[[], dict[str, int]], receipts: str) -> dict[str, int]:
-    """Run a stage unless an earlier run left its receipt, which holds the stage's counts."""
-    receipt = f"{stage.__name__}.json"
-    if filesystem.exists(spark, f"{receipts}/{receipt}"):
-        return filesystem.read_json(spark, f"{receipts}/{receipt}")
-    counts = stage()
-    filesystem.publish_json(spark, receipts, receipt, counts)
-    return counts
-
-
 def _require_known(names: Sequence[str]) -> None:
     if not names or not set(names) <= set(REPORTS):
         raise ValueError(f"expected one or more of {sorted(REPORTS)}, but got {list(names)}")

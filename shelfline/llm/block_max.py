@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from shelfline.llm.arrays import SparseRows, opens_run, owners_of, ranges, row_sums
+from shelfline.llm.arrays import SparseRows, offsets_of, opens_run, owners_of, ranges, row_sums
 from shelfline.llm.tasks import slices
 
 _POSTINGS_AT_ONCE = 2_000_000
@@ -18,7 +18,7 @@ class BlockMaxIndex:
     """
 
     def __init__(self, vectors: SparseRows, block_size: int = 64):
-        self._block_size, self._blocks = block_size, len(vectors) // block_size + 1
+        self._size, self._block_size, self._blocks = len(vectors), block_size, len(vectors) // block_size + 1
         order = np.argsort(vectors.columns, kind="stable")
         rows, self._values = vectors.rows[order], vectors.values[order]
         keys = vectors.columns[order].astype(np.int64) * self._blocks + rows // block_size
@@ -27,6 +27,13 @@ class BlockMaxIndex:
         self._keys, self._offsets = keys[starts], np.append(starts, len(keys))
         self._maxima = np.maximum.reduceat(self._values, starts)
 
+    def vectors(self) -> SparseRows:
+        """The indexed rows, gathered from the posting lists, each in the order of its columns."""
+        columns, blocks = np.divmod(np.repeat(self._keys, np.diff(self._offsets)), self._blocks)
+        rows = blocks * self._block_size + self._places_in_block
+        order = np.argsort(rows, kind="stable")
+        return SparseRows(offsets_of(np.bincount(rows, minlength=self._size)), columns[order], self._values[order])
+
     def nearest(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query the `count` rows with the highest positive products, lower rows first on ties, and these.
 

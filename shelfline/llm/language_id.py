@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfline.llm import tasks
 from shelfline.llm.arrays import SparseRows, opens_run, owners_of
 from shelfline.llm.documents import with_fields
+from shelfline.llm.model_files import read_model, write_model
 from shelfline.llm.texts import Texts
 from shelfline.scaling.ordering import top_per_key
 from shelfline.scaling.workspace import materialize, staging_folder
@@ -57,6 +58,18 @@ class LanguageIdentifier:
     families: Sequence[tuple[str, ...]]
     machines: Mapping[Contest, np.ndarray]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the identifier as one file."""
+        settings = {"families": self.families, "contests": list(self.machines)}
+        write_model(spark, path, settings, weights=np.array(list(self.machines.values()), np.float32))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """A saved identifier, which predicts exactly as it did before."""
+        settings, arrays = read_model(spark, path)
+        contests = [(tuple(first), tuple(second)) for first, second in settings["contests"]]
+        return cls(list(map(tuple, settings["families"])), dict(zip(contests, arrays["weights"], strict=True)))
+
 
 def train_language_identifier(
     docs: DataFrame,

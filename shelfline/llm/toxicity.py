@@ -12,13 +12,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
 from shelfline.llm.arrays import SparseRows, as_lists, as_structs
 from shelfline.llm.block_max import BlockMaxIndex
 from shelfline.llm.documents import with_fields
+from shelfline.llm.model_files import read_model, write_model
 from shelfline.llm.toxic_terms import split_words, telling_terms, term_numbers
 from shelfline.scaling.workspace import materialize, staging_folder
 
@@ -55,6 +56,19 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one file. It holds the examples' ids and vectors, but not their texts."""
+        voting = {"neighbours": self.neighbours, "slope": self.slope, "intercept": self.intercept}
+        arrays = {"idf": self.idf, "doc_ids": self.doc_ids, "examples": self.examples, "toxic": self.toxic}
+        write_model(spark, path, {"terms": self.terms.to_pylist(), **voting}, **arrays, **vars(self.index.vectors()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """A saved model, which scores exactly as it did before."""
+        settings, arrays = read_model(spark, path)
+        vectors = SparseRows(*(arrays.pop(name) for name in ("offsets", "columns", "values")))
+        return cls(pa.array(settings.pop("terms"), pa.string()), index=BlockMaxIndex(vectors), **arrays, **settings)
+
 
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, neighbours: int = 15, bounds: SampleBounds = SampleBounds()

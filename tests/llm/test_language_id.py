@@ -1,7 +1,9 @@
 import random
 import zlib
 
-from shelfline.llm.language_id import identify_languages, train_language_identifier
+import pytest
+
+from shelfline.llm.language_id import LanguageIdentifier, identify_languages, train_language_identifier
 from shelfline.llm.queries import predicted_languages
 from tests.comparing import rows_of, tuples_of
 from tests.llm.corpora import prose
@@ -45,6 +47,14 @@ def test_one_language_or_none(make):
         assert tuples_of(predicted, "lang_pred", "score") == [expected] * 2
 
 
+@pytest.mark.parametrize("count", [0, 10])
+def test_a_saved_identifier_predicts_as_before(spark, make, out, count):
+    identifier, unseen = train_language_identifier(make(LABELLED, *examples(1, count))), make(LABELLED, *examples(2, 5))
+    identifier.save(spark, out)
+    loaded = LanguageIdentifier.load(spark, out)
+    assert tuples_of(identify_languages(unseen, loaded)) == tuples_of(identify_languages(unseen, identifier))
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, sample_documents):
     rows = rows_of(predicted_languages(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in rows)

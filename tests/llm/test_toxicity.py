@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.documents import in_fold
 from shelfline.llm.queries import read_corpus_table, toxicity_scores
-from shelfline.llm.toxicity import SampleBounds, score_toxicity, train_toxicity_model
+from shelfline.llm.toxicity import SampleBounds, ToxicityModel, score_toxicity, train_toxicity_model
 from tests.comparing import rows_of, table_rows, tuples_of
 from tests.llm.corpora import prose
 
@@ -81,6 +81,15 @@ def test_without_both_kinds_of_example_all_texts_score_alike(make, documents, la
     assert math.isfinite(score) and (score >= 0.5) == toxic
 
 
+@pytest.mark.parametrize("labelled", [0, 600])
+def test_a_saved_model_gives_the_same_scores_and_evidence(spark, make, documents, texts, out, labelled):
+    docs = documents(texts)
+    model = train_toxicity_model(docs, make(LABEL, *((key, int(key % 7 == 0)) for key in range(labelled))))
+    model.save(spark, out)
+    before, after = (score_toxicity(docs, one).orderBy("doc_id") for one in (model, ToxicityModel.load(spark, out)))
+    assert after.collect() == before.collect()
+
+
 def test_held_out_accuracy_on_the_larger_sample_corpus(spark, sample_dir):
     folder = str(Path(sample_dir).with_name("sf0.1"))
     rows = {row["doc_id"]: row for row in rows_of(toxicity_scores(spark, folder))}

@@ -4,6 +4,11 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corp
 columns of `documents`, with `n_chars` brought up to date where a text was shortened.
 """
 
+import argparse
+import functools
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +18,16 @@ from shelfline.llm.mixing import apply_mix, plan_mix
 from shelfline.llm.near_duplicates import drop_near_duplicates
 from shelfline.llm.quality import apply_quality_rules
 from shelfline.llm.queries import SOURCE_WEIGHTS, read_corpus_table
-from shelfline.scaling.workspace import dropping_shuffle_files, materialize, staging_folder
+from shelfline.plans.receipts import Receipts
+from shelfline.plans.results import JobResult, finish
+from shelfline.scaling.workspace import dropping_shuffle_files, materialize, staging_folder, unique_name
+from shelfline.session import build_session
+from shelfline.sources.parquet import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip each source's boilerplate lines, and drop the documents that the quality rules reject."""
@@ -62,9 +73,51 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last_stage(spark, docs, sf_dir))
 
 
+def prepare_corpus(spark: SparkSession, data_dir: str, output: str) -> JobResult:
+    """As `run`, but every stage's table stays under `output`, and a rerun resumes at the first unfinished stage.
+
+    The summary gives each stage's `table` (relative to `output`), `documents` and `characters`. Every attempt writes
+    to a new folder, so nothing is ever overwritten. Resuming with changed input tables is refused.
+    """
+    inputs = {name: table_path(data_dir, name) for name in ("documents", "benchmark")}
+    receipts = Receipts(spark, f"{output}/finished", inputs)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    summary = {"input": _totals(docs)}
+    with dropping_shuffle_files(spark):
+        for name, stage in STAGES:
+            summary[name] = receipts.run_once(name, functools.partial(_store, name, stage, docs, data_dir, output))
+            docs = spark.read.parquet(f"{output}/{summary[name]['table']}")
+    return finish(docs, output, **summary)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print where each stage's table is and how much it holds."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("shelfline corpus pipeline")
+    print(json.dumps(prepare_corpus(spark, options.data_dir, options.output).summary, indent=2))
+
+
+def _store(name: str, stage: Stage, docs: DataFrame, data_dir: str, output: str) -> dict[str, str | int]:
+    spark, table = docs.sparkSession, f"tables/{unique_name(name)}"
+    stage(spark, docs, data_dir).write.parquet(f"{output}/{table}")
+    return {"table": table, **_totals(spark.read.parquet(f"{output}/{table}"))}
+
+
+def _totals(docs: DataFrame) -> dict[str, int]:
+    characters = F.zeroifnull(F.sum("n_chars")).alias("characters")
+    return docs.agg(F.count("*").alias("documents"), characters).first().asDict()
+
+
 def _with_clean_text(docs: DataFrame) -> DataFrame:
     """Put `clean_text` in the place of `text`. An untouched row stays exactly as it is, even if its text is null."""
     untouched = F.col("clean_text").eqNullSafe(F.col("text"))
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("clean_text"))
     remaining = docs.where(untouched | F.col("clean_text").rlike(r"[\p{L}\p{N}]"))
     return remaining.withColumns({"text": F.col("clean_text"), "n_chars": n_chars}).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

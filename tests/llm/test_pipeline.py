@@ -1,5 +1,8 @@
+import json
 import random
 
+import pytest
+
 import corpus_pipeline
 from shelfline.scaling.workspace import materialize
 from tests.comparing import rows_of, tuples_of
@@ -42,6 +45,34 @@ def test_each_stage_takes_effect_and_clean_documents_pass_untouched(spark, make,
     assert abs(words["a"] - total / 3) <= 80 and abs(words["b"] - 2 * total / 3) <= 80
 
 
+def test_a_stopped_run_resumes_after_its_finished_stages_but_not_on_other_input(spark, make, out, monkeypatch, capsys):
+    def broken(*_):
+        raise OSError("the cluster is gone")
+
+    draw, output = random.Random(3), f"{out}/prepared"
+    texts = [*(prose(draw, 60) for _ in range(4)), "too short"]
+    docs = make(DOCUMENT, *((key, text, "xx", "a", len(text)) for key, text in enumerate(texts)))
+    docs.write.parquet(f"{out}/documents.parquet")
+    make(ITEM, (1, texts[0])).write.parquet(f"{out}/benchmark.parquet")
+    first, *later = corpus_pipeline.STAGES
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (later[0][0], broken)])
+    with pytest.raises(OSError, match="gone"):
+        corpus_pipeline.prepare_corpus(spark, out, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], broken), *later])
+    corpus_pipeline.main(["--data-dir", out, "--output", output])
+
+    summary = json.loads(capsys.readouterr().out)
+    assert [stage["documents"] for stage in summary.values()] == [5, 4, 4, 4, 3, 3]
+    assert summary["source_mixing"]["characters"] == sum(map(len, texts[1:4]))
+    mixed = spark.read.parquet(f"{output}/{summary['source_mixing']['table']}")
+    assert tuples_of(mixed, "doc_id", "text") == list(enumerate(texts))[1:4]
+
+    make(ITEM, (2, texts[1])).write.parquet(f"{out}/benchmark.parquet", "append")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.prepare_corpus(spark, out, output)
+
+
 def test_no_documents(spark, make, out):
     make(DOCUMENT).write.parquet(f"{out}/documents.parquet")
     make(ITEM).write.parquet(f"{out}/benchmark.parquet")

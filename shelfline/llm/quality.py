@@ -31,10 +31,12 @@ _REPEAT_WINDOW = 3
 class QualityRules:
     """The limits of the rules.
 
-    A line is boilerplate on a host if it is in more than `max_line_documents` of the host's documents and in more than
-    `max_line_percent` of them. A document fails on its own with fewer than `min_words` words, or with more than
-    `max_repeat_percent` of them in repeated phrases. It is depleted if boilerplate leaves less than
-    `min_left_percent` of its words.
+    A line is boilerplate on a host if it is in more than `max_line_documents` of the host's documents. On a large host
+    that limit rises to `max_line_percent` of them, but never past `max_spared_documents`. By default this ceiling
+    equals the limit, so the same pages get the same result on a host of any size; raise it to let the share count.
+
+    A document fails on its own with fewer than `min_words` words, or with more than `max_repeat_percent` of them in
+    repeated phrases. It is depleted if boilerplate leaves less than `min_left_percent` of its words.
     """
 
     max_line_documents: int = 5
@@ -42,6 +44,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: float = 50
     min_left_percent: float = 50
+    max_spared_documents: int = 5
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -90,12 +93,14 @@ def _boilerplate(docs: DataFrame, host: str, rules: QualityRules, staging: str)
     lines = pages.select("row", "host", F.inline("lines"))
 
     texts = F.count_distinct("row.content")
-    repeated = lines.groupBy("host", "line").agg(texts.alias("texts")).where(F.col("texts") > rules.max_line_documents)
-    hosts = materialize(pages.groupBy("host").agg(texts.alias("host_texts")), staging)
-    shares = join_lookup(materialize(repeated, staging), hosts, ["host"], "inner")
-    frequent = shares.where(100 * F.col("texts") > rules.max_line_percent * F.col("host_texts")).select("host", "line")
-
-    found = join_lookup(lines, materialize(frequent, staging), ["host", "line"], "semi")
+    frequent = lines.groupBy("host", "line").agg(texts.alias("texts")).where(F.col("texts") > rules.max_line_documents)
+    if rules.max_spared_documents > rules.max_line_documents:
+        hosts = materialize(pages.groupBy("host").agg(texts.alias("host_texts")), staging)
+        shares = join_lookup(materialize(frequent, staging), hosts, ["host"], "inner")
+        above_share = 100 * F.col("texts") > rules.max_line_percent * F.col("host_texts")
+        frequent = shares.where(above_share | (F.col("texts") > rules.max_spared_documents))
+
+    found = join_lookup(lines, materialize(frequent.select("host", "line"), staging), ["host", "line"], "semi")
     per_row = found.groupBy("row").agg(F.collect_set(F.struct("number", "words")).alias("lines"))
     words = F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, count: total + count)
     return per_row.select("row", F.col("lines.number").alias("numbers"), words.alias("words"))

@@ -29,14 +29,13 @@ lines AS (
     SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words,
         translate(array_to_string(words, ' '),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789', 'abcdefghijklmnopqrstuvwxyz000000000') AS normal
-    FROM (SELECT doc_id, source, md5(text) AS content, unnest(string_split(body, chr(10))) AS line,
-        count(DISTINCT [text]) OVER (PARTITION BY source) AS host_texts FROM docs)
+    FROM (SELECT doc_id, source, md5(text) AS content, unnest(string_split(body, chr(10))) AS line FROM docs)
     WHERE len(words) > 0),
 per_lines AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS duplicates, count(*) FILTER (frequent) AS removed_lines,
         sum(len(words)) FILTER (frequent) AS removed_words
     FROM (SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS texts,
-        texts > 5 AND 100 * texts > host_texts AS frequent FROM lines)
+        texts > 5 AS frequent FROM lines)
     GROUP BY doc_id),
 repeats AS (
     SELECT doc_id, start FROM (

@@ -5,7 +5,7 @@ from shelfline.llm.queries import quality_verdicts
 from shelfline.llm.queries_sql import QUALITY_VERDICTS
 from tests.comparing import tuples_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, numbered
+from tests.llm.corpora import DOCUMENT, ODD_TEXTS, numbered, prose
 from tests.llm.sql import assert_equals_sql
 
 
@@ -35,5 +35,30 @@ def test_lines_are_counted_per_host_and_per_distinct_text(at_scale, make):
     assert tuples_of(judged, "doc_id", "clean_text", "kept") == sorted(expected * 2)
 
 
+def test_templated_pages_fare_the_same_on_a_small_and_a_hot_host(at_scale, spark, make, out):
+    # The pages are made up for the test: a template in 6, a footer in 12, and a quotation in only 5.
+    draw = random.Random(6)
+    template, footer, quotation = prose(draw, 80), prose(draw, 8), prose(draw, 9)
+    shared = [(template, 1, False)] * 6 + [(footer, 1, True)] * 12 + [(quotation, 0, True)] * 5
+    pages = [f"{prose(draw, 60)}\n{line}" for line, _, _ in shared]
+    hosted = [(host, page) for host in ("small", "hot") for page in pages]
+    hosted += [("hot", prose(draw, 10)) for _ in range(2000)]
+    docs = make(DOCUMENT, *((key, text, "xx", host, len(text)) for key, (host, text) in enumerate(hosted)))
+    docs.write.parquet(f"{out}/documents.parquet")
+
+    verdicts = quality_verdicts(spark, out)
+    expected = [(key, removed, kept) for key, (_, removed, kept) in enumerate(shared * 2)]
+    assert tuples_of(verdicts, "doc_id", "n_removed_lines", "kept")[: len(expected)] == expected
+    assert_equals_sql(verdicts, out, QUALITY_VERDICTS)
+
+
+def test_a_small_share_spares_a_line_only_up_to_the_ceiling(make):
+    lines = ["at the ceiling"] * 8 + ["above the ceiling"] * 9
+    rows = [(key, "host", f"{line}\n{'x' * (key + 1)}") for key, line in enumerate(lines)]
+    rules = QualityRules(max_line_percent=90, max_spared_documents=8)
+    judged = apply_quality_rules(make("doc_id long, source string, text string", *rows), rules=rules)
+    assert tuples_of(judged, "doc_id", "n_removed_lines") == list(enumerate([0] * 8 + [1] * 9))
+
+
 def test_the_sample_corpus(spark, sample_dir):
     assert_equals_sql(quality_verdicts(spark, sample_dir), sample_dir, QUALITY_VERDICTS)

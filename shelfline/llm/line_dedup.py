@@ -17,13 +17,17 @@ from shelfline.scaling.workspace import dropping_shuffle_files, materialize, sta
 _SPACES = " \t\r\v\f"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 200, max_copies: int = 5) -> DataFrame:
     """Delete every run of lines that also starts earlier, if it has `min_lines` lines or `min_chars` characters.
 
+    A shorter run may be a chance repeat, so it loses only its common lines: those that the corpus has more than
+    `max_copies` times.
+
     Earlier means in a document with a lower `doc_id`, or further up in the same one, so the first copy stays. Lines are
     compared without the white space around them. Blank lines neither count, nor break a run, nor get deleted. Adds:
 
-    - `repeated_runs`: the `first_line` and `last_line` of each maximal such run, counted from 0.
+    - `repeated_runs`: the `first_line` and `last_line` of each maximal such run, counted from 0. A common line that is
+      deleted outside them is a run of its own.
     - `n_removed_lines`, `clean_text`: how many lines these runs cover, and the text without them.
 
     A null text stays null. Null ids come last, and different texts with one id are ordered by a hash of the text.
@@ -31,7 +35,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     """
     with staging_folder(docs.sparkSession) as staging, dropping_shuffle_files(docs.sparkSession):
         stretches = materialize(_stretches(docs, staging), staging)
-        deletions = materialize(_deletions(_repeated_runs(stretches, staging), min_lines, min_chars))
+        copies = stretches.select(F.explode("lines.line").alias("line")).groupBy("line").count()
+        common = materialize(copies.where(F.col("count") > max_copies), staging)
+        deletions = materialize(_deletions(_repeated_runs(stretches, staging), common, min_lines, min_chars))
 
     def shorten(found: Column) -> dict[str, Column]:
         return {
@@ -43,16 +49,27 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     return with_findings(docs, row_key(), deletions, shorten)
 
 
-def _deletions(runs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Per row, those of its `runs` that are long enough, and the `numbers` of their lines."""
+def _deletions(runs: DataFrame, common: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Per row, its `runs` that are long enough or are one `common` line, and the `numbers` of their lines."""
+
+    def bounds(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first_line"), last.alias("last_line"))
+
     chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, count: total + count)
-    bounds = F.struct(F.array_min("lines.number").alias("first_line"), F.array_max("lines.number").alias("last_line"))
     sliced = runs.select("row", F.slice("lines", F.col("offset") + 1, F.col("length")).alias("lines"))
-    long_enough = sliced.where((F.size("lines") >= min_lines) | (chars >= min_chars))
-    return long_enough.groupBy("row").agg(
-        F.array_sort(F.collect_list(bounds)).alias("runs"),
-        F.array_distinct(F.flatten(F.collect_list("lines.number"))).alias("numbers"),
+    judged = sliced.withColumn("long_enough", (F.size("lines") >= min_lines) | (chars >= min_chars))
+
+    long_enough, numbers = F.col("long_enough"), F.col("lines.number")
+    whole_or_singly = F.when(long_enough, F.array("lines")).otherwise(F.transform("lines", lambda line: F.array(line)))
+    pieces = judged.withColumn("lines", F.explode(whole_or_singly)).withColumn("line", F.col("lines")[0]["line"])
+    deleted = join_lookup(pieces, common, ["line"], "left", common).where(long_enough | F.col("count").isNotNull())
+    per_row = deleted.groupBy("row").agg(
+        F.collect_list(F.when(long_enough, bounds(F.array_min(numbers), F.array_max(numbers)))).alias("runs"),
+        F.flatten(F.collect_list(F.when(long_enough, numbers))).alias("covered"),
+        F.array_distinct(F.flatten(F.collect_list(numbers))).alias("numbers"),
     )
+    alone = F.transform(F.array_except("numbers", "covered"), lambda number: bounds(number, number))
+    return per_row.select("row", F.array_sort(F.concat("runs", alone)).alias("runs"), "numbers")
 
 
 def _stretches(docs: DataFrame, staging: str) -> DataFrame:

@@ -81,14 +81,17 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     return len(tokens), sum(map(len, tokens)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def without_repeated_lines(texts: Corpus, min_lines: int = 3, min_chars: int = 200) -> dict[int, tuple]:
-    """The maximal runs that began earlier, as (first line, last line), and the text without them."""
+def without_repeated_lines(
+    texts: Corpus, min_lines: int = 3, min_chars: int = 200, max_copies: int = 5
+) -> dict[int, tuple]:
+    """The maximal runs and common lines that began earlier, as (first line, last line), and the text without them."""
+    copies = Counter(line.strip(" \t\r\v\f") for text in texts.values() for line in (text or "").split("\n"))
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = (text or "").split("\n")
         numbers = [number for number, line in enumerate(lines) if words(line)]
         filled = tuple(lines[number].strip(" \t\r\v\f") for number in numbers)
-        runs, deleted, reach = [], set(), 0
+        runs, deleted, common, reach = [], set(), set(), 0
         for start in range(len(filled)):
             candidates = [filled[start:end] for end in range(start + 1, len(filled) + 1)]
             run = max((run for run in candidates if run in seen), key=len, default=())
@@ -97,7 +100,11 @@ def without_repeated_lines(texts: Corpus, min_lines: int = 3, min_chars: int = 2
             if run and end > reach and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                 runs.append((numbers[start], numbers[end - 1]))
                 deleted.update(numbers[start:end])
+            if run and copies[filled[start]] > max_copies:
+                common.add(numbers[start])
             reach = end
+        runs = sorted(runs + [(number, number) for number in common - deleted])
+        deleted |= common
         kept = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
         results[doc_id] = (runs, None if text is None else kept)
     return results

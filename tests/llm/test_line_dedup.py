@@ -2,6 +2,8 @@ import hashlib
 import os
 import random
 
+import pytest
+
 from shelfline.llm.line_dedup import remove_repeated_lines
 from shelfline.llm.line_suffixes import longest_earlier_runs, suffix_array
 from shelfline.llm.queries import repeated_lines
@@ -34,14 +36,30 @@ def test_the_suffix_array_and_its_intervals_across_slices(at_scale, make, out):
     assert tuples_of(longest_earlier_runs(array, out, slice_bits=3)) == expected
 
 
-def test_maximal_runs_and_texts_equal_a_plain_search(documents):
+@pytest.mark.parametrize("max_copies", [5, 100, 10_000])
+def test_maximal_runs_and_texts_equal_a_plain_search(documents, max_copies):
     draw = random.Random(11)
     pool = ["a", "a", " a\r", "b", "", "cé", "a line that is long enough", "half as long"]
     made_up = [[draw.choice([*pool, str(draw.random())]) for _ in range(draw.randint(1, 14))] for _ in range(60)]
     texts = numbered([*ODD_TEXTS, *map("\n".join, made_up + made_up[:9])])
-    rows = rows_of(remove_repeated_lines(documents(texts), min_lines=4, min_chars=24))
+    rows = rows_of(remove_repeated_lines(documents(texts), min_lines=4, min_chars=24, max_copies=max_copies))
     found = {row["doc_id"]: ([tuple(run.values()) for run in row["repeated_runs"]], row["clean_text"]) for row in rows}
-    assert found == brute_force.without_repeated_lines(texts, 4, 24)
+    assert found == brute_force.without_repeated_lines(texts, 4, 24, max_copies)
+
+
+def test_short_runs_go_if_they_recur_often_but_chance_repeats_stay(at_scale, documents):
+    # The pages are made up for the test.
+    cases = [
+        ("Share this\nfirst\nHome\nContact", 0, "Share this\nfirst\nHome\nContact"),
+        *((f"Share this\npage {number}\nHome\n\nContact", 3, f"page {number}\n") for number in range(5)),
+        *((f"Yes.\nreply {number}", 0, f"Yes.\nreply {number}") for number in range(3)),
+        *[("Yes.\nShare this", 1, "Yes.")] * 2,
+        ("\n".join(f"Top\n{number}" for number in range(6)), 5, "Top\n0\n1\n2\n3\n4\n5"),
+    ]
+    docs = documents({number: text for number, (text, _, _) in enumerate(cases)})
+    shortened = remove_repeated_lines(docs.union(docs))
+    expected = [(number, removed, clean) for number, (_, removed, clean) in enumerate(cases)]
+    assert tuples_of(shortened, "doc_id", "n_removed_lines", "clean_text") == sorted(expected * 2)
 
 
 def test_repeated_rows_spare_each_other_and_null_ids_come_last(make):

@@ -19,6 +19,9 @@ QUERIES = (
     queries.near_duplicate_groups,
     queries.benchmark_overlap,
     queries.source_mix,
+    queries.quality_scores,
+    queries.top_collocations,
+    queries.whitened_embeddings,
 )
 
 

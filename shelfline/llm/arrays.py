@@ -37,6 +37,11 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) ->
     return sums
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The probabilities that log odds stand for, without overflow."""
+    return (1 + np.tanh(values / 2)) / 2
+
+
 def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of non-negative 64-bit keys, and the keys in that order.
 

@@ -1,13 +1,16 @@
 """Each corpus operator with its production settings, over a folder of `<table>.parquet` datasets.
 
-The tables are `documents`, `benchmark`, `labels` and `pages`. A query returns one row per input row, with digests in
-place of texts, so that two runs are cheap to compare.
+The tables are `documents`, `benchmark`, `labels`, `pages` and `embeddings`. Most queries return one row per input row,
+with digests in place of texts, so that two runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.numbers import wide
 from shelfline.llm import (
+    collocations,
     decontamination,
     language_id,
     language_model,
@@ -15,13 +18,15 @@ from shelfline.llm import (
     mixing,
     near_duplicates,
     quality,
+    quality_classifier,
     substring_dedup,
     toxicity,
     url_filter,
     url_forms,
+    whitening,
 )
 from shelfline.llm.documents import in_fold
-from shelfline.scaling.workspace import new_folder, spread
+from shelfline.scaling.workspace import materialize, new_folder, spread, staging_folder
 from shelfline.sources.parquet import table_path
 
 SITE_RULES = url_filter.site_rules(
@@ -139,3 +144,60 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(text) - F.length(kept)).cast("long").alias("n_removed_chars"),
         F.sha2(kept, 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound embedding, in whole steps of 1/256, on the four leading components of the distinct such vectors.
+
+    `deviation` is its squared distance from their mean times their number `n` squared; null beyond 64 bits.
+    `identity_error` is how far the covariance of the whitened distinct vectors is from the identity.
+    """
+    sound = read_corpus_table(spark, data_dir, "embeddings").where(whitening.is_sound("embedding"))
+    steps = F.transform("embedding", lambda entry: F.floor(256 * entry.cast("double")))
+    points = sound.select("vec_id", steps.alias("embedding"))
+    with staging_folder(spark) as staging:
+        distinct = materialize(points.select("embedding").distinct(), staging)
+        model = whitening.fit_whitening(distinct, components=4)
+        covariance = whitening.moments(whitening.whiten(distinct, model), "whitened").covariance
+        measured = points.withColumn("deviation", _scaled_deviation(distinct, model.count))
+    values = whitening.whiten(measured, model).select("vec_id", "deviation", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))).alias("identity_error"),
+    )
+
+
+def _scaled_deviation(points: DataFrame, count: int) -> Column:
+    """The sum of (count * entry - the points' total in that dimension)^2, in whole numbers throughout."""
+    totals = points.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(wide(F.col("col")))).collect()
+    as_json = F.lit(str([int(total) for _, total in sorted(totals)]))
+
+    def offset(entry: Column, total: Column) -> Column:
+        return (wide(F.zeroifnull(entry)) * count - total).try_cast("long")
+
+    offsets = F.zip_with("embedding", F.from_json(as_json, "array<decimal(38,0)>"), offset)
+    return F.aggregate(offsets, F.lit(0).cast("long"), lambda so_far, one: F.try_add(so_far, F.try_multiply(one, one)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned without the labels of the fifth that is held out."""
+    docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = quality_classifier.score_quality(docs, quality_classifier.train_quality_classifier(docs, labels))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language, of those seen ten times.
+
+    `a` counts the phrase, `l` and `r` the two sides of its weakest cut, and `n` all words of the language.
+    """
+    best = collocations.best_collocations(collocations.frequent_phrases(_documents(spark, data_dir)), 2000)
+    counts = ("count as a", "left_count as l", "right_count as r", "language_words as n")
+    return best.selectExpr("lang", "bigint(rank) as rank", "phrase", *counts, "score")

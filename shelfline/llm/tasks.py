@@ -1,6 +1,7 @@
 """Running NumPy code inside Spark tasks, on pieces of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfline.llm.arrays import offsets_of, opens_run, row_sums
+from shelfline.llm.arrays import numbered, offsets_of, opens_run, row_sums
 from shelfline.scaling.executors import ship_library
 
 # Work arrays take some tens of bytes per byte of text, and are fastest while they fit the processor's cache.
@@ -85,6 +86,33 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(evaluate, spark_type)
 
 
+def stream_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[Iterator[pa.RecordBatch]], Columns],
+    schema: str,
+    order: Sequence[Column] = (),
+) -> DataFrame:
+    """New rows for each group of the non-null keys, which are added to them.
+
+    `compute` gets a group's rows batch by batch and in `order`, so a group never has to fit in memory.
+    """
+    spark_type, arrow_schema = _prepare(rows.sparkSession, schema)
+
+    def runs_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        opens = np.any([opens_run(numbered(batch[key])[0]) for key in keys], axis=0)
+        return (batch[start:end] for start, end in pairwise([*np.flatnonzero(opens), len(batch)]))
+
+    def evaluate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in runs_of(batch))
+        for values, group in groupby(runs, lambda run: {key: run[key][0].as_py() for key in keys}):
+            columns = dict(compute(group))
+            if count := max(map(len, columns.values())):
+                yield _batch(columns | {key: pa.repeat(value, count) for key, value in values.items()}, arrow_schema)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(evaluate, spark_type)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 

@@ -159,3 +159,31 @@ class KneserNey:
 
     def score(self, text: str | None) -> float:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))
+
+
+def phrase_counts(docs: list[tuple[str | None, str | None]], max_words: int = 3) -> Counter:
+    """The occurrences of every (lang, words) in rows of (lang, text). No words at all occur once per word."""
+    counts = Counter()
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            tokens = re.findall(r"[^\x20\x09]+", piece)
+            for start in range(len(tokens)):
+                for end in range(start, min(start + max_words, len(tokens)) + 1):
+                    counts["und" if lang is None else lang, tuple(tokens[start:end])] += 1
+    return counts
+
+
+def collocations(docs: list[tuple], min_count: int = 10, max_words: int = 3, limit: int = 2000) -> list[tuple]:
+    """Rows of lang, rank, phrase, its count, those of its two sides and of all words, and its score."""
+    counts, rows, nested = phrase_counts(docs, max_words), defaultdict(list), set()
+    candidates = {key: count for key, count in counts.items() if count >= min_count and len(key[1]) > 1}
+    for (lang, phrase), count in candidates.items():
+        inner = (window for size in range(2, len(phrase)) for window in windows(list(phrase), size))
+        nested.update((lang, window) for window in inner if 2 * count >= counts[lang, window])
+    for lang, phrase in candidates.keys() - nested:
+        count = counts[lang, phrase]
+        sides = [(counts[lang, phrase[:cut]], counts[lang, phrase[cut:]]) for cut in range(1, len(phrase))]
+        scores = [10**6 * count**2 // (left * right) for left, right in sides]
+        rows[lang].append((" ".join(phrase), count, *sides[scores.index(min(scores))], counts[lang, ()], min(scores)))
+    best = {lang: sorted(own, key=lambda row: (-row[-1], -row[1], row[0].encode())) for lang, own in rows.items()}
+    return sorted((lang, rank, *row) for lang, own in best.items() for rank, row in enumerate(own[:limit], 1))

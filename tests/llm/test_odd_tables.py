@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import decontamination, language_id, language_model, line_dedup, mixing, near_duplicates
 from shelfline.llm.quality import apply_quality_rules
+from shelfline.llm.quality_classifier import Training, score_quality, train_quality_classifier
 from shelfline.llm.substring_dedup import remove_repeated_substrings
 from shelfline.llm.toxicity import score_toxicity, train_toxicity_model
 from shelfline.scaling.workspace import new_folder
@@ -29,6 +30,11 @@ def judge_toxicity(docs):
     return score_toxicity(docs, train_toxicity_model(docs, docs.withColumn("toxic", F.col("doc_id") % 2)))
 
 
+def judge_quality(docs):
+    labels = docs.withColumn("quality", F.col("doc_id") % 2)
+    return score_quality(docs, train_quality_classifier(docs, labels, Training(epochs=2)))
+
+
 def score_by_language_model(docs):
     model = language_model.train_language_model(docs, new_folder(docs.sparkSession, "model"))
     return language_model.score_documents(docs, model)
@@ -42,6 +48,7 @@ OPERATORS = [
     identify_languages,
     plan_mix,
     judge_toxicity,
+    judge_quality,
     score_by_language_model,
     line_dedup.remove_repeated_lines,
 ]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from shelfline.functions.arrays import bind
 from shelfline.functions.text import empty_to_null, strip
@@ -9,6 +10,7 @@ from shelfline.functions.text import empty_to_null, strip
 _WIDE = "decimal(38,0)"
 # Groups: sign, whole digits, fraction digits, exponent.
 _DECIMAL = r"^([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
+_PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]{1,3})?"
 # Appending this many zeros takes any number but 0 beyond 64 bits.
 _OVERFLOWING_ZEROS = 19
 
@@ -33,6 +35,18 @@ def _integer_text(bare: Column) -> Column:
     return F.when(bare.rlike(_DECIMAL), truncated).otherwise(empty_to_null(F.regexp_replace(bare, "[^0-9-]", "")))
 
 
+def parse_exactly(text: Column, data_type: DataType) -> Column:
+    """A number as programs write it; null for other text, and for a number that the type cannot hold.
+
+    So a whole number may be written as '10', '10.0' or '1E1', but not as '10.5'. Doubles may be NaN or infinite.
+    """
+    if not isinstance(data_type, IntegralType):
+        is_number = text.rlike(rf"(?i)\A\s*(?:{_PLAIN_NUMBER}|nan|[+-]?inf(?:inity)?)\s*\z")
+        return F.when(is_number, text.try_cast(data_type))
+    exact = F.when(text.rlike(rf"(?i)\A\s*{_PLAIN_NUMBER}\s*\z"), text.try_cast("decimal(38,19)"))
+    return F.coalesce(text.try_cast(data_type), F.when(exact == F.floor(exact), exact.try_cast(data_type)))
+
+
 def wide(number: Column) -> Column:
     """A whole number with room for 38 digits, so that products and sums of 64-bit values stay exact."""
     return number.cast(_WIDE)
@@ -63,10 +77,15 @@ def mean_half_even(number: Column, places: int = 2) -> Column:
     return ratio_half_even(F.sum(wide(number)), F.count(number), places).cast("double")
 
 
+def ratio_half_up(dividend: Column, count: Column) -> Column:
+    """The exact ratio of a whole number to a count, as a whole number; halves go up. Null if the count is 0."""
+    divisor = F.nullif(wide(count), F.lit(0))
+    return _floor_quotient(wide(dividend) * 2 + divisor, divisor * 2).try_cast("long")
+
+
 def mean_half_up(number: Column) -> Column:
     """Aggregate: the exact mean of the non-null whole numbers as a whole number; halves go up, so -2.5 is -2."""
-    count = wide(F.nullif(F.count(number), F.lit(0)))
-    return _floor_quotient(F.sum(wide(number)) * 2 + count, count * 2).try_cast("long")
+    return ratio_half_up(F.sum(wide(number)), F.count(number))
 
 
 def is_finite(number: Column) -> Column:

@@ -15,9 +15,14 @@ from shelfline.sources.json_files import write_json_lines
 from shelfline.sources.parquet import write_parquet
 
 
-def clean_catalog(spark: SparkSession, raw: Input, rules: Input, output: str) -> JobResult:
-    """Clean a raw export into `catalog` (Parquet) and `csv`, and report the cleaning counts and the checks."""
-    return _clean(cleaning.parse_export(load_raw_export(spark, raw)), load_rules(spark, rules), output)
+def clean_catalog(spark: SparkSession, raw: Input, rules: Input, output: str, rejects: str | None = None) -> JobResult:
+    """Clean a raw export into `catalog` (Parquet) and `csv`, and report the cleaning counts and the checks.
+
+    A damaged record in CSV input stops the job, unless `rejects` names a path at which to set such records aside.
+    """
+    with staging_folder(spark) as staging:
+        parsed = cleaning.parse_export(load_raw_export(spark, raw, rejects, staging))
+        return _clean(parsed, load_rules(spark, rules), output)
 
 
 def payloads_to_clean_catalog(spark: SparkSession, payloads: Input, rules: Input, output: str) -> JobResult:

@@ -1,7 +1,7 @@
 """Ranking, numbering and running totals that never gather a whole table or a whole group in one task."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,33 +60,43 @@ def number_rows(rows: DataFrame, name: str, order: Order = (), staging: str | No
 
 
 def look_back(
-    blocks: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], previous: Mapping[str, Column] | None = None
+    blocks: DataFrame,
+    keys: Sequence[str],
+    sums: Mapping[str, Column],
+    previous: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add to each row `sums` over the earlier rows of its key, and `previous` values from the row just before.
+    """Add to each row `sums` and `maxima` over the earlier rows of its key, and `previous` values from the last one.
 
     `blocks` comes from `into_blocks` with an order that starts with the keys, and may have been filtered since.
     Windows run within a block, and what a key has gathered in earlier blocks is carried over.
     """
-    previous = previous or {}
-    rows = blocks.withColumns({"_slice": F.struct(BLOCK, *keys), **sums, **previous})
+    previous, maxima = previous or {}, maxima or {}
+    rows = blocks.withColumns({"_slice": F.struct(BLOCK, *keys), **sums, **previous, **maxima})
     within = Window.partitionBy("_slice").orderBy(POSITION)
     earlier = within.rowsBetween(Window.unboundedPreceding, -1)
     opens_block = F.row_number().over(within) == 1
     carried = F.col("_carried")
     totals = {name: F.zeroifnull(F.sum(name).over(earlier)) + F.zeroifnull(carried[name]) for name in sums}
     lagged = {name: F.when(opens_block, carried[name]).otherwise(F.lag(name).over(within)) for name in previous}
+    highest = {name: F.greatest(F.max(name).over(earlier), carried[name]) for name in maxima}
     # Only the first key of a block can continue from an earlier one, so there is at most one carry per block.
-    carries = F.broadcast(_carries(rows, keys, list(sums), list(previous)))
-    return rows.join(carries, "_slice", "left").withColumns(totals | lagged).drop("_slice", "_carried")
+    gathered = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    carries = F.broadcast(_carries(rows, keys, gathered, list(previous)))
+    return rows.join(carries, "_slice", "left").withColumns(totals | lagged | highest).drop("_slice", "_carried")
 
 
-def _carries(rows: DataFrame, keys: Sequence[str], sums: Sequence[str], previous: Sequence[str]) -> DataFrame:
+def _carries(
+    rows: DataFrame, keys: Sequence[str], gathered: Mapping[str, Callable[[str], Column]], previous: Sequence[str]
+) -> DataFrame:
     slices = rows.groupBy(BLOCK, *keys).agg(
-        *(F.sum(name).alias(name) for name in sums), *(F.max_by(name, POSITION).alias(name) for name in previous)
+        *(gather(name).alias(name) for name, gather in gathered.items()),
+        *(F.max_by(name, POSITION).alias(name) for name in previous),
     )
     across = Window.partitionBy(*keys).orderBy(BLOCK)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(
-        *(F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in sums),
+        *(gather(name).over(earlier).alias(name) for name, gather in gathered.items()),
         *(F.lag(name).over(across).alias(name) for name in previous),
     )
     continued = F.when(F.row_number().over(across) > 1, carried)

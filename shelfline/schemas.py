@@ -211,6 +211,9 @@ DIMENSION_EDIT = struct(edit_id=LONG, target_table=TEXT, edit_kind=TEXT, record_
 # What one field of a product is known to be, written as JSON. A number may be off by the tolerance.
 EXPECTATION = struct(source=TEXT, product_id=TEXT, field=TEXT, expected=TEXT, tolerance=DOUBLE)
 
+# A record of a text file that could not be taken in, with the line on which it starts.
+REJECTED = struct(file=TEXT, line_no=LONG, text=TEXT, reason=TEXT)
+
 # One HTTP exchange recorded in a browser; `ts` is in epoch milliseconds.
 CAPTURE = struct(
     record_id=LONG,

@@ -5,22 +5,48 @@ flat table's files, where a backslash precedes each quote and backslash as in Sp
 field and empty text is "", so every value survives.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from shelfline import filesystem, schemas
-
-# Quoted line breaks make a file unsplittable, so this keeps each one small enough for a single task.
+from shelfline.functions.numbers import parse_exactly
+from shelfline.functions.text import empty_to_null, strip
+from shelfline.scaling.joins import join_lookup
+from shelfline.scaling.ordering import BLOCK, first_per_key
+from shelfline.scaling.workspace import computed_once, materialize, staging_folder
+from shelfline.sources.lines import ORIGIN
+from shelfline.sources.parquet import write_parquet
+from shelfline.sources.quoted_text import BACKSLASH, QUOTE, Dialect, read_records
+
+# Most tools read a file with quoted line breaks in one piece, so this keeps each one small enough for a single task.
 MAX_ROWS_PER_FILE = 1_000_000
+# Why a record cannot be read, in the order in which that is tested.
+UNCLOSED_QUOTE, FIELD_COUNT, BAD_NUMBER = REASONS = ("unclosed_quote", "field_count", "bad_number")
 
 # Spark reads "" as null unless null has a spelling of its own. U+FFFF is reserved never to occur in text.
 _UNUSED_NULL_SPELLING = chr(0xFFFF) + "null"
+_CSV = Dialect()
+_COMPLAINTS = dict(zip(REASONS, ("an unbalanced quote", "a wrong number of fields", "an unreadable number")))
+
+
+class CsvFiles(NamedTuple):
+    """The `records` with their origin, text, any `reason` to reject them and their values.
 
+    `incomplete` lists each file whose header is `lacking` some of the wanted columns.
+    """
+
+    records: DataFrame
+    incomplete: DataFrame
 
-QUOTE, BACKSLASH = '"', "\\"
-# What may stand between a field's quotes, by its escape character.
-_QUOTED_TEXT = {QUOTE: '(?:[^"]++|"")*+', BACKSLASH: r'(?:[^"\\]++|\\.?)*+'}
+    def with_all_columns(self) -> DataFrame:
+        """The records, provided that no file is incomplete."""
+        if fault := self.incomplete.first():
+            raise ValueError(f"the header of {fault.file} lacks {', '.join(fault.lacking)}")
+        return self.records
 
 
 def write_delimited(
@@ -62,28 +88,85 @@ def read_delimited(
     return reader.csv(path, schema, sep=delimiter, header=header).select(*schema.names)
 
 
-def read_catalog_csv(spark: SparkSession, path: str, schema: StructType = schemas.CATALOG) -> DataFrame:
-    """CSV files whose header must match the schema. Any line ending and a byte order mark are accepted.
+def parse_csv(spark: SparkSession, paths: list[str], schema: StructType, staging: str) -> CsvFiles:
+    """Read CSV files of any size by the names in each one's header, without losing a record.
 
-    Empty text is read as null, since spreadsheets don't tell the two apart.
+    Columns may come in any order and case, with others among them. Empty text is null, since spreadsheets don't tell
+    the two apart, and so is a column that a file lacks. Numbers are read by `parse_exactly`.
     """
-    return spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', multiLine=True)
+    records = read_records(spark, paths, _CSV, staging)
+    names = F.transform("fields", lambda field: F.lower(strip(_CSV.value_of(field))))
+    places = F.transform(F.lit(schema.names), lambda name: F.zeroifnull(F.array_position(names, F.lower(name))) - 1)
+    header = F.struct("line_no", F.array_size("fields").alias("width"), places.cast("array<int>").alias("places"))
+    firsts = first_per_key(records.where(F.col(BLOCK) == 0), ["file"], ["line_no"])
+    headers = materialize(firsts.select("file", header.alias("header")), staging)
+    lacking = F.filter(F.lit(schema.names), lambda _, number: F.col("header.places")[number] < 0)
+
+    body = join_lookup(records, headers, ["file"]).where(~F.equal_null("line_no", "header.line_no"))
+    written = {name: F.get("fields", F.col("header.places")[number]) for number, name in enumerate(schema.names)}
+    texts = computed_once(body, **{name: empty_to_null(_CSV.value_of(field)) for name, field in written.items()})
+    numeric = [field for field in schema if field.dataType != schemas.TEXT]
+    numbers = {field.name: parse_exactly(F.col(field.name), field.dataType) for field in numeric}
+    filled = F.array(*(F.coalesce(F.trim(name) != "", F.lit(False)) for name in numbers))
+    typed = texts.withColumns({"filled": filled, **numbers})
+    reason = (
+        F.when(F.isnull("fields"), UNCLOSED_QUOTE)
+        .when(~F.equal_null(F.array_size("fields"), "header.width"), FIELD_COUNT)
+        .when(F.col("filled") != F.array(*map(F.isnotnull, numbers)), BAD_NUMBER)
+    )
+    return CsvFiles(
+        typed.select(*ORIGIN, "text", reason.alias("reason"), *schema.names),
+        headers.select("file", lacking.alias("lacking")).where(F.size("lacking") > 0),
+    )
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaner's input from CSV files with one common header, which may name further columns.
+def store_records(records: DataFrame, staging: str | None) -> DataFrame:
+    """Parse the records once and for all. Only those with a `reason` to reject them keep their `text`."""
+    return materialize(records.withColumn("text", F.when(F.isnotnull("reason"), F.col("text"))), staging)
+
+
+def rejected_of(records: DataFrame) -> DataFrame:
+    """The records with a `reason` to reject them, in the form in which they are set aside."""
+    return records.where(F.isnotnull("reason")).select(*schemas.REJECTED.names)
+
+
+def read_catalog_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType = schemas.CATALOG,
+    rejects: str | None = None,
+    staging: str | None = None,
+) -> DataFrame:
+    """The rows of CSV files with all the schema's columns, as `parse_csv` reads them.
 
-    Every field stays text, and a column that the files lack is null. Unless they have a `row_no`, the input order
-    is by file name and then by position in the file.
+    A damaged record is an error that names its file and line, unless there is a path for `rejects` to be set aside at.
     """
-    export = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=True)
-    present = set(export.columns)
-    # One task reads each file from its start, so these ids increase within a file and repeat on a retry.
-    position = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-    row_no = F.col("row_no").try_cast("long") if "row_no" in present else position
-    absent = F.lit(None).cast("string")
-    texts = (name if name in present else absent.alias(name) for name in schemas.RAW_CATALOG.names if name != "row_no")
-    return export.select(row_no.alias("row_no"), *texts)
+    with staging_folder(spark) as scratch:
+        records = parse_csv(spark, [path], schema, scratch).with_all_columns()
+        return _sound_records(records, rejects, staging).select(*schema.names)
+
+
+def read_export_csv(
+    spark: SparkSession, path: str, rejects: str | None = None, staging: str | None = None
+) -> DataFrame:
+    """The cleaner's input from CSV files. Every field stays text, and damage is handled as by `read_catalog_csv`.
+
+    The input order is by the files' own `row_no` if they have one, and then by file name and line.
+    """
+    as_text = schemas.struct(**dict.fromkeys(schemas.RAW_CATALOG.names, schemas.TEXT))
+    with staging_folder(spark) as scratch:
+        records = _sound_records(parse_csv(spark, [path], as_text, scratch).records, rejects, staging)
+    order = F.struct(F.col("row_no").try_cast("long").alias("given"), "file", "line_no")
+    return records.withColumn("row_no", order).select(*as_text.names)
+
+
+def _sound_records(records: DataFrame, rejects: str | None, staging: str | None) -> DataFrame:
+    stored = store_records(records, staging)
+    if rejects:
+        write_parquet(rejected_of(stored), rejects)
+    elif fault := rejected_of(stored).orderBy("file", "line_no").first():
+        raise ValueError(f"{fault.file} has {_COMPLAINTS[fault.reason]} in line {fault.line_no}: {fault.text[:80]!r}")
+    return stored.where(F.isnull("reason"))
 
 
 def write_flat_tsv(flat: DataFrame, path: str, layout: int = 17) -> None:
@@ -98,54 +181,31 @@ def read_flat_tsv(
     quoted: bool = True,
     money: DataType = schemas.LONG,
     escape: str = BACKSLASH,
+    staging: str | None = None,
 ) -> DataFrame:
     """The flat table from headerless tab-separated text. Bad numbers and missing fields are null; no record is lost.
 
     Money may be written as 1500 or 1500.0. A quote that never closes, or that stands where none may, is an error that
     names its file and line. Pass `escape='"'` for files with doubled quotes, and `quoted=False` for files from tools
     that never quote: a quote is then an ordinary character, and an empty field is null.
+
+    Either way the files are scanned once, and a large one by many tasks.
     """
     columns = schemas.FLAT_LAYOUTS[layout]
-    if quoted:
-        _require_sound_quotes(spark, path, escape)
-        as_text = schemas.struct(**dict.fromkeys(columns, schemas.TEXT))
-        fields = read_delimited(spark, path, as_text, "\t", header=False, escape=escape)
-    else:
-        lines = spark.read.text(path).select(F.split("value", "\t").alias("fields"))
-        fields = lines.selectExpr(*(f"nullif(get(fields, {n}), '') as {name}" for n, name in enumerate(columns)))
-
-    def typed(name: str) -> str:
-        if name in schemas.MONEY and money == schemas.DOUBLE:
-            return f"try_cast({name} as double) as {name}"
-        if name in schemas.MONEY:
-            return f"try_cast(try_cast({name} as decimal(38, 10)) as {money.simpleString()}) as {name}"
-        return f"try_cast({name} as {schemas.FLAT[name].dataType.simpleString()}) as {name}"
-
-    return fields.selectExpr(*map(typed, columns))
-
 
-def _require_sound_quotes(spark: SparkSession, path: str, escape: str) -> None:
-    """Spark's reader would let a stray quote swallow the lines after it, so every line with a quote is checked first.
-
-    A line starts inside a field if the file has an odd number of unescaped quotes before it.
-    """
-    if escape not in _QUOTED_TEXT:
-        raise ValueError(f"the escape character must be one of {list(_QUOTED_TEXT)}")
-    opened = QUOTE + _QUOTED_TEXT[escape]
-    field = f'(?:{opened}"|[^"\t]*+)'
-    record = rf"(?s)\A(?:{field}\t)*+(?:{field}|{opened})\z"
-    unescaped = F.regexp_replace("value", r"(?s)\\.", "") if escape == BACKSLASH else F.col("value")
-    lines = spark.read.text(path, lineSep="\n").where(F.col("value").contains(QUOTE)).select(
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.substring("value", 1, 40).alias("start"),
-        F.regexp_count(unescaped, F.lit(QUOTE)).alias("quotes"),
-        F.col("value").rlike(record).alias("can_begin"),
-        F.concat(F.lit(QUOTE), "value").rlike(record).alias("can_continue"),
-    )
-    in_file = Window.partitionBy("file_path").orderBy("place")
-    so_far = F.sum("quotes").over(in_file)
-    fits = F.when((so_far - F.col("quotes")) % 2 == 0, F.col("can_begin")).otherwise(F.col("can_continue"))
-    left_open = F.isnull(F.lead("place").over(in_file)) & (so_far % 2 == 1)
-    if fault := lines.withColumn("faulty", ~fits | left_open).where("faulty").first():
-        raise ValueError(f"{fault.file_path} has an unbalanced quote at or before the line that starts {fault.start!r}")
+    def typed(name: str, text: Column) -> Column:
+        if name not in schemas.MONEY:
+            return text.try_cast(schemas.FLAT[name].dataType).alias(name)
+        return (text if money == schemas.DOUBLE else text.try_cast("decimal(38, 10)")).try_cast(money).alias(name)
+
+    def values(value_of: Callable[[Column], Column]) -> list[Column]:
+        return [typed(name, value_of(F.get("fields", number))) for number, name in enumerate(columns)]
+
+    if not quoted:
+        return spark.read.text(path).select(F.split("value", "\t").alias("fields")).select(values(empty_to_null))
+    dialect = Dialect("\t", escape, loose_quotes=False)
+    reason = F.when(F.isnull("fields"), UNCLOSED_QUOTE).alias("reason")
+    with staging_folder(spark) as scratch:
+        records = read_records(spark, [path], dialect, scratch)
+        parsed = records.select(*ORIGIN, "text", reason, *values(dialect.value_of))
+        return _sound_records(parsed, None, staging).select(*columns)

@@ -1,6 +1,10 @@
-"""What jobs accept as input: a DataFrame, or a path to Parquet or to the text form that the data usually has."""
+"""What jobs accept as input: a DataFrame, or a path to Parquet or to the text form that the data usually has.
+
+Quoted text is parsed once, into a table under `staging` or else in the shared folder.
+"""
 
 from collections.abc import Callable
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +44,17 @@ def load_payloads(spark: SparkSession, source: Input) -> DataFrame:
     return spread(load(spark, source, schemas.PAYLOAD), "payload_id")
 
 
-def load_raw_export(spark: SparkSession, source: Input) -> DataFrame:
-    """The cleaner's input, from a table or CSV with a header."""
-    return spread(load(spark, source, schemas.RAW_CATALOG, lambda path: read_export_csv(spark, path)), "row_no")
+def load_raw_export(
+    spark: SparkSession, source: Input, rejects: str | None = None, staging: str | None = None
+) -> DataFrame:
+    """The cleaner's input, from a table or CSV with a header. Damaged CSV records are an error or go to `rejects`."""
+    rows = load(spark, source, schemas.RAW_CATALOG, lambda path: read_export_csv(spark, path, rejects, staging))
+    return spread(rows, "row_no")
 
 
-def load_catalog(spark: SparkSession, source: Input) -> DataFrame:
-    """A clean catalog, from a table or CSV with a header."""
-    return load(spark, source, schemas.CATALOG, lambda path: read_catalog_csv(spark, path))
+def load_catalog(spark: SparkSession, source: Input, staging: str | None = None) -> DataFrame:
+    """A clean catalog, from a table or CSV with a header. A damaged CSV record is an error."""
+    return load(spark, source, schemas.CATALOG, lambda path: read_catalog_csv(spark, path, staging=staging))
 
 
 def load_rules(spark: SparkSession, source: Input) -> DataFrame:
@@ -55,9 +62,12 @@ def load_rules(spark: SparkSession, source: Input) -> DataFrame:
     return load(spark, source, schemas.CATEGORY_RULE, lambda path: read_catalog_csv(spark, path, schemas.CATEGORY_RULE))
 
 
-def load_flat(spark: SparkSession, source: Input, quoted: bool = True, escape: str = BACKSLASH) -> DataFrame:
+def load_flat(
+    spark: SparkSession, source: Input, quoted: bool = True, escape: str = BACKSLASH, staging: str | None = None
+) -> DataFrame:
     """The flat table, from a table or its 17-column tab-separated files."""
-    return load(spark, source, schemas.FLAT, lambda path: read_flat_tsv(spark, path, quoted=quoted, escape=escape))
+    read_text = partial(read_flat_tsv, spark, quoted=quoted, escape=escape, staging=staging)
+    return load(spark, source, schemas.FLAT, read_text)
 
 
 def load_star(spark: SparkSession, source: StarInput) -> Star:

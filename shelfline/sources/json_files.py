@@ -1,11 +1,11 @@
 """Product records as JSON lines and as JSON arrays, and browser captures as JSON envelopes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from shelfline import filesystem, schemas
 from shelfline.functions.numbers import whole_quotient
@@ -14,10 +14,11 @@ from shelfline.operators.records import json_text
 from shelfline.operators.responses import with_content
 from shelfline.scaling.joins import join_lookup
 from shelfline.scaling.ordering import into_blocks, look_back
-from shelfline.scaling.workspace import materialize
+from shelfline.scaling.workspace import computed_once, materialize
 from shelfline.session import accept_repeated_json_keys
+from shelfline.sources.json_arrays import read_array_files
 
-# A JSON array is written and read as one value, so a longer export is continued in further files.
+# A JSON array is written as one value, so a longer export is continued in further files.
 MAX_ARRAY_BYTES = 32 * 1024 * 1024
 
 _EXPORT_FOLDER_PREFIX = "dataset="
@@ -36,7 +37,6 @@ _EXCHANGE_MEMBERS = {
     "ts": "ts",
 }
 _EXCHANGE = schemas.struct(**{member: schemas.CAPTURE[column].dataType for column, member in _EXCHANGE_MEMBERS.items()})
-_ENVELOPE = schemas.struct(source=schemas.TEXT, total=schemas.LONG, offset=schemas.INT, records=ArrayType(_EXCHANGE))
 
 
 def write_json_lines(
@@ -100,10 +100,17 @@ def read_latest_export(spark: SparkSession, folder: str, site: str) -> DataFrame
     """
     exports = list_exports(spark, folder)
     latest = max((name for name in exports if name.startswith(f"{site}_")), default=None)
-    paths = [exports[latest]] if latest else []
-    _require_whole(spark, paths, F.json_array_length)
-    records = spark.read.json(paths, _with_stars_as_text(schemas.SIGHTING), multiLine=True)
-    return _parse_stars(records).withColumn("dataset", F.lit(latest).cast("string"))
+    if latest is None:
+        return spark.read.json([], schemas.SIGHTING)
+    elements, files = read_array_files(spark, [exports[latest]])
+    _require_whole(files)
+    return parse_records(elements.select("text"), schemas.SIGHTING).withColumn("dataset", F.lit(latest))
+
+
+def parse_records(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Put the fields of a product record in the place of its JSON `text`. A field of an unexpected type is null."""
+    parsed = computed_once(rows, record=F.from_json("text", _with_stars_as_text(schema)))
+    return _parse_stars(parsed.select(*rows.drop("text").columns, "record.*"))
 
 
 def write_capture_exports(log: DataFrame, folder: str, max_bytes: int = MAX_ARRAY_BYTES) -> None:
@@ -132,22 +139,21 @@ def read_capture_exports(spark: SparkSession, path: str) -> DataFrame:
 
     An envelope without an `offset`, as a browser writes it, starts its export. One that is cut off is an error.
     """
-    _require_whole(spark, [path], F.json_object_keys)
-    envelopes = spark.read.json(path, _ENVELOPE, multiLine=True)
-    return envelopes.select("*", F.posexplode("records").alias("pos", "exchange")).select(
+    elements, files = read_array_files(spark, [path], "records", head=("source", "total", "offset"))
+    envelopes = materialize(files)
+    _require_whole(envelopes)
+    headed = join_lookup(elements, envelopes, ["file"], "inner", envelopes.withColumnRenamed("elements", "count"))
+    return computed_once(headed, exchange=F.from_json("text", _EXCHANGE)).select(
         F.col("source").alias("export_name"),
-        (F.zeroifnull("offset") + F.col("pos")).alias("pos"),
-        "total",
+        (F.zeroifnull(F.col("offset").try_cast("int")) + F.col("pos")).cast("int").alias("pos"),
+        F.col("total").try_cast("long").alias("total"),
         *(F.col(f"exchange.{member}").alias(column) for column, member in _EXCHANGE_MEMBERS.items()),
     )
 
 
-def _require_whole(spark: SparkSession, paths: list[str], outline: Callable[[Column], Column]) -> None:
-    """Fail on a file whose `outline` is null. Spark's reader cannot tell that from a field of an unexpected type."""
-    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
-    files = spark.read.text(paths, wholetext=True)
-    if torn := files.where(F.isnull(outline(text))).select("_metadata.file_path").first():
-        raise ValueError(f"{torn.file_path} is cut off, or is not the JSON that it should be")
+def _require_whole(files: DataFrame) -> None:
+    if torn := files.where("torn").first():
+        raise ValueError(f"{torn.file} is cut off, or is not the JSON that it should be")
 
 
 def _with_stars_as_text(schema: StructType) -> StructType:

@@ -23,6 +23,12 @@ def product_edits(edits: DataFrame, *kinds: str) -> DataFrame:
     return edits.where(wanted).dropDuplicates(["edit_id"])
 
 
+def is_row_edit() -> Column:
+    """Whether an edit inserts or updates a product, or deletes a row of any table of the star."""
+    table, kind = F.col("target_table"), F.col("edit_kind")
+    return ((table == "products") & kind.isin("insert", "update")) | (table.isin(*STAR) & (kind == "delete"))
+
+
 def review_edits(edits: DataFrame, star: Star) -> DataFrame:
     """Clear the values that an edit didn't send, and add its `refusal`: the reason to refuse it, or null."""
     sent = edits.withColumns({name: F.when(_is_sent(name), F.col(name)) for name in EDITABLE})

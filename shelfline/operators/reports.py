@@ -17,11 +17,12 @@ from shelfline.shops import COMPARED_SHOPS
 
 # Lower-cased brand names that stand for no brand at all.
 NON_BRANDS = ("", "no brand")
+OOS_ALERT_PERCENT = 20
 
 _DISPLAY_NAMES = {"category_name": "category", "brand_name": "brand", "name": "product_name"}
 
 
-def oos_rate(flat: DataFrame, alert_above: float = 20) -> DataFrame:
+def oos_rate(flat: DataFrame, alert_above: float = OOS_ALERT_PERCENT) -> DataFrame:
     """The share of each category's products that are out of stock, with an alert above a percentage."""
     counts = (
         flat.where(F.isnotnull("stock_quantity") & (strip("category_name") != ""))
@@ -44,7 +45,11 @@ def price_band_demand(flat: DataFrame, bands: Bands = PRICE_BANDS) -> DataFrame:
 
 def category_count(flat: DataFrame) -> DataFrame:
     """The number of products in each category, and its share of the catalog."""
-    counts = _by_trimmed_category(flat).agg(F.count("*").alias("total_products"))
+    return with_shares(_by_trimmed_category(flat).agg(F.count("*").alias("total_products")))
+
+
+def with_shares(counts: DataFrame) -> DataFrame:
+    """Add each row's `share_percent` of all `total_products`."""
     everything = counts.agg(F.sum("total_products")).scalar()
     share = percent(F.col("total_products"), F.col("everything"), 1)
     return counts.withColumn("everything", everything).select(*counts.columns, share.alias("share_percent"))

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.functions.text import WHITE_SPACE, strip
+from shelfline.functions.text import WHITE_SPACE, fold, strip
 from shelfline.operators.cleaning import dedupe_latest, parse_event_times
 from shelfline.scaling.joins import join_lookup, union_all, without_keys
-from shelfline.scaling.ordering import into_blocks, look_back, number_rows
+from shelfline.scaling.ordering import first_per_key, into_blocks, look_back, number_rows
 from shelfline.scaling.workspace import materialize
 from shelfline.schemas import DIMENSIONS, Dimension
 
@@ -27,8 +27,45 @@ def fill_load_defaults(catalog: DataFrame) -> DataFrame:
         name: strip(F.coalesce(name, F.lit(MISSING_TEXT))) if data_type == schemas.TEXT else F.zeroifnull(name)
         for name, data_type in schemas.types_of(schemas.CATALOG).items()
     }
-    shortest_name = F.least(*(F.length(dimension.catalog_column) for dimension in DIMENSIONS))
-    return catalog.withColumns(filled).where(shortest_name > 0)
+    return catalog.where(is_placeable()).withColumns(filled)
+
+
+def is_placeable() -> Column:
+    """Whether none of a catalog row's source, category and brand is blank. A null one gets a default name."""
+    return ~F.least(*(F.length(strip(dimension.catalog_column)) for dimension in DIMENSIONS)).eqNullSafe(0)
+
+
+def spelling_key(name: Column | str) -> Column:
+    """What the spellings of a name have in common if they differ only in case, accents or outer white space."""
+    return fold(strip(name))
+
+
+def unify_spellings(catalog: DataFrame, staging: str | None = None) -> DataFrame:
+    """Give the sources, categories and brands with one `spelling_key` their most used spelling; on a tie the first.
+
+    Keys are made once per distinct name, and only the names that change are joined back.
+    """
+    counts = _names_in(catalog).groupBy("table", "name").count()
+    counts = materialize(counts.withColumn("key", spelling_key("name")), staging)
+    usual = first_per_key(counts, ["table", "key"], [F.desc("count"), "name"])
+    compared = counts.join(usual.select("table", "key", F.col("name").alias("usual")), ["table", "key"])
+    changes = materialize(compared.where(F.col("name") != F.col("usual")), staging)
+    for each in DIMENSIONS:
+        column, own = each.catalog_column, F.col("table") == each.table
+        lookup, uses = (rows.where(own).withColumnRenamed("name", column) for rows in (changes, counts))
+        joined = join_lookup(catalog, lookup.select(column, "usual"), [column], counts=uses)
+        catalog = joined.withColumn(column, F.coalesce("usual", column)).select(*catalog.columns)
+    return catalog
+
+
+def build_star(
+    catalog: DataFrame, merge_spellings: bool = False, staging: str | None = None, keep: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """The four tables for a catalog that has its load defaults. The facts `keep` these further columns of it."""
+    if merge_spellings:
+        catalog = unify_spellings(catalog, staging)
+    dimensions = build_dimensions(catalog, staging=staging)
+    return dimensions | {"products": build_fact(catalog, dimensions, staging, keep)}
 
 
 def highest_id(table: DataFrame) -> int:
@@ -44,8 +81,7 @@ def build_dimensions(
     All three dimensions come from one pass, with ids in name order. They continue above every id in use, orphan
     keys included, so that a new name never adopts the products of a lost one.
     """
-    entries = F.array(*(F.struct(F.lit(each.table), F.col(each.catalog_column).alias("name")) for each in DIMENSIONS))
-    names = catalog.select(F.inline(entries).alias("table", "name")).distinct()
+    names = _names_in(catalog).distinct()
     if existing:
         known = (existing[each.table].select(F.lit(each.table), each.name).toDF("table", "name") for each in DIMENSIONS)
         names = names.join(union_all(known), ["table", "name"], "anti")
@@ -62,6 +98,11 @@ def build_dimensions(
     return {dimension.table: rows_of(dimension) for dimension in DIMENSIONS}
 
 
+def _names_in(catalog: DataFrame) -> DataFrame:
+    entries = F.array(*(F.struct(F.lit(each.table), F.col(each.catalog_column).alias("name")) for each in DIMENSIONS))
+    return catalog.select(F.inline(entries).alias("table", "name"))
+
+
 def _highest_keys(star: Star) -> dict[str, int | None]:
     ids = (star[each.table].select(F.col("id").alias(each.key)) for each in DIMENSIONS)
     highest = (F.max(each.key).alias(each.key) for each in DIMENSIONS)
@@ -76,10 +117,10 @@ def with_keys(catalog: DataFrame, dimensions: Star) -> DataFrame:
     return catalog
 
 
-def build_fact(catalog: DataFrame, dimensions: Star, staging: str | None = None) -> DataFrame:
+def build_fact(catalog: DataFrame, dimensions: Star, staging: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One fact row per catalog row, with ids from 1."""
-    facts = with_keys(catalog, dimensions).select(*schemas.EDITABLE)
-    return number_rows(facts, "id", staging=staging).select(*schemas.FACT.names)
+    facts = with_keys(catalog, dimensions).select(*schemas.EDITABLE, *keep)
+    return number_rows(facts, "id", staging=staging).select(*schemas.FACT.names, *keep)
 
 
 def with_names(

@@ -1,8 +1,12 @@
 """Jobs that change a stored warehouse. Each commits once, so a failed run leaves the old version readable.
 
 The ids of the edits that a job has applied or refused are committed with their effects, and later runs skip them.
+Edits rewrite only the categories and dimensions in which they change or delete a row.
 """
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,26 +15,96 @@ from shelfline.operators import dimension_edits, matching
 from shelfline.operators import edits as editing
 from shelfline.operators import star as stars
 from shelfline.plans.results import JobResult, count_rows, finish
-from shelfline.scaling.workspace import materialize, staging_folder
+from shelfline.scaling.joins import union_all
+from shelfline.scaling.workspace import materialize, run_together, staging_folder
 from shelfline.sources.inputs import Input, load, load_catalog
 from shelfline.sources.parquet import write_parquet
 from shelfline.sources.versions import VersionedTables
-from shelfline.sources.warehouse import HANDLED_EDITS, open_warehouse
+from shelfline.sources.warehouse import (
+    HANDLED_EDITS,
+    Rewrite,
+    audit_folder,
+    copy_on_write,
+    open_warehouse,
+    products_with_ids,
+)
+
+NO_EDITS = dict.fromkeys(("inserted", "updated", "deleted", "deleted_names", "refused", "not_found"), 0)
 
 _EDIT_KEY = ["target_table", "edit_id"]
 
 
+class Effect(NamedTuple):
+    """What a batch of edits does. A changed product is among both the `removed` and the `added` ones."""
+
+    removed: DataFrame
+    added: DataFrame
+    rewrite: Rewrite
+    dimensions: dict[str, DataFrame]
+    edits: DataFrame
+    counts: dict[str, int]
+
+    def commit(self, tables: VersionedTables, others: Mapping[str, DataFrame] | None = None) -> None:
+        """Make it the next version, in which some `others` of the warehouse's tables are replaced as well."""
+        _commit(tables, self.rewrite, self.edits, {**self.dimensions, **(others or {})})
+
+
+def apply_edits(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
+    """Apply a batch's inserts, then its updates, then its deletes, in one commit. Returns all products afterwards.
+
+    So updates and deletes can reach the new ids. A batch without new edits makes no version.
+    """
+    tables = open_warehouse(spark, warehouse, start_from)
+    audit = audit_folder(warehouse, tables)
+    with staging_folder(spark) as staging:
+        if effect := work_out_edits(tables, load(spark, edits, schemas.ROW_EDIT), audit, staging):
+            effect.commit(tables)
+    products = tables.read("products")["products"]
+    return finish(products, audit, **effect.counts) if effect else finish(products, None, **NO_EDITS)
+
+
+def work_out_edits(tables: VersionedTables, edits: DataFrame, audit: str, staging: str) -> Effect | None:
+    """The effect of the edits that are not handled yet, if there are any. Refusals and outcomes go to `audit`."""
+    spark, star = edits.sparkSession, tables.read(*schemas.STAR)
+    batch = materialize(_unhandled(edits.where(editing.is_row_edit()), tables).dropDuplicates(_EDIT_KEY), staging)
+    if batch.isEmpty():
+        return None
+    reviewed = materialize(editing.review_edits(batch.where(F.col("edit_kind") != "delete"), star), staging)
+    asked_for = _updated_ids(reviewed).union(_deleted_ids(batch))
+    first_steps = {
+        "refused": lambda: write_parquet(editing.refused(reviewed), f"{audit}/refused"),
+        "inserted": lambda: editing.insert_rows(star["products"], reviewed, staging),
+        "removed": lambda: materialize(products_with_ids(tables, asked_for), staging),
+    }
+    refused, inserted, removed = run_together(spark, first_steps).values()
+    updated = materialize(editing.update_rows(union_all([removed, inserted]), reviewed), staging)
+    outcomes = _delete_outcomes(star, updated, batch, audit, staging)
+    added = editing.delete_rows(star | {"products": updated}, outcomes)["products"].drop("edits_applied")
+
+    counted = {"inserted": inserted, "updated": updated.where("edits_applied > 0"), "refused": refused}
+    last_steps = {
+        "rewrite": lambda: copy_on_write(tables, added, removed),
+        "counts": lambda: count_rows(counted),
+        "deletes": lambda: outcomes.groupBy("target_table", "outcome").count().collect(),
+        "dimensions": lambda: _shrunk_dimensions(star, outcomes),
+    }
+    rewrite, counts, deletes, dimensions = run_together(spark, last_steps).values()
+    counts = NO_EDITS | counts
+    for table, outcome, count in deletes:
+        counts["deleted_names" if outcome == "deleted" and table != "products" else outcome] += count
+    return Effect(removed, added, rewrite, dimensions, batch, counts)
+
+
 def insert_products(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Add the products of a batch of edits. Returns all products, the new ones with their `edit_id`."""
     tables, star, audit = _begin(spark, warehouse, start_from)
     batch = _unhandled(load(spark, edits, schemas.ROW_EDIT), tables)
     with staging_folder(spark) as staging:
         reviewed, refused = _review(batch, "insert", star, audit, staging)
-        new = editing.insert_rows(star["products"], reviewed, staging)
-        added = tables.commit(append={"products": new, **_handled(reviewed)})["products"]
-    tables.compact("products")
-    products = star["products"].unionByName(added, allowMissingColumns=True)
-    return finish(products, audit, **count_rows({"inserted": added, "refused": refused}))
+        rewrite = copy_on_write(tables, editing.insert_rows(star["products"], reviewed, staging))
+        written = _commit(tables, rewrite, reviewed)
+    counts = count_rows({"inserted": written.where(F.isnotnull("edit_id")), "refused": refused})
+    return finish(union_all([tables.read_folders("products", rewrite.kept), written]), audit, **counts)
 
 
 def update_products(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
@@ -39,18 +113,21 @@ def update_products(spark: SparkSession, edits: Input, warehouse: str, start_fro
     batch = _unhandled(load(spark, edits, schemas.ROW_EDIT), tables)
     with staging_folder(spark) as staging:
         reviewed, refused = _review(batch, "update", star, audit, staging)
-        updated = editing.update_rows(star["products"], reviewed)
-        products = tables.commit(replace={"products": updated}, append=_handled(reviewed))["products"]
-    return finish(products, audit, **count_rows({"updated": products.where("edits_applied > 0"), "refused": refused}))
+        before = materialize(products_with_ids(tables, _updated_ids(reviewed)), staging)
+        rewrite = copy_on_write(tables, editing.update_rows(before, reviewed), before)
+        written = _commit(tables, rewrite, reviewed)
+    products = union_all([tables.read_folders("products", rewrite.kept), written]).fillna({"edits_applied": 0})
+    return finish(products, audit, **count_rows({"updated": written.where("edits_applied > 0"), "refused": refused}))
 
 
 def delete_rows(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Apply the deletes of a batch of edits to all four tables. Returns each delete with its `outcome`."""
     tables, star, audit = _begin(spark, warehouse, start_from)
+    batch = _unhandled(load(spark, edits, schemas.ROW_EDIT), tables)
     with staging_folder(spark) as staging:
-        judged = editing.delete_outcomes(star, _unhandled(load(spark, edits, schemas.ROW_EDIT), tables), staging)
-        outcomes = write_parquet(judged, f"{audit}/outcomes")
-    tables.commit(replace=editing.delete_rows(star, outcomes), append=_handled(outcomes))
+        removed = materialize(products_with_ids(tables, _deleted_ids(batch)), staging)
+        outcomes = _delete_outcomes(star, removed, batch, audit, staging)
+        _commit(tables, copy_on_write(tables, removed=removed), outcomes, _shrunk_dimensions(star, outcomes))
     return finish(outcomes, audit, **_count_outcomes(outcomes, "deleted", "refused", "not_found"))
 
 
@@ -72,7 +149,8 @@ def upsert_catalog(spark: SparkSession, catalog: Input, warehouse: str, start_fr
     """Merge a newer clean catalog in, keeping all ids. Returns all products with `source_name` and `outcome`."""
     tables, star, audit = _begin(spark, warehouse, start_from)
     with staging_folder(spark) as staging:
-        incoming = materialize(stars.newest_per_name(stars.fill_load_defaults(load_catalog(spark, catalog))), staging)
+        offered = stars.fill_load_defaults(load_catalog(spark, catalog, staging))
+        incoming = materialize(stars.newest_per_name(offered), staging)
         new_names = stars.build_dimensions(incoming, star, staging)
         extended = star | {table: star[table].unionByName(rows) for table, rows in new_names.items()}
         merged = stars.upsert_products(extended, incoming, staging)
@@ -92,7 +170,7 @@ def merge_brand_spellings(spark: SparkSession, warehouse: str, start_from: str |
 def _begin(spark: SparkSession, warehouse: str, start_from: str | None) -> tuple[VersionedTables, stars.Star, str]:
     """The warehouse, its present star schema, and the folder for the account of its coming version."""
     tables = open_warehouse(spark, warehouse, start_from)
-    return tables, tables.read(*schemas.STAR), f"{warehouse}/audit/v{tables.version + 1}"
+    return tables, tables.read(*schemas.STAR), audit_folder(warehouse, tables)
 
 
 def _unhandled(edits: DataFrame, tables: VersionedTables) -> DataFrame:
@@ -109,5 +187,34 @@ def _review(edits: DataFrame, kind: str, star: stars.Star, audit: str, staging:
     return reviewed, write_parquet(editing.refused(reviewed), f"{audit}/refused")
 
 
+def _updated_ids(reviewed: DataFrame) -> DataFrame:
+    return editing.column_changes(reviewed).select(F.col("record_id").alias("id")).distinct()
+
+
+def _deleted_ids(edits: DataFrame) -> DataFrame:
+    deletes = edits.where((F.col("target_table") == "products") & (F.col("edit_kind") == "delete"))
+    return deletes.select(F.col("record_id").alias("id")).distinct()
+
+
+def _delete_outcomes(star: stars.Star, touched: DataFrame, edits: DataFrame, audit: str, staging: str) -> DataFrame:
+    """`touched` has the present state of all products that are edited. Only a dimension's delete needs the others."""
+    of_names = edits.where((F.col("edit_kind") == "delete") & (F.col("target_table") != "products"))
+    products = touched if of_names.isEmpty() else union_all([star["products"].join(touched, "id", "anti"), touched])
+    return write_parquet(editing.delete_outcomes(star | {"products": products}, edits, staging), f"{audit}/outcomes")
+
+
+def _shrunk_dimensions(star: stars.Star, outcomes: DataFrame) -> dict[str, DataFrame]:
+    shrunk = outcomes.where(F.col("outcome") == "deleted").select("target_table").distinct().collect()
+    remaining = editing.delete_rows(star, outcomes)
+    return {table: remaining[table] for (table,) in shrunk if table != "products"}
+
+
+def _commit(
+    tables: VersionedTables, rewrite: Rewrite, edits: DataFrame, replace: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Returns the products that were written, with their audit columns."""
+    return tables.commit(replace, {"products": rewrite.rows, **_handled(edits)}, rewrite.stale)["products"]
+
+
 def _count_outcomes(rows: DataFrame, *outcomes: str) -> dict[str, int]:
     return dict.fromkeys(outcomes, 0) | dict(rows.groupBy("outcome").count().collect())

@@ -1,9 +1,8 @@
 """Jobs that produce the stored reports and feed the dashboard from them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline import filesystem, schemas
 from shelfline.operators.charts import CHARTS, chart_series
@@ -28,7 +27,8 @@ def run_report(
 ) -> JobResult:
     """Write one report from the flat table or its tab-separated files, and return it as read back."""
     _require_known([name])
-    write_report(load_flat(spark, flat, quoted, escape), name, output)
+    with staging_folder(spark) as staging:
+        write_report(load_flat(spark, flat, quoted, escape, staging), name, output)
     return JobResult(read_report(spark, name, output), {})
 
 
@@ -45,9 +45,9 @@ def refresh_reports(
     Text input is parsed only once, into a staged table of which each report reads its few columns.
     """
     _require_known(names)
-    rows = load_flat(spark, flat, quoted, escape)
     with staging_folder(spark) as staging:
-        if isinstance(flat, str) and not filesystem.holds_parquet(spark, flat):
+        rows = load_flat(spark, flat, quoted, escape, staging)
+        if not quoted and isinstance(flat, str) and not filesystem.holds_parquet(spark, flat):
             rows = materialize(rows, staging)
         write_reports(rows, names, output)
     counts = materialize(table_row_counts({name: read_report(spark, name, output) for name in names}))
@@ -109,21 +109,14 @@ def edits_to_reports(
     if not tables.version:
         raise FileNotFoundError(f"no warehouse at {warehouse}")
     before = tables.read("products")["products"]
-    inserts, updates, deletes = (
-        job(spark, edits, warehouse)
-        for job in (maintenance.insert_products, maintenance.update_products, maintenance.delete_rows)
-    )
+    after, applied = maintenance.apply_edits(spark, edits, warehouse)
     flat, published = publish_warehouse_files(spark, warehouse, f"{output}/published")
     _write_comparison(flat, output)
 
-    deleted = deletes.rows.where((F.col("target_table") == "products") & (F.col("outcome") == "deleted"))
-    counts = count_rows({"before": before, "deleted": deleted, "after": load_star(spark, warehouse)["products"]})
-    counts |= {"inserted": inserts.summary["inserted"], "published": published["products"]}
+    counts = count_rows({"before": before, "after": after}) | applied | {"published": published["products"]}
     expected = counts["before"] + counts["inserted"] - counts["deleted"]
     reconcile(expected=expected, after=counts["after"], published=counts["published"])
-    refused = sum(stage.summary["refused"] for stage in (inserts, updates, deletes))
-    others = {"updated": updates.summary["updated"], "refused": refused, "flat_rows": published[FLAT_TABLE]}
-    return finish(_read_comparison(flat, output), output, **counts, **others)
+    return finish(_read_comparison(flat, output), output, **counts, flat_rows=published[FLAT_TABLE])
 
 
 def _write_comparison(flat: DataFrame, output: str) -> None:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
+from shelfline.functions.times import utc_week
 from shelfline.operators import quality, star, trends
-from shelfline.plans import maintenance, reporting, warehouse
+from shelfline.plans import maintenance, report_upkeep, reporting, warehouse
 from shelfline.plans.results import reconcile
 from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import new_folder, unique_name
@@ -111,6 +112,16 @@ def edits_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.edits_to_reports(spark, _edits(spark, data_dir), f"{folder}/warehouse", folder, data_dir).rows
 
 
+def maintain_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the requested edits week by week, and show every figure of the nine core reports after each week."""
+    folder, week = new_folder(spark, "warehouse"), F.unix_date(utc_week("edited_at"))
+    edits, states = _edits(spark, data_dir), []
+    for monday in sorted(day for (day,) in edits.select(week).distinct().collect()) or [None]:
+        figures = report_upkeep.maintain_reports(spark, edits.where(week == monday), folder, data_dir).rows
+        states.append(figures.select(F.date_from_unix_date(F.lit(monday)).alias("week_start"), "*"))
+    return union_all(states).dropna(subset="week_start")
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products were added, removed or changed since the load that `flat_products` comes from."""
     earlier = read_table(spark, data_dir, warehouse.FLAT_TABLE)

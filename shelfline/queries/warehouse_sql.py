@@ -139,14 +139,19 @@ _REMAINING = ", ".join(
     f"{table} AS (FROM old_{table} ANTI JOIN gone ON target_table = '{table}' AND target_id = id)" for table in STAR
 )
 
-# Each stage's query runs where the table names stand for what the stage before it left.
-EDITS_TO_REPORTS = shop_comparison(f"""
+
+def after_edits(query: str) -> str:
+    """The query over the star after all edits. Each stage runs where the table names stand for what the last left."""
+    return f"""
 WITH inserted AS MATERIALIZED (SELECT * EXCLUDE (edit_id) FROM ({INSERT_PRODUCTS})),
 old_products AS MATERIALIZED (
     WITH products AS (FROM inserted) SELECT * EXCLUDE (edits_applied) FROM ({UPDATE_PRODUCTS})),
 {", ".join(f"old_{each.table} AS MATERIALIZED (FROM {each.table})" for each in DIMENSIONS)},
 gone AS MATERIALIZED (WITH products AS (FROM old_products) FROM ({DELETE_ROWS}) WHERE outcome = 'deleted')
-FROM (WITH {_REMAINING} {PUBLISH_WAREHOUSE_FILES})""")
+FROM (WITH {_REMAINING} {query})"""
+
+
+EDITS_TO_REPORTS = shop_comparison(after_edits(PUBLISH_WAREHOUSE_FILES))
 
 _BEST_PER_NAME = f"""WHERE source_name IS NOT NULL AND name IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY source_name, name

@@ -1,5 +1,7 @@
 """How the rows of a Parquet folder are dealt to its files, so that readers can skip folders or a shuffle."""
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +14,19 @@ from shelfline.scaling.workspace import unique_name
 from shelfline.sources import metastore
 from shelfline.sources.parquet import read_parquet, write_parquet
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILE_SYSTEM = re.compile(r"(?:[\w+.-]+:(?://[^/]*)?)?")
+# Small row groups, each with a Bloom filter that is sized to its keys and rarely errs on any of a thousand probes.
+_KEY_FILTERS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.enable.dictionary": False,
+    "parquet.bloom.filter.enabled": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 4 * 1024 * 1024,
+    "parquet.bloom.filter.candidates.number#{column}": 9,
+    "parquet.bloom.filter.fpp#{column}": 0.00001,
+}
+
 
 @dataclass(frozen=True)
 class Plain:
@@ -25,10 +40,14 @@ class Plain:
         """The rows of all the folders, in as few frames as this layout allows."""
         return [spark.read.schema(schema).parquet(*folders)]
 
+    def pieces(self, spark: SparkSession, folder: str) -> list[str]:
+        """What to append to a written folder to reach each part of it that can be replaced on its own."""
+        return [""]
+
 
 @dataclass(frozen=True)
 class Partitioned(Plain):
-    """A subfolder per value of a column. A folder that is not split like this is read just as well."""
+    """A subfolder per value of a whole-number column. A folder that is not split like this is read just as well."""
 
     column: str
 
@@ -36,12 +55,41 @@ class Partitioned(Plain):
         return write_parquet(rows, folder, self.column)
 
     def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType) -> list[DataFrame]:
-        return [read_parquet(spark, folder, schema) for folder in folders]
+        by_file_system = defaultdict(list)
+        for folder in filter(self.is_partition, folders):
+            by_file_system[_FILE_SYSTEM.match(folder)[0]].append(folder)
+        # Partitions from different writes have different parents, which these options let one scan accept.
+        scans = (
+            spark.read.load(own, "parquet", schema, basePath=f"{system}/", ignoreInvalidPartitionPaths=True)
+            for system, own in by_file_system.items()
+        )
+        whole = [read_parquet(spark, folder, schema) for folder in folders if not self.is_partition(folder)]
+        return [scan.select(*schema.names) for scan in scans] + whole
+
+    def pieces(self, spark: SparkSession, folder: str) -> list[str]:
+        names = filesystem.list_names(spark, folder)
+        return [f"/{name}" for name in names] if all(map(self.is_partition, names)) else [""]
+
+    def is_partition(self, folder: str) -> bool:
+        """Whether the folder is the subfolder of one value."""
+        return folder.rpartition("/")[2].startswith(f"{self.column}=")
+
+    def value_of(self, partition: str) -> int | None:
+        """The value that such a subfolder holds."""
+        value = partition.rpartition("=")[2]
+        return None if value == _NULL_PARTITION else int(value)
+
+    def name_of(self, value: int | None) -> str:
+        """The name of a value's subfolder."""
+        return f"{self.column}={_NULL_PARTITION if value is None else value}"
 
 
 @dataclass(frozen=True)
 class Bucketed(Plain):
-    """One sorted file per hash bucket of a column. A join on that column shuffles only its other side."""
+    """One sorted file per hash bucket of a column. A join on that column shuffles only its other side.
+
+    A filter for given values skips the other buckets, and the row groups whose Bloom filters rule the values out.
+    """
 
     column: str
     buckets: int
@@ -49,6 +97,7 @@ class Bucketed(Plain):
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
         spark = rows.sparkSession
         writer = rows.repartition(self.buckets, self.column).write.bucketBy(self.buckets, self.column)
+        writer = writer.options(**{name.format(column=self.column): value for name, value in _KEY_FILTERS.items()})
         with _passing_table(spark) as table:
             writer.sortBy(self.column).saveAsTable(table, "parquet", path=filesystem.full_path(spark, folder))
         return read_parquet(spark, folder, rows.schema)

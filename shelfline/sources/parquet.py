@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfline import filesystem, schemas
+from shelfline.sources import intents
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -22,7 +23,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The four tables of the star schema from such a folder."""
+    """The four tables of the star schema from such a folder, unless a job is partway through changing them."""
+    intents.require_finished(spark, folder)
     return {name: read_table(spark, folder, name) for name in schemas.STAR}
 
 

@@ -1,6 +1,6 @@
 """Changing Parquet tables safely: new files are written first, and one small manifest then switches to them."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,51 +34,74 @@ class VersionedTables:
         root: str,
         schemas: Mapping[str, StructType],
         layouts: Mapping[str, Plain] | None = None,
+        version: int | None = None,
     ) -> None:
         self._spark = spark
         self._root = root
         self._schemas = schemas
         self._layouts = dict.fromkeys(schemas, Plain()) | dict(layouts or {})
-        self.version = 0
+        manifests = filesystem.list_names(spark, f"{root}/versions")
+        latest = int(manifests[-1].removesuffix(".json")) if manifests else 0
+        if version is not None and not 1 <= version <= latest:
+            raise FileNotFoundError(f"{root} has no version {version}")
+        self.version = version or latest
         self._folders: dict[str, list[str]] = {table: [] for table in schemas}
-        if manifests := filesystem.list_names(spark, f"{root}/versions"):
-            self.version = int(manifests[-1].removesuffix(".json"))
-            self._folders |= filesystem.read_json(spark, f"{root}/versions/{manifests[-1]}")
+        if self.version:
+            self._folders |= filesystem.read_json(spark, f"{root}/versions/{self.version:010d}.json")
 
     def read(self, *tables: str) -> dict[str, DataFrame]:
         """The given tables, or all, as of this version. Before their first commit they are empty."""
-        return {table: self._read(table, self._folders[table]) for table in tables or self._schemas}
+        return {table: self.read_folders(table, self._folders[table]) for table in tables or self._schemas}
+
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's `folders`."""
+        return union_all(self._read_apart(table, folders))
 
     def read_apart(self, table: str) -> list[DataFrame]:
         """A table in the pieces that its layout reads on their own. A union would hide their buckets from Spark."""
         return self._read_apart(table, self._folders[table])
 
+    def folders(self, table: str) -> list[str]:
+        """The folders that make up a table. The files in one never change."""
+        return list(self._folders[table])
+
     def parts(self, table: str) -> int:
-        """The number of separately written folders that make up a table."""
+        """The number of a table's folders."""
         return len(self._folders[table])
 
+    def is_fresh(self, table: str) -> bool:
+        """Whether the commit that made this version wrote to the table."""
+        return any(folder.startswith(f"{_OWN}data/v{self.version}_") for folder in self._folders[table])
+
     def adopt(self, paths: Mapping[str, str]) -> None:
         """Make existing Parquet datasets the next version, without copying them. They must then stay as they are."""
-        self._publish({table: [filesystem.full_path(self._spark, path)] for table, path in paths.items()})
+        if missing := [path for path in paths.values() if not filesystem.exists(self._spark, path)]:
+            raise FileNotFoundError(f"no dataset at {missing[0]}")
+        full_paths = {table: filesystem.full_path(self._spark, path) for table, path in paths.items()}
+        self._publish({table: self._pieces(table, path) for table, path in full_paths.items()})
 
     def take_in_adopted(self, copy: Callable[[str, str], object]) -> None:
         """Have the adopted datasets still in use copied under the root, and switch to the copies."""
         adopted = {folder for folders in self._folders.values() for folder in folders if not folder.startswith(_OWN)}
-        copies = {folder: f"{_OWN}data/{unique_name('adopted')}" for folder in adopted}
+        copies = {folder: f"{_OWN}data/{unique_name('adopted')}/{folder.rpartition('/')[2]}" for folder in adopted}
         for folder, own in copies.items():
             copy(folder, self._resolve(own))
         if copies:
             self._publish({table: [copies.get(each, each) for each in own] for table, own in self._folders.items()})
 
     def commit(
-        self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
+        self,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        drop: Collection[str] = (),
     ) -> dict[str, DataFrame]:
-        """Replace some tables and append to others, all at once or not at all.
+        """Replace some tables and append to others, which may `drop` some `folders`; all at once or not at all.
 
         Returns the rows just written, as read back. They may carry audit columns, which `read` leaves out.
         """
-        append = append or {}
-        return self._write({**(replace or {}), **append}, kept={table: self._folders[table] for table in append})
+        append, dropped = append or {}, set(drop)
+        kept = {table: [folder for folder in self._folders[table] if folder not in dropped] for table in append}
+        return self._write({**(replace or {}), **append}, kept)
 
     def compact(self, table: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Once a table has more than `MAX_PARTS` parts, rewrite the recent ones as one.
@@ -88,15 +111,15 @@ class VersionedTables:
         folders = self._folders[table]
         if len(folders) <= MAX_PARTS:
             return
-        sizes = [estimated_bytes(self._read(table, [folder])) for folder in folders]
+        sizes = [estimated_bytes(self.read_folders(table, [folder])) for folder in folders]
         first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), MAX_PARTS - 1)
-        self._write({table: merge(self._read(table, folders[first:]))}, kept={table: folders[:first]})
+        self._write({table: merge(self.read_folders(table, folders[first:]))}, kept={table: folders[:first]})
 
     def _resolve(self, folder: str) -> str:
         return f"{self._root}/{folder.removeprefix(_OWN)}" if folder.startswith(_OWN) else folder
 
-    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
-        return union_all(self._read_apart(table, folders))
+    def _pieces(self, table: str, folder: str) -> list[str]:
+        return [folder + piece for piece in self._layouts[table].pieces(self._spark, self._resolve(folder))]
 
     def _read_apart(self, table: str, folders: Sequence[str]) -> list[DataFrame]:
         layout = self._layouts[table] if folders else Plain()
@@ -109,7 +132,7 @@ class VersionedTables:
             for table, rows in changes.items()
         }
         written = run_together(self._spark, writes)
-        self._publish({table: [*kept.get(table, []), f"{folder}/{table}"] for table in changes})
+        self._publish({table: kept.get(table, []) + self._pieces(table, f"{folder}/{table}") for table in changes})
         return written
 
     def _publish(self, changed: Mapping[str, list[str]]) -> None:

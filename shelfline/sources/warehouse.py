@@ -1,19 +1,98 @@
-"""The stored warehouse: the star schema in versions, together with the edits that it has already dealt with."""
+"""The stored warehouse: the star schema in versions, with the edits that it has dealt with and its core reports.
 
-from pyspark.sql import SparkSession
+Products lie in a folder per category, and a change copies only the folders that lose or alter a row.
+"""
+
+from collections import defaultdict
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline import schemas
+from shelfline.operators.report_totals import FROM_TOTALS, TOTALS
+from shelfline.scaling.joins import union_all
+from shelfline.schemas import FACT_PARTITION
+from shelfline.sources import intents, versions
 from shelfline.sources.layouts import Partitioned
 from shelfline.sources.parquet import table_path
+from shelfline.sources.stored_reports import REPORTS
 from shelfline.sources.versions import VersionedTables
 
 HANDLED_EDITS = "handled_edits"
-_TABLES = {**schemas.STAR, HANDLED_EDITS: schemas.struct(target_table=schemas.TEXT, edit_id=schemas.LONG)}
+# Each row of this table is one row of one report, in the column of that report's name.
+CORE_REPORTS = "core_reports"
+TABLES = {
+    **schemas.STAR,
+    HANDLED_EDITS: schemas.struct(target_table=schemas.TEXT, edit_id=schemas.LONG),
+    **TOTALS,
+    CORE_REPORTS: schemas.struct(**{name: REPORTS[name].schema for name in FROM_TOTALS}),
+}
+BY_CATEGORY = Partitioned(FACT_PARTITION)
+
+
+class ProductFolders(NamedTuple):
+    """The folders of each category, and the `mixed` ones of adopted tables that are not split by category yet."""
+
+    by_category: dict[int | None, list[str]]
+    mixed: list[str]
 
 
-def open_warehouse(spark: SparkSession, warehouse: str, start_from: str | None = None) -> VersionedTables:
+class Rewrite(NamedTuple):
+    """The product `rows` to write in place of the `stale` folders. The `kept` folders are not touched."""
+
+    rows: DataFrame
+    stale: list[str]
+    kept: list[str]
+
+
+def open_warehouse(
+    spark: SparkSession, warehouse: str, start_from: str | None = None, version: int | None = None
+) -> VersionedTables:
     """The warehouse at a path. A new one can start from a folder of the four tables, without copying them."""
-    tables = VersionedTables(spark, warehouse, _TABLES, {"products": Partitioned(schemas.FACT_PARTITION)})
+    tables = VersionedTables(spark, warehouse, TABLES, {"products": BY_CATEGORY}, version)
     if start_from and not tables.version:
+        intents.require_finished(spark, start_from)
         tables.adopt({name: table_path(start_from, name) for name in schemas.STAR})
     return tables
+
+
+def audit_folder(warehouse: str, tables: VersionedTables) -> str:
+    """The folder for the account of the warehouse's coming version."""
+    return f"{warehouse}/audit/v{tables.version + 1}"
+
+
+def product_folders(tables: VersionedTables) -> ProductFolders:
+    """Where the products lie, by the list of folders alone."""
+    by_category, mixed = defaultdict(list), []
+    for folder in tables.folders("products"):
+        (by_category[BY_CATEGORY.value_of(folder)] if BY_CATEGORY.is_partition(folder) else mixed).append(folder)
+    return ProductFolders(dict(by_category), mixed)
+
+
+def products_with_ids(tables: VersionedTables, ids: DataFrame) -> DataFrame:
+    """The stored products whose `id` is asked for. Of all other categories, only that column is read."""
+    by_category, mixed = product_folders(tables)
+    found = tables.read("products")["products"].join(ids, "id", "semi").select(FACT_PARTITION).distinct().collect()
+    folders = [folder for (category,) in found for folder in by_category.get(category, [])]
+    return tables.read_folders("products", folders + mixed).join(ids, "id", "semi")
+
+
+def copy_on_write(tables: VersionedTables, added: DataFrame | None = None, removed: DataFrame | None = None) -> Rewrite:
+    """What to write so that the stored products lose the `removed` rows and gain the `added` ones.
+
+    A category that only gains rows gets a further folder, until it has so many that they are merged.
+    """
+    by_category, mixed = product_folders(tables)
+    changes = {loses: rows for loses, rows in ((False, added), (True, removed)) if rows is not None}
+    marked = union_all(rows.select(FACT_PARTITION, F.lit(loses).alias("loses")) for loses, rows in changes.items())
+    touched = dict(marked.groupBy(FACT_PARTITION).agg(F.bool_or("loses")).collect())
+    stale = mixed if any(touched.values()) else []
+    for category, folders in by_category.items():
+        if category in touched and (touched[category] or len(folders) >= versions.MAX_PARTS):
+            stale = stale + folders
+    staying = tables.read_folders("products", stale)
+    if removed is not None:
+        staying = staying.join(removed, "id", "anti")
+    kept = sorted({*tables.folders("products")} - {*stale})
+    return Rewrite(staying if added is None else union_all([staying, added]), stale, kept)

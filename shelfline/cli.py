@@ -9,7 +9,19 @@ from typing import Any, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans import backup, cleaning, crawl, ingest, maintenance, modelling, reporting, warehouse
+from shelfline.plans import (
+    backup,
+    cleaning,
+    crawl,
+    imports,
+    ingest,
+    maintenance,
+    modelling,
+    recovery,
+    report_upkeep,
+    reporting,
+    warehouse,
+)
 from shelfline.plans.results import JobResult
 from shelfline.queries.registry import all_queries
 from shelfline.session import build_session
@@ -40,6 +52,8 @@ JOBS: Sequence[Callable[..., JobResult]] = (
     ingest.consolidate_catalog,
     ingest.export_flat_products,
     ingest.verify_catalog_fields,
+    imports.import_crawl_exports,
+    imports.import_catalog_csv,
     cleaning.clean_catalog,
     cleaning.audit_cleaning,
     cleaning.validate_catalog,
@@ -49,9 +63,14 @@ JOBS: Sequence[Callable[..., JobResult]] = (
     warehouse.publish_managed_tables,
     warehouse.register_external_tables,
     warehouse.refresh_from_staging,
+    warehouse.finish_refresh,
     warehouse.load_database,
     warehouse.extract_database,
     backup.backup_warehouse,
+    recovery.back_up_changes,
+    recovery.verify_backups,
+    recovery.restore_warehouse,
+    maintenance.apply_edits,
     maintenance.insert_products,
     maintenance.update_products,
     maintenance.delete_rows,
@@ -64,6 +83,8 @@ JOBS: Sequence[Callable[..., JobResult]] = (
     reporting.dashboard_charts,
     reporting.raw_catalog_to_reports,
     reporting.edits_to_reports,
+    report_upkeep.maintain_reports,
+    report_upkeep.show_maintained_report,
     modelling.predict_category,
     modelling.segment_products,
     modelling.assign_segments,

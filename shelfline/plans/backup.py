@@ -1,9 +1,11 @@
 """Copying the warehouse's datasets to a time-stamped backup.
 
 Tasks copy the files byte for byte and under their own names. So a dataset may be anything: a partitioned table, one
-whose files differ in their columns, a folder of reports, or a versioned warehouse with its history.
+whose files differ in their columns, a folder of reports, or a versioned warehouse with its history. The tasks use
+PyArrow; `plans.recovery` backs the star schema up incrementally, and on any storage that Spark can open.
 """
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
@@ -15,18 +17,18 @@ import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import filesystem
-from shelfline.plans.results import JobResult, ReconciliationError, finish, reconcile
+from shelfline.plans.results import JobResult, ReconciliationError, finish
 from shelfline.scaling.executors import reach, ship_library
 from shelfline.scaling.workspace import run_together
-from shelfline.schemas import LONG, TEXT, struct
+from shelfline.schemas import FLAG, LONG, TEXT, struct
 from shelfline.sources.versions import VersionedTables, is_versioned
 
 _REPORT = struct(dataset=TEXT, status=TEXT, source_rows=LONG, backup_rows=LONG, backup_path=TEXT, cause=TEXT)
-_COUNTS = struct(source_rows=LONG, backup_rows=LONG)
+_COPIED = struct(name=TEXT, source_rows=LONG, backup_rows=LONG, same_content=FLAG)
 _BLOCK_BYTES = 8 * 1024 * 1024
 
 
@@ -44,7 +46,7 @@ class Copy(NamedTuple):
 def backup_warehouse(spark: SparkSession, datasets: Mapping[str, str], backup_root: str) -> JobResult:
     """Copy named datasets with all their subfolders to a new folder. One failure stops no other.
 
-    A copy succeeds only if it has every data file of its source at full size, and as many rows. The rows of a file
+    A copy succeeds only if it has every data file of its source with the same SHA-256 digest. The rows of a file
     that isn't Parquet are its lines.
     """
     ship_library(spark)
@@ -68,15 +70,17 @@ def _attempt(spark: SparkSession, name: str, source: str, target: str) -> Copy:
     return Copy(name, "success", *map(sum, zip(*parts)), backup_path=target)
 
 
-def _copy(spark: SparkSession, source: str, target: str) -> Row:
+def _copy(spark: SparkSession, source: str, target: str) -> list[int]:
     """Copy a folder's files, or a single file, into `target`. Returns the rows of the originals and of the copies."""
     is_file = filesystem.any_data_file(spark, source) == ""
     base = filesystem.full_path(spark, source).rpartition("/")[0] if is_file else source
     filesystem.make_folder(spark, target)
     copy = partial(_copy_files, source=filesystem.qualified(spark, base), target=filesystem.qualified(spark, target))
-    per_file = _files_below(spark, source, base).mapInArrow(copy, _COUNTS)
-    counts = per_file.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS.names)).first()
-    reconcile(**counts.asDict())
+    per_file = _files_below(spark, source, base).mapInArrow(copy, _COPIED)
+    totals = (F.zeroifnull(F.sum(name)) for name in ("source_rows", "backup_rows"))
+    *counts, differing = per_file.agg(*totals, F.min(F.when(~F.col("same_content"), F.col("name")))).first()
+    if differing:
+        raise ReconciliationError(f"{base}{differing} differs from its copy")
     if missed := _files_below(spark, source, base).subtract(_files_below(spark, target, target)).first():
         raise ReconciliationError(f"{base}{missed.name} has no whole copy")
     return counts
@@ -95,10 +99,20 @@ def _copy_files(batches: Iterable[pa.RecordBatch], source: str, target: str) ->
         # A hidden draft is renamed once it is whole, so a lost or repeated task leaves no torn copy.
         draft = f"{parent}/_{uuid.uuid4().hex}"
         target_system.create_dir(parent)
+        sent = hashlib.sha256()
         with target_system.open_output_stream(draft, compression=None) as sink:
-            sink.writelines(_blocks(source_system, original))
+            for block in _blocks(source_system, original):
+                sent.update(block)
+                sink.write(block)
         target_system.move(draft, copy)
-        yield pa.record_batch([[_rows(source_system, original)], [_rows(target_system, copy)]], _COUNTS.names)
+        rows = _rows(source_system, original), _rows(target_system, copy)
+        findings = name, *rows, sent.digest() == _digest(target_system, copy)
+        yield pa.record_batch([[finding] for finding in findings], _COPIED.names)
+
+
+def _digest(system: fs.FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as stream:
+        return hashlib.file_digest(stream, "sha256").digest()
 
 
 def _blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:

@@ -1,6 +1,7 @@
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -10,7 +11,7 @@ from shelfline.plans import backup, maintenance, reporting, warehouse
 from shelfline.sources.delimited import read_flat_tsv, write_delimited
 from shelfline.sources.inputs import load_star
 from shelfline.sources.jdbc import embedded_database
-from shelfline.sources.layouts import Plain
+from shelfline.sources.layouts import Partitioned
 from shelfline.sources.parquet import read_star
 from shelfline.sources.stored_reports import read_report
 from tests.building import edit, file_contents, settings, write_tables
@@ -94,6 +95,21 @@ def test_a_refresh_leaves_the_files_of_other_categories_alone(spark, make, star_
     assert file_contents(f"{out}/products.parquet/category_id=1") == untouched
 
 
+def test_a_stopped_refresh_is_refused_to_readers_until_it_is_rolled_forward(spark, make, star_dir, out, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    warehouse.write_tables(read_star(spark, star_dir), out, partitioned=("products",))
+    newer = {"brands": make(schemas.STAR["brands"], (1, "Gió")), "products": make(schemas.FACT, {"id": 8})}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "overwrite_partitions", stop)
+        warehouse.refresh_from_staging(spark, read_star(spark, star_dir) | newer, out)
+    with pytest.raises(ValueError, match="refresh_from_staging has not finished"):
+        load_star(spark, out)
+    warehouse.finish_refresh(spark, out)
+    assert current(spark, out, "brands") == [(1, "Gió")] and current(spark, out, "products", "id") == [(1,), (2,), (8,)]
+
+
 def test_a_backup_keeps_partitions_and_text_and_goes_on_after_failures(spark, star_dir, tmp_path, out):
     warehouse.publish_warehouse_files(spark, star_dir, out)
     (tmp_path / "broken.parquet").write_text("made up for the test, and not Parquet")
@@ -201,16 +217,29 @@ def test_a_backup_that_misses_a_file_fails(spark, star_dir, out, monkeypatch):
     assert not summary["succeeded"] and "has no whole copy" in summary["failures"]["star"]
 
 
+def test_a_copy_with_one_changed_byte_is_noticed(tmp_path, monkeypatch):
+    def rows_after_damage(system, path: str) -> int:
+        # The damage is made up for the test.
+        (tmp_path / "copy/report.csv").write_text("a,2")
+        return 1
+
+    (tmp_path / "report.csv").write_text("a,1")
+    monkeypatch.setattr(backup, "_rows", rows_after_damage)
+    names = pa.record_batch({"name": ["/report.csv"]})
+    (findings,) = backup._copy_files([names], tmp_path.as_uri(), (tmp_path / "copy").as_uri())
+    assert findings["same_content"].to_pylist() == [False]
+
+
 def test_a_failed_reload_leaves_the_old_star(spark, make, out, monkeypatch):
     def fail_on_facts(layout, rows, folder):
         if folder.endswith("products"):
             raise InterruptedError
         return write(layout, rows, folder)
 
-    write = Plain.write
+    write = Partitioned.write
     warehouse.load_star_schema(spark, make(schemas.CATALOG, {"brand": "Lụa"}), out)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Plain, "write", fail_on_facts)
+        patch.setattr(Partitioned, "write", fail_on_facts)
         warehouse.load_star_schema(spark, make(schemas.CATALOG, {"brand": "Gió"}, {"brand": "Lụa"}), out)
     assert current(spark, out, "brands") == [(1, "Lụa")] and current(spark, out, "products", "brand_id") == [(1,)]
 

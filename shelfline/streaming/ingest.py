@@ -11,6 +11,9 @@ from shelfline.sources.layouts import Bucketed
 from shelfline.sources.versions import VersionedTables
 from shelfline.streaming.passes import arriving_files, run_pass
 
+# A batch of up to this many products looks its keys up. A larger one reads all stored keys, without shuffling them.
+MAX_PROBES = 5_000
+
 _TABLES = {"products": schemas.SIGHTING, "keys": schemas.struct(key=schemas.TEXT)}
 
 
@@ -21,7 +24,8 @@ def resume_ingest(
 
     The stored keys are the job's whole memory. That, unlike a streaming `dropDuplicates`, lets the lowest `seq` win
     within a batch and makes a repeated batch add nothing. They lie in a narrow table of `key_buckets` buckets, so only
-    a batch is ever shuffled. The first pass fixes that number, by default at the cluster's parallelism.
+    a batch is ever shuffled, and a small one reads only the row groups whose Bloom filters may hold its keys. The first
+    pass fixes the number of buckets, by default at the cluster's parallelism.
     """
     tables = open_store(spark, store, key_buckets)
     added = []
@@ -53,11 +57,21 @@ def open_store(spark: SparkSession, store: str, key_buckets: int | None = None)
 def unseen_products(sightings: DataFrame, tables: VersionedTables) -> DataFrame:
     """The first sighting of each product that the store lacks, with its `key`."""
     new = _with_key(first_sightings(sightings))
-    for keys in tables.read_apart("keys"):
+    for keys in keys_to_check(sightings, tables):
         new = new.join(keys, "key", "anti")
     return new
 
 
+def keys_to_check(sightings: DataFrame, tables: VersionedTables) -> list[DataFrame]:
+    """The parts of the stored keys, narrowed down to the batch's own keys if it has few."""
+    parts = tables.read_apart("keys")
+    probes = [row.key for row in _with_key(sightings).select("key").distinct().take(MAX_PROBES + 1)]
+    if len(probes) > MAX_PROBES:
+        return parts
+    is_probed = F.col("key").isin(probes)
+    return [keys.where(is_probed) for keys in parts]
+
+
 def _with_key(sightings: DataFrame) -> DataFrame:
     """As JSON, a null id is a key like any other."""
     return sightings.withColumn("key", F.to_json(F.array(*schemas.PRODUCT_KEY)))

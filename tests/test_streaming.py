@@ -131,10 +131,22 @@ def test_inserts_with_huge_edit_ids_get_the_next_free_ids(spark, empty_dir, tmp_
     assert tuples_of(products, "id", "name") == [(1, "Kem"), (2, "Son")]
 
 
-def test_stored_keys_are_never_shuffled(spark, at_scale, make, tmp_path, out):
-    def sightings(*ids):
-        return [{"seq": seq, "source": "shop_a", "product_id": product_id} for seq, product_id in enumerate(ids)]
+def sightings(*ids: str | None) -> list[dict]:
+    return [{"seq": seq, "source": "shop_a", "product_id": product_id} for seq, product_id in enumerate(ids)]
 
+
+def test_a_small_batch_reads_few_of_the_stored_keys(spark, make, out):
+    store = ingest.open_store(spark, out, key_buckets=10)
+    store.commit(append={"keys": spark.range(50_000).selectExpr("to_json(array('shop_a', string(2 * id))) as key")})
+    batch = make(schemas.SIGHTING, *sightings("4242", *map(str, range(1, 100_000, 500))))
+    (keys,) = ingest.keys_to_check(batch, store)
+    assert keys.collect() == [('["shop_a","4242"]',)]
+    scan = keys._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 6000
+
+
+def test_stored_keys_are_never_shuffled(spark, at_scale, make, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_PROBES", 3)
     landing = Landing(tmp_path, "sightings")
     landing.deliver(sightings("1", None), sightings("2"))
     ingest.resume_ingest(spark, landing.path, out, files_per_batch=1, key_buckets=3)

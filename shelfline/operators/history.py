@@ -1,9 +1,12 @@
 """What repeated sightings tell about a product over time: its prices, and its other ids and names."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import empty_to_null
+from shelfline.functions.times import MICROS_PER_DAY
 from shelfline.operators.cleaning import parse_event_times
 from shelfline.scaling.graph import connected_components
 from shelfline.scaling.joins import join_lookup, union_all
@@ -12,21 +15,21 @@ from shelfline.scaling.workspace import materialize, staging_folder
 from shelfline.schemas import CATALOG_KEY, PRODUCT_KEY
 
 
-def price_history(sightings: DataFrame) -> DataFrame:
+def price_history(sightings: DataFrame, at_start: Sequence[str] = ()) -> DataFrame:
     """One row per product and period of unchanged price. Late sightings take their place in time.
 
     Every change of price closes the period that the change before it opened. An end marker per product, which
-    sorts last and has no price, closes the final one.
+    sorts last and has no price, closes the final one. A period also gets the columns `at_start` of its first sighting.
     """
     timed = parse_event_times(sightings.dropna(subset=["product_id", "price"])).dropna(subset="instant")
     end_markers = sightings.select(*PRODUCT_KEY).distinct()
     timeline = into_blocks(
-        union_all([timed.select(*PRODUCT_KEY, "instant", "seq", "price"), end_markers]),
+        union_all([timed.select(*PRODUCT_KEY, "instant", "seq", "price", *at_start), end_markers]),
         [*PRODUCT_KEY, F.asc_nulls_last("instant"), "seq"],
     )
     steps = look_back(timeline, PRODUCT_KEY, {"sightings_before": F.lit(1)}, {"previous_price": F.col("price")})
     changes = materialize(steps.where(~F.equal_null("price", "previous_price")))
-    opening = F.struct("instant", "previous_price", "sightings_before")
+    opening = F.struct("instant", "previous_price", "sightings_before", *at_start)
     closings = look_back(changes, PRODUCT_KEY, {"period_no": F.lit(1)}, {"opening": opening}).dropna(subset="opening")
     return closings.select(
         *PRODUCT_KEY,
@@ -36,9 +39,49 @@ def price_history(sightings: DataFrame) -> DataFrame:
         F.col("opening.instant").alias("valid_from"),
         F.col("instant").alias("valid_to"),
         (F.col("sightings_before") - F.col("opening.sightings_before")).alias("num_sightings"),
+        *(f"opening.{name}" for name in at_start),
     )
 
 
+def audit_discounts(sightings: DataFrame, days: int = 30) -> DataFrame:
+    """Test each period that advertises a discount against `prior_price`, the lowest price of the `days` before it.
+
+    Prices of 1 or less are placeholders and never count. The `verdict` is 'unknown' without a prior price, 'no_saving'
+    unless the price lies below it, 'overstated' if the list price lies above it, and else 'genuine'.
+    """
+    price, list_price, prior = F.col("price"), F.col("market_price"), F.col("prior_price")
+    periods = materialize(price_history(sightings, ["market_price"]).where(price > 1))
+    claims = periods.where(list_price > price).select(*PRODUCT_KEY, "period_no", "valid_from", price, list_price)
+    verdict = F.when(prior.isNull(), "unknown").when(price >= prior, "no_saving").when(list_price > prior, "overstated")
+    findings = {
+        "claimed_percent": 100 * (list_price - price).cast("double") / list_price,
+        "real_percent": 100 * (prior - price).cast("double") / prior,
+        "verdict": verdict.otherwise("genuine"),
+    }
+    return _with_prior_price(claims, periods, days * MICROS_PER_DAY).withColumns(findings)
+
+
+def _with_prior_price(claims: DataFrame, periods: DataFrame, span: int) -> DataFrame:
+    """Add the lowest price of the product's earlier periods that ended less than `span` microseconds before the claim.
+
+    Time is cut into frames of that span, so a claim looks back over the start of one frame and the end of the frame
+    before. Both are running minima, the second with time reversed. So no period meets every claim, and however often
+    a product changes its price, it is shared out among the tasks.
+    """
+
+    def entries(forwards_from: Column, backwards_from: Column) -> Column:
+        ways = (("forwards", forwards_from, F.col("period_no")), ("backwards", backwards_from, -backwards_from))
+        placed = ((F.lit(way), time - F.pmod(time, F.lit(span)), step.alias("step")) for way, time, step in ways)
+        return F.inline(F.array(*(F.struct(*entry) for entry in placed))).alias("way", "frame", "step")
+
+    start, end, keys = F.unix_micros("valid_from"), F.unix_micros("valid_to"), [*PRODUCT_KEY, "way", "frame"]
+    asking = claims.select(*PRODUCT_KEY, entries(start, start - span), F.struct("*").alias("claim"))
+    ended = periods.dropna(subset="valid_to").select(*PRODUCT_KEY, entries(end, end), "price")
+    timeline = into_blocks(union_all([asking, ended]), [*keys, "step", F.isnull("claim")])
+    answers = look_back(timeline, keys, {}, maxima={"negated": -F.col("price")}).dropna(subset="claim")
+    return answers.groupBy("claim").agg((-F.max("negated")).alias("prior_price")).select("claim.*", "prior_price")
+
+
 def product_identity_clusters(sightings: DataFrame) -> DataFrame:
     """Group the ids that renames and relistings tie to one product: within a shop, a shared id or name is a link."""
     with staging_folder(sightings.sparkSession) as staging:

@@ -15,6 +15,8 @@ from shelfline.scaling.ordering import first_per_key, top_per_key
 
 KIND = "listing"
 PAGE_SIZE = 40
+# A Spark row has 2 GB at most, in which a page number takes 33 bits.
+PAGES_IN_A_FULL_ROW = 2**31 * 8 // 33
 
 _PRODUCTS = """array<struct<
     id: string, sku: string, name: string, english_name: string, product_url: string,
@@ -82,19 +84,20 @@ def unify_listings(items: DataFrame, source: str = shops.SHOP_A) -> DataFrame:
     return complete_records(derive_vouchers(mapped).withColumns(mirrored))
 
 
-def crawl_completeness(payloads: DataFrame, page_size: int = PAGE_SIZE, longest_list: int = 10_000_000) -> DataFrame:
+def crawl_completeness(payloads: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per category: the pages that its newest usable response announces, and those that no usable one covers.
 
-    A response may announce any number, so the list is null for more than `longest_list` pages, and the number too if
-    no page number can count that far. `missing_page_ranges` answers for those categories as well.
+    The list is never cut. It is null only if no page number can count that far, like the number itself, or if the
+    missing pages would not fit in a row. `missing_page_ranges` answers for those categories as well.
     """
-    expected = F.col("expected_pages")
+    expected = F.col("expected_pages").try_cast("int")
+    missing = F.aggregate("gaps", F.lit(0).cast("long"), lambda n, gap: n + (gap["last_page"] - gap["first_page"] + 1))
     pages = F.transform("gaps", lambda gap: F.sequence(gap["first_page"].cast("int"), gap["last_page"].cast("int")))
     return _page_coverage(payloads, page_size).select(
         "category_key",
         "products_total",
-        expected.try_cast("int").alias("expected_pages"),
-        F.when(expected <= longest_list, F.flatten(pages)).alias("missing_pages"),
+        expected.alias("expected_pages"),
+        F.when(expected.isNotNull() & (missing <= PAGES_IN_A_FULL_ROW), F.flatten(pages)).alias("missing_pages"),
         "failed_payloads",
         "distinct_products",
     )

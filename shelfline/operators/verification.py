@@ -30,7 +30,19 @@ def verify_fields(records: DataFrame, expectations: DataFrame) -> DataFrame:
     null value, an unknown field and an expected value of the wrong type are 'wrong'. The tolerance, if any, applies
     to numbers. Lists compare in order, but stars as a map, which may also be written like {"5": 12}.
     """
-    catalog = records.select(*PRODUCT_KEY, F.struct("seq", *FIELDS).alias("record"))
+    return _findings(_with_record(expectations, records))
+
+
+def verify_against(records: DataFrame, known: DataFrame, *keep: str) -> DataFrame:
+    """As `verify_fields` with the `expectations_from` whole `known` records, each of which is joined only once."""
+    return _findings(expectations_from(_with_record(known, records), *keep, "record"))
+
+
+def _with_record(rows: DataFrame, records: DataFrame) -> DataFrame:
+    return join_lookup(rows, records.select(*PRODUCT_KEY, F.struct("seq", *FIELDS).alias("record")), PRODUCT_KEY)
+
+
+def _findings(expectations: DataFrame) -> DataFrame:
     by_type = defaultdict(list)
     for name in FIELDS:
         by_type[RECORD[name].dataType].append(name)
@@ -42,7 +54,7 @@ def verify_fields(records: DataFrame, expectations: DataFrame) -> DataFrame:
         agrees.append(F.when(F.col("field").isin(names), _agrees(value, data_type)))
     outcome = F.when(F.isnull("record"), "not_found").when(F.coalesce(*agrees), "ok").otherwise("wrong")
     findings = {"catalog_seq": F.col("record.seq"), "actual": F.coalesce(*actual), "outcome": outcome}
-    return join_lookup(expectations, catalog, PRODUCT_KEY).withColumns(findings).drop("record")
+    return expectations.withColumns(findings).drop("record")
 
 
 def _as_json(value: Column) -> Column:

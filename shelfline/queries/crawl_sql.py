@@ -112,7 +112,7 @@ WITH categories AS (
 
 CRAWL_COMPLETENESS = f"""{_PAGE_COVERAGE}
 SELECT category_key, products_total, try_cast(greatest(ceil(products_total / 40), 1) AS INT) AS expected_pages,
-    [n::INT FOR n IN generate_series(1, if(expected_pages <= 10000000, expected_pages, NULL))
+    [n::INT FOR n IN generate_series(1, if(expected_pages <= 2 ** 31 * 8 / 33, expected_pages, NULL))
         IF NOT list_contains(pages, n)] AS missing_pages,
     failed_payloads, list_unique(ids)::BIGINT AS distinct_products
 FROM categories"""

@@ -101,7 +101,7 @@ def check_expected_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_catalog_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the consolidated catalog agrees with each field of the sightings in all other logs."""
     others = _sightings(spark, data_dir).where(~F.col("dataset").isin(*shops.LOG_PRIORITY) & F.isnotnull("product_id"))
-    findings = verification.verify_fields(_catalog(spark, data_dir), verification.expectations_from(others, "seq"))
+    findings = verification.verify_against(_catalog(spark, data_dir), others, "seq")
     return findings.select("seq", "field", *PRODUCT_KEY, "catalog_seq", "expected", "actual", "outcome")
 
 
@@ -140,6 +140,11 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_history(_sightings(spark, data_dir))
 
 
+def audit_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertised discount against the lowest price that its product had in the 30 days before."""
+    return history.audit_discounts(_sightings(spark, data_dir))
+
+
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product id with the cluster of ids that renames and relistings tie it to."""
     return history.product_identity_clusters(_sightings(spark, data_dir))

@@ -129,6 +129,28 @@ SELECT source, product_id, row_number() OVER product AS period_no, price, lag(pr
     valid_from, lead(valid_from) OVER product AS valid_to, num_sightings
 FROM periods WINDOW product AS (PARTITION BY source, product_id ORDER BY step)"""
 
+AUDIT_DISCOUNTS = f"""
+WITH periods AS ({PRICE_HISTORY}),
+steps AS (
+    SELECT source, product_id, market_price,
+        row_number() OVER (PARTITION BY source, product_id ORDER BY instant, seq) AS step
+    FROM (SELECT *, {instant("scraped_at")} AS instant FROM sightings)
+    WHERE product_id IS NOT NULL AND price IS NOT NULL AND instant IS NOT NULL),
+opened AS (
+    SELECT *, sum(num_sightings) OVER (PARTITION BY source, product_id ORDER BY period_no) - num_sightings + 1 AS step
+    FROM periods),
+claims AS (
+    SELECT source, product_id, period_no, valid_from, price, market_price,
+        (SELECT min(e.price) FROM periods e
+        WHERE e.source = p.source AND e.product_id = p.product_id AND e.period_no < p.period_no AND e.price > 1
+            AND e.valid_to > p.valid_from - INTERVAL 720 HOURS) AS prior_price
+    FROM opened p JOIN steps USING (source, product_id, step) WHERE market_price > price AND price > 1)
+SELECT *, 100 * (market_price - price)::DOUBLE / market_price AS claimed_percent,
+    100 * (prior_price - price)::DOUBLE / prior_price AS real_percent,
+    CASE WHEN prior_price IS NULL THEN 'unknown' WHEN price >= prior_price THEN 'no_saving'
+        WHEN market_price > prior_price THEN 'overstated' ELSE 'genuine' END AS verdict
+FROM claims"""
+
 SALES_VELOCITY = f"""
 WITH readings AS (
     SELECT *, {instant("scraped_at")} AS instant FROM sightings

@@ -1,7 +1,8 @@
 """Small cases with nulls, ties and rounding edges, whose results were worked out by hand."""
 
+import json
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -206,6 +207,12 @@ def test_crawl_completeness(check):
     check("crawl_completeness", expected, payloads=payloads)
 
 
+def test_ten_million_missing_pages_are_all_listed(spark, tmp_path):
+    folder = write_tables(tmp_path, payloads=[listing(1, "a", page=2, total=400_000_041)])
+    pages = all_queries()["crawl_completeness"](spark, folder).toArrow()["missing_pages"][0].values
+    assert (len(pages), pages[:2].to_pylist(), pages[-1].as_py()) == (10_000_001, [1, 3], 10_000_002)
+
+
 def test_billions_of_missing_pages_are_ranges_rather_than_a_list(check):
     payloads = [listing(page, "a", page=page, total=80_000_000_001) for page in (-1, 2, 3, 5)]
     payloads += [listing(6, "b", page=7, total=2**63 - 1), listing(7, None, page=9, total=80), listing(8, "c")]
@@ -260,3 +267,101 @@ def test_endpoint_profile(check):
     rows.append((None, "", "get"))
     expected = [("A.example:8/p/{id}/{id}", 2, 1, None, None, None), ("", 1, 0, "get", None, None)]
     check("endpoint_profile", expected, capture_log=table("url response_body method", *rows, numbered_by="record_id"))
+
+
+def test_audit_discounts(at_scale, check):
+    def day(number: float) -> datetime:
+        return datetime(2026, 1, 1) + timedelta(days=number)
+
+    # The price of 50 ends on day 40, so it counts until just before day 70. The placeholder 1 never counts.
+    readings = [(0, 50, 100), (5, 50, 50), (40, 100, 100), (45, 1, 9), (69.5, 80, 100), (70, 60, 80), (70, 30, 120)]
+    rows = ((day(number).isoformat(), *prices) for number, *prices in readings)
+    expected = [
+        (1, day(0), 50, 100, None, 50.0, None, "unknown"),
+        (4, day(69.5), 80, 100, 50, 20.0, -60.0, "no_saving"),
+        (5, day(70), 60, 80, 80, 25.0, 25.0, "genuine"),
+        (6, day(70), 30, 120, 60, 75.0, 50.0, "overstated"),
+    ]
+    sightings = table("scraped_at price market_price", *rows, numbered_by="seq", source="s", product_id="p")
+    check("audit_discounts", [("s", "p", *row) for row in expected], sightings=sightings)
+
+
+def test_summaries_use_each_products_record_from_the_best_log(check):
+    rows = [
+        ("shop_a_listing", "10", 999, 90, 999),
+        ("shop_a_full", "10", 10, 50, 7),
+        ("shop_a_full", "9", 25, 49, 7),
+        ("shop_a_listing", None, None, 60, None),
+        ("shop_a_full", "8", -5, None, 0),
+        ("shop_a_20260101", "7", 1, 99, 500),
+    ]
+    sightings = table("dataset product_id price discount_percent sold_count", *rows, numbered_by="seq", source="shop_a")
+    check("source_summary", [("shop_a", 4, 10.0, 53.0, None, None, 14)], sightings=sightings)
+    check("top_sellers", [(1, "10", None, 7), (2, "9", None, 7), (3, "8", None, 0)], sightings=sightings)
+    deep = [("shop_a", "10", 1, None, 10, 50, 7), ("shop_a", None, 2, None, None, 60, None)]
+    check("deep_discounts", deep, sightings=sightings)
+
+
+def test_browse_products(check):
+    products = [{"id": 4, "brand_id": 1, "source_id": 404, "price": 5}, {"id": 9, "name": " Son "}]
+    expected = [(9, 1, None, None, None, " Son ", None, None, None), (4, 2, None, None, "Lụa", None, 5, None, None)]
+    check("browse_products", expected, products=products, brands=table("brand_name", ("Lụa",)))
+
+
+def test_top_compared_brands(check):
+    offers = [(shop, f"{sold:02}", 10, sold // 2) for sold in range(18) for shop in ("shop_a", " SHOP_B")]
+    flat = table("source_name brand_name price sold_count", *offers, ("shop_a", "one shop", 10, 99))
+    brands = [16, 17, 14, 15, 12, 13, 10, 11, 8, 9, 6, 7, 4, 5, 2]
+    expected = [(place, f"{brand:02}", 10.0, 10.0, brand // 2 * 2) for place, brand in enumerate(brands, 1)]
+    check("top_compared_brands", expected, flat_products=flat)
+
+
+def test_extract_json_paths(check):
+    body = json.dumps({"data": {"meta_data": {"products_total": 3}, "products": [{"id": 7, "name": "Đỏ"}, {"id": 8}]}})
+    calls = [("/main/products?p=1", body), ("/main/products", body[:-1]), ("/MAIN/products", body), (None, body)]
+    expected = [(1, 3, "7", "Đỏ", None, body), (2, None, None, None, None, body[:-1])]
+    check("extract_json_paths", expected, capture_log=table("url response_body", *calls, numbered_by="record_id"))
+
+
+def test_list_variants(check):
+    reduced = {"id": 5, "price": "1.750 ₫", "compare_at_price": 2000, "grams": 3}
+    plain = {"price": 2.5, "compare_at_price": 0}
+    page = payload(1, "collection_products", {"products": [{}, {"variants": [reduced, plain]}]})
+    expected = [(0, 5, None, 1750, 2000, 12, True, None, None, 3.0), (1, None, None, 2, None, 0, *[None] * 4)]
+    check("list_variants", [(1, 1, *row) for row in expected], payloads=[page, page])
+
+
+def test_flatten_products(check):
+    present = {"name": "", "image": "", "product_id": "7", "category_path": "", "rating_average": 0.0}
+    present |= dict.fromkeys(("market_price", "price", "discount_percent", "sold_count", "comment_count"), 0)
+    stars = [{"star": 5, "count": 12}, {"count": 1}, {"star": 4}]
+    nested = {"images": ["a", None], "comments": [], "tags": ["x", None, "y"], "star_breakdown": stars}
+    missing = ["comment_with_image_count", "comments", "stock_quantity"]
+    expected = [(1, "s", "7", 2, 0, 0, 0, "x|y", '{"5": 12, "4": null}', missing)]
+    check("flatten_products", expected, sightings=[{"seq": 1, "source": "s"} | present | nested])
+
+
+def test_enrichment_takes_the_newest_usable_response(check):
+    def responses(kind: str, data: dict) -> list[dict]:
+        bodies = ({"data": {}}, {"data": data}, {"data": []}, '{"data": {')
+        return [payload(number, kind, body, product_id="7") for number, body in enumerate(bodies, 1)]
+
+    common = {
+        "gallery": [{"image": " //a.example/1"}, {"image": ""}],
+        "price_detail": {"coupons": " 5%\n off ", "final_price": "3.000 ₫"},
+        "category_list": [{"name": "A"}, {"name": ""}, {"name": "B"}],
+        "quantity": 0.5,
+    }
+    blocks = [{"type": "Banner", "common_data": {"quantity": 9}}, {"type": "CommonInfo", "common_data": common}]
+    detail = ("7", 2, ["https://a.example/1"], None, None, None, "5% off", None, 3000, 0, "A / B")
+    check("enrich_detail", [detail], payloads=responses("detail", {"blocks": blocks}))
+
+    stars = [{"star": 4, "count": 1}, {"star": 5}, {"star": 4, "count": 2}]
+    reviews = [{"content": "x" * 501, "rating": {"star": 5}, "answer_rating": " "}, *[{}] * 5]
+    data = {"total": 6, "rating": {"stars": stars, "filter": [{"key": "filter_all", "count": 8}]}, "reviews": reviews}
+    reviewed = ("7", 2, 6, 8, None, "5:0,4:2", [5, *[None] * 4], ["x" * 500 + "…", *[None] * 4], [None] * 5)
+    check("enrich_reviews", [reviewed], payloads=responses("reviews", data))
+
+    comments = [{"content": " a  b", "sub_comments": [{"content": " "}, {"content": "c"}]}, {"user": {"fullname": "N"}}]
+    commented = ("7", 2, None, ["a b", None], [None, "N"], [1, 0], ["c"])
+    check("enrich_comments", [commented], payloads=responses("comments", {"comments": comments}))

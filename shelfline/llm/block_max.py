@@ -2,83 +2,102 @@
 
 import numpy as np
 
-from shelfline.llm.arrays import SparseRows, offsets_of, opens_run, owners_of, ranges, row_sums
+from shelfline.llm.arrays import SparseRows, offsets_of, opens_run, owners_of, ranges, row_sums, sort_keys
 from shelfline.llm.tasks import slices
 
+# Products are rounded to this many places, so that the order in which their terms are added cannot decide a tie.
+PLACES = 12
+
 _POSTINGS_AT_ONCE = 2_000_000
-# A bound and a score add the same products up in different ways, so they may differ in their last digits.
 _ROUNDING = 1e-9
+# The postings of a term that at least this share of the rows has, and some rows, are kept with their zeros.
+_DENSE_SHARE, _DENSE_ROWS = 1 / 64, 8
 
 
 class BlockMaxIndex:
     """Rows with positive values, in blocks of consecutive rows. Each term has a posting list and a maximum per block.
 
     The maxima bound what any row of a block can score. A query visits blocks from the highest bound down, and skips
-    all those whose bound cannot reach its present k-th best. It pays to put similar rows next to each other.
+    all those whose bound cannot reach its present k-th best. It pays to put similar rows next to each other. The lists
+    of the frequent terms form a matrix per block, since a matrix product is much faster than following them.
     """
 
-    def __init__(self, vectors: SparseRows, block_size: int = 64):
-        self._size, self._block_size, self._blocks = len(vectors), block_size, len(vectors) // block_size + 1
-        order = np.argsort(vectors.columns, kind="stable")
-        rows, self._values = vectors.rows[order], vectors.values[order]
-        keys = vectors.columns[order].astype(np.int64) * self._blocks + rows // block_size
+    def __init__(self, vectors: SparseRows, width: int, block_size: int = 128):
+        self._block_size, self._blocks = block_size, len(vectors) // block_size + 1
+        is_frequent = np.bincount(vectors.columns, minlength=width) >= max(_DENSE_SHARE * len(vectors), _DENSE_ROWS)
+        self._frequent_number = np.where(is_frequent, np.cumsum(is_frequent) - 1, -1)
+        self._frequent_maxima, self._matrices = np.zeros((np.count_nonzero(is_frequent), self._blocks)), []
+        for block, start in enumerate(range(0, len(vectors) + 1, block_size)):
+            matrix = self._frequent_part(vectors.take(np.arange(start, min(start + block_size, len(vectors))))).T
+            self._frequent_maxima[:, block] = matrix.max(axis=1, initial=0)
+            present = np.flatnonzero(self._frequent_maxima[:, block])
+            self._matrices.append((present, matrix[present]))
+
+        rare = ~is_frequent[vectors.columns]
+        rows = vectors.rows[rare]
+        order, keys = sort_keys(vectors.columns[rare].astype(np.int64) * self._blocks + rows // block_size)
         starts = np.flatnonzero(opens_run(keys))
-        self._places_in_block = rows % block_size
-        self._keys, self._offsets = keys[starts], np.append(starts, len(keys))
+        self._places, self._values = (rows % block_size)[order], vectors.values[rare][order]
+        terms, self._block_of_list = np.divmod(keys[starts], self._blocks)
+        self._first_list, self._offsets = offsets_of(np.bincount(terms, minlength=width)), np.append(starts, len(keys))
         self._maxima = np.maximum.reduceat(self._values, starts)
 
-    def vectors(self) -> SparseRows:
-        """The indexed rows, gathered from the posting lists, each in the order of its columns."""
-        columns, blocks = np.divmod(np.repeat(self._keys, np.diff(self._offsets)), self._blocks)
-        rows = blocks * self._block_size + self._places_in_block
-        order = np.argsort(rows, kind="stable")
-        return SparseRows(offsets_of(np.bincount(rows, minlength=self._size)), columns[order], self._values[order])
-
     def nearest(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query the `count` rows with the highest positive products, lower rows first on ties, and these.
 
         Places that no row fills have row -1 and product 0.
         """
         rows, products = np.full((len(queries), count), -1), np.zeros((len(queries), count))
-        first, last = self._lists_of(queries.columns)
-        work = row_sums(self._offsets[last] - self._offsets[first], queries.offsets) + self._blocks
+        first, last = (self._offsets[self._first_list[queries.columns + side]] for side in (0, 1))
+        work = row_sums(last - first, queries.offsets) + len(self._frequent_maxima) + self._blocks * self._block_size
         for part in slices(work, _POSTINGS_AT_ONCE):
             self._search(queries.take(np.arange(part.start, part.stop)), rows[part], products[part])
         return rows, products
 
-    def _lists_of(self, terms: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._keys, np.stack((terms, terms + 1)).astype(np.int64) * self._blocks)
+    def _frequent_part(self, vectors: SparseRows) -> np.ndarray:
+        numbers = self._frequent_number[vectors.columns]
+        matrix = np.zeros((len(vectors), len(self._frequent_maxima)))
+        matrix[vectors.rows[numbers >= 0], numbers[numbers >= 0]] = vectors.values[numbers >= 0]
+        return matrix
 
     def _search(self, queries: SparseRows, best_rows: np.ndarray, best: np.ndarray) -> None:
-        first, last = self._lists_of(queries.columns)
-        lists, entries = ranges(first, last - first), owners_of(last - first)
-        factors = queries.values[entries]
-        cells = queries.rows[entries] * self._blocks + self._keys[lists] % self._blocks
-        bounds = np.bincount(cells, factors * self._maxima[lists], len(best) * self._blocks).reshape(len(best), -1)
-        turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
-
-        visited = 0
-        while (due := (turns >= visited) & (turns <= 4 * visited) & (bounds + _ROUNDING >= best[:, -1:])).any():
-            due_cells, chosen = np.flatnonzero(due), due.ravel()[cells]
-            lengths = np.diff(self._offsets)[lists[chosen]]
+        first, frequent = self._first_list[queries.columns], self._frequent_part(queries)
+        per_entry = self._first_list[queries.columns + 1] - first
+        lists, entries = ranges(first, per_entry), owners_of(per_entry)
+        factors, cells = queries.values[entries], self._block_of_list[lists] * len(best) + queries.rows[entries]
+        bounds = (frequent @ self._frequent_maxima).T
+        bounds = bounds + np.bincount(cells, factors * self._maxima[lists], bounds.size).reshape(bounds.shape)
+        turns = np.argsort(np.argsort(-bounds, axis=0), axis=0)
+
+        visited, hopeful = 0, bounds > 0
+        while (due := hopeful & (turns >= visited) & (turns <= 4 * visited)).any():
+            blocks, askers = np.nonzero(due)
+            chosen = np.flatnonzero(due.ravel()[cells])
+            lengths = self._offsets[lists[chosen] + 1] - self._offsets[lists[chosen]]
             postings = ranges(self._offsets[lists[chosen]], lengths)
-            slots = np.repeat(np.searchsorted(due_cells, cells[chosen]) * self._block_size, lengths)
+            slots = np.repeat((np.cumsum(due) - 1)[cells[chosen]] * self._block_size, lengths) + self._places[postings]
             terms = np.repeat(factors[chosen], lengths) * self._values[postings]
-            products = np.bincount(slots + self._places_in_block[postings], terms)
+            products = np.bincount(slots, terms, len(askers) * self._block_size).astype(float).reshape(len(askers), -1)
+            for block in np.unique(blocks):
+                (present, matrix), own = self._matrices[block], slice(*np.searchsorted(blocks, (block, block + 1)))
+                products[own, : matrix.shape[1]] += frequent[askers[own]].take(present, axis=1) @ matrix
 
-            scored = np.flatnonzero(products)
-            askers, blocks = np.divmod(due_cells[scored // self._block_size], self._blocks)
-            _keep_best(best_rows, best, askers, blocks * self._block_size + scored % self._block_size, products[scored])
-            visited = 4 * visited + 1
+            _keep_best(best_rows, best, askers, blocks * self._block_size, products)
+            visited, hopeful = 4 * visited + 1, hopeful & (bounds + _ROUNDING >= best[:, -1])
 
 
 def _keep_best(
-    best_rows: np.ndarray, best: np.ndarray, askers: np.ndarray, rows: np.ndarray, products: np.ndarray
+    best_rows: np.ndarray, best: np.ndarray, askers: np.ndarray, first_rows: np.ndarray, block_products: np.ndarray
 ) -> None:
-    contends, held = products >= best[askers, -1], np.nonzero(best)
-    askers = np.concatenate((held[0], askers[contends]))
-    rows, products = np.concatenate((best_rows[held], rows[contends])), np.concatenate((best[held], products[contends]))
+    count, least = best.shape[1], best[askers, -1]
+    if count < block_products.shape[1]:
+        least[least == 0] = np.partition(block_products[least == 0], -count)[:, -count]
+    cells, places = np.nonzero(block_products > np.maximum(least - _ROUNDING, 0)[:, None])
+    held = np.nonzero(best)
+    askers = np.concatenate((held[0], askers[cells]))
+    rows = np.concatenate((best_rows[held], first_rows[cells] + places))
+    products = np.concatenate((best[held], block_products[cells, places].round(PLACES)))
     order = np.lexsort((rows, -products, askers))
-    places = ranges(0, np.bincount(askers))
-    order, places = order[places < best.shape[1]], places[places < best.shape[1]]
-    best_rows[askers[order], places], best[askers[order], places] = rows[order], products[order]
+    ranks = ranges(0, np.bincount(askers))
+    order, ranks = order[ranks < count], ranks[ranks < count]
+    best_rows[askers[order], ranks], best[askers[order], ranks] = rows[order], products[order]

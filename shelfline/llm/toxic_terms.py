@@ -1,103 +1,54 @@
-"""Learning from labelled examples which words and stems tell that a text is toxic.
-
-A stem, written like `idiot*`, pools forms that are each too rare to tell, and covers forms that no example has. Words
-are tallied once, in the tasks that hold the examples. All else is computed from those tallies.
-"""
-
-import math
+"""The terms of the toxicity model: which words texts have, and how far the labels blame each word."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from shelfline.llm import tasks
-from shelfline.llm.arrays import numbered, opens_run
-from shelfline.llm.texts import ALPHANUMERIC, Texts, Words
-from shelfline.scaling.workspace import materialize
-
-_TALLY = "word string, uses long, toxic long, lowest_text int, highest_text int"
-# A telling term has at least these odds of standing in a toxic text, relative to the odds of any word doing so.
-_MIN_ODDS_RATIO = 5
-_STEM_LENGTHS = range(3, 9)
-_STEM_MARK = "*"
-
-
-def split_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of ASCII letters, digits and non-ASCII characters."""
-    return Texts.of(pc.utf8_lower(texts)).words(ALPHANUMERIC)
-
 
-def telling_terms(examples: DataFrame, limit: int, staging: str) -> pa.Array:
-    """Up to `limit` words and stems that the toxic ones of the examples (text, toxic) overuse, the most telling first.
-
-    A term must also be telling by just the words that no better term takes from it. So `worthless` doesn't make a
-    term of `wor*`, which would cover `world`. One text and its copies never make a term.
-    """
-    hashed = examples.select("text", "toxic", F.hash("text").alias("hash"))
-    words = materialize(_add_up(tasks.map_texts(hashed, _tally_words, _TALLY, 4 * tasks.CHUNK_BYTES), "word"), staging)
-    chance, tests = words.agg(F.sum("toxic") / F.sum("uses"), F.count_if(_in_several_texts())).first()
-    if chance in (None, 0, 1):
-        return pa.array([], pa.string())
-
-    lengths = F.filter(F.lit(list(_STEM_LENGTHS)), lambda length: length <= F.length("word"))
-    stems_of_word = F.transform(lengths, lambda length: F.concat(F.left("word", length), F.lit(_STEM_MARK)))
-    stems = _add_up(words.withColumn("term", F.explode(stems_of_word)), "term").where(F.col("parts") > 1)
-    overused = _overused(words.withColumnRenamed("word", "term").unionByName(stems), chance, tests)
-    best = overused.orderBy(F.desc("surprise"), F.length("term").desc(), "term").limit(limit)
-    candidates = pa.array([row.term for row in best.collect()], pa.string())
-
-    number = tasks.per_row(words.sparkSession, lambda column: {"term": term_numbers(column, candidates)}, "term int")
-    shared_out = words.withColumn("term", number("word")["term"]).where(F.col("term") >= 0)
-    confirmed = sorted(row.term for row in _overused(_add_up(shared_out, "term"), chance, tests).collect())
-    return candidates.take(pa.array(confirmed, pa.int32()))
+from shelfline.llm.arrays import SparseRows, numbered, offsets_of, opens_run, sigmoid
+from shelfline.llm.shingles import ShingleSets
+from shelfline.llm.texts import ALPHANUMERIC, Texts
 
+# The share of an abusive word's uses that lie in toxic texts.
+_ABUSIVE_SHARE = 0.95
+# Words that begin with this many equal bytes may be forms of one word, each too rare to be judged on its own.
+_SHARED_BEGINNINGS = range(4, 9)
+_ROUNDS = 30
 
-def term_numbers(words: pa.Array, terms: pa.Array) -> np.ndarray:
-    """For each word, the number of the first term that is the word or a stem of it; -1 if there is none."""
-    numbers, vocabulary = numbered(words)
-    vocabulary = vocabulary.cast(pa.string())
-    stems = (pc.utf8_slice_codeunits(vocabulary, 0, length) for length in _STEM_LENGTHS)
-    spellings = vocabulary, *(pc.binary_join_element_wise(stem, _STEM_MARK, "") for stem in stems)
-    first = pc.min_element_wise(*(pc.index_in(spelling, terms) for spelling in spellings))
-    return first.fill_null(-1).to_numpy()[numbers]
 
-
-def _tally_words(examples: pa.RecordBatch) -> tasks.Columns:
-    """A word has one use per text that holds it. The extremes of these texts' hashes tell whether they all are one."""
-    words = split_words(examples["text"])
+def word_counts(texts: pa.Array) -> tuple[SparseRows, pa.Array]:
+    """How often each text has each of the returned words: its lower-cased runs of letters, digits and non-ASCII."""
+    words = Texts.of(pc.utf8_lower(texts)).words(ALPHANUMERIC)
     numbers, vocabulary = numbered(words.to_arrow())
-    used, rows = np.divmod(np.sort(pc.unique(numbers * len(examples) + words.rows).to_numpy()), len(examples))
-    starts, hashes = np.flatnonzero(opens_run(used)), examples["hash"].to_numpy()[rows]
-    return {
-        "word": vocabulary,
-        "uses": np.bincount(used),
-        "toxic": np.bincount(used, examples["toxic"].to_numpy()[rows]),
-        "lowest_text": np.minimum.reduceat(hashes, starts),
-        "highest_text": np.maximum.reduceat(hashes, starts),
-    }
-
-
-def _add_up(tallies: DataFrame, key: str) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("uses", "toxic"))
-    extremes = F.min("lowest_text").alias("lowest_text"), F.max("highest_text").alias("highest_text")
-    return tallies.groupBy(key).agg(*sums, *extremes, F.count("*").alias("parts"))
+    cells = np.sort(words.rows << 32 | numbers)
+    firsts = np.flatnonzero(opens_run(cells))
+    offsets = offsets_of(np.bincount(cells[firsts] >> 32, minlength=len(texts)))
+    return SparseRows(offsets, cells[firsts].astype(np.int32), np.diff(firsts, append=len(cells))), vocabulary
 
 
-def _in_several_texts() -> Column:
-    return F.col("lowest_text") < F.col("highest_text")
+def are_originals(chunks: list[pa.Array]) -> np.ndarray:
+    """Whether each text in the chunks differs from all earlier ones in each of four min-max hashes of its shingles."""
+    signatures = np.hstack([ShingleSets.of(texts, 5).min_max_signatures(2).reshape(4, len(texts)) for texts in chunks])
+    return np.all([opens_run(np.maximum.accumulate(numbered(values)[0])) for values in signatures], axis=0)
 
 
-def _overused(tallies: DataFrame, chance: float, tests: int) -> DataFrame:
-    """The tallies that pass a G-test with Bonferroni's correction, with its statistic as `surprise`.
+def blame(words: pa.Array, counts: SparseRows, toxic: np.ndarray) -> np.ndarray:
+    """For each word, the probability that it is abusive, given the labels of the texts that use it.
 
-    `chance` is the toxic share of all uses rather than of all texts, so that a rare word doesn't stand out merely for
-    lying in a few long texts.
+    A harmless word lies in toxic texts as often as all words do. How many words are abusive is estimated by
+    expectation maximization. A word that nothing speaks for shares the evidence against those that begin like it.
     """
-    uses, toxic = F.col("uses"), F.col("toxic")
-    sides = (toxic, chance), (uses - toxic, 1 - chance)
-    surprise = 2 * sum(F.when(seen > 0, seen * F.log(seen / (uses * share))).otherwise(0.0) for seen, share in sides)
-    strong = toxic * (1 - chance) >= _MIN_ODDS_RATIO * (uses - toxic) * chance
-    passes = _in_several_texts() & strong & (surprise > 2 * math.log(tests + 1))
-    return tallies.where(passes).withColumn("surprise", surprise)
+    uses, toxic_uses = (np.bincount(counts.columns, each, len(words)) for each in (None, toxic[counts.rows]))
+    chance = toxic_uses.sum() / max(uses.sum(), 1)
+    if not 0 < chance < _ABUSIVE_SHARE:
+        return np.zeros(len(words))
+    against, in_favour = np.log(_ABUSIVE_SHARE / chance), np.log((1 - chance) / (1 - _ABUSIVE_SHARE))
+    evidence = own = toxic_uses * against - (uses - toxic_uses) * in_favour
+
+    prior_odds, recurring = -np.log(len(words)), own[uses > 1]
+    for _ in range(_ROUNDS):
+        abusive = sigmoid(recurring + prior_odds).sum()
+        prior_odds = np.log((abusive + 1) / (len(words) - abusive + 1))
+    for length in _SHARED_BEGINNINGS:
+        family, _ = numbered(pc.binary_slice(words, 0, length))
+        evidence = np.maximum(evidence, np.where(own >= 0, np.bincount(family, own)[family], own))
+    return sigmoid(evidence + prior_odds)

@@ -1,9 +1,9 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which also serve as evidence.
 
-A few words make a text toxic, and a cosine over all words would find neighbours by topic instead. So the vocabulary is
-the words and stems that the labels tie to toxicity, and all other words count as one further term. Texts are TF-IDF
-vectors over it, with document frequencies from the whole corpus. The examples are a bounded sample, held by every task
-in a block-max index that finds exact neighbours, so scoring needs no shuffle.
+Texts are TF-IDF vectors over all their words, with document frequencies from the whole corpus. A few words make a text
+toxic, and a plain cosine would find neighbours by topic instead. So the words that the labels blame weigh more; no
+word weighs less than its IDF. The examples are a bounded sample, held by every task in a block-max index that finds
+exact neighbours, so scoring needs no shuffle.
 """
 
 import functools
@@ -12,62 +12,80 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
-from shelfline.llm.arrays import SparseRows, as_lists, as_structs
+from shelfline.llm.arrays import SparseRows, as_lists, as_structs, offsets_of, sigmoid
 from shelfline.llm.block_max import BlockMaxIndex
 from shelfline.llm.documents import with_fields
+from shelfline.llm.examples import drawn_labels, first_within
 from shelfline.llm.model_files import read_model, write_model
-from shelfline.llm.toxic_terms import split_words, telling_terms, term_numbers
+from shelfline.llm.texts import Texts
+from shelfline.llm.toxic_terms import are_originals, blame, word_counts
 from shelfline.scaling.workspace import materialize, staging_folder
 
-_COUNTS = "counts array<struct<column: int, value: int>>"
-_RESULT = "score double, terms array<string>, evidence array<struct<doc_id: long, cosine: double, toxic_share: double>>"
+# A word's IDF is multiplied by 1 plus this much times the square of its blame, so mere suspicion adds little.
+EMPHASIS = 30
 # Keeps the vote of an identical example finite.
-_LEAST_DISTANCE = 0.05
-_EVIDENCE = 3
+LEAST_DISTANCE = 0.05
+
+_RESULT = "score double, terms array<string>, evidence array<struct<doc_id: long, cosine: double, toxic_share: double>>"
+_TELLING_BLAME = 0.5
+_CHUNK_BYTES = 3 * tasks.CHUNK_BYTES
 
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """What bounds a model, and so what is collected and sent to the tasks: about 30 bytes per posting."""
+    """The most labelled rows that a model learns from, and the most text in them. A task holds ten times that text."""
 
-    examples: int = 100_000
-    terms: int = 20_000
-    postings: int = 2_000_000
+    examples: int = 20_000
+    text_bytes: int = 12_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Examples with equal vectors are one row of the `index`, with their lowest id, their number and the toxic ones.
+    """All `words` of the examples with their `idf` and `blame`, and the examples as `counts` of these words.
 
-    A vote v from 0 to 1 becomes the probability 1 / (1 + exp(-(slope * v + intercept))).
+    `idf` has one more entry, for the words that no example has; these are taken to be as rare as can be. A vote v from
+    0 to 1 becomes the probability 1 / (1 + exp(-(slope * v + intercept))).
     """
 
-    terms: pa.Array
+    words: pa.Array
     idf: np.ndarray
-    index: BlockMaxIndex
+    blame: np.ndarray
+    counts: SparseRows
     doc_ids: np.ndarray
-    examples: np.ndarray
     toxic: np.ndarray
     neighbours: int
     slope: float = 0.0
     intercept: float = 0.0
 
+    def vectors(self, counts: SparseRows) -> SparseRows:
+        """Unit vectors of (1 + ln count) * idf * emphasis."""
+        weights = self.idf * (1 + EMPHASIS * np.append(self.blame, 0) ** 2)
+        return counts.with_unit_length((1 + np.log(counts.values)) * weights[counts.columns])
+
+    @functools.cached_property
+    def index(self) -> BlockMaxIndex:
+        """The examples' index, which each worker builds once."""
+        return BlockMaxIndex(self.vectors(self.counts), len(self.idf))
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as one file. It holds the examples' ids and vectors, but not their texts."""
+        """Store the model as one file. It holds the examples' ids and word counts, but not their texts."""
         voting = {"neighbours": self.neighbours, "slope": self.slope, "intercept": self.intercept}
-        arrays = {"idf": self.idf, "doc_ids": self.doc_ids, "examples": self.examples, "toxic": self.toxic}
-        write_model(spark, path, {"terms": self.terms.to_pylist(), **voting}, **arrays, **vars(self.index.vectors()))
+        arrays = {name: getattr(self, name) for name in ("idf", "blame", "doc_ids", "toxic")}
+        words = Texts.of(self.words)
+        write_model(spark, path, voting, **arrays, **vars(self.counts), letters=words.data, word_offsets=words.offsets)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         """A saved model, which scores exactly as it did before."""
-        settings, arrays = read_model(spark, path)
-        vectors = SparseRows(*(arrays.pop(name) for name in ("offsets", "columns", "values")))
-        return cls(pa.array(settings.pop("terms"), pa.string()), index=BlockMaxIndex(vectors), **arrays, **settings)
+        voting, arrays = read_model(spark, path)
+        counts = SparseRows(*(arrays.pop(name) for name in ("offsets", "columns", "values")))
+        words = Texts(arrays.pop("letters"), arrays.pop("word_offsets")).to_arrow()
+        return cls(words, counts=counts, **arrays, **voting)
 
 
 def train_toxicity_model(
@@ -76,116 +94,120 @@ def train_toxicity_model(
     """Learn from the `labels` (doc_id, toxic 0 or 1) of some of the `docs`.
 
     Labels with a null id or value, or without a document, are ignored. Of conflicting labels, toxic wins. Where the
-    labels exceed the `bounds`, examples are drawn by a hash of their id. Votes are calibrated by Platt scaling, on
-    what each example gets from the others.
+    labels exceed the `bounds`, whole examples are drawn by a hash of their id. Copies of a text are one example, with
+    their lowest id and their toxic share. Votes are calibrated by Platt scaling, on what each example gets from the
+    others.
     """
-    spark, texts = docs.sparkSession, docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    draw = F.xxhash64("doc_id")
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(draw).limit(bounds.examples)
-    with staging_folder(spark) as staging:
-        drawn = F.broadcast(materialize(drawn, staging))
-        terms = telling_terms(texts.join(drawn, "doc_id"), bounds.terms, staging)
-        count = tasks.per_row(spark, lambda column: {"counts": _term_counts(column, terms).to_arrow()}, _COUNTS)
-        counted = materialize(texts.select("doc_id", count("text")["counts"].alias("counts")), staging)
-        idf = _inverse_frequencies(counted, len(terms) + 1)
-
-        examples = counted.join(drawn, "doc_id")
-        postings = examples.agg(F.sum(F.size("counts"))).first()[0] or 1
-        affordable = examples.where(F.pmod(draw, F.lit(postings)) < bounds.postings)
-        lowest_id = F.min("doc_id").cast("long").alias("doc_id")
-        alike = lowest_id, F.count("*").alias("examples"), F.sum("toxic").alias("toxic")
-        rows = affordable.groupBy("counts").agg(*alike).orderBy("counts").toArrow()
-
-    vectors = _tf_idf(SparseRows.of(rows["counts"].combine_chunks()), idf)
-    columns = (rows[name].to_numpy() for name in ("doc_id", "examples", "toxic"))
-    return _calibrated(ToxicityModel(terms, idf, BlockMaxIndex(vectors), *columns, neighbours), vectors)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    with staging_folder(docs.sparkSession) as staging:
+        copies = texts.join(drawn_labels(labels, "toxic", bounds.examples, staging), "doc_id").groupBy("text")
+        examples = copies.agg(F.min("doc_id").cast("long").alias("doc_id"), F.avg("label").alias("toxic"))
+        examples = materialize(examples, staging)
+        sample = first_within(examples, F.octet_length("text"), bounds.text_bytes, bounds.examples)
+        sample = sample.toArrow().sort_by("place")
+    words, counts = _index_words(_chunks(sample))
+    return _fit(words, _inverse_frequencies(texts, words), counts, sample, neighbours)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
     """Add `score`, the probability that the whole text is toxic, which depends on nothing but the text. Also add:
 
-    - `terms`: its telling words and stems. A word counts for the most telling term that covers it.
-    - `evidence`: its nearest examples, each with an id, the cosine and the toxic share of all examples just like it.
+    - `terms`: its words that the labels blame most.
+    - `evidence`: that many of its nearest examples, each with an id, the cosine and the toxic share of its copies.
 
-    Equally near examples are taken in the fixed order of their vectors. A null or empty text scores like any text
-    without telling words. Without toxic examples or without clean ones, all texts get the same score.
+    Equally near examples are taken in the model's fixed order. A null or empty text, like any that shares no word with
+    an example, has no neighbours and no toxic vote. Without toxic examples or without clean ones, all texts get the
+    same score. Columns of these three names are replaced, and all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = tasks.per_row(docs.sparkSession, lambda texts: _score(texts, shared.value), _RESULT, 4 * tasks.CHUNK_BYTES)
+    score = tasks.per_row(docs.sparkSession, lambda texts: _score(texts, shared.value, evidence), _RESULT, _CHUNK_BYTES)
     return with_fields(docs, score(F.make_valid_utf8("text")))
 
 
-def _term_counts(texts: pa.Array, terms: pa.Array) -> SparseRows:
-    """How often each text has each term. The last column, which every text has, stands for all its words."""
-    words, width = split_words(texts), len(terms) + 1
-    columns = term_numbers(words.to_arrow(), terms)
-    telling = words.rows[columns >= 0] * width + columns[columns >= 0]
-    cells, counts = np.unique(np.append(telling, np.arange(len(texts)) * width + len(terms)), return_counts=True)
-    offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * width)
-    # Alone in a vector, any count gives the same direction. Taking 1 lets all such examples be one row of the index.
-    counts[offsets[1:] - 1] = np.where(np.diff(offsets) > 1, words.counts, 1)
-    return SparseRows(offsets, cells % width, counts)
+def _chunks(sample: pa.Table) -> list[pa.Array]:
+    texts = sample["text"].combine_chunks()
+    return [texts[part] for part in tasks.slices(tasks.byte_lengths(texts), tasks.CHUNK_BYTES)] or [texts]
+
+
+def _index_words(chunks: list[pa.Array]) -> tuple[pa.Array, SparseRows]:
+    """All words of the texts, and how often each text has each."""
+    parts = [word_counts(texts) for texts in chunks]
+    words = pc.unique(pa.concat_arrays([own for _, own in parts]))
+    rows = [_renumbered(*part, words) for part in parts]
+    fields = zip(*((np.diff(own.offsets), own.columns, own.values) for own in rows))
+    lengths, columns, counts = map(np.concatenate, fields)
+    return words, SparseRows(offsets_of(lengths), columns, counts.astype(np.int32))
 
 
-def _inverse_frequencies(counted: DataFrame, width: int) -> np.ndarray:
-    frequencies = np.zeros(width)
-    for column, texts in counted.select(F.explode("counts.column")).groupBy("col").count().collect():
-        frequencies[column] = texts
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
+def _renumbered(counts: SparseRows, own_words: pa.Array, words: pa.Array) -> SparseRows:
+    """By the model's words. Each other word stays an entry of its own, in the column after the last."""
+    return replace(counts, columns=pc.index_in(own_words, words).fill_null(len(words)).to_numpy()[counts.columns])
 
 
-def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    return counts.with_unit_length((1 + np.log(counts.values)) * idf[counts.columns])
+def _inverse_frequencies(texts: DataFrame, words: pa.Array) -> np.ndarray:
+    shared = texts.sparkSession.sparkContext.broadcast(words)
 
+    def tally(batch: pa.RecordBatch) -> tasks.Columns:
+        """The column of the unknown words counts all texts instead."""
+        known = shared.value
+        holders = np.bincount(_renumbered(*word_counts(batch["text"]), known).columns, minlength=len(known) + 1)
+        holders[-1] = len(batch)
+        return {"column": np.flatnonzero(holders), "texts": holders[holders > 0]}
 
-def _votes(cosines: np.ndarray, examples: np.ndarray, toxic: np.ndarray, neighbours: int) -> np.ndarray:
-    """The toxic share among the nearest examples, each weighted by the inverse of its cosine distance."""
-    examples = examples * (cosines > 0)
-    voters = np.clip(neighbours - (np.cumsum(examples, axis=1) - examples), 0, examples)
-    weights = voters / (1 - cosines + _LEAST_DISTANCE)
-    return (weights * toxic / np.maximum(examples, 1)).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12)
+    tallies = tasks.map_texts(texts.select("text"), tally, "column int, texts long", _CHUNK_BYTES)
+    columns, holders = (column.to_numpy() for column in tallies.groupBy("column").sum("texts").toArrow().columns)
+    frequencies = np.bincount(columns, holders, len(words) + 1)
+    return 1 + np.log((1 + frequencies[-1]) / (1 + np.append(frequencies[:-1], 0)))
 
 
-def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
+def _fit(words: pa.Array, idf: np.ndarray, counts: SparseRows, sample: pa.Table, neighbours: int) -> ToxicityModel:
+    """Examples are ordered by label and by the word they use most, which gathers a language in a few blocks."""
+    doc_ids, toxic = (sample[name].to_numpy() for name in ("doc_id", "toxic"))
+    commonest = np.zeros(len(counts), np.int64)
+    np.maximum.at(commonest, counts.rows, counts.values.astype(np.int64) << 32 | counts.columns)
+    order = np.lexsort((doc_ids, commonest.astype(np.int32), toxic))
+    # Near copies of one toxic text must not make all its words look abusive.
+    originals = np.flatnonzero(are_originals(_chunks(sample)))
+    blamed = blame(words, counts.take(originals), toxic[originals])
+    return _calibrated(ToxicityModel(words, idf, blamed, counts.take(order), doc_ids[order], toxic[order], neighbours))
+
+
+def _votes(cosines: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The toxic share among the nearest examples, each weighted by its cosine over its cosine distance."""
+    weights = cosines / (1 - cosines + LEAST_DISTANCE)
+    return (weights * toxic).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-300)
+
+
+def _calibrated(model: ToxicityModel) -> ToxicityModel:
     """Fit the sigmoid by Newton's method, to the softened labels that Platt (1999) proposes."""
-    toxic, clean = model.toxic.sum(), (model.examples - model.toxic).sum()
+    toxic, clean = model.toxic.sum(), (1 - model.toxic).sum()
     uninformed = replace(model, intercept=math.log((toxic + 1) / (clean + 2)))
     if not (toxic and clean):
         return uninformed
-    rows, cosines = model.index.nearest(vectors, model.neighbours + 1)
-    itself = rows == np.arange(len(vectors))[:, None]
-    from_others = functools.partial(_votes, cosines, model.examples[rows] - itself, neighbours=model.neighbours)
-    votes = np.concatenate((from_others(model.toxic[rows] - itself), from_others(model.toxic[rows])))
-    weights = np.concatenate((model.toxic, model.examples - model.toxic))
-    targets = np.repeat([(toxic + 1) / (toxic + 2), 1 / (clean + 2)], len(vectors))
+    rows, cosines = model.index.nearest(model.vectors(model.counts), model.neighbours + 1)
+    votes = _votes(cosines * (rows != np.arange(len(rows))[:, None]), model.toxic[rows])
+    targets = model.toxic * (toxic + 1) / (toxic + 2) + (1 - model.toxic) / (clean + 2)
 
     inputs, parameters = np.column_stack((votes, np.ones(len(votes)))), np.zeros(2)
     for _ in range(100):
-        fitted = _sigmoid(inputs @ parameters)
-        curvature = (inputs.T * (weights * fitted * (1 - fitted))) @ inputs + np.eye(2)
-        parameters += np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)))
+        fitted = sigmoid(inputs @ parameters)
+        curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + np.eye(2)
+        parameters += np.linalg.solve(curvature, inputs.T @ (targets - fitted))
     return replace(model, slope=parameters[0], intercept=parameters[1]) if parameters[0] > 0 else uninformed
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
-
-
-def _score(texts: pa.Array, model: ToxicityModel) -> tasks.Columns:
-    counts = _term_counts(texts, model.terms)
-    # All texts without a telling word have the same vector, so one of them asks for all.
-    plain = np.diff(counts.offsets) == 1
-    askers, answer_of = np.unique(np.where(plain, plain.argmax(), np.arange(len(texts))), return_inverse=True)
-    rows, cosines = model.index.nearest(_tf_idf(counts.take(askers), model.idf), model.neighbours)
-    rows, cosines = rows[answer_of], cosines[answer_of]
+def _score(texts: pa.Array, model: ToxicityModel, evidence: int) -> tasks.Columns:
+    counts = _renumbered(*word_counts(texts), model.words)
+    rows, cosines = model.index.nearest(model.vectors(counts), model.neighbours)
     # Row -1, for a missing neighbour, reads the appended zero.
-    doc_ids, examples, toxic = (np.append(column, 0)[rows] for column in (model.doc_ids, model.examples, model.toxic))
+    doc_ids, toxic = (np.append(column, 0)[rows] for column in (model.doc_ids, model.toxic))
 
-    shown, telling = np.nonzero(cosines[:, :_EVIDENCE]), counts.columns < len(model.terms)
-    evidence = as_structs(doc_id=doc_ids[shown], cosine=cosines[shown], toxic_share=toxic[shown] / examples[shown])
+    shown = np.nonzero(cosines[:, :evidence])
+    examples = as_structs(doc_id=doc_ids[shown], cosine=cosines[shown], toxic_share=toxic[shown])
+    is_telling = np.append(model.blame >= _TELLING_BLAME, False)[counts.columns]
+    telling = np.sort(counts.rows[is_telling] << 32 | counts.columns[is_telling])
     return {
-        "score": _sigmoid(model.slope * _votes(cosines, examples, toxic, model.neighbours) + model.intercept),
-        "terms": as_lists(counts.rows[telling], len(texts), model.terms.take(counts.columns[telling])),
-        "evidence": as_lists(shown[0], len(texts), evidence),
+        "score": sigmoid(model.slope * _votes(cosines, toxic) + model.intercept),
+        "terms": as_lists(telling >> 32, len(texts), model.words.take(telling.astype(np.int32))),
+        "evidence": as_lists(shown[0], len(texts), examples),
     }

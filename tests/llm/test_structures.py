@@ -87,8 +87,9 @@ def test_block_maxima_lose_no_neighbour_and_break_ties_by_row():
         return SparseRows(offsets_of(np.count_nonzero(matrix, axis=1)), np.nonzero(matrix)[1], matrix[matrix > 0])
 
     draw = np.random.default_rng(1)
-    rows, queries = (draw.integers(1, 5, (count, 40)) * (draw.random((count, 40)) < 0.08) / 4 for count in (900, 200))
-    found, products = BlockMaxIndex(sparse(rows), block_size=8).nearest(sparse(queries), 7)
+    shares = 0.7 / np.arange(1, 401)
+    rows, queries = (draw.integers(1, 5, (n, 400)) * (draw.random((n, 400)) < shares) / 4 for n in (900, 200))
+    found, products = BlockMaxIndex(sparse(rows), 400, block_size=8).nearest(sparse(queries), 7)
     all_products = queries @ rows.T
     best = np.argsort(-all_products, axis=1, kind="stable")[:, :7]
     assert (products == np.take_along_axis(all_products, best, axis=1)).all()

@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.documents import in_fold
 from shelfline.llm.queries import read_corpus_table, toxicity_scores
-from shelfline.llm.toxicity import SampleBounds, ToxicityModel, score_toxicity, train_toxicity_model
+from shelfline.llm.toxicity import (
+    EMPHASIS,
+    LEAST_DISTANCE,
+    SampleBounds,
+    ToxicityModel,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tests.comparing import rows_of, table_rows, tuples_of
 from tests.llm.corpora import prose
 
@@ -20,58 +28,70 @@ INSULTS = ["grumblesnort", "blörk", "snarfle", "dweeblet", "zonk"]
 
 @pytest.fixture(scope="module")
 def texts() -> dict[int, str | None]:
+    return made_up_texts(seed=8)
+
+
+def made_up_texts(seed: int) -> dict[int, str | None]:
     """Every seventh text has a few insults."""
-    draw = random.Random(8)
+    draw = random.Random(seed)
     insults = {key: draw.choices(INSULTS, k=draw.randint(2, 4) * (key % 7 == 0)) for key in range(700)}
     made_up = {key: f"{prose(draw, draw.randint(20, 200))} {' '.join(words).upper()}" for key, words in insults.items()}
     return made_up | {701: None, 702: ""}
 
 
-def test_unlabelled_texts_are_scored_by_their_exact_nearest_examples(make, documents, texts):
+def telling_words(model: ToxicityModel) -> list[str]:
+    return sorted(word.decode() for word in model.words.filter(model.blame > 0.5).to_pylist())
+
+
+def test_neighbours_votes_and_scores_equal_dense_algebra_over_all_words(make, documents, texts):
     labels = make(LABEL, *((key, int(key % 7 == 0)) for key in range(500)), (0, 0), (None, 1), (600, None), (9999, 1))
     model = train_toxicity_model(documents(texts), labels)
-    assert sorted(model.terms.to_pylist()) == sorted(INSULTS)
-
-    words = [(text or "").lower().split() for text in texts.values()]
-    counts = np.array([[*map(own.count, INSULTS), max(len(own), 1)] for own in words])
-    idf = 1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(counts, axis=0)))
-    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    used = [Counter((text or "").lower().split()) for text in texts.values()]
+    known, blame = set().union(*used[:500]), dict(zip(map(bytes.decode, model.words.to_pylist()), model.blame))
+    assert set(blame) == known and set(INSULTS) <= set(telling_words(model))
+
+    words = sorted(set().union(*used))
+    counts = np.array([[own[word] for word in words] for own in used])
+    idf = 1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(counts, axis=0) * [word in known for word in words]))
+    emphasis = [1 + EMPHASIS * blame.get(word, 0) ** 2 for word in words]
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf * emphasis
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     cosines = dict(zip(texts, vectors @ vectors[:500].T))
-    for row in rows_of(score_toxicity(documents(texts), model).where("doc_id >= 500")):
-        nearest, own = row["evidence"][0], cosines[row["doc_id"]]
-        assert nearest["cosine"] == pytest.approx(own.max()) == own[nearest["doc_id"]]
+    for row in rows_of(score_toxicity(documents(texts), model, evidence=15).where("doc_id >= 500")):
+        own = cosines[row["doc_id"]]
+        nearest = np.argsort(-own)[: min(15, np.count_nonzero(own))]
+        assert [example["doc_id"] for example in row["evidence"]] == nearest.tolist()
+        assert [example["cosine"] for example in row["evidence"]] == pytest.approx(own[nearest])
+        weights = own[nearest] / (1 - own[nearest] + LEAST_DISTANCE)
+        vote = np.average(nearest % 7 == 0, weights=weights) if len(nearest) else 0
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-model.slope * vote - model.intercept)))
         assert abs(row["score"] - (row["doc_id"] % 7 == 0)) < 0.1 and bool(row["terms"]) == (row["doc_id"] % 7 == 0)
 
 
 def test_scores_are_calibrated_to_noisy_labels_within_the_bounds(make, documents, texts):
     labels = make(LABEL, *((key, int(key % 7 == 0 or key % 10 == 1)) for key in texts))
     model = train_toxicity_model(documents(texts), labels, bounds=SampleBounds(examples=600))
-    scored = score_toxicity(documents(texts), model)
-    (_, plain), (_, insulting) = tuples_of(scored.groupBy(F.size("terms") > 0).avg("score"))
-    assert model.examples.sum() == 600 and plain == pytest.approx(0.1, abs=0.03) and insulting > 0.9
+    scored = score_toxicity(documents(made_up_texts(seed=80)), model)
+    (_, plain), (_, insulting) = tuples_of(scored.groupBy(F.col("doc_id") % 7 == 0).avg("score"))
+    assert len(model.doc_ids) == 600 and plain == pytest.approx(0.1, abs=0.03) and insulting > 0.9
 
 
-def test_a_stem_pools_rare_forms_and_covers_forms_that_no_example_has(make, documents):
+def test_many_insults_that_are_each_rare_are_found(make, documents):
     draw = random.Random(9)
-    # No two texts have the same form of the made-up insult.
-    insults = {key: f"blörk{key}a Blörk{key}b" * (key % 9 == 0) for key in range(200)}
-    docs = documents({key: f"{prose(draw, 80)} {words}" for key, words in insults.items()})
-    model = train_toxicity_model(docs, make(LABEL, *((key, int(key % 9 == 0)) for key in range(100))))
-    flagged = score_toxicity(docs, model).where("score >= 0.5").orderBy("doc_id").select("doc_id", "terms")
-    assert flagged.collect() == [(key, ["blörk*"]) for key in range(0, 200, 9)]
+    insults = ["".join(draw.choices("bcdfgh", k=9)) for _ in range(400)]
+    endings = {key: " ".join(draw.sample(insults, 6 * (key % 4 == 0))) for key in range(1200)}
+    docs = documents({key: f"{prose(draw, 60)} {ending}" for key, ending in endings.items()})
+    model = train_toxicity_model(docs, make(LABEL, *((key, int(key % 4 == 0)) for key in range(1000))))
+    flagged = score_toxicity(docs.where("doc_id >= 1000"), model).where("score >= 0.5")
+    assert len({key for (key,) in tuples_of(flagged, "doc_id")} ^ set(range(1000, 1200, 4))) <= 4
 
 
-def test_a_harmless_word_is_not_blamed_for_starting_like_an_insult(make, documents, texts):
-    labels = make(LABEL, *((key, int(key % 7 == 0)) for key in range(700)), (800, 0), (801, 0))
-    model = train_toxicity_model(documents(texts | {800: "time zone", 801: "zoning law"}), labels)
-    assert sorted(model.terms.to_pylist()) == sorted(INSULTS)
-
-
-def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(make, documents, texts):
-    copies = dict.fromkeys(range(1000, 1040), "zonk weather weathered forecast")
-    labels = make(LABEL, *((key, int(key % 7 == 0)) for key in range(700)), *((key, 1) for key in copies))
-    assert sorted(train_toxicity_model(documents(texts | copies), labels).terms.to_pylist()) == sorted(INSULTS)
+def test_words_are_not_blamed_for_starting_like_an_insult_or_for_lying_in_near_copies(make, documents, texts):
+    copied = f"zonk weather forecast {texts[1]}"
+    copies = {key: f"{copied} {key}" for key in range(1000, 1040)}
+    labels = make(LABEL, *((key, int(key % 7 == 0)) for key in range(700)), (800, 0), *((key, 1) for key in copies))
+    model = train_toxicity_model(documents(texts | copies | {800: "a zonkey is an animal"}), labels)
+    assert telling_words(model) == sorted(INSULTS)
 
 
 @pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1), (2, 1)], True)])
@@ -107,3 +127,10 @@ def test_cross_validated_accuracy_with_few_labels(spark, sample_dir):
         scored = score_toxicity(docs.where(held_out), train_toxicity_model(docs, labels.where(~held_out)))
         flagged += [toxic for (toxic,) in tuples_of(scored.where("score >= 0.5").join(labels, "doc_id"), "toxic")]
     assert sum(flagged) >= 0.9 * len(flagged) and sum(flagged) >= 0.85 * labels.where("toxic = 1").count()
+
+
+def test_held_out_labels_cannot_change_a_score(spark, sample_dir, out):
+    flipped = F.when(in_fold(5, 0), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    read_corpus_table(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{out}/labels.parquet")
+    read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").write.parquet(f"{out}/documents.parquet")
+    assert tuples_of(toxicity_scores(spark, out)) == tuples_of(toxicity_scores(spark, sample_dir))

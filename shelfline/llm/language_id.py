@@ -36,6 +36,8 @@ FAMILIES = {
     "indo-aryan": ("bn", "hi", "mr", "ne", "ur"),
     "malayic": ("id", "ms"),
 }
+# More languages than this would need 2 GB of machines. That is an error, and a sign that `lang` holds something else.
+MAX_LANGUAGES = 8000
 
 _FEATURE_BITS = 16
 _LONGEST_GRAM = 4
@@ -72,29 +74,27 @@ class LanguageIdentifier:
 
 
 def train_language_identifier(
-    docs: DataFrame,
-    families: Mapping[str, Sequence[str]] = FAMILIES,
-    max_examples: int = 1000,
-    max_languages: int = 250,
+    docs: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, max_examples: int = 1000
 ) -> LanguageIdentifier:
     """Learn from `text` and `lang` alone. Rows with a null `lang` or no letter are ignored, and copies count once.
 
-    The sample is bounded: each side of a machine gets up to `max_examples` whole texts, drawn by a hash of the text
-    and shared evenly among its languages, of which the `max_languages` most frequent are learned. A machine takes
-    256 kB, and there is one per family and one per pair within a family.
+    Every language is learned. The sample is bounded: each side of a machine gets up to `max_examples` whole texts,
+    drawn by a hash of the text and shared evenly among its languages, but at least one of each. A machine takes 256 kB,
+    and there is one per family and one per pair within a family.
     """
     spark, text, draw = docs.sparkSession, F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("draw")
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", text, draw)
     with staging_folder(spark) as staging:
         draws = materialize(labelled.select("lang", "draw").distinct(), staging)
-        frequent = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-        frequent = materialize(frequent, staging)
-        learned = _by_family(sorted(row.lang for row in frequent.collect()), families)
+        counts = materialize(draws.groupBy("lang").count(), staging)
+        if len(languages := counts.take(MAX_LANGUAGES + 1)) > MAX_LANGUAGES:
+            raise ValueError(f"the machines for over {MAX_LANGUAGES} languages cannot be sent to a task")
+        learned = _by_family(sorted(row.lang for row in languages), families)
         contests = [*_family_contests(learned), *(pair for family in learned for pair in _pair_contests(family))]
         if not contests:
             return LanguageIdentifier(learned, {})
 
-        drawn = F.broadcast(_lowest_draws(draws, frequent, max_examples))
+        drawn = F.broadcast(_lowest_draws(draws, counts, max_examples))
         sample = labelled.join(drawn, ["lang", "draw"]).dropDuplicates(["lang", "draw"])
         vectors = tasks.map_texts(sample, _vectors, _EXAMPLE)
         examples = vectors.join(F.broadcast(_roles(spark, contests, max_examples)), "lang").where("place <= quota")

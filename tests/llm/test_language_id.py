@@ -1,10 +1,15 @@
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from shelfline.llm import language_id
+from shelfline.llm.documents import in_fold
 from shelfline.llm.language_id import LanguageIdentifier, identify_languages, train_language_identifier
-from shelfline.llm.queries import predicted_languages
+from shelfline.llm.queries import predicted_languages, read_corpus_table
 from tests.comparing import rows_of, tuples_of
 from tests.llm.corpora import prose
 
@@ -40,6 +45,46 @@ def test_close_relatives_are_told_apart_by_machines_of_their_own(make):
     assert tuples_of(identify_languages(letterless, identifier), "lang_pred", "score") == [("und", 0.0)] * 3
 
 
+def dense_vectors(texts: list[str]) -> np.ndarray:
+    """Each text's features, and a last one that is always 1."""
+    sparse, dense = language_id._gram_vectors(pa.array(texts)), np.zeros((len(texts), 2**16 + 1))
+    dense[sparse.rows, sparse.columns], dense[:, -1] = sparse.values, 1
+    return dense
+
+
+def exact_machine(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """The optimum of the squared hinge loss, by solving for the examples within the margin until they stay the same."""
+    inside = np.ones(len(signs), bool)
+    while True:
+        own = vectors[inside]
+        weights = np.linalg.solve(own @ own.T + np.eye(len(own)) / (2 * language_id._PENALTY), signs[inside]) @ own
+        if (inside == (inside := signs * (vectors @ weights) < 1)).all():
+            return weights
+
+
+def test_machines_and_votes_equal_dense_algebra(make):
+    training, texts = examples(3, 8), [prose(random.Random(n), 4, " ".join(SYLLABLES.values())) for n in range(80)]
+    identifier, unseen = train_language_identifier(make(LABELLED, *training)), dense_vectors(texts)
+    for (first, second), weights in identifier.machines.items():
+        signs, own = zip(*((1 if lang in first else -1, text) for lang, text in training if lang in first + second))
+        assert unseen @ weights == pytest.approx(unseen @ exact_machine(dense_vectors(own), np.array(signs)), abs=0.2)
+
+    def predict(vector: np.ndarray) -> str:
+        margins = {contest: vector @ weights for contest, weights in identifier.machines.items()}
+        _, family = max((margin, own) for (own, _), margin in margins.items() if own in identifier.families)
+        margins |= {(second, first): -margin for (first, second), margin in margins.items()}
+        duels = {lang: [margins[(lang,), (other,)] for other in family if other != lang] for lang in family}
+        return max(family, key=lambda lang: (sum(margin > 0 for margin in duels[lang]), min(duels[lang], default=0)))
+
+    predicted = identify_languages(make(LABELLED, *((None, text) for text in texts)), identifier)
+    assert tuples_of(predicted, "text", "lang_pred") == sorted(zip(texts, map(predict, unseen)))
+
+
+def test_every_one_of_many_languages_is_learned(make):
+    docs = make(LABELLED, *((f"x{number}", f"{chr(0x4E00 + 67 * number) * 3} " * 3) for number in range(300)))
+    assert identify_languages(docs, train_language_identifier(docs)).where("lang_pred = lang").count() == 300
+
+
 def test_one_language_or_none(make):
     docs = make(LABELLED, ("sv", "skor"), (None, "漢字"))
     for training, expected in ((docs, ("sv", 1.0)), (docs.where("lang IS NULL"), ("und", 0.0))):
@@ -55,8 +100,13 @@ def test_a_saved_identifier_predicts_as_before(spark, make, out, count):
     assert tuples_of(identify_languages(unseen, loaded)) == tuples_of(identify_languages(unseen, identifier))
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, sample_documents):
+def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, sample_documents, out):
     rows = rows_of(predicted_languages(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in rows)
     right = [row["lang_pred"] == sample_documents[row["doc_id"]]["lang"] for row in rows if row["held_out"]]
     assert len(rows) == len(sample_documents) and sum(right) >= 0.98 * len(right)
+
+    hidden = F.when(in_fold(4, 2), "xx").otherwise(F.col("lang"))
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    docs.withColumn("lang", hidden).write.parquet(f"{out}/documents.parquet")
+    assert tuples_of(predicted_languages(spark, out)) == sorted(tuple(row.values()) for row in rows)

@@ -16,7 +16,8 @@ from shelfline.llm.texts import Texts
 CHUNK_BYTES = 128
 # Consecutive chunks share this many bytes, so every stretch that a filter can cover lies whole in some chunk.
 OVERLAP_BYTES = 16
-# The symbol that fills up the only chunk of a short text.
+# A text gets an overlap's worth of this symbol at both ends, so that its first and last bytes meet every place of a
+# filter too. It also fills up the only chunk of a short text.
 PADDING = 256
 _CHUNKS_AT_ONCE = 64
 # A new filter's strongest response in a chunk is about this. Taking it off keeps the hidden layer's input centred.
@@ -106,12 +107,13 @@ class Network(NamedTuple):
 def cut_into_chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The chunks as rows of symbols, and each text's offset among them. A text's last chunk ends where it does."""
     lengths, stride = np.diff(texts.offsets), CHUNK_BYTES - OVERLAP_BYTES
-    last_starts = np.maximum(lengths - CHUNK_BYTES, 0)
+    last_starts = np.maximum(lengths + 2 * OVERLAP_BYTES - CHUNK_BYTES, 0)
     counts = -(-last_starts // stride) + 1
-    rows = owners_of(counts)
-    starts = texts.offsets[rows] + np.minimum(ranges(0, counts) * stride, last_starts[rows])
-    chunks = sliding_window_view(np.pad(texts.data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts].astype(np.int16)
-    chunks[np.arange(CHUNK_BYTES) >= lengths[rows, None]] = PADDING
+    rows, places = owners_of(counts), np.arange(CHUNK_BYTES) - OVERLAP_BYTES
+    starts = np.minimum(ranges(0, counts) * stride, last_starts[rows])
+    windows = sliding_window_view(np.pad(texts.data, (OVERLAP_BYTES, CHUNK_BYTES)), CHUNK_BYTES)
+    chunks = windows[texts.offsets[rows] + starts].astype(np.int16)
+    chunks[(places < -starts[:, None]) | (places >= (lengths[rows] - starts)[:, None])] = PADDING
     return chunks, offsets_of(counts)
 
 

@@ -25,7 +25,8 @@ def network() -> Network:
 
 
 def plain_logit(network: Network, text: str | None) -> float:
-    symbols, width = list((text or "").encode()), network.filters.shape[1]
+    margin, width = [PADDING] * OVERLAP_BYTES, network.filters.shape[1]
+    symbols = [*margin, *(text or "").encode(), *margin]
     symbols += [PADDING] * (CHUNK_BYTES - len(symbols))
     last, units = len(symbols) - CHUNK_BYTES, []
     for start in (*range(0, last, CHUNK_BYTES - OVERLAP_BYTES), last):

@@ -31,20 +31,19 @@ _REPEAT_WINDOW = 3
 class QualityRules:
     """The limits of the rules.
 
-    A line is boilerplate on a host if it is in more than `max_line_documents` of the host's documents. On a large host
-    that limit rises to `max_line_percent` of them, but never past `max_spared_documents`. By default this ceiling
-    equals the limit, so the same pages get the same result on a host of any size; raise it to let the share count.
+    A line is boilerplate on a host if it is in more than `max_line_documents` of the host's documents, whatever the
+    host's size. So enough near copies of an article would strip each other bare. With `original_percent`, a document
+    keeps the frequent lines that no lower id has, provided that they make up that share of its words.
 
     A document fails on its own with fewer than `min_words` words, or with more than `max_repeat_percent` of them in
     repeated phrases. It is depleted if boilerplate leaves less than `min_left_percent` of its words.
     """
 
     max_line_documents: int = 5
-    max_line_percent: float = 1
     min_words: int = 50
     max_repeat_percent: float = 50
     min_left_percent: float = 50
-    max_spared_documents: int = 5
+    original_percent: float | None = None
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -89,21 +88,26 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _boilerplate(docs: DataFrame, host: str, rules: QualityRules, staging: str) -> DataFrame:
     """For each `row` that has boilerplate, the `numbers` of those lines and their `words`."""
     hashed = tasks.per_row(docs.sparkSession, _hash_lines, _LINES)("text")["lines"]
-    pages = materialize(docs.select(row_key(host), F.xxhash64(host).alias("host"), hashed.alias("lines")), staging)
-    lines = pages.select("row", "host", F.inline("lines"))
-
-    texts = F.count_distinct("row.content")
-    frequent = lines.groupBy("host", "line").agg(texts.alias("texts")).where(F.col("texts") > rules.max_line_documents)
-    if rules.max_spared_documents > rules.max_line_documents:
-        hosts = materialize(pages.groupBy("host").agg(texts.alias("host_texts")), staging)
-        shares = join_lookup(materialize(frequent, staging), hosts, ["host"], "inner")
-        above_share = 100 * F.col("texts") > rules.max_line_percent * F.col("host_texts")
-        frequent = shares.where(above_share | (F.col("texts") > rules.max_spared_documents))
-
-    found = join_lookup(lines, materialize(frequent.select("host", "line"), staging), ["host", "line"], "semi")
-    per_row = found.groupBy("row").agg(F.collect_set(F.struct("number", "words")).alias("lines"))
-    words = F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, count: total + count)
-    return per_row.select("row", F.col("lines.number").alias("numbers"), words.alias("words"))
+    pages = docs.select(row_key(host), "doc_id", F.xxhash64(host).alias("host"), hashed.alias("lines"))
+    pages = materialize(pages, staging).withColumn("page_words", _words_in(F.col("lines")))
+    lines = pages.select("row", "doc_id", "page_words", "host", F.inline("lines"))
+
+    holders = F.count_distinct("row.content").alias("texts"), F.min("doc_id").alias("first_holder")
+    frequent = lines.groupBy("host", "line").agg(*holders).where(F.col("texts") > rules.max_line_documents)
+    line, kept = F.struct("number", "words"), ["host", "line"]
+    removed = F.collect_set(line)
+    if rules.original_percent is not None:
+        original, kept = F.collect_set(F.when(F.col("doc_id") == F.col("first_holder"), line)), [*kept, "first_holder"]
+        substantial = 100 * _words_in(original) >= rules.original_percent * F.max("page_words")
+        removed = F.when(substantial, F.array_except(removed, original)).otherwise(removed)
+
+    found = join_lookup(lines, materialize(frequent.select(kept), staging), ["host", "line"], "inner")
+    per_row = found.groupBy("row").agg(removed.alias("lines"))
+    return per_row.select("row", F.col("lines.number").alias("numbers"), _words_in(F.col("lines")).alias("words"))
+
+
+def _words_in(lines: Column) -> Column:
+    return F.aggregate(lines["words"], F.lit(0).cast("long"), lambda total, count: total + count)
 
 
 def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

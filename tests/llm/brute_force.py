@@ -81,6 +81,37 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     return len(tokens), sum(map(len, tokens)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def quality_verdicts(pages: dict[int, tuple[str | None, str]], rules) -> list[tuple[int, str, bool]]:
+    """From (host, text) by id, each text without its boilerplate and whether it is kept."""
+
+    def normal(host: str | None, line: str) -> tuple:
+        return host, *words(re.sub("[0-9]", "0", lower(line)))
+
+    holders, verdicts = defaultdict(dict), []
+    for doc_id, (host, text) in pages.items():
+        for line in filter(words, text.split("\n")):
+            holders[normal(host, line)][doc_id] = text
+    for doc_id, (host, text) in sorted(pages.items()):
+        lines, (total, *_, repeated) = text.split("\n"), text_statistics(text)
+        frequent = [line for line in lines if len({*holders[normal(host, line)].values()}) > rules.max_line_documents]
+        original = [line for line in frequent if min(holders[normal(host, line)]) == doc_id]
+        if 100 * len(words(" ".join(original))) < (rules.original_percent or math.inf) * total:
+            original = []
+        clean = "\n".join(line for line in lines if line in original or line not in frequent)
+        sound = total >= rules.min_words and 100 * repeated <= rules.max_repeat_percent * total
+        verdicts.append((doc_id, clean, sound and 100 * len(words(clean)) >= rules.min_left_percent * total))
+    return verdicts
+
+
+def url_verdict(url: str | None, sites: dict[str, str]) -> tuple[str, str, str | None]:
+    """The host, the path and the longest fitting site rule."""
+    host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    labels = lower(host).split(".")
+    spellings = [".".join(labels[start:]) + path for start in range(len(labels))]
+    fitting = [site for site in sites if any(spelling.startswith(site) for spelling in spellings)]
+    return lower(host), path, max(fitting, key=len, default=None)
+
+
 def without_repeated_lines(
     texts: Corpus, min_lines: int = 3, min_chars: int = 200, max_copies: int = 5
 ) -> dict[int, tuple]:

@@ -4,8 +4,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.llm.documents import row_key
 from shelfline.llm.mixing import apply_mix, fixed_weights, plan_mix, rotating_weights
-from shelfline.llm.queries import source_mix
+from shelfline.llm.queries import read_corpus_table, source_mix
 from tests.comparing import rows_of, tuples_of
 from tests.llm import brute_force
 
@@ -53,6 +54,19 @@ def test_the_mix_holds_the_planned_copies_of_repeated_and_unnamed_rows(make):
     assert tuples_of(mixed, "text", "copy") == [("x", 1), ("x", 2), ("x", 3), ("x", 4), ("y", 1), ("y", 2)]
 
 
+def test_the_sample_is_the_documents_of_lowest_pareto_rank(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    draws = docs.select("doc_id", "source", F.xxhash64(row_key("source"), F.lit(0)).alias("bits"))
+    by_source = defaultdict(list)
+    for row in rows_of(source_mix(spark, sample_dir).join(draws, "doc_id").where("size > 0")):
+        by_source[row["source"]].append(row | {"uniform": row["bits"] % 2**64 / 2**64})
+    for own in by_source.values():
+        whole, open_words = divmod(own[0]["target"], own[0]["source_size"])
+        for row in sorted(own, key=lambda row: row["uniform"] / (1 - row["uniform"]) / row["size"]):
+            assert row["taken"] == row["size"] * (whole + (row["size"] / 2 < open_words))
+            open_words -= row["size"]
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_documents, sample_texts):
     sources = {doc_id: row["source"] for doc_id, row in sample_documents.items()}
     assert_sound_plan(rows_of(source_mix(spark, sample_dir)), sources, sample_texts)

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from shelfline.llm.quality import QualityRules, apply_quality_rules, text_statistics
 from shelfline.llm.queries import quality_verdicts
 from shelfline.llm.queries_sql import QUALITY_VERDICTS
@@ -25,11 +27,11 @@ def test_lines_are_counted_per_host_and_per_distinct_text(at_scale, make):
         *[("other", "copies are not boilerplate", None, True)] * 4,
         ("other", "too short", None, False),
         ("other", "la la la la di", None, False),
-        *(("large", f"rare on this host\n{'x' * (number + 1)}", None, True) for number in range(3)),
+        *(("large", f"right at the limit\n{'x' * (number + 1)}", None, True) for number in range(2)),
         *(("large", f"three words {'y' * (number + 1)}", None, True) for number in range(30)),
     ]
     docs = make("doc_id long, source string, text string", *((n, *case[:2]) for n, case in enumerate(cases)))
-    rules = QualityRules(max_line_documents=2, max_line_percent=10, min_words=3)
+    rules = QualityRules(max_line_documents=2, min_words=3)
     expected = [(number, clean or text, kept) for number, (_, text, clean, kept) in enumerate(cases)]
     judged = apply_quality_rules(docs.union(docs), rules=rules)
     assert tuples_of(judged, "doc_id", "clean_text", "kept") == sorted(expected * 2)
@@ -52,12 +54,15 @@ def test_templated_pages_fare_the_same_on_a_small_and_a_hot_host(at_scale, spark
     assert_equals_sql(verdicts, out, QUALITY_VERDICTS)
 
 
-def test_a_small_share_spares_a_line_only_up_to_the_ceiling(make):
-    lines = ["at the ceiling"] * 8 + ["above the ceiling"] * 9
-    rows = [(key, "host", f"{line}\n{'x' * (key + 1)}") for key, line in enumerate(lines)]
-    rules = QualityRules(max_line_percent=90, max_spared_documents=8)
-    judged = apply_quality_rules(make("doc_id long, source string, text string", *rows), rules=rules)
-    assert tuples_of(judged, "doc_id", "n_removed_lines") == list(enumerate([0] * 8 + [1] * 9))
+@pytest.mark.parametrize("original_percent", [None, 30])
+def test_removed_lines_and_verdicts_equal_a_plain_count(make, original_percent):
+    draw = random.Random(7)
+    stock = [prose(draw, draw.randint(1, 6)) for _ in range(40)] + ["", "Page 1", " PAGE  7\r"]
+    pages = {key: (draw.choice(["a", None]), "\n".join(draw.choices(stock, k=draw.randint(1, 6)))) for key in range(60)}
+    rules = QualityRules(max_line_documents=3, min_words=5, original_percent=original_percent)
+    docs = make("doc_id long, source string, text string", *((key, *page) for key, page in pages.items()))
+    judged = apply_quality_rules(docs, rules=rules)
+    assert tuples_of(judged, "doc_id", "clean_text", "kept") == brute_force.quality_verdicts(pages, rules)
 
 
 def test_the_sample_corpus(spark, sample_dir):

@@ -1,11 +1,13 @@
+import random
 from itertools import product
 from urllib.parse import urljoin, urlsplit
 
 from shelfline.llm.__main__ import main
-from shelfline.llm.queries import url_verdicts
+from shelfline.llm.queries import SITE_RULES, url_verdicts
 from shelfline.llm.queries_sql import URL_VERDICTS
 from shelfline.llm.url_filter import UrlRule, filter_urls, site_rules
 from tests.comparing import tuples_of
+from tests.llm import brute_force
 from tests.llm.sql import assert_equals_sql
 
 CASES = [
@@ -79,3 +81,15 @@ def test_the_sample_pages(spark, sample_dir):
 def test_the_command_line_stores_a_query(spark, sample_dir, out):
     main(["url-verdicts", "--data-dir", sample_dir, "--output", out])
     assert_equals_sql(spark.read.parquet(out), sample_dir, URL_VERDICTS)
+
+
+def test_random_urls_get_the_rule_that_plain_comparisons_find(spark, make, out):
+    draw, sites = random.Random(3), {rule.name: rule.verdict for rule in SITE_RULES}
+    hosts, paths = ["org", "COM", "example.org", ".", "a", "É", ":8"], ["/es/", "/en/", "1", "/fr/", "/de/", *"/?#"]
+    starts = draw.choices(["https://", "://", "//"], [8, 1, 1], k=3000)
+    urls = ["".join([start, *draw.choices(hosts, k=draw.randint(0, 3)), *draw.choices(paths, k=2)]) for start in starts]
+    make("page_id long, url string", *enumerate(urls)).write.parquet(f"{out}/pages.parquet")
+    expected = [brute_force.url_verdict(url, sites) for url in urls]
+    assert {rule for _, _, rule in expected} == {None, *sites}
+    found = tuples_of(url_verdicts(spark, out), "page_id", "host", "path", "rule", "verdict")
+    assert found == [(key, *parts, sites.get(parts[2], "allow")) for key, parts in enumerate(expected)]

@@ -10,6 +10,7 @@
 """
 
 import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -51,7 +52,7 @@ class Similarity:
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2_000_000
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2_000_000, carry: Sequence[str] = ()
 ) -> DataFrame:
     """A row per input row: doc_id, n_shingles, component_id (the lowest id that links lead to), kept, and a `row` key.
 
@@ -59,15 +60,15 @@ def find_near_duplicates(
     shingle. A null text or one without words is linked with nothing. Rows with equal sets, repeated rows among them,
     get the result of their lowest id. Links join those ids, so one that stands for two sets has the links of both. A
     row with a null id takes no part: it is kept, with a null component. `block_bytes` bounds the text in a task and
-    doesn't affect which candidates are confirmed.
+    doesn't affect which candidates are confirmed. Of the other input columns, only those to `carry` are returned.
     """
     spark = docs.sparkSession
     sketch = tasks.per_row(spark, functools.partial(_sketch, similarity=similarity), _SKETCH)("text").alias("sketch")
     slots = F.ceil(F.octet_length("text") / block_bytes * _SLOTS_PER_BLOCK)
-    sketches = docs.select(row_key(), "doc_id", F.least(slots, F.lit(_SLOTS_PER_BLOCK)).alias("slots"), sketch)
+    sketches = docs.select(row_key(), "doc_id", F.least(slots, F.lit(_SLOTS_PER_BLOCK)).alias("slots"), sketch, *carry)
 
     with staging_folder(spark) as staging, dropping_shuffle_files(spark):
-        sketches = materialize(sketches.select("row", "doc_id", "slots", "sketch.*"), staging)
+        sketches = materialize(sketches.select("row", "doc_id", "slots", "sketch.*", *carry), staging)
         classes = materialize(_equal_sets(sketches), staging)
         members = materialize(_neighbourhoods(classes, staging), staging)
         likely, _ = sift(docs.select(row_key(), "text"), members, "row")
@@ -78,19 +79,35 @@ def find_near_duplicates(
         labelled = join_lookup(sketches.drop("buckets"), of_class, ["fingerprint"], counts=classes)
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
         verdict = component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
-        return materialize(labelled.select("doc_id", "n_shingles", *verdict, "row"))
+        return materialize(labelled.select("doc_id", "n_shingles", *verdict, "row", *carry))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `find_near_duplicates` keeps, with all their columns. Of repeated rows, one stays."""
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), earlier: DataFrame | None = None
+) -> DataFrame:
+    """The rows that `find_near_duplicates` keeps, with all their columns. Of repeated rows, one stays.
+
+    `earlier` holds the documents (doc_id, text) as they were before some were shortened or dropped. Links between those
+    count as well, since what is left of two near copies may no longer look alike. The lowest id still there stays.
+    """
     row = unique_name("row")
-    verdicts = find_near_duplicates(docs, similarity).groupBy(F.col("row").alias(row), "kept").count()
+    found = find_near_duplicates(docs, similarity) if earlier is None else _find_with_earlier(docs, earlier, similarity)
+    verdicts = found.groupBy(F.col("row").alias(row), "kept").count()
     affected = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     likely, others = sift(docs.withColumn(row, row_key()), affected, row)
     staying = join_narrow(likely, affected.where(~F.col("kept")), row, "anti").dropDuplicates([row])
     return staying.drop(row).union(others.drop(row))
 
 
+def _find_with_earlier(docs: DataFrame, earlier: DataFrame, similarity: Similarity) -> DataFrame:
+    versions = docs.selectExpr("doc_id", "text", "true as now").union(earlier.selectExpr("doc_id", "text", "false"))
+    found = find_near_duplicates(versions, similarity, carry=["now"]).where("now")
+    groups = found.groupBy("component_id").agg(F.min("doc_id").alias("heir"), F.count("*").alias("count"))
+    heirs = materialize(groups.where(F.col("heir") != F.col("component_id")))
+    kept = F.col("kept") | F.equal_null("doc_id", "heir")
+    return join_lookup(found, heirs, ["component_id"], counts=groups).withColumn("kept", kept)
+
+
 def _sketch(texts: pa.Array, similarity: Similarity) -> tasks.Columns:
     sets = ShingleSets.of(texts, similarity.shingle_words)
     signatures = sets.min_max_signatures(similarity.bands * similarity.band_size // 2)
@@ -119,8 +136,9 @@ def _neighbourhoods(classes: DataFrame, staging: str) -> DataFrame:
     A bucket's pivot is its lowest node. Its neighbourhood is the lowest pivot of all the buckets that this node is in.
     """
     entries = classes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("count"))
-    shared = materialize(buckets.where(F.col("count") > 1), staging)
+    several = (F.min("node") < F.max("node")).alias("several")
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("count"), several)
+    shared = materialize(buckets.where("several").drop("several"), staging)
     pivots = join_lookup(entries, shared, ["bucket"], "inner", shared).select("node", "pivot").distinct()
     pivots = materialize(pivots, staging)
 

@@ -1,7 +1,9 @@
 """From raw documents to a training mix: filter, remove repeats and near copies, decontaminate, and mix.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All but the last return the
-columns of `documents`, with `n_chars` brought up to date where a text was shortened.
+columns of `documents`, with `n_chars` brought up to date where a text was shortened. Every stage reads whole texts of
+any length, drops any further columns, and gives no rows for none. A document that a stage shortens must still have
+the words that the quality rules ask for.
 """
 
 import argparse
@@ -12,11 +14,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline import filesystem
 from shelfline.llm.decontamination import decontaminate
 from shelfline.llm.line_dedup import remove_repeated_lines
 from shelfline.llm.mixing import apply_mix, plan_mix
 from shelfline.llm.near_duplicates import drop_near_duplicates
-from shelfline.llm.quality import apply_quality_rules
+from shelfline.llm.quality import QualityRules, apply_quality_rules
 from shelfline.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from shelfline.plans.receipts import Receipts
 from shelfline.plans.results import JobResult, finish
@@ -25,32 +28,47 @@ from shelfline.session import build_session
 from shelfline.sources.parquet import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Of an article with many near copies on its host, the first stays whole.
+QUALITY_RULES = QualityRules(original_percent=20)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines, and drop the documents that the quality rules reject."""
-    return _with_clean_text(apply_quality_rules(docs).where("kept"))
+    """Strip each source's boilerplate lines, and drop the documents that the quality rules reject.
+
+    Null and empty texts are rejected. A null source is a source, and repeated rows stay or go together.
+    """
+    return _with_clean_text(apply_quality_rules(docs, rules=QUALITY_RULES).where("kept"))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of repeated runs of lines. A document goes if that takes all its words."""
+    """Delete the later copies of repeated runs of lines. Later means a higher id, and a null id is last.
+
+    Null and empty texts stay as they are, and repeated rows don't delete each other.
+    """
     return _with_clean_text(remove_repeated_lines(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Keep the document with the lowest id of each group of near copies, and one of repeated rows.
+
+    If the documents stem from the folder's own, they are also compared as they were before they lost any lines. Rows
+    with a null id or without words are nobody's copies, and stay.
+    """
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), earlier=_unshortened(docs, sf_dir))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of benchmark items. A document goes if that takes all its words."""
+    """Cut out the passages of benchmark items. Each row is judged by its own text, and a null or empty one stays."""
     return _with_clean_text(decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their target weights. `copy` numbers the repeats."""
+    """Repeat and leave out documents until the sources have their target weights. `copy` numbers the repeats.
+
+    A null source is a source, a text without words is never taken, and repeated rows add up their copies.
+    """
     return apply_mix(docs.select(*DOCUMENT_COLUMNS), plan_mix(docs, SOURCE_WEIGHTS))
 
 
@@ -111,11 +129,24 @@ def _totals(docs: DataFrame) -> dict[str, int]:
     return docs.agg(F.count("*").alias("documents"), characters).first().asDict()
 
 
+def _unshortened(docs: DataFrame, sf_dir: str) -> DataFrame | None:
+    """The folder's documents, provided that each of `docs` begins with a line that its id has there."""
+    if not filesystem.exists(docs.sparkSession, table_path(sf_dir, "documents")):
+        return None
+    originals = read_corpus_table(docs.sparkSession, sf_dir, "documents")
+    lines = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+    first_line = F.hash(F.substring_index("text", "\n", 1))
+    then = originals.select(F.col("doc_id").alias("id"), lines.alias("lines"))
+    now = docs.dropna(subset=["doc_id", "text"]).select("doc_id", first_line.alias("line"))
+    strangers = now.join(then, (F.col("doc_id") == F.col("id")) & F.array_contains("lines", F.col("line")), "anti")
+    return originals if strangers.isEmpty() else None
+
+
 def _with_clean_text(docs: DataFrame) -> DataFrame:
     """Put `clean_text` in the place of `text`. An untouched row stays exactly as it is, even if its text is null."""
     untouched = F.col("clean_text").eqNullSafe(F.col("text"))
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("clean_text"))
-    remaining = docs.where(untouched | F.col("clean_text").rlike(r"[\p{L}\p{N}]"))
+    remaining = docs.where(untouched | F.col("clean_text").rlike(rf"\A(?:\s*+\S++){{{QUALITY_RULES.min_words}}}"))
     return remaining.withColumns({"text": F.col("clean_text"), "n_chars": n_chars}).select(*DOCUMENT_COLUMNS)
 
 

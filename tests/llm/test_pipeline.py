@@ -79,8 +79,33 @@ def test_no_documents(spark, make, out):
     assert corpus_pipeline.run(spark, out).collect() == []
 
 
-def test_every_stage_copes_with_nulls_repeated_rows_and_clashing_columns(spark, make, out):
+def test_exactly_one_of_each_group_of_near_copies_stays_whole_and_no_scrap_reaches_the_mix(spark, make, out):
+    def article() -> str:
+        return "\n".join(prose(draw, 60) for _ in range(5))
+
+    draw = random.Random(4)
+    few, many, spread, item = article(), article(), article(), prose(draw, 40)
+    pages = [("a", f"By {prose(draw, 3)}\n{text}") for text in [few] * 6 + [many] * 600]
+    # Line dedup leaves only the two changed lines of each later copy, which no longer look like the first.
+    lines = list(enumerate(spread.split("\n")))
+    changed = ("\n".join(edited(draw, line, int(n - key in (0, 1))) for n, line in lines) for key in range(4))
+    pages += [*zip("bcde", changed), ("f", f"{item} {prose(draw, 49)}")]
+    docs = make(DOCUMENT, *((key, text, "xx", source, len(text)) for key, (source, text) in enumerate(pages)))
+    docs.write.parquet(f"{out}/documents.parquet")
+    make(ITEM, (1, item)).write.parquet(f"{out}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, out))
+    assert tuples_of(docs, "doc_id", "text") == [(key, pages[key][1]) for key in (0, 6, 606)]
+
+
+def test_every_stage_copes_with_nulls_repeated_rows_a_huge_text_and_clashing_columns(spark, make, out):
     make(ITEM, (None, None)).write.parquet(f"{out}/benchmark.parquet")
-    rows = [(None,) * 5, (1, "", None, None, None), *[(2, prose(random.Random(1), 60), None, None, None)] * 2]
-    docs = make(DOCUMENT, *rows).selectExpr("*", "0 as clean_text", "0 as kept", "0 as row", "0 as copy")
-    assert [len(stage(spark, docs, out).collect()) for _, stage in corpus_pipeline.STAGES] == [2, 4, 3, 4, 2]
+    text, huge = prose(random.Random(1), 60), prose(random.Random(2), 200_000)
+    # The folder's own documents are copies of each other, but have nothing to do with those that the stages get.
+    make(DOCUMENT, *({"doc_id": key, "text": "other"} for key in (2, 3))).write.parquet(f"{out}/documents.parquet")
+    nameless, empty, twice, long = rows = [(None, None), (1, ""), (2, text), (3, huge)]
+    docs = make(DOCUMENT, *((*row, None, None, None) for row in (*rows, twice)))
+    docs = docs.selectExpr("*", "0 as clean_text", "0 as kept", "0 as row", "0 as copy", "0 as now")
+    everything, with_words = [nameless, empty, twice, twice, long], [twice, twice, long]
+    results = [tuples_of(stage(spark, docs, out), "doc_id", "text") for _, stage in corpus_pipeline.STAGES]
+    assert results == [with_words, everything, rows, everything, with_words]

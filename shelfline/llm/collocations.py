@@ -2,7 +2,7 @@
 
 A phrase that the corpus has `min_count` times is in one of its k shards at least `min_count` / k times. So every shard
 is mined completely at that lowered support, the phrases found anywhere are united, and a second pass counts these
-candidates exactly in all shards. Most phrases occur once, and only one shard's worth of them is ever on the disks.
+candidates exactly in all texts. Most phrases occur once, and those travel only as short keys, a shard at a time.
 
 Shards are few, since with `min_count` shards or more the local support would be 1 and rule nothing out. Each is
 therefore mined by the whole cluster, one after the other.
@@ -27,9 +27,10 @@ _PHRASE = ["lang", "phrase"]
 
 
 class Shard(NamedTuple):
-    """The tallied phrases of a share of the texts, and the count that makes one frequent among them."""
+    """A share of the texts, its size in bytes, and the count that makes a phrase frequent in it."""
 
-    blocks: DataFrame
+    texts: DataFrame
+    size: int
     support: int
 
 
@@ -48,24 +49,24 @@ def frequent_phrases(
     """
     if min(min_count, max_words, shards, bucket_bytes) < 1:
         raise ValueError("all settings must be at least 1")
-    parts = split_into_shards(docs, min_count, max_words, shards, bucket_bytes)
+    texts = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), F.make_valid_utf8("text").alias("text"))
+    parts = split_into_shards(texts, min_count, shards)
+    layout = {"max_words": max_words, "buckets": max(part.size for part in parts) // bucket_bytes + 1}
     with staging_folder(docs.sparkSession) as staging, dropping_shuffle_files(docs.sparkSession):
-        mined = [materialize(phrase_counts.count_all(part.blocks, part.support), staging) for part in parts]
-        candidates = materialize(phrase_counts.union_by_bucket(union_all(mined)), staging)
-        counted = [materialize(phrase_counts.count_only(part.blocks, candidates), staging) for part in parts]
-        by_phrase = union_all(counted).groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
-        return materialize(by_phrase.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
+        mined = [materialize(phrase_counts.frequent_keys(own.texts, own.support, **layout), staging) for own in parts]
+        candidates = materialize(phrase_counts.united(union_all(mined)), staging)
+        return materialize(phrase_counts.count_candidates(texts, candidates, min_count, **layout))
 
 
-def split_into_shards(docs: DataFrame, min_count: int, max_words: int, shards: int, bucket_bytes: int) -> list[Shard]:
+def split_into_shards(texts: DataFrame, min_count: int, shards: int) -> list[Shard]:
     """Deal the texts out by hash, and lower the support of each shard in proportion to its bytes."""
-    texts = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), F.make_valid_utf8("text").alias("text"))
     shard = F.pmod(F.xxhash64("text"), F.lit(shards))
     measured = dict(texts.groupBy(shard).agg(F.sum(F.octet_length("text"))).collect())
     sizes = [measured.get(number) or 1 for number in range(shards)]
-    buckets = max(sizes) // bucket_bytes + 1
-    blocks = (phrase_counts.tally_blocks(texts.where(shard == number), max_words, buckets) for number in range(shards))
-    return [Shard(own, math.ceil(Fraction(min_count * size, sum(sizes)))) for own, size in zip(blocks, sizes)]
+    return [
+        Shard(texts.where(shard == number), size, math.ceil(Fraction(min_count * size, sum(sizes))))
+        for number, size in enumerate(sizes)
+    ]
 
 
 def score_collocations(phrases: DataFrame, nested_percent: int = 50) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Exact counts of the phrases in a shard of the corpus, by language.
+"""The two passes that count phrases, by language: one over the keys of all phrases, and an exact one over candidates.
 
 A row per occurrence would swell the text tenfold. So a task tallies a chunk of texts, deals its distinct phrases to
-buckets by hash, and sends each bucket one compressed block. A hot phrase is thus one entry per chunk, and the task
-of a bucket holds no more than that bucket's distinct phrases. Hashes only route: phrases are compared as text.
+buckets by hash, and sends each bucket one block. A hot phrase is thus one entry per chunk, and the task of a bucket
+holds no more than that bucket's distinct phrases.
+
+A phrase's key is 32 further bits of its hash. Phrases that share a key only make each other candidates, since the
+second pass compares them as text. The empty phrase is counted too, and occurs once per word.
 """
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -18,109 +21,170 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
 from shelfline.llm.arrays import numbered, opens_run, sort_keys
-from shelfline.llm.texts import LOWER_CASE, Texts, byte_class, mix, span_hashes
+from shelfline.llm.texts import LOWER_CASE, Texts, Words, byte_class, mix
+
+# The tasks get a sieve for the candidates only if it is no larger than this. Otherwise they send all their phrases.
+MAX_SIEVE_BYTES = 64 * 1024 * 1024
 
+_SIEVE_BITS_PER_KEY = 12
 _BREAK = byte_class(rb"[.,;:!?\x0A-\x0D]")
 _IN_WORD = byte_class(rb"[^.,;:!?\x0A-\x0D\x20\x09]")
 _SPACE, _LINE_FEED = (pa.scalar(mark, pa.large_binary()) for mark in (b" ", b"\n"))
 _BUCKET = ("lang", "bucket")
-_BLOCKS = "lang string, bucket long, phrases binary, counts binary"
-_COUNTS = "lang string, bucket long, phrase binary, count long"
+_BLOCKS = "lang string, bucket long, keys binary, counts binary, phrases binary"
 _CHUNK_BYTES = 3_000_000
-_ENTRIES_AT_ONCE = 500_000
+_ENTRIES_AT_ONCE = 1_000_000
+
+# The hashes of some phrases, their counts, and perhaps their texts.
+Tally = tuple[np.ndarray, np.ndarray, pa.Array | None]
+
+
+def frequent_keys(texts: DataFrame, support: int, max_words: int, buckets: int) -> DataFrame:
+    """Per lang and bucket, the `wanted` keys: those that the texts (lang, text) hold at least `support` times."""
+    blocks = _blocks(texts, functools.partial(_tally_hashes, max_words=max_words), buckets)
+    pick = functools.partial(_frequent_keys, support=support)
+    return tasks.stream_groups(blocks, _BUCKET, pick, "lang string, bucket long, wanted array<int>")
 
 
-def tally_blocks(texts: DataFrame, max_words: int, buckets: int) -> DataFrame:
-    """The blocks of texts (lang, text). The empty phrase is tallied too, and occurs once per word."""
-    tally = functools.partial(_tally, max_words=max_words, buckets=buckets)
-    return tasks.map_texts(texts.select("lang", "text"), tally, _BLOCKS, _CHUNK_BYTES)
+def united(keys: DataFrame) -> DataFrame:
+    """The union of several results of `frequent_keys`."""
+    return keys.groupBy(*_BUCKET).agg(F.array_distinct(F.flatten(F.collect_list("wanted"))).alias("wanted"))
 
 
-def count_all(blocks: DataFrame, support: int) -> DataFrame:
-    """Every phrase that the blocks hold at least `support` times, as bytes, with its lang, bucket and count."""
-    return tasks.stream_groups(blocks, _BUCKET, functools.partial(_count_all, support=support), _COUNTS)
+def count_candidates(texts: DataFrame, candidates: DataFrame, support: int, max_words: int, buckets: int) -> DataFrame:
+    """The lang, phrase and exact count of every phrase with a stored candidate's key that reaches the `support`."""
+    sieve = texts.sparkSession.sparkContext.broadcast(_sieve_for(candidates))
+    blocks = _blocks(texts, lambda column: _tally_phrases(column, max_words, sieve.value), buckets)
+    rows, count = blocks.unionByName(candidates, allowMissingColumns=True), functools.partial(_count, support=support)
+    schema = "lang string, phrase binary, count long"
+    counted = tasks.stream_groups(rows, _BUCKET, count, schema, order=[F.isnull("wanted")])
+    return counted.withColumn("phrase", F.col("phrase").cast("string"))
 
 
-def count_only(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The counts of those `candidates` that the blocks hold. These come as one row of `wanted` phrases per bucket."""
-    rows = blocks.unionByName(candidates, allowMissingColumns=True)
-    return tasks.stream_groups(rows, _BUCKET, _count_only, _COUNTS, order=[F.isnull("wanted")])
+def _sieve_for(candidates: DataFrame) -> np.ndarray:
+    """Bits that are set at the low end of every candidate's key. For too many candidates, one byte of set bits."""
+    count = candidates.agg(F.sum(F.size("wanted"))).first()[0] or 0
+    size = 1 << (count * _SIEVE_BITS_PER_KEY // 8).bit_length()
+    if size > MAX_SIEVE_BYTES:
+        return np.array([0xFF], np.uint8)
+    sieve = np.zeros(size, np.uint8)
+    for lists in candidates.select("wanted").toArrow()["wanted"].chunks:
+        np.bitwise_or.at(sieve, *_place_in(sieve, lists.flatten().to_numpy()))
+    return sieve
 
 
-def union_by_bucket(phrases: DataFrame) -> DataFrame:
-    """The distinct phrases among results of `count_all`, in the form that `count_only` takes."""
-    return phrases.groupBy(*_BUCKET).agg(F.collect_set("phrase").alias("wanted"))
+def _place_in(sieve: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (hashes.astype(np.uint32) >> 3) & (len(sieve) - 1), 1 << (hashes.astype(np.uint8) & 7)
 
 
-def _phrases_by_length(column: pa.Array, max_words: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """The distinct phrases of each length from 0, with hashes and counts. Each extends a shorter one by a word."""
+def _split(column: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words, and whether each continues the piece of the word before it."""
     texts = Texts.of(column).translated(LOWER_CASE)
     words = texts.words(_IN_WORD)
-    pieces = np.append(np.searchsorted(np.flatnonzero(texts.matches(_BREAK)), words.starts) + words.rows, -1)
+    continues = np.ones(len(words.starts) + 1, bool)
+    continues[words.offsets] = continues[np.searchsorted(words.starts, np.flatnonzero(texts.matches(_BREAK)))] = False
+    return words, continues
+
+
+def _occurrences(
+    words: Words, continues: np.ndarray, max_words: int, sieve: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Level by level, the first word and the hash of every phrase. One that fails the sieve is not extended."""
+    starts = np.arange(len(words.starts))
+    hashes = word_hashes = words.hashes()
+    for last in range(max_words):
+        if last:
+            extends = continues[starts + last]
+            starts = starts[extends]
+            hashes = mix(3 * hashes[extends] + word_hashes[starts + last])
+        if sieve is not None:
+            places, bits = _place_in(sieve, hashes)
+            passing = np.flatnonzero(sieve[places] & bits)
+            starts, hashes = starts[passing], hashes[passing]
+        yield starts, hashes
+
+
+def _tally_hashes(column: pa.Array, max_words: int) -> Tally:
+    words, continues = _split(column)
+    levels = [hashes for _, hashes in _occurrences(words, continues, max_words)]
+    hashes = np.sort(np.concatenate(levels))
+    firsts = np.flatnonzero(opens_run(hashes))
+    counts = np.diff(firsts, append=len(hashes))
+    return np.append(np.uint64(0), hashes[firsts]), np.append(len(words.starts), counts), None
+
+
+def _tally_phrases(column: pa.Array, max_words: int, sieve: np.ndarray) -> Tally:
+    """A phrase is told from the others by two numbers: that of the phrase it extends, and that of its last word."""
+    words, continues = _split(column)
     word_numbers, vocabulary = numbered(words.to_arrow())
-    spelled = Texts.of(vocabulary)
-    word_hashes = span_hashes(spelled.data, spelled.offsets[:-1], spelled.offsets[1:])
-    yield pa.array([b""], pa.large_binary()), np.zeros(1, np.uint64), np.array([len(word_numbers)])
-
-    starts, numbers, phrases, hashes = np.arange(len(word_numbers)), word_numbers, vocabulary, word_hashes
-    yield phrases, hashes, np.bincount(numbers)
-    for last in range(1, max_words):
-        extends = pieces[starts + last] == pieces[starts]
-        starts = starts[extends]
-        order, keys = sort_keys(numbers[extends] * len(vocabulary) + word_numbers[starts + last])
-        opens = opens_run(keys)
-        starts, numbers = starts[order], np.cumsum(opens) - 1
-        shorter, added = np.divmod(keys[opens], len(vocabulary))
-        phrases = pc.binary_join_element_wise(phrases.take(shorter), vocabulary.take(added), _SPACE)
-        hashes = mix(3 * hashes[shorter] + word_hashes[added])
-        yield phrases, hashes, np.bincount(numbers)
-
-
-def _tally(batch: pa.RecordBatch, max_words: int, buckets: int) -> tasks.Columns:
-    compress, blocks = zstandard.ZstdCompressor(level=1).compress, []
-    numbers, languages = numbered(batch["lang"])
-    for number in range(len(languages)):
-        phrases, hashes, counts = zip(*_phrases_by_length(batch["text"].filter(numbers == number), max_words))
-        order, routes = sort_keys((np.concatenate(hashes) % buckets).view(np.int64))
-        offsets = np.append(np.flatnonzero(opens_run(routes)), len(routes))
-        lists = pa.LargeListArray.from_arrays(offsets, pa.concat_arrays(phrases).take(order))
-        counts = np.concatenate(counts).astype(np.uint32)[order]
-        for lines, (start, end) in zip(pc.binary_join(lists, _LINE_FEED).to_pylist(), pairwise(offsets.tolist())):
-            blocks.append((number, routes[start], compress(lines), compress(counts[start:end])))
-    own, routes, phrases, counts = map(pa.array, zip(*blocks))
-    return {"lang": languages.take(own), "bucket": routes, "phrases": phrases, "counts": counts}
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The phrases and counts in the blocks, a bounded number at a time."""
-
-    def joined() -> tuple[pa.Array, np.ndarray]:
-        return pc.split_pattern(pa.array(lines, pa.large_binary()), b"\n").flatten(), np.frombuffer(counts, np.uint32)
-
-    decompress, lines, counts = zstandard.ZstdDecompressor().decompress, [], bytearray()
-    for batch in batches:
-        for packed_lines, packed_counts in zip(batch["phrases"].to_pylist(), batch["counts"].to_pylist()):
-            lines.append(decompress(packed_lines))
-            counts += decompress(packed_counts)
-            if len(counts) >= 4 * _ENTRIES_AT_ONCE:
-                yield joined()
-                lines, counts = [], bytearray()
-    yield joined()
-
-
-def _count_all(batches: Iterator[pa.RecordBatch], support: int) -> tasks.Columns:
-    known, totals = pa.array([], pa.large_binary()), np.zeros(0)
-    for phrases, counts in _unpack(batches):
+    numbers, phrases = np.zeros(len(word_numbers), np.int64), pa.array([b""], pa.large_binary())
+    levels = [(np.zeros(1, np.uint64), [len(numbers)], phrases)]
+    for last, (starts, hashes) in enumerate(_occurrences(words, continues, max_words, sieve)):
+        order, pairs = sort_keys(numbers[starts] * len(vocabulary) + word_numbers[starts + last])
+        firsts = np.flatnonzero(opens := opens_run(pairs))
+        numbers[starts[order]] = np.cumsum(opens) - 1
+        shorter, added = np.divmod(pairs[firsts], len(vocabulary))
+        ends = vocabulary.take(added)
+        phrases = pc.binary_join_element_wise(phrases.take(shorter), ends, _SPACE) if last else ends
+        levels.append((hashes[order[firsts]], np.diff(firsts, append=len(pairs)), phrases))
+    hashes, counts, phrases = zip(*levels)
+    return np.concatenate(hashes), np.concatenate(counts), pa.concat_arrays(phrases)
+
+
+def _blocks(texts: DataFrame, tally: Callable[[pa.Array], Tally], buckets: int) -> DataFrame:
+    def pack(batch: pa.RecordBatch) -> tasks.Columns:
+        numbers, languages = numbered(batch["lang"])
+        blocks = [
+            (language, *block)
+            for number, language in enumerate(languages.to_pylist())
+            for block in _deal(*tally(batch["text"].filter(numbers == number)), buckets)
+        ]
+        return dict(zip(("lang", "bucket", "keys", "counts", "phrases"), map(pa.array, zip(*blocks))))
+
+    return tasks.map_texts(texts, pack, _BLOCKS, _CHUNK_BYTES)
+
+
+def _deal(hashes: np.ndarray, counts: np.ndarray, phrases: pa.Array | None, buckets: int) -> Iterator[tuple]:
+    """Each bucket with its keys, its compressed counts, and its phrases as compressed lines."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    order, routes = sort_keys(((hashes >> 32) * buckets >> 32).view(np.int64))
+    offsets = np.append(np.flatnonzero(opens_run(routes)), len(routes))
+    keys, counts, texts = hashes.astype(np.uint32)[order], counts.astype(np.uint32)[order], [b""] * len(offsets)
+    if phrases is not None:
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, phrases.take(order)), _LINE_FEED).to_pylist()
+    for (start, end), lines in zip(pairwise(offsets.tolist()), texts):
+        yield routes[start], keys[start:end].tobytes(), compress(counts[start:end]), compress(lines)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """The keys, counts and lines in the blocks, a bounded number at a time."""
+    decompress, keys, counts, lines = zstandard.ZstdDecompressor().decompress, bytearray(), bytearray(), []
+    for block in (block for batch in batches for block in batch.select(["keys", "counts", "phrases"]).to_pylist()):
+        if len(keys) >= 4 * _ENTRIES_AT_ONCE:
+            yield np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32), lines
+            keys, counts, lines = bytearray(), bytearray(), []
+        keys += block["keys"]
+        counts += decompress(block["counts"])
+        lines.append(decompress(block["phrases"]))
+    yield np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32), lines
+
+
+def _frequent_keys(batches: Iterator[pa.RecordBatch], support: int) -> tasks.Columns:
+    known = totals = np.zeros(0, np.int64)
+    for keys, counts, _ in _unpack(batches):
+        order, keys = sort_keys(np.concatenate((known, keys)))
+        firsts = np.flatnonzero(opens_run(keys))
+        known, totals = keys[firsts], np.add.reduceat(np.concatenate((totals, counts))[order], firsts)
+    return {"wanted": pa.array([known[totals >= support].astype(np.int32)])}
+
+
+def _count(batches: Iterator[pa.RecordBatch], support: int) -> tasks.Columns:
+    """A bucket's first row holds its candidates, even if it has none."""
+    first = next(batches)
+    wanted, known, totals = first["wanted"][0].values.view(pa.uint32()), pa.array([], pa.large_binary()), np.zeros(0)
+    for keys, counts, lines in _unpack(chain([first[1:]], batches)):
+        is_wanted = pc.is_in(keys, wanted).to_numpy(zero_copy_only=False)
+        phrases = pc.split_pattern(pa.array(lines, pa.large_binary()), b"\n").flatten().filter(is_wanted)
         numbers, known = numbered(pa.concat_arrays([known, phrases]))
-        totals = np.bincount(numbers, np.concatenate((totals, counts)))
+        totals = np.bincount(numbers, np.concatenate((totals, counts[is_wanted])))
     return {"phrase": known.filter(totals >= support), "count": totals[totals >= support]}
-
-
-def _count_only(batches: Iterator[pa.RecordBatch]) -> tasks.Columns:
-    first = next(batches)
-    wanted = first["wanted"][:1].flatten().cast(pa.large_binary())
-    totals = np.zeros(len(wanted))
-    for phrases, counts in _unpack(chain([first[1:]], batches)):
-        numbers = pc.index_in(phrases, wanted).fill_null(len(wanted)).to_numpy()
-        totals += np.bincount(numbers, counts, len(wanted) + 1)[:-1]
-    return {"phrase": wanted.filter(totals > 0), "count": totals[totals > 0]}

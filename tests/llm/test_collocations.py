@@ -33,21 +33,22 @@ def test_the_sample_corpus(spark, sample_dir, sample_documents):
     assert tuples_of(result) == expected != []
 
 
-@pytest.mark.parametrize(("max_words", "shards", "bucket_bytes"), [(3, 2, 10**6), (4, 5, 9000)])
-def test_odd_texts_and_ties_give_the_same_however_they_are_split(at_scale, make, rows, max_words, shards, bucket_bytes):
+@pytest.mark.parametrize(("split", "sieve_bytes"), [((3, 2, 10**6), 10**6), ((4, 4, 9000), 0)])
+def test_odd_texts_and_ties_give_the_same_however_they_are_split(at_scale, make, rows, monkeypatch, split, sieve_bytes):
+    monkeypatch.setattr(phrase_counts, "MAX_SIEVE_BYTES", sieve_bytes)
     docs = make(TEXT, *rows).repartition(3).selectExpr("*", "0 as phrase", "0 as count", "0 as bucket")
-    best = best_collocations(frequent_phrases(docs, 4, max_words, shards, bucket_bytes), 60)
-    assert tuples_of(best, *RANKED) == brute_force.collocations(rows, 4, max_words, 60)
+    best = best_collocations(frequent_phrases(docs, 7, *split), 60)
+    assert tuples_of(best, *RANKED) == brute_force.collocations(rows, 7, max_words=split[0], limit=60)
 
 
 def test_each_shard_is_mined_completely_at_its_share_of_the_support(make, rows):
-    docs = make(TEXT, *rows[:-1])
-    shards = split_into_shards(docs, min_count=30, max_words=3, shards=3, bucket_bytes=5000)
+    shards = split_into_shards(make(TEXT, *rows[:-1]).fillna("und", "lang"), min_count=30, shards=3)
     assert sum(shard.support - 1 for shard in shards) < 30 <= sum(shard.support for shard in shards)
-    for number, (blocks, support) in enumerate(shards):
-        counts = brute_force.phrase_counts(tuples_of(docs.where(F.pmod(F.xxhash64("text"), F.lit(3)) == number)))
-        expected = [(lang, " ".join(words).encode(), n) for (lang, words), n in counts.items() if n >= support]
-        assert tuples_of(phrase_counts.count_all(blocks, support), "lang", "phrase", "count") == sorted(expected)
+    for texts, _, support in shards:
+        counts = brute_force.phrase_counts(tuples_of(texts))
+        expected = [(lang,) for (lang, _), count in counts.items() if count >= support]
+        keys = phrase_counts.frequent_keys(texts, support, max_words=3, buckets=4)
+        assert tuples_of(keys.select("lang", F.explode("wanted")), "lang") == sorted(expected)
 
 
 def test_scores_stay_exact_beyond_64_bits(make):

@@ -5,8 +5,9 @@
    lowest id are united in a neighbourhood, so that a document is compared about once and not once per band.
 3. A neighbourhood is cut into blocks of bounded size. A task compares two blocks exactly and returns a spanning
    forest, never the pairs. At first only consecutive blocks meet, which settles a group of copies of any size.
-4. What that leaves open is compared in full: every document outside a neighbourhood's largest component meets all the
-   others, unless too few of its shingles occur there at all. So no bucket is capped, and no candidate is skipped.
+4. What that leaves open is compared in full. A stray, which lies outside its neighbourhood's largest component, meets
+   the other members unless too few of its shingles occur there at all. Where strays are many, as with the pages of a
+   template, the members are first regrouped by their rarest shingles. So no bucket is capped, and no link is lost.
 """
 
 import functools
@@ -19,18 +20,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm import tasks
+from shelfline.llm import prefix_groups, tasks
 from shelfline.llm.arrays import as_structs, numbered, opens_run, owners_of, row_sums
 from shelfline.llm.components import components_of
 from shelfline.llm.documents import join_narrow, row_key, sift
 from shelfline.llm.shingles import ShingleSets
 from shelfline.llm.texts import mix
-from shelfline.scaling.joins import join_lookup
+from shelfline.scaling.joins import join_lookup, union_all
 from shelfline.scaling.workspace import dropping_shuffle_files, materialize, staging_folder, unique_name
 
 _SKETCH = "n_shingles long, fingerprint struct<first: long, second: long>, buckets array<long>"
 # Even the shortest document takes one of a block's slots, which bounds the matrix of a task's overlaps.
 _SLOTS_PER_BLOCK = 800
+# A neighbourhood with more blocks of strays than this is crowded.
+_FEW_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -204,23 +207,52 @@ def _with_enough_shared_shingles(members: DataFrame, texts: DataFrame, similarit
 
 
 def _compare_strays(members: DataFrame, texts: DataFrame, similarity: Similarity, staging: str) -> DataFrame:
-    """Let each block of strays meet every block. Blocks of the largest component needn't meet each other."""
+    """Crowded neighbourhoods are split for as long as that lowers the amount of text to send."""
+    is_crowded, finished, tokens = F.col("stray_blocks") > _FEW_BLOCKS, [], None
+    placed = _with_layouts(members, staging)
+    while traffic := _traffic(crowded := placed.where(is_crowded)):
+        if tokens is None:
+            crowded = materialize(prefix_groups.as_one_group(crowded), staging)
+            own_texts = join_narrow(texts, crowded.select("row"), "row", "semi")
+            tokens = prefix_groups.ordered_tokens(own_texts, similarity.shingle_words, staging)
+        split = prefix_groups.split_by_next_token(crowded, tokens, similarity.percent)
+        finer = _with_layouts(materialize(split, staging), staging)
+        if _traffic(finer) >= traffic:
+            break
+        finished.append(placed.where(~is_crowded))
+        placed = finer
+    return _compare(union_all([*finished, placed]), _meetings_with_strays(), texts, similarity)
+
+
+def _with_layouts(members: DataFrame, staging: str) -> DataFrame:
+    """The members of each neighbourhood that has strays, with its `largest` component and its numbers of blocks."""
     totals = F.sum("slots").alias("slots"), F.count("*").alias("count")
     layouts = members.groupBy("neighbourhood", "component").agg(*totals).groupBy("neighbourhood").agg(
         F.max_by("component", F.struct("slots", "component")).alias("largest"),
         _blocks_for(F.max("slots")).alias("settled_blocks"),
         _blocks_for(F.sum("slots") - F.max("slots")).alias("stray_blocks"),
+        _blocks_for(F.sum("slots")).alias("blocks"),
         F.sum("count").alias("count"),
     )
-    strays, settled = F.col("stray_blocks"), F.col("settled_blocks")
-    layouts = materialize(layouts.where(strays > 0), staging)
-    placed = join_lookup(members, layouts, ["neighbourhood"], "inner", layouts)
+    layouts = materialize(layouts.where(F.col("stray_blocks") > 0), staging)
+    return join_lookup(members.drop(*layouts.columns[1:]), layouts.drop("count"), ["neighbourhood"], "inner", layouts)
 
-    is_stray = F.col("component") != F.col("largest")
+
+def _meetings_with_strays() -> Column:
+    """Each block of strays meets every block. Those of the largest component needn't meet each other.
+
+    If that component would add no block, it is dealt out among the strays.
+    """
+    strays = F.col("stray_blocks")
+    settled = F.when(F.col("blocks") > strays, F.col("settled_blocks")).otherwise(0)
+    is_stray = (F.col("component") != F.col("largest")) | (settled == 0)
     block = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(settled))
     partners = F.sequence(F.lit(0), strays + F.when(is_stray, settled).otherwise(0) - 1)
-    meetings = F.transform(partners, lambda partner: F.array(F.least(block, partner), F.greatest(block, partner)))
-    return _compare(placed, meetings, texts, similarity)
+    return F.transform(partners, lambda partner: F.array(F.least(block, partner), F.greatest(block, partner)))
+
+
+def _traffic(placed: DataFrame) -> int:
+    return placed.agg(F.sum(F.col("slots") * F.size(_meetings_with_strays()))).first()[0] or 0
 
 
 def _compare(members: DataFrame, meetings: Column, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -31,6 +31,7 @@ from shelfline.llm.texts import Texts
 from shelfline.scaling.executors import reach, ship_library
 
 PARTIAL_SUMS = "shard long, buckets binary, remainders binary, sums binary"
+SHARDS_PER_WRITER = 32
 _BUCKETS = 1 << 16
 # Where a shard's arrays start in its file, each counted in its own unit, and how wide its row numbers are.
 _LAYOUT = np.dtype([(name, np.int64) for name in ("directory", "remainders", "codes", "code_bytes", "rows")])
@@ -63,7 +64,7 @@ class HashArrays:
         }
 
     def write(self, parts: DataFrame, finish: Callable[[np.ndarray], Iterable[int]]) -> list[int]:
-        """Add up all partial sums and store the table. Safe to repeat.
+        """Add up all partial sums and store the table. Safe to repeat. A larger table is written by more tasks.
 
         `finish` gets each shard's rows, may adjust them in place, and returns a few counts. Returns their totals.
         """
@@ -75,8 +76,10 @@ class HashArrays:
         ship_library(parts.sparkSession)
         all_shards = parts.sparkSession.range(1 << self.shard_bits).toDF("shard")
         parts = parts.unionByName(all_shards, allowMissingColumns=True)
-        by_file = parts.repartition(F.shiftright("shard", self._inner_bits)).sortWithinPartitions("shard")
-        counts = by_file.mapInArrow(write_files, "counts array<long>").collect()
+        file, writers = F.shiftright("shard", self._inner_bits), (1 << self.shard_bits) // SHARDS_PER_WRITER
+        is_large = writers > int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_file = parts.repartition(writers, file) if is_large else parts.repartition(file)
+        counts = by_file.sortWithinPartitions("shard").mapInArrow(write_files, "counts array<long>").collect()
         return np.sum([row.counts for row in counts], axis=0).tolist()
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
@@ -91,6 +94,10 @@ class HashArrays:
         places[order] = np.arange(len(order))
         return found.take(places, axis=0)
 
+    def files_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of the file in which each hash is looked up."""
+        return self._split(hashes)[0] >> self._inner_bits
+
     @property
     def _inner_bits(self) -> int:
         return self.shard_bits - self.file_bits

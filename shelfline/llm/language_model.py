@@ -4,10 +4,13 @@ Nothing is pruned or sampled. Each order is counted in one pass over the corpus
 the highest order down. Kneser-Ney needs sums over the *distinct* longer n-grams; each occurrence of such an n-gram
 looks its count up in the table above and contributes that fraction of it. So all statistics are plain sums by hash,
 which combine before the shuffle, and neither a frequent word nor a frequent context makes a large group.
+
+Every worker maps a model that is small enough for that, and texts are then scored where they lie. With a larger one,
+the look-ups are routed to the tasks that own its files. The scores are the same.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
@@ -19,10 +22,11 @@ from pyspark.sql import functions as F
 from shelfline import filesystem
 from shelfline.llm import tasks
 from shelfline.llm.arrays import row_sums
-from shelfline.llm.documents import with_fields
-from shelfline.llm.hash_arrays import PARTIAL_SUMS, HashArrays
+from shelfline.llm.documents import ROW_KEY, row_key, with_fields, with_findings
+from shelfline.llm.hash_arrays import PARTIAL_SUMS, SHARDS_PER_WRITER, HashArrays
+from shelfline.llm.routed_look_ups import LookUp, map_with_look_ups
 from shelfline.llm.texts import LOWER_CASE, NOT_SPACE, Texts, mix
-from shelfline.scaling.workspace import dropping_shuffle_files, unique_name
+from shelfline.scaling.workspace import dropping_shuffle_files, materialize, staging_folder, unique_name
 
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
 # An n-gram's row: its occurrences and its Kneser-Ney count. Then, for it as a context, the Kneser-Ney counts of what
@@ -51,13 +55,15 @@ class LanguageModel:
     """Where a model's tables lie, and the few numbers that belong to it as a whole.
 
     `discounts` go from the lowest order to the highest. `tokens` and `vocabulary` are the training tokens and the
-    distinct ones. `followers` and `discounted` are the sums of the empty context.
+    distinct ones. `followers` and `discounted` are the sums of the empty context. A `routed` model is too large for
+    one executor.
     """
 
     tables: str
     order: int
     shard_bits: int
     file_bits: int
+    routed: bool = False
     discounts: Sequence[Sequence[float]] = ()
     tokens: int = 0
     vocabulary: int = 0
@@ -73,24 +79,37 @@ class LanguageModel:
         """The n-grams of one order."""
         return HashArrays(f"{self.tables}/{order}-grams", self.shard_bits, self.file_bits, len(_COLUMNS))
 
+    def look_up(self, order: int, hashes: np.ndarray) -> np.ndarray:
+        """The rows of n-grams, from files that this process maps itself."""
+        return self.table(order).look_up(hashes)
+
 
 def train_language_model(
-    docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = 6_000_000, max_files: int = 1024
+    docs: DataFrame,
+    folder: str,
+    order: int = 3,
+    shard_bytes: int = 6_000_000,
+    mapped_files: int = 1024,
+    mapped_bytes: int = 8_000_000_000,
 ) -> LanguageModel:
     """Count all n-grams of all texts, and store the model in a `folder` that all executors can reach.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark per text. A null text is
     empty, so it has only that mark. Repeated rows count again. A model of no rows knows only the unknown word, and
     gives it probability 1. The tables get at least one shard per `shard_bytes` of text, which bounds a task's memory.
-    Each table's shards share up to `max_files` files, which are written side by side and stay mapped in every worker.
+
+    A model is about as large as its text. Up to `mapped_bytes` of text it is mapped by every worker, so each table's
+    shards share at most `mapped_files` files. Beyond that it is routed, and its files grow in number with the text.
     """
-    if min(order, shard_bytes, max_files) < 1:
-        raise ValueError("order, shard_bytes and max_files must be at least 1")
+    if min(order, shard_bytes, mapped_files) < 1:
+        raise ValueError("order, shard_bytes and mapped_files must be at least 1")
     spark, texts = docs.sparkSession, docs.select("text")
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
     tables = filesystem.qualified(spark, f"{folder}/{unique_name('tables')}")
     shard_bits = max((size // shard_bytes).bit_length(), 1)
-    model = LanguageModel(tables, order, shard_bits, file_bits=min(shard_bits, max_files.bit_length() - 1))
+    routed = size > mapped_bytes
+    files = max((1 << shard_bits) // SHARDS_PER_WRITER, 1) if routed else min(1 << shard_bits, mapped_files)
+    model = LanguageModel(tables, order, shard_bits, files.bit_length() - 1, routed)
     with dropping_shuffle_files(spark):
         for length in range(order, 0, -1):
             tally = _count(texts, model, length)
@@ -103,14 +122,26 @@ def train_language_model(
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> DataFrame:
-    """Score every whole text, without a shuffle. A null text is empty, and a row's score depends on its text alone.
+    """Score every whole text. A null text is empty, and a row's score depends on its text alone.
 
     - `n_tokens`, `n_known`: its tokens, the end mark included, and those of them that occurred in training.
     - `score`, `perplexity`: the text's log10 probability, and 10 to the power of minus that per token.
     - `unigram_score`: the log10 probability by word counts alone, each raised by `smoothing`, as a yardstick.
     """
-    compute = functools.partial(_score, model=model, smoothing=smoothing)
-    scored = with_fields(docs, tasks.per_row(docs.sparkSession, compute, _SCORES, _CHUNK_BYTES)("text"))
+    score = functools.partial(_score, model=model, smoothing=smoothing)
+
+    def score_with_key(batch: pa.RecordBatch, look_up: LookUp) -> tasks.Columns:
+        return {"row": batch["row"], **score(batch["text"], look_up)}
+
+    if model.routed:
+        with staging_folder(docs.sparkSession) as staging:
+            keyed, lengths = docs.select(row_key(), "text"), range(1, model.order + 1)
+            scores = _routed(keyed, model, lengths, score_with_key, f"{ROW_KEY}, {_SCORES}", staging)
+            scores = materialize(scores.dropDuplicates(["row"]))
+        scored = with_findings(docs, row_key(), scores, lambda own: {name: own[name] for name in scores.columns[1:]})
+    else:
+        in_place = tasks.per_row(docs.sparkSession, lambda texts: score(texts, model.look_up), _SCORES, _CHUNK_BYTES)
+        scored = with_fields(docs, in_place("text"))
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -131,14 +162,34 @@ def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
     return mix(np.where(tokens == _START, 0, np.roll(_grams(tokens, length - 1), 1)) + tokens)
 
 
+def _routed(
+    rows: DataFrame,
+    model: LanguageModel,
+    lengths: Sequence[int],
+    compute: Callable[[pa.RecordBatch, LookUp], tasks.Columns],
+    schema: str,
+    staging: str,
+) -> DataFrame:
+    def wanted(texts: pa.Array) -> dict[int, np.ndarray]:
+        tokens, _ = _tokens(texts)
+        return {length: _grams(tokens, length) for length in lengths}
+
+    tables = {length: model.table(length) for length in lengths}
+    return map_with_look_ups(rows, tables, wanted, compute, schema, _CHUNK_BYTES, staging)
+
+
 def _count(texts: DataFrame, model: LanguageModel, length: int) -> _Tally:
     """Write the table of one order."""
     add_up = functools.partial(_partial_sums, model=model, length=length)
-    parts = tasks.map_texts(texts, add_up, PARTIAL_SUMS, _CHUNK_BYTES)
-    return _Tally(*model.table(length).write(parts, _round_and_tally))
+    with staging_folder(texts.sparkSession) as staging:
+        if model.routed and length < model.order:
+            parts = _routed(texts, model, [length + 1], add_up, PARTIAL_SUMS, staging)
+        else:
+            parts = tasks.map_texts(texts, lambda batch: add_up(batch, model.look_up), PARTIAL_SUMS, _CHUNK_BYTES)
+        return _Tally(*model.table(length).write(parts, _round_and_tally))
 
 
-def _partial_sums(batch: pa.RecordBatch, model: LanguageModel, length: int) -> tasks.Columns:
+def _partial_sums(batch: pa.RecordBatch, look_up: LookUp, model: LanguageModel, length: int) -> tasks.Columns:
     tokens, _ = _tokens(batch["text"])
     predicted = tokens != _START
     values = np.zeros((len(tokens), len(_COLUMNS)), np.float32)
@@ -146,7 +197,7 @@ def _partial_sums(batch: pa.RecordBatch, model: LanguageModel, length: int) -> t
     if length == model.order:
         values[:, _ADJUSTED] = predicted
     else:
-        longer = model.table(length + 1).look_up(_grams(tokens, length + 1))
+        longer = look_up(length + 1, _grams(tokens, length + 1))
         share = predicted / longer[:, _OCCURRENCES]
         values[:, _ADJUSTED] = share
         values[:-1, _FOLLOWERS] = (share * longer[:, _ADJUSTED])[1:]
@@ -174,12 +225,12 @@ def _discount(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
     return np.take(discounts, counts.astype(np.int64), mode="clip")
 
 
-def _score(texts: pa.Array, model: LanguageModel, smoothing: float) -> tasks.Columns:
+def _score(texts: pa.Array, look_up: LookUp, model: LanguageModel, smoothing: float) -> tasks.Columns:
     tokens, offsets = _tokens(texts)
     probability = np.full(len(tokens), 1 / (model.vocabulary + 1))
     followers, discounted = model.followers, model.discounted
     for length, discounts in enumerate(model.discounts, 1):
-        rows = model.table(length).look_up(_grams(tokens, length))
+        rows = look_up(length, _grams(tokens, length))
         if length == 1:
             occurrences = rows[:, _OCCURRENCES].copy()
         mass = rows[:, _ADJUSTED] - _discount(rows[:, _ADJUSTED], discounts) + discounted * probability

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import fs
 
-from shelfline.llm import hash_arrays
+from shelfline.llm import hash_arrays, language_model
 from shelfline.llm.language_model import LanguageModel, score_documents, train_language_model
 from shelfline.llm.queries import language_model_scores
 from shelfline.scaling.executors import reach
@@ -18,11 +18,15 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, numbered, prose
 
 
-@pytest.mark.parametrize(("order", "max_files"), [(1, 1024), (2, 1024), (3, 3), (5, 1024)])
-def test_scores_equal_the_textbook_recursion(spark, documents, tmp_path, order, max_files):
+@pytest.mark.parametrize(
+    ("order", "layout"),
+    [(1, {}), (2, {}), (3, {"mapped_files": 3}), (5, {}), (3, {"mapped_bytes": 0, "shard_bytes": 400})],
+)
+def test_scores_equal_the_textbook_recursion(spark, documents, tmp_path, monkeypatch, order, layout):
+    monkeypatch.setattr(language_model, "_CHUNK_BYTES", 10_000)
     draw = random.Random(order)
     training = numbered([*ODD_TEXTS, *(prose(draw, draw.randint(0, 80), "a b c d e") for _ in range(150))])
-    train_language_model(documents(training), f"{tmp_path}/mô hình", order, shard_bytes=8000, max_files=max_files)
+    train_language_model(documents(training), f"{tmp_path}/mô hình", order, **{"shard_bytes": 8000} | layout)
 
     texts = numbered([*training.values(), *(prose(draw, 30, "a b q") for _ in range(30))])
     scored = score_documents(documents(texts), LanguageModel.load(spark, f"{tmp_path}/mô hình"))

@@ -40,16 +40,19 @@ def spelling_key(name: Column | str) -> Column:
     return fold(strip(name))
 
 
-def unify_spellings(catalog: DataFrame, staging: str | None = None) -> DataFrame:
+def unify_spellings(catalog: DataFrame, existing: Star | None = None, staging: str | None = None) -> DataFrame:
     """Give the sources, categories and brands with one `spelling_key` their most used spelling; on a tie the first.
 
-    Keys are made once per distinct name, and only the names that change are joined back.
+    The spellings in the `existing` dimensions stay, and come before all others. Keys are made once per distinct name,
+    and only the names that change are joined back.
     """
-    counts = _names_in(catalog).groupBy("table", "name").count()
+    names = [_names_in(catalog).withColumn("known", F.lit(False))]
+    names += [_known_names(existing).dropna().withColumn("known", F.lit(True))] if existing else []
+    counts = union_all(names).groupBy("table", "name").agg(F.count("*").alias("count"), F.max("known").alias("known"))
     counts = materialize(counts.withColumn("key", spelling_key("name")), staging)
-    usual = first_per_key(counts, ["table", "key"], [F.desc("count"), "name"])
+    usual = first_per_key(counts, ["table", "key"], [F.desc("known"), F.desc("count"), "name"])
     compared = counts.join(usual.select("table", "key", F.col("name").alias("usual")), ["table", "key"])
-    changes = materialize(compared.where(F.col("name") != F.col("usual")), staging)
+    changes = materialize(compared.where(~F.col("known") & (F.col("name") != F.col("usual"))), staging)
     for each in DIMENSIONS:
         column, own = each.catalog_column, F.col("table") == each.table
         lookup, uses = (rows.where(own).withColumnRenamed("name", column) for rows in (changes, counts))
@@ -63,7 +66,7 @@ def build_star(
 ) -> dict[str, DataFrame]:
     """The four tables for a catalog that has its load defaults. The facts `keep` these further columns of it."""
     if merge_spellings:
-        catalog = unify_spellings(catalog, staging)
+        catalog = unify_spellings(catalog, staging=staging)
     dimensions = build_dimensions(catalog, staging=staging)
     return dimensions | {"products": build_fact(catalog, dimensions, staging, keep)}
 
@@ -83,8 +86,7 @@ def build_dimensions(
     """
     names = _names_in(catalog).distinct()
     if existing:
-        known = (existing[each.table].select(F.lit(each.table), each.name).toDF("table", "name") for each in DIMENSIONS)
-        names = names.join(union_all(known), ["table", "name"], "anti")
+        names = names.join(_known_names(existing), ["table", "name"], "anti")
     taken = _highest_keys(existing) if existing else {}
     in_order = into_blocks(names, ["table", "name"], staging)
     numbered = materialize(look_back(in_order, ["table"], {"names_before": F.lit(1)}), staging)
@@ -103,6 +105,10 @@ def _names_in(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.inline(entries).alias("table", "name"))
 
 
+def _known_names(star: Star) -> DataFrame:
+    return union_all(star[each.table].select(F.lit(each.table), each.name).toDF("table", "name") for each in DIMENSIONS)
+
+
 def _highest_keys(star: Star) -> dict[str, int | None]:
     ids = (star[each.table].select(F.col("id").alias(each.key)) for each in DIMENSIONS)
     highest = (F.max(each.key).alias(each.key) for each in DIMENSIONS)

@@ -104,7 +104,7 @@ def insert_products(spark: SparkSession, edits: Input, warehouse: str, start_fro
         rewrite = copy_on_write(tables, editing.insert_rows(star["products"], reviewed, staging))
         written = _commit(tables, rewrite, reviewed)
     counts = count_rows({"inserted": written.where(F.isnotnull("edit_id")), "refused": refused})
-    return finish(union_all([tables.read_folders("products", rewrite.kept), written]), audit, **counts)
+    return finish(_with_untouched(written, tables, rewrite), audit, **counts)
 
 
 def update_products(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
@@ -116,7 +116,7 @@ def update_products(spark: SparkSession, edits: Input, warehouse: str, start_fro
         before = materialize(products_with_ids(tables, _updated_ids(reviewed)), staging)
         rewrite = copy_on_write(tables, editing.update_rows(before, reviewed), before)
         written = _commit(tables, rewrite, reviewed)
-    products = union_all([tables.read_folders("products", rewrite.kept), written]).fillna({"edits_applied": 0})
+    products = _with_untouched(written, tables, rewrite).fillna({"edits_applied": 0})
     return finish(products, audit, **count_rows({"updated": written.where("edits_applied > 0"), "refused": refused}))
 
 
@@ -145,16 +145,25 @@ def edit_dimensions(spark: SparkSession, edits: Input, warehouse: str, start_fro
     return finish(outcomes, audit, **_count_outcomes(outcomes, *dimension_edits.ACCEPTED, *dimension_edits.REFUSED))
 
 
-def upsert_catalog(spark: SparkSession, catalog: Input, warehouse: str, start_from: str | None = None) -> JobResult:
-    """Merge a newer clean catalog in, keeping all ids. Returns all products with `source_name` and `outcome`."""
+def upsert_catalog(
+    spark: SparkSession, catalog: Input, warehouse: str, start_from: str | None = None, merge_spellings: bool = False
+) -> JobResult:
+    """Merge a newer clean catalog in, keeping all ids. Returns all products with `source_name` and `outcome`.
+
+    With `merge_spellings`, a name that differs from a stored one only in case or accents is taken for that one.
+    """
     tables, star, audit = _begin(spark, warehouse, start_from)
     with staging_folder(spark) as staging:
         offered = stars.fill_load_defaults(load_catalog(spark, catalog, staging))
+        if merge_spellings:
+            offered = stars.unify_spellings(offered, star, staging)
         incoming = materialize(stars.newest_per_name(offered), staging)
         new_names = stars.build_dimensions(incoming, star, staging)
         extended = star | {table: star[table].unionByName(rows) for table, rows in new_names.items()}
-        merged = stars.upsert_products(extended, incoming, staging)
-        products = tables.commit(replace={"products": merged}, append=new_names)["products"]
+        changed = materialize(stars.upsert_products(extended, incoming, staging).where("outcome != 'kept'"), staging)
+        rewrite = copy_on_write(tables, changed, star["products"].join(changed, "id", "semi"))
+        written = tables.commit(append=new_names | {"products": rewrite.rows}, drop=rewrite.stale)["products"]
+    products = _with_untouched(written, tables, rewrite).fillna({"outcome": "kept"})
     named = stars.with_names(products, tables.read("sources"), dimensions=[schemas.SOURCES])
     return finish(named, audit, **_count_outcomes(products, "inserted", "updated", "kept"))
 
@@ -216,5 +225,9 @@ def _commit(
     return tables.commit(replace, {"products": rewrite.rows, **_handled(edits)}, rewrite.stale)["products"]
 
 
+def _with_untouched(written: DataFrame, tables: VersionedTables, rewrite: Rewrite) -> DataFrame:
+    return union_all([tables.read_folders("products", rewrite.kept), written])
+
+
 def _count_outcomes(rows: DataFrame, *outcomes: str) -> dict[str, int]:
     return dict.fromkeys(outcomes, 0) | dict(rows.groupBy("outcome").count().collect())

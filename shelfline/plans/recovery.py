@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from shelfline import filesystem
 from shelfline.functions.numbers import wide
-from shelfline.plans.results import JobResult, ReconciliationError, finish
+from shelfline.plans.results import JobResult, ReconciliationError, finish, reconcile
 from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import materialize, run_together
 from shelfline.schemas import FACT_PARTITION, FLAG, LONG, STAR, TEXT, struct
 from shelfline.sources.inputs import StarInput, load_star
 from shelfline.sources.layouts import Plain
-from shelfline.sources.parquet import replacing_writer
+from shelfline.sources.parquet import replacing_writer, write_parquet
 from shelfline.sources.versions import is_versioned
 from shelfline.sources.warehouse import BY_CATEGORY, HANDLED_EDITS, TABLES, open_warehouse, product_folders
 
@@ -96,7 +96,8 @@ def back_up_changes(spark: SparkSession, warehouse: StarInput, backups: str, ful
     copies, digests = _copy(tables, changed, backups, run)
     pieces = [piece._replace(origin=origins.get(piece.key)) for piece in pieces + copies]
 
-    reused.drop("run").unionByName(digests).write.parquet(f"{backups}/{run}/files")
+    files = write_parquet(reused.drop("run").unionByName(digests), f"{backups}/{run}/files")
+    reconcile(listed_files=files.count(), needed_files=sum(piece.num_files for piece in pieces))
     filesystem.publish_json(spark, f"{backups}/{run}", _RUN_FILE, [piece._asdict() for piece in pieces])
     listing = _describe(spark, {run: pieces}, damaged=set()).drop("intact")
     return finish(listing, None, run=run, copied=len(copies), reused=len(pieces) - len(copies))
@@ -210,7 +211,7 @@ def _copy(
 
     def write(name: str) -> None:
         rows = tables[name].where(_among(name, changed)).select(*TABLES[name].names)
-        writer = replacing_writer(rows, *[FACT_PARTITION] * (name == "products"))
+        writer = replacing_writer(rows, FACT_PARTITION) if name == "products" else rows.write
         writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(f"{backups}/{run}/{name}", "error")
 
     def folder_of(name: str, category: int | None) -> str:

@@ -81,8 +81,8 @@ def _pieces(spark: SparkSession, paths: Sequence[str], depth: int, staging: str)
     ends = file_ends(lines).withColumn("is_last", F.lit(True))
     cuts = materialize(starts.select(*ORIGIN, F.lit(False).alias("is_last")).unionByName(ends), staging)
     paired = look_back_in_file(cuts, maxima={"first_line": line_no}).fillna({"first_line": 1})
-    spans = materialize(paired.select("file", "first_line", (line_no - 1).alias("last_line"), "is_last"), staging)
-    return join_lines(with_spans(lines, spans), "first_line", "is_last")
+    spans = paired.select("file", "first_line", (line_no - 1).alias("last_line"), "is_last")
+    return join_lines(with_spans(lines, spans, staging), "first_line", "is_last")
 
 
 def _depth_change(line: Column) -> Column:

@@ -53,13 +53,15 @@ def look_back_in_file(
     return look_back(blocks, ["file"], sums or {}, maxima=maxima).drop(POSITION)
 
 
-def with_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
+def with_spans(lines: DataFrame, spans: DataFrame, staging: str) -> DataFrame:
     """Add to each line the columns of the span (file, first_line, last_line, ...) that it lies in, or nulls."""
     line_no, first, last = F.col("line_no"), F.col("first_line"), F.col("last_line")
     bins = F.sequence(whole_quotient(first, _LINES_PER_BIN), whole_quotient(last, _LINES_PER_BIN))
-    binned = spans.withColumnRenamed("file", "span_file").withColumn("bin", F.explode(bins))
-    same_bin = (F.col("file") == F.col("span_file")) & (whole_quotient(line_no, _LINES_PER_BIN) == F.col("bin"))
-    return lines.join(binned, same_bin & line_no.between(first, last), "left").drop("span_file", "bin")
+    binned = spans.withColumn("bin", F.explode(bins)).withColumn("file_hash", F.xxhash64("file")).drop("file")
+    same_bin = (F.xxhash64("file") == F.col("file_hash")) & (whole_quotient(line_no, _LINES_PER_BIN) == F.col("bin"))
+    # Only once the bins are stored does Spark know their size, by which it decides whether to broadcast them.
+    placed = lines.join(materialize(binned, staging), same_bin & line_no.between(first, last), "left")
+    return placed.drop("file_hash", "bin")
 
 
 def join_lines(lines: DataFrame, *keys: Column | str) -> DataFrame:

@@ -80,7 +80,7 @@ def read_records(spark: SparkSession, paths: list[str], dialect: Dialect, stagin
     if lines.where(F.col("from_outside") == _OPEN).isEmpty():
         records = lines.withColumn("unclosed", unclosed)
     else:
-        placed = with_spans(lines, _open_records(lines, staging))
+        placed = with_spans(lines, _open_records(lines, staging), staging)
         portion = whole_quotient(F.col("line_no") - F.col("first_line"), SWALLOWED_LINES_PER_ROW)
         keys = "first_line", "unclosed", F.when(F.col("unclosed"), portion).alias("portion")
         single = placed.where(F.isnull("first_line")).withColumn("unclosed", unclosed)
@@ -109,4 +109,4 @@ def _open_records(lines: DataFrame, staging: str) -> DataFrame:
     begun = look_back_in_file(anchored, maxima={"first_line": F.when(opens & (~inside | restarts), line_no)})
     spans = begun.where(inside & (F.col("from_inside") != _OPEN))
     last_line = (line_no - restarts.cast("int")).alias("last_line")
-    return materialize(spans.select("file", "first_line", last_line, restarts.alias("unclosed")), staging)
+    return spans.select("file", "first_line", last_line, restarts.alias("unclosed"))

@@ -20,12 +20,14 @@ from tests.comparing import assert_same_rows, tuples_of
 def stored(spark, tmp_path, out) -> str:
     """A warehouse of three products in each of three categories, at prices of 10, 20, ... 90."""
     keys = {"source_id": 1, "brand_id": 1}
+    products = [keys | {"id": key, "category_id": (key - 1) // 3, "price": 10 * key} for key in range(1, 10)]
+    products[4]["name"] = "Son"
     star = write_tables(
         tmp_path / "star",
         sources=[{"id": 1, "source_name": "shop_a"}],
         categories=[{"id": key, "category_name": name} for key, name in enumerate("ABC")],
         brands=[{"id": 1, "brand_name": "Lụa"}, {"id": 2, "brand_name": "Mây"}],
-        products=[keys | {"id": key, "category_id": (key - 1) // 3, "price": 10 * key} for key in range(1, 10)],
+        products=products,
     )
     open_warehouse(spark, out).commit(replace=read_star(spark, star))
     return out
@@ -90,6 +92,14 @@ def test_an_edit_leaves_all_other_categories_and_dimensions_alone(spark, make, s
     assert tuples_of(products, "id", "category_id") == list(enumerate([1, 0, 0, 1, 1, 1, 2, 2, 1], 1))
 
 
+def test_an_upsert_rewrites_one_category_and_can_take_a_spelling_for_the_stored_one(spark, make, stored):
+    start = folders(spark, stored)
+    offer = {"source": "SHOP_A", "name": "Son", "brand": "lua", "category": "B", "price": 5, "scraped_at": "2026-02-01"}
+    products, _ = maintenance.upsert_catalog(spark, make(schemas.CATALOG, offer), stored, merge_spellings=True)
+    assert tuples_of(products.where("outcome != 'kept'"), "id", "brand_id", "price") == [(5, 1, 5)]
+    assert changed_since(start, folders(spark, stored)) & {0, 1, 2} == {1}
+
+
 def test_reports_follow_the_batches_atomically_and_keep_their_history(spark, make, stored, monkeypatch):
     def ranges(version: int | None = None) -> list[tuple]:
         return [row[1:] for row in tuples_of(show_maintained_report(spark, "price_range", stored, version).rows)]

@@ -30,10 +30,24 @@ from shelfline.sources.parquet import table_path
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Of an article with many near copies on its host, the first stays whole.
 QUALITY_RULES = QualityRules(original_percent=20)
+# The operators work on 3 MB of text at most. Spark's own batches are far larger, and are buffered outside the heap.
+_ARROW_BATCH_BYTES = 2_800_000
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _in_small_batches(stage: Stage) -> Stage:
+    """A stage's result is lazy, so the setting stays in the session."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_in_small_batches
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip each source's boilerplate lines, and drop the documents that the quality rules reject.
 
@@ -42,6 +56,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _with_clean_text(apply_quality_rules(docs, rules=QUALITY_RULES).where("kept"))
 
 
+@_in_small_batches
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the later copies of repeated runs of lines. Later means a higher id, and a null id is last.
 
@@ -50,6 +65,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _with_clean_text(remove_repeated_lines(docs))
 
 
+@_in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near copies, and one of repeated rows.
 
@@ -59,11 +75,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), earlier=_unshortened(docs, sf_dir))
 
 
+@_in_small_batches
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of benchmark items. Each row is judged by its own text, and a null or empty one stays."""
     return _with_clean_text(decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
+@_in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents until the sources have their target weights. `copy` numbers the repeats.
 

@@ -1,8 +1,10 @@
 """Copying the warehouse's datasets to a time-stamped backup.
 
 Tasks copy the files byte for byte and under their own names. So a dataset may be anything: a partitioned table, one
-whose files differ in their columns, a folder of reports, or a versioned warehouse with its history. The tasks use
-PyArrow; `plans.recovery` backs the star schema up incrementally, and on any storage that Spark can open.
+whose files differ in their columns, a folder of reports, or a versioned warehouse with its history. Files are
+streamed where PyArrow can open the storage, and otherwise go whole through Spark's own file access.
+
+`plans.recovery` has the incremental backups of the star schema.
 """
 
 import hashlib
@@ -25,6 +27,7 @@ from shelfline.plans.results import JobResult, ReconciliationError, finish
 from shelfline.scaling.executors import reach, ship_library
 from shelfline.scaling.workspace import run_together
 from shelfline.schemas import FLAG, LONG, TEXT, struct
+from shelfline.sources.raw_files import read_files, write_files
 from shelfline.sources.versions import VersionedTables, is_versioned
 
 _REPORT = struct(dataset=TEXT, status=TEXT, source_rows=LONG, backup_rows=LONG, backup_path=TEXT, cause=TEXT)
@@ -75,6 +78,8 @@ def _copy(spark: SparkSession, source: str, target: str) -> list[int]:
     is_file = filesystem.any_data_file(spark, source) == ""
     base = filesystem.full_path(spark, source).rpartition("/")[0] if is_file else source
     filesystem.make_folder(spark, target)
+    if not all(_can_stream(spark, folder) for folder in (base, target)):
+        return _copy_through_spark(spark, source, base, target)
     copy = partial(_copy_files, source=filesystem.qualified(spark, base), target=filesystem.qualified(spark, target))
     per_file = _files_below(spark, source, base).mapInArrow(copy, _COPIED)
     totals = (F.zeroifnull(F.sum(name)) for name in ("source_rows", "backup_rows"))
@@ -86,6 +91,28 @@ def _copy(spark: SparkSession, source: str, target: str) -> list[int]:
     return counts
 
 
+def _can_stream(spark: SparkSession, folder: str) -> bool:
+    """PyArrow knows neither all of Hadoop's file systems nor the session's credentials."""
+    try:
+        system, path = reach(filesystem.qualified(spark, folder))
+        return system.get_file_info(path).type != fs.FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _copy_through_spark(spark: SparkSession, source: str, base: str, target: str) -> list[int]:
+    def rows_in(path: str) -> int:
+        tables = spark.read.load(path, "parquet", "unused int", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        return tables.count() + lines.where(~F.col("_metadata.file_name").endswith(".parquet")).count()
+
+    originals = read_files(spark, [source], base)
+    write_files(originals, target)
+    if differing := originals.drop("content").subtract(read_files(spark, [target], target).drop("content")).first():
+        raise ReconciliationError(f"{base}/{differing.path} differs from its copy")
+    return [rows_in(source), rows_in(target)]
+
+
 def _files_below(spark: SparkSession, path: str, base: str) -> DataFrame:
     name = F.substr("path", F.lit(len(filesystem.full_path(spark, base)) + 1))
     return filesystem.data_files(spark, path).select(name.alias("name"), "length")

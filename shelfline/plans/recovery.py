@@ -28,6 +28,7 @@ from shelfline.schemas import FACT_PARTITION, FLAG, LONG, STAR, TEXT, struct
 from shelfline.sources.inputs import StarInput, load_star
 from shelfline.sources.layouts import Plain
 from shelfline.sources.parquet import replacing_writer, write_parquet
+from shelfline.sources.raw_files import read_files
 from shelfline.sources.versions import is_versioned
 from shelfline.sources.warehouse import BY_CATEGORY, HANDLED_EDITS, TABLES, open_warehouse, product_folders
 
@@ -246,11 +247,8 @@ def _folders_of(pieces: Iterable[Piece]) -> list[str]:
 
 
 def _digests(spark: SparkSession, backups: str, folders: Iterable[str], **options: bool) -> DataFrame:
-    """The files now in these folders. As long as `sha256` is not used, none is opened."""
     present = [path for folder in folders if filesystem.exists(spark, path := f"{backups}/{folder}")]
-    files = spark.read.load(present, "binaryFile", recursiveFileLookup=True, **options)
-    path = F.substr("path", F.lit(len(filesystem.full_path(spark, backups)) + 2))
-    return files.select(path.alias("path"), "length", F.sha2("content", 256).alias("sha256"))
+    return read_files(spark, present, backups, **options).drop("content")
 
 
 def _listed_files(spark: SparkSession, backups: str, runs: Iterable[str], **options: bool) -> DataFrame:

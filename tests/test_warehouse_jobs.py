@@ -211,6 +211,19 @@ def test_a_backup_of_a_versioned_warehouse_needs_none_of_the_originals(spark, ma
         assert all(copy in file for file in rows.inputFiles())
 
 
+def test_storage_that_only_spark_can_open_gets_the_same_bytes(spark, star_dir, tmp_path):
+    def contents(folder: Path) -> dict[Path, bytes]:
+        return {path.relative_to(folder): path.read_bytes() for path in folder.rglob("[!.]*") if path.is_file()}
+
+    (notes := Path(star_dir, "ghi chú")).mkdir()
+    for name, content in {"lines.txt": b"a\r\nb\n", "raw.bin": b"\xef\xbb\xbf\x00\xc3\xff", "one": b"}"}.items():
+        (notes / name).write_bytes(content)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cellar.link./safe", tmp_path.as_uri())
+    report, _ = backup.backup_warehouse(spark, {"star": star_dir}, "viewfs://cellar/safe/backups")
+    assert tuples_of(report, "cause", "source_rows", "backup_rows") == [(None, 9 + 4, 9 + 4)]
+    assert contents(next(tmp_path.glob("backups/*/star"))) == contents(Path(star_dir))
+
+
 def test_a_backup_that_misses_a_file_fails(spark, star_dir, out, monkeypatch):
     monkeypatch.setattr(backup, "_copy_files", lambda batches, source, target: iter(()))
     _, summary = backup.backup_warehouse(spark, {"star": star_dir}, out)

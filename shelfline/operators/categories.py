@@ -16,8 +16,8 @@ from shelfline.scaling.joins import join_lookup
 from shelfline.scaling.workspace import materialize
 
 UNPLACED_CATEGORY = "Khác"
-# A keyword is looked up by this many of its first characters, and then compared in full.
-_KEYWORD_PROBE_CHARS = 12
+# A keyword is looked up by its longest beginning of one of these lengths, and then compared in full.
+_PROBE_LENGTHS = (0, 1, 3, 8)
 
 
 def flag_services(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -65,8 +65,7 @@ def _type_probes() -> Column:
     folded = F.col("folded_type")
 
     def parts_at(start: Column) -> Column:
-        lengths = F.sequence(F.lit(0), F.lit(_KEYWORD_PROBE_CHARS))
-        return F.transform(lengths, lambda length: F.substr(folded, start, length))
+        return F.array(*(F.substr(folded, start, F.lit(length)) for length in _PROBE_LENGTHS))
 
     parts = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(folded) + 1), parts_at)))
     return F.array_append(F.transform(parts, lambda part: _probe("keyword", part)), _probe("whole", folded))
@@ -75,7 +74,8 @@ def _type_probes() -> Column:
 def _with_best_rule(labels: DataFrame, rules: DataFrame, probes: Column) -> DataFrame:
     """Each `_label` and its `count` with the first `rule` that one of its probes finds. Slug rules come last."""
     is_keyword, folded = F.col("rule_kind") == "keyword", F.col("folded_type")
-    probe = F.when(is_keyword, F.substring("term", 1, _KEYWORD_PROBE_CHARS)).otherwise(F.col("term"))
+    longest = F.greatest(*(F.when(F.length("term") >= length, length) for length in _PROBE_LENGTHS))
+    probe = F.when(is_keyword, F.left("term", longest)).otherwise(F.col("term"))
     asked = labels.withColumn("folded_type", fold(squeeze("_label.product_type"))).select("*", F.inline(probes))
     answers = join_lookup(asked, rules.withColumn("probe", probe), ["rule_kind", "probe"])
 

@@ -21,6 +21,9 @@ from shelfline.llm.url_forms import UrlForm, normalized
 
 Verdict = Literal["allow", "block"]
 
+# An automaton with this many states takes 1 GB in every worker. A longer list of rules has to be applied in parts.
+MAX_STATES = 1 << 24
+
 _BYTES = np.arange(256)
 _WITHIN_SEGMENT = _BYTES != ord("/")
 _CONTINUES_CHARACTER = _BYTES >> 6 == 2
@@ -73,7 +76,8 @@ def filter_urls(
 
     `form` gives the canonical host and path. Both are empty for a null URL or one without `://`. Where no rule matches,
     `rule` is null and the verdict is the `default`. URLs of any length are read whole, and every row is judged by its
-    URL alone. Each executor is sent the automaton once, which takes 64 bytes per byte of the globs.
+    URL alone. Each executor is sent the automaton once, which takes 64 bytes per byte of the globs. Globs of more than
+    `MAX_STATES` bytes together are refused.
     """
     names = [rule.name for rule in rules for _ in rule.globs] + [None]
     verdicts = [rule.verdict for rule in rules for _ in rule.globs] + [default]
@@ -95,6 +99,8 @@ class GlobAutomaton:
 
     def __init__(self, globs: Sequence[str]):
         states = sum(len(glob.encode()) + 1 for glob in globs)
+        if states > MAX_STATES:
+            raise ValueError(f"an automaton of {states} states is too large to send to every executor")
         self._enters, self._stays = np.zeros((2, 256, states // 64 + 1), np.uint64)
         self._initial = np.zeros(states // 64 + 1, np.uint64)
         final_states, state = [], -1

@@ -2,10 +2,12 @@ import random
 from itertools import product
 from urllib.parse import urljoin, urlsplit
 
+import pytest
+
 from shelfline.llm.__main__ import main
 from shelfline.llm.queries import SITE_RULES, url_verdicts
 from shelfline.llm.queries_sql import URL_VERDICTS
-from shelfline.llm.url_filter import UrlRule, filter_urls, site_rules
+from shelfline.llm.url_filter import MAX_STATES, UrlRule, filter_urls, site_rules
 from tests.comparing import tuples_of
 from tests.llm import brute_force
 from tests.llm.sql import assert_equals_sql
@@ -93,3 +95,8 @@ def test_random_urls_get_the_rule_that_plain_comparisons_find(spark, make, out):
     assert {rule for _, _, rule in expected} == {None, *sites}
     found = tuples_of(url_verdicts(spark, out), "page_id", "host", "path", "rule", "verdict")
     assert found == [(key, *parts, sites.get(parts[2], "allow")) for key, parts in enumerate(expected)]
+
+
+def test_rules_too_large_to_broadcast_are_refused(make):
+    with pytest.raises(ValueError, match="too large"):
+        filter_urls(make("url string"), [UrlRule("huge", "block", ("x" * MAX_STATES,))])

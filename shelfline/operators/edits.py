@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.arrays import count_of, or_empty
-from shelfline.operators.star import Star, highest_id, with_orphan_keys
+from shelfline.operators.star import Star, with_orphan_keys
 from shelfline.scaling.joins import join_lookup, union_all
 from shelfline.scaling.ordering import number_rows
 from shelfline.scaling.workspace import materialize
@@ -51,10 +51,10 @@ def accepted(reviewed: DataFrame, kind: str) -> DataFrame:
     return reviewed.where(F.isnull("refusal") & (F.col("edit_kind") == kind))
 
 
-def insert_rows(products: DataFrame, reviewed: DataFrame, staging: str | None = None) -> DataFrame:
-    """The rows that accepted inserts add, with their `edit_id`. Ids follow the highest one in edit order."""
+def insert_rows(highest_id: int, reviewed: DataFrame, staging: str | None = None) -> DataFrame:
+    """The rows that accepted inserts add, with their `edit_id`. Ids follow the `highest_id` so far, in edit order."""
     numbered = number_rows(accepted(reviewed, "insert").select(*EDITABLE, "edit_id"), "id", ["edit_id"], staging)
-    return numbered.withColumn("id", F.col("id") + highest_id(products)).select(*FACT.names, "edit_id")
+    return numbered.withColumn("id", F.col("id") + highest_id).select(*FACT.names, "edit_id")
 
 
 def column_changes(reviewed: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ from shelfline.sources.warehouse import (
     audit_folder,
     copy_on_write,
     open_warehouse,
+    products_near_names,
     products_with_ids,
+    unhandled_edits,
 )
 
 NO_EDITS = dict.fromkeys(("inserted", "updated", "deleted", "deleted_names", "refused", "not_found"), 0)
@@ -66,14 +68,14 @@ def apply_edits(spark: SparkSession, edits: Input, warehouse: str, start_from: s
 def work_out_edits(tables: VersionedTables, edits: DataFrame, audit: str, staging: str) -> Effect | None:
     """The effect of the edits that are not handled yet, if there are any. Refusals and outcomes go to `audit`."""
     spark, star = edits.sparkSession, tables.read(*schemas.STAR)
-    batch = materialize(_unhandled(edits.where(editing.is_row_edit()), tables).dropDuplicates(_EDIT_KEY), staging)
+    batch = materialize(unhandled_edits(edits.where(editing.is_row_edit()), tables).dropDuplicates(_EDIT_KEY), staging)
     if batch.isEmpty():
         return None
     reviewed = materialize(editing.review_edits(batch.where(F.col("edit_kind") != "delete"), star), staging)
     asked_for = _updated_ids(reviewed).union(_deleted_ids(batch))
     first_steps = {
         "refused": lambda: write_parquet(editing.refused(reviewed), f"{audit}/refused"),
-        "inserted": lambda: editing.insert_rows(star["products"], reviewed, staging),
+        "inserted": lambda: editing.insert_rows(tables.highest_key("products", "id"), reviewed, staging),
         "removed": lambda: materialize(products_with_ids(tables, asked_for), staging),
     }
     refused, inserted, removed = run_together(spark, first_steps).values()
@@ -98,10 +100,10 @@ def work_out_edits(tables: VersionedTables, edits: DataFrame, audit: str, stagin
 def insert_products(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Add the products of a batch of edits. Returns all products, the new ones with their `edit_id`."""
     tables, star, audit = _begin(spark, warehouse, start_from)
-    batch = _unhandled(load(spark, edits, schemas.ROW_EDIT), tables)
+    batch = unhandled_edits(load(spark, edits, schemas.ROW_EDIT), tables)
     with staging_folder(spark) as staging:
         reviewed, refused = _review(batch, "insert", star, audit, staging)
-        rewrite = copy_on_write(tables, editing.insert_rows(star["products"], reviewed, staging))
+        rewrite = copy_on_write(tables, editing.insert_rows(tables.highest_key("products", "id"), reviewed, staging))
         written = _commit(tables, rewrite, reviewed)
     counts = count_rows({"inserted": written.where(F.isnotnull("edit_id")), "refused": refused})
     return finish(_with_untouched(written, tables, rewrite), audit, **counts)
@@ -110,7 +112,7 @@ def insert_products(spark: SparkSession, edits: Input, warehouse: str, start_fro
 def update_products(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Apply the partial updates of a batch of edits. Returns all products with their `edits_applied`."""
     tables, star, audit = _begin(spark, warehouse, start_from)
-    batch = _unhandled(load(spark, edits, schemas.ROW_EDIT), tables)
+    batch = unhandled_edits(load(spark, edits, schemas.ROW_EDIT), tables)
     with staging_folder(spark) as staging:
         reviewed, refused = _review(batch, "update", star, audit, staging)
         before = materialize(products_with_ids(tables, _updated_ids(reviewed)), staging)
@@ -123,7 +125,7 @@ def update_products(spark: SparkSession, edits: Input, warehouse: str, start_fro
 def delete_rows(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Apply the deletes of a batch of edits to all four tables. Returns each delete with its `outcome`."""
     tables, star, audit = _begin(spark, warehouse, start_from)
-    batch = _unhandled(load(spark, edits, schemas.ROW_EDIT), tables)
+    batch = unhandled_edits(load(spark, edits, schemas.ROW_EDIT), tables)
     with staging_folder(spark) as staging:
         removed = materialize(products_with_ids(tables, _deleted_ids(batch)), staging)
         outcomes = _delete_outcomes(star, removed, batch, audit, staging)
@@ -137,7 +139,7 @@ def edit_dimensions(spark: SparkSession, edits: Input, warehouse: str, start_fro
     Edits have an edit_id, a target_table, an edit_kind of 'insert' or 'update', the record_id to rename, and a name.
     """
     tables, star, audit = _begin(spark, warehouse, start_from)
-    requests = dimension_edits.dimension_requests(_unhandled(load(spark, edits, schemas.DIMENSION_EDIT), tables))
+    requests = dimension_edits.dimension_requests(unhandled_edits(load(spark, edits, schemas.DIMENSION_EDIT), tables))
     with staging_folder(spark) as staging:
         outcomes = write_parquet(dimension_edits.request_outcomes(star, requests, staging), f"{audit}/name_outcomes")
     write_parquet(outcomes.where(F.col("outcome").isin(*dimension_edits.REFUSED)), f"{audit}/refused_names")
@@ -182,10 +184,6 @@ def _begin(spark: SparkSession, warehouse: str, start_from: str | None) -> tuple
     return tables, tables.read(*schemas.STAR), audit_folder(warehouse, tables)
 
 
-def _unhandled(edits: DataFrame, tables: VersionedTables) -> DataFrame:
-    return edits.join(tables.read(HANDLED_EDITS)[HANDLED_EDITS], _EDIT_KEY, "anti").select(*edits.columns)
-
-
 def _handled(edits: DataFrame) -> dict[str, DataFrame]:
     return {HANDLED_EDITS: edits.select(*_EDIT_KEY)}
 
@@ -206,9 +204,11 @@ def _deleted_ids(edits: DataFrame) -> DataFrame:
 
 
 def _delete_outcomes(star: stars.Star, touched: DataFrame, edits: DataFrame, audit: str, staging: str) -> DataFrame:
-    """`touched` has the present state of all products that are edited. Only a dimension's delete needs the others."""
+    """`touched` has the present state of all products that are edited. A dimension's delete also needs its users."""
     of_names = edits.where((F.col("edit_kind") == "delete") & (F.col("target_table") != "products"))
-    products = touched if of_names.isEmpty() else union_all([star["products"].join(touched, "id", "anti"), touched])
+    products = touched
+    if not of_names.isEmpty():
+        products = union_all([products_near_names(star["products"], of_names).join(touched, "id", "anti"), touched])
     return write_parquet(editing.delete_outcomes(star | {"products": products}, edits, staging), f"{audit}/outcomes")
 
 

@@ -26,6 +26,8 @@ _KEY_FILTERS = {
     "parquet.bloom.filter.candidates.number#{column}": 9,
     "parquet.bloom.filter.fpp#{column}": 0.00001,
 }
+# A page is the least that a reader can skip.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 2000}
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,18 @@ class Partitioned(Plain):
         return f"{self.column}={_NULL_PARTITION if value is None else value}"
 
 
+@dataclass(frozen=True)
+class SortedPartitions(Partitioned):
+    """Subfolders whose files are sorted by a key. A filter for one key reads one short page of each file at most."""
+
+    key: str
+
+    def write(self, rows: DataFrame, folder: str) -> DataFrame:
+        ordered = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, self.key)
+        ordered.write.options(**_SHORT_PAGES).partitionBy(self.column).parquet(folder)
+        return read_parquet(rows.sparkSession, folder, rows.schema)
+
+
 @dataclass(frozen=True)
 class Bucketed(Plain):
     """One sorted file per hash bucket of a column. A join on that column shuffles only its other side.

@@ -1,6 +1,9 @@
 """Parquet, the working format."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline import filesystem, schemas
@@ -28,6 +31,19 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in schemas.STAR}
 
 
+def highest_in_footers(spark: SparkSession, folders: Sequence[str], column: str) -> DataFrame:
+    """One row with the highest value of a long column, from the files' statistics. No row of data is read.
+
+    Every row group needs such statistics, as it has where Spark wrote a column without nulls. Only Spark's newer
+    Parquet reader uses them, so the frame belongs to a copy of the session in which that reader is turned on.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    rows = session.read.schema(f"`{column}` long").parquet(*folders, recursiveFileLookup=True)
+    return rows.agg(F.max(column).alias(column))
+
+
 def replacing_writer(rows: DataFrame, *partition_by: str, rebalance: bool = True) -> DataFrameWriter:
     """A writer that replaces its target.
 

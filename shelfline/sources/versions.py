@@ -4,12 +4,14 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline import filesystem
-from shelfline.scaling.joins import union_all
+from shelfline.scaling.joins import fits_broadcast, union_all
 from shelfline.scaling.workspace import estimated_bytes, run_together, unique_name
 from shelfline.sources.layouts import Plain
+from shelfline.sources.parquet import highest_in_footers
 
 MAX_PARTS = 16
 # Starts the folders that lie under the root, so that the whole root can be copied elsewhere.
@@ -61,6 +63,20 @@ class VersionedTables:
         """A table in the pieces that its layout reads on their own. A union would hide their buckets from Spark."""
         return self._read_apart(table, self._folders[table])
 
+    def highest_key(self, table: str, key: str) -> int:
+        """The highest value of a long column without nulls; 0 if the table is empty.
+
+        Of a large table, only adopted folders are scanned, as their files may lack the statistics that tell it.
+        """
+        folders, rows = self._folders[table], self.read(table)[table]
+        own = [] if fits_broadcast(rows) else [self._resolve(each) for each in folders if each.startswith(_OWN)]
+        found = []
+        if own:
+            found += highest_in_footers(self._spark, own, key).first()
+            rows = self.read_folders(table, [each for each in folders if not each.startswith(_OWN)])
+        found += rows.agg(F.max(key)).first()
+        return max((value for value in found if value is not None), default=0)
+
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table. The files in one never change."""
         return list(self._folders[table])

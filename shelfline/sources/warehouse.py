@@ -1,6 +1,7 @@
 """The stored warehouse: the star schema in versions, with the edits that it has dealt with and its core reports.
 
-Products lie in a folder per category, and a change copies only the folders that lose or alter a row.
+Products lie in a folder per category, and a change copies only the folders that lose or alter a row. Their files are
+sorted by id, so finding the rows to change takes a few pages of that column rather than all of it.
 """
 
 from collections import defaultdict
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from shelfline import schemas
 from shelfline.operators.report_totals import FROM_TOTALS, TOTALS
 from shelfline.scaling.joins import union_all
+from shelfline.scaling.pruning import narrowed
 from shelfline.schemas import FACT_PARTITION
 from shelfline.sources import intents, versions
-from shelfline.sources.layouts import Partitioned
+from shelfline.sources.layouts import SortedPartitions
 from shelfline.sources.parquet import table_path
 from shelfline.sources.stored_reports import REPORTS
 from shelfline.sources.versions import VersionedTables
@@ -28,7 +30,7 @@ TABLES = {
     **TOTALS,
     CORE_REPORTS: schemas.struct(**{name: REPORTS[name].schema for name in FROM_TOTALS}),
 }
-BY_CATEGORY = Partitioned(FACT_PARTITION)
+BY_CATEGORY = SortedPartitions(FACT_PARTITION, "id")
 
 
 class ProductFolders(NamedTuple):
@@ -71,11 +73,26 @@ def product_folders(tables: VersionedTables) -> ProductFolders:
 
 
 def products_with_ids(tables: VersionedTables, ids: DataFrame) -> DataFrame:
-    """The stored products whose `id` is asked for. Of all other categories, only that column is read."""
-    by_category, mixed = product_folders(tables)
-    found = tables.read("products")["products"].join(ids, "id", "semi").select(FACT_PARTITION).distinct().collect()
-    folders = [folder for (category,) in found for folder in by_category.get(category, [])]
-    return tables.read_folders("products", folders + mixed).join(ids, "id", "semi")
+    """The stored products whose `id` is asked for. Of other categories, only nearby pages of that column are read."""
+    asked_for = narrowed(tables.read("products")["products"], id=ids).join(ids, "id", "semi")
+    found = {category for (category,) in asked_for.select(FACT_PARTITION).distinct().collect()}
+    category = F.col(FACT_PARTITION)
+    return asked_for.where(category.isin(found - {None}) | (category.isNull() & F.lit(None in found)))
+
+
+def products_near_names(products: DataFrame, edits: DataFrame) -> DataFrame:
+    """All products that refer to a dimension row which one of the edits names, and maybe some others.
+
+    For a category that is its own folder. For a brand or source, row groups whose dictionaries lack it are skipped.
+    """
+    named = {each.key: edits.where(F.col("target_table") == each.table) for each in schemas.DIMENSIONS}
+    return narrowed(products, **named)
+
+
+def unhandled_edits(edits: DataFrame, tables: VersionedTables) -> DataFrame:
+    """The edits that no version has applied or refused. Earlier batches with other ranges of ids are not read."""
+    handled = narrowed(tables.read(HANDLED_EDITS)[HANDLED_EDITS], edit_id=edits)
+    return edits.join(handled, handled.columns, "anti").select(*edits.columns)
 
 
 def copy_on_write(tables: VersionedTables, added: DataFrame | None = None, removed: DataFrame | None = None) -> Rewrite:

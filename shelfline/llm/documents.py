@@ -1,10 +1,16 @@
-"""Bringing results back to the documents, whatever other columns those have and whether or not their ids are sound."""
+"""Bringing results back to the documents, whatever other columns those have and whether or not their ids are sound.
+
+The results are counted first. Up to `MAX_FILTER_KEYS` of them go into a broadcast Bloom filter, and only the documents
+that pass it are shuffled. Any more are sent to the documents' own files, and no text is shuffled at all. For documents
+that don't come straight from Parquet files, that leaves an ordinary join. All three ways give the same rows.
+"""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.side_files import has_places, join_in_place
 from shelfline.scaling.workspace import unique_name
 
 ROW_KEY = "row struct<origin: long, content: long>"
@@ -12,6 +18,8 @@ SPANS = "spans array<struct<start: long, end: long>>"
 
 # The size of a Bloom filter in 64-bit words, which bounds its broadcast to that many rows.
 _FILTER_WORDS = 1 << 20
+# With this many keys, such a filter lets about 4% of the other rows through.
+MAX_FILTER_KEYS = 8 * _FILTER_WORDS
 
 Results = Callable[[Column], Mapping[str, Column]]
 
@@ -31,13 +39,19 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, results: Results) -> DataFrame:
     """Add the `results` made from the finding whose `row` is the document's `key`, or from null if there is none.
 
-    Only the documents that are likely to have a finding are shuffled.
+    `findings` is a stored table with one row per key.
     """
     row, found = unique_name("row"), unique_name("found")
     packed = findings.select(F.col("row").alias(row), F.struct(*findings.drop("row").columns).alias(found))
-    likely, others = sift(docs.withColumn(row, key), packed, row)
-    nothing = F.lit(None).cast(packed.schema[found].dataType.toNullable())
-    joined = join_narrow(likely, packed, row, "left").drop(row).union(others.drop(row).withColumn(found, nothing))
+    keyed = docs.withColumn(row, key)
+    if findings.count() <= MAX_FILTER_KEYS:
+        likely, others = _sift_by_filter(keyed, packed, row)
+        nothing = F.lit(None).cast(packed.schema[found].dataType.toNullable())
+        joined = join_narrow(likely, packed, row, "left").drop(row).union(others.drop(row).withColumn(found, nothing))
+    elif has_places(keyed):
+        joined = join_in_place(keyed, packed, row).drop(row)
+    else:
+        joined = keyed.join(packed, row, "left").drop(row)
     return joined.withColumns(dict(results(F.col(found)))).drop(found)
 
 
@@ -51,8 +65,18 @@ def only_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows, without shuffling them, into those whose key may be in `wanted` and those whose key surely isn't.
 
-    The test is a Bloom filter of fixed size. It lets few others through up to some ten million keys, and more beyond.
+    `wanted` is a stored table. If it is too large for a filter and the rows have no places, any of them may be in it.
     """
+    if wanted.count() <= MAX_FILTER_KEYS:
+        return _sift_by_filter(rows, wanted, key)
+    if not has_places(rows):
+        return rows, rows.limit(0)
+    mark = unique_name("wanted")
+    marked = join_in_place(rows, wanted.select(key).distinct().withColumn(mark, F.lit(True)), key)
+    return marked.where(F.isnotnull(mark)).drop(mark), marked.where(F.isnull(mark)).drop(mark)
+
+
+def _sift_by_filter(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     word, bits, digest = unique_name("word"), unique_name("bits"), F.xxhash64(key)
     own_word, own_bits = F.pmod(digest, F.lit(_FILTER_WORDS)), F.lit(0)
     for shift in (40, 48, 56):

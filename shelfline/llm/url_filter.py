@@ -4,26 +4,32 @@ All rules are compiled to one Shift-And automaton (Baeza-Yates and Gonnet, 1992)
 glob. One pass over a URL, with a few operations per 64 positions and byte, tries them all. Nothing is shuffled.
 """
 
+import functools
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline import filesystem
 from shelfline.llm import tasks
 from shelfline.llm.documents import with_fields
 from shelfline.llm.texts import Texts
 from shelfline.llm.url_forms import UrlForm, normalized
+from shelfline.scaling.executors import reach
+from shelfline.scaling.workspace import new_folder
 
 Verdict = Literal["allow", "block"]
 
-# An automaton with this many states takes 1 GB in every worker. A longer list of rules has to be applied in parts.
-MAX_STATES = 1 << 24
+# An automaton with this many states takes 64 MB in every worker.
+MAX_STATES = 1 << 20
 
+_GLOB = pa.schema({"glob": pa.string(), "rule": pa.string(), "verdict": pa.string()})
 _BYTES = np.arange(256)
 _WITHIN_SEGMENT = _BYTES != ord("/")
 _CONTINUES_CHARACTER = _BYTES >> 6 == 2
@@ -70,30 +76,72 @@ UNWANTED_HOSTS = (
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "allow", form: UrlForm = normalized
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    default: Verdict = "allow",
+    form: UrlForm = normalized,
+    max_states: int = MAX_STATES,
 ) -> DataFrame:
     """Judge the `url` of every row by the first rule that matches. Adds `host`, `path`, `rule` and `verdict`.
 
     `form` gives the canonical host and path. Both are empty for a null URL or one without `://`. Where no rule matches,
     `rule` is null and the verdict is the `default`. URLs of any length are read whole, and every row is judged by its
-    URL alone. Each executor is sent the automaton once, which takes 64 bytes per byte of the globs. Globs of more than
-    `MAX_STATES` bytes together are refused.
-    """
-    names = [rule.name for rule in rules for _ in rule.globs] + [None]
-    verdicts = [rule.verdict for rule in rules for _ in rule.globs] + [default]
-    outcomes = {"rule": pa.array(names, pa.string()), "verdict": pa.array(verdicts)}
-    globs = [glob for rule in rules for glob in rule.globs]
-    automaton = pages.sparkSession.sparkContext.broadcast(GlobAutomaton(globs))
-
-    def judge(urls: pa.Array) -> tasks.Columns:
-        matches = automaton.value.first_matches(Texts.of(urls))
-        return {name: values.take(matches) for name, values in outcomes.items()}
+    URL alone.
 
+    An automaton has a state, of 64 bytes, for each byte of its globs. Up to `max_states`, it is broadcast. More rules
+    are stored in parts of that size, which tasks compile one at a time for the URLs that are still undecided.
+    """
+    spark = pages.sparkSession
+    parts = _share_out(spark, rules, max_states)
+    judged = tasks.per_row(spark, lambda urls: _judge(urls, parts(), default), "rule string, verdict string")
     host, path = form(F.col("url"))
-    judged = tasks.per_row(pages.sparkSession, judge, "rule string, verdict string")
     return with_fields(pages.withColumns({"host": host, "path": path}), judged(F.concat("host", "path")))
 
 
+class _Part:
+    """Consecutive globs as an automaton, with the rule and the verdict of each."""
+
+    def __init__(self, globs: pa.Table):
+        self.automaton, self.outcomes = GlobAutomaton(globs["glob"].to_pylist()), globs.drop_columns("glob")
+
+
+def _share_out(spark: SparkSession, rules: Sequence[UrlRule], max_states: int) -> Callable[[], Iterable[_Part]]:
+    """A function by which a task gets the parts, in the order of their rules."""
+    entries = [{"glob": glob, "rule": rule.name, "verdict": rule.verdict} for rule in rules for glob in rule.globs]
+    globs = pa.Table.from_pylist(entries, _GLOB)
+    states = tasks.byte_lengths(globs["glob"]) + 1
+    if states.sum() <= max_states:
+        whole = spark.sparkContext.broadcast([_Part(globs)])
+        return lambda: whole.value
+    folder, files = new_folder(spark, "url_rules"), []
+    for part in tasks.slices(states, max_states):
+        content, path = pa.BufferOutputStream(), f"{folder}/{part.start}.parquet"
+        pq.write_table(globs[part], content)
+        filesystem.write_bytes(spark, path, content.getvalue().to_pybytes())
+        files.append(filesystem.qualified(spark, path))
+    return functools.partial(_stored_parts, files)
+
+
+def _stored_parts(files: Sequence[str]) -> Iterator[_Part]:
+    for system, path in map(reach, files):
+        with pq.ParquetFile(path, filesystem=system) as stored:
+            globs = stored.read(use_threads=False)
+        yield _Part(globs)
+
+
+def _judge(urls: pa.Array, parts: Iterable[_Part], default: Verdict) -> tasks.Columns:
+    outcomes = {"rule": np.full(len(urls), None), "verdict": np.full(len(urls), default, object)}
+    undecided = np.arange(len(urls))
+    for part in parts:
+        matches = part.automaton.first_matches(Texts.of(urls.take(undecided)))
+        decided = matches < len(part.outcomes)
+        for name, values in outcomes.items():
+            values[undecided[decided]] = part.outcomes[name].take(matches[decided]).to_numpy()
+        if not len(undecided := undecided[~decided]):
+            break
+    return {name: pa.array(values, pa.string()) for name, values in outcomes.items()}
+
+
 class GlobAutomaton:
     """Each glob has a start state and one state per literal byte or `?`. A star lets the state before it stay on."""
 

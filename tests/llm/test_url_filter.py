@@ -97,6 +97,16 @@ def test_random_urls_get_the_rule_that_plain_comparisons_find(spark, make, out):
     assert found == [(key, *parts, sites.get(parts[2], "allow")) for key, parts in enumerate(expected)]
 
 
-def test_rules_too_large_to_broadcast_are_refused(make):
-    with pytest.raises(ValueError, match="too large"):
-        filter_urls(make("url string"), [UrlRule("huge", "block", ("x" * MAX_STATES,))])
+@pytest.mark.parametrize("max_states", [1, 300, MAX_STATES])
+def test_rules_too_large_to_broadcast_are_applied_in_parts_and_in_order(spark, make, monkeypatch, max_states):
+    sites = {f"s{number}.org/": "block" for number in range(20)} | {"s3.org/ok/": "allow", "org/": "allow"}
+    urls = [None, "https://a.com/", *(f"http://w.s{number}.org/{path}" for number in range(25) for path in ("", "ok/"))]
+    if max_states < MAX_STATES:
+        monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    rules = site_rules(*((verdict, site) for site, verdict in sites.items()))
+    found = filter_urls(make("page_id long, url string", *enumerate(urls)), rules, "block", max_states=max_states)
+    expected = [brute_force.url_verdict(url, sites)[2] for url in urls]
+    assert set(expected) == {None, *sites}
+    assert tuples_of(found, "page_id", "rule", "verdict") == [
+        (key, rule, sites.get(rule, "block")) for key, rule in enumerate(expected)
+    ]

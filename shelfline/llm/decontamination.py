@@ -1,8 +1,9 @@
 """Finding passages of benchmark items in training documents, and cutting them out.
 
 The corpus is never shuffled. Each task cuts its documents into shards, builds an FM-index over the words of a shard,
-and searches it for every window of the benchmark. Tasks read the benchmark from the shared folder a block at a time,
-so it may have any size. Words are compared as they are, not by hash, so the result is exact.
+and searches it for every window of the benchmark. The benchmark is split into numbered words once, and tasks read
+those from the shared folder a block at a time, so it may have any size. Words are compared as they are, not by hash, so
+the result is exact.
 """
 
 import functools
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
-from shelfline.llm.arrays import as_lists, as_structs, merge_spans, numbered, owners_of, ranges
+from shelfline.llm.arrays import as_lists, as_structs, merge_spans, numbered, offsets_of, owners_of, ranges
 from shelfline.llm.documents import SPANS, with_fields
 from shelfline.llm.fm_index import FmIndex
 from shelfline.llm.texts import ALPHANUMERIC, LOWER_CASE, Texts, Words
@@ -24,6 +25,8 @@ from shelfline.scaling.executors import reach
 from shelfline.scaling.workspace import materialize
 
 _RESULT = f"n_words long, n_hit long, item_ids array<string>, {SPANS}, clean_text binary"
+# A block of items: their ids and numbers of words, and all their words as places in the block's own vocabulary.
+_BLOCK = "item_ids array<string>, counts array<long>, words array<int>, vocabulary array<binary>"
 _END_OF_DOCUMENT = 1
 _FIRST_WORD = 2
 
@@ -44,8 +47,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, shard
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    items = materialize(benchmark.select(F.col("item_id").cast("string"), "text").hint("rebalance"))
-    search = functools.partial(_search_shard, item_files=items.inputFiles(), window=window)
+    items = benchmark.select(F.col("item_id").cast("string"), "text").hint("rebalance")
+    blocks = materialize(tasks.map_texts(items, _as_block, _BLOCK, shard_bytes))
+    search = functools.partial(_search_shard, item_files=blocks.inputFiles(), window=window)
     found = with_fields(docs, tasks.per_row(docs.sparkSession, search, _RESULT, shard_bytes)("text"))
     return found.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), "text"))
 
@@ -54,6 +58,13 @@ def _words(texts: Texts) -> Words:
     return texts.translated(LOWER_CASE).words(ALPHANUMERIC)
 
 
+def _as_block(items: pa.RecordBatch) -> tasks.Columns:
+    words = _words(Texts.of(items["text"]))
+    numbers, vocabulary = numbered(words.to_arrow())
+    lists = {"item_ids": items["item_id"], "counts": words.counts, "words": numbers, "vocabulary": vocabulary}
+    return {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+
+
 def _search_shard(shard: pa.Array, item_files: Sequence[str], window: int) -> tasks.Columns:
     texts = Texts.of(shard)
     words = _words(texts)
@@ -83,37 +94,42 @@ def _search_shard(shard: pa.Array, item_files: Sequence[str], window: int) -> ta
     }
 
 
-def _item_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _item_blocks(files: Sequence[str]) -> Iterator[dict[str, pa.Array]]:
     for file in files:
         system, path = reach(file)
-        with pq.ParquetFile(path, filesystem=system) as items:
-            for batch in items.iter_batches(batch_size=4096, use_threads=False):
-                yield from (batch[part] for part in tasks.slices(tasks.byte_lengths(batch["text"]), tasks.CHUNK_BYTES))
+        with pq.ParquetFile(path, filesystem=system) as blocks:
+            for block in blocks.iter_batches(batch_size=1, use_threads=False):
+                yield {name: block[name].flatten() for name in block.schema.names}
 
 
-def _possible_windows(index: FmIndex, symbols: np.ndarray, item_words: Words, window: int) -> tuple[np.ndarray, ...]:
-    """The items' windows, less those that a shorter search rules out.
+def _possible_windows(index: FmIndex, symbols: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The item, first word and length of the items' windows, less those that a shorter search rules out.
 
-    Probes of half a window are spaced so that every full window holds one. Most occur nowhere in the shard, and each
-    of those settles all its windows at once.
+    Probes of half a window are spaced so that every full window holds one. Most occur nowhere in the shard, so only
+    the few windows around the others are ever listed. A probe with a word that the shard lacks isn't even searched.
     """
-    rows, starts, lengths = item_words.windows(window)
-    probe_length = (window + 1) // 2
+    offsets, probe_length = offsets_of(counts), (window + 1) // 2
     spacing = window - probe_length + 1
     probes = np.arange(0, len(symbols) - probe_length + 1, spacing)
+    for step in range(probe_length):
+        probes = probes[symbols[probes + step] >= _FIRST_WORD]
     first, last = index.search(symbols, probes, np.full(len(probes), probe_length))
-    possible = lengths < window
-    possible[~possible] = (first < last)[(starts[~possible] + spacing - 1) // spacing]
-    return rows[possible], starts[possible], lengths[possible]
+    starts = (probes[first < last, None] - np.arange(spacing)).ravel()
+    starts = starts[starts >= 0]
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    whole = starts + window <= offsets[rows + 1]
+    short = np.flatnonzero((counts > 0) & (counts < window))
+    rows, starts = np.append(rows[whole], short), np.append(starts[whole], offsets[short])
+    return rows, starts, np.minimum(counts[rows], window)
 
 
 def _occurrences(
-    index: FmIndex, vocabulary: pa.Array, words: Words, items: pa.RecordBatch, window: int
+    index: FmIndex, vocabulary: pa.Array, words: Words, items: dict[str, pa.Array], window: int
 ) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[int, set]]]:
     """The first word and length of every occurrence of the items' windows, and documents with items found in them."""
-    item_words = _words(Texts.of(items["text"]))
-    symbols = pc.index_in(item_words.to_arrow(), vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
-    item_rows, starts, lengths = _possible_windows(index, symbols, item_words, window)
+    symbol_of = pc.index_in(items["vocabulary"], vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
+    symbols = symbol_of[items["words"].to_numpy()]
+    item_rows, starts, lengths = _possible_windows(index, symbols, items["counts"].to_numpy(), window)
     first, last = index.search(symbols, starts, lengths)
     found = first < last
 
@@ -121,7 +137,7 @@ def _occurrences(
     matches = np.stack((first, last, lengths))[:, found]
     (first, last, lengths), phrase_of = np.unique(matches, axis=1, return_inverse=True)
     ids_of_phrase = [set() for _ in first]
-    for phrase, item_id in zip(phrase_of, items["item_id"].take(item_rows[found]).to_pylist()):
+    for phrase, item_id in zip(phrase_of, items["item_ids"].take(item_rows[found]).to_pylist()):
         ids_of_phrase[phrase].add(item_id)
 
     positions, phrases = index.locate(ranges(first, last - first)), owners_of(last - first)

@@ -23,12 +23,13 @@ def test_hits_equal_a_plain_search_over_many_shards(make, documents):
     assert tuples_of(found, "doc_id", "n_words", "n_hit", "item_ids") == sorted((k, *v) for k, v in expected.items())
 
 
+@pytest.mark.parametrize("shard_bytes", [1, 200])
 @pytest.mark.parametrize("window", [1, 2, 7, 10])
-def test_a_single_window_is_found_wherever_it_lies_in_its_item(make, documents, window):
+def test_a_single_window_is_found_wherever_it_lies_in_its_item(make, documents, window, shard_bytes):
     words = [f"w{number}" for number in range(40)]
     items = [(1, "short"), (2, " ".join(words[:17])), (3, " ".join(words[17:]))]
     texts = numbered([" ".join(words[start : start + size]) for start in range(40) for size in (window - 1, window)])
-    found = decontaminate(documents(texts), make(ITEM, *items), window, shard_bytes=1)
+    found = decontaminate(documents(texts), make(ITEM, *items), window, shard_bytes)
     expected = brute_force.benchmark_hits(texts, items, window)
     assert tuples_of(found, "doc_id", "n_words", "n_hit", "item_ids") == sorted((k, *v) for k, v in expected.items())
 
@@ -48,6 +49,11 @@ def test_an_empty_benchmark_hits_nothing(make, documents):
     assert tuples_of(decontaminate(documents({1: "one two"}), make(ITEM)), "n_words", "n_hit") == [(2, 0)]
 
 
+def test_a_benchmark_without_any_word_hits_nothing(make, documents):
+    found = decontaminate(documents({1: "one two", 2: None}), make(ITEM, (1, None), (2, " - ")))
+    assert tuples_of(found, "n_words", "n_hit") == [(0, 0), (2, 0)]
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
     items = [(row["item_id"], row["text"]) for row in table_rows(sample_dir, "benchmark")]
     expected = [

@@ -1,13 +1,13 @@
 """Scoring quality with a byte-level convolutional network, which needs no tokenizer and knows no language.
 
-The network is fitted in a task, on a bounded sample of whole labelled texts. It has a few thousand weights, so it
-travels with the scoring function, and scoring needs no shuffle.
+Networks are fitted in tasks, from several random starts, on a bounded sample of whole labelled texts. The best one has
+a few thousand weights, so it travels with the scoring function, and scoring needs no shuffle.
 """
 
 import functools
 import itertools
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +25,18 @@ from shelfline.scaling.workspace import materialize, staging_folder
 
 # Adam's decay rates for the gradient and its square (Kingma and Ba, 2015).
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
+_FITTED = "seed long, loss double, layers array<binary>"
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds of the sample, the shape of the network, and how long it learns.
 
-    The sample has at most `max_examples` texts and `max_bytes` of text, which is what the fitting task holds. Learning
+    The sample has at most `max_examples` texts and `max_bytes` of text, which is what a fitting task holds. Learning
     ends after `steps` batches or `epochs` passes over the sample, whichever comes first.
+
+    A filter learns only from the bytes to which it responds most, so an unlucky start never sees a rare trait and ends
+    with a higher loss. Therefore `starts` networks are fitted, with the seeds from `seed` up, and the lowest loss wins.
     """
 
     max_examples: int = 10_000
@@ -46,6 +50,11 @@ class Training:
     batch_size: int = 16
     learning_rate: float = 0.02
     seed: int = 0
+    starts: int = 3
+
+    def __post_init__(self) -> None:
+        if self.starts < 1:
+            raise ValueError("starts must be at least 1")
 
     def initial_network(self) -> Network:
         """The weights from which learning starts."""
@@ -81,11 +90,14 @@ def train_quality_classifier(docs: DataFrame, labels: DataFrame, training: Train
         drawn = drawn_labels(labels, "quality", training.max_examples, staging)
         examples = materialize(docs.select("doc_id", "text").join(drawn, "doc_id").distinct(), staging)
         sample = first_within(examples, F.octet_length("text"), training.max_bytes, training.max_examples)
-        in_one_task = sample.select("place", "label", F.col("text").cast("binary")).groupBy()
-        fitted = in_one_task.applyInArrow(lambda rows: _fit(rows, training), "layer long, weights binary").collect()
-    layers = list(training.initial_network())
-    for layer, weights in fitted:
-        layers[layer] = np.frombuffer(weights, np.float32).reshape(layers[layer].shape)
+        seeds = F.explode(F.sequence(F.lit(training.seed), F.lit(training.seed + training.starts - 1))).alias("seed")
+        per_start = sample.select(seeds, "place", "label", F.col("text").cast("binary")).groupBy("seed")
+        fitted = per_start.applyInArrow(lambda rows: _fit(rows, training), _FITTED).collect()
+    initial = training.initial_network()
+    if not fitted:
+        return QualityClassifier(initial)
+    best = min(fitted, key=lambda fit: (fit.loss, fit.seed))
+    layers = (np.frombuffer(weights, np.float32).reshape(layer.shape) for weights, layer in zip(best.layers, initial))
     return QualityClassifier(Network(*layers))
 
 
@@ -121,9 +133,13 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training) -> Netw
 
 
 def _fit(sample: pa.Table, training: Training) -> pa.Table:
-    sample = sample.sort_by("place")
-    network = fit_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
-    return pa.table({"layer": np.arange(len(network)), "weights": [layer.tobytes() for layer in network]})
+    sample, seed = sample.sort_by("place"), sample["seed"][0].as_py()
+    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    network = fit_network(texts, labels, replace(training, seed=seed))
+    parts = tasks.slices(_padded_lengths(texts), tasks.CHUNK_BYTES)
+    logits = np.concatenate([network.logits(Texts.of(texts[part])) for part in parts])
+    loss = np.mean(np.logaddexp(0, np.where(labels, -logits, logits)))
+    return pa.table({"seed": [seed], "loss": [loss], "layers": [[layer.tobytes() for layer in network]]})
 
 
 def _padded_lengths(texts: pa.Array) -> np.ndarray:

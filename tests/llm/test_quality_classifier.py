@@ -58,13 +58,30 @@ def test_the_gradient_equals_finite_differences(network):
         assert (slope * step).sum() == pytest.approx(measured, rel=1e-4, abs=0)
 
 
-def test_a_flaw_is_found_anywhere_in_a_long_text_by_a_saved_classifier(spark, make, documents, out):
-    def flawed(text: str, place: int) -> str:
-        return f"{text[:place]}$$$#{text[place:]}"
+def flawed(text: str, place: int) -> str:
+    return f"{text[:place]}$$$#{text[place:]}"
 
-    draw = random.Random(5)
+
+def half_flawed(draw: random.Random) -> dict[int, str]:
+    """Texts of which those with an even id have one flaw, made up for the test."""
     texts = {key: prose(draw, draw.randint(10, 400)) for key in range(120)}
-    texts |= {key: flawed(texts[key], draw.randrange(len(texts[key]))) for key in range(0, 120, 2)}
+    return texts | {key: flawed(texts[key], draw.randrange(len(texts[key]))) for key in range(0, 120, 2)}
+
+
+def test_further_starts_make_up_for_one_that_never_sees_the_flaw(make, documents):
+    texts, unseen = (half_flawed(random.Random(seed)) for seed in (5, 6))
+    docs, labels = documents(texts), make(LABEL, *((key, key % 2) for key in texts))
+
+    def accuracy(starts: int) -> float:
+        network = train_quality_classifier(docs, labels, Training(seed=1, starts=starts)).network
+        return np.mean((network.logits(Texts.of(pa.array(unseen.values()))) > 0) == np.array(list(unseen)) % 2)
+
+    assert accuracy(starts=1) < 0.7 and accuracy(starts=3) == 1
+
+
+def test_a_flaw_is_found_anywhere_in_a_long_text_by_a_saved_classifier(spark, make, documents, out):
+    draw = random.Random(5)
+    texts = half_flawed(draw)
     labels = make(LABEL, *((key, key % 2) for key in texts), (1, 0), (None, 1), (2, None), (999, 0))
     train_quality_classifier(documents(texts), labels).save(spark, out)
 

@@ -52,19 +52,23 @@ def totals_of(star: Star) -> dict[str, DataFrame]:
 
 
 def updated_totals(
-    totals: Totals, star: Star, removed: DataFrame, added: DataFrame, neighbours: DataFrame, staging: str
+    totals: Totals, star: Star, removed: DataFrame, added: DataFrame, staging: str, earlier: Star | None = None
 ) -> dict[str, DataFrame]:
-    """The totals after products were `removed` and `added`; a changed product is both.
+    """The totals of the `star` that came about as products were `removed` and `added`; a changed product is both.
 
-    `neighbours` holds the products after the change, or at least those of every category that lost one.
+    Of its products, only the categories that may have lost a lowest or highest price are read. If the dimensions have
+    changed too, `earlier` holds those under which the removed products were counted.
     """
-    signed = union_all(rows.withColumn("sign", F.lit(sign)) for sign, rows in ((-1, removed), (1, added)))
-    shares = materialize(_shares(signed, star), staging)
+    lost, gained = removed.withColumn("sign", F.lit(-1)), added.withColumn("sign", F.lit(1))
+    counted = [(union_all([lost, gained]), star)] if earlier is None else [(lost, earlier), (gained, star)]
+    shares = materialize(union_all(_shares(*each) for each in counted), staging)
     may_have_lost = (F.min("lost_price") <= F.min("min_price")) | (F.max("lost_price") >= F.max("max_price"))
     merged = _category_totals(union_all([totals["category_totals"], shares]), may_have_lost.alias("stale"))
     merged = materialize(merged.withColumn("group", F.struct(*_CATEGORY_GROUP)), staging)
 
-    priced = _shares(neighbours.where(F.col("price") > 0).withColumn("sign", F.lit(1)), star)
+    categories = [key for (key,) in merged.where("stale").select("category_id").distinct().collect()]
+    neighbours = star["products"].where(F.col("category_id").isin(categories) & (F.col("price") > 0))
+    priced = _shares(neighbours.withColumn("sign", F.lit(1)), star)
     grouped = priced.withColumn("group", F.struct(*_CATEGORY_GROUP))
     affected = join_lookup(grouped, merged.where("stale").select("group"), ["group"], "semi")
     extremes = affected.groupBy("group").agg(F.struct(*_extremes()).alias("anew"))

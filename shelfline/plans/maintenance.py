@@ -1,7 +1,7 @@
 """Jobs that change a stored warehouse. Each commits once, so a failed run leaves the old version readable.
 
 The ids of the edits that a job has applied or refused are committed with their effects, and later runs skip them.
-Edits rewrite only the categories and dimensions in which they change or delete a row.
+Edits rewrite only the product files and dimensions in which they change or delete a row.
 """
 
 from collections.abc import Mapping
@@ -15,7 +15,8 @@ from shelfline.operators import dimension_edits, matching
 from shelfline.operators import edits as editing
 from shelfline.operators import star as stars
 from shelfline.plans.results import JobResult, count_rows, finish
-from shelfline.scaling.joins import union_all
+from shelfline.scaling.joins import join_lookup, union_all
+from shelfline.scaling.pruning import narrowed
 from shelfline.scaling.workspace import materialize, run_together, staging_folder
 from shelfline.sources.inputs import Input, load, load_catalog
 from shelfline.sources.parquet import write_parquet
@@ -46,6 +47,10 @@ class Effect(NamedTuple):
     edits: DataFrame
     counts: dict[str, int]
 
+    def products(self, tables: VersionedTables) -> DataFrame:
+        """All products as they will be after the commit."""
+        return _with_untouched(self.rewrite.rows, tables, self.rewrite)
+
     def commit(self, tables: VersionedTables, others: Mapping[str, DataFrame] | None = None) -> None:
         """Make it the next version, in which some `others` of the warehouse's tables are replaced as well."""
         _commit(tables, self.rewrite, self.edits, {**self.dimensions, **(others or {})})
@@ -174,8 +179,14 @@ def merge_brand_spellings(spark: SparkSession, warehouse: str, start_from: str |
     """Merge brands that differ only in case, accents or spacing. Returns what became of each brand."""
     tables, star, audit = _begin(spark, warehouse, start_from)
     spellings = write_parquet(matching.group_brand_spellings(star["brands"], star["products"]), f"{audit}/spellings")
-    merged = tables.commit(replace=matching.merge_brands(star["products"], spellings))
-    return finish(spellings, audit, **count_rows({"brands_before": spellings, **merged}))
+    absorbed = spellings.where(F.col("brand_id") != F.col("merged_id")).select("brand_id")
+    with staging_folder(spark) as staging:
+        users = join_lookup(narrowed(star["products"], brand_id=absorbed), absorbed, ["brand_id"], "semi")
+        before = materialize(users, staging)
+        merged = matching.merge_brands(before, spellings)
+        rewrite = copy_on_write(tables, merged["products"], before)
+        tables.commit({"brands": merged["brands"]}, {"products": rewrite.rows}, rewrite.stale)
+    return finish(spellings, audit, **count_rows({"brands_before": spellings, **tables.read("brands", "products")}))
 
 
 def _begin(spark: SparkSession, warehouse: str, start_from: str | None) -> tuple[VersionedTables, stars.Star, str]:
@@ -222,7 +233,11 @@ def _commit(
     tables: VersionedTables, rewrite: Rewrite, edits: DataFrame, replace: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """Returns the products that were written, with their audit columns."""
-    return tables.commit(replace, {"products": rewrite.rows, **_handled(edits)}, rewrite.stale)["products"]
+    merged, handled = tables.due_for_merging(HANDLED_EDITS, tables.folders(HANDLED_EDITS)), _handled(edits)
+    if merged:
+        earlier = tables.read_folders(HANDLED_EDITS, merged)
+        handled = _handled(earlier.unionByName(handled[HANDLED_EDITS]).sortWithinPartitions("edit_id"))
+    return tables.commit(replace, {"products": rewrite.rows, **handled}, rewrite.stale + merged)["products"]
 
 
 def _with_untouched(written: DataFrame, tables: VersionedTables, rewrite: Rewrite) -> DataFrame:

@@ -15,7 +15,9 @@ from shelfline.operators.report_totals import FROM_TOTALS, TOTALS, Totals
 from shelfline.operators.star import Star
 from shelfline.plans.maintenance import NO_EDITS, work_out_edits
 from shelfline.plans.results import JobResult, finish
-from shelfline.scaling.workspace import materialize, run_together, staging_folder
+from shelfline.scaling.joins import fits_broadcast
+from shelfline.scaling.pruning import narrowed
+from shelfline.scaling.workspace import estimated_bytes, materialize, run_together, staging_folder
 from shelfline.sources.inputs import Input, load
 from shelfline.sources.versions import VersionedTables
 from shelfline.sources.warehouse import CORE_REPORTS, audit_folder, open_warehouse, product_folders
@@ -24,19 +26,20 @@ from shelfline.sources.warehouse import CORE_REPORTS, audit_folder, open_warehou
 def maintain_reports(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Apply a batch of edits as `apply_edits` does, and bring the warehouse's core reports up to date with it.
 
-    The reports are built from all products only the first time, and after another job has changed the warehouse. A
-    batch without new edits changes nothing. Returns every figure of the reports in the summary's `version`.
+    If other jobs have changed the warehouse since the last run, the reports first catch up from the files that differ.
+    They are `rebuilt` from all products only the first time, and where that is cheaper. A batch without new edits
+    changes nothing. Returns every figure of the reports in the summary's `version`.
     """
     tables = open_warehouse(spark, warehouse, start_from)
     if not tables.version:
         raise FileNotFoundError(f"no warehouse at {warehouse}")
     with staging_folder(spark) as staging:
-        if rebuilt := not tables.is_fresh(CORE_REPORTS):
+        if rebuilt := not (tables.is_fresh(CORE_REPORTS) or _catch_up(spark, warehouse, tables, staging)):
             _build_from_all_products(tables, staging)
         star, audit = tables.read(*schemas.STAR), audit_folder(warehouse, tables)
         if effect := work_out_edits(tables, load(spark, edits, schemas.ROW_EDIT), audit, staging):
-            changes = effect.removed, effect.added, effect.rewrite.rows
-            totals = report_totals.updated_totals(tables.read(*TOTALS), star, *changes, staging)
+            after = star | {"products": effect.products(tables)}
+            totals = report_totals.updated_totals(tables.read(*TOTALS), after, effect.removed, effect.added, staging)
             effect.commit(tables, _with_reports(totals, star, staging))
     figures = report_totals.as_figures(tables.read(CORE_REPORTS)[CORE_REPORTS])
     counts = effect.counts if effect else NO_EDITS
@@ -54,6 +57,36 @@ def show_maintained_report(spark: SparkSession, name: str, warehouse: str, versi
     return JobResult(rows, {"version": tables.version})
 
 
+def _catch_up(spark: SparkSession, warehouse: str, tables: VersionedTables, staging: str) -> bool:
+    """Update outdated reports by what changed since their version, unless that is gone or a full read costs less.
+
+    The rows of files that have gone are taken off, and those of new files added. A product in another file is counted
+    anew if a dimension row that it refers to has come or gone, since it counts only while all three exist.
+    """
+    star, reported = tables.read(*schemas.STAR), tables.last_written(CORE_REPORTS)
+    if reported is None or not tables.still_has(reported):
+        return False
+    if product_folders(tables).mixed or fits_broadcast(star["products"]):
+        return False
+    then = open_warehouse(spark, warehouse, version=reported)
+    new_files = tables.folders("products", without=then.folders("products"))
+    gone = then.read_folders("products", then.folders("products", without=tables.folders("products")))
+    new = tables.read_folders("products", new_files)
+    if estimated_bytes(gone) + estimated_bytes(new) >= estimated_bytes(star["products"]):
+        return False
+
+    earlier, shifted = then.read(*(each.table for each in schemas.DIMENSIONS)), {}
+    for each in schemas.DIMENSIONS:
+        if then.folders(each.table) != tables.folders(each.table):
+            ids = earlier[each.table].union(star[each.table]).groupBy(F.col("id").alias(each.key)).count()
+            shifted[each.key] = ids.where(F.col("count") == 1)
+    recounted = narrowed(tables.read_folders("products", tables.folders("products", without=new_files)), **shifted)
+    changes = gone.union(recounted), new.union(recounted)
+    totals = report_totals.updated_totals(tables.read(*TOTALS), star, *changes, staging, earlier)
+    tables.commit(replace=_with_reports(totals, star, staging))
+    return True
+
+
 def _build_from_all_products(tables: VersionedTables, staging: str) -> None:
     """This also splits adopted products by category, so that no batch has to."""
     star, mixed = tables.read(*schemas.STAR), product_folders(tables).mixed

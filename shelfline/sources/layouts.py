@@ -49,12 +49,20 @@ class Plain:
 
 @dataclass(frozen=True)
 class Partitioned(Plain):
-    """A subfolder per value of a whole-number column. A folder that is not split like this is read just as well."""
+    """A subfolder per value of a whole-number column. A folder that is not split like this is read just as well.
+
+    Where files are `sorted_by` a key, a filter for one key reads one short page of each file at most.
+    """
 
     column: str
+    sorted_by: str | None = None
 
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
-        return write_parquet(rows, folder, self.column)
+        if self.sorted_by is None:
+            return write_parquet(rows, folder, self.column)
+        ordered = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, self.sorted_by)
+        ordered.write.options(**_SHORT_PAGES).partitionBy(self.column).parquet(folder)
+        return read_parquet(rows.sparkSession, folder, rows.schema)
 
     def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType) -> list[DataFrame]:
         by_file_system = defaultdict(list)
@@ -73,12 +81,13 @@ class Partitioned(Plain):
         return [f"/{name}" for name in names] if all(map(self.is_partition, names)) else [""]
 
     def is_partition(self, folder: str) -> bool:
-        """Whether the folder is the subfolder of one value."""
-        return folder.rpartition("/")[2].startswith(f"{self.column}=")
+        """Whether the path is the subfolder of one value, or a file in it."""
+        *_, parent, name = ["", *folder.split("/")]
+        return (parent if name.startswith("part-") else name).startswith(f"{self.column}=")
 
     def value_of(self, partition: str) -> int | None:
-        """The value that such a subfolder holds."""
-        value = partition.rpartition("=")[2]
+        """The value that such a subfolder or file holds."""
+        value = partition.rpartition("=")[2].partition("/")[0]
         return None if value == _NULL_PARTITION else int(value)
 
     def name_of(self, value: int | None) -> str:
@@ -86,18 +95,6 @@ class Partitioned(Plain):
         return f"{self.column}={_NULL_PARTITION if value is None else value}"
 
 
-@dataclass(frozen=True)
-class SortedPartitions(Partitioned):
-    """Subfolders whose files are sorted by a key. A filter for one key reads one short page of each file at most."""
-
-    key: str
-
-    def write(self, rows: DataFrame, folder: str) -> DataFrame:
-        ordered = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, self.key)
-        ordered.write.options(**_SHORT_PAGES).partitionBy(self.column).parquet(folder)
-        return read_parquet(rows.sparkSession, folder, rows.schema)
-
-
 @dataclass(frozen=True)
 class Bucketed(Plain):
     """One sorted file per hash bucket of a column. A join on that column shuffles only its other side.

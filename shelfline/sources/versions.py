@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,27 @@ def is_versioned(spark: SparkSession, root: str) -> bool:
     return bool(filesystem.list_names(spark, f"{root}/versions"))
 
 
+def is_own(folder: str) -> bool:
+    """Whether one of a table's `folders` was written by a commit, rather than adopted."""
+    return folder.startswith(_OWN)
+
+
+def own_file(uri: str) -> str:
+    """How a file that a commit wrote is named among a table's `folders`."""
+    return f"{_OWN}data/{uri.rpartition('/data/')[2]}"
+
+
+def _folder_of(path: str) -> str:
+    parent, _, name = path.rpartition("/")
+    return parent if is_own(path) and name.startswith("part-") else path
+
+
 class VersionedTables:
     """Tables that change together. A run that fails before its commit leaves the last version as it was.
 
-    `<root>/versions/<number>.json` lists the folders that make up each table in that version. Nothing is ever
-    deleted, so a reader of an older version is not disturbed. There may be one writer at a time.
+    `<root>/versions/<number>.json` lists the folders that make up each table in that version; a folder that has
+    lost some of its files is listed as the remaining ones. Nothing is ever deleted, so a reader of an older version is
+    not disturbed. There may be one writer at a time.
     """
 
     def __init__(
@@ -49,7 +66,7 @@ class VersionedTables:
         self.version = version or latest
         self._folders: dict[str, list[str]] = {table: [] for table in schemas}
         if self.version:
-            self._folders |= filesystem.read_json(spark, f"{root}/versions/{self.version:010d}.json")
+            self._folders |= filesystem.read_json(spark, self._manifest(self.version))
 
     def read(self, *tables: str) -> dict[str, DataFrame]:
         """The given tables, or all, as of this version. Before their first commit they are empty."""
@@ -69,17 +86,36 @@ class VersionedTables:
         Of a large table, only adopted folders are scanned, as their files may lack the statistics that tell it.
         """
         folders, rows = self._folders[table], self.read(table)[table]
-        own = [] if fits_broadcast(rows) else [self._resolve(each) for each in folders if each.startswith(_OWN)]
+        own = [] if fits_broadcast(rows) else [self._resolve(each) for each in folders if is_own(each)]
         found = []
         if own:
             found += highest_in_footers(self._spark, own, key).first()
-            rows = self.read_folders(table, [each for each in folders if not each.startswith(_OWN)])
+            rows = self.read_folders(table, [each for each in folders if not is_own(each)])
         found += rows.agg(F.max(key)).first()
         return max((value for value in found if value is not None), default=0)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that make up a table. The files in one never change."""
-        return list(self._folders[table])
+    def folders(self, table: str, without: Collection[str] = ()) -> list[str]:
+        """The folders that make up a table, oldest first, `without` some folders or files. Those never change."""
+        dropped = set(without)
+        opened, paths = {_folder_of(path) for path in dropped} - dropped, []
+        for folder in self._folders[table]:
+            if folder in opened:
+                paths += [f"{folder}/{name}" for name in filesystem.list_names(self._spark, self._resolve(folder))]
+            else:
+                paths.append(folder)
+        return [path for path in paths if dropped.isdisjoint((path, _folder_of(path)))]
+
+    def due_for_merging(self, table: str, folders: Sequence[str]) -> list[str]:
+        """Of `folders` from `MAX_PARTS` writes or more, the recent ones, which the next write should take in.
+
+        What outweighs all later writes twice over stays, so that small changes don't have a large part copied.
+        """
+        parts = [list(paths) for _, paths in groupby(folders, _folder_of)]
+        if len(parts) < MAX_PARTS:
+            return []
+        sizes = [estimated_bytes(self.read_folders(table, part)) for part in parts]
+        first = next((n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :])), MAX_PARTS - 1)
+        return [path for part in parts[first:] for path in part]
 
     def parts(self, table: str) -> int:
         """The number of a table's folders."""
@@ -87,7 +123,21 @@ class VersionedTables:
 
     def is_fresh(self, table: str) -> bool:
         """Whether the commit that made this version wrote to the table."""
-        return any(folder.startswith(f"{_OWN}data/v{self.version}_") for folder in self._folders[table])
+        return self.last_written(table) == self.version
+
+    def last_written(self, table: str) -> int | None:
+        """The version that wrote the newest of the table's folders, if any did."""
+        start = f"{_OWN}data/v"
+        written = (folder.removeprefix(start) for folder in self._folders[table] if folder.startswith(start))
+        return max((int(name.partition("_")[0]) for name in written), default=None)
+
+    def still_has(self, version: int) -> bool:
+        """Whether an earlier version can be read, which it cannot once a retention rule has taken a part of it."""
+        if not filesystem.exists(self._spark, self._manifest(version)):
+            return False
+        listed = filesystem.read_json(self._spark, self._manifest(version))
+        former = {*chain(*listed.values())} - {*chain(*self._folders.values())}
+        return all(filesystem.exists(self._spark, self._resolve(folder)) for folder in former)
 
     def adopt(self, paths: Mapping[str, str]) -> None:
         """Make existing Parquet datasets the next version, without copying them. They must then stay as they are."""
@@ -98,7 +148,7 @@ class VersionedTables:
 
     def take_in_adopted(self, copy: Callable[[str, str], object]) -> None:
         """Have the adopted datasets still in use copied under the root, and switch to the copies."""
-        adopted = {folder for folders in self._folders.values() for folder in folders if not folder.startswith(_OWN)}
+        adopted = {folder for folders in self._folders.values() for folder in folders if not is_own(folder)}
         copies = {folder: f"{_OWN}data/{unique_name('adopted')}/{folder.rpartition('/')[2]}" for folder in adopted}
         for folder, own in copies.items():
             copy(folder, self._resolve(own))
@@ -111,13 +161,12 @@ class VersionedTables:
         append: Mapping[str, DataFrame] | None = None,
         drop: Collection[str] = (),
     ) -> dict[str, DataFrame]:
-        """Replace some tables and append to others, which may `drop` some `folders`; all at once or not at all.
+        """Replace some tables and append to others, which may `drop` folders or files; all at once or not at all.
 
         Returns the rows just written, as read back. They may carry audit columns, which `read` leaves out.
         """
-        append, dropped = append or {}, set(drop)
-        kept = {table: [folder for folder in self._folders[table] if folder not in dropped] for table in append}
-        return self._write({**(replace or {}), **append}, kept)
+        kept = {table: self.folders(table, without=drop) for table in append or {}}
+        return self._write({**(replace or {}), **(append or {})}, kept)
 
     def compact(self, table: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Once a table has more than `MAX_PARTS` parts, rewrite the recent ones as one.
@@ -131,6 +180,9 @@ class VersionedTables:
         first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), MAX_PARTS - 1)
         self._write({table: merge(self.read_folders(table, folders[first:]))}, kept={table: folders[:first]})
 
+    def _manifest(self, version: int) -> str:
+        return f"{self._root}/versions/{version:010d}.json"
+
     def _resolve(self, folder: str) -> str:
         return f"{self._root}/{folder.removeprefix(_OWN)}" if folder.startswith(_OWN) else folder
 

@@ -1,7 +1,8 @@
 """The stored warehouse: the star schema in versions, with the edits that it has dealt with and its core reports.
 
-Products lie in a folder per category, and a change copies only the folders that lose or alter a row. Their files are
-sorted by id, so finding the rows to change takes a few pages of that column rather than all of it.
+Products lie in a folder per category, and a change copies only the files that lose or alter a row. So even a category
+with a third of all products is cheap to edit. The files are sorted by id, so finding the rows to change takes a few
+pages of that column rather than all of it.
 """
 
 from collections import defaultdict
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.operators.report_totals import FROM_TOTALS, TOTALS
-from shelfline.scaling.joins import union_all
+from shelfline.scaling.joins import fits_broadcast, union_all
 from shelfline.scaling.pruning import narrowed
 from shelfline.schemas import FACT_PARTITION
 from shelfline.sources import intents, versions
-from shelfline.sources.layouts import SortedPartitions
+from shelfline.sources.layouts import Partitioned
 from shelfline.sources.parquet import table_path
 from shelfline.sources.stored_reports import REPORTS
 from shelfline.sources.versions import VersionedTables
@@ -30,7 +31,7 @@ TABLES = {
     **TOTALS,
     CORE_REPORTS: schemas.struct(**{name: REPORTS[name].schema for name in FROM_TOTALS}),
 }
-BY_CATEGORY = SortedPartitions(FACT_PARTITION, "id")
+BY_CATEGORY = Partitioned(FACT_PARTITION, sorted_by="id")
 
 
 class ProductFolders(NamedTuple):
@@ -41,7 +42,7 @@ class ProductFolders(NamedTuple):
 
 
 class Rewrite(NamedTuple):
-    """The product `rows` to write in place of the `stale` folders. The `kept` folders are not touched."""
+    """The product `rows` to write in place of the `stale` folders and files. The `kept` ones are not touched."""
 
     rows: DataFrame
     stale: list[str]
@@ -98,18 +99,31 @@ def unhandled_edits(edits: DataFrame, tables: VersionedTables) -> DataFrame:
 def copy_on_write(tables: VersionedTables, added: DataFrame | None = None, removed: DataFrame | None = None) -> Rewrite:
     """What to write so that the stored products lose the `removed` rows and gain the `added` ones.
 
-    A category that only gains rows gets a further folder, until it has so many that they are merged.
+    The rows go to a further folder of their category, until that has so many that its recent ones are merged.
     """
     by_category, mixed = product_folders(tables)
     changes = {loses: rows for loses, rows in ((False, added), (True, removed)) if rows is not None}
     marked = union_all(rows.select(FACT_PARTITION, F.lit(loses).alias("loses")) for loses, rows in changes.items())
     touched = dict(marked.groupBy(FACT_PARTITION).agg(F.bool_or("loses")).collect())
-    stale = mixed if any(touched.values()) else []
-    for category, folders in by_category.items():
-        if category in touched and (touched[category] or len(folders) >= versions.MAX_PARTS):
-            stale = stale + folders
+    stale, searched = mixed if any(touched.values()) else [], []
+    for category in touched.keys() & by_category:
+        merged = tables.due_for_merging("products", by_category[category])
+        stale += merged
+        if touched[category]:
+            searched += sorted({*by_category[category]} - {*merged})
+    stale += _holding(tables, searched, removed)
     staying = tables.read_folders("products", stale)
     if removed is not None:
         staying = staying.join(removed, "id", "anti")
-    kept = sorted({*tables.folders("products")} - {*stale})
+    kept = tables.folders("products", without=stale)
     return Rewrite(staying if added is None else union_all([staying, added]), stale, kept)
+
+
+def _holding(tables: VersionedTables, folders: list[str], products: DataFrame) -> list[str]:
+    """The files of the folders that hold any of the products. Adopted folders, and small ones, are taken whole."""
+    own = [folder for folder in folders if versions.is_own(folder)]
+    if not own or fits_broadcast(stored := tables.read_folders("products", own)):
+        return folders
+    located = narrowed(stored, id=products).select("id", F.input_file_name().alias("file"))
+    files = located.join(products, "id", "semi").select("file").distinct().collect()
+    return sorted({*folders} - {*own}) + [versions.own_file(file) for (file,) in files]

@@ -55,6 +55,18 @@ def with_findings(docs: DataFrame, key: Column, findings: DataFrame, results: Re
     return joined.withColumns(dict(results(F.col(found)))).drop(found)
 
 
+def with_values(docs: DataFrame, key: Column, values: DataFrame) -> DataFrame:
+    """Add the other columns of a stored table that has one `row` for every document's `key`.
+
+    No filter could spare a document the shuffle here, so documents that have places meet their values there.
+    """
+    row, found, names = unique_name("row"), unique_name("found"), values.drop("row").columns
+    packed = values.select(F.col("row").alias(row), F.struct(*names).alias(found))
+    keyed = docs.withColumn(row, key)
+    joined = join_in_place(keyed, packed, row) if has_places(keyed) else keyed.join(packed, row, "left")
+    return joined.withColumns({name: F.col(found)[name] for name in names}).drop(row, found)
+
+
 def only_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     """One document for each `row` of `chosen`, with the other columns of `chosen` added."""
     row = unique_name("row")

@@ -30,7 +30,8 @@ from shelfline.llm.arrays import numbered, opens_run, sort_keys
 from shelfline.llm.texts import Texts
 from shelfline.scaling.executors import reach, ship_library
 
-PARTIAL_SUMS = "shard long, buckets binary, remainders binary, sums binary"
+# Most sums equal the `usual` one of their column. A bit per sum tells those that differ, and `sums` has only these.
+PARTIAL_SUMS = "shard long, buckets binary, remainders binary, usual binary, differs binary, sums binary"
 SHARDS_PER_WRITER = 32
 _BUCKETS = 1 << 16
 # Where a shard's arrays start in its file, each counted in its own unit, and how wide its row numbers are.
@@ -51,22 +52,30 @@ class HashArrays:
         order = _rough_order(hashes)
         hashes, sums = _sum_runs(hashes[order], values.take(order, axis=0))
         shards, keys = self._split(hashes)
-        offsets = _run_offsets(shards)
+        offsets, sums = _run_offsets(shards), sums.astype(np.float32)
+        usual = _usual_row(sums)
+        differs = sums != usual
+        unusual = np.flatnonzero(differs)
 
-        def packed(array: np.ndarray, per_entry: int = 1) -> pa.Array:
-            return Texts(array.reshape(-1).view(np.uint8), offsets * array.itemsize * per_entry).to_arrow()
+        def packed(array: np.ndarray, starts: np.ndarray = offsets) -> pa.Array:
+            return Texts(array.reshape(-1).view(np.uint8), starts * array[:1].nbytes).to_arrow()
 
         return {
             "shard": shards[offsets[:-1]],
             "buckets": packed((keys >> 32).astype(np.uint16)),
             "remainders": packed(keys.astype(np.uint32)),
-            "sums": packed(sums.astype(np.float32), self.width),
+            "usual": packed(usual.repeat(len(offsets) - 1, axis=0), np.arange(len(offsets))),
+            "differs": packed(np.packbits(differs, axis=1)),
+            "sums": packed(sums.take(unusual), np.searchsorted(unusual, offsets * self.width)),
         }
 
-    def write(self, parts: DataFrame, finish: Callable[[np.ndarray], Iterable[int]]) -> list[int]:
+    def write(
+        self, parts: DataFrame, finish: Callable[[np.ndarray], Iterable[int]], files: range | None = None
+    ) -> list[int]:
         """Add up all partial sums and store the table. Safe to repeat. A larger table is written by more tasks.
 
         `finish` gets each shard's rows, may adjust them in place, and returns a few counts. Returns their totals.
+        Given consecutive `files`, only these are stored, and `parts` must have only their hashes.
         """
 
         def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,9 +83,11 @@ class HashArrays:
                 yield pa.record_batch({"counts": [self._write_file(file, shards, finish)]})
 
         ship_library(parts.sparkSession)
-        all_shards = parts.sparkSession.range(1 << self.shard_bits).toDF("shard")
+        files = range(1 << self.file_bits) if files is None else files
+        first, end = files.start << self._inner_bits, files.stop << self._inner_bits
+        all_shards = parts.sparkSession.range(first, end).toDF("shard")
         parts = parts.unionByName(all_shards, allowMissingColumns=True)
-        file, writers = F.shiftright("shard", self._inner_bits), (1 << self.shard_bits) // SHARDS_PER_WRITER
+        file, writers = F.shiftright("shard", self._inner_bits), (end - first) // SHARDS_PER_WRITER
         is_large = writers > int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         by_file = parts.repartition(writers, file) if is_large else parts.repartition(file)
         counts = by_file.sortWithinPartitions("shard").mapInArrow(write_files, "counts array<long>").collect()
@@ -98,6 +109,11 @@ class HashArrays:
         """The number of the file in which each hash is looked up."""
         return self._split(hashes)[0] >> self._inner_bits
 
+    def stored_bytes(self) -> int:
+        """The size of the table's files."""
+        system, path = reach(self.folder)
+        return sum(file.size for file in system.get_file_info(fs.FileSelector(path)) if file.extension == "bin")
+
     @property
     def _inner_bits(self) -> int:
         return self.shard_bits - self.file_bits
@@ -113,7 +129,7 @@ class HashArrays:
         self, file: int, shards: Iterable[pa.RecordBatch], finish: Callable[[np.ndarray], Iterable[int]]
     ) -> np.ndarray:
         layouts, counts = [], 0
-        with _new_file(self._path(file)) as stream:
+        with new_file(self._path(file)) as stream:
             stream.write(np.zeros(self.width))
             for keys, sums in map(self._add_up, shards):
                 counts += np.fromiter(finish(sums), np.int64)
@@ -127,7 +143,11 @@ class HashArrays:
 
         buckets = unpacked("buckets", np.uint16).astype(np.int64)
         order, keys = sort_keys(buckets << 32 | unpacked("remainders", np.uint32))
-        return _sum_runs(keys, unpacked("sums", np.float32).reshape(-1, self.width).take(order, axis=0))
+        entries = tasks.byte_lengths(parts["buckets"].drop_null()) // 2
+        sums = unpacked("usual", np.float32).reshape(-1, self.width).repeat(entries, axis=0)
+        bits = unpacked("differs", np.uint8).reshape(-1, (self.width + 7) // 8)
+        sums.put(np.flatnonzero(np.unpackbits(bits, axis=1, count=self.width).view(bool)), unpacked("sums", np.float32))
+        return _sum_runs(keys, sums.take(order, axis=0))
 
 
 class _MappedFile:
@@ -151,6 +171,21 @@ class _MappedFile:
         return self._rows.take((rows + code) * ((low < end) & (self._numbers[low] == wanted)), axis=0)
 
 
+def without_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in the order of their shards, with hardly any of them twice, and the place of each among those."""
+    order = _rough_order(hashes)
+    in_order, places = hashes[order], np.empty_like(order)
+    opens = opens_run(in_order)
+    places[order] = np.cumsum(opens) - 1
+    return in_order[opens], places
+
+
+def _usual_row(sums: np.ndarray) -> np.ndarray:
+    """Each column's median in the first rows, which is the majority's value if there is one. Any row would be right."""
+    first = np.sort(sums[:255], axis=0)
+    return first[len(first) // 2 :][:1]
+
+
 def _rough_order(hashes: np.ndarray) -> np.ndarray:
     """By the top 36 bits, which sorts quickly, keeps shards together and hardly ever parts equal hashes."""
     return sort_keys((hashes >> 28).view(np.int64))[0]
@@ -200,7 +235,7 @@ def _append_shard(stream: pa.NativeFile, keys: np.ndarray, sums: np.ndarray) ->
 
 
 @contextmanager
-def _new_file(uri: str) -> Iterator[pa.NativeFile]:
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
     """The file appears whole or not at all, so a task that is lost or run twice does no harm."""
     system, path = reach(uri)
     draft = f"{path}.{uuid.uuid4().hex}.draft"

@@ -6,12 +6,14 @@ looks its count up in the table above and contributes that fraction of it. So al
 which combine before the shuffle, and neither a frequent word nor a frequent context makes a large group.
 
 Every worker maps a model that is small enough for that, and texts are then scored where they lie. With a larger one,
-the look-ups are routed to the tasks that own its files. The scores are the same.
+the look-ups are routed to the tasks that own its files, for a share of the texts at a time. The scores are the same.
 """
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 from shelfline import filesystem
 from shelfline.llm import tasks
 from shelfline.llm.arrays import row_sums
-from shelfline.llm.documents import ROW_KEY, row_key, with_fields, with_findings
+from shelfline.llm.documents import ROW_KEY, row_key, with_fields, with_values
 from shelfline.llm.hash_arrays import PARTIAL_SUMS, SHARDS_PER_WRITER, HashArrays
-from shelfline.llm.routed_look_ups import LookUp, map_with_look_ups
+from shelfline.llm.routed_look_ups import Answers, LookUp, in_turns, scanned_alike
 from shelfline.llm.texts import LOWER_CASE, NOT_SPACE, Texts, mix
+from shelfline.scaling.joins import union_all
 from shelfline.scaling.workspace import dropping_shuffle_files, materialize, staging_folder, unique_name
 
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
@@ -56,7 +59,7 @@ class LanguageModel:
 
     `discounts` go from the lowest order to the highest. `tokens` and `vocabulary` are the training tokens and the
     distinct ones. `followers` and `discounted` are the sums of the empty context. A `routed` model is too large for
-    one executor.
+    one executor, which maps at most `mapped_bytes` of its tables in any step.
     """
 
     tables: str
@@ -69,6 +72,7 @@ class LanguageModel:
     vocabulary: int = 0
     followers: int = 0
     discounted: float = 0.0
+    mapped_bytes: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
@@ -100,6 +104,7 @@ def train_language_model(
 
     A model is about as large as its text. Up to `mapped_bytes` of text it is mapped by every worker, so each table's
     shards share at most `mapped_files` files. Beyond that it is routed, and its files grow in number with the text.
+    Each step then maps only those of its tables that together fit `mapped_bytes`.
     """
     if min(order, shard_bytes, mapped_files) < 1:
         raise ValueError("order, shard_bytes and mapped_files must be at least 1")
@@ -109,8 +114,12 @@ def train_language_model(
     shard_bits = max((size // shard_bytes).bit_length(), 1)
     routed = size > mapped_bytes
     files = max((1 << shard_bits) // SHARDS_PER_WRITER, 1) if routed else min(1 << shard_bits, mapped_files)
-    model = LanguageModel(tables, order, shard_bits, files.bit_length() - 1, routed)
-    with dropping_shuffle_files(spark):
+    model = LanguageModel(tables, order, shard_bits, files.bit_length() - 1, routed, mapped_bytes=mapped_bytes)
+    with (
+        dropping_shuffle_files(spark),
+        staging_folder(spark) as staging,
+        scanned_alike(texts, staging) if routed else nullcontext(texts) as texts,
+    ):
         for length in range(order, 0, -1):
             tally = _count(texts, model, length)
             model = replace(model, discounts=[_discounts(tally), *model.discounts])
@@ -129,16 +138,22 @@ def score_documents(docs: DataFrame, model: LanguageModel, smoothing: float = 0.
     - `unigram_score`: the log10 probability by word counts alone, each raised by `smoothing`, as a yardstick.
     """
     score = functools.partial(_score, model=model, smoothing=smoothing)
+    unmapped = _unmapped(model, range(1, model.order + 1))
 
     def score_with_key(batch: pa.RecordBatch, look_up: LookUp) -> tasks.Columns:
         return {"row": batch["row"], **score(batch["text"], look_up)}
 
-    if model.routed:
-        with staging_folder(docs.sparkSession) as staging:
-            keyed, lengths = docs.select(row_key(), "text"), range(1, model.order + 1)
-            scores = _routed(keyed, model, lengths, score_with_key, f"{ROW_KEY}, {_SCORES}", staging)
+    def stored_scores(keyed: DataFrame, staging: str) -> DataFrame:
+        with _routed([keyed], model, unmapped) as look_up:
+            compute = functools.partial(score_with_key, look_up=look_up)
+            return materialize(tasks.map_texts(keyed, compute, f"{ROW_KEY}, {_SCORES}", _CHUNK_BYTES), staging)
+
+    if unmapped:
+        keyed = docs.select(row_key(), "text")
+        with staging_folder(docs.sparkSession) as staging, scanned_alike(keyed, staging) as keyed:
+            scores = union_all(stored_scores(turn, staging) for turn in in_turns(keyed))
             scores = materialize(scores.dropDuplicates(["row"]))
-        scored = with_findings(docs, row_key(), scores, lambda own: {name: own[name] for name in scores.columns[1:]})
+        scored = with_values(docs, row_key(), scores)
     else:
         in_place = tasks.per_row(docs.sparkSession, lambda texts: score(texts, model.look_up), _SCORES, _CHUNK_BYTES)
         scored = with_fields(docs, in_place("text"))
@@ -162,34 +177,55 @@ def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
     return mix(np.where(tokens == _START, 0, np.roll(_grams(tokens, length - 1), 1)) + tokens)
 
 
-def _routed(
-    rows: DataFrame,
-    model: LanguageModel,
-    lengths: Sequence[int],
-    compute: Callable[[pa.RecordBatch, LookUp], tasks.Columns],
-    schema: str,
-    staging: str,
-) -> DataFrame:
+def _unmapped(model: LanguageModel, lengths: Sequence[int]) -> list[int]:
+    """Of the tables that a step needs, those that a worker has no room for once it has mapped the earlier ones."""
+    if not model.routed:
+        return []
+    # Every executor would have to copy what it maps from a store that isn't mounted.
+    if not model.tables.startswith("file:"):
+        return list(lengths)
+    totals = accumulate(model.table(length).stored_bytes() for length in lengths)
+    return [length for length, total in zip(lengths, totals) if total > model.mapped_bytes]
+
+
+@contextmanager
+def _routed(turns: Sequence[DataFrame], model: LanguageModel, lengths: Sequence[int]) -> Iterator[LookUp]:
+    """A look-up for the texts that maps no table of these lengths. Its answers take disk only within the block."""
+
     def wanted(texts: pa.Array) -> dict[int, np.ndarray]:
         tokens, _ = _tokens(texts)
         return {length: _grams(tokens, length) for length in lengths}
 
-    tables = {length: model.table(length) for length in lengths}
-    return map_with_look_ups(rows, tables, wanted, compute, schema, _CHUNK_BYTES, staging)
+    spark = turns[0].sparkSession
+    with staging_folder(spark) as staging:
+        answers = Answers({length: model.table(length) for length in lengths}, filesystem.qualified(spark, staging))
+        for rows in turns:
+            answers.fetch(rows, wanted, _CHUNK_BYTES)
+        yield lambda length, hashes: (answers if length in lengths else model).look_up(length, hashes)
 
 
 def _count(texts: DataFrame, model: LanguageModel, length: int) -> _Tally:
     """Write the table of one order."""
-    add_up = functools.partial(_partial_sums, model=model, length=length)
-    with staging_folder(texts.sparkSession) as staging:
-        if model.routed and length < model.order:
-            parts = _routed(texts, model, [length + 1], add_up, PARTIAL_SUMS, staging)
-        else:
-            parts = tasks.map_texts(texts, lambda batch: add_up(batch, model.look_up), PARTIAL_SUMS, _CHUNK_BYTES)
-        return _Tally(*model.table(length).write(parts, _round_and_tally))
-
 
-def _partial_sums(batch: pa.RecordBatch, look_up: LookUp, model: LanguageModel, length: int) -> tasks.Columns:
+    def write(look_up: LookUp, files: range) -> list[int]:
+        add_up = functools.partial(_partial_sums, look_up=look_up, model=model, length=length, files=files)
+        parts = tasks.map_texts(texts, add_up, PARTIAL_SUMS, _CHUNK_BYTES)
+        return model.table(length).write(parts, _round_and_tally, files)
+
+    files = range(1 << model.file_bits)
+    if not model.routed or length == model.order:
+        return _Tally(*write(model.look_up, files))
+    # The partial sums share the disk with the tables above and their answers. Only those of single words are few.
+    middle = len(files) // 2 if length > 1 else 0
+    unmapped = _unmapped(model, [length + 1])
+    with _routed(in_turns(texts), model, unmapped) if unmapped else nullcontext(model.look_up) as look_up:
+        tallies = [write(look_up, half) for half in (files[:middle], files[middle:]) if half]
+    return _Tally(*map(sum, zip(*tallies)))
+
+
+def _partial_sums(
+    batch: pa.RecordBatch, look_up: LookUp, model: LanguageModel, length: int, files: range
+) -> tasks.Columns:
     tokens, _ = _tokens(batch["text"])
     predicted = tokens != _START
     values = np.zeros((len(tokens), len(_COLUMNS)), np.float32)
@@ -202,7 +238,12 @@ def _partial_sums(batch: pa.RecordBatch, look_up: LookUp, model: LanguageModel,
         values[:, _ADJUSTED] = share
         values[:-1, _FOLLOWERS] = (share * longer[:, _ADJUSTED])[1:]
         values[:-1, _DISCOUNTED] = (share * _discount(longer[:, _ADJUSTED], model.discounts[0]))[1:]
-    return model.table(length).partial_sums(_grams(tokens, length), values)
+    table, grams = model.table(length), _grams(tokens, length)
+    if len(files) < 1 << model.file_bits:
+        file = table.files_of(grams)
+        own = np.flatnonzero((files.start <= file) & (file < files.stop))
+        grams, values = grams[own], values.take(own, axis=0)
+    return table.partial_sums(grams, values)
 
 
 def _round_and_tally(rows: np.ndarray) -> _Tally:

@@ -1,86 +1,111 @@
 """Looking hashes up in tables that are too large for every executor to map.
 
-Each chunk of texts sends its distinct hashes to the tasks that own the tables' files, and gets their rows back. So a
-task maps only its own files, at the price of two shuffles.
+Each chunk of texts sends its distinct hashes to the tasks that own the tables' files, so a task maps only its own
+files. Their rows are compressed and gathered in a side file that is named after the hashes. A second scan cuts the same
+chunks and opens those files, so no text is shuffled. The hashes outweigh the texts, and therefore travel in turns.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import tasks
 from shelfline.llm.arrays import opens_run
-from shelfline.llm.hash_arrays import HashArrays
+from shelfline.llm.hash_arrays import HashArrays, new_file, without_repeats
+from shelfline.llm.side_files import has_places
 from shelfline.llm.texts import Texts
-from shelfline.scaling.workspace import materialize
+from shelfline.scaling.executors import reach
+from shelfline.scaling.workspace import dropping_shuffle_files, fixed_splits, materialize
 
 # Takes a table's number and hashes, and gives their rows.
 LookUp = Callable[[int, np.ndarray], np.ndarray]
 
-_QUESTIONS = "chunk long, table long, file long, hashes binary"
-_ANSWERS = "chunk long, table long, file long, found binary"
-# What even an empty text takes up of a chunk.
-_LEAST_BYTES = 16
-
-
-def map_with_look_ups(
-    rows: DataFrame,
-    tables: Mapping[int, HashArrays],
-    wanted: Callable[[pa.Array], Mapping[int, np.ndarray]],
-    compute: Callable[[pa.RecordBatch, LookUp], tasks.Columns],
-    schema: str,
-    limit: int,
-    staging: str,
-) -> DataFrame:
-    """New rows for each chunk of `rows`. `compute` must look up just the hashes `wanted` for the chunk's `text`.
-
-    Rows are dealt by hash to chunks of about `limit` bytes, and stored in `staging`, since they are read twice.
-    """
-    columns = rows.columns
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> tasks.Columns:
-        questions = [
-            (number, file, own.tobytes())
-            for number, hashes in wanted(pa.concat_batches(list(batches))["text"]).items()
-            for file, own in _by_file(tables[number], np.unique(hashes))
-        ]
-        return dict(zip(("table", "file", "hashes"), map(pa.array, zip(*questions))))
-
-    def answer(questions: pa.RecordBatch) -> tasks.Columns:
-        questions, found = questions.sort_by("table"), []
-        for number, table in sorted(tables.items()):
+_QUESTIONS = "name string, table long, file long, text binary"
+_ANSWERS = "name string, file long, found binary"
+# A prime, so that turns are even although only every second or fourth split of a Parquet file may hold a row group.
+_TURNS = 7
+_CODEC = "zstd"
+
+
+@contextmanager
+def scanned_alike(rows: DataFrame, staging: str) -> Iterator[DataFrame]:
+    """Within the block, every scan of these rows cuts the same chunks. Rows not straight from Parquet are stored."""
+    spark = rows.sparkSession
+    with fixed_splits(spark, _TURNS), dropping_shuffle_files(spark):
+        yield rows if has_places(rows) else materialize(rows, staging)
+
+
+def in_turns(rows: DataFrame) -> list[DataFrame]:
+    """Equal shares of the partitions of rows that are `scanned_alike`."""
+    turns = max(min(rows.rdd.getNumPartitions(), _TURNS), 1)
+    return [rows.where(F.spark_partition_id() % turns == turn) for turn in range(turns)]
+
+
+@dataclass(frozen=True)
+class Answers:
+    """The rows that chunks of texts have asked of some `tables`, in a `folder` that all executors can reach."""
+
+    tables: Mapping[int, HashArrays]
+    folder: str
+
+    def fetch(self, rows: DataFrame, wanted: Callable[[pa.Array], Mapping[int, np.ndarray]], limit: int) -> None:
+        """Store the rows of the hashes `wanted` for each chunk that `tasks.map_texts` cuts at this `limit`."""
+
+        def ask(chunk: pa.RecordBatch) -> tasks.Columns:
+            questions = [each for asked in wanted(chunk["text"]).items() for each in self._questions(*asked)]
+            return dict(zip(("name", "table", "file", "text"), map(pa.array, zip(*questions))))
+
+        owners = sum(1 << table.file_bits for table in self.tables.values())
+        questions = tasks.map_texts(rows, ask, _QUESTIONS, limit).repartition(owners, "table", "file")
+        answers = tasks.map_texts(questions, self._answer, _ANSWERS, limit).repartition("name")
+        answers.sortWithinPartitions("name", "file").mapInArrow(self._store, "name string").collect()
+
+    def look_up(self, number: int, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash. Hashes that no chunk has asked for in this form are looked up in the table itself."""
+        distinct, places = without_repeats(hashes)
+        system, path = reach(f"{self.folder}/{_name(number, distinct)}")
+        try:
+            with system.open_input_stream(path, _CODEC) as stream:
+                found = np.empty((len(distinct), self.tables[number].width))
+                if stream.readinto(found) != found.nbytes:
+                    raise OSError(f"{path} is cut off")
+        except FileNotFoundError:
+            found = self.tables[number].look_up(distinct)
+        return found.take(places, axis=0)
+
+    def _questions(self, number: int, hashes: np.ndarray) -> Iterator[tuple[str, int, int, bytes]]:
+        """Files hold ranges of hashes, so answers in the order of the files are in the order of the hashes."""
+        distinct, _ = without_repeats(hashes)
+        name, files = _name(number, distinct), self.tables[number].files_of(distinct)
+        for start, end in pairwise([*np.flatnonzero(opens_run(files)), len(files)]):
+            yield name, number, files[start], distinct[start:end].tobytes()
+
+    def _answer(self, questions: pa.RecordBatch) -> tasks.Columns:
+        questions, found, codec = questions.sort_by("table"), [], pa.Codec(_CODEC)
+        for number, table in sorted(self.tables.items()):
             asked = Texts.of(questions["text"].filter(questions["table"].to_numpy() == number))
-            values = table.look_up(asked.data.view(np.uint64))
-            found.append(Texts(values.ravel().view(np.uint8), asked.offsets * table.width).to_arrow())
-        return {name: questions[name] for name in ("chunk", "table", "file")} | {"found": pa.concat_arrays(found)}
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> tasks.Columns:
-        group = pa.concat_batches(list(batches))
-
-        def look_up(number: int, hashes: np.ndarray) -> np.ndarray:
-            distinct = Texts.of(group["found"].filter(pc.equal(group["table"], number))).data.view(np.float64)
-            return distinct.reshape(-1, tables[number].width)[np.unique(hashes, return_inverse=True)[1]]
-
-        return compute(group.filter(group["table"].is_null()).select(columns), look_up)
-
-    # A row's number is hashed, and not its content, so that even equal rows spread out.
-    numbered = materialize(rows.withColumn("chunk", F.xxhash64(F.monotonically_increasing_id())), staging)
-    size = numbered.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _LEAST_BYTES)).first()[0] or 0
-    chunks = numbered.withColumn("chunk", F.pmod("chunk", F.lit(size // limit + 1)))
-    owners = sum(1 << table.file_bits for table in tables.values())
-    questions = tasks.stream_groups(chunks, ["chunk"], ask, _QUESTIONS).repartition(owners, "table", "file")
-    answers = tasks.map_texts(questions.withColumnRenamed("hashes", "text"), answer, _ANSWERS, limit)
-    together = chunks.unionByName(answers, allowMissingColumns=True)
-    return tasks.stream_groups(together, ["chunk"], finish, schema, order=[F.col("file")])
-
-
-def _by_file(table: HashArrays, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Files hold ranges of hashes, so answers in the order of the files are in the order of the sorted hashes."""
-    files = table.files_of(hashes)
-    for start, end in pairwise([*np.flatnonzero(opens_run(files)), len(files)]):
-        yield files[start], hashes[start:end]
+            hashes = asked.data.view(np.uint64)
+            values, bounds = table.look_up(hashes), pairwise(asked.offsets // hashes.itemsize)
+            found += [codec.compress(values[start:end], asbytes=True) for start, end in bounds]
+        return {"name": questions["name"], "file": questions["file"], "found": pa.array(found)}
+
+    def _store(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answers = (answer for batch in batches for answer in batch.to_pylist())
+        for name, own in groupby(answers, itemgetter("name")):
+            with new_file(f"{self.folder}/{name}") as stream:
+                # Equal chunks have asked the same, and share one side file.
+                for _, copies in groupby(own, itemgetter("file")):
+                    stream.write(next(copies)["found"])
+        return iter(())
+
+
+def _name(number: int, hashes: np.ndarray) -> str:
+    return f"{number}-{hashlib.sha256(hashes).hexdigest()[:32]}"

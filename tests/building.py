@@ -102,5 +102,11 @@ def csv_records(folder: str) -> list[dict]:
     return [dict(zip(header, line, strict=True)) for line in lines if line != header]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the tasks of a local session have written to shuffles so far."""
+    counters = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    return counters.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -2,17 +2,20 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
 
-from shelfline.llm import hash_arrays, language_model
+from shelfline.llm import hash_arrays, language_model, tasks
 from shelfline.llm.language_model import LanguageModel, score_documents, train_language_model
 from shelfline.llm.queries import language_model_scores
+from shelfline.llm.routed_look_ups import Answers, in_turns, scanned_alike
 from shelfline.scaling.executors import reach
-from tests.building import settings
+from tests.building import settings, shuffled_bytes
 from tests.comparing import rows_of, tuples_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, numbered, prose
@@ -39,6 +42,56 @@ def test_scores_equal_the_textbook_recursion(spark, documents, tmp_path, monkeyp
         assert sum(plain.probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
 
+def test_a_routed_model_shuffles_no_text_and_scores_as_a_mapped_one(at_scale, spark, tmp_path, out):
+    # Few but very long made-up words, so that a shuffle of the texts would outweigh all hashes. Two files are equal.
+    (folder := tmp_path / "texts").mkdir()
+    for number, draw in enumerate(map(random.Random, [0, 1, 2, 3, 4, 5, 6, 7, 0])):
+        texts = [f"{prose(draw, 8, 'a b c')} {draw.randbytes(100_000).hex()}" for _ in range(4)] + [None]
+        pq.write_table(pa.table({"doc_id": range(5), "text": texts}), folder / f"{number}.parquet")
+    docs, before = spark.read.parquet(str(folder)), shuffled_bytes(spark)
+
+    model = train_language_model(docs, f"{out}/routed", shard_bytes=200_000, mapped_bytes=0)
+    routed = tuples_of(score_documents(docs, model).selectExpr("doc_id", "zeroifnull(crc32(text))", "n_known", "score"))
+    assert model.file_bits == 1 and shuffled_bytes(spark) - before < 1_000_000
+
+    mapped = score_documents(docs, train_language_model(docs, f"{out}/mapped"))
+    expected = tuples_of(mapped.selectExpr("doc_id", "zeroifnull(crc32(text))", "n_known", "score"))
+    assert len(routed) == 45 and np.allclose(routed, expected, rtol=1e-6, atol=0)
+
+
+def test_only_the_tables_that_do_not_fit_are_routed(documents, out, monkeypatch):
+    draw, asked, fetch = random.Random(0), set(), Answers.fetch
+    docs = documents(numbered([prose(draw, 40, "a b c d e") for _ in range(20)]))
+    mapped = train_language_model(docs, out)
+    room = mapped.table(1).stored_bytes() + mapped.table(2).stored_bytes()
+    monkeypatch.setattr(Answers, "fetch", lambda self, *args: asked.update(self.tables) or fetch(self, *args))
+    scored = tuples_of(score_documents(docs, replace(mapped, routed=True, mapped_bytes=room)))
+    assert asked == {3} and scored == tuples_of(score_documents(docs, mapped))
+
+
+def test_answers_fetched_in_turns_need_the_table_no_longer(spark, documents, tmp_path, out):
+    def hashes(texts: pa.Array) -> np.ndarray:
+        return texts.cast(pa.uint64()).to_numpy() << 58
+
+    table = hash_arrays.HashArrays((tmp_path / "table").as_uri(), shard_bits=3, file_bits=2, width=1)
+    stored_sums(spark, table, np.arange(40, dtype=np.uint64) << 58, np.arange(40.0).reshape(-1, 1))
+    answers = Answers({1: table}, (tmp_path / "answers").as_uri())
+    numbers = [*range(50), *[17] * 100]
+    with scanned_alike(documents(numbered(list(map(str, numbers)))).select("text"), out) as texts:
+        for turn in in_turns(texts):
+            answers.fetch(turn, lambda chunk: {1: hashes(chunk)}, 12)
+        look_up = replace(answers, tables={1: replace(table, folder=(tmp_path / "absent").as_uri())}).look_up
+        found = tasks.map_texts(texts, lambda chunk: {"sum": look_up(1, hashes(chunk["text"]))[:, 0]}, "sum double", 12)
+        assert tuples_of(found) == sorted((number if number < 40 else 0,) for number in numbers)
+    assert answers.look_up(1, np.uint64([39, 63, 2]) << 58).ravel().tolist() == [39, 0, 2]
+
+
+def test_partial_sums_leave_out_the_usual_values(tmp_path):
+    hashes = np.random.default_rng(0).integers(1 << 64, size=10_000, dtype=np.uint64)
+    table = hash_arrays.HashArrays(tmp_path.as_uri(), shard_bits=2, file_bits=1, width=4)
+    assert pa.table(table.partial_sums(hashes, np.ones((len(hashes), 4)))).nbytes < 8 * len(hashes)
+
+
 def test_a_model_of_nothing_knows_nothing(documents, out):
     scored = score_documents(documents({1: "a b", 2: None}), train_language_model(documents({}), out))
     assert tuples_of(scored, "n_tokens", "n_known", "score", "perplexity") == [(1, 0, 0.0, 1.0), (3, 0, 0.0, 1.0)]

@@ -29,6 +29,8 @@ _IMPORTED = {
     "exports": struct(dataset=TEXT, json_records=LONG, csv_records=LONG, disagreeing=LONG),
 }
 _PLACE = ["dataset", "pos"]
+# Enough for the marks of 32 million records, in some tens of megabytes. Beyond it the records are shuffled to them.
+_MAX_BROADCAST_WORDS = 500_000
 
 
 def import_catalog_csv(spark: SparkSession, catalog: str, target: str, merge_spellings: bool = True) -> JobResult:
@@ -90,10 +92,12 @@ def import_crawl_exports(spark: SparkSession, exports: str, target: str) -> JobR
         whole = sorted(name for name in json_counts if f"{name}.csv" not in torn)
 
         placed = elements.select(_dataset(), "pos", "text").where(F.col("dataset").isin(whole))
-        records = materialize(_with_agreement(parse_records(placed, schemas.RECORD), flat), staging)
-        disagreeing = dict(records.where(~F.col("csv_agrees")).groupBy("dataset").count().collect())
+        records = materialize(parse_records(placed, schemas.RECORD), staging, compression="zstd")
+        marks = materialize(_disagreements(records, flat), staging)
+        disagreeing = dict(marks.groupBy("dataset").agg(F.sum(F.bit_count("bits"))).collect())
         report = [(name, json_counts[name], csv_counts.get(name, 0), disagreeing.get(name, 0)) for name in whole]
         if report:
+            records = _with_agreement(records, marks)
             tables.commit(append={"records": records, "exports": spark.createDataFrame(report, _IMPORTED["exports"])})
 
     imported = {name: dict(zip(_IMPORTED["exports"].names[1:], counts)) for name, *counts in report}
@@ -127,7 +131,24 @@ def _csv_records(spark: SparkSession, paths: list[str], staging: str) -> DataFra
     return union_all([placed.select(_dataset(), "pos", torn.alias("torn"), values), headers])
 
 
-def _with_agreement(records: DataFrame, flat: DataFrame) -> DataFrame:
+def _disagreements(records: DataFrame, flat: DataFrame) -> DataFrame:
+    """For each `word` of 64 places, the `bits` of those where the files differ. Only compared values are shuffled."""
     own = (empty_to_null(each.name).alias(each.name) if each.dataType == TEXT else each.name for each in COMPARED)
-    compared = records.join(flat, _PLACE, "left").withColumn("csv_agrees", F.struct(*own).eqNullSafe(F.col("in_csv")))
-    return compared.select(*_IMPORTED["records"].names)
+    differing = records.join(flat, _PLACE, "left").where(~F.struct(*own).eqNullSafe(F.col("in_csv")))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bit())
+    return differing.groupBy("dataset", _word()).agg(F.bit_or(bit).alias("bits"))
+
+
+def _with_agreement(records: DataFrame, marks: DataFrame) -> DataFrame:
+    marks = F.broadcast(marks) if marks.count() <= _MAX_BROADCAST_WORDS else marks
+    marked = records.select("*", _word()).join(marks, ["dataset", "word"], "left")
+    agrees = F.bit_get(F.zeroifnull("bits"), _bit()) == 0
+    return marked.withColumn("csv_agrees", agrees).select(*_IMPORTED["records"].names)
+
+
+def _word() -> Column:
+    return F.shiftright("pos", 6).alias("word")
+
+
+def _bit() -> Column:
+    return (F.col("pos") % 64).cast("int")

@@ -98,14 +98,14 @@ def fixed_splits(spark: SparkSession, per_core: int = 1) -> Iterator[None]:
             spark.conf.unset(_LEAST_SPLITS_SETTING)
 
 
-def materialize(rows: DataFrame, staging: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, staging: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage, by writing them under `staging` or the shared folder.
 
     Unlike a checkpoint, the written table lets later readers skip columns and tells the planner its true size.
     """
     spark = rows.sparkSession
     path = f"{staging or shared_folder(spark)}/{unique_name('rows')}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,20 +3,31 @@
 JSON text has no line break inside a string, so every line changes the depth of brackets by an amount of its own. The
 running depth shows the lines on which an element starts, however the file is indented. The file is cut before those,
 and each piece is completed into a small document. A file without line breaks is a single piece.
+
+A first scan finds the depth at which each block starts. In a second, every task cuts and parses its own blocks, so the
+only text that is shuffled is that of the one piece per block that reaches into the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.arrays import count_of
-from shelfline.scaling.workspace import computed_once, materialize, staging_folder
+from shelfline.scaling.executors import ship_library
+from shelfline.scaling.ordering import BLOCK, POSITION
+from shelfline.scaling.workspace import computed_once, fixed_splits, materialize, staging_folder
 from shelfline.schemas import FLAG, TEXT, TEXTS, struct
-from shelfline.sources.lines import ORIGIN, file_ends, join_lines, look_back_in_file, read_lines, with_spans
+from shelfline.sources.lines import file_of_uri, scan_lines
 
 _ALL_BUT_BRACKETS = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
+# Consecutive lines of a block, and whether there is a cut before and after them.
+_PARTS = "block_no long, opens boolean, closes boolean, text binary"
 
 
 class ArrayFiles(NamedTuple):
@@ -38,14 +49,14 @@ def read_array_files(
 ) -> ArrayFiles:
     """Files that each hold an array of objects, or an object whose `member` is its only such array.
 
-    `head` names further members of that object, which are returned as text. The files are scanned once.
+    `head` names further members of that object, which are returned as text. The files are scanned twice.
     """
     opening, closing = (f'{{"{member}":[', "]}") if member else ("[", "]")
     document = struct(**dict.fromkeys(head, TEXT), **{member: TEXTS}) if member else TEXTS
     # A null stands in for the elements after a cut, and a member after the document proves that all was parsed.
     completed = F.concat(
         F.lit('{"document":'),
-        F.when(F.col("line_no") > 1, opening).otherwise(""),
+        F.when(F.col("is_first"), "").otherwise(opening),
         "text",
         F.when(F.col("is_last"), "").otherwise(f"null{closing}"),
         F.lit(',"ended":true}'),
@@ -57,32 +68,110 @@ def read_array_files(
     cut_elsewhere = ~F.col("is_last") & ((count_of(elements) == 0) | F.isnotnull(F.try_element_at(elements, F.lit(-1))))
     torn = F.isnotnull("parsed.corrupt") | F.isnull("parsed.ended") | F.isnull("parsed.document") | cut_elsewhere
 
-    with staging_folder(spark) as scratch:
-        pieces = computed_once(_pieces(spark, paths, len(closing), scratch), parsed=parsed)
-        members = (F.col("parsed.document")[name].alias(name) for name in head)
-        pieces = pieces.select(*ORIGIN, own.alias("elements"), torn.alias("torn"), *members)
-        pieces = materialize(look_back_in_file(pieces, sums={"before": count_of("elements")}), staging)
-    listed = pieces.select("file", "before", F.posexplode("elements").alias("pos", "text"))
-    totals = F.bool_or("torn").alias("torn"), F.sum(count_of("elements")).alias("elements")
+    def listed(parts: DataFrame) -> DataFrame:
+        """A stored row per element, and one for each part that has none or is only a `fragment` of a piece."""
+        whole, members = F.col("whole"), (F.col("parsed.document")[name].alias(name) for name in head)
+        shown = "file", BLOCK, "joined", "opens", "is_first", "is_last", F.when(~whole, F.col("text")).alias("fragment")
+        parts = computed_once(parts, parsed=F.when(whole, parsed))
+        parts = parts.select(*shown, (whole & torn).alias("torn"), *members, own.alias("elements"))
+        rows = parts.select("*", F.posexplode_outer("elements").alias("index", "text"))
+        rows = rows.withColumn(POSITION, F.when(F.isnotnull("index"), F.monotonically_increasing_id()))
+        return materialize(rows.drop("elements", "index"), staging, compression="zstd")
+
+    with staging_folder(spark) as scratch, fixed_splits(spark):
+        rows = listed(_parts(spark, paths, len(closing), scratch))
+    rows = rows.unionByName(listed(_across_blocks(rows.where(F.isnotnull("fragment")))))
+
+    # A block's own elements have consecutive positions, and so have those of the piece that it leaves unfinished.
+    run = ["file", BLOCK, "joined"]
+    verdict = F.bool_or("torn").alias("torn")
+    members = [F.max(name).alias(name) for name in head]
+    runs = rows.groupBy(run).agg(verdict, F.count(POSITION).alias("elements"), F.max(POSITION).alias("last"), *members)
+    shift = F.sum("elements").over(Window.partitionBy("file").orderBy(BLOCK, "joined")) - 1 - F.col("last")
+    runs = materialize(runs.withColumn("shift", shift), staging)
+    placed = rows.where(F.isnotnull(POSITION)).join(F.broadcast(runs.select(*run, "shift")), run)
     return ArrayFiles(
-        listed.select("file", (F.col("before") + F.col("pos")).alias("pos"), "text"),
-        pieces.groupBy("file").agg(*totals, *(F.max(name).alias(name) for name in head)),
+        placed.select("file", (F.col(POSITION) + F.col("shift")).alias("pos"), "text"),
+        runs.groupBy("file").agg(verdict, F.sum("elements").alias("elements"), *members),
     )
 
 
-def _pieces(spark: SparkSession, paths: Sequence[str], depth: int, staging: str) -> DataFrame:
-    """The files' `text`, cut before every line that starts an object at that depth."""
-    text, line_no, starts_object = F.col("text"), F.col("line_no"), F.col("starts_object")
-    lines = read_lines(spark, paths, staging, change=_depth_change(text), starts_object=text.rlike(r"\A\s*+\{"))
-    brackets = lines.drop("text").where((F.col("change") != 0) | starts_object)
-    nested = look_back_in_file(brackets, sums={"depth": F.col("change")})
-    starts = nested.where(starts_object & (F.col("depth") == depth))
+def _parts(spark: SparkSession, paths: Sequence[str], depth: int, staging: str) -> DataFrame:
+    """Each block's `text`, cut before every line that starts an object at that depth. Most parts are `whole` pieces."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lines in groupby(_by_block(batches), lambda lines: lines["block_no"][0].as_py()):
+            yield from _cut_block(lines, depth)
+
+    ship_library(spark)
+    text = F.col("text")
+    lines = scan_lines(spark, paths).select("uri", BLOCK, "text", _depth_change(text).alias("change"))
+    blocks = materialize(_blocks(lines), staging)
+    starts_object = (text.contains("{") & text.rlike(r"\A\s*+\{")).alias("starts_object")
+    lines = lines.join(F.broadcast(blocks.select("uri", BLOCK, "block_no", "depth")), ["uri", BLOCK], "left")
+    block_no = F.coalesce("block_no", F.raise_error("the two scans have split the files differently")).alias("block_no")
+    parts = lines.select(block_no, "depth", "change", starts_object, text.cast("binary")).mapInArrow(cut, _PARTS)
+
+    opens, closes = F.col("opens"), F.col("closes")
+    is_first, is_last = ~opens & F.col("starts_file"), ~closes & F.col("ends_file")
+    flags = {"is_first": is_first, "is_last": is_last, "whole": (opens | is_first) & (closes | is_last)}
+    parts = parts.join(F.broadcast(blocks.drop("uri", "depth")), "block_no")
+    return parts.withColumns(flags | {"text": text.cast("string"), "joined": F.lit(False)})
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row per block, with the `depth` of brackets at which it starts."""
+    in_file = Window.partitionBy("uri").orderBy(BLOCK)
+    return lines.groupBy("uri", BLOCK).agg(F.sum("change").alias("change")).select(
+        "uri",
+        BLOCK,
+        file_of_uri().alias("file"),
+        F.monotonically_increasing_id().alias("block_no"),
+        (F.sum("change").over(in_file) - F.col("change")).alias("depth"),
+        F.isnull(F.lag(BLOCK).over(in_file)).alias("starts_file"),
+        F.isnull(F.lead(BLOCK).over(in_file)).alias("ends_file"),
+    )
+
 
-    ends = file_ends(lines).withColumn("is_last", F.lit(True))
-    cuts = materialize(starts.select(*ORIGIN, F.lit(False).alias("is_last")).unionByName(ends), staging)
-    paired = look_back_in_file(cuts, maxima={"first_line": line_no}).fillna({"first_line": 1})
-    spans = paired.select("file", "first_line", (line_no - 1).alias("last_line"), "is_last")
-    return join_lines(with_spans(lines, spans, staging), "first_line", "is_last")
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["block_no"].to_numpy(), prepend=-1))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _cut_block(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """The `_PARTS` of one block. Only the lines since the latest cut are held."""
+    held, changed = [], 0
+    for lines in batches:
+        change = lines["change"].to_numpy()
+        before = lines["depth"].to_numpy() + changed + np.cumsum(change) - change
+        changed += change.sum()
+        opens = lines["starts_object"].to_numpy(zero_copy_only=False) & (before == depth)
+        lines = lines.append_column("opens", pa.array(opens))
+        if opens.any():
+            latest = np.flatnonzero(opens)[-1]
+            if finished := pa.concat_batches([*held, lines[:latest]]):
+                yield _joined(finished, closes=True)
+            held, lines = [], lines[latest:]
+        held.append(lines)
+    yield _joined(pa.concat_batches(held), closes=False)
+
+
+def _joined(lines: pa.RecordBatch, closes: bool) -> pa.RecordBatch:
+    starts = np.union1d([0], np.flatnonzero(lines["opens"].to_numpy(zero_copy_only=False)))
+    texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(lines)), lines["text"]), b"\n")
+    firsts = {name: lines[name].take(starts) for name in ("block_no", "opens")}
+    return pa.record_batch(firsts | {"closes": pa.repeat(closes, len(starts)), "text": texts})
+
+
+def _across_blocks(fragments: DataFrame) -> DataFrame:
+    """The pieces that reach over the end of a block, each with the block in which it starts."""
+    start = F.when(F.col("opens") | F.col("is_first"), F.col(BLOCK))
+    begun = fragments.withColumn("start", F.max(start).over(Window.partitionBy("file").orderBy(BLOCK, "opens")))
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "fragment")))["fragment"]
+    flags = (F.bool_or(name).alias(name) for name in ("opens", "is_first", "is_last"))
+    pieces = begun.groupBy("file", "start").agg(F.array_join(in_order, "\n").alias("text"), *flags)
+    return pieces.withColumnRenamed("start", BLOCK).withColumns({"whole": F.lit(True), "joined": F.lit(True)})
 
 
 def _depth_change(line: Column) -> Column:

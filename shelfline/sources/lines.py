@@ -20,22 +20,30 @@ ORIGIN = ("file", BLOCK, "line_no")
 _LINES_PER_BIN = 64
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], staging: str, **measures: Column) -> DataFrame:
-    """Each line's `text`, its `ORIGIN` with `line_no` from 1, and the given measures of `text`.
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line's `text` with its file's `uri` and its `BLOCK`, whose lines come together and in their order.
 
     Lines end at line feeds, so a carriage return is still there. A byte order mark at the start of a file is not.
     """
-    scanned = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias(POSITION),
         F.col("value").alias("text"),
     )
+
+
+def file_of_uri() -> Column:
+    """The column `uri` without its percent-encoding."""
+    return F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], staging: str, **measures: Column) -> DataFrame:
+    """Each line's `text` as in `scan_lines`, its `ORIGIN` with `line_no` from 1, and the given measures of `text`."""
+    scanned = scan_lines(spark, paths).withColumn(POSITION, F.monotonically_increasing_id())
     lines = materialize(scanned.withColumns(measures), staging)
     blocks = lines.groupBy("uri", BLOCK).agg(F.count("*").alias("lines"), F.max(POSITION).alias("last"))
     shift = F.sum("lines").over(Window.partitionBy("uri").orderBy(BLOCK)) - F.col("last")
-    file = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    shifts = materialize(blocks.select("uri", BLOCK, file.alias("file"), shift.alias("shift")), staging)
+    shifts = materialize(blocks.select("uri", BLOCK, file_of_uri().alias("file"), shift.alias("shift")), staging)
     numbered = lines.join(shifts, ["uri", BLOCK]).withColumn("line_no", F.col(POSITION) + F.col("shift"))
     return numbered.select(*ORIGIN, "text", *measures)
 

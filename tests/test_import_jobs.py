@@ -3,12 +3,14 @@
 import csv
 import json
 import math
+import random
 
 import pytest
 
 from shelfline import schemas
 from shelfline.plans import imports
 from shelfline.sources.inputs import load_star
+from tests.building import shuffled_bytes
 from tests.comparing import tuples_of
 
 HEADER = ",".join(schemas.CATALOG.names)
@@ -78,3 +80,19 @@ def test_exports_are_imported_once_and_torn_ones_only_after_their_repair(spark,
     rows, summary = imports.import_crawl_exports(spark, str(folder), out)
     assert summary["succeeded"] and list(summary["imported"]) == list("bcd") and rows.count() == 7
     assert imports.import_crawl_exports(spark, str(folder), out).rows.count() == 7
+
+
+def test_exports_are_compared_without_shuffling_whole_records(at_scale, spark, tmp_path, out):
+    draw, differing = random.Random(0), {0, 31, 32, 63, 64, 199}
+    records = [{"price": pos, "description_html": draw.randbytes(5000).hex()} for pos in range(200)]
+    prices = (f",,,{-1 if pos in differing else pos}," for pos in range(200))
+    (folder := tmp_path / "exports").mkdir()
+    size = (folder / "a.json").write_text(json.dumps(records, indent=2))
+    (folder / "a.csv").write_text("\n".join([",".join(imports.COMPARED.names), *prices]))
+
+    before = shuffled_bytes(spark)
+    rows, summary = imports.import_crawl_exports(spark, str(folder), out)
+    assert shuffled_bytes(spark) - before < size / 10
+    expected = [(pos, record["description_html"], pos not in differing) for pos, record in enumerate(records)]
+    assert tuples_of(rows, "pos", "description_html", "csv_agrees") == expected
+    assert summary["imported"] == {"a": {"json_records": 200, "csv_records": 200, "disagreeing": len(differing)}}

@@ -13,7 +13,7 @@ from shelfline.scaling.ordering import BLOCK
 from shelfline.sources import delimited, json_files, quoted_text
 from shelfline.sources.json_arrays import read_array_files
 from shelfline.sources.quoted_text import Dialect, read_records
-from tests.building import settings
+from tests.building import settings, shuffled_bytes
 from tests.comparing import assert_same_rows, tuples_of
 
 PRICED = schemas.struct(name=schemas.TEXT, price=schemas.LONG, share=schemas.DOUBLE)
@@ -137,6 +137,27 @@ def test_arrays_are_read_in_any_layout_and_torn_ones_are_told_apart(spark, tmp_p
     assert [(pos, json.loads(text)) for _, pos, text in found] == list(enumerate(items)) * len(whole)
 
 
+def test_only_the_elements_at_the_ends_of_blocks_are_shuffled(at_scale, spark, tmp_path):
+    draw = random.Random(5)
+    items = [{"n": n, "parts": [{"code": draw.randbytes(20).hex()} for _ in range(5)]} for n in range(4000)]
+    size = (tmp_path / "large.json").write_text(json.dumps(items, indent=2))
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}):
+        found = tuples_of(read_array_files(spark, [str(tmp_path)]).elements, "pos", "text")
+    assert [(pos, json.loads(text)) for pos, text in found] == list(enumerate(items))
+    assert shuffled_bytes(spark) - before < size / 50
+
+
+def test_an_element_may_span_many_blocks_and_batches(spark, tmp_path):
+    items = [{"n": n, "parts": [{"k": k} for k in range(400 * (n % 5 == 0))]} for n in range(11)]
+    items.insert(3, None)
+    (tmp_path / "long.json").write_text(json.dumps(items, indent=2))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        elements, files = read_array_files(spark, [str(tmp_path)])
+    found = [(pos, text and json.loads(text)) for pos, text in tuples_of(elements, "pos", "text")]
+    assert found == list(enumerate(items)) and tuples_of(files, "torn", "elements") == [(False, 12)]
+
+
 def test_a_large_indented_envelope_may_have_members_on_both_sides_of_its_records(spark, tmp_path):
     draw = random.Random(4)
     bodies = [awkward_text(draw) for _ in range(200)]

@@ -1,6 +1,7 @@
 """Jobs that take in files which other tools have written, and account for every record in them."""
 
 import re
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +81,9 @@ def import_crawl_exports(spark: SparkSession, exports: str, target: str) -> JobR
     arrays, sheets = ([name.removesuffix(kind) for name in names if name.endswith(kind)] for kind in (".json", ".csv"))
 
     with staging_folder(spark) as staging:
+        parse = partial(parse_records, schema=schemas.RECORD)
         readers = {
-            "json": lambda: read_array_files(spark, _paths(exports, arrays, ".json"), staging=staging),
+            "json": lambda: read_array_files(spark, _paths(exports, arrays, ".json"), staging=staging, parse=parse),
             "csv": lambda: _csv_records(spark, _paths(exports, sheets, ".csv"), staging),
         }
         (elements, json_files), flat = run_together(spark, readers).values()
@@ -91,8 +93,7 @@ def import_crawl_exports(spark: SparkSession, exports: str, target: str) -> JobR
         torn += [f"{name}.csv" for name, count in csv_counts.items() if count is None]
         whole = sorted(name for name in json_counts if f"{name}.csv" not in torn)
 
-        placed = elements.select(_dataset(), "pos", "text").where(F.col("dataset").isin(whole))
-        records = materialize(parse_records(placed, schemas.RECORD), staging, compression="zstd")
+        records = elements.select(_dataset(), "pos", *schemas.RECORD.names).where(F.col("dataset").isin(whole))
         marks = materialize(_disagreements(records, flat), staging)
         disagreeing = dict(marks.groupBy("dataset").agg(F.sum(F.bit_count("bits"))).collect())
         report = [(name, json_counts[name], csv_counts.get(name, 0), disagreeing.get(name, 0)) for name in whole]

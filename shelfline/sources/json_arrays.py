@@ -4,11 +4,12 @@ JSON text has no line break inside a string, so every line changes the depth of
 running depth shows the lines on which an element starts, however the file is indented. The file is cut before those,
 and each piece is completed into a small document. A file without line breaks is a single piece.
 
-A first scan finds the depth at which each block starts. In a second, every task cuts and parses its own blocks, so the
-only text that is shuffled is that of the one piece per block that reaches into the next.
+The files are scanned once. A task cannot know the depth at which its block starts, so it cuts before the outermost
+objects that it has met so far, and stores the parts. Their changes of depth then show which cuts lie between elements.
+The only text that is shuffled is that of the one piece per block that reaches into the next.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -26,8 +27,9 @@ from shelfline.schemas import FLAG, TEXT, TEXTS, struct
 from shelfline.sources.lines import file_of_uri, scan_lines
 
 _ALL_BUT_BRACKETS = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
-# Consecutive lines of a block, and whether there is a cut before and after them.
-_PARTS = "block_no long, opens boolean, closes boolean, text binary"
+# Consecutive lines of a block, the depth before them counted from the block's start, their change of it, and whether
+# there is a cut before and after them.
+_PARTS = f"uri string, {BLOCK} long, depth long, change long, opens boolean, closes boolean, text binary"
 
 
 class ArrayFiles(NamedTuple):
@@ -46,10 +48,12 @@ def read_array_files(
     member: str | None = None,
     head: Sequence[str] = (),
     staging: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> ArrayFiles:
     """Files that each hold an array of objects, or an object whose `member` is its only such array.
 
-    `head` names further members of that object, which are returned as text. The files are scanned twice.
+    `head` names further members of that object, which are returned as text. `parse` may put other columns in the place
+    of each element's `text`, row by row, before the elements are stored.
     """
     opening, closing = (f'{{"{member}":[', "]}") if member else ("[", "]")
     document = struct(**dict.fromkeys(head, TEXT), **{member: TEXTS}) if member else TEXTS
@@ -67,67 +71,71 @@ def read_array_files(
     own = F.slice(elements, 1, F.greatest(count_of(elements) - (~F.col("is_last")).cast("int"), F.lit(0)))
     cut_elsewhere = ~F.col("is_last") & ((count_of(elements) == 0) | F.isnotnull(F.try_element_at(elements, F.lit(-1))))
     torn = F.isnotnull("parsed.corrupt") | F.isnull("parsed.ended") | F.isnull("parsed.document") | cut_elsewhere
+    # A block's own elements have consecutive positions within each split of the stored parts, and so have those of the
+    # piece that it leaves unfinished.
+    run = ["file", BLOCK, "joined", "split"]
 
     def listed(parts: DataFrame) -> DataFrame:
         """A stored row per element, and one for each part that has none or is only a `fragment` of a piece."""
         whole, members = F.col("whole"), (F.col("parsed.document")[name].alias(name) for name in head)
-        shown = "file", BLOCK, "joined", "opens", "is_first", "is_last", F.when(~whole, F.col("text")).alias("fragment")
+        shown = *run, "part_no", "opens", "is_first", "is_last", F.when(~whole, F.col("text")).alias("fragment")
         parts = computed_once(parts, parsed=F.when(whole, parsed))
         parts = parts.select(*shown, (whole & torn).alias("torn"), *members, own.alias("elements"))
         rows = parts.select("*", F.posexplode_outer("elements").alias("index", "text"))
         rows = rows.withColumn(POSITION, F.when(F.isnotnull("index"), F.monotonically_increasing_id()))
-        return materialize(rows.drop("elements", "index"), staging, compression="zstd")
+        return materialize(parse(rows.drop("elements", "index")), staging, compression="zstd")
 
     with staging_folder(spark) as scratch, fixed_splits(spark):
         rows = listed(_parts(spark, paths, len(closing), scratch))
     rows = rows.unionByName(listed(_across_blocks(rows.where(F.isnotnull("fragment")))))
 
-    # A block's own elements have consecutive positions, and so have those of the piece that it leaves unfinished.
-    run = ["file", BLOCK, "joined"]
     verdict = F.bool_or("torn").alias("torn")
     members = [F.max(name).alias(name) for name in head]
-    runs = rows.groupBy(run).agg(verdict, F.count(POSITION).alias("elements"), F.max(POSITION).alias("last"), *members)
-    shift = F.sum("elements").over(Window.partitionBy("file").orderBy(BLOCK, "joined")) - 1 - F.col("last")
+    extent = F.count(POSITION).alias("elements"), F.min("part_no").alias("first_part"), F.max(POSITION).alias("last")
+    runs = rows.groupBy(run).agg(verdict, *extent, *members)
+    shift = F.sum("elements").over(Window.partitionBy("file").orderBy(BLOCK, "first_part")) - 1 - F.col("last")
     runs = materialize(runs.withColumn("shift", shift), staging)
     placed = rows.where(F.isnotnull(POSITION)).join(F.broadcast(runs.select(*run, "shift")), run)
+    values = parse(spark.createDataFrame([], struct(text=TEXT))).columns
     return ArrayFiles(
-        placed.select("file", (F.col(POSITION) + F.col("shift")).alias("pos"), "text"),
+        placed.select("file", (F.col(POSITION) + F.col("shift")).alias("pos"), *values),
         runs.groupBy("file").agg(verdict, F.sum("elements").alias("elements"), *members),
     )
 
 
 def _parts(spark: SparkSession, paths: Sequence[str], depth: int, staging: str) -> DataFrame:
-    """Each block's `text`, cut before every line that starts an object at that depth. Most parts are `whole` pieces."""
+    """Each block's `text` in parts, and whether each `opens` with an object at that depth. Most are `whole` pieces."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lines in groupby(_by_block(batches), lambda lines: lines["block_no"][0].as_py()):
-            yield from _cut_block(lines, depth)
+        for (_, start), lines in groupby(_by_block(batches), lambda lines: (lines["uri"][0], lines[BLOCK][0])):
+            yield from _cut_block(lines, depth if start.as_py() == 0 else None)
 
     ship_library(spark)
     text = F.col("text")
-    lines = scan_lines(spark, paths).select("uri", BLOCK, "text", _depth_change(text).alias("change"))
-    blocks = materialize(_blocks(lines), staging)
     starts_object = (text.contains("{") & text.rlike(r"\A\s*+\{")).alias("starts_object")
-    lines = lines.join(F.broadcast(blocks.select("uri", BLOCK, "block_no", "depth")), ["uri", BLOCK], "left")
-    block_no = F.coalesce("block_no", F.raise_error("the two scans have split the files differently")).alias("block_no")
-    parts = lines.select(block_no, "depth", "change", starts_object, text.cast("binary")).mapInArrow(cut, _PARTS)
-
-    opens, closes = F.col("opens"), F.col("closes")
-    is_first, is_last = ~opens & F.col("starts_file"), ~closes & F.col("ends_file")
-    flags = {"is_first": is_first, "is_last": is_last, "whole": (opens | is_first) & (closes | is_last)}
-    parts = parts.join(F.broadcast(blocks.drop("uri", "depth")), "block_no")
+    change = _depth_change(text).alias("change")
+    lines = scan_lines(spark, paths).select("uri", BLOCK, change, starts_object, text.cast("binary"))
+    parts = lines.mapInArrow(cut, _PARTS).withColumn("part_no", F.monotonically_increasing_id())
+    parts = materialize(parts, staging, compression="zstd")
+    blocks = materialize(_blocks(parts), staging)
+    split = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_block_start")
+    parts = parts.withColumn("split", split).join(F.broadcast(blocks), ["uri", BLOCK])
+
+    before = F.col("block_depth") + F.col("depth")
+    opens, closes = F.col("opens") & (before == depth), F.col("closes") & (before + F.col("change") == depth)
+    is_first, is_last = ~F.col("opens") & F.col("starts_file"), ~F.col("closes") & F.col("ends_file")
+    flags = {"opens": opens, "is_first": is_first, "is_last": is_last, "whole": (opens | is_first) & (closes | is_last)}
     return parts.withColumns(flags | {"text": text.cast("string"), "joined": F.lit(False)})
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """One row per block, with the `depth` of brackets at which it starts."""
+def _blocks(parts: DataFrame) -> DataFrame:
+    """One row per block, with the `block_depth` of brackets at which it starts."""
     in_file = Window.partitionBy("uri").orderBy(BLOCK)
-    return lines.groupBy("uri", BLOCK).agg(F.sum("change").alias("change")).select(
+    return parts.groupBy("uri", BLOCK).agg(F.sum("change").alias("change")).select(
         "uri",
         BLOCK,
         file_of_uri().alias("file"),
-        F.monotonically_increasing_id().alias("block_no"),
-        (F.sum("change").over(in_file) - F.col("change")).alias("depth"),
+        (F.sum("change").over(in_file) - F.col("change")).alias("block_depth"),
         F.isnull(F.lag(BLOCK).over(in_file)).alias("starts_file"),
         F.isnull(F.lead(BLOCK).over(in_file)).alias("ends_file"),
     )
@@ -135,19 +143,25 @@ def _blocks(lines: DataFrame) -> DataFrame:
 
 def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        starts = np.flatnonzero(np.diff(batch["block_no"].to_numpy(), prepend=-1))
-        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+        ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("uri", BLOCK)))
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
 
 
-def _cut_block(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """The `_PARTS` of one block. Only the lines since the latest cut are held."""
-    held, changed = [], 0
+def _cut_block(batches: Iterable[pa.RecordBatch], depth: int | None) -> Iterator[pa.RecordBatch]:
+    """The `_PARTS` of one block. Only the lines since the latest cut are held.
+
+    Cuts go before the objects at `depth` where that is known, and else before those at the least depth so far.
+    """
+    held, changed, least = [], 0, np.inf
     for lines in batches:
         change = lines["change"].to_numpy()
-        before = lines["depth"].to_numpy() + changed + np.cumsum(change) - change
-        changed += change.sum()
-        opens = lines["starts_object"].to_numpy(zero_copy_only=False) & (before == depth)
-        lines = lines.append_column("opens", pa.array(opens))
+        before = changed + np.cumsum(change, dtype=np.int64) - change
+        changed = before[-1] + change[-1]
+        starts_object = lines["starts_object"].to_numpy(zero_copy_only=False)
+        outermost = np.minimum.accumulate(np.where(starts_object, before, np.inf)).clip(max=least)
+        least = outermost[-1]
+        opens = starts_object & (before == (outermost if depth is None else depth))
+        lines = lines.append_column("depth", pa.array(before)).append_column("opens", pa.array(opens))
         if opens.any():
             latest = np.flatnonzero(opens)[-1]
             if finished := pa.concat_batches([*held, lines[:latest]]):
@@ -160,18 +174,20 @@ def _cut_block(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.Rec
 def _joined(lines: pa.RecordBatch, closes: bool) -> pa.RecordBatch:
     starts = np.union1d([0], np.flatnonzero(lines["opens"].to_numpy(zero_copy_only=False)))
     texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(lines)), lines["text"]), b"\n")
-    firsts = {name: lines[name].take(starts) for name in ("block_no", "opens")}
-    return pa.record_batch(firsts | {"closes": pa.repeat(closes, len(starts)), "text": texts})
+    firsts = {name: lines[name].take(starts) for name in ("uri", BLOCK, "depth")}
+    change = np.add.reduceat(lines["change"].to_numpy(), starts, dtype=np.int64)
+    cuts = {"opens": lines["opens"].take(starts), "closes": pa.repeat(closes, len(starts))}
+    return pa.record_batch(firsts | {"change": change, **cuts, "text": texts})
 
 
 def _across_blocks(fragments: DataFrame) -> DataFrame:
-    """The pieces that reach over the end of a block, each with the block in which it starts."""
-    start = F.when(F.col("opens") | F.col("is_first"), F.col(BLOCK))
-    begun = fragments.withColumn("start", F.max(start).over(Window.partitionBy("file").orderBy(BLOCK, "opens")))
-    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "fragment")))["fragment"]
+    """The pieces that were cut in two or more, each with the block and the part in which it starts."""
+    start = F.when(F.col("opens") | F.col("is_first"), F.struct(BLOCK, "part_no"))
+    begun = fragments.withColumn("start", F.max(start).over(Window.partitionBy("file").orderBy(BLOCK, "part_no")))
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "part_no", "fragment")))["fragment"]
     flags = (F.bool_or(name).alias(name) for name in ("opens", "is_first", "is_last"))
     pieces = begun.groupBy("file", "start").agg(F.array_join(in_order, "\n").alias("text"), *flags)
-    return pieces.withColumnRenamed("start", BLOCK).withColumns({"whole": F.lit(True), "joined": F.lit(True)})
+    return pieces.select("*", "start.*").withColumns({"whole": F.lit(True), "joined": F.lit(True), "split": F.lit("")})
 
 
 def _depth_change(line: Column) -> Column:

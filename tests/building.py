@@ -104,8 +104,17 @@ def csv_records(folder: str) -> list[dict]:
 
 def shuffled_bytes(spark: SparkSession) -> int:
     """What the tasks of a local session have written to shuffles so far."""
+    return _task_counter(spark, "shuffleBytesWritten")
+
+
+def rows_read(spark: SparkSession) -> int:
+    """The rows that the tasks of a local session have read from files so far."""
+    return _task_counter(spark, "recordsRead")
+
+
+def _task_counter(spark: SparkSession, name: str) -> int:
     counters = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
-    return counters.metricRegistry().counter("shuffleBytesWritten").getCount()
+    return counters.metricRegistry().counter(name).getCount()
 
 
 def physical_plan(frame: DataFrame) -> str:

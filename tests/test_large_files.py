@@ -13,7 +13,7 @@ from shelfline.scaling.ordering import BLOCK
 from shelfline.sources import delimited, json_files, quoted_text
 from shelfline.sources.json_arrays import read_array_files
 from shelfline.sources.quoted_text import Dialect, read_records
-from tests.building import settings, shuffled_bytes
+from tests.building import rows_read, settings, shuffled_bytes
 from tests.comparing import assert_same_rows, tuples_of
 
 PRICED = schemas.struct(name=schemas.TEXT, price=schemas.LONG, share=schemas.DOUBLE)
@@ -148,6 +148,27 @@ def test_only_the_elements_at_the_ends_of_blocks_are_shuffled(at_scale, spark, t
     assert shuffled_bytes(spark) - before < size / 50
 
 
+def test_an_indented_array_is_scanned_once(spark, tmp_path):
+    items = [{"n": n, "parts": [{"k": k} for k in range(30)]} for n in range(300)]
+    text = json.dumps(items, indent=2)
+    (tmp_path / "large.json").write_text(text)
+    before = rows_read(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        found = tuples_of(read_array_files(spark, [str(tmp_path)]).elements, "pos", "text")
+    assert [(pos, json.loads(text)) for pos, text in found] == list(enumerate(items))
+    assert rows_read(spark) - before < 1.5 * text.count("\n")
+
+
+def test_odd_and_repeated_elements_keep_their_places_however_the_parts_are_stored(spark, tmp_path):
+    nested = {"n": None, "parts": [{"parts": [{"k": "}"}, {}]}, None, {"k": ""}] * 3}
+    items = [nested, nested, None, {}, [{"n": 1}, {"n": 2}], 5] * 8
+    (tmp_path / "odd.json").write_text(json.dumps(items, indent=2))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        elements, files = read_array_files(spark, [str(tmp_path)])
+    found = [(pos, text and json.loads(text)) for pos, text in tuples_of(elements, "pos", "text")]
+    assert found == list(enumerate(items)) and tuples_of(files, "torn", "elements") == [(False, len(items))]
+
+
 def test_an_element_may_span_many_blocks_and_batches(spark, tmp_path):
     items = [{"n": n, "parts": [{"k": k} for k in range(400 * (n % 5 == 0))]} for n in range(11)]
     items.insert(3, None)

@@ -86,19 +86,19 @@ def import_crawl_exports(spark: SparkSession, exports: str, target: str) -> JobR
             "json": lambda: read_array_files(spark, _paths(exports, arrays, ".json"), staging=staging, parse=parse),
             "csv": lambda: _csv_records(spark, _paths(exports, sheets, ".csv"), staging),
         }
-        (elements, json_files), flat = run_together(spark, readers).values()
+        (elements, json_files), (flat, csv_counts) = run_together(spark, readers).values()
         json_counts = dict(json_files.where(~F.col("torn")).select(_dataset(), "elements").collect())
-        csv_counts = dict(flat.groupBy("dataset").agg(F.when(~F.bool_or("torn"), F.count("*"))).collect())
         torn = [f"{name}.json" for name in arrays if name not in json_counts]
         torn += [f"{name}.csv" for name, count in csv_counts.items() if count is None]
         whole = sorted(name for name in json_counts if f"{name}.csv" not in torn)
 
         records = elements.select(_dataset(), "pos", *schemas.RECORD.names).where(F.col("dataset").isin(whole))
         marks = materialize(_disagreements(records, flat), staging)
-        disagreeing = dict(marks.groupBy("dataset").agg(F.sum(F.bit_count("bits"))).collect())
+        marked = marks.groupBy("dataset").agg(F.sum(F.bit_count("bits")), F.count("*")).collect()
+        disagreeing = {name: places for name, places, _ in marked}
         report = [(name, json_counts[name], csv_counts.get(name, 0), disagreeing.get(name, 0)) for name in whole]
         if report:
-            records = _with_agreement(records, marks)
+            records = _with_agreement(records, marks, sum(words for _, _, words in marked))
             tables.commit(append={"records": records, "exports": spark.createDataFrame(report, _IMPORTED["exports"])})
 
     imported = {name: dict(zip(_IMPORTED["exports"].names[1:], counts)) for name, *counts in report}
@@ -122,14 +122,19 @@ def _dataset() -> Column:
     return F.regexp_replace(F.substring_index("file", "/", -1), r"\.(json|csv)\z", "").alias("dataset")
 
 
-def _csv_records(spark: SparkSession, paths: list[str], staging: str) -> DataFrame:
-    """Each CSV record's place and its values `in_csv`, if they can be read. A record or a header may be `torn`."""
+def _csv_records(spark: SparkSession, paths: list[str], staging: str) -> tuple[DataFrame, dict[str, int | None]]:
+    """Each CSV record's place and its values `in_csv`, if they can be read, and the number of each export's records.
+
+    That number is None if a record or the header is torn.
+    """
     records, incomplete = delimited.parse_csv(spark, paths, COMPARED, staging)
-    placed = look_back_in_file(materialize(records.drop("text"), staging), sums={"pos": F.lit(1)})
+    stored = materialize(records.drop("text"), staging)
     torn = F.isnotnull("reason") & (F.col("reason") != delimited.BAD_NUMBER)
+    judged = union_all([stored.select("file", torn.alias("torn")), incomplete.withColumn("torn", F.lit(True))])
+    counts = judged.groupBy(_dataset()).agg(F.when(~F.bool_or("torn"), F.count("*")))
+    placed = look_back_in_file(stored, sums={"pos": F.lit(1)})
     values = F.when(F.isnull("reason"), F.struct(*COMPARED.names)).alias("in_csv")
-    headers = incomplete.select(_dataset(), F.lit(True).alias("torn"))
-    return union_all([placed.select(_dataset(), "pos", torn.alias("torn"), values), headers])
+    return placed.select(_dataset(), "pos", values), dict(counts.collect())
 
 
 def _disagreements(records: DataFrame, flat: DataFrame) -> DataFrame:
@@ -140,8 +145,8 @@ def _disagreements(records: DataFrame, flat: DataFrame) -> DataFrame:
     return differing.groupBy("dataset", _word()).agg(F.bit_or(bit).alias("bits"))
 
 
-def _with_agreement(records: DataFrame, marks: DataFrame) -> DataFrame:
-    marks = F.broadcast(marks) if marks.count() <= _MAX_BROADCAST_WORDS else marks
+def _with_agreement(records: DataFrame, marks: DataFrame, words: int) -> DataFrame:
+    marks = F.broadcast(marks) if words <= _MAX_BROADCAST_WORDS else marks
     marked = records.select("*", _word()).join(marks, ["dataset", "word"], "left")
     agrees = F.bit_get(F.zeroifnull("bits"), _bit()) == 0
     return marked.withColumn("csv_agrees", agrees).select(*_IMPORTED["records"].names)

@@ -16,7 +16,7 @@ from shelfline import filesystem, schemas
 from shelfline.functions.numbers import parse_exactly
 from shelfline.functions.text import empty_to_null, strip
 from shelfline.scaling.joins import join_lookup
-from shelfline.scaling.ordering import BLOCK, first_per_key
+from shelfline.scaling.ordering import first_per_key
 from shelfline.scaling.workspace import computed_once, materialize, staging_folder
 from shelfline.sources.lines import ORIGIN
 from shelfline.sources.parquet import write_parquet
@@ -98,7 +98,7 @@ def parse_csv(spark: SparkSession, paths: list[str], schema: StructType, staging
     names = F.transform("fields", lambda field: F.lower(strip(_CSV.value_of(field))))
     places = F.transform(F.lit(schema.names), lambda name: F.zeroifnull(F.array_position(names, F.lower(name))) - 1)
     header = F.struct("line_no", F.array_size("fields").alias("width"), places.cast("array<int>").alias("places"))
-    firsts = first_per_key(records.where(F.col(BLOCK) == 0), ["file"], ["line_no"])
+    firsts = first_per_key(records.where("leading"), ["file"], ["line_no"])
     headers = materialize(firsts.select("file", header.alias("header")), staging)
     lacking = F.filter(F.lit(schema.names), lambda _, number: F.col("header.places")[number] < 0)
 

@@ -6,6 +6,7 @@ which lines belong together, and only these are then joined.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ ORIGIN = ("file", BLOCK, "line_no")
 _LINES_PER_BIN = 64
 
 
+class Lines(NamedTuple):
+    """The numbered lines as `rows`, and their `blocks`, each with the `ORIGIN` of its last line."""
+
+    rows: DataFrame
+    blocks: DataFrame
+
+
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each line's `text` with its file's `uri` and its `BLOCK`, whose lines come together and in their order.
 
@@ -37,20 +45,26 @@ def file_of_uri() -> Column:
     return F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], staging: str, **measures: Column) -> DataFrame:
-    """Each line's `text` as in `scan_lines`, its `ORIGIN` with `line_no` from 1, and the given measures of `text`."""
+def read_lines(
+    spark: SparkSession, paths: Sequence[str], staging: str, per_block: Sequence[Column] = (), **measures: Column
+) -> Lines:
+    """Each line's `text` as in `scan_lines`, its `ORIGIN` with `line_no` from 1, and the given measures of `text`.
+
+    The blocks also get the aggregates `per_block`, which are taken while their lines are counted.
+    """
     scanned = scan_lines(spark, paths).withColumn(POSITION, F.monotonically_increasing_id())
     lines = materialize(scanned.withColumns(measures), staging)
-    blocks = lines.groupBy("uri", BLOCK).agg(F.count("*").alias("lines"), F.max(POSITION).alias("last"))
-    shift = F.sum("lines").over(Window.partitionBy("uri").orderBy(BLOCK)) - F.col("last")
-    shifts = materialize(blocks.select("uri", BLOCK, file_of_uri().alias("file"), shift.alias("shift")), staging)
+    blocks = lines.groupBy("uri", BLOCK).agg(F.count("*").alias("lines"), F.max(POSITION).alias("last"), *per_block)
+    last_line = F.sum("lines").over(Window.partitionBy("uri").orderBy(BLOCK))
+    blocks = materialize(blocks.withColumns({"file": file_of_uri(), "line_no": last_line}), staging)
+    shifts = blocks.select("uri", BLOCK, "file", (F.col("line_no") - F.col("last")).alias("shift"))
     numbered = lines.join(shifts, ["uri", BLOCK]).withColumn("line_no", F.col(POSITION) + F.col("shift"))
-    return numbered.select(*ORIGIN, "text", *measures)
+    return Lines(numbered.select(*ORIGIN, "text", *measures), blocks)
 
 
-def file_ends(lines: DataFrame) -> DataFrame:
+def file_ends(blocks: DataFrame) -> DataFrame:
     """For each file, the `ORIGIN` that one more line would have."""
-    return lines.groupBy("file").agg(F.max(BLOCK).alias(BLOCK), (F.max("line_no") + 1).alias("line_no"))
+    return blocks.groupBy("file").agg(F.max(BLOCK).alias(BLOCK), (F.max("line_no") + 1).alias("line_no"))
 
 
 def look_back_in_file(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import whole_quotient
 from shelfline.scaling.joins import union_all
+from shelfline.scaling.ordering import BLOCK, POSITION
 from shelfline.scaling.workspace import computed_once, materialize
 from shelfline.sources.lines import ORIGIN, file_ends, join_lines, look_back_in_file, read_lines, with_spans
 
@@ -71,34 +72,45 @@ def read_records(spark: SparkSession, paths: list[str], dialect: Dialect, stagin
 
     Records end in a line feed, which a carriage return may precede. Blank lines between them are skipped, and all other
     text is in exactly one row. The rows are read from tables in `staging`.
+
+    A file's header is the first of its `leading` records. Where all files start with a record of one line, only those
+    are marked, so that a filter on the mark joins and splits no other lines.
     """
-    text = F.col("text")
+    text, opens, in_first_block = F.col("text"), F.col("from_outside") == _OPEN, F.col(BLOCK) == 0
     readings = {"from_outside": text, "from_inside": F.concat(F.lit(QUOTE), text)}
     endings = {name: F.when(text.contains(QUOTE), dialect.ending_of(line)) for name, line in readings.items()}
-    lines = read_lines(spark, paths, staging, **endings)
+    blank = text.isin("", "\r")
+    per_block = F.bool_or(opens).alias("any_open"), F.min_by(opens | F.col("blank"), POSITION).alias("odd_start")
+    lines, blocks = read_lines(spark, paths, staging, per_block, blank=blank, **endings)
+    any_open, odd_start = blocks.agg(F.bool_or("any_open"), F.bool_or(in_first_block & F.col("odd_start"))).first()
+
     unclosed = F.col("from_outside").eqNullSafe(_BROKEN)
-    if lines.where(F.col("from_outside") == _OPEN).isEmpty():
-        records = lines.withColumn("unclosed", unclosed)
+    alone = {"unclosed": unclosed, "leading": in_first_block & (F.col("line_no") == 1)}
+    if not any_open:
+        records = lines.withColumns(alone)
     else:
-        placed = with_spans(lines, _open_records(lines, staging), staging)
+        placed = with_spans(lines, _open_records(lines, blocks, staging), staging)
         portion = whole_quotient(F.col("line_no") - F.col("first_line"), SWALLOWED_LINES_PER_ROW)
         keys = "first_line", "unclosed", F.when(F.col("unclosed"), portion).alias("portion")
-        single = placed.where(F.isnull("first_line")).withColumn("unclosed", unclosed)
-        records = union_all([single, join_lines(placed.where(F.isnotnull("first_line")), *keys)])
+        single = placed.where(F.isnull("first_line")).withColumns(alone)
+        joined = join_lines(placed.where(F.isnotnull("first_line")), *keys).withColumn("leading", F.lit(False))
+        records = union_all([single, joined])
+    if odd_start:
+        records = records.withColumn("leading", in_first_block)
 
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = records.where(~text.isin("", "\r")).withColumn("text", without_return)
+    records = records.where(~blank).withColumn("text", without_return)
     fields = F.when(~F.col("unclosed"), dialect.fields_of(text))
-    return computed_once(records, fields=fields).select(*ORIGIN, "text", "fields")
+    return computed_once(records, fields=fields).select(*ORIGIN, "text", "fields", "leading")
 
 
-def _open_records(lines: DataFrame, staging: str) -> DataFrame:
+def _open_records(lines: DataFrame, blocks: DataFrame, staging: str) -> DataFrame:
     """The spans of the records whose first line ends inside a quoted field, and whether each stays `unclosed`."""
-    ends = file_ends(lines).withColumns({"from_outside": F.lit(_CLOSED), "from_inside": F.lit(_BROKEN)})
+    ends = file_ends(blocks).withColumns({"from_outside": F.lit(_CLOSED), "from_inside": F.lit(_BROKEN)})
     line_no, flips, restarts = F.col("line_no"), F.col("flips"), F.col("from_inside") == _BROKEN
     opens = F.col("from_outside") == _OPEN
     stays_open = (F.col("from_inside") == _OPEN) | (restarts & opens)
-    turning = lines.drop("text").unionByName(ends).where(opens | ~stays_open)
+    turning = lines.drop("text", "blank").unionByName(ends).where(opens | ~stays_open)
 
     counted = materialize(look_back_in_file(turning, sums={"flips": (opens & ~stays_open).cast("int")}), staging)
     # The latest anchor is the greatest. Its last bit is the state that its line settles, less the flips before it.

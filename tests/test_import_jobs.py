@@ -10,7 +10,7 @@ import pytest
 from shelfline import schemas
 from shelfline.plans import imports
 from shelfline.sources.inputs import load_star
-from tests.building import shuffled_bytes
+from tests.building import rows_read, shuffled_bytes
 from tests.comparing import tuples_of
 
 HEADER = ",".join(schemas.CATALOG.names)
@@ -96,3 +96,36 @@ def test_exports_are_compared_without_shuffling_whole_records(at_scale, spark, t
     expected = [(pos, record["description_html"], pos not in differing) for pos, record in enumerate(records)]
     assert tuples_of(rows, "pos", "description_html", "csv_agrees") == expected
     assert summary["imported"] == {"a": {"json_records": 200, "csv_records": 200, "disagreeing": len(differing)}}
+
+
+def test_the_lines_of_an_export_are_not_read_again_for_its_header_and_counts(spark, tmp_path, out):
+    records = [{"name": "\n".join(["Son"] * 50), "price": pos} for pos in range(100)]
+    (folder := tmp_path / "exports").mkdir()
+    (folder / "a.json").write_text(json.dumps(records))
+    text = "\n".join([",".join(imports.COMPARED.names), *(',,"{name}",{price},'.format(**each) for each in records)])
+    (folder / "a.csv").write_text(text)
+
+    before = rows_read(spark)
+    summary = imports.import_crawl_exports(spark, str(folder), out).summary
+    assert rows_read(spark) - before < 8 * text.count("\n")
+    assert summary["imported"] == {"a": {"json_records": 100, "csv_records": 100, "disagreeing": 0}}
+
+
+@pytest.mark.parametrize("start", ["note", "\n\r\nnote", '"two\nlines"'])
+def test_headers_are_found_however_a_file_starts(spark, tmp_path, out, start):
+    header, twice = ",".join(imports.COMPARED.names), [{"product_id": "7", "name": "Son\nđỏ"}] * 2
+    exports = {
+        "a": ([*twice, {}], f"{start},{header}\n" + ',,7,"Son\nđỏ",,\n' * 2 + "\n,,,,,\n"),
+        "b": ([{}], f"{header}\n"),
+        "c": ([{}], ""),
+        "d": ([{}], f'"broken"quote,{header}\n,,,,,\n'),
+    }
+    (folder := tmp_path / "exports").mkdir()
+    for name, (records, text) in exports.items():
+        (folder / f"{name}.json").write_text(json.dumps(records, indent=2))
+        (folder / f"{name}.csv").write_bytes(text.encode())
+
+    rows, summary = imports.import_crawl_exports(spark, str(folder), out)
+    counts = {name: tuple(figures.values()) for name, figures in summary["imported"].items()}
+    assert counts == {"a": (3, 3, 0), "b": (1, 0, 1), "c": (1, 0, 1)} and summary["torn"] == ["d.csv"]
+    assert tuples_of(rows.where("csv_agrees"), "pos", "product_id") == [(0, "7"), (1, "7"), (2, None)]

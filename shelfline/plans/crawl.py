run_crawl_job: scan the payloads once instead of once per step

Symptom: Discovery, page parsing and each enrichment scanned all stored responses to keep one kind, and each log was read twice more only to count it.
Evidence: Nine scans of the 84,355 payloads made most of the 1,058,620 rows read; one of them read the whole table to keep 1,214 pages.
Fix: One pass without shuffle or sort stages the needed responses in a folder per kind, and each step reads its own folder, one file to a task. Records are counted while they are written, and crowded categories are counted before parsing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 974 -> 981 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.36 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 2904 -> 2743 s, shuffle 5.51 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 8.10 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 319 -> 241 MB; with hot keys, at 1 GB of input CPU 910 -> 907 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from shelfline.operators import discovery, enrichment, feedback
 from shelfline.operators.collection_pages import collection_pages, unify_variant_products
 from shelfline.operators.listings import listing_pages, new_items, unify_listings
+from shelfline.operators.responses import of_kind
 from shelfline.plans.ingest import FORMATS, write_exports
 from shelfline.plans.results import JobResult, finish
 from shelfline.scaling.joins import join_lookup, union_all
-from shelfline.scaling.workspace import materialize, run_together, staging_folder
+from shelfline.scaling.workspace import materialize, run_together, staged_by, staging_folder
 from shelfline.shops import COMPARED_SHOPS, SHOP_A, SHOP_B
 from shelfline.sources.crawl_logs import CrawlLog
 from shelfline.sources.inputs import Input, load_payloads
 from shelfline.sources.parquet import write_parquet
 
+# The kind of response that lists each shop's products, and the kinds that discover categories and complete records.
+_PAGE_KIND = {SHOP_A: "listing", SHOP_B: "collection_products"}
+_OTHER_KINDS = {SHOP_A: ("category_tree", "detail", "reviews", "comments"), SHOP_B: ("sitemap", "collections")}
+
 
 class _Shop(NamedTuple):
     """A shop's pages, its discovered (key, name) pairs, the keys asked for in their place, and its record maker."""
@@ -46,12 +51,14 @@ def run_crawl_job(
 
     `categories` and `collections` replace the discovered ones. The two limits hold per category and run. A shop's log
     is `<shop>_<job>`, and its exports are under `exports`. A stopped job is resumed by running it again.
+
+    The payloads are scanned once and staged by kind, so that each step reads only the responses that it parses.
     """
     if not shops or not set(shops) <= set(COMPARED_SHOPS):
         raise ValueError(f"expected one or more of {COMPARED_SHOPS}, but got {list(shops)}")
-    responses = load_payloads(spark, payloads)
+    kinds = [kind for shop in shops for kind in (_PAGE_KIND[shop], *_OTHER_KINDS[shop])]
 
-    def describe(shop: str) -> _Shop:
+    def describe(shop: str, responses: DataFrame) -> _Shop:
         if shop == SHOP_B:
             handles = discovery.discover_collections(responses).select("handle", "collection_name")
             return _Shop(collection_pages(responses, keep_copies=True), handles, collections, unify_variant_products)
@@ -60,19 +67,22 @@ def run_crawl_job(
         pages = listing_pages(responses, keep_copies=True)
         return _Shop(pages, keys, categories, lambda items: complete(unify_listings(items, SHOP_A)))
 
-    def crawl(name: str) -> JobResult:
-        shop, log = describe(name), CrawlLog(spark, output, f"{name}_{job}")
+    def crawl(name: str, responses: DataFrame) -> JobResult:
+        shop, log = describe(name, responses), CrawlLog(spark, output, f"{name}_{job}")
+        logged = log.logged_so_far()
         with staging_folder(spark) as staging:
             names = materialize(shop.discovered.toDF("category_key", "discovered_name"), staging)
-            pages = materialize(_mark_chosen(shop, names), staging)
-            items = new_items(pages.where("chosen"), name, log.logged_so_far(), max_pages, max_products)
+            pages = materialize(_mark_chosen(shop, names, of_kind(responses, _PAGE_KIND[name])), staging)
+            items = new_items(pages.where("chosen"), name, logged, max_pages, max_products)
             added = log.append(_with_discovered_names(materialize(shop.make_records(items), staging), names))
             skipped = _count_skipped(pages)
         records = log.read()
         write_exports(records, f"{output}/exports/{name}_{job}", FORMATS)
-        return JobResult(records, {"added_products": added, "stored_products": records.count(), **skipped})
+        stored = added if logged is None else added + logged.count()
+        return JobResult(records, {"added_products": added, "stored_products": stored, **skipped})
 
-    done = run_together(spark, {shop: partial(crawl, shop) for shop in shops})
+    with staged_by(load_payloads(spark, payloads), "kind", kinds) as by_kind:
+        done = run_together(spark, {shop: partial(crawl, shop, by_kind) for shop in shops})
     summaries = {shop: result.summary for shop, result in done.items()}
     return finish(union_all(result.rows for result in done.values()), output, job=job, **summaries)
 
@@ -86,11 +96,13 @@ def collect_feedback(spark: SparkSession, payloads: Input, output: str) -> JobRe
     return finish(archive, output, entries=archive.count(), unreadable_responses=unreadable)
 
 
-def _mark_chosen(shop: _Shop, names: DataFrame) -> DataFrame:
+def _mark_chosen(shop: _Shop, names: DataFrame, unparsed: DataFrame) -> DataFrame:
+    """Crowded categories are looked for among the `unparsed` pages, as counting the others would parse them twice."""
     if shop.asked_for:
         return shop.pages.withColumn("chosen", F.col("category_key").isin(*shop.asked_for)).fillna({"chosen": False})
     known = names.select("category_key", F.lit(True).alias("chosen"))
-    return join_lookup(shop.pages, known, ["category_key"]).fillna({"chosen": False})
+    counts = unparsed.groupBy("category_key").count()
+    return join_lookup(shop.pages, known, ["category_key"], counts=counts).fillna({"chosen": False})
 
 
 def _with_discovered_names(records: DataFrame, names: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -20,6 +20,11 @@ from shelfline import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# What a task may buffer for all the Parquet files that it has open together. By default a single file takes twice this.
+_OPEN_FILES_BYTES = 64 * 1024 * 1024
 _MAX_CONCURRENT_ACTIONS = 8
 # Spark gives a task at least 4 MB of a file, so below the first size most cores would have nothing to read. Below
 # the second, a task is not worth starting.
@@ -109,6 +114,33 @@ def materialize(rows: DataFrame, staging: str | None = None, compression: str |
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged_by(rows: DataFrame, column: str, values: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows with a few values of a column, kept in a folder per value so that a filter on one reads no others.
+
+    Each task keeps a file open for every value, so no row is shuffled or sorted, however uneven the values are. Within
+    the block, files are not combined into tasks, so no task gets more of a value than one split of the rows held.
+    """
+    spark = rows.sparkSession
+    writer = rows.where(F.col(column).isin(*values)).write.partitionBy(column)
+    with staging_folder(spark) as folder:
+        # Spark goes back to sorting as soon as it reaches this number.
+        with _setting(spark, _OPEN_FILES_SETTING, len(values) + 1):
+            writer.option("parquet.block.size", _OPEN_FILES_BYTES // len(values)).parquet(folder, compression="zstd")
+        with _setting(spark, _OPEN_COST_SETTING, spark.conf.get(_SPLIT_BYTES_SETTING)):
+            yield spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the rows' size. For files it is their size on disk."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,6 +1,6 @@
 """A crawl job's log: whole records in the order of their arrival, as a table and as JSON lines for other tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import filesystem, schemas
@@ -45,8 +45,9 @@ class CrawlLog:
         }
         entries = records.orderBy(*CRAWL_ORDER).withColumns(place).select(*_ENTRY.names)
         added = self._tables.commit(append={"records": entries})["records"]
-        self._write_lines(added)
-        return added.count()
+        written = Observation()
+        self._write_lines(added.observe(written, F.count("*").alias("records")))
+        return written.get["records"]
 
     def _lines_of_last_run(self) -> str:
         return f"{self._lines}/run-{self._tables.version:06d}"

@@ -7,7 +7,7 @@ from shelfline import schemas
 from shelfline.operators.records import CONSOLIDATED_COLUMNS, EXPORT_COLUMNS, REQUIRED_FIELDS
 from shelfline.plans import cleaning, crawl, ingest
 from shelfline.sources import crawl_logs
-from tests.building import RULES, csv_records, json_lines, payload
+from tests.building import RULES, csv_records, json_lines, payload, rows_read, write_tables
 from tests.comparing import rows_of, tuples_of
 
 
@@ -180,6 +180,28 @@ def test_a_crawl_job_keeps_to_the_chosen_categories_and_resumes(spark, make, out
     assert len(json_lines(f"{out}/exports/shop_a_full/json")) == len(csv_records(f"{out}/exports/shop_a_full/csv")) == 2
 
 
+def test_a_crawl_job_scans_its_payloads_once(spark, tmp_path, out):
+    tree = payload(1, "category_tree", {}, category_key="son-c1")
+    details = [payload(3 + number, "detail", {"data": {"blocks": []}}, product_id="7") for number in range(1000)]
+    folder = write_tables(tmp_path / "in", payloads=[tree, listing(2, {"id": 7}), *details, payload(0, "sitemap", "")])
+
+    before = rows_read(spark)
+    summary = crawl.run_crawl_job(spark, f"{folder}/payloads.parquet", out).summary
+    assert rows_read(spark) - before < 2.1 * len(details)
+    assert [summary[shop]["stored_products"] for shop in ("shop_a", "shop_b")] == [1, 0]
+
+
+def test_a_crawl_job_takes_null_keys_copies_and_no_payloads_at_all(at_scale, spark, make, out):
+    page = listing(2, {"id": 7}, {"name": "Son"}, {"name": "Kem"})
+    odd = listing(3, {"id": 8}, category=None), payload(4, "listing", None, category_key="son-c1"), payload(5, "", "")
+    payloads = make(schemas.PAYLOAD, payload(1, "category_tree", None, category_key="son-c1"), page, page, *odd, *odd)
+
+    for given, figures in ((payloads, [2, 2, 1, 1]), (make(schemas.PAYLOAD), [0, 2, 0, 0])):
+        records, summary = crawl.run_crawl_job(spark, given, out, shops=["shop_a"])
+        assert set(tuples_of(records, "product_id", "name")) == {("7", None), (None, "Son")}
+        assert list(summary["shop_a"].values()) == figures
+
+
 def test_feedback_is_archived_once_uncut_and_as_last_seen(spark, make, out):
     # The comments and the error page are made up for the test.
     def comments(payload_id, *entries):

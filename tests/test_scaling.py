@@ -118,6 +118,17 @@ def test_intermediate_results_go_to_the_shared_folder_and_staging_is_removed(spa
     assert staging.startswith(shared) and not Path(staging).exists()
 
 
+def test_rows_staged_by_value_keep_their_splits_and_leave_nothing_behind(spark, skewed):
+    names = "spark.sql.files.openCostInBytes", "spark.sql.maxConcurrentOutputFileWriters"
+    before, rows = [*map(spark.conf.get, names)], skewed.selectExpr("id", "cast(value as string) as kind")
+    with workspace.staged_by(rows, "kind", ["1", "2", "absent"]) as staged:
+        assert tuples_of(staged) == tuples_of(rows.where("kind in ('1', '2')"))
+        assert staged.where("kind = '1'").rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+        file = Path(staged.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists() and [*map(spark.conf.get, names)] == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "spark://localhost:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -113,13 +113,17 @@ def _holds(star: Star, requests: DataFrame) -> DataFrame:
         .agg(F.min("edit_id").alias("deleted_by"))
     )
     products = star["products"].join(product_deletes, "id", "left")
-    referred = F.array(*(F.struct(F.lit(each.table), F.col(each.key).alias("id")) for each in DIMENSIONS))
-    users = products.select(F.inline(referred).alias(*_TARGET), F.isnull("deleted_by").alias("stays"), "deleted_by")
-
-    tables = {**star, "products": products.dropna(subset="deleted_by")}
-    rows = (tables[name].select(F.lit(name), "id", F.lit(True)).toDF(*_TARGET, "exists") for name in STAR)
+    # One pass over the products names the rows that each refers to, and the product itself if a delete asks for it.
+    keys = {"products": "id"} | {each.table: each.key for each in DIMENSIONS}
+    targets = F.array(*(F.struct(F.lit(table), F.col(key).alias("id")) for table, key in keys.items()))
+    itself, stays = F.col("target_table") == "products", F.isnull("deleted_by")
+    named = products.select(F.inline(targets).alias(*_TARGET), "deleted_by").where(~(itself & stays))
+    mentions = named.withColumns({"exists": itself, "stays": stays, "deleted_by": F.when(~itself, F.col("deleted_by"))})
+
+    dimensions = (each.table for each in DIMENSIONS)
+    rows = (star[name].select(F.lit(name), "id", F.lit(True)).toDF(*_TARGET, "exists") for name in dimensions)
     hold = F.struct(F.bool_or("stays").alias("for_good"), F.max("deleted_by").alias("until_edit"))
-    return union_all([users, *rows]).groupBy(*_TARGET).agg(F.when(F.bool_or("exists"), hold).alias("hold"))
+    return union_all([mentions, *rows]).groupBy(*_TARGET).agg(F.when(F.bool_or("exists"), hold).alias("hold"))
 
 
 def _is_sent(column: str) -> Column:

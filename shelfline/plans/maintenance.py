@@ -35,6 +35,7 @@ from shelfline.sources.warehouse import (
 NO_EDITS = dict.fromkeys(("inserted", "updated", "deleted", "deleted_names", "refused", "not_found"), 0)
 
 _EDIT_KEY = ["target_table", "edit_id"]
+_DELETE_COLUMNS = [*_EDIT_KEY, "edit_kind", "record_id", *(dimension.key for dimension in schemas.DIMENSIONS)]
 
 
 class Effect(NamedTuple):
@@ -130,8 +131,9 @@ def update_products(spark: SparkSession, edits: Input, warehouse: str, start_fro
 def delete_rows(spark: SparkSession, edits: Input, warehouse: str, start_from: str | None = None) -> JobResult:
     """Apply the deletes of a batch of edits to all four tables. Returns each delete with its `outcome`."""
     tables, star, audit = _begin(spark, warehouse, start_from)
-    batch = unhandled_edits(load(spark, edits, schemas.ROW_EDIT), tables)
+    deletes = load(spark, edits, schemas.ROW_EDIT).where(F.col("edit_kind") == "delete").select(*_DELETE_COLUMNS)
     with staging_folder(spark) as staging:
+        batch = materialize(unhandled_edits(deletes, tables), staging)
         removed = materialize(products_with_ids(tables, _deleted_ids(batch)), staging)
         outcomes = _delete_outcomes(star, removed, batch, audit, staging)
         _commit(tables, copy_on_write(tables, removed=removed), outcomes, _shrunk_dimensions(star, outcomes))

@@ -29,7 +29,7 @@ from shelfline.sources.inputs import StarInput, load_star
 from shelfline.sources.layouts import Plain
 from shelfline.sources.parquet import replacing_writer, write_parquet
 from shelfline.sources.raw_files import read_files
-from shelfline.sources.versions import is_versioned
+from shelfline.sources.versions import VersionedTables, is_versioned
 from shelfline.sources.warehouse import BY_CATEGORY, HANDLED_EDITS, TABLES, open_warehouse, product_folders
 
 # A file is hashed as one value, so copies are written in files of no more rows than this.
@@ -51,6 +51,16 @@ class Content(NamedTuple):
     num_rows: int
     fingerprint: str
 
+    @classmethod
+    def of(cls, num_rows: int, high: int, low: int) -> "Content":
+        """From the sums of the two 64-bit halves of the rows' hashes."""
+        return cls(num_rows, f"{high % 2**64:016x}{low % 2**64:016x}")
+
+    def plus(self, other: "Content") -> "Content":
+        """The content of the rows of both together."""
+        highs, lows = zip(*(divmod(int(each.fingerprint, 16), 2**64) for each in (self, other)))
+        return Content.of(self.num_rows + other.num_rows, sum(highs), sum(lows))
+
 
 class Piece(NamedTuple):
     """A piece of a run. Its copy is the `num_files` files in `folder`, which is relative to the backups.
@@ -80,19 +90,18 @@ class Piece(NamedTuple):
 def back_up_changes(spark: SparkSession, warehouse: StarInput, backups: str, full: bool = False) -> JobResult:
     """Add a run to the backups that copies the pieces changed since the last run, or all of them if it is `full`.
 
-    Earlier runs stay as they are. Of a versioned warehouse, the handled edits are backed up too, and pieces that still
-    lie in the same folders are not even read. Every copy is read back and compared. Returns the run's pieces.
+    Earlier runs stay as they are. Of a versioned warehouse, the handled edits are backed up too, pieces that still
+    lie in the same folders are not even read, and those that only gained folders are compared by these alone. Every
+    copy is read back and compared. Returns the run's pieces.
     """
     runs = list_runs(spark, backups)
     earlier = {piece.key: piece for run in runs[-1:] if not full for piece in _read_run(spark, backups, run) or []}
-    tables, origins = _open(spark, warehouse)
-    unmoved = {key: piece for key, piece in earlier.items() if piece.origin and piece.origin == origins.get(key)}
-    contents = _contents({name: rows.where(~_among(name, unmoved)) for name, rows in tables.items()})
+    tables, origins, contents = _open(spark, warehouse, earlier.values())
     changed = dict(contents.items() - {(key, piece.content) for key, piece in earlier.items()})
 
     number = int(_RUN_NAME.fullmatch(runs[-1])[1]) + 1 if runs else 1
     run = f"run_{number:06d}_{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
-    pieces = [earlier[key] for key in (*unmoved, *contents) if key not in changed]
+    pieces = [earlier[key] for key in contents if key not in changed]
     reused = _listed_files(spark, backups, runs[-1:] if pieces else []).where(_folder().isin(_folders_of(pieces)))
     copies, digests = _copy(tables, changed, backups, run)
     pieces = [piece._replace(origin=origins.get(piece.key)) for piece in pieces + copies]
@@ -163,15 +172,29 @@ def _read_run(spark: SparkSession, backups: str, run: str) -> list[Piece] | None
         return None
 
 
-def _open(spark: SparkSession, warehouse: StarInput) -> tuple[Mapping[str, DataFrame], dict[Key, list[str]]]:
-    """The tables to back up, and the origin of each piece that has one."""
+def _open(
+    spark: SparkSession, warehouse: StarInput, earlier: Iterable[Piece]
+) -> tuple[Mapping[str, DataFrame], dict[Key, list[str]], dict[Key, Content]]:
+    """The tables to back up, the origin of each piece that has one, and the content of every piece."""
     if not (isinstance(warehouse, str) and is_versioned(spark, warehouse)):
-        return load_star(spark, warehouse), {}
+        star = load_star(spark, warehouse)
+        return star, {}, _contents(star)
     tables = open_warehouse(spark, warehouse)
     by_category, mixed = product_folders(tables)
     origins = {(name, None): tables.folders(name) for name in _BACKED_UP if name != "products"}
     origins |= {} if mixed else {("products", category): folders for category, folders in by_category.items()}
-    return tables.read(*_BACKED_UP), origins
+    kept = [piece for piece in earlier if piece.origin and {*piece.origin} <= {*origins.get(piece.key, ())}]
+    return tables.read(*_BACKED_UP), origins, _contents_since(tables, kept)
+
+
+def _contents_since(tables: VersionedTables, kept: Sequence[Piece]) -> dict[Key, Content]:
+    """The content of every piece. The folders of the `kept` earlier pieces are all still in use, and are not read."""
+    known = {(piece.table_name, folder) for piece in kept for folder in piece.origin}
+    added = {name: [folder for folder in tables.folders(name) if (name, folder) not in known] for name in _BACKED_UP}
+    contents = _contents({name: tables.read_folders(name, folders) for name, folders in added.items()})
+    for piece in kept:
+        contents[piece.key] = piece.content.plus(contents[piece.key]) if piece.key in contents else piece.content
+    return contents
 
 
 def _category(table: str) -> Column:

@@ -76,6 +76,9 @@ def product_folders(tables: VersionedTables) -> ProductFolders:
 def products_with_ids(tables: VersionedTables, ids: DataFrame) -> DataFrame:
     """The stored products whose `id` is asked for. Of other categories, only nearby pages of that column are read."""
     asked_for = narrowed(tables.read("products")["products"], id=ids).join(ids, "id", "semi")
+    if not product_folders(tables).by_category:
+        # Finding the categories takes a scan of its own, which only pays where it lets folders be skipped.
+        return asked_for
     found = {category for (category,) in asked_for.select(FACT_PARTITION).distinct().collect()}
     category = F.col(FACT_PARTITION)
     return asked_for.where(category.isin(found - {None}) | (category.isNull() & F.lit(None in found)))

@@ -10,7 +10,7 @@ from shelfline.plans import maintenance, recovery
 from shelfline.sources.inputs import load_star
 from shelfline.sources.parquet import read_star
 from shelfline.sources.warehouse import HANDLED_EDITS, open_warehouse, product_folders
-from tests.building import data_files, edit, file_contents, write_tables
+from tests.building import data_files, edit, file_contents, rows_read, write_tables
 from tests.comparing import tuples_of
 
 
@@ -77,3 +77,20 @@ def test_storage_that_only_spark_can_open_holds_backups_too(spark, star, tmp_pat
         recovery.restore_warehouse(spark, backups, target, run=runs[1]["run"])
     recovery.restore_warehouse(spark, backups, target, run=runs[0]["run"])
     assert tuples_of(load_star(spark, target)["products"]) == tuples_of(star["products"])
+
+
+def test_a_piece_that_only_gained_rows_is_not_read_to_find_the_change(spark, make, tmp_path, out):
+    rows = [{"id": key // 4, "category_id": [None, 1][key % 2]} for key in range(2000)]
+    added = [rows[0], rows[0], rows[1], {"id": None, "category_id": 2}]
+    live, backups = f"{tmp_path}/live", f"{tmp_path}/backups"
+    open_warehouse(spark, live).commit(replace={"products": make(schemas.FACT, *rows)})
+    recovery.back_up_changes(spark, live, backups)
+    nothing = make(schemas.STAR["brands"])
+    open_warehouse(spark, live).commit(append={"products": make(schemas.FACT, *added), "brands": nothing})
+
+    before = rows_read(spark)
+    pieces = recovery.back_up_changes(spark, live, backups).rows
+    assert rows_read(spark) - before < 2.1 * len(rows)
+    assert tuples_of(pieces.where("copied"), "category_id", "num_rows") == [(None, 1002), (1, 1001), (2, 1)]
+    recovery.restore_warehouse(spark, backups, out)
+    assert tuples_of(load_star(spark, out)["products"]) == tuples_of(make(schemas.FACT, *rows, *added))

@@ -14,7 +14,7 @@ from shelfline.sources.jdbc import embedded_database
 from shelfline.sources.layouts import Partitioned
 from shelfline.sources.parquet import read_star
 from shelfline.sources.stored_reports import read_report
-from tests.building import edit, file_contents, settings, write_tables
+from tests.building import edit, file_contents, rows_read, settings, write_tables
 from tests.comparing import tuples_of
 
 
@@ -159,6 +159,33 @@ def test_edits_build_on_each_other_and_refusals_are_set_aside(spark, make, star_
     assert {path: path.read_bytes() for path in Path(star_dir).iterdir()} == source_files
 
 
+def test_deletes_take_few_scans_and_cope_with_null_keys_and_repeats(at_scale, spark, tmp_path, out):
+    size, twice = 2000, [{"id": -1, "brand_id": 2}] * 2
+    deletes = [
+        (edit(1, "delete", table="brands", brand_id=2), "refused"),
+        (edit(2, "delete", -1), "deleted"),
+        (edit(3, "delete", -1), "not_found"),
+        (edit(4, "delete", table="brands", brand_id=2), "deleted"),
+        (edit(5, "delete", table="brands", brand_id=1), "refused"),
+        (edit(6, "delete", None), "not_found"),
+        (edit(7, "delete", table="categories", category_id=None), "not_found"),
+        (edit(8, "delete", table="sources", source_id=9), "not_found"),
+    ]
+    folder = write_tables(
+        tmp_path / "star",
+        brands=[{"id": 1}, {"id": 2}],
+        products=[{"id": key, "brand_id": 1, "source_id": 9} for key in range(size)] + twice,
+        row_edits=[edit(10 + key, "insert") for key in range(size)] + [request for request, _ in deletes] * 2,
+    )
+
+    before = rows_read(spark)
+    outcomes = maintenance.delete_rows(spark, f"{folder}/row_edits.parquet", out, folder).rows
+    # The edits for their ids and for the deletes; the products for the deleted ones, a name's users and the rewrite.
+    assert rows_read(spark) - before < 5.5 * size
+    assert tuples_of(outcomes, "edit_id", "outcome") == [(request["edit_id"], outcome) for request, outcome in deletes]
+    assert current(spark, out, "products", "id") == [(key,) for key in range(size)]
+
+
 def test_an_upsert_extends_the_dimensions_and_changes_nothing_the_second_time(spark, make, star_dir, out):
     newer = {"source": "shop_a", "name": "Dầu", "brand": "Gió", "category": "Môi", "scraped_at": "2026-02-01"}
     catalog = make(schemas.CATALOG, newer, newer | {"source": "shop_b"})
